@@ -8,26 +8,21 @@ from ordermill.functions.sql import literal
 
 _AS_LATIN = "".join(chr(byte) for byte in range(0x80, 0xA0))
 _AS_WINDOWS = "".join(char.encode("latin-1").decode("cp1252", "ignore") or char for char in _AS_LATIN)
-
-# Byte 0x9F ends every order line and is swapped directly. The others are rare, and only texts that hold one pay
-# for `translate`, which is over ten times slower.
-_COMMON_LATIN, _COMMON_WINDOWS = literal("\x9f"), literal("Ÿ")
-_RARE_LATIN = literal(r"[\x80-\x9E]")
-_RARE_WINDOWS = literal(r"[^\x00-\x7F\xA0-\xFFŸ]")
-_OUTSIDE = literal(rf"[^\x00-\x7F\xA0-\xFF{_AS_WINDOWS}]")
+_COMMON_RUN_OR_ONE_OTHER = literal(r"[\x00-\x7F\xA0-\xFF]+|(?s:.)")
 
 
 def from_windows_1252(binary: str) -> str:
     """The text that the bytes spell."""
-    latin = f"decode({binary}, 'ISO-8859-1')"
-    return f"""if({latin} RLIKE {_RARE_LATIN},
-        translate({latin}, {literal(_AS_LATIN)}, {literal(_AS_WINDOWS)}),
-        replace({latin}, {_COMMON_LATIN}, {_COMMON_WINDOWS}))"""
+    return _swapped(f"decode({binary}, 'ISO-8859-1')", _AS_LATIN, _AS_WINDOWS)
 
 
 def to_windows_1252(text: str) -> str:
     """One byte per character, `?` for a character that the charset lacks."""
-    latin = f"""if({text} RLIKE {_RARE_WINDOWS},
-        translate(regexp_replace({text}, {_OUTSIDE}, '?'), {literal(_AS_WINDOWS)}, {literal(_AS_LATIN)}),
-        replace({text}, {_COMMON_WINDOWS}, {_COMMON_LATIN}))"""
-    return f"encode({latin}, 'ISO-8859-1')"
+    return f"encode({_swapped(text, _AS_WINDOWS, _AS_LATIN)}, 'ISO-8859-1')"
+
+
+def _swapped(text: str, old: str, new: str) -> str:
+    """Runs that both charsets spell alike pass whole, which is ten times faster than `translate`."""
+    is_common = "ascii(piece) < 128 OR ascii(piece) BETWEEN 160 AND 255"
+    swap = f"if({is_common}, piece, substr({literal('?' + new)}, instr({literal(old)}, piece) + 1, 1))"
+    return f"array_join(transform(regexp_extract_all({text}, {_COMMON_RUN_OR_ONE_OTHER}, 0), piece -> {swap}), '')"

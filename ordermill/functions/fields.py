@@ -1,11 +1,11 @@
-"""Reading fields from assembled records, which hold the text of one segment per tag in `seg_<tag>`."""
+"""Reading fields from records whose segments were picked into columns `seg_<tag>`; see `operators.records`."""
 
 from collections.abc import Iterable
 
 from ordermill.config.layout import Field, Layout
 from ordermill.functions.dates import MONTH_PATTERN, NO_MONTH, calendar_date
 from ordermill.functions.numbers import DIGITS_PATTERN, cents
-from ordermill.functions.sql import NULL_TEXT, listed, quoted
+from ordermill.functions.sql import NULL_TEXT, array_of, listed, quoted
 from ordermill.functions.text import is_blank, matches
 
 CHECKED_TYPES = ("digits", "date", "month")
@@ -22,8 +22,8 @@ def segment_text(tag: str) -> str:
 
 
 def has_any(tags: Iterable[str]) -> str:
-    """Whether the record has a segment with one of the tags."""
-    return "(" + (" OR ".join(f"{segment_text(tag)} IS NOT NULL" for tag in tags) or "false") + ")"
+    """Whether the record's array `tags` holds one of these."""
+    return f"arrays_overlap(tags, {array_of(tags)})"
 
 
 def field_value(field: Field, segment: str | None = None) -> str:

@@ -5,17 +5,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.config.layout import OPENING_TAG
 from ordermill.config.options import ConversionRules, DeliveryOptions, Step
-from ordermill.functions.fields import segment_text
 from ordermill.functions.sql import listed, literal
 from ordermill.operators.carriers import delivery_summaries, with_carrier
-from ordermill.operators.conversion import convert_orders, number_orders, order_lines, with_panr_and_amount
-from ordermill.operators.decoding import RECORD_KEY, rejected_lines
+from ordermill.operators.conversion import (
+    convert_orders,
+    number_orders,
+    order_lines,
+    stored_orders,
+    with_panr_and_amount,
+)
+from ordermill.operators.decoding import RECORD_KEY, rejected_lines, split_lines
 from ordermill.operators.envelope import SENDER, enclosed
-from ordermill.operators.mapping import mappable_records, source_tags
 from ordermill.operators.ordering import running_sums
-from ordermill.operators.records import line_records, record_texts
+from ordermill.operators.records import CHAIN, record_texts
 from ordermill.session import concurrently
 from ordermill.sources.inbox import Inbox
 from ordermill.sources.scratch import checkpointed
@@ -34,18 +37,16 @@ def convert_files(inbox: Inbox, rules: ConversionRules, options: DeliveryOptions
     Deliveries go to `deliveries/file_id=<id>`, faulty lines to `rejects` and the list of inputs to `files`.
     """
     options = replace(options, steps=options.steps & DIRECT_STEPS)
-    layout, tags = rules.layout, sorted({OPENING_TAG, *source_tags(rules)})
     lines = checkpointed(inbox.lines(inbox.files).select("file_id", "ds_id", "line"))
-    records = line_records(lines, layout, tags).selectExpr(
-        "file_id", "file_id AS run_id", "ds_id", *map(segment_text, tags)
-    )
-    numbered = number_orders(with_panr_and_amount(records, layout), ["file_id"], ["ds_id"])
+    chains = split_lines(lines, rules.layout).selectExpr("file_id", "file_id AS run_id", "ds_id", *CHAIN)
+    numbered = number_orders(with_panr_and_amount(chains, rules.layout), ["file_id"], ["ds_id"])
     orders = order_lines(convert_orders(numbered, rules, options, keep=["file_id"]), rules, ["file_id", "seq"])
     senders = with_carrier(delivery_summaries(numbered, ["file_id"]), rules.carriers, SENDER, "dominant_panr")
+    deliveries = enclosed(orders, senders, ["file_id"], options)
     concurrently(
         lines.sparkSession,
-        lambda: write_text_files(enclosed(orders, senders, ["file_id"], options), f"{folder}/deliveries", ["file_id"]),
-        lambda: rejected_lines(lines, layout).write.parquet(f"{folder}/rejects"),
+        lambda: write_text_files(deliveries, f"{folder}/deliveries", ["file_id"], _highest_line_no(lines) + 1),
+        lambda: rejected_lines(lines, rules.layout).write.parquet(f"{folder}/rejects"),
         lambda: inbox.files.write.parquet(f"{folder}/files"),
     )
 
@@ -58,8 +59,7 @@ def split_by_carrier(
     orders_per_delivery: int = ORDERS_PER_DELIVERY,
 ) -> None:
     """Deliver every stored record, rekeyed, under `carrier_no=<carrier>/delivery_no=<number>`."""
-    records = with_panr_and_amount(mappable_records(segments, rules), rules.layout)
-    records = with_carrier(records, rules.carriers, ["carrier_no", *SENDER])
+    records = with_carrier(stored_orders(segments, rules), rules.carriers, ["carrier_no", *SENDER])
     in_delivery = f"OVER (PARTITION BY {listed(CARRIER_DELIVERY)} ORDER BY seq)"
     numbered = (
         running_sums(records, ["carrier_no"], RECORD_KEY, place="1")
@@ -75,11 +75,16 @@ def split_by_carrier(
         F.expr("count(*) AS orders"), F.expr("sum(amount) AS total")
     )
     lines = order_lines(orders, rules, [*CARRIER_DELIVERY, "seq"])
-    write_text_files(enclosed(lines, senders, CARRIER_DELIVERY, options, "delivery_no"), folder, CARRIER_DELIVERY)
+    deliveries = enclosed(lines, senders, CARRIER_DELIVERY, options, "delivery_no")
+    write_text_files(deliveries, folder, CARRIER_DELIVERY, orders_per_delivery + 1)
 
 
 def export_source_files(segments: DataFrame, folder: str) -> None:
     """Write each stored run back in the source format, under `run_id=<id>`."""
-    line_breaks = literal(r"[\r\n]")
-    lines = record_texts(segments).selectExpr(*RECORD_KEY, f"regexp_replace(text, {line_breaks}, ' ') AS line")
-    write_text_files(lines, folder, ["run_id"], order="ds_id")
+    line = f"regexp_replace(text, {literal(r'[\r\n]')}, ' ')"
+    lines = record_texts(segments).selectExpr("run_id", "ds_id AS line_no", f"{line} AS line")
+    write_text_files(lines, folder, ["run_id"], _highest_line_no(segments))
+
+
+def _highest_line_no(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(max(ds_id), 0)").first()[0]

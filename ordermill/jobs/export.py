@@ -1,7 +1,10 @@
 """Exporting a selection of stored records as a test delivery, with everything that belongs to it."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
@@ -46,6 +49,7 @@ class Export:
     selection: Selection
     options: DeliveryOptions = DeliveryOptions()
     export_id: int | None = None
+    wide_table: bool = True
 
     @property
     def file_stem(self) -> str:
@@ -76,53 +80,34 @@ def convert_selection(
     return Conversion(orders, summary.orders, summary.total, summary.dominant_panr)
 
 
-def export_delivery(
-    store: Store,
-    rules: ConversionRules,
-    export: Export,
-    segments: DataFrame | None = None,
-    cases: DataFrame | None = None,
-) -> int:
+def export_delivery(store: Store, rules: ConversionRules, export: Export, segments: DataFrame | None = None) -> int:
     """Write a delivery, its wide table and, if it is rekeyed, its crosswalk entries and case report.
 
-    Records and test cases come from the store unless they are given. The log entry is written last, and commits
-    the crosswalk and the report with it. An export that is logged already is not made again; the files of one
-    that was stopped earlier are replaced. Returns the export's id.
+    Records come from the store unless `segments` is given. The log entry is written last, and commits the
+    crosswalk and the report with it. An export that is logged already is not made again; the files of one that
+    was stopped before that are replaced. Returns the export's id.
     """
-    if rules.carriers is None:
-        raise ConfigError("a delivery's header needs the carriers")
-    if (logged_id := _logged_id(store, export)) is not None:
-        return logged_id
-    export_id = store.mark(HIGHEST_EXPORT_ID) + 1 if export.export_id is None else export.export_id
-    segments = store.segments() if segments is None else segments
-    conversion = convert_selection(segments, rules, export.selection, export.options)
-
-    # The wide table doubles as the saved result from which the other outputs are made.
-    write_converted_orders(store, conversion, export_id)
-    orders = store.converted_orders(export_id)
-    with store.transaction() as change:
-        outputs = [lambda: _write_delivery(store, rules, export, export_id, conversion, orders)]
-        if Step.REKEY in export.options.steps:
-            entries = _crosswalk_entries(change, orders, conversion.order_count, rules, export_id, export.file_path)
-            cases = store.read(TEST_CASES) if cases is None else cases
-            outputs.append(lambda: change.append(CROSSWALK, entries))
-            outputs.append(lambda: change.append(CASE_REPORTS, case_report(entries, cases, export.options.all_cases)))
-        concurrently(store.spark, *outputs)
-        _log(store, change, export, export_id)
-    return export_id
+    (export,), pending = _assign_ids(store, [export])
+    if pending:
+        _log(store, rules, export, _write_files(store, rules, export, segments))
+    return export.export_id
 
 
 def export_deliveries(
-    store: Store, rules: ConversionRules, exports: Iterable[Export], segments: DataFrame | None = None
-) -> list[int]:
-    """Make several exports in turn, passing over empty selections. Returns the ids of those that exist."""
-    export_ids = []
-    for export in exports:
-        try:
-            export_ids.append(export_delivery(store, rules, export, segments))
-        except EmptySelectionError:
-            continue
-    return export_ids
+    store: Store, rules: ConversionRules, exports: Sequence[Export], segments: DataFrame | None = None
+) -> None:
+    """Like `export_delivery` for several: written side by side, logged in turn, and empty ones passed over."""
+
+    def write_unless_empty(export: Export) -> Conversion | None:
+        with suppress(EmptySelectionError):
+            return _write_files(store, rules, export, segments)
+        return None
+
+    _, pending = _assign_ids(store, exports)
+    written = concurrently(store.spark, *(partial(write_unless_empty, export) for export in pending))
+    for export, conversion in zip(pending, written):
+        if conversion is not None:
+            _log(store, rules, export, conversion)
 
 
 def write_converted_orders(store: Store, conversion: Conversion, export_id: int) -> None:
@@ -137,8 +122,7 @@ def append_crosswalk(
     """Note the old and new keys of each converted order, unless the crosswalk has this export already."""
     with store.transaction() as change:
         if store.read(CROSSWALK).where(f"export_id = {export_id}").isEmpty():
-            entries = _crosswalk_entries(change, conversion.orders, conversion.order_count, rules, export_id, file_path)
-            change.append(CROSSWALK, entries)
+            change.append(CROSSWALK, _crosswalk_entries(change, conversion, rules, export_id, file_path))
 
 
 def report_cases(store: Store, crosswalk: DataFrame, cases: DataFrame, all_cases: bool = False) -> None:
@@ -147,10 +131,23 @@ def report_cases(store: Store, crosswalk: DataFrame, cases: DataFrame, all_cases
         change.replace(CASE_REPORTS, case_report(crosswalk, cases, all_cases))
 
 
+def _assign_ids(store: Store, exports: Sequence[Export]) -> tuple[list[Export], list[Export]]:
+    """All exports with their ids, and those of them that are not logged yet."""
+    free_ids = count(max([store.mark(HIGHEST_EXPORT_ID), *(export.export_id or 0 for export in exports)]) + 1)
+    identified, pending = [], []
+    for export in exports:
+        logged_id = _logged_id(store, export)
+        known_id = export.export_id if logged_id is None else logged_id
+        identified.append(replace(export, export_id=next(free_ids) if known_id is None else known_id))
+        if logged_id is None:
+            pending.append(identified[-1])
+    if min(len({e.export_id for e in identified}), len({e.file_stem for e in identified})) < len(identified):
+        raise ConfigError("two exports share an id or a file stem")
+    return identified, pending
+
+
 def _logged_id(store: Store, export: Export) -> int | None:
     """The id under which this export is logged. Its id or name must not stand for another export."""
-    if not store.shards(EXPORTS):
-        return None
     same_export = f"export_id = {literal(export.export_id)} OR file_stem = {literal(export.file_stem)}"
     logged = store.read(EXPORTS).where(same_export).first()
     if logged and (logged.file_stem, logged.selection) != (export.file_stem, str(export.selection)):
@@ -158,28 +155,55 @@ def _logged_id(store: Store, export: Export) -> int | None:
     return logged.export_id if logged else None
 
 
-def _write_delivery(
-    store: Store, rules: ConversionRules, export: Export, export_id: int, conversion: Conversion, orders: DataFrame
-) -> None:
+def _write_files(store: Store, rules: ConversionRules, export: Export, segments: DataFrame | None) -> Conversion:
+    if rules.carriers is None:
+        raise ConfigError("a delivery's header needs the carriers")
+    segments = store.segments() if segments is None else segments
+    conversion = convert_selection(segments, rules, export.selection, export.options)
+    if export.wide_table:
+        # The other outputs are made from the saved table, so nothing is converted twice.
+        write_converted_orders(store, conversion, export.export_id)
+        conversion = replace(conversion, orders=store.converted_orders(export.export_id))
+
     sender = rules.carriers.by_panr[rules.carriers.listed_or_fallback(conversion.dominant_panr)]
     summary = local_table(
         store.spark,
-        [(export_id, sender.company_no, sender.short_name, conversion.order_count, conversion.total)],
+        [(export.export_id, sender.company_no, sender.short_name, conversion.order_count, conversion.total)],
         "export_id bigint, company_no string, short_name string, orders bigint, total bigint",
     )
-    lines = order_lines(orders, rules, [f"{export_id}L AS export_id", "seq"])
+    lines = order_lines(conversion.orders, rules, [f"{export.export_id}L AS export_id", "seq"])
     delivery = enclosed(lines, summary, ["export_id"], export.options)
-    write_text_files(delivery, store.deliveries_folder, ["export_id"], replace=True)
+    write_text_files(delivery, store.deliveries_folder, ["export_id"], conversion.order_count + 1, replace=True)
+    return conversion
+
+
+def _log(store: Store, rules: ConversionRules, export: Export, conversion: Conversion) -> None:
+    log_entry = local_table(
+        store.spark,
+        [(export.export_id, str(export.selection), export.file_stem)],
+        "export_id bigint, selection string, file_stem string",
+    )
+    with store.transaction() as change:
+        if Step.REKEY in export.options.steps:
+            entries = _crosswalk_entries(change, conversion, rules, export.export_id, export.file_path)
+            cases, all_cases = store.read(TEST_CASES), export.options.all_cases
+            concurrently(
+                store.spark,
+                lambda: change.append(CROSSWALK, entries),
+                lambda: change.append(CASE_REPORTS, case_report(entries, cases, all_cases)),
+            )
+        change.raise_mark(HIGHEST_EXPORT_ID, export.export_id)
+        change.append(EXPORTS, log_entry.selectExpr("*", "now() AS written_at"))
 
 
 def _crosswalk_entries(
-    change: Transaction, orders: DataFrame, order_count: int, rules: ConversionRules, export_id: int, file_path: str
+    change: Transaction, conversion: Conversion, rules: ConversionRules, export_id: int, file_path: str
 ) -> DataFrame:
     """One entry per order, with ids that this reserves in the transaction."""
     last_entry_id = change.commit.marks.get(HIGHEST_ENTRY_ID, 0)
-    change.raise_mark(HIGHEST_ENTRY_ID, last_entry_id + order_count)
+    change.raise_mark(HIGHEST_ENTRY_ID, last_entry_id + conversion.order_count)
     change.raise_mark(HIGHEST_EXPORT_ID, export_id)
-    return orders.selectExpr(
+    return conversion.orders.selectExpr(
         f"{last_entry_id} + seq AS entry_id",
         f"{export_id}L AS export_id",
         "seq",
@@ -190,13 +214,3 @@ def _crosswalk_entries(
         f"{target_value(rules, 'FT.panr')} AS panr_new",
         f"{target_value(rules, 'FT.voat')} AS voat",
     )
-
-
-def _log(store: Store, change: Transaction, export: Export, export_id: int) -> None:
-    entry = local_table(
-        store.spark,
-        [(export_id, str(export.selection), export.file_stem)],
-        "export_id bigint, selection string, file_stem string",
-    )
-    change.raise_mark(HIGHEST_EXPORT_ID, export_id)
-    change.append(EXPORTS, entry.selectExpr("*", "now() AS written_at"))

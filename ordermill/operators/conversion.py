@@ -7,12 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ordermill.config.layout import OPENING_TAG, Layout
+from ordermill.config.layout import Layout
 from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
 from ordermill.config.rows import ConfigError
 from ordermill.functions.dates import recomputed_start
-from ordermill.functions.fields import field_value, record_amount, segment_text
-from ordermill.functions.sql import listed, named
+from ordermill.functions.sql import named
 from ordermill.operators.carriers import repaired_panr
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.mapping import (
@@ -25,7 +24,8 @@ from ordermill.operators.mapping import (
 )
 from ordermill.operators.masking import mask_addresses, mask_ibans, rekey
 from ordermill.operators.ordering import running_sums
-from ordermill.operators.views import chosen_seg_no, combined_records, segment_table_name, with_view_columns
+from ordermill.operators.records import AMOUNT, CHAIN, stored_chains, with_fields
+from ordermill.operators.views import combined_chains, segment_table_name, with_view_columns
 
 _LOOKUP_OF = {
     Step.ENFORCE_CODES: "codes",
@@ -35,10 +35,14 @@ _LOOKUP_OF = {
 }
 
 
-def with_panr_and_amount(records: DataFrame, layout: Layout) -> DataFrame:
+def with_panr_and_amount(chains: DataFrame, layout: Layout) -> DataFrame:
     """Add the two source values from which a delivery's header and trailer are made."""
-    panr = field_value(layout.field("FT.panr"))
-    return records.selectExpr("*", f"{panr} AS panr", f"{record_amount(layout)} AS amount")
+    return with_fields(chains, layout, panr="FT.panr", amount=AMOUNT)
+
+
+def stored_orders(segments: DataFrame, rules: ConversionRules) -> DataFrame:
+    """Every stored record as one order, ready to be numbered."""
+    return with_panr_and_amount(stored_chains(segments, source_tags(rules)), rules.layout)
 
 
 def number_orders(records: DataFrame, by: Sequence[str] = (), order: Sequence[str] = RECORD_KEY) -> DataFrame:
@@ -48,18 +52,11 @@ def number_orders(records: DataFrame, by: Sequence[str] = (), order: Sequence[st
 
 def select_orders(segments: DataFrame, rules: ConversionRules, selection: Selection) -> DataFrame:
     """The selected records, numbered as one delivery in record order and then by their chosen segments."""
-    layout, needed = rules.layout, source_tags(rules)
+    layout = rules.layout
     multiplied = rules.mapping.named_tags(layout) if selection.multiply else []
     mentioned = [tag for tag in layout.tags if segment_table_name(tag) in selection.where.lower()]
-    selected = (
-        with_view_columns(combined_records(segments, multiplied, [*needed, *mentioned]), layout, mentioned)
-        .where(selection.where)
-        .selectExpr(
-            *RECORD_KEY,
-            f"array({listed(map(chosen_seg_no, [*multiplied, OPENING_TAG]))}) AS combination",
-            *map(segment_text, sorted({OPENING_TAG, *needed})),
-        )
-    )
+    view = with_view_columns(combined_chains(segments, multiplied, source_tags(rules) + mentioned), layout, mentioned)
+    selected = view.where(selection.where).selectExpr(*RECORD_KEY, "combination", *CHAIN)
     numbered = number_orders(with_panr_and_amount(selected, layout), order=[*RECORD_KEY, "combination"])
     return numbered if selection.limit is None else numbered.where(f"seq <= {selection.limit}")
 

@@ -11,7 +11,7 @@ from ordermill.functions.sql import literal, quoted, switch
 from ordermill.operators.decoding import split_lines, with_faults
 from ordermill.operators.envelope import HEADER_MARK, TRAILER_MARK
 from ordermill.operators.masking import drawn_fields
-from ordermill.operators.records import line_records
+from ordermill.operators.records import with_segments
 
 IS_HEADER = f"startswith(line, '{HEADER_MARK}')"
 IS_TRAILER = f"startswith(line, '{TRAILER_MARK}')"
@@ -23,7 +23,7 @@ def parse_lines(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
     layout = mapping.layout
     surname = layout.field("11.zunameZUNAME")
     tags = {"FT", surname.tag, *(field.tag for field in layout.amount_fields)}
-    return with_faults(line_records(lines, layout, sorted(tags)), layout).selectExpr(
+    return with_faults(with_segments(split_lines(lines, layout), sorted(tags)), layout).selectExpr(
         *map(quoted, lines.columns),
         "concat_ws(',', tags) AS tag_list",
         f"rest = {literal(TERMINATOR)} AS well_formed",

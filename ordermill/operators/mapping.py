@@ -1,4 +1,4 @@
-"""Mapping assembled source records to the fields of the target format.
+"""Mapping source records, given as chains, to the fields of the target format.
 
 A mapped order has a column `s<tag>__<field>` per target field: padded text, or null if it lacks that segment.
 All rules become one projection, so mapping needs no shuffle and works on streams.
@@ -25,17 +25,12 @@ from ordermill.functions.fields import field_value, has_any
 from ordermill.functions.sql import NULL_TEXT, listed, literal, named, one_of, quoted
 from ordermill.functions.text import blank_filled, zero_filled
 from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.records import stored_records
+from ordermill.operators.records import with_segments
 
 # The columns of numbered records that fill the counter keywords.
 COUNTERS = {SEQUENCE_NUMBER: "seq", RUNNING_TOTAL: "running_total"}
 
 
-def mappable_records(segments: DataFrame, rules: ConversionRules) -> DataFrame:
-    """Stored records with every segment that mapping and totalling read."""
-    return stored_records(segments, source_tags(rules))
-
-
 def source_tags(rules: ConversionRules) -> list[str]:
     """The source tags that mapping and totalling read."""
     return sorted({*rules.mapping.named_tags(rules.layout), *(field.tag for field in rules.layout.amount_fields)})
@@ -57,26 +52,17 @@ def candidate_values(rule: FieldRule, layout: Layout) -> list[str]:
     return [field_value(field) if field else NULL_TEXT for field in fields]
 
 
-def record_length(rules: ConversionRules) -> str:
-    """The length of a source record's order line, terminator included."""
-    target = rules.mapping.layout
-    widths = (f"if({has_any(tags)}, {target.segment(tag).width}, 0)" for tag, tags in rules.triggers.items())
-    return "(" + " + ".join([str(len(TERMINATOR)), *widths]) + ")"
-
-
-def target_segments(records: DataFrame, rules: ConversionRules) -> DataFrame:
+def target_segments(shapes: DataFrame, rules: ConversionRules) -> DataFrame:
     """Each record's `target_tags`, in target order, and the `record_length` they add up to."""
-    present = (f"if({has_any(tags)}, {literal(tag)}, NULL)" for tag, tags in rules.triggers.items())
-    return records.selectExpr(
-        *RECORD_KEY, f"concat_ws(',', {listed(present)}) AS target_tags", f"{record_length(rules)} AS record_length"
-    )
+    present = listed(f"if(_has_{tag}, {literal(tag)}, NULL)" for tag in rules.triggers)
+    return _measured(shapes, rules).selectExpr(*RECORD_KEY, f"concat_ws(',', {present}) AS target_tags", "record_length")
 
 
 def map_fields(
     records: DataFrame, rules: ConversionRules, file_date: date, keep: Sequence[str] = RECORD_KEY
 ) -> DataFrame:
     """The `keep` columns and all target fields. Counters stay filler unless the records are numbered."""
-    generated = {FILE_DATE: literal(f"{file_date:%Y%m%d}"), RECORD_LENGTH: "string(_record_length)"}
+    generated = {FILE_DATE: literal(f"{file_date:%Y%m%d}"), RECORD_LENGTH: "string(record_length)"}
     counters = {keyword: column for keyword, column in COUNTERS.items() if column in records.columns}
 
     def text_of(rule: FieldRule) -> str:
@@ -90,8 +76,8 @@ def map_fields(
             return padded(f"coalesce({listed(candidate_values(rule, rules.layout))}, '')", rule)
         return literal(("0" if rule.numeric else " ") * rule.width)
 
-    fields = {r.column: f"if({has_any(rules.triggers[r.tag])}, {text_of(r)}, NULL)" for r in rules.targets.values()}
-    return records.selectExpr("*", f"{record_length(rules)} AS _record_length").selectExpr(*keep, *named(fields))
+    fields = {rule.column: f"if(_has_{rule.tag}, {text_of(rule)}, NULL)" for rule in rules.targets.values()}
+    return with_segments(_measured(records, rules), source_tags(rules)).selectExpr(*keep, *named(fields))
 
 
 def target_value(rules: ConversionRules, address: str) -> str:
@@ -157,6 +143,15 @@ def order_line(parts: Iterable[str]) -> str:
     return f"concat_ws('', {listed([*map(quoted, parts), literal(TERMINATOR)])})"
 
 
+def _measured(records: DataFrame, rules: ConversionRules) -> DataFrame:
+    """Add `_has_<tag>` for each target tag, and the `record_length` of the order line, terminator included."""
+    presence = {f"_has_{tag}": has_any(tags) for tag, tags in rules.triggers.items()}
+    widths = [f"if(_has_{tag}, {rules.mapping.layout.segment(tag).width}, 0)" for tag in rules.triggers]
+    length = " + ".join([str(len(TERMINATOR)), *widths])
+    # Two projections: in one, the sum would contain every flag, and Spark would infer a constraint per subset.
+    return records.selectExpr("*", *named(presence)).selectExpr("*", f"{length} AS record_length")
+
+
 def _code_checks(rules: ConversionRules) -> list[tuple[FieldRule, str, str]]:
     """For each coded target field: its rule, the test for an invalid value, and the padded default."""
     return [

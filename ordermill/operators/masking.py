@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.config.addresses import ADDRESS_SPANS, HOUSE_NUMBERS, PARTIES, STREET_SPANS, TOWN_SPANS
-from ordermill.config.layout import Field, Layout
+from ordermill.config.layout import OPENING_TAG, Field, Layout
 from ordermill.config.lookups import IBAN_FIELD, AddressPool, CodeTables
 from ordermill.config.mapping import FieldMapping
 from ordermill.config.options import ConversionRules, Step
 from ordermill.config.rows import ConfigError
 from ordermill.functions.draws import draw_distinct, draw_from
-from ordermill.functions.fields import field_value, has_any
+from ordermill.functions.fields import has_any
 from ordermill.functions.keys import generated_pension_number
-from ordermill.functions.sql import array_of, listed, literal, named
+from ordermill.functions.sql import array_of, listed, literal, named, one_of
 from ordermill.functions.text import blank_filled, is_blank, right_aligned
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.mapping import overwrite_fields, target_value
 from ordermill.operators.ordering import running_sums
-from ordermill.operators.records import NAMED_PENSION, PENSION, stored_fields, stored_records
+from ordermill.operators.records import NAMED_PENSION, PENSION, record_shapes, stored_fields
 from ordermill.operators.skew import salted_join
 
 TARGET_IBAN_WIDTH = 34
@@ -100,8 +100,9 @@ def address_masks(segments: DataFrame, pool: AddressPool, seed: int) -> DataFram
         for present, spans in (("has_town", TOWN_SPANS), ("has_street", STREET_SPANS))
         for part, span in spans.items()
     }
+    tags = [OPENING_TAG, *(tag for party in PARTIES for tag in party.town_sources + party.street_sources)]
     return (
-        stored_records(segments, [tag for party in PARTIES for tag in party.town_sources + party.street_sources])
+        record_shapes(segments.where(one_of("tag", tags)))
         .selectExpr(*RECORD_KEY, f"inline(array({listed(f'struct({listed(party)})' for party in parties)}))")
         .where("has_town OR has_street")
         .selectExpr(*RECORD_KEY, "party", "has_town", "has_street", "bigint(idx) AS pool_idx", *named(parts))
@@ -110,15 +111,14 @@ def address_masks(segments: DataFrame, pool: AddressPool, seed: int) -> DataFram
 
 def new_pension_numbers(segments: DataFrame, layout: Layout) -> DataFrame:
     """Both variants of the number that `rekey` gives each stored record in a delivery of them all."""
-    names = [layout.field(address) for address in SURNAME_FIELDS]
-    surname = f"coalesce({listed(map(field_value, names))})"
-    prnr, born, salutation = (field_value(layout.field(address)) for address in ("FT.prnr", "12.gebdat", "11.anrede"))
-    people = stored_records(segments, ["11", "12", *(field.tag for field in names)]).selectExpr(
+    surnames = {f"surname_{place}": address for place, address in enumerate(SURNAME_FIELDS)}
+    people = stored_fields(segments, layout, prnr_old="FT.prnr", born="12.gebdat", salutation="11.anrede", **surnames)
+    people = people.selectExpr(
         *RECORD_KEY,
-        f"{prnr} AS prnr_old",
-        f"substr({surname}, 1, 1) AS initial",
-        f"lpad(replace({born}, ' ', '0'), 8, '0') AS born",
-        f"{salutation} AS salutation",
+        "prnr_old",
+        "salutation",
+        f"substr(coalesce({listed(surnames)}), 1, 1) AS initial",
+        "lpad(replace(born, ' ', '0'), 8, '0') AS born",
     )
     return running_sums(people, [], RECORD_KEY, seq="1").selectExpr(
         *RECORD_KEY,

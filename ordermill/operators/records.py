@@ -1,6 +1,7 @@
 """Assembling records from stored segments or from lines, and reading their fields.
 
-An assembled record is one row with a column `seg_<tag>` per tag. Of repeated segments the last counts.
+A record travels as a *chain*: its segments in the arrays `raws` and `tags`, in line order. To read fields, the
+segments of the tags in question are picked into columns `seg_<tag>`. Of repeated segments the last counts.
 """
 
 from collections.abc import Iterable, Mapping
@@ -14,11 +15,12 @@ from ordermill.functions.sql import listed, literal, named, one_of, quoted
 from ordermill.operators.decoding import RECORD_KEY, split_lines
 from ordermill.sources.tables import local_table
 
-# For `stored_fields` and `line_fields`: a record's amount, its pension, and the one its cessation note replaces.
+# For `with_fields`: a record's amount, its pension, and the pension that its cessation note replaces.
 AMOUNT = "<amount>"
 PENSION = {"panr": "FT.panr", "prnr": "FT.prnr"}
 NAMED_PENSION = {"named_panr": "91.panr", "named_prnr": "91.prnr"}
 
+CHAIN = ("raws", "tags")
 RECORD_ORDER = f"struct({listed(RECORD_KEY)})"
 
 
@@ -27,7 +29,7 @@ def has_note(layout: Layout) -> str:
     return f"length(named_prnr) = {layout.field(NAMED_PENSION['named_prnr']).width}"
 
 
-def last_of(tag: str, value: str = "raw") -> str:
+def last_of(tag: str, value: str) -> str:
     """An aggregate over a record's segments: `value` of its last segment with this tag."""
     return f"max_by({value}, seg_no) FILTER (WHERE tag = {literal(tag)})"
 
@@ -35,24 +37,29 @@ def last_of(tag: str, value: str = "raw") -> str:
 def per_record(segments: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """One row per stored record with the named aggregates of its segments. Segments without an FT are no record.
 
-    A record is a single line, so its key cannot be hot, and a store that is partitioned by tag keeps its segments
-    in different files. Combining before the shuffle would sort the whole input for nothing.
+    A record is a single line, so it is small and its key cannot be hot. The store keeps its segments in different
+    files, by tag, so combining them before the shuffle would sort the whole input for nothing.
     """
     columns = named({**aggregates, "_is_record": f"bool_or(tag = '{OPENING_TAG}')"})
     grouped = segments.repartition(*RECORD_KEY).groupBy(*RECORD_KEY)
     return grouped.agg(*map(F.expr, columns)).where("_is_record").drop("_is_record")
 
 
-def stored_records(segments: DataFrame, tags: Iterable[str], **aggregates: str) -> DataFrame:
-    """Stored records with their segments of the given tags, and further aggregates over all their segments."""
-    wanted = sorted({OPENING_TAG, *tags})
-    needed = segments if aggregates else segments.where(one_of("tag", wanted))
-    return per_record(needed, {**{segment_column(tag): last_of(tag) for tag in wanted}, **aggregates})
+def gathered_records(segments: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
+    """Stored records with `parts`: their segments of FT and the given tags, or all of them, in line order."""
+    if tags is not None:
+        segments = segments.where(one_of("tag", sorted({OPENING_TAG, *tags})))
+    return per_record(segments, {"parts": "sort_array(collect_list(struct(seg_no, tag, raw)))"})
+
+
+def stored_chains(segments: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
+    """Stored records as chains of FT and the given tags, or of all their segments."""
+    return gathered_records(segments, tags).selectExpr(*RECORD_KEY, "parts.raw AS raws", "parts.tag AS tags")
 
 
 def record_texts(segments: DataFrame) -> DataFrame:
     """Each stored record's `text`: all its segments, joined in line order."""
-    return per_record(segments, {"text": "concat_ws('', sort_array(collect_list(struct(seg_no, raw))).raw)"})
+    return stored_chains(segments).selectExpr(*RECORD_KEY, "concat_ws('', raws) AS text")
 
 
 def record_shapes(segments: DataFrame, layout: Layout | None = None) -> DataFrame:
@@ -64,60 +71,59 @@ def record_shapes(segments: DataFrame, layout: Layout | None = None) -> DataFram
     return per_record(segments, aggregates)
 
 
-def line_records(lines: DataFrame, layout: Layout, tags: Iterable[str] | None = None) -> DataFrame:
-    """Split lines with their segments of the given tags, or of all tags. No shuffle, so it works on streams."""
-    last = {
-        segment_column(tag): f"get(_raws_backward, int(array_position(_tags_backward, {literal(tag)})) - 1)"
-        for tag in (layout.tags if tags is None else tags)
+def with_picks(chains: DataFrame, picks: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Add a column per `(array, tag)`: the array's element for the chain's last segment of the tag, or null."""
+    backward = listed(f"reverse({array}) AS {array}" for array in sorted({"tags", *(a for a, _ in picks.values())}))
+    elements = {
+        name: f"get(backward.{array}, int(array_position(backward.tags, {literal(tag)})) - 1)"
+        for name, (array, tag) in picks.items()
     }
-    return (
-        split_lines(lines, layout)
-        .selectExpr("*", "reverse(raws) AS _raws_backward", "reverse(tags) AS _tags_backward")
-        .selectExpr("* EXCEPT (_raws_backward, _tags_backward)", *named(last))
-    )
+    # As a plain projection, many picks compile to one method too large for the JIT, and every later filter on them
+    # is pushed below the split and repeats it. Inside a generator neither happens.
+    picked = f"transform(array(struct({backward})), backward -> struct({listed(named(elements))}))"
+    return chains.selectExpr("*", f"inline({picked})") if picks else chains
 
 
-def stored_fields(segments: DataFrame, layout: Layout, **columns: str) -> DataFrame:
-    """The key of each stored record and the named values. Only the tags they need are read.
+def with_segments(chains: DataFrame, tags: Iterable[str]) -> DataFrame:
+    """Add `seg_<tag>` for each of the tags."""
+    return with_picks(chains, {segment_column(tag): ("raws", tag) for tag in tags})
 
-    A value is a field such as `"11.zuname"`, a whole segment such as `"65"`, or `AMOUNT`.
-    """
+
+def with_fields(chains: DataFrame, layout: Layout, **columns: str) -> DataFrame:
+    """Add a column per keyword, whose value is a field such as `"11.zuname"`, a tag such as `"65"`, or `AMOUNT`."""
     tags, values = _resolve(layout, columns)
-    return stored_records(segments, tags).selectExpr(*RECORD_KEY, *named(values))
+    return with_segments(chains, tags).selectExpr(*map(quoted, chains.columns), *named(values))
+
+
+def stored_fields(segments: DataFrame, layout: Layout, **columns: str) -> DataFrame:
+    """The key of each stored record, and values as in `with_fields`. Only the tags they need are read."""
+    tags, _ = _resolve(layout, columns)
+    return with_fields(stored_chains(segments, tags), layout, **columns).drop(*CHAIN)
 
 
 def line_fields(lines: DataFrame, layout: Layout, **columns: str) -> DataFrame:
-    """Like `stored_fields` for lines: the named values replace `line`, and the other columns stay."""
-    tags, values = _resolve(layout, columns)
-    kept = [quoted(name) for name in lines.columns if name != "line"]
-    # Behind a generator, later filters cannot be pushed below the split, where each mention would repeat it.
-    return line_records(lines, layout, tags).selectExpr(*kept, f"inline(array(struct({listed(named(values))})))")
+    """Lines with values as in `with_fields` in place of `line`. There is no shuffle, so it works on streams."""
+    return with_fields(split_lines(lines, layout), layout, **columns).drop("line", *CHAIN)
 
 
 def last_segments(segments: DataFrame, tags: Iterable[str]) -> DataFrame:
     """One row per stored record and tag that it has: the last such segment, with the record's FT in `seg_ft`."""
-    record = f"PARTITION BY {listed(RECORD_KEY)} ORDER BY tag, seg_no"
-    whole_record = f"{record} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     wanted = sorted(set(tags))
-    opening = segment_text(OPENING_TAG)
+    is_last = "place + array_position(reverse(tags), tag) = size(tags)"
     return (
-        segments.where(one_of("tag", [OPENING_TAG, *wanted]))
-        .selectExpr(
-            "*",
-            f"last(if(tag = '{OPENING_TAG}', raw, NULL), true) OVER ({whole_record}) AS {opening}",
-            f"lead(tag) OVER ({record}) AS next_tag",
-        )
-        .where(f"{opening} IS NOT NULL AND tag IS DISTINCT FROM next_tag AND {one_of('tag', wanted)}")
-        .drop("next_tag")
+        with_segments(stored_chains(segments, wanted), [OPENING_TAG])
+        .selectExpr("*", "posexplode(tags) AS (place, tag)")
+        .where(f"{is_last} AND {one_of('tag', wanted)}")
+        .selectExpr(*RECORD_KEY, "tag", "raws[place] AS raw", segment_text(OPENING_TAG))
     )
 
 
 def field_values(segments: DataFrame, fields: Iterable[Field]) -> DataFrame:
-    """One row per segment and field of its tag, adding `field`, `field_type`, `start`, `width` and `value`."""
+    """One row per segment and field of its tag, with the `value` and the field's name, index, type and slice."""
     slices = local_table(
         segments.sparkSession,
-        [(field.tag, field.name, field.type, field.start, field.width) for field in fields],
-        "tag string, field string, field_type string, start int, width int",
+        [(field.tag, field.name, index, field.type, field.start, field.width) for index, field in enumerate(fields)],
+        "tag string, field string, field_index int, field_type string, start int, width int",
     )
     # A layout is configuration, and was size-checked when it was read.
     return segments.join(F.broadcast(slices), "tag").selectExpr("*", "substr(raw, start + 1, width) AS value")
@@ -129,13 +135,11 @@ def select_records(
     """The records of one transaction type, from the given runs or from all, that have no excluded segment."""
     if run_ids is not None:
         segments = segments.where(one_of("run_id", run_ids))
-    excluded = list(excluded_tags)
-    tags, values = _resolve(layout, {**PENSION, "amount": AMOUNT})
-    amount = values.pop("amount")
+    admitted = stored_chains(segments).where(f"NOT {has_any(excluded_tags)}")
     return (
-        stored_records(segments, [*tags, *excluded], segment_count="int(count(*))")
-        .where(f"{field_value(layout.field('FT.voat'))} = {literal(voat)} AND NOT {has_any(excluded)}")
-        .selectExpr(*RECORD_KEY, *named(values), "segment_count", f"{amount} AS amount")
+        with_fields(admitted, layout, voat="FT.voat", **PENSION, amount=AMOUNT)
+        .where(f"voat = {literal(voat)}")
+        .selectExpr(*RECORD_KEY, *PENSION, "size(tags) AS segment_count", "amount")
     )
 
 

@@ -10,6 +10,8 @@ from ordermill.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.01
 SAMPLED_ROWS_PER_SALT = 10
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
 # A key that misses this list has under 1/256 of the rows. It is joined unsalted, and just as exactly.
 MAX_SALTED_KEYS = 256
 MAX_BROADCAST_ROWS = 200_000
@@ -62,5 +64,5 @@ def _salts_per_hot_key(facts: DataFrame, key_hash: str) -> dict[int, str]:
         .orderBy(F.desc("salts"))
         .take(MAX_SALTED_KEYS)
     )
-    most = shuffle_partitions(facts.sparkSession)
+    most = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     return {row.key: str(min(row.salts, most)) for row in hottest}

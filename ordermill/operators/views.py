@@ -12,7 +12,7 @@ from ordermill.config.layout import OPENING_TAG, TAG_FIELD, Layout
 from ordermill.functions.fields import field_value, segment_column, segment_text
 from ordermill.functions.sql import literal, named, one_of, quoted
 from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.records import per_record
+from ordermill.operators.records import CHAIN, gathered_records, with_picks
 
 SEGMENT_TABLE_KEYS = (*RECORD_KEY, "seg_no", "segment_name")
 
@@ -38,46 +38,46 @@ def segment_table(segments: DataFrame, layout: Layout, tag: str) -> DataFrame:
     return segments.where(f"tag = {literal(tag)}").selectExpr(*RECORD_KEY, "seg_no", *named(columns))
 
 
-def combined_records(segments: DataFrame, multiplied: Iterable[str], last_only: Iterable[str] = ()) -> DataFrame:
-    """Assembled records, one per combination of their `multiplied` segments, with each chosen `seg_no`.
+def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: Iterable[str] = ()) -> DataFrame:
+    """Stored records as chains with `seg_nos`, one per combination of their segments of the `multiplied` tags.
 
-    Of FT and of the `last_only` tags, the last segment is taken.
+    Of FT and of the `last_only` tags, the last segment counts. `combination` numbers a record's chains from 0,
+    by the chosen `seg_no` of each tag in ascending order of tags.
     """
-    multiplied = [tag for tag in dict.fromkeys(multiplied) if tag != OPENING_TAG]
-    single = [tag for tag in dict.fromkeys([OPENING_TAG, *last_only]) if tag not in multiplied]
-    gathered = per_record(
-        segments.where(one_of("tag", [*single, *multiplied])),
-        {"parts": "collect_list(struct(seg_no, raw, tag))"},
-    )
-    choices = {f"_all_{tag}": f"filter(parts, part -> part.tag = {literal(tag)})" for tag in [*single, *multiplied]}
-    chosen = {
-        **{f"_one_{tag}": f"array_max({quoted(f'_all_{tag}')})" for tag in single},
-        **{f"_one_{tag}": f"explode_outer({quoted(f'_all_{tag}')})" for tag in multiplied},
-    }
-    columns = {}
-    for tag in [*single, *multiplied]:
-        columns[view_column(tag, "seg_no")] = f"{quoted(f'_one_{tag}')}.seg_no"
-        columns[segment_column(tag)] = f"{quoted(f'_one_{tag}')}.raw"
+    multiplied = sorted(set(multiplied) - {OPENING_TAG})
+    is_choice = f"size(options) > 1 AND {one_of('options[0].tag', multiplied)}"
+    by_tag = "transform(sort_array(array_distinct(parts.tag)), t -> filter(parts, part -> part.tag = t))"
+    has_repeats = "size(array_distinct(parts.tag)) < size(parts)"
+
+    def product(choices: str) -> str:
+        return f"aggregate({choices}, 1L, (count, options) -> count * size(options))"
+
+    # A combination's number has one digit per repeated tag, which says which of its segments is taken. The taken
+    # ones are put at the end of the chain, where they count as the last of their tags.
+    digit = f"int(combination div {product('slice(choices, place + 2, size(choices))')} % size(choice))"
     return (
-        gathered.selectExpr(*RECORD_KEY, *named(choices))
-        .selectExpr(*RECORD_KEY, *named(chosen))
-        .selectExpr(*RECORD_KEY, *named(columns))
+        gathered_records(segments, [*multiplied, *last_only])
+        .selectExpr("*", f"if({has_repeats}, filter({by_tag}, options -> {is_choice}), array()) AS choices")
+        .selectExpr("*", f"explode(sequence(0L, {product('choices')} - 1)) AS combination")
+        .selectExpr("*", f"concat(parts, transform(choices, (choice, place) -> choice[{digit}])) AS chosen")
+        .selectExpr(*RECORD_KEY, "combination", "chosen.seg_no AS seg_nos", "chosen.raw AS raws", "chosen.tag AS tags")
     )
 
 
-def with_view_columns(records: DataFrame, layout: Layout, tags: Iterable[str]) -> DataFrame:
-    """Add the fields of FT and of the given tags as `sa_<tag>_<field>`, and those of FT under their bare names too."""
-    columns = {field.name: field_value(field) for field in layout.segment(OPENING_TAG).fields}
+def with_view_columns(chains: DataFrame, layout: Layout, tags: Iterable[str]) -> DataFrame:
+    """Add the segments of FT and the given tags, and their fields as `sa_<tag>_<field>`; FT's also by bare name."""
+    picks, columns = {}, {field.name: field_value(field) for field in layout.segment(OPENING_TAG).fields}
     for tag in dict.fromkeys([OPENING_TAG, *tags]):
         segment = layout.segment(tag)
+        picks |= {view_column(tag, "seg_no"): ("seg_nos", tag), segment_column(tag): ("raws", tag)}
         columns[view_column(tag, "segment_name")] = f"if({segment_text(tag)} IS NULL, NULL, {literal(segment.name)})"
-        columns.update({view_column(tag, field.name): field_value(field) for field in segment.fields})
-    return records.selectExpr("*", *named(columns))
+        columns |= {view_column(tag, field.name): field_value(field) for field in segment.fields}
+    return with_picks(chains, picks).selectExpr("*", *named(columns))
 
 
 def business_view(segments: DataFrame, layout: Layout, tags: Sequence[str]) -> DataFrame:
     """Every stored record, once per combination of its segments with these tags. An absent tag gives nulls."""
-    return with_view_columns(combined_records(segments, tags), layout, tags)
+    return with_view_columns(combined_chains(segments, tags), layout, tags).drop("combination", "seg_nos", *CHAIN)
 
 
 def first_rows(view: DataFrame, tags: Sequence[str], count: int) -> DataFrame:

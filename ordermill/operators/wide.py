@@ -7,21 +7,21 @@ from ordermill.config.layout import Layout
 from ordermill.functions.fields import field_value
 from ordermill.functions.sql import named, quoted
 from ordermill.functions.text import escaped, needs_escape
-from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.records import RECORD_ORDER, field_values, line_records, stored_records
+from ordermill.operators.decoding import RECORD_KEY, split_lines
+from ordermill.operators.records import RECORD_ORDER, field_values, stored_chains, with_segments
 
 
 def wide_records(segments: DataFrame, layout: Layout) -> DataFrame:
     """Each stored record with all its fields, its `segment_count` and its number of `filled_fields`."""
-    records = stored_records(segments, layout.tags, segment_count="int(count(*))")
-    wide = records.selectExpr(*RECORD_KEY, "segment_count", *_field_columns(layout))
+    records = with_segments(stored_chains(segments), layout.tags)
+    wide = records.selectExpr(*RECORD_KEY, "size(tags) AS segment_count", *_field_columns(layout))
     filled = _sum_over_present(layout, {segment.tag: len(segment.fields) for segment in layout.segments})
     return wide.selectExpr("*", f"{filled} AS filled_fields")
 
 
 def distinct_wide_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """Lines as wide records, equal ones collapsed into the first, with their `copies` and `tag_count`."""
-    wide = line_records(lines, layout).selectExpr(*RECORD_KEY, *_field_columns(layout))
+    wide = with_segments(split_lines(lines, layout), layout.tags).selectExpr(*RECORD_KEY, *_field_columns(layout))
     collapsed = wide.groupBy(*(F.expr(quoted(field.column)) for field in layout.fields)).agg(
         F.expr(f"min({RECORD_ORDER}) AS earliest"), F.expr("count(*) AS copies")
     )

@@ -17,13 +17,13 @@ def cardinality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored values that are cut, break their type or fail the IBAN check."""
     tables = Tables(spark, data_dir)
-    return store_quality.field_violations(tables.segments, tables.layout)
+    return store_quality.field_violations(tables.spread("segments"), tables.layout)
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every source field, as a basis for mapping rules and code tables."""
     tables = Tables(spark, data_dir)
-    return store_quality.field_profile(tables.segments, tables.layout)
+    return store_quality.field_profile(tables.spread("segments"), tables.layout)
 
 
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

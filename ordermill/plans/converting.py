@@ -8,7 +8,7 @@ from ordermill.config.options import DEFAULT_SEED, DeliveryOptions, Step
 from ordermill.operators import carriers, conversion, mapping, masking
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.envelope import SENDER, header_line, trailer_line
-from ordermill.operators.records import AMOUNT, stored_fields
+from ordermill.operators.records import AMOUNT, record_shapes, stored_chains, stored_fields
 from ordermill.reports import payments
 from ordermill.sources.scratch import checkpointed, scratch_folder
 from ordermill.sources.tables import Tables
@@ -36,15 +36,14 @@ def repair_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target segments that each record gets, and the length of its order line."""
     tables = Tables(spark, data_dir)
-    rules = tables.rules()
-    return mapping.target_segments(mapping.mappable_records(tables.segments, rules), rules)
+    return mapping.target_segments(record_shapes(tables.segments), tables.rules())
 
 
 def map_target_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each record's target segments, before any repair or masking."""
     tables = Tables(spark, data_dir)
     rules = tables.rules()
-    orders = mapping.map_fields(mapping.mappable_records(tables.segments, rules), rules, PLAIN.file_date)
+    orders = mapping.map_fields(stored_chains(tables.segments, mapping.source_tags(rules)), rules, PLAIN.file_date)
     return mapping.mapped_segments(orders, rules)
 
 
@@ -52,7 +51,7 @@ def enforce_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mapped value that its code table does not allow, with the default that replaces it."""
     tables = Tables(spark, data_dir)
     rules = tables.rules("codes")
-    orders = mapping.map_fields(mapping.mappable_records(tables.segments, rules), rules, PLAIN.file_date)
+    orders = mapping.map_fields(stored_chains(tables.segments, mapping.source_tags(rules)), rules, PLAIN.file_date)
     return mapping.code_repairs(orders, rules)
 
 
@@ -79,7 +78,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as a complete order line, with counters but without repairs or masking."""
     tables = Tables(spark, data_dir)
     rules = tables.rules()
-    records = conversion.with_panr_and_amount(mapping.mappable_records(tables.segments, rules), rules.layout)
+    records = conversion.stored_orders(tables.segments, rules)
     orders = conversion.convert_orders(conversion.number_orders(records), rules, PLAIN)
     return conversion.order_lines(orders, rules, RECORD_KEY)
 

@@ -2,7 +2,7 @@
 WITH people AS (
     SELECT rtrim(left(f['11.zuname'], 30), ' ') AS surname, rtrim(f['11.vorname'], ' ') AS first_name,
            replace(f['12.gebdat'], ' ', '0') AS born, count(DISTINCT (panr, prnr)) AS candidates
-    FROM stored_records GROUP BY ALL HAVING surname <> ''
+    FROM stored_records WHERE surname <> '' GROUP BY ALL
 ), lines AS (
     SELECT export_id, rtrim(f['11.zunameZUNAME'], ' ') AS surname, rtrim(f['11.vornameVORNAME'], ' ') AS first_name,
            f['12.geburtsdatumBerechtigterGBDTBC'] AS born

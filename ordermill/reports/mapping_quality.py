@@ -11,8 +11,8 @@ from ordermill.functions.numbers import cents
 from ordermill.functions.sql import NULL_TEXT, listed, literal, one_of
 from ordermill.functions.text import is_blank
 from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.mapping import candidate_values, mappable_records, source_tags
-from ordermill.operators.records import field_values, last_of, last_segments, per_record
+from ordermill.operators.mapping import candidate_values, source_tags
+from ordermill.operators.records import field_values, last_of, last_segments, per_record, stored_chains, with_segments
 from ordermill.sources.tables import local_table
 
 _ORIGINS = {"from_first": 1, "from_second": 2, "from_third": 3, "from_filler": 0}
@@ -37,7 +37,7 @@ def mapping_loss(segments: DataFrame, rules: ConversionRules) -> DataFrame:
     sourced = [rule for rule in rules.mapping.rules if any(c.tag is not None for c in rule.candidates)]
     outcomes = listed(_outcome(rule, rules) for rule in sourced)
     counted = (
-        mappable_records(segments, rules)
+        with_segments(stored_chains(segments, source_tags(rules)), source_tags(rules))
         .selectExpr(f"posexplode(CAST(array({outcomes}) AS ARRAY<INT>)) AS (place, outcome)")
         .groupBy("place", "outcome")
         .count()

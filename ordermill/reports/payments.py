@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.config.layout import Layout
+from ordermill.config.layout import OPENING_TAG, Layout
 from ordermill.config.lookups import IBAN_FIELD, CarrierRegistry
 from ordermill.config.options import ONE_OFF_TAGS, REGULAR_TYPE
 from ordermill.functions.dates import (
@@ -36,7 +36,8 @@ _STORED_START = "lpad(replace(zlbe, ' ', '0'), 6, '0')"
 
 def carrier_totals(segments: DataFrame, layout: Layout, carriers: CarrierRegistry) -> DataFrame:
     """Orders, pensions and total of each carrier's regular payments."""
-    orders = select_records(segments, layout, REGULAR_TYPE, None, ONE_OFF_TAGS)
+    tags = [OPENING_TAG, *ONE_OFF_TAGS, *(field.tag for field in layout.amount_fields)]
+    orders = select_records(segments.where(one_of("tag", tags)), layout, REGULAR_TYPE, None, ONE_OFF_TAGS)
     return (
         with_carrier(orders, carriers, ["carrier_no", "short_name"])
         .groupBy("carrier_no", "short_name")

@@ -9,8 +9,9 @@ from ordermill.config.lookups import IBAN_FIELD, AddressPool, CodeTables
 from ordermill.config.mapping import FieldMapping
 from ordermill.functions.fields import segment_text
 from ordermill.functions.sql import listed, literal
+from ordermill.operators.decoding import split_lines
 from ordermill.operators.deliveries import IS_ORDER
-from ordermill.operators.records import PENSION, line_fields, line_records, stored_fields
+from ordermill.operators.records import PENSION, line_fields, stored_fields, with_segments
 from ordermill.operators.skew import salted_join
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.tables import local_table
@@ -58,7 +59,7 @@ def masking_leaks(lines: DataFrame, mapping: FieldMapping, codes: CodeTables, po
     )
     # The pools are configuration, and were size-checked when they were read.
     return (
-        line_records(lines.where(IS_ORDER), mapping.layout, kinds)
+        with_segments(split_lines(lines.where(IS_ORDER), mapping.layout), kinds)
         .selectExpr("export_id", "line_no", f"stack({len(kinds)}, {checked}) AS (tag, leak_kind, leaked_text)")
         .where("leaked_text IS NOT NULL")
         .join(F.broadcast(allowed), ["leak_kind", "leaked_text"], "left_anti")

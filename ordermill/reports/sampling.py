@@ -8,7 +8,7 @@ from ordermill.config.layout import OPENING_TAG, Layout
 from ordermill.functions.draws import lot
 from ordermill.functions.fields import field_value
 from ordermill.functions.numbers import DIGITS_PATTERN, number_if
-from ordermill.functions.sql import listed
+from ordermill.functions.sql import array_of, listed
 from ordermill.functions.text import is_blank
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.ordering import running_sums
@@ -34,16 +34,26 @@ def stratified_sample(records: DataFrame, strata: list[str], size: int, seed: in
 def boundary_records(segments: DataFrame, layout: Layout, count: int = 3) -> DataFrame:
     """Per transaction type and field, the records with the lowest and highest numbers or text lengths."""
     measure = f"if(field_type = 'text', length(rtrim(value)), {number_if('value', DIGITS_PATTERN)})"
-    ranking = f"PARTITION BY voat, tag, field, extreme ORDER BY measure * direction, {listed(RECORD_KEY)}"
-    voat = field_value(layout.field("FT.voat"))
+    voat, fields = field_value(layout.field("FT.voat")), layout.business_fields
+    # Each task keeps only its own best rows before the shuffle. Field and extreme are one number while it sorts.
+    ranking = f"PARTITION BY contest, voat ORDER BY score, {listed(RECORD_KEY)}"
     return (
-        field_values(last_segments(segments, layout.tags), layout.business_fields)
+        field_values(last_segments(segments, layout.tags), fields)
         .where(f"length(value) = width AND NOT {is_blank('value')}")
-        .selectExpr(f"{voat} AS voat", "tag", "field", *RECORD_KEY, f"{measure} AS measure")
-        .where("measure IS NOT NULL")
-        .selectExpr("*", "stack(2, 'low', 1, 'high', -1) AS (extreme, direction)")
-        .selectExpr("voat", "tag", "field", "extreme", f"row_number() OVER ({ranking}) AS rank_no", *RECORD_KEY, "measure")
+        .selectExpr(f"{voat} AS voat", "field_index", *RECORD_KEY, f"{measure} AS measure")
+        .selectExpr("*", "stack(2, 2 * field_index, measure, 2 * field_index + 1, -measure) AS (contest, score)")
+        .where("score IS NOT NULL")
+        .selectExpr("*", f"row_number() OVER ({ranking}) AS rank_no")
         .where(f"rank_no <= {count}")
+        .selectExpr(
+            "voat",
+            f"{array_of(field.tag for field in fields)}[int(contest div 2)] AS tag",
+            f"{array_of(field.name for field in fields)}[int(contest div 2)] AS field",
+            "if(contest % 2 = 0, 'low', 'high') AS extreme",
+            "rank_no",
+            *RECORD_KEY,
+            "abs(score) AS measure",
+        )
     )
 
 

@@ -1,5 +1,7 @@
 """How well stored records keep to their layout, and whether loads and deletes left the store whole."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,24 +106,24 @@ def store_integrity(segments: DataFrame, runs: DataFrame, pending_lines: DataFra
 def duplicate_runs(segments: DataFrame) -> DataFrame:
     """The runs whose segments equal those of another run, each with the lowest run of that content.
 
-    Runs are compared by the sums of four 60-bit pieces of each segment's SHA-256. Sums combine before the shuffle,
-    so only one row per run and task moves, and a chance match is out of the question.
+    Runs are grouped by a fingerprint that combines before the shuffle. Only the runs that share one are then
+    compared segment by segment, and should that show a chance match, the search starts over with another hash.
     """
-    digest = "sha2(concat_ws(':', ds_id, seg_no, length(tag), tag, raw), 256) AS digest"
-    sums = (f"sum(CAST(conv(substr(digest, {at}, 15), 16, 10) AS DECIMAL(28)))" for at in (1, 16, 31, 46))
-    contents = checkpointed(
-        segments.selectExpr("run_id", digest)
-        .groupBy("run_id")
-        .agg(F.expr(f"concat_ws(':', {listed(sums)}) AS content"), F.expr("count(*) AS segment_count"))
-    )
-    copied = (
-        contents.groupBy("content")
-        .agg(F.expr("min(run_id) AS original_run_id"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
-    )
-    return lookup_join(contents, copied, ["content"], ["run_id"]).select(
-        "run_id", "original_run_id", "copies", "segment_count"
-    )
+    content = ("ds_id", "seg_no", "tag", "raw")
+    for attempt in count():
+        digest = f"xxhash64({attempt}, {listed(content)})"
+        runs = checkpointed(
+            segments.groupBy("run_id").agg(
+                F.expr(f"concat_ws(':', bit_xor({digest}), sum({digest} >> 32)) AS fingerprint"),
+                F.expr("count(*) AS segment_count"),
+            )
+        )
+        alike = ["fingerprint", "segment_count"]
+        groups = runs.groupBy(*alike).agg(F.expr("min(run_id) AS original_run_id"), F.expr("count(*) AS copies"))
+        copies = checkpointed(lookup_join(runs, groups.where("copies > 1"), alike, ["run_id"]))
+        shared = lookup_join(segments, copies, ["run_id"], ["ds_id"]).groupBy("original_run_id", "copies", *content)
+        if shared.count().where("pmod(count, copies) != 0").isEmpty():
+            return copies.select("run_id", "original_run_id", "copies", "segment_count")
 
 
 def reload_differences(segments: DataFrame, runs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.functions.encoding import from_windows_1252, to_windows_1252
 from ordermill.functions.sql import listed
@@ -17,21 +18,23 @@ def write_text_files(
     lines: DataFrame,
     folder: str,
     by: Sequence[str],
-    order: str = "line_no",
+    longest: int,
     replace: bool = False,
     lines_per_part: int = LINES_PER_PART,
 ) -> None:
-    """Write `line` in the order of the integer column `order`, into one subfolder per value of `by`.
+    """Write `line` in the order of `line_no`, which runs from 0 to at most `longest`, one subfolder per `by`.
 
-    A text whose `order` stays below `lines_per_part` is one file. A longer one may be several parts, to be joined
-    in the order of their numbers. The folder must be new, unless `replace` is set: then it is treated as a
-    partitioned table, in which Spark replaces the partitions that get lines and leaves all others alone.
+    A text below `lines_per_part` is one file. A longer one is cut into parts for as many tasks as a shuffle has,
+    to be joined in the order of their numbers. The folder must be new, unless `replace` is set: then it is treated
+    as a partitioned table, in which Spark replaces the partitions that get lines and leaves all others alone.
     """
-    partition_order = [*by, "part"]
+    tasks = shuffle_partitions(lines.sparkSession)
+    part_size = max(lines_per_part, longest // tasks + 1)
+    # Files are numbered by task, so a text starts at the task its key hashes to and goes on in the following ones.
+    task = f"int(pmod(xxhash64({listed(by)}), {tasks}) + line_no div {part_size})"
     writer = (
-        lines.selectExpr(*by, order, f"{order} div {lines_per_part} AS part", "line")
-        .repartitionByRange(shuffle_partitions(lines.sparkSession), *partition_order)
-        .sortWithinPartitions(*by, order)
+        lines.repartitionById(tasks + longest // part_size, F.expr(task))
+        .sortWithinPartitions(*by, "line_no")
         .selectExpr(*by, f"string({to_windows_1252('line')}) AS value")
         .write.partitionBy(*by)
     )

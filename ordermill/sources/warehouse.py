@@ -9,6 +9,7 @@ There is one writer at a time. A reader that is still scanning a shard when it i
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -112,9 +113,11 @@ class Warehouse:
             self._sweep()
 
     def compact(self, table: Table) -> None:
-        """Merge all batches of a table into one, after many small loads."""
+        """Rewrite the shards that several batches have added to, which leaves fewer and larger files."""
         with self.transaction() as change:
-            change.replace(table, self.read(table))
+            batches_of = Counter(shard for shards in change.commit.live.get(table.name, {}).values() for shard in shards)
+            if scattered := {shard for shard, batches in batches_of.items() if batches > 1}:
+                change.replace(table, self.read(table, scattered), scattered)
 
     def write_batch(self, table: Table, batch: str, rows: DataFrame) -> list[int]:
         """Insert rows that are not visible yet, and return the shards they went to."""
@@ -137,13 +140,13 @@ class Warehouse:
         """The table's name in the catalog, which may have forgotten it since the last session."""
         name = f"{self._database}.{table.name}"
         if name not in self._attached:
-            has_files = self._folder.exists(table.name)
+            self._folder.create(table.name)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}, batch string, shard bigint) USING parquet "
                 f"PARTITIONED BY ({listed(table.partitioning)}) "
                 f"LOCATION {literal(f'{self.location}/{table.name}')}"
             )
-            if has_files:
+            if self._folder.names(table.name):
                 self.spark.catalog.recoverPartitions(name)
             self._attached.add(name)
         return name

@@ -9,17 +9,8 @@ from ordermill.functions.fields import record_amount, segment_column, segment_te
 from ordermill.functions.sql import listed, named
 from ordermill.jobs.loading import load_inbox, run_summaries
 from ordermill.operators.conversion import number_orders
-from ordermill.operators.decoding import RECORD_KEY, distinct_lines
-from ordermill.operators.mapping import (
-    COUNTERS,
-    counter_text,
-    enforce_codes,
-    map_fields,
-    order_line,
-    segment_texts,
-    source_tags,
-)
-from ordermill.operators.records import line_records
+from ordermill.operators.decoding import RECORD_KEY, distinct_lines, split_lines
+from ordermill.operators.mapping import COUNTERS, counter_text, enforce_codes, map_fields, order_line, segment_texts
 from ordermill.sources.inbox import InlineFiles, LooseFiles
 from ordermill.sources.store import Store
 from ordermill.streaming.job import StreamJob
@@ -71,7 +62,7 @@ class OrderConverter(StreamJob):
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         rules = self._rules
-        records = line_records(distinct_lines(source.select(*RECORD_KEY, "line")), rules.layout, source_tags(rules))
+        records = split_lines(distinct_lines(source.select(*RECORD_KEY, "line")), rules.layout)
         keep = [*RECORD_KEY, f"{record_amount(rules.layout)} AS amount"]
         orders = enforce_codes(map_fields(records, rules, self._options.file_date, keep), rules)
         texts = {segment_column(tag): text for tag, text in segment_texts(rules).items()}

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # On small tables the optimising JIT compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a result which depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
