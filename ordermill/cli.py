@@ -19,6 +19,7 @@ from ordermill.streaming.intake import FileLoader, arriving_files
 
 _DEFAULTS = DeliveryOptions()
 _STEPS = {step.name.lower().replace("_", "-"): step for step in Step}
+_TABLES = {table.name: table for table in TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -52,7 +53,7 @@ def _import_cases(spark: SparkSession, args: argparse.Namespace) -> None:
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export selected stored records as a test delivery."""
     store, rules = Store(spark, args.store), Tables(spark, args.config).rules("carriers", "codes", "addresses")
-    selection = Selection(args.where, multiply=not args.last_segment_only, limit=args.limit)
+    selection = Selection(args.where, not args.last_segment_only, args.limit, args.tags and tuple(args.tags))
     export_id = export.export_delivery(store, rules, export.Export(args.name, selection, _options(args)))
     print(f"export {export_id}: {store.delivery_folder(export_id)}")
 
@@ -73,7 +74,12 @@ def _select(spark: SparkSession, args: argparse.Namespace) -> None:
     segments, layout = Store(spark, args.store).segments(args.runs), Tables(spark, args.config).layout
     views.register_segment_tables(segments, layout)
     views.register_views(segments, layout, {name: tags for name, *tags in args.view})
-    _deliver(spark.sql(args.sql) if args.all_columns else views.query_views(spark, args.sql, layout), args.output)
+    _deliver(spark.sql(args.sql) if args.all_columns else views.query_views(spark, args.sql, layout), args)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read one of the store's tables, such as the register of runs or the case reports."""
+    _deliver(Store(spark, args.store).read(_TABLES[args.name]).where(args.where), args)
 
 
 def _delete_runs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,14 +101,16 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    _deliver(all_queries()[args.name](spark, args.tables), args.output)
+    _deliver(all_queries()[args.name](spark, args.tables), args)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if not args.output:
         result.show(truncate=False)
+    elif args.csv:
+        result.write.csv(args.output, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    else:
+        result.write.parquet(args.output)
 
 
 def _options(args: argparse.Namespace) -> DeliveryOptions:
@@ -134,7 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     chosen = ids.add_mutually_exclusive_group(required=True)
     chosen.add_argument("--ids", type=int, nargs="+")
     chosen.add_argument("--all", action="store_true")
-    result.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    result.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
+    result.add_argument("--csv", action="store_true", help="write CSV rather than Parquet")
     delivery.add_argument("--file-date", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
     delivery.add_argument("--base-month", type=_month, required=True, metavar="YYYY-MM")
     delivery.add_argument("--shipment-no", type=int, default=_DEFAULTS.shipment_no)
@@ -160,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("name", help="the name that the delivery goes by in the log and the crosswalk")
     convert.add_argument("--where", default=REGULAR_PAYMENTS.where, help="SQL condition (default: %(default)s)")
     convert.add_argument("--limit", type=int, help="deliver only the first orders")
+    convert.add_argument("--tags", nargs="+", help="convert only FT and these segments")
     convert.add_argument("--last-segment-only", action="store_true", help="do not let repeated segments multiply")
     command("convert-files", _convert_files, inbox, config, delivery).add_argument("output", help="a new folder")
     command("export-sources", _export_sources, store, runs).add_argument("output", help="a new folder")
@@ -167,6 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     select.add_argument("sql")
     select.add_argument("--view", nargs="+", action="append", default=[], metavar=("NAME", "TAG"))
     select.add_argument("--all-columns", action="store_true", help="keep technical columns and view names")
+    table = command("table", _table, store, result)
+    table.add_argument("name", choices=_TABLES)
+    table.add_argument("--where", default="true", help="SQL condition")
     command("delete-runs", _delete_runs, store, ids)
     command("delete-entries", _delete_entries, store, ids)
     command("compact", _compact, store)

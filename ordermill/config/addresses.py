@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+from ordermill.config.layout import Span
+
 
 class Party(NamedTuple):
     """Someone with an address in an order: the target tags of town and street, and the source tags behind them."""
@@ -13,13 +15,6 @@ class Party(NamedTuple):
     street_sources: tuple[str, ...]
 
 
-class Span(NamedTuple):
-    """`width` characters of a target segment, from `start`, which counts from 0."""
-
-    start: int
-    width: int
-
-
 PARTIES = (
     Party("payee", "13", "14", ("13", "38B", "38E"), ("14",)),
     Party("beneficiary", "B3", "B4", ("B7",), ("B8",)),

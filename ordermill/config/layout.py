@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,13 @@ OPENING_TAG = "FT"
 TAG_FIELD = "satzart"
 
 
+class Span(NamedTuple):
+    """`width` characters of a text from `start`, which counts from 0."""
+
+    start: int
+    width: int
+
+
 @dataclass(frozen=True)
 class Field:
     """A slice of a segment. `start` counts characters from 0."""

@@ -69,15 +69,18 @@ class Selection:
     `where` is a SQL condition on the columns of a business view: `run_id`, `ds_id`, `sa_<tag>_<field>`,
     `sa_<tag>_seg_no`, and the fields of FT under their bare names. With `multiply`, each combination of a record's
     repeated segments is an order of its own; otherwise the last segment of each tag counts. `limit` keeps the
-    first orders only, for a trial delivery.
+    first orders only, for a trial delivery. `tags` converts only FT and these segments, as a view of them would.
     """
 
     where: str = "true"
     multiply: bool = True
     limit: int | None = None
+    tags: tuple[str, ...] | None = None
 
     def __str__(self) -> str:
-        return self.where if self.limit is None else f"{self.where} LIMIT {self.limit}"
+        limit = "" if self.limit is None else f" LIMIT {self.limit}"
+        tags = "" if self.tags is None else f" -- segments {', '.join(self.tags)}"
+        return self.where + limit + tags
 
 
 # The standard selection: transaction type 21 without a single payment, back payment or withholding.

@@ -21,7 +21,6 @@ from ordermill.operators.ordering import running_sums
 from ordermill.operators.records import CHAIN, record_texts
 from ordermill.session import concurrently
 from ordermill.sources.inbox import Inbox
-from ordermill.sources.scratch import checkpointed
 from ordermill.sources.text_files import write_text_files
 
 # A generated pension number holds three digits of the sequence number, so this many orders cannot repeat one.
@@ -37,7 +36,7 @@ def convert_files(inbox: Inbox, rules: ConversionRules, options: DeliveryOptions
     Deliveries go to `deliveries/file_id=<id>`, faulty lines to `rejects` and the list of inputs to `files`.
     """
     options = replace(options, steps=options.steps & DIRECT_STEPS)
-    lines = checkpointed(inbox.lines(inbox.files).select("file_id", "ds_id", "line"))
+    lines = inbox.lines(inbox.files).select("file_id", "ds_id", "line")
     chains = split_lines(lines, rules.layout).selectExpr("file_id", "file_id AS run_id", "ds_id", *CHAIN)
     numbered = number_orders(with_panr_and_amount(chains, rules.layout), ["file_id"], ["ds_id"])
     orders = order_lines(convert_orders(numbered, rules, options, keep=["file_id"]), rules, ["file_id", "seq"])

@@ -62,9 +62,9 @@ def load_registered_runs(
     held = store.segments().select("run_id").distinct()
     pending = checkpointed(lines.select("run_id").distinct().join(held, "run_id", "left_anti"))
     for wave in _waves(pending, runs_per_commit):
-        wave_lines = distinct_lines(lines.where(wave).select(*RECORD_KEY, "line"))
+        new_lines = lookup_join(lines.where(wave), pending, ["run_id"], ["ds_id"], "left_semi")
         with store.transaction() as change:
-            _append_lines(change, lookup_join(wave_lines, pending, ["run_id"], ["ds_id"], "left_semi"), layout)
+            _append_lines(change, checkpointed(distinct_lines(new_lines.select(*RECORD_KEY, "line"))), layout)
 
 
 def import_test_cases(store: Store, sheet_rows: DataFrame) -> None:
@@ -80,7 +80,8 @@ def import_test_cases(store: Store, sheet_rows: DataFrame) -> None:
 
 def run_summaries(store: Store) -> DataFrame:
     """Each run that is registered or has segments: its register row, and counts of what the store holds of it."""
-    lines = store.segments().groupBy(*RECORD_KEY).agg(F.expr("count(*) AS segments"), F.expr("sum(length(raw)) AS chars"))
+    per_line = [F.expr("count(*) AS segments"), F.expr("sum(length(raw)) AS chars")]
+    lines = store.segments().groupBy(*RECORD_KEY).agg(*per_line)
     rejects = store.read(REJECTS).selectExpr("run_id", "true AS rejected")
     counts = {
         "line_count": "count(ds_id)",
@@ -93,7 +94,6 @@ def run_summaries(store: Store) -> DataFrame:
 
 
 def _append_lines(change: Transaction, lines: DataFrame, layout: Layout, strict: bool = False) -> None:
-    lines = checkpointed(lines.select(*RECORD_KEY, "line"))
     concurrently(
         lines.sparkSession,
         lambda: change.append(SEGMENTS, decode_segments(lines, layout)),

@@ -45,7 +45,7 @@ def classify(rows: DataFrame, tokens: str, label: str, default: str | None = Non
 
 def predict_salutations(segments: DataFrame, layout: Layout) -> DataFrame:
     """A salutation for each pension's latest first name. Name endings carry the model over to unseen names."""
-    role = f"CASE WHEN NOT {one_of('anrede', SALUTATIONS)} THEN 'repair' WHEN {IS_HELD_OUT} THEN 'test' ELSE 'train' END"
+    role = f"if({one_of('anrede', SALUTATIONS)}, if({IS_HELD_OUT}, 'test', 'train'), 'repair')"
     payees = (
         stored_fields(segments, layout, **PENSION, vorname="11.vorname", anrede="11.anrede")
         .where("anrede IS NOT NULL")

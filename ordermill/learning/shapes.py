@@ -24,7 +24,9 @@ def cluster_shapes(segments: DataFrame, clusters: int, seed: int) -> DataFrame:
     """
     records = checkpointed(record_shapes(segments).selectExpr("*", "to_json(tags) AS shape"))
     shapes = checkpointed(
-        records.groupBy("shape", "tags").agg(F.expr("double(count(*)) AS weight"), F.expr(f"min({RECORD_ORDER}) AS first"))
+        records.groupBy("shape", "tags").agg(
+            F.expr("double(count(*)) AS weight"), F.expr(f"min({RECORD_ORDER}) AS first")
+        )
     )
     assigned = _assign(shapes, clusters, seed)
     means = assigned.groupBy("cluster_no").agg(
@@ -38,7 +40,7 @@ def cluster_shapes(segments: DataFrame, clusters: int, seed: int) -> DataFrame:
             "shape",
             "first",
             "cluster_no",
-            "aggregate(zip_with(point, mean, (x, m) -> (x - m) * (x - m)), 0D, (sum, d) -> sum + d) AS squared_distance",
+            "aggregate(zip_with(point, mean, (x, m) -> pow(x - m, 2)), 0D, (sum, d) -> sum + d) AS squared_distance",
         )
     )
     typical = measured.groupBy("cluster_no").agg(F.expr("min(struct(squared_distance, first)).first AS typical"))

@@ -10,7 +10,8 @@ from ordermill.config.layout import TAG_FIELD, Field, Layout, Segment
 from ordermill.config.rows import config_rows
 from ordermill.functions.fields import field_value
 from ordermill.functions.sql import listed, literal, switch
-from ordermill.operators.decoding import END_MARK, RECORD_KEY, UNKNOWN_TAG, rejected_lines, segment_pattern, split_lines
+from ordermill.functions.text import matches
+from ordermill.operators.decoding import RECORD_KEY, UNKNOWN_TAG, rejected_lines, segment_pattern, split_lines
 from ordermill.sources.scratch import checkpointed
 
 # A width is accepted if so many different texts point to it, and they are the majority.
@@ -83,17 +84,25 @@ def recover_segments(stalled: DataFrame, layout: Layout, inferred: list[Inferred
 
 
 def _vote_on_widths(stalled: DataFrame, layout: Layout) -> dict[str, tuple[int, float]]:
-    """Each text votes for the shortest width behind which it ends, or reads on as known segments to its end."""
-    resumes = literal(rf"\A((?s:.{{2,}}?))(?:{segment_pattern(layout, whole=True)}++(?:\z|{END_MARK})|\z)")
+    """Each text votes for every width behind which it ends, or reads on as whole known segments to its end.
+
+    Chance readings scatter, while the true width gets nearly all votes. Later segment ends may tie with it.
+    """
+    reads_on = matches("substr(remainder, width + 1)", f"{segment_pattern(layout, whole=True)}*+")
     elected = (
         stalled.select("tag", "remainder")
         .distinct()
-        .groupBy("tag", F.expr(f"length(regexp_extract(remainder, {resumes})) AS width"))
-        .count()
+        .selectExpr("*", "explode(sequence(length(tag), length(remainder))) AS width")
+        .where(reads_on)
+        .groupBy("tag", "width")
+        .agg(F.expr("count(*) AS votes"), F.expr("count_if(width = length(remainder)) AS texts"))
         .groupBy("tag")
-        .agg(F.expr("max(struct(count, width)) AS winner"), F.expr("sum(count) AS votes"))
-        .where(f"winner.count >= {MIN_WITNESSES} AND winner.count * 2 > votes AND winner.width >= length(tag)")
-        .selectExpr("tag", "winner.width", "winner.count / votes AS support")
+        .agg(
+            F.expr("min_by(width, struct(-votes, width)) AS width"),
+            F.expr("max(votes) AS witnesses"),
+            F.expr("max(votes) / sum(texts) AS support"),
+        )
+        .where(f"witnesses >= {MIN_WITNESSES} AND support > 0.5")
     )
     return {row.tag: (row.width, row.support) for row in config_rows(elected, "the list of inferred tags")}
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ordermill.config.layout import Layout
+from ordermill.config.layout import OPENING_TAG, Layout
 from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
 from ordermill.config.rows import ConfigError
 from ordermill.functions.dates import recomputed_start
@@ -24,7 +24,7 @@ from ordermill.operators.mapping import (
 )
 from ordermill.operators.masking import mask_addresses, mask_ibans, rekey
 from ordermill.operators.ordering import running_sums
-from ordermill.operators.records import AMOUNT, CHAIN, stored_chains, with_fields
+from ordermill.operators.records import AMOUNT, CHAIN, only_segments, stored_chains, with_fields
 from ordermill.operators.views import combined_chains, segment_table_name, with_view_columns
 
 _LOOKUP_OF = {
@@ -53,10 +53,15 @@ def number_orders(records: DataFrame, by: Sequence[str] = (), order: Sequence[st
 def select_orders(segments: DataFrame, rules: ConversionRules, selection: Selection) -> DataFrame:
     """The selected records, numbered as one delivery in record order and then by their chosen segments."""
     layout = rules.layout
-    multiplied = rules.mapping.named_tags(layout) if selection.multiply else []
+    allowed = {layout.segment(tag).tag for tag in (layout.tags if selection.tags is None else selection.tags)}
+    converted = [OPENING_TAG, *(tag for tag in source_tags(rules) if tag in allowed)]
+    multiplied = allowed.intersection(rules.mapping.named_tags(layout)) if selection.multiply else []
     mentioned = [tag for tag in layout.tags if segment_table_name(tag) in selection.where.lower()]
-    view = with_view_columns(combined_chains(segments, multiplied, source_tags(rules) + mentioned), layout, mentioned)
+
+    view = with_view_columns(combined_chains(segments, multiplied, converted + mentioned), layout, mentioned)
     selected = view.where(selection.where).selectExpr(*RECORD_KEY, "combination", *CHAIN)
+    if not set(mentioned) <= set(converted):
+        selected = only_segments(selected, converted)
     numbered = number_orders(with_panr_and_amount(selected, layout), order=[*RECORD_KEY, "combination"])
     return numbered if selection.limit is None else numbered.where(f"seq <= {selection.limit}")
 

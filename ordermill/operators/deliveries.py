@@ -2,17 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.config.layout import Field
+from ordermill.config.layout import OPENING_TAG, Field
 from ordermill.config.mapping import TERMINATOR, FieldMapping
-from ordermill.config.options import Step
+from ordermill.config.options import DeliveryOptions, Step
 from ordermill.functions.fields import field_value, record_amount
 from ordermill.functions.numbers import signed_number
 from ordermill.functions.sql import literal, quoted, switch
 from ordermill.operators.decoding import split_lines, with_faults
-from ordermill.operators.envelope import HEADER_MARK, TRAILER_MARK
+from ordermill.operators.envelope import HEADER_MARK, TRAILER_MARK, TRAILER_TOTAL, trailer_line
+from ordermill.operators.mapping import counter_text
 from ordermill.operators.masking import drawn_fields
+from ordermill.operators.ordering import running_sums
 from ordermill.operators.records import with_segments
 
+LINE_KEY = ("export_id", "line_no")
+
+# The target fields in which an order line counts itself.
+SEQUENCE_FIELD, TOTAL_FIELD, LENGTH_FIELD = "FT.laufendeNummerZL", "FT.beitragssummeBTSU", "FT.gesamtlaengeSL"
+
 IS_HEADER = f"startswith(line, '{HEADER_MARK}')"
 IS_TRAILER = f"startswith(line, '{TRAILER_MARK}')"
 IS_ORDER = f"NOT ({IS_HEADER} OR {IS_TRAILER})"
@@ -22,14 +29,14 @@ def parse_lines(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
     """Add the typed values of each line, read as an order line. A number that is cut or dirty is null."""
     layout = mapping.layout
     surname = layout.field("11.zunameZUNAME")
-    tags = {"FT", surname.tag, *(field.tag for field in layout.amount_fields)}
+    tags = {OPENING_TAG, surname.tag, *(field.tag for field in layout.amount_fields)}
     return with_faults(with_segments(split_lines(lines, layout), sorted(tags)), layout).selectExpr(
         *map(quoted, lines.columns),
         "concat_ws(',', tags) AS tag_list",
         f"rest = {literal(TERMINATOR)} AS well_formed",
-        f"{_whole_number(layout.field('FT.laufendeNummerZL'))} AS seq",
-        f"{_whole_number(layout.field('FT.beitragssummeBTSU'))} AS running_total",
-        f"int({_whole_number(layout.field('FT.gesamtlaengeSL'))}) AS stated_length",
+        f"{_whole_number(layout.field(SEQUENCE_FIELD))} AS seq",
+        f"{_whole_number(layout.field(TOTAL_FIELD))} AS running_total",
+        f"int({_whole_number(layout.field(LENGTH_FIELD))}) AS stated_length",
         *(f"{field_value(layout.field(f'FT.{name}'))} AS {name}" for name in ("voat", "panr", "prnr")),
         f"{field_value(surname)} AS surname",
         f"{record_amount(layout)} AS amount",
@@ -41,6 +48,32 @@ def parse_orders(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
     return parse_lines(lines.where(IS_ORDER), mapping)
 
 
+def recounted_lines(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
+    """Edited deliveries with their counters made right again, and whether each `line` has `changed`.
+
+    An order line gets its true sequence number, running total and length, and a trailer the count and total of
+    the order lines above it. No line is added or removed, and one that is too short for its counters stays.
+    """
+    layout = mapping.layout
+    measured = parse_lines(lines, mapping).select(*LINE_KEY, "line", "amount")
+    counted = running_sums(
+        measured, ["export_id"], ["line_no"], orders=f"int({IS_ORDER})", total=f"if({IS_ORDER}, amount, 0)"
+    )
+    order = "line"
+    for address, counter in ((SEQUENCE_FIELD, "orders"), (TOTAL_FIELD, "total"), (LENGTH_FIELD, "length(line)")):
+        field = layout.field(address)
+        order = f"overlay({order}, {counter_text(counter, field.width)}, {field.start + 1})"
+    figures_end = TRAILER_TOTAL.start + TRAILER_TOTAL.width
+    recounted = f"""CASE
+        WHEN {IS_ORDER} AND length(line) >= {layout.segment(OPENING_TAG).width} THEN {order}
+        WHEN {IS_TRAILER} AND length(line) >= {figures_end}
+            THEN overlay(line, left({trailer_line(DeliveryOptions())}, {figures_end}), 1)
+        ELSE line END"""
+    return counted.selectExpr("*", f"{recounted} AS recounted").selectExpr(
+        *LINE_KEY, "recounted AS line", "recounted != line AS changed"
+    )
+
+
 def with_starred_line(lines: DataFrame, mapping: FieldMapping, steps: Step = Step.ALL) -> DataFrame:
     """Add `line_starred`, with `*` over every drawn value, so that deliveries of different seeds can be compared."""
     starred_segments: dict[str, str] = {}

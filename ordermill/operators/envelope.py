@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ordermill.config.layout import Span
 from ordermill.config.options import DeliveryOptions
 from ordermill.functions.sql import listed, literal
 from ordermill.functions.text import blank_filled, right_aligned
@@ -12,6 +13,9 @@ from ordermill.functions.text import blank_filled, right_aligned
 HEADER_MARK, TRAILER_MARK = "VOSZ", "NCSZ"
 ENVELOPE_WIDTH = 80
 
+# Where a trailer states its order count and its total.
+TRAILER_ORDERS, TRAILER_TOTAL = Span(14, 8), Span(30, 13)
+
 SENDER = ("company_no", "short_name")
 
 

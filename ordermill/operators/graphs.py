@@ -30,7 +30,8 @@ def chain_origins(links: DataFrame) -> DataFrame:
         before, unfinished = unfinished, walks.where("NOT finished").count()
         if unfinished == before:
             break
-    return walks.selectExpr("node", "parent", "if(finished, reached, NULL) AS origin", "if(finished, hops, NULL) AS hops")
+    ends = ["if(finished, reached, NULL) AS origin", "if(finished, hops, NULL) AS hops"]
+    return walks.selectExpr("node", "parent", *ends)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def candidate_values(rule: FieldRule, layout: Layout) -> list[str]:
 def target_segments(shapes: DataFrame, rules: ConversionRules) -> DataFrame:
     """Each record's `target_tags`, in target order, and the `record_length` they add up to."""
     present = listed(f"if(_has_{tag}, {literal(tag)}, NULL)" for tag in rules.triggers)
-    return _measured(shapes, rules).selectExpr(*RECORD_KEY, f"concat_ws(',', {present}) AS target_tags", "record_length")
+    target_tags = f"concat_ws(',', {present}) AS target_tags"
+    return _measured(shapes, rules).selectExpr(*RECORD_KEY, target_tags, "record_length")
 
 
 def map_fields(
@@ -104,7 +105,7 @@ def enforce_codes(orders: DataFrame, rules: ConversionRules) -> DataFrame:
     return orders.withColumns(repaired) if repaired else orders
 
 
-def code_repairs(orders: DataFrame, rules: ConversionRules) -> DataFrame:
+def code_repairs(orders: DataFrame, rules: ConversionRules, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """One row per value that `enforce_codes` replaces, with the value before and after."""
     repairs = [
         f"if({invalid}, struct({literal(rule.tag)} AS tag, {literal(rule.name)} AS field, "
@@ -113,9 +114,9 @@ def code_repairs(orders: DataFrame, rules: ConversionRules) -> DataFrame:
     ]
     repair_type = "STRUCT<tag: STRING, field: STRING, old_value: STRING, new_value: STRING>"
     return (
-        orders.selectExpr(*RECORD_KEY, f"explode(CAST(array({listed(repairs)}) AS ARRAY<{repair_type}>)) AS repair")
+        orders.selectExpr(*key, f"explode(CAST(array({listed(repairs)}) AS ARRAY<{repair_type}>)) AS repair")
         .where("repair IS NOT NULL")
-        .selectExpr(*RECORD_KEY, "repair.*")
+        .selectExpr(*key, "repair.*")
     )
 
 

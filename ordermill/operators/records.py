@@ -71,6 +71,12 @@ def record_shapes(segments: DataFrame, layout: Layout | None = None) -> DataFram
     return per_record(segments, aggregates)
 
 
+def only_segments(chains: DataFrame, tags: Iterable[str]) -> DataFrame:
+    """The chains without their segments of other tags."""
+    is_wanted = one_of("tags[place]", tags)
+    return chains.withColumns({array: F.expr(f"filter({array}, (element, place) -> {is_wanted})") for array in CHAIN})
+
+
 def with_picks(chains: DataFrame, picks: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add a column per `(array, tag)`: the array's element for the chain's last segment of the tag, or null."""
     backward = listed(f"reverse({array}) AS {array}" for array in sorted({"tags", *(a for a, _ in picks.values())}))

@@ -14,7 +14,7 @@ SAMPLED_ROWS_PER_SALT = 10
 SALTS_PER_TASK = 8
 # A key that misses this list has under 1/256 of the rows. It is joined unsalted, and just as exactly.
 MAX_SALTED_KEYS = 256
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup_join(

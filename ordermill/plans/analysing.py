@@ -19,6 +19,12 @@ def carrier_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.carrier_totals(tables.segments, tables.layout, tables.carriers)
 
 
+def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment orders that the store holds more than once, and that a delivery would therefore pay more than once."""
+    tables = Tables(spark, data_dir)
+    return payments.repeated_payments(tables.segments, tables.layout)
+
+
 def payment_start_calendar(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
     """For each base month of a year, when payments would start and how much falls due."""
     tables = Tables(spark, data_dir)

@@ -79,6 +79,12 @@ def delivery_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.line_faults(tables.delivery_lines, tables.mapping)
 
 
+def delivered_code_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes in delivered files that the current code tables would refuse."""
+    tables = Tables(spark, data_dir)
+    return deliveries.invalid_codes(tables.delivery_lines, tables.rules("codes"))
+
+
 def reconcile_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crosswalk and the delivered files describe the same orders."""
     tables = Tables(spark, data_dir)
@@ -102,6 +108,12 @@ def masking_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.masking_leaks(tables.delivery_lines, tables.mapping, tables.codes, tables.addresses)
 
 
+def unmasked_note_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cessation notes in delivered files that give away the key of a real pension."""
+    tables = Tables(spark, data_dir)
+    return privacy.unmasked_notes(tables.delivery_lines, tables.mapping, tables.segments, tables.layout)
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many masked orders name and birth date still tie to one stored pension."""
     tables = Tables(spark, data_dir)

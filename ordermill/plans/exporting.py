@@ -7,7 +7,7 @@ from ordermill.config.options import REGULAR_PAYMENTS, DeliveryOptions, Step
 from ordermill.functions.sql import listed, literal, one_of, quoted
 from ordermill.jobs import bulk_export, export, loading
 from ordermill.operators.cases import CASE_KEY, cases_in
-from ordermill.operators.deliveries import with_starred_line
+from ordermill.operators.deliveries import recounted_lines, with_starred_line
 from ordermill.operators.masking import drawn_fields
 from ordermill.plans.reading import inbox_folder
 from ordermill.plans.storing import new_store
@@ -105,6 +105,12 @@ def split_deliveries_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame
     return delivery_digests(read_text_folder(spark, folder, bulk_export.CARRIER_DELIVERY), bulk_export.CARRIER_DELIVERY)
 
 
+def recount_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files with sequence numbers, totals, lengths and trailers made right after edits by hand."""
+    tables = Tables(spark, data_dir)
+    return recounted_lines(tables.delivery_lines, tables.mapping)
+
+
 def export_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each stored run back as a source file, and read its lines back as hexadecimal bytes."""
     folder = scratch_folder(spark, "source-files")

@@ -1,10 +1,12 @@
 -- uses: delivered_orders
 SELECT export_id, line_no, fault, stated, expected
 FROM (
-    SELECT export_id, line_no, 'length' AS fault, stated_length::BIGINT AS stated, length(line) AS expected, NULL AS wrap
+    SELECT export_id, line_no, 'length' AS fault, stated_length::BIGINT AS stated,
+           length(line) AS expected, NULL AS wrap
     FROM delivered_orders
     UNION ALL
-    SELECT export_id, line_no, 'sequence', seq, lag(seq, 1, 0) OVER (PARTITION BY export_id ORDER BY line_no) + 1, 1000000
+    SELECT export_id, line_no, 'sequence', seq,
+           lag(seq, 1, 0) OVER (PARTITION BY export_id ORDER BY line_no) + 1, 1000000
     FROM delivered_orders
     UNION ALL
     SELECT export_id, line_no, 'total', running_total,

@@ -1,5 +1,6 @@
 -- uses: stored_records
-SELECT run_id, ds_id, tag, field, lag(run_id) OVER history AS previous_run_id, lag(ds_id) OVER history AS previous_ds_id,
+SELECT run_id, ds_id, tag, field, lag(run_id) OVER history AS previous_run_id,
+       lag(ds_id) OVER history AS previous_ds_id,
        lag(value) OVER history AS old_value, value AS new_value
 FROM stored_values JOIN stored_records USING (run_id, ds_id)
 WHERE tag <> 'FT' AND field <> 'satzart'

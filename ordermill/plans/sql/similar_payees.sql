@@ -2,7 +2,8 @@
 WITH payees AS (
     SELECT panr || prnr AS pension, f['12.gebdat'] AS gebdat,
            translate(trim(f['11.zuname'], ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS surname,
-           translate(trim(f['11.vorname'], ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS first_name
+           translate(trim(f['11.vorname'], ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS first_name
     FROM stored_records
     WHERE surname IS NOT NULL AND gebdat IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY panr, prnr ORDER BY run_id DESC, ds_id DESC) = 1

@@ -13,4 +13,5 @@ SELECT panr, prnr, run_id, ds_id, voat, order_date, amount,
             WHEN bool_or(is_stored) OVER (PARTITION BY panr, prnr) THEN 'updated'
             ELSE 'inserted' END AS outcome
 FROM dated
-QUALIFY row_number() OVER (PARTITION BY panr, prnr ORDER BY order_date DESC, run_id DESC, ds_id DESC, is_stored DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY panr, prnr
+    ORDER BY order_date DESC, run_id DESC, ds_id DESC, is_stored DESC) = 1

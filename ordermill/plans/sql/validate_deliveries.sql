@@ -10,8 +10,10 @@ WITH ends AS (
     FROM ends LEFT JOIN delivered_orders USING (export_id) GROUP BY ALL
 )
 SELECT * EXCLUDE (tail),
-       CASE WHEN trailer_ok AND regexp_full_match(tail[15:22], ' *-?[0-9]+') THEN tail[15:22]::BIGINT END AS stated_orders,
-       CASE WHEN trailer_ok AND regexp_full_match(tail[31:43], ' *-?[0-9]+') THEN tail[31:43]::BIGINT END AS stated_total,
+       CASE WHEN trailer_ok AND regexp_full_match(tail[15:22], ' *-?[0-9]+')
+           THEN tail[15:22]::BIGINT END AS stated_orders,
+       CASE WHEN trailer_ok AND regexp_full_match(tail[31:43], ' *-?[0-9]+')
+           THEN tail[31:43]::BIGINT END AS stated_total,
        coalesce(header_ok AND trailer_ok AND malformed = 0 AND stated_orders = orders AND stated_total = total, false)
            AS accepted
 FROM counted

@@ -5,29 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.config.layout import Layout
+from ordermill.config.layout import Layout, Span
 from ordermill.config.mapping import FieldMapping
+from ordermill.config.options import ConversionRules
 from ordermill.functions.dates import calendar_date, utc_day
+from ordermill.functions.fields import field_value
 from ordermill.functions.numbers import number_if
-from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.deliveries import IS_HEADER, IS_ORDER, IS_TRAILER, parse_lines, parse_orders
-from ordermill.operators.envelope import ENVELOPE_WIDTH
+from ordermill.functions.sql import named
+from ordermill.operators.decoding import RECORD_KEY, split_lines
+from ordermill.operators.deliveries import (
+    IS_HEADER,
+    IS_ORDER,
+    IS_TRAILER,
+    LINE_KEY,
+    SEQUENCE_FIELD,
+    TOTAL_FIELD,
+    parse_lines,
+    parse_orders,
+)
+from ordermill.operators.envelope import ENVELOPE_WIDTH, TRAILER_ORDERS, TRAILER_TOTAL
+from ordermill.operators.mapping import code_repairs
 from ordermill.operators.ordering import previous_values
-from ordermill.operators.records import AMOUNT, PENSION, stored_fields
+from ordermill.operators.records import AMOUNT, PENSION, stored_fields, with_segments
 from ordermill.operators.skew import lookup_join
 
-# The order count and the total that a trailer states.
-_STATED_ORDERS, _STATED_TOTAL = (
-    f"max({number_if(f'substr(line, {start}, {width})', ' *-?[0-9]+')}) FILTER (WHERE {IS_TRAILER})"
-    for start, width in ((15, 8), (31, 13))
-)
+
+def _stated(span: Span) -> str:
+    """An aggregate over a delivery's lines: a number in its trailer, null if that is unreadable."""
+    number = number_if(f"substr(line, {span.start + 1}, {span.width})", " *-?[0-9]+")
+    return f"max({number}) FILTER (WHERE {IS_TRAILER})"
 
 
 def delivery_digests(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per delivery: the number of order lines, the stated total, header, trailer and the last order line."""
     return lines.groupBy(*by).agg(
         F.expr(f"count_if({IS_ORDER}) AS orders"),
-        F.expr(f"{_STATED_TOTAL} AS total"),
+        F.expr(f"{_stated(TRAILER_TOTAL)} AS total"),
         F.expr("min_by(line, line_no) AS header_line"),
         F.expr("max_by(line, line_no) AS trailer_line"),
         F.expr(f"max_by(line, line_no) FILTER (WHERE {IS_ORDER}) AS last_line"),
@@ -47,8 +60,8 @@ def validate_deliveries(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
         F.expr(f"count_if({IS_ORDER}) AS orders"),
         F.expr(f"sum(if({IS_ORDER}, amount, 0)) AS total"),
         F.expr(f"count_if({IS_ORDER} AND NOT well_formed) AS malformed"),
-        F.expr(f"if({is_only_one(IS_TRAILER, 'max')}, {_STATED_ORDERS}, NULL) AS stated_orders"),
-        F.expr(f"if({is_only_one(IS_TRAILER, 'max')}, {_STATED_TOTAL}, NULL) AS stated_total"),
+        F.expr(f"if({is_only_one(IS_TRAILER, 'max')}, {_stated(TRAILER_ORDERS)}, NULL) AS stated_orders"),
+        F.expr(f"if({is_only_one(IS_TRAILER, 'max')}, {_stated(TRAILER_TOTAL)}, NULL) AS stated_total"),
     )
     return figures.selectExpr(
         "*", "header_ok AND malformed = 0 AND stated_orders <=> orders AND stated_total <=> total AS accepted"
@@ -57,11 +70,9 @@ def validate_deliveries(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
 
 def line_faults(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
     """The order lines whose length is misstated or whose counters do not continue from the line before."""
-    sequence_wrap, total_wrap = (
-        10 ** mapping.layout.field(address).width for address in ("FT.laufendeNummerZL", "FT.beitragssummeBTSU")
-    )
+    sequence_wrap, total_wrap = (10 ** mapping.layout.field(address).width for address in (SEQUENCE_FIELD, TOTAL_FIELD))
     orders = parse_orders(lines, mapping).selectExpr(
-        "export_id", "line_no", "seq", "running_total", "stated_length", "amount", "length(line) AS length"
+        *LINE_KEY, "seq", "running_total", "stated_length", "amount", "length(line) AS length"
     )
     checks = f"""stack(3,
         'length', bigint(stated_length), bigint(length), bigint(NULL),
@@ -69,12 +80,21 @@ def line_faults(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
         'total', running_total, if(before IS NULL, 0, before.running_total) + amount, {total_wrap}L)"""
     return (
         previous_values(orders, ["export_id"], ["line_no"], before="struct(seq, running_total)")
-        .selectExpr("export_id", "line_no", f"{checks} AS (fault, stated, expected, wrap)")
+        .selectExpr(*LINE_KEY, f"{checks} AS (fault, stated, expected, wrap)")
         .where("expected IS NOT NULL AND (stated = expected OR (stated - expected) % wrap = 0) IS NOT TRUE")
         .drop("wrap")
     )
 
 
+def invalid_codes(lines: DataFrame, rules: ConversionRules) -> DataFrame:
+    """The delivered values that today's code tables do not allow, with the default they would get now."""
+    coded = [rules.mapping.layout.field(address) for address in rules.targets if address in rules.codes.codes]
+    whole_values = {f.column: f"if(length({field_value(f)}) = {f.width}, {field_value(f)}, NULL)" for f in coded}
+    chains = split_lines(lines.where(IS_ORDER), rules.mapping.layout)
+    orders = with_segments(chains, sorted({field.tag for field in coded})).selectExpr(*LINE_KEY, *named(whole_values))
+    return code_repairs(orders, rules, LINE_KEY).withColumnsRenamed({"old_value": "code", "new_value": "default_code"})
+
+
 def reconcile_crosswalk(crosswalk: DataFrame, lines: DataFrame, mapping: FieldMapping) -> DataFrame:
     """For exports known to both sides, per sequence number: whether entry and order line agree."""
     entries = crosswalk.selectExpr("export_id", "seq", "true AS is_entry", "array(panr_new, prnr_new, voat) AS keys")

@@ -101,4 +101,5 @@ def _outcome(rule: FieldRule, rules: ConversionRules) -> str:
         lost = f"replace(substr({value}, 1, length({value}) - {rule.width}), '0', ' ')"
     else:
         lost = f"substr({value}, {rule.width + 1})"
-    return f"if({has_any(rules.triggers.get(rule.tag, []))}, coalesce({origin}) * if(NOT {is_blank(lost)}, -1, 1), NULL)"
+    has_segment = has_any(rules.triggers.get(rule.tag, []))
+    return f"if({has_segment}, coalesce({origin}) * if(NOT {is_blank(lost)}, -1, 1), NULL)"

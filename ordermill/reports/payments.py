@@ -22,7 +22,15 @@ from ordermill.functions.sql import listed, one_of
 from ordermill.functions.text import is_blank
 from ordermill.operators.carriers import with_carrier
 from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.records import AMOUNT, PENSION, select_records, stored_fields
+from ordermill.operators.records import (
+    AMOUNT,
+    PENSION,
+    RECORD_ORDER,
+    select_records,
+    stored_chains,
+    stored_fields,
+    with_fields,
+)
 from ordermill.operators.skew import lookup_join
 from ordermill.sources.scratch import checkpointed
 
@@ -50,6 +58,21 @@ def carrier_totals(segments: DataFrame, layout: Layout, carriers: CarrierRegistr
     )
 
 
+def repeated_payments(segments: DataFrame, layout: Layout) -> DataFrame:
+    """The paying records that are stored more than once, character for character, and what their repeats add up to."""
+    records = with_fields(stored_chains(segments), layout, **PENSION, amount=AMOUNT).where("amount != 0")
+    return (
+        records.groupBy(*PENSION, "amount", F.expr("concat_ws('', raws) AS text"))
+        .agg(
+            F.expr(f"min({RECORD_ORDER}) AS earliest"),
+            F.expr("count(*) AS copies"),
+            F.expr("min(run_id) != max(run_id) AS across_runs"),
+        )
+        .where("copies > 1")
+        .selectExpr("earliest.*", *PENSION, "amount", "copies", "across_runs", "(copies - 1) * amount AS excess")
+    )
+
+
 def payment_starts(segments: DataFrame, layout: Layout, base_month: date) -> DataFrame:
     """Each recurring payment's first month as stored, and as a delivery of `base_month` would set it."""
     return (
@@ -103,7 +126,7 @@ def payment_rollup(segments: DataFrame, layout: Layout, runs: DataFrame, carrier
             F.expr("sum(amount) AS total"),
         )
         .selectExpr(
-            f"concat_ws('/', 'all', {listed(levels)}) AS group_path", "detail_level", *levels, "orders", "pensions", "total"
+            f"concat_ws('/', 'all', {listed(levels)}) AS group_path", "detail_level", "* EXCEPT (detail_level)"
         )
     )
 

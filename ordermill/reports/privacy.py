@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.config.addresses import PARTIES, STREET_SPANS, TOWN_SPANS, Span
-from ordermill.config.layout import Layout
+from ordermill.config.addresses import PARTIES, STREET_SPANS, TOWN_SPANS
+from ordermill.config.layout import Layout, Span
 from ordermill.config.lookups import IBAN_FIELD, AddressPool, CodeTables
 from ordermill.config.mapping import FieldMapping
 from ordermill.functions.fields import segment_text
 from ordermill.functions.sql import listed, literal
 from ordermill.operators.decoding import split_lines
-from ordermill.operators.deliveries import IS_ORDER
-from ordermill.operators.records import PENSION, line_fields, stored_fields, with_segments
+from ordermill.operators.deliveries import IS_ORDER, LINE_KEY
+from ordermill.operators.records import NAMED_PENSION, PENSION, has_note, line_fields, stored_fields, with_segments
 from ordermill.operators.skew import salted_join
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.tables import local_table
@@ -60,13 +60,22 @@ def masking_leaks(lines: DataFrame, mapping: FieldMapping, codes: CodeTables, po
     # The pools are configuration, and were size-checked when they were read.
     return (
         with_segments(split_lines(lines.where(IS_ORDER), mapping.layout), kinds)
-        .selectExpr("export_id", "line_no", f"stack({len(kinds)}, {checked}) AS (tag, leak_kind, leaked_text)")
+        .selectExpr(*LINE_KEY, f"stack({len(kinds)}, {checked}) AS (tag, leak_kind, leaked_text)")
         .where("leaked_text IS NOT NULL")
         .join(F.broadcast(allowed), ["leak_kind", "leaked_text"], "left_anti")
-        .select("export_id", "line_no", "tag", "leak_kind", "leaked_text")
+        .select(*LINE_KEY, "tag", "leak_kind", "leaked_text")
     )
 
 
+def unmasked_notes(lines: DataFrame, mapping: FieldMapping, segments: DataFrame, layout: Layout) -> DataFrame:
+    """The order lines whose cessation note still names a stored pension, as rekeying changes only their own key."""
+    notes = line_fields(lines.where(IS_ORDER), mapping.layout, **NAMED_PENSION).where(has_note(mapping.layout))
+    stored = stored_fields(segments, layout, **dict(zip(NAMED_PENSION, PENSION.values())))
+    pensions = stored.select(*NAMED_PENSION).distinct()
+    exposed = salted_join(checkpointed(notes), pensions, list(NAMED_PENSION), LINE_KEY, "left_semi")
+    return exposed.select(*LINE_KEY, *NAMED_PENSION)
+
+
 def reidentification_risk(lines: DataFrame, mapping: FieldMapping, segments: DataFrame, layout: Layout) -> DataFrame:
     """Per export, how many orders name and birth date tie to exactly one stored pension, and how many to several."""
     delivered_fields = ("11.zunameZUNAME", "11.vornameVORNAME", "12.geburtsdatumBerechtigterGBDTBC")

@@ -149,4 +149,6 @@ def reload_differences(segments: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     counts = (f"coalesce({name}, 0) AS {name}" for name in ("unchanged", "added", "removed"))
-    return reloads.join(changes, "reload", "left").selectExpr("reload AS run_id", "previous_run_id", "file_name", *counts)
+    return reloads.join(changes, "reload", "left").selectExpr(
+        "reload AS run_id", "previous_run_id", "file_name", *counts
+    )

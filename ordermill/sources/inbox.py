@@ -12,6 +12,7 @@ from ordermill.functions.sql import literal
 from ordermill.operators.skew import lookup_join
 from ordermill.session import concurrently, shuffle_partitions
 from ordermill.sources.filesystem import Folder
+from ordermill.sources.scratch import checkpointed
 from ordermill.sources.tables import local_table
 from ordermill.sources.text_files import LINE_END, read_text_files, read_text_folder
 
@@ -35,7 +36,10 @@ class Inbox(ABC):
 
     @abstractmethod
     def lines(self, wanted: DataFrame) -> DataFrame:
-        """The lines of the `wanted` rows of `files`: their columns, `ds_id` from 1, and `line`."""
+        """The lines of the `wanted` rows of `files`: their columns, `ds_id` from 1, and `line`.
+
+        The files are read once, however often the result is used.
+        """
 
 
 class LooseFiles(Inbox):
@@ -70,10 +74,10 @@ class InlineFiles(Inbox):
         self._contents = files
 
     def lines(self, wanted: DataFrame) -> DataFrame:
-        lines = (
+        lines = checkpointed(
             _bodies(self._contents)
             .selectExpr("file_id", f"posexplode(split(body, {_ANY_LINE_END})) AS (place, latin)")
-            .repartition("file_id", "place")
+            .repartition(shuffle_partitions(wanted.sparkSession), "file_id", "place")
             .selectExpr("file_id", "place + 1L AS ds_id", "encode(latin, 'ISO-8859-1') AS bytes")
             .selectExpr("file_id", "ds_id", f"{from_windows_1252('bytes')} AS line")
         )

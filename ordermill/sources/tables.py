@@ -53,7 +53,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
-        """A table for work that is heavy per row: one whose few file splits would leave most cores idle is dealt out."""
+        """A table for work that is heavy per row, dealt out if its few file splits would leave most cores idle."""
         rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores, *rows.columns[:2]) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.encoding import from_windows_1252, to_windows_1252
 from ordermill.functions.sql import listed
+from ordermill.operators.skew import lookup_join
 from ordermill.session import scoped_settings, shuffle_partitions
+from ordermill.sources.scratch import checkpointed
 
 LINE_END = "\r\n"
 LINES_PER_PART = 250_000
@@ -33,9 +35,10 @@ def write_text_files(
     # Files are numbered by task, so a text starts at the task its key hashes to and goes on in the following ones.
     task = f"int(pmod(xxhash64({listed(by)}), {tasks}) + line_no div {part_size})"
     writer = (
-        lines.repartitionById(tasks + longest // part_size, F.expr(task))
+        lines.selectExpr(*by, "line_no", f"string({to_windows_1252('line')}) AS value")
+        .repartitionById(tasks + longest // part_size, F.expr(task))
         .sortWithinPartitions(*by, "line_no")
-        .selectExpr(*by, f"string({to_windows_1252('line')}) AS value")
+        .drop("line_no")
         .write.partitionBy(*by)
     )
     if replace:
@@ -45,10 +48,11 @@ def write_text_files(
 
 def read_text_folder(spark: SparkSession, folder: str, by: Sequence[str], first_line_no: int = 1) -> DataFrame:
     """The texts in a folder partitioned by the integer columns `by`, as `line_no`, `line` and `bytes`."""
-    schema = listed(["value string", *(f"{name} bigint" for name in by)])
     with scoped_settings(spark, _listing_settings(spark)):
-        scan = spark.read.schema(schema).text(_without_wildcards(folder))
-    return _numbered(scan, by, first_line_no)
+        scan = spark.read.text(_without_wildcards(folder))
+    # A folder without any text has no partition columns.
+    keys = [f"bigint({name if name in scan.columns else 'NULL'}) AS {name}" for name in by]
+    return _numbered(scan.selectExpr("value", "_metadata", *keys), by, first_line_no)
 
 
 def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -60,24 +64,30 @@ def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _numbered(scan: DataFrame, by: Sequence[str], first_line_no: int) -> DataFrame:
-    """Number lines within each file split, which one task reads in order, and add the lines of earlier splits."""
+    """Number lines without moving them.
+
+    A task reads a file split in order and gives its lines consecutive ids. One small row per split then says how
+    to shift those ids so that they continue the splits before. The checkpoint pins the ids for both uses.
+    """
     split = [*by, "file", "split_start"]
-    lines = scan.selectExpr(
-        *by, "_metadata.file_name AS file", "_metadata.file_block_start AS split_start", "binary(value) AS bytes"
-    )
-    splits_so_far = f"OVER (PARTITION BY {listed(by)} ORDER BY length(file), file, split_start)"
-    offsets = lines.groupBy(*split).count().selectExpr(*split, f"sum(count) {splits_so_far} - count AS lines_before")
-    return (
-        lines.selectExpr("*", "monotonically_increasing_id() AS read_order")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {listed(split)} ORDER BY read_order) AS place")
-        .join(offsets, split)
-        .selectExpr(
+    lines = checkpointed(
+        scan.selectExpr(
             *by,
-            f"lines_before + place + {first_line_no - 1} AS line_no",
-            f"{from_windows_1252('bytes')} AS line",
-            "bytes",
+            "_metadata.file_name AS file",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS line_id",
+            "binary(value) AS bytes",
         )
     )
+    lines_before = f"sum(size) OVER (PARTITION BY {listed(by)} ORDER BY length(file), file, split_start) - size"
+    shifts = checkpointed(
+        lines.groupBy(*split)
+        .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"))
+        .selectExpr(*split, f"{first_line_no} + {lines_before} - first_id AS shift")
+    )
+    return lookup_join(lines, shifts, split, ["line_id"]).selectExpr(
+        *by, "line_id + shift AS line_no", f"{from_windows_1252('bytes')} AS line", "bytes"
+    )
 
 
 def _listing_settings(spark: SparkSession) -> dict[str, int]:

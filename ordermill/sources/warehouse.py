@@ -15,16 +15,19 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.functions.sql import listed, literal, one_of
-from ordermill.session import concurrently, scoped_settings
+from ordermill.session import concurrently
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.tables import local_table
 
+UNSHARDED = "0"
+
 _COMMITS = "_commits"
 
 # By table name and batch, the numbers of shards.
@@ -37,7 +40,7 @@ class Table:
 
     name: str
     schema: str
-    shard: str = "0"
+    shard: str = UNSHARDED
     split_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
@@ -115,17 +118,18 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Rewrite the shards that several batches have added to, which leaves fewer and larger files."""
         with self.transaction() as change:
-            batches_of = Counter(shard for shards in change.commit.live.get(table.name, {}).values() for shard in shards)
+            batches_of = Counter(chain.from_iterable(change.commit.live.get(table.name, {}).values()))
             if scattered := {shard for shard, batches in batches_of.items() if batches > 1}:
                 change.replace(table, self.read(table, scattered), scattered)
 
     def write_batch(self, table: Table, batch: str, rows: DataFrame) -> list[int]:
         """Insert rows that are not visible yet, and return the shards they went to."""
         values = [name for name in table.columns if name not in table.split_by]
-        rows = rows.selectExpr(*values, f"{literal(batch)} AS batch", f"bigint({table.shard}) AS shard", *table.split_by)
+        stamps = [f"{literal(batch)} AS batch", f"bigint({table.shard}) AS shard"]
+        rows = rows.selectExpr(*values, *stamps, *table.split_by)
         # Adaptive rebalancing merges small partitions into few files and splits a hot one over many tasks. Without
-        # adaptive execution, as in stateful streams, the hint would send a whole partition to one task.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        # adaptive execution the hint would send a whole partition to one task.
+        if table.shard != UNSHARDED and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *table.partitioning)
         rows.sortWithinPartitions(*table.partitioning, *table.sort_by).write.insertInto(self._attach(table))
         return sorted(int(shard) for shard in self._partition_values(f"{table.name}/batch={batch}", "shard"))
@@ -143,7 +147,7 @@ class Warehouse:
             self._folder.create(table.name)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}, batch string, shard bigint) USING parquet "
-                f"PARTITIONED BY ({listed(table.partitioning)}) "
+                f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({listed(table.partitioning)}) "
                 f"LOCATION {literal(f'{self.location}/{table.name}')}"
             )
             if self._folder.names(table.name):
@@ -154,9 +158,7 @@ class Warehouse:
     def _sweep(self) -> None:
         """Empty the partitions that the last commit replaced or that a stopped writer left behind."""
         dead = {table: partitions for table in self._tables if (partitions := self._dead_partitions(table))}
-        if dead:
-            with scoped_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-                concurrently(self.spark, *(partial(self._empty, table, specs) for table, specs in dead.items()))
+        concurrently(self.spark, *(partial(self._empty, table, partitions) for table, partitions in dead.items()))
 
     def _dead_partitions(self, table: Table) -> list[dict[str, str | int]]:
         commit = self._latest()

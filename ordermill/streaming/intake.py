@@ -76,7 +76,8 @@ class OrderConverter(StreamJob):
         for address, rule in rules.targets.items():
             if rule.keyword in COUNTERS:
                 counter = counter_text(COUNTERS[rule.keyword], rule.width)
-                texts[rule.tag] = f"overlay({texts[rule.tag]}, {counter}, {rules.mapping.layout.field(address).start + 1})"
+                start = rules.mapping.layout.field(address).start
+                texts[rule.tag] = f"overlay({texts[rule.tag]}, {counter}, {start + 1})"
         return (
             number_orders(self.spark.read.schema(schema).parquet(self._folder), ["run_id"], ["ds_id"])
             .selectExpr(*RECORD_KEY, "seq", *named(texts))

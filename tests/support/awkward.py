@@ -4,6 +4,7 @@ All added rows, and all damage done to copies of sample rows, are made up for th
 """
 
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -13,6 +14,7 @@ from tests.support.tables import sample_rows, write_tables
 NOON = datetime(2023, 12, 5, 12, tzinfo=UTC)
 NASTY = " +-0\t\x00\x1a\x81\xa0\\'\"%_€Ÿüß"
 ACCOUNT, OTHER_ACCOUNT = "XX20997455292969085831", "XX51471947630818188672"
+SPELLINGS = ["Maier", " MAIER", "Meyer", "Mäyr", "M", "Xy", "aMier"]
 KEY = "970" + "7".zfill(14)
 
 
@@ -45,14 +47,17 @@ def edge_lines() -> list[str]:
         *(line(payment(1)[:cut]) for cut in (2, 5, 11, 17, 18)),
         line("61  202001-"),
         line(payment(1, zlbe="", zlzr="X", zlte="7", rtbt="91234567", egpt="0000000"), voat=" 1"),
-        *(line(payment(1, zlzr=period, zlte=timing), voat=voat) for period in "369" for timing in "0 1" for voat in ("21", "70")),
+        *(
+            line(payment(1, zlzr=period, zlte=timing), voat=voat)
+            for period, timing, voat in product("369", "0 1", ("21", "70"))
+        ),
         line(person("A"), person("B"), payment(1), payment(2), payment(3), *[segment("ST01", info="000001")] * 101),
         line(segment("71", zlbt="0000001"), segment("71", zlbt="0000002"), person("A"), person("A"), voat="71"),
         *(line(segment(tag, zuname=name)) for tag in ("11", "36B", "36E") for name in ("+a", "=b", "", "Ö" * 35)),
         line(segment("B7", land="811", ort="${env:HOME} \\ ' € \x81"), segment("M8", strasse="x" * 36)),
         line(segment("65", art="1")[:10] + "ab" + " " * 9),
         line(segment("65", art="1")[:10] + "cd" + " " * 9),
-        *(line(person(name), prnr=100 + n) for n, name in enumerate(["Maier", " MAIER", "Meyer", "Mäyr", "M", "Xy", "aMier"])),
+        *(line(person(name), prnr=100 + n) for n, name in enumerate(SPELLINGS)),
         *(line(person("Maier", born=born), prnr=born) for born in ("19500230", "19500000", "18991231", "1950 101")),
         *(line(account, payment(n), prnr=7, datum=f"2023010{9 - n // 2}") for n, account in enumerate(accounts)),
         *(line(payment(1), prnr=7, datum=datum) for datum in ("20240229", "20230229", "21000101", "2023011")),
@@ -128,9 +133,9 @@ def _inbox_files(lines: list[str]) -> list[tuple]:
 
 def _crosswalk() -> list[tuple]:
     panr, prnr = KEY[:3], KEY[3:]
-    keys = [(panr, prnr), (panr, "abc".zfill(14).upper()), (KEY[:4], KEY[4:]), (None, prnr), (panr, prnr[1:]), ("9_0", prnr)]
+    keys = [(panr, prnr), (panr, "ABC".zfill(14)), (KEY[:4], KEY[4:]), (None, prnr), (panr, prnr[1:]), ("9_0", prnr)]
     return [
-        (5_000_000 + 10 * export_id + n, export_id, 1 + n // 2, None, old_prnr, "NEW" if n else None, old_panr, "970", voat)
+        (5_000 * export_id + n, export_id, 1 + n // 2, None, old_prnr, "NEW" if n else None, old_panr, "970", voat)
         for export_id, voat in ((1200, "21"), (1201, None), (1202, "2a"), (1299, ""))
         for n, (old_panr, old_prnr) in enumerate(keys)
     ]
@@ -167,12 +172,13 @@ def _sheet_rows() -> list[tuple]:
         [],
         [None] * 19,
         ["Nr."],
-        case(f"X {KEY[:3]} {KEY[3:]}\t"),
+        case(f"X {KEY[:3]}\xa0{KEY[3:]}\t"),
         case(KEY, "121,2A", "1"),
         case(KEY, None, ""),
         case(KEY[1:]),
         case("970" + "aBc".zfill(14)),
         case(None),
-        ["​\U0001f600 \U000e0001͸"] * 18,
+        ["\u200b\U0001f600\u2028\ue000\U000e0001\u0378"] * 18,
     ]
-    return [("odd.xlsx", "marked", n, row) for n, row in enumerate(cells, start=1)] + [("odd.xlsx", "bare", 1, case(KEY))]
+    marked = [("odd.xlsx", "marked", row_no, row) for row_no, row in enumerate(cells, start=1)]
+    return [*marked, ("odd.xlsx", "bare", 1, case(KEY))]

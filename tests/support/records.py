@@ -36,7 +36,8 @@ def line(*segments: str, prnr: str | int = 1, panr: str = "970", voat: str = "21
 
 
 def payment(cents: int | str, **values: str) -> str:
-    return segment("61", **{"leat": "14", "zlbe": "202001", "zlzr": "1", "zlte": "0", **values}, zlbt=str(cents).zfill(7))
+    monthly = {"leat": "14", "zlbe": "202001", "zlzr": "1", "zlte": "0"}
+    return segment("61", **(monthly | values), zlbt=str(cents).zfill(7))
 
 
 def note(prnr: str | int, panr: str = "970") -> str:

@@ -28,11 +28,14 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
     shown = run("select", "SELECT * FROM v WHERE voat = '21'", "--view", "v", "11", *store, *config)
     assert "s11__zuname" in shown and "Šimek" in shown and "run_id" not in shown
 
-    assert run("convert", "trial", "--delivery-no", 12, "--skip", "rekey", *dates, *store, *config).startswith("export 1")
+    reply = run("convert", "trial", "--delivery-no", 12, "--skip", "rekey", *dates, *store, *config)
+    assert reply.startswith("export 1")
     header, order, trailer = only_file("store/deliveries/export_id=1").splitlines()
     assert (header[23:29], header[61:66], trailer[-3:]) == (b"030230", b"12.29", b"012")
     assert b"00000000000001" in order and b"\x8aimek" in order
     assert Store(spark, str(tmp_path / "store")).read(CROSSWALK).isEmpty()
+    run("table", "exports", "--where", "export_id = 1", "--csv", "--output", tmp_path / "log", *store)
+    assert only_file("log").startswith(b"export_id,selection,file_stem,written_at\n1,voat = '21'")
 
     run("convert-files", inbox, tmp_path / "direct", *dates, *config)
     assert len(only_file("direct/deliveries/file_id=1").splitlines()) == 4

@@ -52,7 +52,8 @@ def test_faulty_mappings_are_refused(table, mapping_rows, complaint):
 
 
 def test_a_source_field_switches_on_only_the_rule_that_names_it_earliest():
-    source = Layout(tuple(Segment(tag, tag, (Field(tag, "satzart", 0, 2), Field(tag, "x", 2, 1))) for tag in ("FT", "11")))
+    segments = (Segment(tag, tag, (Field(tag, "satzart", 0, 2), Field(tag, "x", 2, 1))) for tag in ("FT", "11"))
+    source = Layout(tuple(segments))
     field, keyword = Candidate("11", "x"), Candidate(None, "#reserve")
     mapping = FieldMapping(
         (

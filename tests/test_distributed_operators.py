@@ -19,7 +19,8 @@ from tests.support.comparing import assert_same_rows, tuples
 def skewed_rows() -> list[tuple]:
     random = Random(3)
     groups = random.choices(["hot", "a", "z", "", None], [20, 1, 1, 1, 6], k=600)
-    return [(group, place, random.randrange(-50, 99) if random.random() < 0.05 else None) for place, group in enumerate(groups)]
+    values = [random.randrange(-50, 99) if random.random() < 0.05 else None for _ in groups]
+    return list(zip(groups, range(len(groups)), values))
 
 
 @pytest.fixture(params=[skew.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
@@ -53,7 +54,8 @@ def test_numbering_one_large_group_uses_all_tasks_evenly(spark):
 def test_a_salted_join_equals_the_plain_one(spark, how):
     facts = spark.range(30_000).selectExpr("id", "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id END AS key")
     other = local_table(spark, [(-1, "a"), (-1, "b"), (6, "c"), (7, "d"), (None, "e")], "key bigint, name string")
-    assert_same_rows(skew.salted_join(facts, other, ["key"], ["id"], how).collect(), facts.join(other, "key", how).collect())
+    salted = skew.salted_join(facts, other, ["key"], ["id"], how)
+    assert_same_rows(salted.collect(), facts.join(other, "key", how).collect())
 
 
 def test_a_salted_join_spreads_a_hot_key_over_all_tasks(spark):

@@ -163,10 +163,18 @@ def test_selections_filter_on_any_segment_multiply_on_request_and_can_be_limited
         return [int(cents) for _, cents in tuples(orders.select("seq", "s61__zahlbetragzlbt"))]
 
     assert amounts(Selection()) == [1, 2, 3]
-    assert amounts(Selection(multiply=False, limit=1)) == [2]
+    assert amounts(Selection(multiply=False, limit=1, tags=("61",))) == [2]
     assert amounts(Selection("SA_ST01_info = '000009' AND sa_61_zlbt > '0000001' AND run_id IN (1, 2)")) == [2]
 
 
+def test_a_selection_may_test_a_segment_that_it_does_not_convert(table, rules):
+    segments = table("segments", stored([line(person("Test"), payment(1), payment(2)), line(person("Other"))]))
+    selection = Selection("sa_61_seg_no IS NOT NULL", tags=("11",))
+    conversion = export.convert_selection(segments, rules, selection, DeliveryOptions(steps=Step.NONE))
+    assert (conversion.order_count, conversion.total) == (1, 0)
+    assert {name.partition("__")[0] for name in conversion.orders.columns if "__" in name} == {"sft", "s11"}
+
+
 def test_options_reach_dates_and_pension_numbers(table, rules):
     options = DeliveryOptions(date(2030, 2, 3), date(2029, 2, 1), rekey_by_birth=True)
     segments = table("segments", stored([line(person("Test"), payment(1, zlzr="3"))]))
@@ -179,4 +187,5 @@ def test_counters_that_outgrow_their_fields_wrap(table, rules):
     records = stored_orders(table("segments", stored([line()])), rules)
     numbered = records.selectExpr("*", "stack(2, 1000000L, 123456789012L, 2L, -5L) AS (seq, running_total)")
     lines = order_lines(convert_orders(numbered, rules, DeliveryOptions(steps=Step.NONE)), rules, [])
-    assert [(text[11:28], len(text)) for (text,) in tuples(lines)] == [("00000023456789012", 56), ("000002-0000000005", 56)]
+    counters_and_lengths = [(text[11:28], len(text)) for (text,) in tuples(lines)]
+    assert counters_and_lengths == [("00000023456789012", 56), ("000002-0000000005", 56)]

@@ -24,8 +24,9 @@ def content_of(folder: Path) -> bytes:
 def test_line_numbers_do_not_depend_on_file_splits(spark, tmp_path, split_bytes):
     random = Random(2)
     texts = [random.choice(["€ Ÿ…\x81\x00\x1a ", " ", str(n) * 9]) for n in range(300)]
-    (tmp_path / "big.dat").write_bytes(windows_1252("".join(text + random.choice(["\r\n", "\n", "\r"]) for text in texts)))
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}):
+    content = "".join(text + random.choice(["\r\n", "\n", "\r"]) for text in texts)
+    (tmp_path / "big.dat").write_bytes(windows_1252(content))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         inbox = open_inbox(spark, str(tmp_path))
         assert tuples(inbox.lines(inbox.files).select("ds_id", "line")) == list(enumerate(texts, start=1))
 
@@ -64,6 +65,11 @@ def test_a_long_text_is_written_as_ordered_parts_and_a_short_one_as_one_file(spa
     assert [content_of(folder / f"key={key}").count(b"\r\n") for key in texts] == [1, 2]
 
 
+def test_writing_no_lines_gives_a_folder_that_reads_as_empty(spark, table, tmp_path):
+    write_text_files(table("delivery_lines", []), str(tmp_path / "out"), ["export_id"], longest=0)
+    assert read_text_folder(spark, str(tmp_path / "out"), ["export_id"]).isEmpty()
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")

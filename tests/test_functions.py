@@ -51,7 +51,7 @@ def test_amounts_read_blanks_as_zeros_and_junk_as_nothing(apply):
 
 
 def test_cleaning_keeps_the_length_and_is_idempotent(apply):
-    values = ["a\tb\nc", "\xa0​ ", "ü😀→", "\U000e0001͸", None]
+    values = ["a\tb\nc", "\xa0\u200b ", "ü😀→", "\U000e0001\u0378", None]
     expected = ["a b c", "   ", "ü😀→", "  ", None]
     assert apply(text.cleaned("x"), values) == expected
     assert apply(text.cleaned(text.cleaned("x")), values) == expected

@@ -81,7 +81,8 @@ def test_amounts_are_predicted_from_next_to_nothing(table, layout, prnr):
 
 def test_clusters_are_tight_and_their_distances_exact(spark, samples, sample_records):
     result = analysing.cluster_record_shapes(spark, samples).toPandas()
-    points = pd.DataFrame([dict.fromkeys(sample_records[key], 1.0) for key in zip(result.run_id, result.ds_id)]).fillna(0)
+    keys = zip(result.run_id, result.ds_id)
+    points = pd.DataFrame([dict.fromkeys(sample_records[key], 1.0) for key in keys]).fillna(0)
     distances = ((points - points.groupby(result.cluster_no).transform("mean")) ** 2).sum(axis=1)
 
     assert np.allclose(result.squared_distance, distances)
@@ -157,7 +158,8 @@ class TestSyntheticRecords:
             return median(int(text) for text in cents if text.isdigit())
 
         for period in "13":
-            assert typical_amount(records, period) == pytest.approx(typical_amount(sample_records.values(), period), 0.2)
+            stored_amount = typical_amount(sample_records.values(), period)
+            assert typical_amount(records, period) == pytest.approx(stored_amount, rel=0.2)
 
     def test_they_belong_to_nobody(self, records, sample_records, rules):
         def values_of(some, *addresses: str) -> set[tuple]:

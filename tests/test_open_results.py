@@ -45,7 +45,8 @@ def test_addresses_come_whole_from_different_pool_rows(ask, rules):
     assert not ask(
         "mask_addresses",
         """SELECT 1 FROM result r LEFT JOIN address_pool p ON idx = pool_idx
-           WHERE r.postcode || r.town IS DISTINCT FROM if(has_town, rpad(p.postcode, 10, ' ') || rpad(p.town, 34, ' '), NULL)
+           WHERE r.postcode IS DISTINCT FROM if(has_town, rpad(p.postcode, 10, ' '), NULL)
+               OR r.town IS DISTINCT FROM if(has_town, rpad(p.town, 34, ' '), NULL)
                OR r.street IS DISTINCT FROM if(has_street, rpad(p.street, 33, ' '), NULL)
                OR has_street <> coalesce(regexp_full_match(house_no, '[1-4] {8}'), false)""",
     )
@@ -56,7 +57,8 @@ def test_addresses_come_whole_from_different_pool_rows(ask, rules):
 def test_draws_follow_the_seed_and_not_the_partitioning(spark, data_dir, rules):
     def drawn(partitions: int, seed: int) -> list[tuple]:
         with scoped_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            return tuples(masking.address_masks(Tables(spark, data_dir).segments.repartition(partitions), rules.addresses, seed))
+            segments = Tables(spark, data_dir).segments.repartition(partitions)
+            return tuples(masking.address_masks(segments, rules.addresses, seed))
 
     assert drawn(1, seed=1) == drawn(7, seed=1) != drawn(7, seed=2)
 
