@@ -83,20 +83,29 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _delete_runs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete runs from the store."""
+    """Delete runs from the store, and list the folders that are obsolete now."""
     maintenance.delete_runs(Store(spark, args.store), maintenance.ALL if args.all else args.ids)
+    _obsolete(spark, args)
 
 
 def _delete_entries(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete entries from the crosswalk."""
+    """Delete entries from the crosswalk, and list the folders that are obsolete now."""
     maintenance.delete_crosswalk_entries(Store(spark, args.store), maintenance.ALL if args.all else args.ids)
+    _obsolete(spark, args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that many small loads and exports leave."""
+    """Merge the small files of many small loads, and list the folders that are obsolete now."""
     store = Store(spark, args.store)
     for table in TABLES:
         store.compact(table)
+    _obsolete(spark, args)
+
+
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of earlier jobs that the store no longer needs, for you to remove."""
+    for folder in Store(spark, args.store).obsolete_folders():
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -183,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     command("delete-runs", _delete_runs, store, ids)
     command("delete-entries", _delete_entries, store, ids)
     command("compact", _compact, store)
+    command("obsolete", _obsolete, store)
     query = command("query", _query, result)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("tables", help="folder with the input tables")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from ordermill.config.layout import Field, Layout
 from ordermill.functions.dates import MONTH_PATTERN, NO_MONTH, calendar_date
 from ordermill.functions.numbers import DIGITS_PATTERN, cents
-from ordermill.functions.sql import NULL_TEXT, array_of, listed, quoted
+from ordermill.functions.sql import NULL_TEXT, any_of, listed, literal, quoted
 from ordermill.functions.text import is_blank, matches
 
 CHECKED_TYPES = ("digits", "date", "month")
@@ -23,7 +23,12 @@ def segment_text(tag: str) -> str:
 
 def has_any(tags: Iterable[str]) -> str:
     """Whether the record's array `tags` holds one of these."""
-    return f"arrays_overlap(tags, {array_of(tags)})"
+    return any_of(f"array_contains(tags, {literal(tag)})" for tag in tags)
+
+
+def has_picked(tags: Iterable[str]) -> str:
+    """Like `has_any`, but cheaper, once the segments of these tags are picked."""
+    return any_of(f"{segment_text(tag)} IS NOT NULL" for tag in tags)
 
 
 def field_value(field: Field, segment: str | None = None) -> str:

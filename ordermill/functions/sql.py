@@ -38,6 +38,11 @@ def one_of(expression: str, values: Iterable[str | int]) -> str:
     return f"({expression} IN ({constants}))" if constants else "false"
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether one of the conditions holds, of which there may be none."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
 def switch(expression: str, branches: Mapping[str | int, str], default: str = "NULL") -> str:
     """The branch whose key equals the expression."""
     cases = " ".join(f"WHEN {literal(key)} THEN {branch}" for key, branch in branches.items())

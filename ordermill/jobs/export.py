@@ -20,9 +20,12 @@ from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.envelope import enclosed
 from ordermill.operators.mapping import target_value
 from ordermill.session import concurrently
+from ordermill.sources.filesystem import own_name
 from ordermill.sources.store import (
     CASE_REPORTS,
+    CONVERTED_ORDERS,
     CROSSWALK,
+    DELIVERIES,
     EXPORTS,
     HIGHEST_ENTRY_ID,
     HIGHEST_EXPORT_ID,
@@ -85,11 +88,11 @@ def export_delivery(store: Store, rules: ConversionRules, export: Export, segmen
 
     Records come from the store unless `segments` is given. The log entry is written last, and commits the
     crosswalk and the report with it. An export that is logged already is not made again; the files of one that
-    was stopped before that are replaced. Returns the export's id.
+    was stopped before that are written anew. Returns the export's id.
     """
     (export,), pending = _assign_ids(store, [export])
     if pending:
-        _log(store, rules, export, _write_files(store, rules, export, segments))
+        _log(store, rules, export, *_write_files(store, rules, export, segments))
     return export.export_id
 
 
@@ -98,22 +101,23 @@ def export_deliveries(
 ) -> None:
     """Like `export_delivery` for several: written side by side, logged in turn, and empty ones passed over."""
 
-    def write_unless_empty(export: Export) -> Conversion | None:
+    def write_unless_empty(export: Export) -> tuple[Conversion, str] | None:
         with suppress(EmptySelectionError):
             return _write_files(store, rules, export, segments)
         return None
 
     _, pending = _assign_ids(store, exports)
     written = concurrently(store.spark, *(partial(write_unless_empty, export) for export in pending))
-    for export, conversion in zip(pending, written):
-        if conversion is not None:
-            _log(store, rules, export, conversion)
+    for export, files in zip(pending, written):
+        if files is not None:
+            _log(store, rules, export, *files)
 
 
-def write_converted_orders(store: Store, conversion: Conversion, export_id: int) -> None:
-    """Save converted orders as that export's partition of the store's wide tables."""
-    writer = conversion.orders.selectExpr("*", f"{export_id} AS export_id").write.partitionBy("export_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.converted_orders_folder)
+def save_orders(conversion: Conversion, folder: str) -> Conversion:
+    """Write the orders to a new folder as a wide table, and return the conversion with its orders read from there."""
+    orders = conversion.orders
+    orders.write.parquet(folder)
+    return replace(conversion, orders=orders.sparkSession.read.schema(orders.schema).parquet(folder))
 
 
 def append_crosswalk(
@@ -155,15 +159,19 @@ def _logged_id(store: Store, export: Export) -> int | None:
     return logged.export_id if logged else None
 
 
-def _write_files(store: Store, rules: ConversionRules, export: Export, segments: DataFrame | None) -> Conversion:
+def _write_files(
+    store: Store, rules: ConversionRules, export: Export, segments: DataFrame | None
+) -> tuple[Conversion, str]:
+    """Write an unlogged export's files in a new attempt, and return the conversion and the attempt's name."""
     if rules.carriers is None:
         raise ConfigError("a delivery's header needs the carriers")
     segments = store.segments() if segments is None else segments
     conversion = convert_selection(segments, rules, export.selection, export.options)
+    store.discard_attempts(export.export_id)
+    attempt = own_name(export.export_id)
     if export.wide_table:
         # The other outputs are made from the saved table, so nothing is converted twice.
-        write_converted_orders(store, conversion, export.export_id)
-        conversion = replace(conversion, orders=store.converted_orders(export.export_id))
+        conversion = save_orders(conversion, store.attempt_folder(CONVERTED_ORDERS, attempt))
 
     sender = rules.carriers.by_panr[rules.carriers.listed_or_fallback(conversion.dominant_panr)]
     summary = local_table(
@@ -173,17 +181,19 @@ def _write_files(store: Store, rules: ConversionRules, export: Export, segments:
     )
     lines = order_lines(conversion.orders, rules, [f"{export.export_id}L AS export_id", "seq"])
     delivery = enclosed(lines, summary, ["export_id"], export.options)
-    write_text_files(delivery, store.deliveries_folder, ["export_id"], conversion.order_count + 1, replace=True)
-    return conversion
+    write_text_files(delivery, store.attempt_folder(DELIVERIES, attempt), ["export_id"], conversion.order_count + 1)
+    return conversion, attempt
 
 
-def _log(store: Store, rules: ConversionRules, export: Export, conversion: Conversion) -> None:
+def _log(store: Store, rules: ConversionRules, export: Export, conversion: Conversion, attempt: str) -> None:
     log_entry = local_table(
         store.spark,
-        [(export.export_id, str(export.selection), export.file_stem)],
-        "export_id bigint, selection string, file_stem string",
+        [(export.export_id, str(export.selection), export.file_stem, attempt)],
+        "export_id bigint, selection string, file_stem string, attempt string",
     )
     with store.transaction() as change:
+        if _logged_id(store, export) is not None:
+            raise FileExistsError(f"another job has logged {export.file_stem} in the meantime")
         if Step.REKEY in export.options.steps:
             entries = _crosswalk_entries(change, conversion, rules, export.export_id, export.file_path)
             cases, all_cases = store.read(TEST_CASES), export.options.all_cases

@@ -33,16 +33,15 @@ def load_inbox(store: Store, inbox: Inbox, layout: Layout, strict: bool = False)
     passed over, so a restart doubles nothing; the same file dropped again is a new arrival and a new run. With
     `strict`, a line with an unknown tag fails the whole load.
     """
-    waiting = inbox.files.join(store.read(RUNS), list(inbox.arrival_key), "left_anti")
-    last_id = _highest_run_id(store)
-    new_runs = checkpointed(
-        running_sums(waiting, [], ["arrived_at", "file_id"], place="1").selectExpr(
-            f"{last_id} + place AS run_id", f"{FILE_NAME} AS file_name", "now() AS loaded_at", "* EXCEPT (place)"
-        )
-    )
-    count = new_runs.count()
     with store.transaction() as change:
-        if count:
+        waiting = inbox.files.join(store.read(RUNS), list(inbox.arrival_key), "left_anti")
+        last_id = _highest_run_id(store)
+        new_runs = checkpointed(
+            running_sums(waiting, [], ["arrived_at", "file_id"], place="1").selectExpr(
+                f"{last_id} + place AS run_id", f"{FILE_NAME} AS file_name", "now() AS loaded_at", "* EXCEPT (place)"
+            )
+        )
+        if count := new_runs.count():
             change.raise_mark(HIGHEST_RUN_ID, last_id + count)
             concurrently(
                 store.spark,

@@ -1,6 +1,7 @@
 """One catalog table per segment tag, with a text column per field, for tools that only speak SQL."""
 
 from collections import defaultdict
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,6 @@ from ordermill.functions.sql import listed, literal, named, quoted, switch
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.views import SEGMENT_TABLE_KEYS, segment_table_name
 from ordermill.sources.filesystem import Folder
-from ordermill.sources.warehouse import database_at
 
 
 class SegmentTables:
@@ -21,7 +21,8 @@ class SegmentTables:
         self._layout = layout
         folder = Folder(spark, location)
         self._location = folder.location
-        self.database = database_at(spark, self._location)
+        self.database = f"ordermill_{sha256(self._location.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(f'{self._location}/_database')}")
         for segment in layout.segments:
             subfolder = f"table_name={segment_table_name(segment.tag)}"
             fields = listed(f"{quoted(field.name.lower())} string" for field in segment.fields)

@@ -4,7 +4,7 @@ A mapped order has a column `s<tag>__<field>` per target field: padded text, or
 All rules become one projection, so mapping needs no shuffle and works on streams.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from ordermill.config.mapping import (
     FieldRule,
 )
 from ordermill.config.options import ConversionRules
-from ordermill.functions.fields import field_value, has_any
+from ordermill.functions.fields import field_value, has_any, has_picked
 from ordermill.functions.sql import NULL_TEXT, listed, literal, named, one_of, quoted
 from ordermill.functions.text import blank_filled, zero_filled
 from ordermill.operators.decoding import RECORD_KEY
@@ -56,7 +56,7 @@ def target_segments(shapes: DataFrame, rules: ConversionRules) -> DataFrame:
     """Each record's `target_tags`, in target order, and the `record_length` they add up to."""
     present = listed(f"if(_has_{tag}, {literal(tag)}, NULL)" for tag in rules.triggers)
     target_tags = f"concat_ws(',', {present}) AS target_tags"
-    return _measured(shapes, rules).selectExpr(*RECORD_KEY, target_tags, "record_length")
+    return _measured(shapes, rules, has_any).selectExpr(*RECORD_KEY, target_tags, "record_length")
 
 
 def map_fields(
@@ -78,7 +78,8 @@ def map_fields(
         return literal(("0" if rule.numeric else " ") * rule.width)
 
     fields = {rule.column: f"if(_has_{rule.tag}, {text_of(rule)}, NULL)" for rule in rules.targets.values()}
-    return with_segments(_measured(records, rules), source_tags(rules)).selectExpr(*keep, *named(fields))
+    picked = with_segments(records, source_tags(rules))
+    return _measured(picked, rules, has_picked).selectExpr(*keep, *named(fields))
 
 
 def target_value(rules: ConversionRules, address: str) -> str:
@@ -144,9 +145,9 @@ def order_line(parts: Iterable[str]) -> str:
     return f"concat_ws('', {listed([*map(quoted, parts), literal(TERMINATOR)])})"
 
 
-def _measured(records: DataFrame, rules: ConversionRules) -> DataFrame:
+def _measured(records: DataFrame, rules: ConversionRules, has_source: Callable[[list[str]], str]) -> DataFrame:
     """Add `_has_<tag>` for each target tag, and the `record_length` of the order line, terminator included."""
-    presence = {f"_has_{tag}": has_any(tags) for tag, tags in rules.triggers.items()}
+    presence = {f"_has_{tag}": has_source(tags) for tag, tags in rules.triggers.items()}
     widths = [f"if(_has_{tag}, {rules.mapping.layout.segment(tag).width}, 0)" for tag in rules.triggers]
     length = " + ".join([str(len(TERMINATOR)), *widths])
     # Two projections: in one, the sum would contain every flag, and Spark would infer a constraint per subset.

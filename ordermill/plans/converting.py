@@ -86,6 +86,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header that each run would get as a delivery, and whether the registry knows enough of its sender."""
     tables = Tables(spark, data_dir)
+    # A header states no total, so the segments with amounts are not read.
     records = stored_fields(tables.segments, tables.layout, panr="FT.panr").selectExpr("*", "0 AS amount")
     summaries = carriers.delivery_summaries(records, ["run_id"])
     return carriers.with_carrier(summaries, tables.carriers, SENDER, "dominant_panr").selectExpr(

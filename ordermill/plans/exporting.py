@@ -50,11 +50,10 @@ def export_converted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns whose values are drawn at random are only counted.
     """
     tables = Tables(spark, data_dir)
-    store, rules = new_store(tables), tables.rules("carriers", "codes", "addresses")
+    rules = tables.rules("carriers", "codes", "addresses")
     conversion = export.convert_selection(tables.segments, rules, REGULAR_PAYMENTS, DeliveryOptions())
-    export.write_converted_orders(store, conversion, export_id=1)
+    table = export.save_orders(conversion, scratch_folder(spark, "orders")).orders.drop(*export.TRACE_COLUMNS)
 
-    table = store.converted_orders(1).drop(*export.TRACE_COLUMNS)
     names = f"array({listed(map(literal, table.columns))})"
     is_drawn = one_of(f"{names}[place]", (field.column for field in drawn_fields(rules.mapping)))
     figures = {"distinct_values": "count(value)", "min_value": "min(value)", "max_value": "max(value)"}
@@ -73,7 +72,10 @@ def export_converted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Note the old and new keys of the converted regular payments as the next export, and list the crosswalk."""
+    """Note the old and new keys of the converted regular payments as the next export, and list the crosswalk.
+
+    The export is appended twice, to show that a repeat adds nothing.
+    """
     tables = Tables(spark, data_dir)
     rules = tables.rules("carriers", "codes")
     key_steps = DeliveryOptions(steps=Step.ENFORCE_CODES | Step.REPAIR_CARRIERS | Step.REKEY)
@@ -84,7 +86,8 @@ def append_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: tables.delivery_lines.selectExpr("coalesce(max(export_id), 0)").first()[0],
     )
     export_id = max(store.mark(HIGHEST_EXPORT_ID), last_delivered) + 1
-    export.append_crosswalk(store, conversion, rules, export_id, STANDARD_EXPORT.file_path)
+    for _ in range(2):
+        export.append_crosswalk(store, conversion, rules, export_id, STANDARD_EXPORT.file_path)
     return store.read(CROSSWALK)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.config.layout import OPENING_TAG
 from ordermill.config.mapping import Candidate, FieldRule
 from ordermill.config.options import ConversionRules
-from ordermill.functions.fields import field_value, has_any
+from ordermill.functions.fields import field_value, has_picked
 from ordermill.functions.numbers import cents
 from ordermill.functions.sql import NULL_TEXT, listed, literal, one_of
 from ordermill.functions.text import is_blank
@@ -101,5 +101,5 @@ def _outcome(rule: FieldRule, rules: ConversionRules) -> str:
         lost = f"replace(substr({value}, 1, length({value}) - {rule.width}), '0', ' ')"
     else:
         lost = f"substr({value}, {rule.width + 1})"
-    has_segment = has_any(rules.triggers.get(rule.tag, []))
+    has_segment = has_picked(rules.triggers.get(rule.tag, []))
     return f"if({has_segment}, coalesce({origin}) * if(NOT {is_blank(lost)}, -1, 1), NULL)"

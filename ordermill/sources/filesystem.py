@@ -1,10 +1,29 @@
 """Folder listings and small control files, on any file system that Spark can reach."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Part of the name of every folder that this process makes and may remove again.
+PROCESS_MARK = uuid4().hex[:12]
+
+
+def own_name(number: int) -> str:
+    """A new folder name that starts with a number and shows that this process made the folder."""
+    return f"{number:08d}_{PROCESS_MARK}_{uuid4().hex[:6]}"
+
+
+def number_of(name: str) -> int:
+    """The number that an `own_name` starts with."""
+    return int(name.partition("_")[0])
+
+
+def without_wildcards(path: str) -> str:
+    """The path as Spark's readers must be given it, which would else take some characters for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
 
 class FileEntry(NamedTuple):
     modified_ms: int
@@ -29,6 +48,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
 
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """The values in a folder's entries of the form `column=value`."""
+        return [entry.partition("=")[2] for entry in self.names(name) if entry.startswith(f"{column}=")]
+
     def files(self, name: str = "") -> list[FileEntry]:
         """The files at any depth, empty ones included. Names that Spark treats as hidden are left out."""
         found = []
@@ -68,5 +91,10 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"cannot publish {self.location}/{name}")
 
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder if this process made it, under an `own_name`. Anything else is left alone."""
+        if f"_{PROCESS_MARK}_" in name:
+            self._fs.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")

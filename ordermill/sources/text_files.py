@@ -1,6 +1,5 @@
 """Record files: ordered lines of Windows-1252 text. However large a file is, many tasks read or write it."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from ordermill.functions.encoding import from_windows_1252, to_windows_1252
 from ordermill.functions.sql import listed
 from ordermill.operators.skew import lookup_join
 from ordermill.session import scoped_settings, shuffle_partitions
+from ordermill.sources.filesystem import without_wildcards
 from ordermill.sources.scratch import checkpointed
 
 LINE_END = "\r\n"
@@ -17,39 +17,29 @@ LINES_PER_PART = 250_000
 
 
 def write_text_files(
-    lines: DataFrame,
-    folder: str,
-    by: Sequence[str],
-    longest: int,
-    replace: bool = False,
-    lines_per_part: int = LINES_PER_PART,
+    lines: DataFrame, folder: str, by: Sequence[str], longest: int, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write `line` in the order of `line_no`, which runs from 0 to at most `longest`, one subfolder per `by`.
+    """Write `line` into a new folder, one subfolder per `by`, in the order of `line_no` (0 to at most `longest`).
 
     A text below `lines_per_part` is one file. A longer one is cut into parts for as many tasks as a shuffle has,
-    to be joined in the order of their numbers. The folder must be new, unless `replace` is set: then it is treated
-    as a partitioned table, in which Spark replaces the partitions that get lines and leaves all others alone.
+    to be joined in the order of their numbers.
     """
     tasks = shuffle_partitions(lines.sparkSession)
     part_size = max(lines_per_part, longest // tasks + 1)
     # Files are numbered by task, so a text starts at the task its key hashes to and goes on in the following ones.
     task = f"int(pmod(xxhash64({listed(by)}), {tasks}) + line_no div {part_size})"
-    writer = (
-        lines.selectExpr(*by, "line_no", f"string({to_windows_1252('line')}) AS value")
-        .repartitionById(tasks + longest // part_size, F.expr(task))
-        .sortWithinPartitions(*by, "line_no")
-        .drop("line_no")
-        .write.partitionBy(*by)
-    )
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.text(folder, lineSep=LINE_END)
+    encoded = lines.selectExpr(*by, "line_no", f"string({to_windows_1252('line')}) AS value")
+    ordered = encoded.repartitionById(tasks + longest // part_size, F.expr(task)).sortWithinPartitions(*by, "line_no")
+    ordered.drop("line_no").write.partitionBy(*by).text(folder, lineSep=LINE_END)
 
 
-def read_text_folder(spark: SparkSession, folder: str, by: Sequence[str], first_line_no: int = 1) -> DataFrame:
+def read_text_folder(
+    spark: SparkSession, folder: str, by: Sequence[str], first_line_no: int = 1, subfolders: Sequence[str] = ("",)
+) -> DataFrame:
     """The texts in a folder partitioned by the integer columns `by`, as `line_no`, `line` and `bytes`."""
+    paths = [without_wildcards(f"{folder}/{name}") for name in subfolders]
     with scoped_settings(spark, _listing_settings(spark)):
-        scan = spark.read.text(_without_wildcards(folder))
+        scan = spark.read.option("basePath", folder).text(paths) if paths else spark.read.text([])
     # A folder without any text has no partition columns.
     keys = [f"bigint({name if name in scan.columns else 'NULL'}) AS {name}" for name in by]
     return _numbered(scan.selectExpr("value", "_metadata", *keys), by, first_line_no)
@@ -58,7 +48,7 @@ def read_text_folder(spark: SparkSession, folder: str, by: Sequence[str], first_
 def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The given files as `path`, `line_no` from 1, `line` and `bytes`."""
     with scoped_settings(spark, _listing_settings(spark)):
-        scan = spark.read.text([_without_wildcards(path) for path in paths])
+        scan = spark.read.text([without_wildcards(path) for path in paths])
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     return _numbered(scan.selectExpr("value", "_metadata", f"{path} AS path"), ["path"], 1)
 
@@ -93,7 +83,3 @@ def _numbered(scan: DataFrame, by: Sequence[str], first_line_no: int) -> DataFra
 def _listing_settings(spark: SparkSession) -> dict[str, int]:
     """By default Spark lists each subfolder in a task of its own, which takes longer than reading small files."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
-
-
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,34 +1,35 @@
-"""Spark tables that change together or not at all.
+"""Parquet tables that change together or not at all.
 
-Parquet tables have no transactions, yet a load or a delete touches several and may be stopped at any moment. So
+Parquet has no transactions, yet a load or a delete touches several tables and may be stopped at any moment. So
 every write goes to a new `batch` partition, and becomes visible when one small commit file names it. To delete or
-update, the affected `shard` partitions are written anew, and Spark empties the old ones after the commit.
+update, the affected `shard` partitions are written anew.
 
-There is one writer at a time. A reader that is still scanning a shard when it is emptied fails and can retry.
+Partitions that a commit makes obsolete are removed if this process wrote them. The library never removes what an
+earlier process left behind; `obsolete_folders` lists that for the operator.
+
+Of two jobs that overlap, the later commit fails and its job can be run again.
 """
 
-import hashlib
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
-from functools import cached_property, partial
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from itertools import chain
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.functions.sql import listed, literal, one_of
-from ordermill.session import concurrently
-from ordermill.sources.filesystem import Folder
+from ordermill.sources.filesystem import Folder, number_of, own_name, without_wildcards
 from ordermill.sources.tables import local_table
 
 UNSHARDED = "0"
 
 _COMMITS = "_commits"
+_COMMIT_DIGITS = 8
 
 # By table name and batch, the numbers of shards.
 Partitions = dict[str, dict[str, list[int]]]
@@ -48,26 +49,20 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    @property
-    def partitioning(self) -> list[str]:
-        return ["batch", "shard", *self.split_by]
+    @cached_property
+    def typed_columns(self) -> list[str]:
+        """Expressions that give each column its declared type."""
+        return [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in StructType.fromDDL(self.schema)]
 
 
 @dataclass
 class Commit:
-    """What is visible, what this commit replaced, and counters that must survive deletes."""
+    """What is visible, counters that must survive deletes, and the batches that have lost some of their shards."""
 
     number: int = 0
     live: Partitions = field(default_factory=dict)
-    replaced: Partitions = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
-
-
-def database_at(spark: SparkSession, location: str) -> str:
-    """The name of a catalog database for the external tables under one folder, created if it is missing."""
-    name = f"ordermill_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(f'{location}/_database')}")
-    return name
+    thinned: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -78,22 +73,26 @@ class Warehouse:
         self._folder = Folder(spark, location)
         self.location = self._folder.location
         self._tables = tables
-        self._attached: set[str] = set()
         if not self._folder.exists(_COMMITS):
             if self._folder.names():
                 raise FileExistsError(f"{location} holds other files and cannot become a store")
             self._folder.create(_COMMITS)
-        self._database = database_at(spark, self.location)
         self._commit = Commit()
 
     def read(self, table: Table, shards: Collection[int] | None = None) -> DataFrame:
         """The committed rows of a table, or of some of its shards."""
         live = self._latest().live.get(table.name, {})
-        wanted = [f"{batch}/{shard}" for batch in live for shard in live[batch] if shards is None or shard in shards]
-        if not wanted:
+        root = f"{self.location}/{table.name}"
+        folders = [
+            without_wildcards(f"{root}/batch={batch}/shard={shard}")
+            for batch in live
+            for shard in live[batch]
+            if shards is None or shard in shards
+        ]
+        if not folders:
             return local_table(self.spark, [], table.schema)
-        rows = self.spark.table(self._attach(table)).where(one_of("concat(batch, '/', shard)", wanted))
-        return rows.selectExpr(*table.columns)
+        reader = self.spark.read.schema(f"{table.schema}, batch string, shard bigint").option("basePath", root)
+        return reader.parquet(*folders).selectExpr(*table.columns)
 
     def shards(self, table: Table) -> set[int]:
         return {shard for shards in self._latest().live.get(table.name, {}).values() for shard in shards}
@@ -104,16 +103,21 @@ class Warehouse:
     def mark(self, name: str) -> int:
         return self._latest().marks.get(name, 0)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no reader needs any more. Deleted rows are off the disk once these are removed."""
+        return [f"{self.location}/{name}" for name in self._obsolete()]
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Changes that become visible together when the block ends, and never if it fails."""
-        self._sweep()
         before = self._latest()
-        change = Transaction(self, Commit(before.number + 1, deepcopy(before.live), {}, dict(before.marks)))
+        change = Transaction(self, replace(deepcopy(before), number=before.number + 1))
         yield change
         if (change.commit.live, change.commit.marks) != (before.live, before.marks):
             self._folder.publish_text(_commit_file(change.commit.number), json.dumps(asdict(change.commit)))
-            self._sweep()
+            self._commit = change.commit
+        for name in self._obsolete():
+            self._folder.remove_if_own(name)
 
     def compact(self, table: Table) -> None:
         """Rewrite the shards that several batches have added to, which leaves fewer and larger files."""
@@ -123,64 +127,39 @@ class Warehouse:
                 change.replace(table, self.read(table, scattered), scattered)
 
     def write_batch(self, table: Table, batch: str, rows: DataFrame) -> list[int]:
-        """Insert rows that are not visible yet, and return the shards they went to."""
-        values = [name for name in table.columns if name not in table.split_by]
-        stamps = [f"{literal(batch)} AS batch", f"bigint({table.shard}) AS shard"]
-        rows = rows.selectExpr(*values, *stamps, *table.split_by)
+        """Write rows that are not visible yet, and return the shards they went to."""
+        folder, partitioning = f"{table.name}/batch={batch}", ["shard", *table.split_by]
+        rows = rows.selectExpr(*table.typed_columns, f"bigint({table.shard}) AS shard")
         # Adaptive rebalancing merges small partitions into few files and splits a hot one over many tasks. Without
         # adaptive execution the hint would send a whole partition to one task.
         if table.shard != UNSHARDED and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", *table.partitioning)
-        rows.sortWithinPartitions(*table.partitioning, *table.sort_by).write.insertInto(self._attach(table))
-        return sorted(int(shard) for shard in self._partition_values(f"{table.name}/batch={batch}", "shard"))
+            rows = rows.hint("rebalance", *partitioning)
+        writer = rows.sortWithinPartitions(*partitioning, *table.sort_by).write.partitionBy(*partitioning)
+        writer.parquet(f"{self.location}/{folder}")
+        return sorted(int(shard) for shard in self._folder.partition_values(folder, "shard"))
 
     def _latest(self) -> Commit:
-        if self._folder.exists(_commit_file(self._commit.number + 1)):
-            newest = self._folder.names(_COMMITS)[-1]
-            self._commit = Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{newest}")))
-        return self._commit
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(_commit_file(number))
 
-    def _attach(self, table: Table) -> str:
-        """The table's name in the catalog, which may have forgotten it since the last session."""
-        name = f"{self._database}.{table.name}"
-        if name not in self._attached:
-            self._folder.create(table.name)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}, batch string, shard bigint) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({listed(table.partitioning)}) "
-                f"LOCATION {literal(f'{self.location}/{table.name}')}"
-            )
-            if self._folder.names(table.name):
-                self.spark.catalog.recoverPartitions(name)
-            self._attached.add(name)
-        return name
-
-    def _sweep(self) -> None:
-        """Empty the partitions that the last commit replaced or that a stopped writer left behind."""
-        dead = {table: partitions for table in self._tables if (partitions := self._dead_partitions(table))}
-        concurrently(self.spark, *(partial(self._empty, table, partitions) for table, partitions in dead.items()))
-
-    def _dead_partitions(self, table: Table) -> list[dict[str, str | int]]:
-        commit = self._latest()
-        live = commit.live.get(table.name, {})
-        batches = [{"batch": batch} for batch in self._partition_values(table.name, "batch") if batch not in live]
-        return batches + [
-            {"batch": batch, "shard": shard}
-            for batch, shards in commit.replaced.get(table.name, {}).items()
-            for shard in shards
-            if batch in live and self._folder.names(f"{table.name}/batch={batch}/shard={shard}")
-        ]
-
-    def _empty(self, table: Table, partitions: list[dict[str, str | int]]) -> None:
-        name = self._attach(table)
-        for fixed in partitions:
-            spec = listed(f"{part} = {literal(fixed[part])}" if part in fixed else part for part in table.partitioning)
-            nothing = listed(["NULL"] * (len(table.columns) + 2 - len(fixed)))
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+        if not is_free(self._commit.number + 1):
+            newest = bisect_left(range(10**_COMMIT_DIGITS), True, lo=self._commit.number + 1, key=is_free) - 1
+            self._commit = Commit(**json.loads(self._folder.read_text(_commit_file(newest))))
+        return self._commit
 
-    def _partition_values(self, folder: str, column: str) -> list[str]:
-        prefix = f"{column}="
-        return [name.removeprefix(prefix) for name in self._folder.names(folder) if name.startswith(prefix)]
+    def _obsolete(self) -> list[str]:
+        commit, names = self._latest(), []
+        for table in self._tables:
+            live = commit.live.get(table.name, {})
+            for batch in self._folder.partition_values(table.name, "batch"):
+                folder = f"{table.name}/batch={batch}"
+                if batch in live and batch in commit.thinned:
+                    shards = self._folder.partition_values(folder, "shard")
+                    names += [f"{folder}/shard={shard}" for shard in shards if int(shard) not in live[batch]]
+                # A batch bears the number of the commit it is meant for. Until that is taken, its writer may be alive.
+                elif batch not in live and number_of(batch) <= commit.number:
+                    names.append(folder)
+        return names
 
 
 class Transaction:
@@ -191,7 +170,7 @@ class Transaction:
         self.commit = commit
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        batch = f"{self.commit.number:08d}_{uuid4().hex[:8]}"
+        batch = own_name(self.commit.number)
         if shards := self._warehouse.write_batch(table, batch, rows):
             self.commit.live.setdefault(table.name, {})[batch] = shards
 
@@ -204,11 +183,11 @@ class Transaction:
         """Remove the rows of the given shards, or all rows."""
         live = self.commit.live.get(table.name, {})
         for batch, held in list(live.items()):
-            if cleared := {shard for shard in held if shards is None or shard in shards}:
-                self.commit.replaced.setdefault(table.name, {}).setdefault(batch, []).extend(sorted(cleared))
-                live[batch] = [shard for shard in held if shard not in cleared]
-                if not live[batch]:
-                    del live[batch]
+            live[batch] = [] if shards is None else [shard for shard in held if shard not in shards]
+            if not live[batch]:
+                del live[batch]
+            elif live[batch] != held and batch not in self.commit.thinned:
+                self.commit.thinned.append(batch)
 
     def raise_mark(self, name: str, value: int | None) -> None:
         """Remember the highest id ever issued, so that none is used twice."""
@@ -217,4 +196,4 @@ class Transaction:
 
 
 def _commit_file(number: int) -> str:
-    return f"{_COMMITS}/{number:012d}.json"
+    return f"{_COMMITS}/{number:0{_COMMIT_DIGITS}d}.json"

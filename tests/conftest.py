@@ -8,6 +8,7 @@ from ordermill.plans.catalogue import all_queries
 from ordermill.session import build_session
 from ordermill.sources.tables import SCHEMAS, Tables, local_table
 from tests.support.awkward import write_awkward_tables
+from tests.support.running import QueryRun
 from tests.support.tables import duckdb_over, sample_folder
 
 
@@ -54,9 +55,14 @@ def data_dir(request, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def result_of(spark, data_dir) -> Callable[[str], pa.Table]:
+def run_query(spark, data_dir) -> Callable[[str], QueryRun]:
     """Runs a query on `data_dir`, once for all tests."""
-    return cache(lambda name: all_queries()[name](spark, data_dir).toArrow())
+    return cache(lambda name: QueryRun.of(all_queries()[name], spark, data_dir))
+
+
+@pytest.fixture(scope="session")
+def result_of(run_query) -> Callable[[str], pa.Table]:
+    return lambda name: run_query(name).result
 
 
 @pytest.fixture(scope="session")

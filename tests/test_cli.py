@@ -14,7 +14,7 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     def only_file(folder: str) -> bytes:
-        (file,) = (tmp_path / folder).glob("part-*")
+        (file,) = tmp_path.glob(f"{folder}/part-*")
         return file.read_bytes()
 
     inbox, content = tmp_path / "inbox", windows_1252(f"{line(person('Šimek'), payment(250))}\r\n{line(voat='71')}\r\n")
@@ -30,7 +30,7 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
 
     reply = run("convert", "trial", "--delivery-no", 12, "--skip", "rekey", *dates, *store, *config)
     assert reply.startswith("export 1")
-    header, order, trailer = only_file("store/deliveries/export_id=1").splitlines()
+    header, order, trailer = only_file("store/deliveries/*/export_id=1").splitlines()
     assert (header[23:29], header[61:66], trailer[-3:]) == (b"030230", b"12.29", b"012")
     assert b"00000000000001" in order and b"\x8aimek" in order
     assert Store(spark, str(tmp_path / "store")).read(CROSSWALK).isEmpty()

@@ -16,7 +16,7 @@ from ordermill.jobs import export, loading
 from ordermill.operators.conversion import convert_orders, order_lines, stored_orders
 from ordermill.operators.decoding import decode_segments
 from ordermill.sources.filesystem import Folder
-from ordermill.sources.store import CROSSWALK, EXPORTS, Store
+from ordermill.sources.store import CROSSWALK, DELIVERIES, EXPORTS, Store
 from tests.support.comparing import tuples
 from tests.support.records import line, payment, person, segment, stored, windows_1252
 from tests.support.stops import stopped_before
@@ -104,7 +104,7 @@ def test_a_delivery_derived_by_hand_is_matched_byte_for_byte(store, table):
     assert export.export_delivery(store, SMALL, EVERYTHING) == 1
     assert delivered_bytes(store, 1) == windows_1252("".join(f"{text}\r\n" for text in DELIVERY))
     assert tuples(store.read(CROSSWALK))[2] == (3, 1, 3, "out/all.txt", "3" * 14, "19690000A00003", "009", "002", "71")
-    assert tuples(store.read(EXPORTS).drop("written_at")) == [(1, "true", "all")]
+    assert tuples(store.read(EXPORTS).drop("written_at", "attempt")) == [(1, "true", "all")]
     assert tuples(store.case_report(1).select("new_key", "voat", "dekas")) == [("002 19690000M55001", "21", "21,71")]
     wide = store.converted_orders(1).select("seq", "sft__reserve", "s71__zlbt")
     assert tuples(wide)[1:3] == [(2, "   ", None), (3, "   ", "0000040")]
@@ -117,12 +117,15 @@ def test_a_delivery_derived_by_hand_is_matched_byte_for_byte(store, table):
 def test_an_unlogged_delivery_is_replaced_and_a_logged_one_is_left_alone(store):
     with stopped_before(Folder, "publish_text"):
         export.export_delivery(store, SMALL, EVERYTHING)
-    assert delivered_bytes(store, 1) and store.delivery_lines().isEmpty() and store.read(CROSSWALK).isEmpty()
+    location = Path(store.location.removeprefix("file:"))
+    (unlogged,) = (location / DELIVERIES).iterdir()
+    assert store.delivery_lines().isEmpty() and store.read(CROSSWALK).isEmpty()
 
     export.export_delivery(store, SMALL, EVERYTHING)
-    files = sorted(Path(store.location.removeprefix("file:")).rglob("*"))
+    files = sorted(location.rglob("*"))
     assert export.export_delivery(store, SMALL, EVERYTHING) == 1
-    assert sorted(Path(store.location.removeprefix("file:")).rglob("*")) == files
+    assert sorted(location.rglob("*")) == files
+    assert not unlogged.exists() and not store.obsolete_folders()
     assert [text for _, _, text in tuples(store.delivery_lines())] == DELIVERY
     assert (store.read(CROSSWALK).count(), store.converted_orders(1).count()) == (4, 4)
     with pytest.raises(ConfigError, match="already"):
@@ -136,7 +139,7 @@ def test_nothing_is_written_for_an_empty_selection_or_a_missing_lookup(store):
     export.export_deliveries(store, SMALL, [nothing])
     with pytest.raises(ConfigError, match="MASK_ADDRESSES needs the addresses"):
         export.export_delivery(store, SMALL, replace(EVERYTHING, options=DeliveryOptions()))
-    assert store.read(EXPORTS).isEmpty() and not Folder(store.spark, store.deliveries_folder).exists()
+    assert store.read(EXPORTS).isEmpty() and not Folder(store.spark, store.location).exists(DELIVERIES)
 
 
 def test_appending_the_same_export_to_the_crosswalk_again_adds_nothing(store):

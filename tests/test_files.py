@@ -61,8 +61,6 @@ def test_a_long_text_is_written_as_ordered_parts_and_a_short_one_as_one_file(spa
 
     with pytest.raises(AnalysisException, match="already exists"):
         write_text_files(lines, str(folder), ["key"], longest=499)
-    write_text_files(lines.where("key = 1 AND line_no = 0"), str(folder), ["key"], longest=0, replace=True)
-    assert [content_of(folder / f"key={key}").count(b"\r\n") for key in texts] == [1, 2]
 
 
 def test_writing_no_lines_gives_a_folder_that_reads_as_empty(spark, table, tmp_path):

@@ -11,9 +11,9 @@ from ordermill.jobs import loading, maintenance
 from ordermill.jobs.current_pensions import ORDER_FIELDS, PENSIONS, UNDATED, CurrentPensions
 from ordermill.jobs.segment_tables import SegmentTables
 from ordermill.operators.records import stored_fields
+from ordermill.sources import filesystem
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.store import CROSSWALK, REJECTED_SHEET_ROWS, REJECTS, RUNS, SEGMENTS, TABLES, TEST_CASES, Store
-from ordermill.sources.warehouse import Warehouse, database_at
 from tests.support.comparing import tuples
 from tests.support.records import line, payment, stored, windows_1252
 from tests.support.stops import stopped_before
@@ -28,10 +28,7 @@ def ids_on_disk(location: Path, table: str, column: str) -> set[int]:
     return {value for file in files for value in pq.ParquetFile(file).read([column])[column].to_pylist()}
 
 
-def reopened_in_new_catalog(store: Store) -> Store:
-    """The store as a later session would find it."""
-    for table in TABLES:
-        store.spark.sql(f"DROP TABLE IF EXISTS {database_at(store.spark, store.location)}.{table.name}")
+def reopened(store: Store) -> Store:
     return Store(store.spark, store.location)
 
 
@@ -72,7 +69,7 @@ def test_a_stopped_load_shows_nothing_and_restarts_double_nothing(spark, layout,
 
     with stopped_before(Folder, "publish_text"):
         load()
-    store = reopened_in_new_catalog(Store(spark, str(location)))
+    store = Store(spark, str(location))
     assert ids_on_disk(location, "segments", "run_id") == {1}
     assert store.segments().isEmpty() and store.read(RUNS).isEmpty()
 
@@ -86,7 +83,7 @@ def test_a_stopped_load_shows_nothing_and_restarts_double_nothing(spark, layout,
     assert load() == 1
     store.compact(SEGMENTS)
     assert store.batch_count(SEGMENTS) == 1
-    assert tuples(reopened_in_new_catalog(store).segments()) == stored(TWO_LINES, 1) + stored(TWO_LINES, 3)
+    assert tuples(reopened(store).segments()) == stored(TWO_LINES, 1) + stored(TWO_LINES, 3)
 
 
 @pytest.mark.parametrize("completed_waves", [0, 2])
@@ -124,11 +121,11 @@ def test_a_deleted_run_leaves_the_disk_and_other_shards_are_not_rewritten(filled
     assert filled.read(CROSSWALK).count() == 3
 
 
-@pytest.mark.parametrize("moment", [(Folder, "publish_text"), (Warehouse, "_empty")], ids=["uncommitted", "unswept"])
+@pytest.mark.parametrize("moment", [(Folder, "publish_text"), (Folder, "remove_if_own")], ids=["before", "after"])
 def test_a_stopped_delete_loses_nothing_and_can_be_completed(filled, location, moment):
     with stopped_before(*moment):
         maintenance.delete_crosswalk_entries(filled, [2])
-    store = reopened_in_new_catalog(filled)
+    store = reopened(filled)
     assert {1, 3} <= {row.entry_id for row in store.read(CROSSWALK).collect()}
 
     maintenance.delete_crosswalk_entries(store, [2])
@@ -136,12 +133,34 @@ def test_a_stopped_delete_loses_nothing_and_can_be_completed(filled, location, m
     assert ids_on_disk(location, "crosswalk", "entry_id") == {1, 3}
 
 
+def test_folders_of_an_earlier_process_are_listed_and_never_removed(filled, location, monkeypatch):
+    files_before = set(location.rglob("*.parquet"))
+    monkeypatch.setattr(filesystem, "PROCESS_MARK", "later")
+    maintenance.delete_runs(filled, 1)
+
+    assert tuples(filled.segments()) == stored(TWO_LINES, 2) + stored(TWO_LINES, 5000)
+    assert files_before <= set(location.rglob("*.parquet"))
+    shards = [f"file:{shard}" for table in ("segments", "runs") for shard in location.glob(f"{table}/*/shard=0")]
+    assert filled.obsolete_folders() == [shard for shard in shards if "_later_" not in shard]
+
+
+def test_of_two_overlapping_jobs_the_later_commit_fails_and_the_other_loses_nothing(spark, table, filled, location):
+    other = Store(spark, str(location))
+    with pytest.raises(FileExistsError), other.transaction() as loser:
+        loser.clear(CROSSWALK)
+        with filled.transaction() as winner:
+            winner.append(SEGMENTS, table("segments", stored(TWO_LINES, 9)))
+            maintenance.delete_runs(other, None)
+    assert tuples(other.segments([9])) == stored(TWO_LINES, 9)
+    assert other.read(CROSSWALK).count() == 3
+
+
 def test_a_reset_keeps_the_schemas_and_the_highest_run_id(spark, layout, filled, inbox, location):
     schemas = [filled.read(table).dtypes for table in TABLES]
     maintenance.delete_runs(filled, maintenance.ALL)
     maintenance.delete_crosswalk_entries(filled, maintenance.ALL)
 
-    store = reopened_in_new_catalog(filled)
+    store = reopened(filled)
     assert not list(location.rglob("*.parquet"))
     assert [store.read(table).dtypes for table in TABLES] == schemas
     loading.load_folder(spark, str(inbox), layout, str(location))
