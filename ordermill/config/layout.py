@@ -110,8 +110,8 @@ class Layout:
     def __post_init__(self) -> None:
         if OPENING_TAG not in self.tags:
             raise ConfigError(f"the layout has no segment {OPENING_TAG}")
-        _refuse_repeats("tag", (tag.lower() for tag in self.tags))
-        _refuse_repeats("field", (field.column for field in self.fields))
+        _refuse_repeats("tag", self.tags)
+        _refuse_repeats("field", (f"{field.tag}.{field.name.lower()}" for field in self.fields))
         for field in self.fields:
             if field.start < 0 or field.width < 1:
                 raise ConfigError(f"field {field.tag}.{field.name} needs a start from 0 and a width from 1")
@@ -125,6 +125,8 @@ class Layout:
         rows_of = defaultdict(list)
         for row in sorted(config_rows(table, "the layout"), key=lambda row: (row.tag, row.field_no)):
             rows_of[row.tag].append(row)
+        # Lines tell `b7` from `B7`, but the names of tables and columns could not.
+        _refuse_repeats("tag", (tag.lower() for tag in rows_of))
         segments = []
         for tag, rows in rows_of.items():
             fields = tuple(Field(tag, row.field, row.start_pos, row.width, row.field_type) for row in rows)

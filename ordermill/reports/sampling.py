@@ -22,7 +22,6 @@ def stratified_sample(records: DataFrame, strata: list[str], size: int, seed: in
     Spark applies the limit in every task before the shuffle, so a large stratum never comes together.
     """
     order = listed([lot(seed, "sample", RECORD_KEY), *RECORD_KEY])
-    records = checkpointed(records.select(*strata, *RECORD_KEY))
     return (
         records.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(strata)} ORDER BY {order}) AS draw_no")
         .where(f"draw_no <= {size}")

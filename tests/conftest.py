@@ -1,14 +1,12 @@
 from collections.abc import Callable
-from functools import cache
 
 import pyarrow as pa
 import pytest
 
-from ordermill.plans.catalogue import all_queries
 from ordermill.session import build_session
 from ordermill.sources.tables import SCHEMAS, Tables, local_table
 from tests.support.awkward import write_awkward_tables
-from tests.support.running import QueryRun
+from tests.support.running import QueryRunner
 from tests.support.tables import duckdb_over, sample_folder
 
 
@@ -55,9 +53,12 @@ def data_dir(request, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def run_query(spark, data_dir) -> Callable[[str], QueryRun]:
-    """Runs a query on `data_dir`, once for all tests."""
-    return cache(lambda name: QueryRun.of(all_queries()[name], spark, data_dir))
+def run_query(request, spark, data_dir) -> QueryRunner:
+    """Runs a query on `data_dir`, once for all tests. Those that selected tests take as `query` run up front."""
+    runner = QueryRunner(spark, data_dir)
+    parameters = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    runner.prepare(given["query"] for given in parameters if "query" in given)
+    return runner
 
 
 @pytest.fixture(scope="session")

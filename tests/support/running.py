@@ -1,32 +1,56 @@
-"""Running a query and keeping what the tests want to know about it."""
+"""Running queries and keeping what the tests want to know about them."""
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
-from ordermill.plans.catalogue import Query
+from ordermill.plans.catalogue import all_queries
 
+PARALLEL_QUERIES = 4
 
-@dataclass(frozen=True)
-class QueryRun:
+
+class QueryRun(NamedTuple):
     """A query's rows, and the physical plans of its result and of everything it checkpointed on the way."""
 
     result: pa.Table
     plans: str
 
-    @classmethod
-    def of(cls, query: Query, spark: SparkSession, data_dir: str) -> "QueryRun":
-        planned, checkpoint = [], DataFrame.checkpoint
+
+class QueryRunner:
+    """Runs each query once on one folder. On small tables planning is most of the work, so several run at a time."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._runs: dict[str, Future[QueryRun]] = {}
+
+    def __call__(self, name: str) -> QueryRun:
+        self.prepare([name])
+        return self._runs[name].result()
+
+    def prepare(self, names: Iterable[str]) -> None:
+        checkpointed, checkpoint = defaultdict(list), DataFrame.checkpoint
 
         def noting_checkpoint(rows: DataFrame) -> DataFrame:
-            planned.append(rows)
+            checkpointed[rows.sparkSession].append(rows)
             return checkpoint(rows)
 
-        with pytest.MonkeyPatch.context() as patch:
+        def run(name: str, session: SparkSession) -> QueryRun:
+            rows = all_queries()[name](session, self._data_dir)
+            result = rows.toArrow()
+            plans = (step._jdf.queryExecution().executedPlan().toString() for step in [*checkpointed[session], rows])
+            return QueryRun(result, "\n".join(plans))
+
+        # PySpark sets up `foreachBatch` on first use, and not in a thread-safe way, so streams take turns.
+        batches, streams = ThreadPoolExecutor(PARALLEL_QUERIES), ThreadPoolExecutor(1)
+        with pytest.MonkeyPatch.context() as patch, batches, streams:
             patch.setattr(DataFrame, "checkpoint", noting_checkpoint)
-            rows = query(spark, data_dir)
-        result = rows.toArrow()
-        return cls(result, "\n".join(step._jdf.queryExecution().executedPlan().toString() for step in [*planned, rows]))
+            for name in sorted(set(names) - set(self._runs)):
+                pool = streams if name.startswith("stream_") else batches
+                self._runs[name] = pool.submit(run, name, self._spark.newSession())

@@ -23,6 +23,7 @@ def layout_row(tag: str, field_no: int, field: str, start: int = 0, width: int =
         ([layout_row("11", 1, "a")], "no segment FT"),
         ([layout_row("FT", 1, "a"), layout_row("FT", 2, "a")], "declared twice"),
         ([layout_row("FT", 1, "a"), layout_row("FT", 2, "A")], "declared twice"),
+        ([layout_row(tag, 1, "a") for tag in ("FT", "B7", "b7")], "declared twice"),
         ([layout_row("FT", 1, "a", width=0)], "width from 1"),
         ([layout_row("FT", 1, "a"), layout_row("ST01", 1, "a")], "narrower"),
     ],

@@ -127,7 +127,7 @@ def test_made_up_segments_are_inferred_and_what_follows_is_recovered(table, layo
 def test_the_unknown_tags_of_the_samples_get_one_width_each(spark, samples):
     proposals = analysing.infer_unknown_segments(spark, samples).where("inferred_width IS NOT NULL")
     widths = dict(tuples(proposals.select("tag", "inferred_width").distinct()))
-    assert widths["ZZ"] == 12 and widths["SO04"] == 30
+    assert (widths["ZZ"], widths["SO04"], widths["b7"]) == (12, 30, 48)
     assert not set(widths) & set(fields_by_tag())
 
 

@@ -10,14 +10,14 @@ WHOLE = crosscheck_sql()
 PARTIAL = crosscheck_sql(SQL_FOLDER / "partial")
 
 
-@pytest.mark.parametrize("name", WHOLE)
-def test_result_equals_sql(name, result_of, duck):
-    assert_matches_sql(result_of(name), duck, WHOLE[name])
+@pytest.mark.parametrize("query", WHOLE)
+def test_result_equals_sql(query, result_of, duck):
+    assert_matches_sql(result_of(query), duck, WHOLE[query])
 
 
-@pytest.mark.parametrize("name", PARTIAL)
-def test_fixed_columns_equal_sql(name, result_of, duck):
-    assert_matches_sql(result_of(name), duck, PARTIAL[name], whole=False)
+@pytest.mark.parametrize("query", PARTIAL)
+def test_fixed_columns_equal_sql(query, result_of, duck):
+    assert_matches_sql(result_of(query), duck, PARTIAL[query], whole=False)
 
 
 def test_only_queries_with_tests_of_their_own_lack_sql():

@@ -12,9 +12,9 @@ PYTHON_WORKERS = r"EvalPython|InPandas|InArrow"
 WINDOW_OVER_ALL_ROWS = r"Window \[.* AS \S+\], \[[^\]]* (?:ASC|DESC) NULLS"
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_no_query_pairs_all_rows_leaves_the_jvm_or_has_a_single_window(name, run_query):
-    assert not re.findall(f"{ALL_PAIRS}|{PYTHON_WORKERS}|{WINDOW_OVER_ALL_ROWS}", run_query(name).plans)
+@pytest.mark.parametrize("query", all_queries())
+def test_no_query_pairs_all_rows_leaves_the_jvm_or_has_a_single_window(query, run_query):
+    assert not re.findall(f"{ALL_PAIRS}|{PYTHON_WORKERS}|{WINDOW_OVER_ALL_ROWS}", run_query(query).plans)
 
 
 def test_the_window_pattern_recognises_a_window_without_partitioning(spark):
