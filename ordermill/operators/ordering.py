@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.sql import listed, named, quoted
-from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import checkpointed
 
 
@@ -58,10 +57,11 @@ def _scan(
 ) -> DataFrame:
     """`gather` values over a window, `summarize` them per slice, and `combine` carry and window."""
     group = list(by) or ["_whole"]
-    slices = shuffle_partitions(rows.sparkSession)
     # Range bounds are sampled anew by every evaluation. The checkpoint pins one cut for both readers below.
-    ranged = rows.repartitionByRange(slices, *by, *order)
+    ranged = rows.repartitionByRange(*by, *order)
     sliced = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"))
+    # Each slice keeps a task of its own. Hashing them to tasks would give some several and others none.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
 
     # At most one group crosses into each slice, so there are fewer carries than slices.
     group_slices = f"PARTITION BY {listed(group)} ORDER BY _slice"
@@ -81,10 +81,10 @@ def _scan(
         f"OVER (PARTITION BY _slice, {listed(group)} ORDER BY {listed(order)} "
         f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
     )
+    in_slice = {f"_local_{name}": f"{gather(value)} {earlier_rows}" for name, value in values.items()}
     results = {name: combine(f"_carried_{name}", f"_local_{name}") for name in values}
     return (
-        sliced.repartitionById(slices, "_slice")
-        .selectExpr("*", *(f"{gather(value)} {earlier_rows} AS _local_{name}" for name, value in values.items()))
+        one_per_task.selectExpr("*", *named(in_slice))
         .join(F.broadcast(carries), F.expr(f"_carried_to = struct(_slice, {listed(group)})"), "left")
         .selectExpr(*map(quoted, rows.columns), *named(results))
     )

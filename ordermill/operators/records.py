@@ -115,12 +115,12 @@ def line_fields(lines: DataFrame, layout: Layout, **columns: str) -> DataFrame:
 def last_segments(segments: DataFrame, tags: Iterable[str]) -> DataFrame:
     """One row per stored record and tag that it has: the last such segment, with the record's FT in `seg_ft`."""
     wanted = sorted(set(tags))
-    is_last = "place + array_position(reverse(tags), tag) = size(tags)"
+    last = "element_at(raws, -int(array_position(reverse(tags), tag)))"
     return (
         with_segments(stored_chains(segments, wanted), [OPENING_TAG])
-        .selectExpr("*", "posexplode(tags) AS (place, tag)")
-        .where(f"{is_last} AND {one_of('tag', wanted)}")
-        .selectExpr(*RECORD_KEY, "tag", "raws[place] AS raw", segment_text(OPENING_TAG))
+        .selectExpr("*", "explode(array_distinct(tags)) AS tag")
+        .where(one_of("tag", wanted))
+        .selectExpr(*RECORD_KEY, "tag", f"{last} AS raw", segment_text(OPENING_TAG))
     )
 
 

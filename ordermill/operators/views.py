@@ -45,21 +45,23 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
     by the chosen `seg_no` of each tag in ascending order of tags.
     """
     multiplied = sorted(set(multiplied) - {OPENING_TAG})
-    is_choice = f"size(options) > 1 AND {one_of('options[0].tag', multiplied)}"
-    by_tag = "transform(sort_array(array_distinct(parts.tag)), t -> filter(parts, part -> part.tag = t))"
-    has_repeats = "size(array_distinct(parts.tag)) < size(parts)"
+    of_tag = "filter(parts, part -> part.tag = tag)"
+    options = f"if({one_of('tag', multiplied)}, {of_tag}, slice({of_tag}, -1, 1))"
+    # Most records repeat nothing. They have no choices to make and pass as they are.
+    choices = f"if(size(present) < size(parts), transform(sort_array(present), tag -> {options}), array())"
 
-    def product(choices: str) -> str:
-        return f"aggregate({choices}, 1L, (count, options) -> count * size(options))"
+    def product(lists: str) -> str:
+        return f"aggregate({lists}, 1L, (count, list) -> count * size(list))"
 
-    # A combination's number has one digit per repeated tag, which says which of its segments is taken. The taken
-    # ones are put at the end of the chain, where they count as the last of their tags.
-    digit = f"int(combination div {product('slice(choices, place + 2, size(choices))')} % size(choice))"
+    # A combination's number has one digit per tag, which says which of the tag's options is taken.
+    digit = f"int(combination div {product('slice(choices, place + 2, size(choices))')} % size(options))"
+    chosen = f"if(size(choices) = 0, parts, transform(choices, (options, place) -> options[{digit}]))"
     return (
         gathered_records(segments, [*multiplied, *last_only])
-        .selectExpr("*", f"if({has_repeats}, filter({by_tag}, options -> {is_choice}), array()) AS choices")
+        .selectExpr("*", "array_distinct(parts.tag) AS present")
+        .selectExpr("*", f"{choices} AS choices")
         .selectExpr("*", f"explode(sequence(0L, {product('choices')} - 1)) AS combination")
-        .selectExpr("*", f"concat(parts, transform(choices, (choice, place) -> choice[{digit}])) AS chosen")
+        .selectExpr("*", f"{chosen} AS chosen")
         .selectExpr(*RECORD_KEY, "combination", "chosen.seg_no AS seg_nos", "chosen.raw AS raws", "chosen.tag AS tags")
     )
 

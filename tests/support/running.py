@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from ordermill.plans.catalogue import all_queries
+from ordermill.session import scoped_settings
 
 PARALLEL_QUERIES = 4
+# Spark would merge small tables into one partition, and so hide mistakes at the borders between partitions.
+KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class QueryRun(NamedTuple):
@@ -42,8 +45,9 @@ class QueryRunner:
             return checkpoint(rows)
 
         def run(name: str, session: SparkSession) -> QueryRun:
-            rows = all_queries()[name](session, self._data_dir)
-            result = rows.toArrow()
+            with scoped_settings(session, KEEP_SMALL_PARTITIONS):
+                rows = all_queries()[name](session, self._data_dir)
+                result = rows.toArrow()
             plans = (step._jdf.queryExecution().executedPlan().toString() for step in [*checkpointed[session], rows])
             return QueryRun(result, "\n".join(plans))
 

@@ -60,6 +60,11 @@ def test_a_very_long_line_is_read_to_its_end(as_lines, layout):
     assert line_fields(as_lines([text]), layout, cents="61.zlbt").first().cents == "0000005"
 
 
+def test_a_view_row_holds_only_its_own_segments_however_many_the_record_has(table, layout):
+    segments = table("segments", stored([line(*[segment("ST01")] * 20_000, payment(5))]))
+    assert tuples(combined_chains(segments, ["ST01", "61"]).groupBy("tags").count()) == [(["61", "FT", "ST01"], 20_000)]
+
+
 def test_combinations_are_numbered_by_the_chosen_segments_in_tag_order(table, layout):
     name, status = segment("11"), segment("ST01")
     segments = table("segments", stored([line(status, name, payment(1), status, name, status, payment(2))]))

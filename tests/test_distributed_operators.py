@@ -13,6 +13,7 @@ from ordermill.operators.similarity import near_spellings
 from ordermill.session import scoped_settings
 from ordermill.sources.tables import local_table
 from tests.support.comparing import assert_same_rows, tuples
+from tests.support.running import KEEP_SMALL_PARTITIONS
 
 
 @pytest.fixture
@@ -39,13 +40,14 @@ def test_scans_do_not_depend_on_where_slices_are_cut(spark, skewed_rows, slices,
         previous.append((key, place, value, last))
 
     rows = local_table(spark, Random(1).sample(skewed_rows, len(skewed_rows)), "key string, place int, value bigint")
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": slices}):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": slices, **KEEP_SMALL_PARTITIONS}):
         assert_same_rows(running_sums(rows, by, ["place"], n="1", total="value").collect(), sums)
         assert_same_rows(previous_values(rows, by, ["place"], before="value").collect(), previous)
 
 
 def test_numbering_one_large_group_uses_all_tasks_evenly(spark):
-    numbered = running_sums(spark.range(20_000), [], ["id"], seq="1")
+    with scoped_settings(spark, KEEP_SMALL_PARTITIONS):
+        numbered = running_sums(spark.range(20_000), [], ["id"], seq="1")
     per_task = numbered.selectExpr("spark_partition_id() AS task", "seq - id AS lead").groupBy("task", "lead").count()
     assert [(task, lead, count < 7_500) for task, lead, count in tuples(per_task)] == [(n, 1, True) for n in range(4)]
 
