@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.config.options import REGULAR_PAYMENTS, DeliveryOptions, Selection, Step
 from ordermill.config.rows import ConfigError
+from ordermill.functions.sql import one_of
 from ordermill.jobs import bulk_export, export, loading, maintenance
 from ordermill.operators import views
 from ordermill.plans.catalogue import all_queries
@@ -53,8 +54,10 @@ def _import_cases(spark: SparkSession, args: argparse.Namespace) -> None:
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export selected stored records as a test delivery."""
     store, rules = Store(spark, args.store), Tables(spark, args.config).rules("carriers", "codes", "addresses")
-    selection = Selection(args.where, not args.last_segment_only, args.limit, args.tags and tuple(args.tags))
-    export_id = export.export_delivery(store, rules, export.Export(args.name, selection, _options(args)))
+    where = f"{one_of('run_id', args.runs)} AND ({args.where})" if args.runs else args.where
+    selection = Selection(where, not args.last_segment_only, args.limit, args.tags and tuple(args.tags))
+    request = export.Export(args.name, selection, _options(args))
+    export_id = export.export_delivery(store, rules, request, store.segments(args.runs))
     print(f"export {export_id}: {store.delivery_folder(export_id)}")
 
 
@@ -174,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on an unknown tag")
     command("watch", _watch, inbox, store, config)
     command("import-cases", _import_cases, store).add_argument("sheets")
-    convert = command("convert", _convert, store, config, delivery)
+    convert = command("convert", _convert, store, config, runs, delivery)
     convert.add_argument("name", help="the name that the delivery goes by in the log and the crosswalk")
     convert.add_argument("--where", default=REGULAR_PAYMENTS.where, help="SQL condition (default: %(default)s)")
     convert.add_argument("--limit", type=int, help="deliver only the first orders")

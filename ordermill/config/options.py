@@ -33,6 +33,7 @@ class DeliveryOptions:
     base_month: date = date(2021, 11, 1)
     shipment_no: int = 1
     delivery_no: int = 1
+    # The number and name by which a header addresses the paying service.
     recipient_no: str = "99999999"
     recipient_name: str = "DBP Rente"
     steps: Step = Step.ALL

@@ -1 +1 @@
-"""Batch jobs that write: loading, converting, merging and deleting. Each can be stopped and started again."""
+"""Batch jobs that write: loading, converting, merging and deleting."""

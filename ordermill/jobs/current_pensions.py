@@ -51,7 +51,7 @@ class CurrentPensions(Warehouse):
     def merge(self, orders: DataFrame) -> None:
         """Merge orders in. Only a strictly newer one replaces a row, so order and repetition do not matter."""
         dated = _dated(orders)
-        shards = {row[0] for row in dated.selectExpr(PENSIONS.shard).distinct().collect()}
+        shards = PENSIONS.shards_of(dated)
         held = self.read(PENSIONS, shards).selectExpr(*PENSION, f"{_ORDER} AS held", "outcome")
         merged = (
             held.join(_newest(dated), list(PENSION), "full")

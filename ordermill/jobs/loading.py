@@ -58,7 +58,7 @@ def load_registered_runs(
 
     Whole runs are committed in waves of about `runs_per_commit`, so a restart repeats one wave at most.
     """
-    held = store.segments().select("run_id").distinct()
+    held = store.read(SEGMENTS, SEGMENTS.shards_of(lines)).select("run_id").distinct()
     pending = checkpointed(lines.select("run_id").distinct().join(held, "run_id", "left_anti"))
     for wave in _waves(pending, runs_per_commit):
         new_lines = lookup_join(lines.where(wave), pending, ["run_id"], ["ds_id"], "left_semi")

@@ -70,11 +70,8 @@ def _delete(store: Store, tables: Sequence[Table], key: str, ids: Ids) -> None:
 def _delete_rows(store: Store, change: Transaction, table: Table, doomed: DataFrame) -> None:
     """Rewrite only the shards that hold a doomed row."""
 
-    def shards_of(rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.selectExpr(f"bigint({table.shard})").distinct().collect()}
-
     def matched(shards: set[int], how: str) -> DataFrame:
         return lookup_join(store.read(table, shards), doomed, doomed.columns, table.columns, how)
 
-    if store.shards(table) and (touched := shards_of(matched(shards_of(doomed), "left_semi"))):
+    if store.shards(table) and (touched := table.shards_of(matched(table.shards_of(doomed), "left_semi"))):
         change.replace(table, matched(touched, "left_anti"), touched)

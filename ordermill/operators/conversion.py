@@ -27,6 +27,9 @@ from ordermill.operators.ordering import running_sums
 from ordermill.operators.records import AMOUNT, CHAIN, only_segments, stored_chains, with_fields
 from ordermill.operators.views import combined_chains, segment_table_name, with_view_columns
 
+# A limit up to this size is applied before numbering, in one task. A larger one is a filter on the numbers.
+TOP_K_LIMIT = 10_000
+
 _LOOKUP_OF = {
     Step.ENFORCE_CODES: "codes",
     Step.MASK_IBANS: "codes",
@@ -62,8 +65,11 @@ def select_orders(segments: DataFrame, rules: ConversionRules, selection: Select
     selected = view.where(selection.where).selectExpr(*RECORD_KEY, "combination", *CHAIN)
     if not set(mentioned) <= set(converted):
         selected = only_segments(selected, converted)
-    numbered = number_orders(with_panr_and_amount(selected, layout), order=[*RECORD_KEY, "combination"])
-    return numbered if selection.limit is None else numbered.where(f"seq <= {selection.limit}")
+    order, limit = [*RECORD_KEY, "combination"], selection.limit
+    if limit is not None and limit <= TOP_K_LIMIT:
+        selected = selected.orderBy(*order).limit(limit)
+    numbered = number_orders(with_panr_and_amount(selected, layout), order=order)
+    return numbered if limit is None else numbered.where(f"seq <= {limit}")
 
 
 def convert_orders(

@@ -85,8 +85,9 @@ def business_view(segments: DataFrame, layout: Layout, tags: Sequence[str]) -> D
 def first_rows(view: DataFrame, tags: Sequence[str], count: int) -> DataFrame:
     """The first rows of a view, in record order and then by the chosen segments of `tags`, with a `row_no`."""
     order = [*RECORD_KEY, *map(chosen_seg_no, tags)]
-    # Each task passes on only its own first rows, and they arrive in order in a single partition.
-    return view.orderBy(*order).limit(count).selectExpr("int(monotonically_increasing_id()) + 1 AS row_no", "*")
+    # Each task passes on only its own first rows, so no more than `count` are left to number.
+    first = view.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.selectExpr("int(monotonically_increasing_id()) + 1 AS row_no", "*")
 
 
 def register_views(segments: DataFrame, layout: Layout, views: Mapping[str, Sequence[str]]) -> None:

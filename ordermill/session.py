@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # The JIT leaves larger methods to the interpreter. Spark's fallback for them is several times faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -73,11 +73,11 @@ class Store(Warehouse):
 
     def delivery_folder(self, export_id: int) -> str:
         """The folder with the file, or the parts, of a logged delivery."""
-        return f"{self.attempt_folder(DELIVERIES, self._logged_attempts()[export_id])}/export_id={export_id}"
+        return f"{self.attempt_folder(DELIVERIES, self._logged_attempt(export_id))}/export_id={export_id}"
 
     def converted_orders(self, export_id: int) -> DataFrame:
         """The orders of a logged export as a wide table, whose columns differ from export to export."""
-        return self.spark.read.parquet(self.attempt_folder(CONVERTED_ORDERS, self._logged_attempts()[export_id]))
+        return self.spark.read.parquet(self.attempt_folder(CONVERTED_ORDERS, self._logged_attempt(export_id)))
 
     def delivery_lines(self) -> DataFrame:
         """The lines of all logged deliveries: `export_id`, `line_no` from 0, and `line`."""
@@ -117,9 +117,12 @@ class Store(Warehouse):
             concurrently(self.spark, *steps)
         return self
 
-    def _logged_attempts(self) -> dict[int, str]:
+    def _logged_attempt(self, export_id: int) -> str:
+        return self._logged_attempts(f"export_id = {export_id}")[export_id]
+
+    def _logged_attempts(self, condition: str = "true") -> dict[int, str]:
         """One folder name per export, which is no more than a listing of the store holds."""
-        return dict(self.read(EXPORTS).select("export_id", "attempt").collect())
+        return dict(self.read(EXPORTS).where(condition).select("export_id", "attempt").collect())
 
     def _attempts(self) -> list[tuple[str, str]]:
         return [

@@ -54,6 +54,10 @@ class Table:
         """Expressions that give each column its declared type."""
         return [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in StructType.fromDDL(self.schema)]
 
+    def shards_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong in. They need only the columns that `shard` reads."""
+        return {row[0] for row in rows.selectExpr(f"bigint({self.shard})").distinct().collect()}
+
 
 @dataclass
 class Commit:

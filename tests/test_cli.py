@@ -1,4 +1,4 @@
-"""The command line, through the life of one store."""
+"""The command line, through the life of one store. The records are made up."""
 
 import pytest
 
@@ -28,7 +28,7 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
     shown = run("select", "SELECT * FROM v WHERE voat = '21'", "--view", "v", "11", *store, *config)
     assert "s11__zuname" in shown and "Šimek" in shown and "run_id" not in shown
 
-    reply = run("convert", "trial", "--delivery-no", 12, "--skip", "rekey", *dates, *store, *config)
+    reply = run("convert", "trial", "--runs", 1, "--delivery-no", 12, "--skip", "rekey", *dates, *store, *config)
     assert reply.startswith("export 1")
     header, order, trailer = only_file("store/deliveries/*/export_id=1").splitlines()
     assert (header[23:29], header[61:66], trailer[-3:]) == (b"030230", b"12.29", b"012")
