@@ -31,6 +31,10 @@ class Field:
     width: int
     type: str = "text"
 
+    @property
+    def address(self) -> str:
+        return f"{self.tag}.{self.name}"
+
     @property
     def column(self) -> str:
         """The field's column in wide tables, such as `s11__zuname`."""
@@ -114,7 +118,7 @@ class Layout:
         _refuse_repeats("field", (f"{field.tag}.{field.name.lower()}" for field in self.fields))
         for field in self.fields:
             if field.start < 0 or field.width < 1:
-                raise ConfigError(f"field {field.tag}.{field.name} needs a start from 0 and a width from 1")
+                raise ConfigError(f"field {field.address} needs a start from 0 and a width from 1")
         for segment in self.segments:
             if segment.tag != OPENING_TAG and segment.width < len(segment.tag):
                 raise ConfigError(f"segment {segment.tag} is narrower than its own tag")
@@ -166,7 +170,7 @@ class Layout:
 
     def find(self, address: str) -> Field | None:
         """The field at `tag.field`, or None if the layout lacks it."""
-        return next((field for field in self.fields if f"{field.tag}.{field.name}" == address), None)
+        return next((field for field in self.fields if field.address == address), None)
 
     def field(self, address: str) -> Field:
         """The field at `tag.field`, which must exist."""

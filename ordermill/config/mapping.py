@@ -53,6 +53,10 @@ class FieldRule:
     numeric: bool = False
     candidates: tuple[Candidate, ...] = ()
 
+    @property
+    def address(self) -> str:
+        return f"{self.tag}.{self.name}"
+
     @property
     def column(self) -> str:
         return qualified_name(self.tag, self.name)
@@ -80,7 +84,7 @@ class FieldMapping:
                 raise ConfigError(f"unknown target tag {rule.tag}")
             for candidate in rule.candidates:
                 if candidate.tag is None and candidate.name not in KEYWORDS:
-                    raise ConfigError(f"unknown keyword {candidate.name} in {rule.tag}.{rule.name}")
+                    raise ConfigError(f"unknown keyword {candidate.name} in {rule.address}")
         if len({rule.column for rule in self.rules}) < len(self.rules):
             raise ConfigError("a target field is declared twice")
 

@@ -60,7 +60,7 @@ class ConversionRules:
     @cached_property
     def targets(self) -> dict[str, FieldRule]:
         """The target fields that can appear, by `tag.field`, in the order in which they are written."""
-        return {f"{r.tag}.{r.name}": r for tag in self.triggers for r in self.mapping.rules if r.tag == tag}
+        return {r.address: r for tag in self.triggers for r in self.mapping.rules if r.tag == tag}
 
 
 @dataclass(frozen=True)

@@ -8,20 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ordermill.config.layout import OPENING_TAG, Layout
+from ordermill.config.mapping import TERMINATOR
 from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
 from ordermill.config.rows import ConfigError
 from ordermill.functions.dates import recomputed_start
-from ordermill.functions.sql import named
+from ordermill.functions.sql import listed, literal, named, quoted
 from ordermill.operators.carriers import repaired_panr
 from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.mapping import (
-    enforce_codes,
-    map_fields,
-    order_line,
-    overwrite_fields,
-    source_tags,
-    target_value,
-)
+from ordermill.operators.mapping import enforce_codes, map_fields, overwrite_fields, source_tags, target_value
 from ordermill.operators.masking import mask_addresses, mask_ibans, rekey
 from ordermill.operators.ordering import running_sums
 from ordermill.operators.records import AMOUNT, CHAIN, only_segments, stored_chains, with_fields
@@ -111,7 +105,7 @@ def convert_orders(
 
 
 def order_lines(orders: DataFrame, rules: ConversionRules, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of converted orders, and their `line`."""
+    """The `keep` columns of converted orders, and their `line`, in which absent segments take no room."""
     present = set(orders.columns)
-    line = order_line(rule.column for rule in rules.targets.values() if rule.column in present)
-    return orders.selectExpr(*keep, f"{line} AS line")
+    fields = listed(quoted(rule.column) for rule in rules.targets.values() if rule.column in present)
+    return orders.selectExpr(*keep, f"concat_ws('', {fields}, {literal(TERMINATOR)}) AS line")

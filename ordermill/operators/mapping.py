@@ -4,13 +4,13 @@ A mapped order has a column `s<tag>__<field>` per target field: padded text, or
 All rules become one projection, so mapping needs no shuffle and works on streams.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.config.layout import Layout
+from ordermill.config.layout import OPENING_TAG, Layout
 from ordermill.config.mapping import (
     FILE_DATE,
     RECORD_LENGTH,
@@ -18,9 +18,11 @@ from ordermill.config.mapping import (
     SEQUENCE_NUMBER,
     TARGET_TAG_FIELD,
     TERMINATOR,
+    FieldMapping,
     FieldRule,
 )
 from ordermill.config.options import ConversionRules
+from ordermill.config.rows import ConfigError
 from ordermill.functions.fields import field_value, has_any, has_picked
 from ordermill.functions.sql import NULL_TEXT, listed, literal, named, one_of, quoted
 from ordermill.functions.text import blank_filled, zero_filled
@@ -46,6 +48,17 @@ def counter_text(counter: str, width: int) -> str:
     return zero_filled(f"string({counter})", width)
 
 
+def with_counters(line: str, mapping: FieldMapping, counters: Mapping[str, str]) -> str:
+    """A finished order line with new values, by keyword, in its generated fields."""
+    for rule in mapping.rules:
+        if rule.keyword in counters:
+            if rule.tag != OPENING_TAG:
+                raise ConfigError(f"{rule.keyword} has no fixed place in a line unless it is in {OPENING_TAG}")
+            start = mapping.layout.field(rule.address).start
+            line = f"overlay({line}, {counter_text(counters[rule.keyword], rule.width)}, {start + 1})"
+    return line
+
+
 def candidate_values(rule: FieldRule, layout: Layout) -> list[str]:
     """The source values that a rule tries in turn. A field that the layout lacks is never present."""
     fields = (layout.find(candidate.address) for candidate in rule.sources)
@@ -121,17 +134,12 @@ def code_repairs(orders: DataFrame, rules: ConversionRules, key: Sequence[str] =
     )
 
 
-def segment_texts(rules: ConversionRules) -> dict[str, str]:
-    """By target tag, in target order: that segment of a mapped order, null if it is absent."""
-    return {
+def mapped_segments(orders: DataFrame, rules: ConversionRules) -> DataFrame:
+    """One row per mapped order and target segment: `tag` and `segment_text`."""
+    texts = {
         tag: f"concat({listed(quoted(rule.column) for rule in rules.targets.values() if rule.tag == tag)})"
         for tag in rules.triggers
     }
-
-
-def mapped_segments(orders: DataFrame, rules: ConversionRules) -> DataFrame:
-    """One row per mapped order and target segment: `tag` and `segment_text`."""
-    texts = segment_texts(rules)
     pairs = listed(f"{literal(tag)}, {quoted(tag)}" for tag in texts)
     return (
         orders.selectExpr(*RECORD_KEY, *named(texts))
@@ -140,11 +148,6 @@ def mapped_segments(orders: DataFrame, rules: ConversionRules) -> DataFrame:
     )
 
 
-def order_line(parts: Iterable[str]) -> str:
-    """The line made of the given columns, in which absent segments take no room."""
-    return f"concat_ws('', {listed([*map(quoted, parts), literal(TERMINATOR)])})"
-
-
 def _measured(records: DataFrame, rules: ConversionRules, has_source: Callable[[list[str]], str]) -> DataFrame:
     """Add `_has_<tag>` for each target tag, and the `record_length` of the order line, terminator included."""
     presence = {f"_has_{tag}": has_source(tags) for tag, tags in rules.triggers.items()}

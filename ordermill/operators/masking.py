@@ -40,7 +40,7 @@ def mask_addresses(orders: DataFrame, rules: ConversionRules, seed: int) -> Data
     """Give each party of a mapped order a different address from the pool."""
     drawn = dict(zip(PARTIES, _drawn_addresses(rules.addresses, seed)))
     address_of = {tag: address for party, address in drawn.items() for tag in (party.town_tag, party.street_tag)}
-    values = {f"{field.tag}.{field.name}": address_of[field.tag][part] for field, part in address_fields(rules.mapping)}
+    values = {field.address: address_of[field.tag][part] for field, part in address_fields(rules.mapping)}
     return overwrite_fields(orders, rules, values)
 
 

@@ -5,12 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.config.layout import Layout
 from ordermill.config.options import ConversionRules, DeliveryOptions
-from ordermill.functions.fields import record_amount, segment_column, segment_text
-from ordermill.functions.sql import listed, named
+from ordermill.functions.fields import record_amount
 from ordermill.jobs.loading import load_inbox, run_summaries
-from ordermill.operators.conversion import number_orders
+from ordermill.operators.conversion import number_orders, order_lines
 from ordermill.operators.decoding import RECORD_KEY, distinct_lines, split_lines
-from ordermill.operators.mapping import COUNTERS, counter_text, enforce_codes, map_fields, order_line, segment_texts
+from ordermill.operators.mapping import COUNTERS, enforce_codes, map_fields, with_counters
 from ordermill.sources.inbox import InlineFiles, LooseFiles
 from ordermill.sources.store import Store
 from ordermill.streaming.job import StreamJob
@@ -59,27 +58,17 @@ class OrderConverter(StreamJob):
         self._rules = rules
         self._options = options
         self._folder = f"{location}/orders"
+        self._numbered_line = with_counters("line", rules.mapping, COUNTERS)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         rules = self._rules
         records = split_lines(distinct_lines(source.select(*RECORD_KEY, "line")), rules.layout)
         keep = [*RECORD_KEY, f"{record_amount(rules.layout)} AS amount"]
         orders = enforce_codes(map_fields(records, rules, self._options.file_date, keep), rules)
-        texts = {segment_column(tag): text for tag, text in segment_texts(rules).items()}
-        writer = orders.selectExpr(*RECORD_KEY, "amount", *named(texts)).writeStream
+        writer = order_lines(orders, rules, [*RECORD_KEY, "amount"]).writeStream
         return [self._launch(writer.format("parquet").option("path", self._folder))]
 
     def result(self) -> DataFrame:
-        rules = self._rules
-        texts = {tag: segment_text(tag) for tag in rules.triggers}
-        schema = listed(["run_id bigint, ds_id bigint, amount bigint", *(f"{text} string" for text in texts.values())])
-        for address, rule in rules.targets.items():
-            if rule.keyword in COUNTERS:
-                counter = counter_text(COUNTERS[rule.keyword], rule.width)
-                start = rules.mapping.layout.field(address).start
-                texts[rule.tag] = f"overlay({texts[rule.tag]}, {counter}, {start + 1})"
-        return (
-            number_orders(self.spark.read.schema(schema).parquet(self._folder), ["run_id"], ["ds_id"])
-            .selectExpr(*RECORD_KEY, "seq", *named(texts))
-            .selectExpr(*RECORD_KEY, "seq", f"{order_line(texts)} AS line")
-        )
+        lines = self.spark.read.schema("run_id bigint, ds_id bigint, amount bigint, line string").parquet(self._folder)
+        numbered = number_orders(lines, ["run_id"], ["ds_id"])
+        return numbered.selectExpr(*RECORD_KEY, "seq", f"{self._numbered_line} AS line")

@@ -3,6 +3,7 @@
 import pytest
 
 from ordermill.cli import main
+from ordermill.config.options import REGULAR_PAYMENTS
 from ordermill.sources.store import CROSSWALK, Store
 from tests.support.records import line, payment, person, windows_1252
 from tests.support.tables import sample_folder
@@ -35,7 +36,9 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
     assert b"00000000000001" in order and b"\x8aimek" in order
     assert Store(spark, str(tmp_path / "store")).read(CROSSWALK).isEmpty()
     run("table", "exports", "--where", "export_id = 1", "--csv", "--output", tmp_path / "log", *store)
-    assert only_file("log").startswith(b"export_id,selection,file_stem,written_at\n1,voat = '21'")
+    columns, entry = only_file("log").decode().splitlines()
+    assert columns == "export_id,selection,file_stem,written_at,attempt"
+    assert entry.startswith(f"1,(run_id IN (1)) AND ({REGULAR_PAYMENTS.where}),trial,")
 
     run("convert-files", inbox, tmp_path / "direct", *dates, *config)
     assert len(only_file("direct/deliveries/file_id=1").splitlines()) == 4
