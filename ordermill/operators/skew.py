@@ -4,17 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from ordermill.functions.sql import listed, one_of, switch
+from ordermill.functions.sql import listed, quoted
 from ordermill.session import shuffle_partitions
+from ordermill.sources.tables import local_table
 
 SAMPLE_SHARE = 0.01
-SAMPLED_ROWS_PER_SALT = 10
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 8
-# A key that misses this list has under 1/256 of the rows. It is joined unsalted, and just as exactly.
-MAX_SALTED_KEYS = 256
-MAX_BROADCAST_ROWS = 1_000_000
+LEAST_SAMPLED_ROWS_PER_SALT = 10
+MAX_BROADCAST_BYTES = 32 << 20
+SLOT_BYTES = 8
 
 
 def lookup_join(
@@ -25,13 +26,26 @@ def lookup_join(
     how: str = "inner",
     at_most: int | None = None,
 ) -> DataFrame:
-    """Join narrow rows, such as one per run: by broadcast if they are few, and else as in `salted_join`.
+    """Join narrow rows, such as one per run: by broadcast if `is_small`, and else as in `salted_join`.
 
-    `other` is counted, unless the caller knows that it has `at_most` so many rows.
+    An empty `spread_by` says that no key is frequent in `facts`, so that nothing needs a salt.
     """
-    if (other.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS:
+    if is_small(other, at_most):
         return facts.join(F.broadcast(other), list(on), how)
-    return salted_join(facts, other, on, spread_by, how)
+    return salted_join(facts, other, on, spread_by, how) if spread_by else facts.join(other, list(on), how)
+
+
+def is_small(rows: DataFrame, at_most: int | None = None) -> bool:
+    """Whether the rows fit into `MAX_BROADCAST_BYTES`.
+
+    They are measured, unless they have a fixed width and the caller knows that there are `at_most` so many.
+    """
+    slots = SLOT_BYTES * (len(rows.columns) + 1)
+    varying = [size for field in rows.schema if (size := _varying_bytes(quoted(field.name), field.dataType))]
+    if at_most is not None and not varying:
+        return at_most * slots <= MAX_BROADCAST_BYTES
+    size = " + ".join([f"{slots}L", *varying])
+    return (rows.selectExpr(f"sum({size})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def salted_join(
@@ -39,30 +53,74 @@ def salted_join(
 ) -> DataFrame:
     """`facts.join(other, on, how)`, with the frequent keys of `facts` spread over many tasks.
 
-    A sample finds those keys. Their rows get a salt from `spread_by`, which should tell rows of a key apart, and
-    only their partners in `other` are copied, once per salt. The result does not depend on the sample. `how` is
-    an inner or a left kind of join, and the key columns have the same types on both sides.
+    A sample finds those keys, and the result does not depend on it. See `join_with_salts` for the arguments.
+    """
+    return join_with_salts(facts, other, on, spread_by, hot_keys(facts, on), how)
+
+
+def join_with_salts(
+    facts: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    salts: dict[int, int],
+    how: str = "inner",
+) -> DataFrame:
+    """`facts.join(other, on, how)`, given the `hot_keys` of `facts`.
+
+    Rows of those keys get a salt from `spread_by`, which should tell rows of a key apart, and only their partners
+    in `other` are copied, once per salt. `how` is an inner or a left kind of join, and the key columns have the
+    same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
-    key_hash = f"xxhash64({listed(on)})"
-    salts_of = _salts_per_hot_key(facts, key_hash)
-    if not salts_of:
+    if not salts:
         return facts.join(other, list(on), how)
-    salts = f"if({one_of(key_hash, salts_of)}, {switch(key_hash, salts_of)}, 1)"
-    salted = facts.selectExpr("*", f"int(pmod(xxhash64({listed(spread_by)}), {salts})) AS _salt")
-    copied = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    salted, copied = with_one_salt(facts, on, spread_by, salts), with_every_salt(other, on, salts)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_per_hot_key(facts: DataFrame, key_hash: str) -> dict[int, str]:
-    hottest = (
+def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The number of salts, by key hash, of every key that has more rows than a salt should hold.
+
+    A salt holds an equal share of all rows, so there are at most `SALTS_PER_TASK` such keys per shuffle partition.
+    """
+    shares = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    # The rollup's extra row, the only one with a null hash, is the size of the sample.
+    counts = dict(
         facts.sample(SAMPLE_SHARE, seed=0)
-        .groupBy(F.expr(f"{key_hash} AS key"))
-        .agg(F.expr(f"count(*) div {SAMPLED_ROWS_PER_SALT} AS salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"))
-        .take(MAX_SALTED_KEYS)
+        .selectExpr(f"xxhash64({listed(on)}) AS key")
+        .rollup("key")
+        .count()
+        .where(f"count > {LEAST_SAMPLED_ROWS_PER_SALT}")
+        .orderBy(F.desc("count"))
+        .take(shares + 1)
     )
-    most = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    return {row.key: str(min(row.salts, most)) for row in hottest}
+    rows_per_salt = max(counts.pop(None, 0) // shares, LEAST_SAMPLED_ROWS_PER_SALT)
+    return {key: -(-count // rows_per_salt) for key, count in counts.items() if count > rows_per_salt}
+
+
+def with_one_salt(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], salts: dict[int, int]) -> DataFrame:
+    """Add a column `_salt`, which for a key in `salts` is drawn by `spread_by` and otherwise is 0."""
+    return _with_salt(rows, on, salts, f"int(pmod(xxhash64({listed(spread_by)}), coalesce(_salts, 1)))")
+
+
+def with_every_salt(rows: DataFrame, on: Sequence[str], salts: dict[int, int]) -> DataFrame:
+    """Repeat each row for every `_salt` that `with_one_salt` can give to its key."""
+    return _with_salt(rows, on, salts, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+
+
+def _with_salt(rows: DataFrame, on: Sequence[str], salts: dict[int, int], salt: str) -> DataFrame:
+    hot = local_table(rows.sparkSession, salts.items(), "_hot_key bigint, _salts int")
+    marked = rows.join(F.broadcast(hot), F.expr(f"_hot_key = xxhash64({listed(on)})"), "left")
+    return marked.selectExpr(*map(quoted, rows.columns), f"{salt} AS _salt")
+
+
+def _varying_bytes(value: str, kind: DataType) -> str | None:
+    """SQL for about the bytes that a value takes beyond its slot in a row. None for a type of fixed width."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType | MapType | StructType):
+        # A number can be as short as two characters of JSON, and takes a slot in a row.
+        return f"coalesce(octet_length(to_json({value})), 0) * {SLOT_BYTES // 2}L"
+    return None

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.config.rows import ConfigError
+from ordermill.sources.filesystem import without_wildcards
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -19,6 +20,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: compressed, cheap to count, and readable column by column."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(folder))
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext

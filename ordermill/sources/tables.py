@@ -53,9 +53,9 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
-        """A table for work that is heavy per row, dealt out if its few file splits would leave most cores idle."""
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, *rows.columns[:2]) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+        """A table for work that is heavy per row."""
+        rows = self.read(name)
+        return over_all_cores(rows, *rows.columns[:2])
 
     @property
     def segments(self) -> DataFrame:
@@ -112,6 +112,12 @@ class Tables:
         return ConversionRules(**dict(zip(parts, values)))
 
 
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows of a scan, dealt out by `key` if its few file splits would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow spares it Python workers and tells Spark its size."""
     struct = StructType.fromDDL(schema)
