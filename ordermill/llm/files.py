@@ -1,0 +1,28 @@
+"""Files that Python tasks read and write, in a folder that all executors share."""
+
+import os
+from uuid import uuid4
+
+from pyarrow.fs import FileSystem, LocalFileSystem
+
+DRAFT_SUFFIX = ".open"
+
+
+def resolve(location: str) -> tuple[FileSystem, str]:
+    """The file system of a path or a URI such as `s3://` or `hdfs://`, and the path within it."""
+    scheme, colon, rest = location.partition(":/")
+    if not colon:
+        return LocalFileSystem(), os.path.abspath(location)
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.strip("/")
+    # Arrow knows Hadoop's `s3a` as `s3`.
+    return FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + colon + rest.rstrip("/"))
+
+
+def write_whole(location: str, content: bytes | memoryview) -> None:
+    """Write a file so that readers find all of it or nothing, even if two attempts of a task overlap."""
+    filesystem, path = resolve(location)
+    draft = f"{path}.{uuid4().hex}{DRAFT_SUFFIX}"
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    filesystem.move(draft, path)
