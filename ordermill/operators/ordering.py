@@ -1,90 +1,152 @@
 """Running sums and look-backs over ordered groups of any size.
 
 A plain window sends each group to one task, and here a group may be a run that holds a third of the data, or a
-delivery that holds all of it. So rows are first cut into slices of even size by range partitioning. The window
-runs within each slice, and a group that crosses into a slice gets what it gathered before from a carry table.
+delivery that holds all of it. So a sample of the keys fixes the bounds of slices of even size, and one shuffle gives
+each slice a task. The window runs within a slice, and a group that crosses a bound carries over what it has gathered.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.sql import listed, named, quoted
+from ordermill.functions.sql import array_of, listed, literal, named, quoted
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import checkpointed
 
+SAMPLED_KEYS_PER_SLICE = 100
+LEAST_ROWS_PER_SLICE = 1_000
+# `monotonically_increasing_id` counts a partition's rows in this many low bits, and has its number above them.
+ROW_BITS = 33
 
-def running_sums(rows: DataFrame, by: Sequence[str], order: Sequence[str], **sums: str) -> DataFrame:
-    """Add, per keyword, the sum of its expression over the group up to and including the row.
 
-    `seq="1"` numbers the rows from 1. `order` must be unique within a group; an empty `by` is one group of all.
-    """
-    return _scan(
-        rows,
-        by,
-        order,
-        sums,
-        last_row="CURRENT ROW",
-        gather=lambda value: f"sum({value})",
-        summarize=lambda value: f"sum({value})",
-        combine=lambda carried, local: f"coalesce({carried}, 0) + coalesce({local}, 0)",
-    )
+def running_sums(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], keys: DataFrame | None = None, **sums: str
+) -> DataFrame:
+    """`Sliced.running_sums` in one step. `seq="1"` numbers the rows from 1."""
+    return Sliced.cut(rows, by, order, keys).running_sums(**sums).result()
 
 
 def previous_values(rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
-    """Add, per keyword, the last non-null value of its expression among the group's earlier rows."""
-    return _scan(
-        rows,
-        by,
-        order,
-        values,
-        last_row="1 PRECEDING",
-        gather=lambda value: f"last({value}, true)",
-        summarize=lambda value: f"max_by({value}, if({value} IS NULL, NULL, struct({listed(order)})))",
-        combine=lambda carried, local: f"coalesce({local}, {carried})",
-    )
-
-
-def _scan(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, str],
-    last_row: str,
-    gather: Callable[[str], str],
-    summarize: Callable[[str], str],
-    combine: Callable[[str, str], str],
-) -> DataFrame:
-    """`gather` values over a window, `summarize` them per slice, and `combine` carry and window."""
-    group = list(by) or ["_whole"]
-    # Range bounds are sampled anew by every evaluation. The checkpoint pins one cut for both readers below.
-    ranged = rows.repartitionByRange(*by, *order)
-    sliced = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"))
-    # Each slice keeps a task of its own. Hashing them to tasks would give some several and others none.
-    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
-
-    # At most one group crosses into each slice, so there are fewer carries than slices.
-    group_slices = f"PARTITION BY {listed(group)} ORDER BY _slice"
-    earlier_slices = f"OVER ({group_slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carries = (
-        sliced.groupBy("_slice", *group)
-        .agg(*(F.expr(f"{summarize(value)} AS _in_{name}") for name, value in values.items()))
-        .selectExpr(
-            f"struct(_slice, {listed(group)}) AS _carried_to",
-            f"lag(_slice) OVER ({group_slices}) AS _carried_from",
-            *(f"{gather(f'_in_{name}')} {earlier_slices} AS _carried_{name}" for name in values),
+    """`Sliced.previous_values` in one step."""
+    return Sliced.cut(rows, by, order).previous_values(**values).result()
+
+
+def numbered_as_they_come(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 in the order in which their plan yields them, such as that of a sort. Nothing is shuffled."""
+    pinned = checkpointed(rows.selectExpr("*", "monotonically_increasing_id() AS _id"))
+    sizes = dict(pinned.groupBy(F.expr(f"shiftright(_id, {ROW_BITS})")).count().collect())
+    starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=1)
+    number = f"{array_of(starts)}[int(shiftright(_id, {ROW_BITS}))] + _id % {1 << ROW_BITS}"
+    return pinned.selectExpr(*map(quoted, rows.columns), f"{number} AS {name}")
+
+
+@dataclass(frozen=True)
+class Sliced:
+    """Rows with their `_slice`. Any number of scans over them share one shuffle."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    order: Sequence[str]
+    bounds: str
+    count: int
+    is_shuffled: bool = False
+
+    @classmethod
+    def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], keys: DataFrame | None = None) -> "Sliced":
+        """Slice the groups `by`, of which there is one if that is empty. `order` must be unique within a group.
+
+        `keys` is a table that is cheap to read and spread like the rows, with `by` and the first columns of `order`.
+        It decides only how even the slices are. Without it, the rows are checkpointed and sampled themselves.
+        """
+        if keys is None:
+            rows = keys = checkpointed(rows)
+        spark, total = rows.sparkSession, keys.count()
+        worthwhile = max(total // LEAST_ROWS_PER_SLICE, spark.sparkContext.defaultParallelism)
+        count = min(worthwhile, shuffle_partitions(spark))
+        key = f"struct({_tuple(by)} AS whose, {_tuple(list(takewhile(keys.columns.__contains__, order)))} AS place)"
+        sample = keys.sample(min(1.0, SAMPLED_KEYS_PER_SLICE * count / max(total, 1)), seed=0)
+        quantiles = f"filter(keys, (key, i) -> i > 0 AND bigint(i) * {count} % size(keys) < {count})"
+        ordered = sample.selectExpr(f"sort_array(collect_list({key})) AS keys")
+        (found,) = ordered.selectExpr(f"to_json({quantiles})").first()
+        bounds = f"sort_array(from_json({literal(found)}, {literal(ordered.schema[0].dataType.json())}))"
+        sliced = rows.selectExpr("*", f"{_bounds_up_to(bounds, count, '', key)} AS _slice")
+        return cls(sliced, by, order, bounds, count)
+
+    def running_sums(self, **sums: str) -> "Sliced":
+        """Add, per keyword, the sum of its expression over the group up to and including the row."""
+        return self._scan(
+            sums,
+            last_row="CURRENT ROW",
+            gather=lambda value: f"sum({value})",
+            summarize=lambda value: f"sum({value})",
+            combine=lambda carried, local: f"coalesce({carried}, 0) + coalesce({local}, 0)",
+        )
+
+    def previous_values(self, **values: str) -> "Sliced":
+        """Add, per keyword, the last non-null value of its expression among the group's earlier rows."""
+        return self._scan(
+            values,
+            last_row="1 PRECEDING",
+            gather=lambda value: f"last({value}, true)",
+            summarize=lambda value: f"max_by({value}, if({value} IS NULL, NULL, struct({listed(self.order)})))",
+            combine=lambda carried, local: f"coalesce({local}, {carried})",
+        )
+
+    def result(self) -> DataFrame:
+        return self.rows.drop("_slice")
+
+    def _scan(
+        self,
+        values: Mapping[str, str],
+        last_row: str,
+        gather: Callable[[str], str],
+        summarize: Callable[[str], str],
+        combine: Callable[[str, str], str],
+    ) -> "Sliced":
+        """`gather` values over a window, `summarize` them per slice, and `combine` carry and window."""
+        group = _tuple(self.by or [f"int(_slice div {self.count})"])
+        along_group = "OVER (PARTITION BY _group ORDER BY _slice)"
+        reach = f"coalesce(_next_slice, {_bounds_up_to(self.bounds, self.count, '.whose', '_group')})"
+        # Only the group of a slice's upper bound can go on behind it, so there are fewer carries than slices.
+        carries = (
+            self.rows.where(f"get({self.bounds}, _slice).whose = {group}" if self.by else "true")
+            .groupBy("_slice", F.expr(f"{group} AS _group"))
+            .agg(*(F.expr(f"{summarize(value)} AS _in_{name}") for name, value in values.items()))
+            .selectExpr(
+                "_slice",
+                "_group",
+                f"lead(_slice) {along_group} AS _next_slice",
+                *(f"{gather(f'_in_{name}')} {along_group} AS _carried_{name}" for name in values),
+            )
+            .selectExpr("*", f"explode(sequence(_slice + 1, greatest({reach}, _slice + 1))) AS _into")
+            .drop("_slice")
+        )
+
+        earlier_rows = (
+            f"OVER (PARTITION BY {listed(['_slice', *self.by])} ORDER BY {listed(self.order)} "
+            f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
         )
-        .where("_carried_from IS NOT NULL")
-    )
-
-    earlier_rows = (
-        f"OVER (PARTITION BY _slice, {listed(group)} ORDER BY {listed(order)} "
-        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
-    )
-    in_slice = {f"_local_{name}": f"{gather(value)} {earlier_rows}" for name, value in values.items()}
-    results = {name: combine(f"_carried_{name}", f"_local_{name}") for name in values}
-    return (
-        one_per_task.selectExpr("*", *named(in_slice))
-        .join(F.broadcast(carries), F.expr(f"_carried_to = struct(_slice, {listed(group)})"), "left")
-        .selectExpr(*map(quoted, rows.columns), *named(results))
-    )
+        in_slice = {f"_local_{name}": f"{gather(value)} {earlier_rows}" for name, value in values.items()}
+        results = {name: combine(f"_carried_{name}", f"_local_{name}") for name in values}
+        # Each slice keeps a task of its own. Hashing them to tasks would give some several and others none.
+        one_per_task = self.rows if self.is_shuffled else self.rows.repartitionById(max(self.count, 2), "_slice")
+        scanned = (
+            one_per_task.selectExpr("*", *named(in_slice))
+            .join(F.broadcast(carries), F.expr(f"struct(_into, _group) = struct(_slice, {group})"), "left")
+            .selectExpr(*map(quoted, self.rows.columns), *named(results))
+        )
+        return replace(self, rows=scanned, is_shuffled=True)
+
+
+def _tuple(columns: Sequence[str]) -> str:
+    """A struct that sorts like the columns. Without any it is a constant."""
+    return f"struct({listed(f'{name} AS c{place}' for place, name in enumerate(columns or ['0']))})"
+
+
+def _bounds_up_to(bounds: str, count: int, part: str, value: str) -> str:
+    """By binary search, the number of bounds whose `part` is at most the value."""
+    steps = array_of(1 << power for power in reversed(range(count.bit_length())))
+    return f"aggregate({steps}, 0, (low, step) -> if(get({bounds}, low + step - 1){part} <= {value}, low + step, low))"

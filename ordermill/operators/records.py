@@ -5,13 +5,15 @@ segments of the tags in question are picked into columns `seg_<tag>`. Of repeate
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.config.layout import OPENING_TAG, Field, Layout
 from ordermill.functions.fields import field_value, has_any, record_amount, segment_column, segment_text
-from ordermill.functions.sql import listed, literal, named, one_of, quoted
+from ordermill.functions.sql import listed, literal, named, one_of, quoted, switch
 from ordermill.operators.decoding import RECORD_KEY, split_lines
 from ordermill.sources.tables import local_table
 
@@ -34,6 +36,11 @@ def last_of(tag: str, value: str) -> str:
     return f"max_by({value}, seg_no) FILTER (WHERE tag = {literal(tag)})"
 
 
+def record_keys(segments: DataFrame) -> DataFrame:
+    """About one key per stored record, found without a shuffle."""
+    return segments.where(f"tag = '{OPENING_TAG}'").select(*RECORD_KEY)
+
+
 def per_record(segments: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """One row per stored record with the named aggregates of its segments. Segments without an FT are no record.
 
@@ -102,9 +109,22 @@ def with_fields(chains: DataFrame, layout: Layout, **columns: str) -> DataFrame:
 
 
 def stored_fields(segments: DataFrame, layout: Layout, **columns: str) -> DataFrame:
-    """The key of each stored record, and values as in `with_fields`. Only the tags they need are read."""
+    """The key of each stored record, and values as in `with_fields`. Only the fields they need are shuffled."""
     tags, _ = _resolve(layout, columns)
-    return with_fields(stored_chains(segments, tags), layout, **columns).drop(*CHAIN)
+    wanted = {*columns.values(), *(field.address for field in layout.amount_fields if AMOUNT in columns.values())}
+    # The wanted fields, moved together, form a narrower layout in which a cut segment still reads the same.
+    narrow, packed = [], {}
+    for segment in layout.segments:
+        fields = sorted((field for field in segment.fields if field.address in wanted), key=lambda field: field.start)
+        if segment.tag in wanted or any(a.start + a.width > b.start for a, b in pairwise(fields)):
+            packed[segment.tag] = "raw"
+        elif fields:
+            packed[segment.tag] = f"concat({literal(segment.tag)}, {listed(field_value(f, 'raw') for f in fields)})"
+            starts = accumulate((field.width for field in fields), initial=len(segment.tag))
+            segment = replace(segment, fields=tuple(replace(field, start=at) for field, at in zip(fields, starts)))
+        narrow.append(segment)
+    cut_down = segments.withColumn("raw", F.expr(switch("tag", packed, "''")))
+    return with_fields(stored_chains(cut_down, tags), replace(layout, segments=tuple(narrow)), **columns).drop(*CHAIN)
 
 
 def line_fields(lines: DataFrame, layout: Layout, **columns: str) -> DataFrame:

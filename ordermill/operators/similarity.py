@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.skew import salted_join
+from ordermill.sources.scratch import checkpointed
 
 
 def near_spellings(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
@@ -23,10 +24,10 @@ def near_spellings(texts: DataFrame, block: Sequence[str], max_edits: int) -> Da
         # The place behind the last character deletes nothing, and so keeps the longer forms.
         one_less = "transform(sequence(0, length(form)), at -> concat(left(form, at), substr(form, at + 2)))"
         shortened = f"array_distinct(flatten(transform({shortened}, form -> {one_less})))"
-    forms = contenders.selectExpr("*", f"explode({shortened}) AS shortened")
+    forms = checkpointed(contenders.selectExpr("*", f"explode({shortened}) AS shortened"))
+    one, other = (forms.withColumnRenamed("text", f"text_{side}") for side in "ab")
     return (
-        forms.withColumnRenamed("text", "text_a")
-        .join(forms.withColumnRenamed("text", "text_b"), [*block, "shortened"])
+        salted_join(one, other, [*block, "shortened"], ["text_a"])
         .where("text_a < text_b")
         .selectExpr(*block, "text_a", "text_b", "levenshtein(text_a, text_b) AS edits")
         .where(f"edits <= {max_edits}")

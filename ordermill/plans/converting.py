@@ -8,7 +8,7 @@ from ordermill.config.options import DEFAULT_SEED, DeliveryOptions, Step
 from ordermill.operators import carriers, conversion, mapping, masking
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.envelope import SENDER, header_line, trailer_line
-from ordermill.operators.records import AMOUNT, record_shapes, stored_chains, stored_fields
+from ordermill.operators.records import AMOUNT, record_keys, record_shapes, stored_chains, stored_fields
 from ordermill.reports import payments
 from ordermill.sources.scratch import checkpointed, scratch_folder
 from ordermill.sources.tables import Tables
@@ -64,7 +64,8 @@ def payment_start(spark: SparkSession, data_dir: str, base_month: date = PLAIN.b
 def sequence_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free number and a running total for every record, also as they appear in an order line."""
     tables = Tables(spark, data_dir)
-    return conversion.number_orders(stored_fields(tables.segments, tables.layout, amount=AMOUNT)).selectExpr(
+    records = stored_fields(tables.segments, tables.layout, amount=AMOUNT)
+    return conversion.number_orders(records, keys=record_keys(tables.segments)).selectExpr(
         *RECORD_KEY,
         "seq",
         "amount",
@@ -79,8 +80,8 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rules = tables.rules()
     records = conversion.stored_orders(tables.segments, rules)
-    orders = conversion.convert_orders(conversion.number_orders(records), rules, PLAIN)
-    return conversion.order_lines(orders, rules, RECORD_KEY)
+    numbered = conversion.number_orders(records, keys=record_keys(tables.segments))
+    return conversion.order_lines(conversion.convert_orders(numbered, rules, PLAIN), rules, RECORD_KEY)
 
 
 def delivery_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +125,11 @@ def rekey_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return masking.new_pension_numbers(tables.segments, tables.layout)
 
 
-def consistent_pension_masks(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Save a pseudonym for every pension, and give all records of a pension the same number, account and address."""
-    tables, key_table = Tables(spark, data_dir), scratch_folder(spark, "pseudonyms")
+def consistent_pension_masks(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """Save a pseudonym for every pension in `output`, and give all its records the same number, account and address."""
+    tables, key_table = Tables(spark, data_dir), output or scratch_folder(spark, "pseudonyms")
     mentions = checkpointed(masking.pension_mentions(tables.segments, tables.layout))
     pseudonyms = masking.pension_pseudonyms(mentions)
     pseudonyms.write.parquet(key_table)

@@ -16,7 +16,7 @@ from ordermill.functions.sql import listed, named, one_of
 from ordermill.functions.text import ascii_lower, is_blank
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.graphs import chain_origins, connected_components
-from ordermill.operators.ordering import previous_values, running_sums
+from ordermill.operators.ordering import Sliced, previous_values
 from ordermill.operators.records import (
     NAMED_PENSION,
     PENSION,
@@ -42,8 +42,8 @@ def account_history(segments: DataFrame, layout: Layout) -> DataFrame:
         .selectExpr(*RECORD_KEY, *pension, f"{calendar_date('datum')} AS ordered_on", f"{normal_iban('iban')} AS iban")
         .where("ordered_on IS NOT NULL")
     )
-    compared = previous_values(orders, pension, timeline, iban_before="iban")
-    numbered = running_sums(compared, pension, timeline, version_no="int(iban IS DISTINCT FROM iban_before)")
+    compared = Sliced.cut(orders, pension, timeline).previous_values(iban_before="iban")
+    numbered = compared.running_sums(version_no="int(iban IS DISTINCT FROM iban_before)").result()
     # The order that opens a version also closes the one before.
     roles = "explode(if(iban != iban_before, array(false, true), array(false))) AS closes"
     return (

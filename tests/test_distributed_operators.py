@@ -6,9 +6,9 @@ from random import Random
 
 import pytest
 
-from ordermill.operators import skew
+from ordermill.operators import ordering, skew
 from ordermill.operators.graphs import chain_origins, connected_components
-from ordermill.operators.ordering import previous_values, running_sums
+from ordermill.operators.ordering import Sliced, numbered_as_they_come, previous_values, running_sums
 from ordermill.operators.similarity import near_spellings
 from ordermill.session import scoped_settings
 from ordermill.sources.tables import local_table
@@ -24,13 +24,14 @@ def skewed_rows() -> list[tuple]:
     return list(zip(groups, range(len(groups)), values))
 
 
-@pytest.fixture(params=[skew.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+@pytest.fixture(params=[skew.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def either_join(request, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", request.param)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", request.param)
 
 
 @pytest.mark.parametrize(("slices", "by"), [(1, ["key"]), (23, ["key"]), (7, [])])
-def test_scans_do_not_depend_on_where_slices_are_cut(spark, skewed_rows, slices, by):
+def test_scans_do_not_depend_on_where_slices_are_cut(spark, skewed_rows, slices, by, monkeypatch):
+    monkeypatch.setattr(ordering, "LEAST_ROWS_PER_SLICE", 1)
     state, sums, previous = defaultdict(lambda: (0, 0, None)), [], []
     for key, place, value in skewed_rows:
         group = key if by else None
@@ -45,6 +46,39 @@ def test_scans_do_not_depend_on_where_slices_are_cut(spark, skewed_rows, slices,
         assert_same_rows(previous_values(rows, by, ["place"], before="value").collect(), previous)
 
 
+def test_carries_pass_through_slices_that_unfitting_keys_leave_empty(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "LEAST_ROWS_PER_SLICE", 1)
+    keys = spark.range(200).selectExpr("id div 100 AS key", "id % 100 AS place")
+    rows = keys.where("place IN (0, 1, 50, 99)").selectExpr("*", "explode(array(1, 2)) AS tie")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        sliced = Sliced.cut(rows, ["key"], ["place", "tie"], keys).previous_values(before="place")
+        scanned = sliced.running_sums(n="1", places="int(place IS DISTINCT FROM before)").result()
+        expected = [(key, n + 1, n // 2 + 1) for key in (0, 1) for n in range(8)]
+        assert tuples(scanned.select("key", "n", "places")) == expected
+        assert tuples(running_sums(rows, [], rows.columns, keys.limit(0), n="1").select("n")) == [*zip(range(1, 17))]
+
+
+def test_rows_are_numbered_in_the_order_of_their_sort(spark):
+    with scoped_settings(spark, KEEP_SMALL_PARTITIONS):
+        numbered = numbered_as_they_come(spark.range(50).orderBy("id", ascending=False), "n")
+    assert tuples(numbered) == [(n, 50 - n) for n in range(50)]
+    assert numbered_as_they_come(spark.range(0), "n").isEmpty()
+
+
+def test_broadcasts_are_bounded_by_bytes_and_not_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    assert skew.is_small(spark.range(500))
+    assert not skew.is_small(spark.range(3).selectExpr("repeat('x', 5000) AS path"), at_most=3)
+    assert not skew.is_small(spark.range(3).selectExpr("sequence(1, 2000) AS shape"))
+
+
+def test_every_key_that_would_overfill_a_task_is_salted(spark):
+    facts = spark.range(3_000_000).selectExpr("if(id % 2 = 0, id % 600, id) AS key")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 500}):
+        assert len(skew.hot_keys(facts, ["key"])) == 300
+    assert not skew.hot_keys(facts, ["key"])
+
+
 def test_numbering_one_large_group_uses_all_tasks_evenly(spark):
     with scoped_settings(spark, KEEP_SMALL_PARTITIONS):
         numbered = running_sums(spark.range(20_000), [], ["id"], seq="1")
