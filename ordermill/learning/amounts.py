@@ -16,7 +16,8 @@ from ordermill.operators.records import AMOUNT, stored_fields
 from ordermill.sources.scratch import checkpointed
 
 IMPLAUSIBLE_FACTOR = 3
-MAX_FACTORS = 1_000
+# The ridge penalty, as a share of one record's weight: enough to make the fit unique, too little to hide a rare trait.
+RIDGE = 0.01
 
 _INPUTS = {"egpt": "61.egpt", "leat": "61.leat", "zlzr": "61.zlzr", "datum": "FT.datum", "insurance": "65"}
 _TRAITS = {
@@ -32,7 +33,7 @@ def predict_amounts(segments: DataFrame, layout: Layout) -> DataFrame:
 
     A pension is its points times a factor each for benefit type, payment period, order month and insurance, which
     is linear in logarithms. The regression runs on the median of each combination of traits, so the very outliers
-    it is meant to find do not pull it. An unseen trait has the factor 1.
+    it is meant to find do not pull it. Every trait of the train rows gets its factor, and an unseen one has 1.
     """
     traits = listed(f"concat('{name}:', {value})" for name, value in _TRAITS.items())
     payments = checkpointed(
@@ -51,12 +52,13 @@ def predict_amounts(segments: DataFrame, layout: Layout) -> DataFrame:
         .groupBy("traits")
         .agg(F.expr("percentile_approx(ln(amount / points), 0.5) AS label"), F.expr("count(*) AS weight"))
     )
-    if medians.isEmpty():
+    combinations, records = medians.selectExpr("count(*)", "sum(weight)").first()
+    if not combinations:
         scored = payments.selectExpr("*", "0D AS prediction")
     else:
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_FACTORS),
-            LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, solver="normal"),
+            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=len(_TRAITS) * combinations),
+            LinearRegression(weightCol="weight", regParam=RIDGE / records, standardization=False, solver="l-bfgs"),
         ]
         scored = Pipeline(stages=stages).fit(medians).transform(payments)
     return scored.selectExpr(*RECORD_KEY, "row_role", "amount", "points * exp(prediction) AS predicted").selectExpr(

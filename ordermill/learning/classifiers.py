@@ -1,20 +1,18 @@
 """Predicting a missing label from text: salutations from first names, projects from case descriptions."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.config.layout import Layout
-from ordermill.functions.sql import array_of, listed, literal, one_of, quoted
+from ordermill.functions.sql import listed, literal, one_of, quoted
 from ordermill.functions.text import is_blank
 from ordermill.operators.cases import CASE_KEY, MARKER
 from ordermill.operators.records import PENSION, RECORD_ORDER, stored_fields
+from ordermill.operators.skew import lookup_join, salted_join
 from ordermill.sources.scratch import checkpointed
 
-# The size of a model: it knows the most frequent labels and tokens of the train rows.
-MAX_LABELS = 200
-MAX_TOKENS = 50_000
+# What is added to every count of a token under a label.
+SMOOTHING = 0.1
 
 SALUTATIONS = ("1", "2")
 LONGEST_SUFFIX = 4
@@ -26,21 +24,35 @@ IS_HELD_OUT = "substr(prnr, -1) IN ('0', '1')"
 def classify(rows: DataFrame, tokens: str, label: str, default: str | None = None) -> DataFrame:
     """Add `predicted`: the `label` that naive Bayes expects from the array expression `tokens`.
 
-    The model sees only rows whose `row_role` is `train`. Without any, every row gets the default.
+    The model sees only rows whose `row_role` is `train`. It is a table of counts by token and label, and rows are
+    scored by a join, so neither is limited in number. The labels that have seen one of a row's tokens compete for it,
+    and the lowest wins a tie. A row of unseen tokens gets the most frequent label, and without train rows the default.
     """
-    # The constant token keeps the vocabulary from being empty, and barely shifts the priors.
-    tokenized = checkpointed(rows.selectExpr("*", f"array_append({tokens}, '') AS tokens"))
-    train = tokenized.where("row_role = 'train'")
-    labels = [row[0] for row in train.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)]
-    kept = [quoted(name) for name in rows.columns]
-    if len(labels) < 2:
-        return tokenized.selectExpr(*kept, f"string({literal(labels[0] if labels else default)}) AS predicted")
+    bagged = rows.selectExpr("*", f"sort_array({tokens}) AS tokens")
+    tokenized = checkpointed(bagged.selectExpr("*", "unhex(sha2(to_json(tokens), 256)) AS bag"))
+    train = tokenized.where("row_role = 'train'").selectExpr(f"{label} AS label", "tokens")
+    counts = checkpointed(train.selectExpr("label", "explode(tokens) AS token").groupBy("token", "label").count())
+    labels = checkpointed(train.groupBy("label").agg(F.expr("count(*) AS rows"), F.expr("sum(size(tokens)) AS total")))
+    vocabulary, commonest = counts.select("token").distinct().count(), labels.orderBy(F.desc("rows"), "label").first()
 
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS).fit(train)
-    examples = train.selectExpr("tokens", f"array_position({array_of(labels)}, {label}) - 1 AS label")
-    model = NaiveBayes().fit(vectorizer.transform(examples.where("label >= 0")))
-    scored = model.transform(vectorizer.transform(tokenized))
-    return scored.selectExpr(*kept, f"{array_of(labels)}[int(prediction)] AS predicted")
+    # A token that a label has not seen adds the same term whatever it is, so only the others need to be summed.
+    occurrences = tokenized.select("bag", "tokens").distinct().selectExpr("bag", "explode(tokens) AS token")
+    lowest_label = counts.groupBy("token").agg(F.expr("min(label) AS label"), F.lit(1).alias("known"))
+    evidence = (
+        salted_join(occurrences, counts.join(lowest_label, ["token", "label"], "left"), ["token"], ["bag"])
+        .groupBy("bag", "label")
+        .agg(F.expr(f"sum(bigint(1e9 * log1p(count / {SMOOTHING}D))) / 1e9 AS evidence"), F.expr("sum(known) AS known"))
+    )
+    score = f"ln(rows) + evidence - sum(known) OVER (PARTITION BY bag) * ln(total / {SMOOTHING}D + {vocabulary})"
+    best = (
+        lookup_join(evidence, labels, ["label"], ["bag"])
+        .selectExpr("bag", "label", f"{score} AS score")
+        .groupBy("bag")
+        .agg(F.expr("min(struct(-score, label)).label AS best"))
+    )
+    predicted = f"coalesce(best, {literal(commonest.label if commonest else default)}) AS predicted"
+    kept = [quoted(name) for name in rows.columns]
+    return salted_join(tokenized.drop("tokens"), best, ["bag"], kept, "left").selectExpr(*kept, predicted)
 
 
 def predict_salutations(segments: DataFrame, layout: Layout) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,6 @@ from ordermill.config.layout import TAG_FIELD, Field, Layout, Segment
 from ordermill.config.rows import config_rows
 from ordermill.functions.fields import field_value
 from ordermill.functions.sql import listed, literal, switch
-from ordermill.functions.text import matches
 from ordermill.operators.decoding import RECORD_KEY, UNKNOWN_TAG, rejected_lines, segment_pattern, split_lines
 from ordermill.sources.scratch import checkpointed
 
@@ -88,14 +88,16 @@ def _vote_on_widths(stalled: DataFrame, layout: Layout) -> dict[str, tuple[int,
 
     Chance readings scatter, while the true width gets nearly all votes. Later segment ends may tie with it.
     """
-    reads_on = matches("substr(remainder, width + 1)", f"{segment_pattern(layout, whole=True)}*+")
+    at_each_offset = literal(f"(?s)(?=({segment_pattern(layout, whole=True)})?).")
+    steps = F.expr(f"transform(regexp_extract_all(remainder, {at_each_offset}), segment -> length(segment))")
+    widths = F.arrow_udf(_offsets_that_read_on, "array<int>")(steps)
     elected = (
         stalled.select("tag", "remainder")
         .distinct()
-        .selectExpr("*", "explode(sequence(length(tag), length(remainder))) AS width")
-        .where(reads_on)
+        .select("tag", F.posexplode(widths).alias("from_end", "width"))
+        .where("width >= length(tag)")
         .groupBy("tag", "width")
-        .agg(F.expr("count(*) AS votes"), F.expr("count_if(width = length(remainder)) AS texts"))
+        .agg(F.expr("count(*) AS votes"), F.expr("count_if(from_end = 0) AS texts"))
         .groupBy("tag")
         .agg(
             F.expr("min_by(width, struct(-votes, width)) AS width"),
@@ -107,6 +109,21 @@ def _vote_on_widths(stalled: DataFrame, layout: Layout) -> dict[str, tuple[int,
     return {row.tag: (row.width, row.support) for row in config_rows(elected, "the list of inferred tags")}
 
 
+def _offsets_that_read_on(step_lists: pa.Array) -> pa.Array:
+    """Given the width of the whole segment at each offset of a text, or 0, the offsets that lead to its end.
+
+    One pass from right to left finds them all, the end itself first.
+    """
+    found = []
+    for steps in step_lists.to_pylist():
+        offsets = {len(steps)}
+        for offset in reversed(range(len(steps))):
+            if offset + steps[offset] in offsets:
+                offsets.add(offset)
+        found.append(sorted(offsets, reverse=True))
+    return pa.array(found, pa.list_(pa.int32()))
+
+
 def _find_fields(stalled: DataFrame, widths: dict[str, int]) -> dict[str, tuple[Field, ...]]:
     """Cut each tag's segments where the characters turn from digits to text or back, or where text starts anew."""
     width = switch("tag", {tag: str(width) for tag, width in widths.items()})

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ordermill.learning import amounts, classifiers, shapes, unknown_segments
+from ordermill.learning import amounts, classifiers, shapes, synthesis, unknown_segments
 from ordermill.operators.decoding import decode_segments
 from ordermill.plans import analysing
 from ordermill.reports.store_quality import field_violations
@@ -65,6 +65,20 @@ def test_a_classifier_learns_from_train_rows_only(spark):
     assert predictions(*misleading) == [None] * 5
 
 
+def test_a_classifier_knows_every_label_and_word_however_rare(spark):
+    train = spark.range(60_000).selectExpr("concat('w', id) AS word", "string(id % 400) AS name", "'train' AS row_role")
+    rows = train.union(train.selectExpr("word", "name", "'test'"))
+    assert classifiers.classify(rows, "array(word)", "name").where("predicted = name").count() == 120_000
+
+
+def test_every_trait_gets_its_factor_however_rare(table, layout):
+    months = [f"{year}{month:02d}15" for year in range(1900, 2020) for month in range(1, 13)]
+    cents = [1_000 + 500 * (number % 7) for number in range(len(months))]
+    lines = [line(payment(amount, egpt="0001000"), prnr=2, datum=month) for month, amount in zip(months, cents)]
+    predictions = tuples(amounts.predict_amounts(table("segments", stored(lines)), layout).select("ds_id", "predicted"))
+    assert [predicted for _, predicted in predictions] == pytest.approx(cents, rel=0.03)
+
+
 def test_amounts_of_held_out_records(spark, samples):
     result = analysing.predict_payment_amount(spark, samples).toPandas()
     held_out = result[result.row_role == "test"]
@@ -124,6 +138,19 @@ def test_made_up_segments_are_inferred_and_what_follows_is_recovered(table, layo
     assert list(recovered.values()) == texts
 
 
+def test_very_long_lines_vote_like_short_ones(table, layout):
+    texts = [line(f"Q1{number:05d}", *[payment(number)] * 15_000) for number in (1, 2)]
+    lines = table("record_lines", [(1, ds_id, text, None) for ds_id, text in enumerate(texts)])
+    stalled = unknown_segments.stalled_lines(lines, layout)
+    assert [proposal.segment.width for proposal in unknown_segments.infer_segments(stalled, layout)] == [7]
+
+
+def test_synthetic_values_grow_in_number_with_the_store(table, rules):
+    segments = table("segments", stored([line(payment(1_000_000 + 997 * n), prnr=n) for n in range(6_000)]))
+    lines = synthesis.generate_lines(synthesis.learn_model(segments, rules, seed=1), rules.layout, seed=1).collect()
+    assert len(lines) == 6_000 and len({value_of(dict(read_line(text)[0]), "61.zlbt") for _, text in lines}) > 3_500
+
+
 def test_the_unknown_tags_of_the_samples_get_one_width_each(spark, samples):
     proposals = analysing.infer_unknown_segments(spark, samples).where("inferred_width IS NOT NULL")
     widths = dict(tuples(proposals.select("tag", "inferred_width").distinct()))
@@ -161,6 +188,24 @@ class TestSyntheticRecords:
             stored_amount = typical_amount(sample_records.values(), period)
             assert typical_amount(records, period) == pytest.approx(stored_amount, rel=0.2)
 
+    def test_salutations_follow_first_names_and_postcodes_stay_with_their_towns(self, records, sample_records):
+        def pairs_of(some, one: str, other: str) -> Counter:
+            return Counter((value_of(record, one), value_of(record, other)) for record in some if one[:2] in record)
+
+        names = pairs_of(records, "11.vorname", "11.anrede")
+        usual = {first_name: count for (first_name, _), count in reversed(names.most_common())}
+        assert sum(usual.values()) >= 0.9 * names.total()
+        assert len(pairs_of(records, "13.plz", "13.ort")) <= len(pairs_of(sample_records.values(), "13.plz", "13.ort"))
+
+    def test_pensions_recur_as_often_as_stored_ones_and_keep_their_person(self, records, sample_records):
+        def orders_per_pension(some) -> Counter:
+            return Counter(Counter(record["FT"][3:20] for record in some).values())
+
+        stored_counts = orders_per_pension(sample_records.values())
+        assert (stored_counts - orders_per_pension(records)).total() <= 0.01 * stored_counts.total()
+        people = {(record["FT"][3:20], record["11"]) for record in records if "11" in record}
+        assert len(people) == len(dict(people))
+
     def test_they_belong_to_nobody(self, records, sample_records, rules):
         def values_of(some, *addresses: str) -> set[tuple]:
             found = {tuple(value_of(record, address).strip() for address in addresses) for record in some}
@@ -174,5 +219,4 @@ class TestSyntheticRecords:
     def test_their_notes_name_other_synthetic_pensions(self, records):
         pensions = {record["FT"][3:20] for record in records}
         named = [(record["91"][16:33], record["FT"][3:20]) for record in records if "91" in record]
-        assert len(pensions) == len(records)
         assert sum(key in pensions and key != own for key, own in named) >= 0.99 * len(named)
