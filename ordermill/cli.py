@@ -1,22 +1,27 @@
 """Load record files into a store, convert them into test deliveries, and look after the store."""
 
 import argparse
+import inspect
+import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.config.options import REGULAR_PAYMENTS, DeliveryOptions, Selection, Step
+from ordermill.config.options import REGULAR_PAYMENTS, DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.config.rows import ConfigError
 from ordermill.functions.sql import one_of
-from ordermill.jobs import bulk_export, export, loading, maintenance
+from ordermill.jobs import bulk_export, export, loading, maintenance, saved_views
 from ordermill.operators import views
 from ordermill.plans.catalogue import all_queries
 from ordermill.session import build_session
 from ordermill.sources.inbox import open_inbox
-from ordermill.sources.store import TABLES, Store
+from ordermill.sources.store import LAYOUT, TABLES, Store
 from ordermill.sources.tables import SCHEMAS, Tables
-from ordermill.streaming.intake import FileLoader, arriving_files
+from ordermill.sources.text_files import CSV_OPTIONS
+
+# The exit code of a delete whose rows are out of the store but still on the disk.
+ROWS_REMAIN = 3
 
 _DEFAULTS = DeliveryOptions()
 _STEPS = {step.name.lower().replace("_", "-"): step for step in Step}
@@ -40,10 +45,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep loading the files that arrive in a folder."""
-    store = Store(spark, args.store)
-    job = FileLoader(f"{store.location}/_watch", store, Tables(spark, args.config).layout)
-    for query in job.start(arriving_files(spark, args.inbox)):
-        query.awaitTermination()
+    store, layout = Store(spark, args.store), Tables(spark, args.config).layout
+    for count in filter(None, loading.watch_folder(store, args.inbox, layout, args.pause)):
+        print(f"{count} new runs", flush=True)
+
+
+def _save_views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the views of a Parquet table of definitions with the store, and list those that are refused."""
+    definitions = spark.read.schema(SCHEMAS["view_definitions"]).parquet(args.definitions)
+    refused = saved_views.save_views(Store(spark, args.store), definitions, Tables(spark, args.config).layout)
+    for view_no, name, reason in refused.collect():
+        print(f"view {view_no}, {name}, is refused: {reason}")
 
 
 def _import_cases(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,12 +65,21 @@ def _import_cases(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export selected stored records as a test delivery."""
+    keys = spark.read.parquet(args.keys) if args.keys else None
+    where = args.where or ("true" if args.keys else REGULAR_PAYMENTS.where)
+    where = f"{one_of('run_id', args.runs)} AND ({where})" if args.runs else where
+    _export(spark, args, Selection(where, not args.last_segment_only, args.limit, args.tags and tuple(args.tags), keys))
+
+
+def _convert_select(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the result of a SELECT on the saved views as a test delivery."""
+    _export(spark, args, ViewQuery(args.sql))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace, selection: Selection | ViewQuery) -> None:
     store, rules = Store(spark, args.store), Tables(spark, args.config).rules("carriers", "codes", "addresses")
-    where = f"{one_of('run_id', args.runs)} AND ({args.where})" if args.runs else args.where
-    selection = Selection(where, not args.last_segment_only, args.limit, args.tags and tuple(args.tags))
-    request = export.Export(args.name, selection, _options(args))
-    export_id = export.export_delivery(store, rules, request, store.segments(args.runs))
-    print(f"export {export_id}: {store.delivery_folder(export_id)}")
+    request = export.Export(args.path, selection, _options(args), single_file=args.single_file)
+    print(f"export {export.export_delivery(store, rules, request, store.segments(args.runs))}: {args.path}")
 
 
 def _convert_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,8 +94,11 @@ def _export_sources(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _select(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SELECT on the segment tables and on business views."""
-    segments, layout = Store(spark, args.store).segments(args.runs), Tables(spark, args.config).layout
+    """Run a SELECT on the segment tables, the saved views and views given here."""
+    store, layout = Store(spark, args.store), Tables(spark, args.config).layout
+    segments = store.segments(args.runs)
+    if store.shards(LAYOUT):
+        saved_views.open_views(store, segments, only_in=args.sql)
     views.register_segment_tables(segments, layout)
     views.register_views(segments, layout, {name: tags for name, *tags in args.view})
     _deliver(spark.sql(args.sql) if args.all_columns else views.query_views(spark, args.sql, layout), args)
@@ -86,15 +110,21 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _delete_runs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete runs from the store, and list the folders that are obsolete now."""
-    maintenance.delete_runs(Store(spark, args.store), maintenance.ALL if args.all else args.ids)
-    _obsolete(spark, args)
+    """Delete runs from the store."""
+    _report_remains(maintenance.delete_runs(Store(spark, args.store), maintenance.ALL if args.all else args.ids))
 
 
 def _delete_entries(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete entries from the crosswalk, and list the folders that are obsolete now."""
-    maintenance.delete_crosswalk_entries(Store(spark, args.store), maintenance.ALL if args.all else args.ids)
-    _obsolete(spark, args)
+    """Delete entries from the crosswalk."""
+    entry_ids = maintenance.ALL if args.all else args.ids
+    _report_remains(maintenance.delete_crosswalk_entries(Store(spark, args.store), entry_ids))
+
+
+def _report_remains(folders: list[str]) -> None:
+    if folders:
+        print("The deleted rows are out of the store, but remain on disk until you remove:", file=sys.stderr)
+        print(*folders, sep="\n")
+        sys.exit(ROWS_REMAIN)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,14 +143,17 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    _deliver(all_queries()[args.name](spark, args.tables), args)
+    query = all_queries()[args.name]
+    if args.files and "output" not in inspect.signature(query).parameters:
+        raise ConfigError(f"{args.name} writes no files of its own")
+    _deliver(query(spark, args.tables, **({"output": args.files} if args.files else {})), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.output:
         result.show(truncate=False)
     elif args.csv:
-        result.write.csv(args.output, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        result.write.options(**CSV_OPTIONS).csv(args.output)
     else:
         result.write.parquet(args.output)
 
@@ -175,11 +208,17 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, inbox, store, config)
     load.add_argument("--strict", action="store_true", help="fail on an unknown tag")
-    command("watch", _watch, inbox, store, config)
+    watch = command("watch", _watch, inbox, store, config)
+    watch.add_argument("--pause", type=float, default=60, metavar="SECONDS", help="time between looks at the folder")
+    command("save-views", _save_views, store, config).add_argument("definitions")
     command("import-cases", _import_cases, store).add_argument("sheets")
-    convert = command("convert", _convert, store, config, runs, delivery)
-    convert.add_argument("name", help="the name that the delivery goes by in the log and the crosswalk")
-    convert.add_argument("--where", default=REGULAR_PAYMENTS.where, help="SQL condition (default: %(default)s)")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("path", help="where to write the delivery; review table and case report go beside it")
+    target.add_argument("--single-file", action="store_true", help="join the delivery's parts into one file")
+    command("convert-select", _convert_select, target, store, config, runs, delivery).add_argument("sql")
+    convert = command("convert", _convert, target, store, config, runs, delivery)
+    convert.add_argument("--where", help=f"SQL condition (default without --keys: {REGULAR_PAYMENTS.where})")
+    convert.add_argument("--keys", help="Parquet table with the run_id and ds_id of the records to deliver")
     convert.add_argument("--limit", type=int, help="deliver only the first orders")
     convert.add_argument("--tags", nargs="+", help="convert only FT and these segments")
     convert.add_argument("--last-segment-only", action="store_true", help="do not let repeated segments multiply")
@@ -199,4 +238,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, result)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("tables", help="folder with the input tables")
+    query.add_argument("--files", help="folder for what the query writes, such as a delivery or a quarantine")
     return parser

@@ -140,6 +140,14 @@ class Layout:
             segments.append(Segment(tag, rows[0].segment_name, fields, min_count, max_count))
         return cls(tuple(segments))
 
+    def table_rows(self) -> list[tuple]:
+        """The rows from which `from_table` builds this layout."""
+        return [
+            (s.tag, s.name, number, field.name, field.start, field.width, field.type, s.min_count, s.max_count)
+            for s in self.segments
+            for number, field in enumerate(s.fields, start=1)
+        ]
+
     @cached_property
     def tags(self) -> tuple[str, ...]:
         return tuple(segment.tag for segment in self.segments)

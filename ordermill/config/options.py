@@ -5,6 +5,8 @@ from datetime import date
 from enum import Flag, auto
 from functools import cached_property
 
+from pyspark.sql import DataFrame
+
 from ordermill.config.layout import Layout
 from ordermill.config.lookups import AddressPool, CarrierRegistry, CodeTables
 from ordermill.config.mapping import FieldMapping, FieldRule
@@ -71,17 +73,30 @@ class Selection:
     `sa_<tag>_seg_no`, and the fields of FT under their bare names. With `multiply`, each combination of a record's
     repeated segments is an order of its own; otherwise the last segment of each tag counts. `limit` keeps the
     first orders only, for a trial delivery. `tags` converts only FT and these segments, as a view of them would.
+    `keys` is a table of any size with `run_id` and `ds_id`, to which the selection is confined; repeats count once.
     """
 
     where: str = "true"
     multiply: bool = True
     limit: int | None = None
     tags: tuple[str, ...] | None = None
+    keys: DataFrame | None = None
 
     def __str__(self) -> str:
         limit = "" if self.limit is None else f" LIMIT {self.limit}"
         tags = "" if self.tags is None else f" -- segments {', '.join(self.tags)}"
-        return self.where + limit + tags
+        keys = "" if self.keys is None else " -- among a table of keys"
+        return self.where + limit + tags + keys
+
+
+@dataclass(frozen=True)
+class ViewQuery:
+    """A SELECT on the store's saved views, each row of which becomes an order, with its values and in its order."""
+
+    text: str
+
+    def __str__(self) -> str:
+        return self.text
 
 
 # The standard selection: transaction type 21 without a single payment, back payment or withholding.

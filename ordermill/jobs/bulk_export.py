@@ -18,9 +18,10 @@ from ordermill.operators.conversion import (
 from ordermill.operators.decoding import RECORD_KEY, rejected_lines, split_lines
 from ordermill.operators.envelope import SENDER, enclosed
 from ordermill.operators.ordering import running_sums
-from ordermill.operators.records import CHAIN, record_texts
+from ordermill.operators.records import CHAIN, record_keys, record_texts
 from ordermill.session import concurrently
-from ordermill.sources.inbox import Inbox
+from ordermill.sources.inbox import FILE_COLUMNS, Inbox
+from ordermill.sources.scratch import checkpointed
 from ordermill.sources.text_files import write_text_files
 
 # A generated pension number holds three digits of the sequence number, so this many orders cannot repeat one.
@@ -36,17 +37,18 @@ def convert_files(inbox: Inbox, rules: ConversionRules, options: DeliveryOptions
     Deliveries go to `deliveries/file_id=<id>`, faulty lines to `rejects` and the list of inputs to `files`.
     """
     options = replace(options, steps=options.steps & DIRECT_STEPS)
-    lines = inbox.lines(inbox.files).select("file_id", "ds_id", "line")
+    lines = checkpointed(inbox.lines(inbox.files.drop("file_path", "arrived_at")))
     chains = split_lines(lines, rules.layout).selectExpr("file_id", "file_id AS run_id", "ds_id", *CHAIN)
     numbered = number_orders(with_panr_and_amount(chains, rules.layout), ["file_id"], ["ds_id"])
     orders = order_lines(convert_orders(numbered, rules, options, keep=["file_id"]), rules, ["file_id", "seq"])
     senders = with_carrier(delivery_summaries(numbered, ["file_id"]), rules.carriers, SENDER, "dominant_panr")
     deliveries = enclosed(orders, senders, ["file_id"], options)
+    (longest,) = lines.selectExpr("coalesce(max(ds_id), 0)").first()
     concurrently(
         lines.sparkSession,
-        lambda: write_text_files(deliveries, f"{folder}/deliveries", ["file_id"], _highest_line_no(lines) + 1),
+        lambda: write_text_files(deliveries, f"{folder}/deliveries", ["file_id"], longest + 1),
         lambda: rejected_lines(lines, rules.layout).write.parquet(f"{folder}/rejects"),
-        lambda: inbox.files.write.parquet(f"{folder}/files"),
+        lambda: inbox.files.select(*FILE_COLUMNS).write.parquet(f"{folder}/files"),
     )
 
 
@@ -81,9 +83,8 @@ def split_by_carrier(
 def export_source_files(segments: DataFrame, folder: str) -> None:
     """Write each stored run back in the source format, under `run_id=<id>`."""
     line = f"regexp_replace(text, {literal(r'[\r\n]')}, ' ')"
-    lines = record_texts(segments).selectExpr("run_id", "ds_id AS line_no", f"{line} AS line")
-    write_text_files(lines, folder, ["run_id"], _highest_line_no(segments))
-
-
-def _highest_line_no(rows: DataFrame) -> int:
-    return rows.selectExpr("coalesce(max(ds_id), 0)").first()[0]
+    keys = record_keys(segments)
+    numbered = running_sums(record_texts(segments), ["run_id"], ["ds_id"], keys, place="1")
+    (longest,) = keys.groupBy("run_id").count().selectExpr("coalesce(max(count), 0)").first()
+    lines = numbered.selectExpr("run_id", "place - 1 AS line_no", f"{line} AS line")
+    write_text_files(lines, folder, ["run_id"], longest)

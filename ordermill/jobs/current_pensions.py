@@ -7,6 +7,7 @@ from ordermill.functions.dates import calendar_date
 from ordermill.functions.sql import listed
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.records import AMOUNT, PENSION
+from ordermill.operators.skew import lookup_join
 from ordermill.session import concurrently
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.warehouse import Table, Warehouse
@@ -14,12 +15,11 @@ from ordermill.sources.warehouse import Table, Warehouse
 # What the table needs to know of a record; see `stored_fields` and `line_fields`.
 ORDER_FIELDS = {**PENSION, "voat": "FT.voat", "datum": "FT.datum", "amount": AMOUNT}
 
-SHARD_COUNT = 16
+MERGES_PER_COMPACTION = 30
 PENSIONS = Table(
     "current_pensions",
     "panr string, prnr string, run_id bigint, ds_id bigint, voat string, order_date date, amount bigint, "
     "outcome string",
-    shard=f"pmod(xxhash64(panr, prnr), {SHARD_COUNT})",
     sort_by=("panr", "prnr"),
 )
 UNDATED = Table("undated_orders", "run_id bigint, ds_id bigint, panr string, prnr string, datum string")
@@ -31,11 +31,20 @@ _ORDER = f"struct(order_date, {listed(RECORD_KEY)}, voat, amount)"
 class CurrentPensions(Warehouse):
     """The table at a location. `outcome` says how a row relates to the last rebuild: kept, updated or inserted.
 
-    Orders without a real date take no part and are set aside in a second table.
+    A merge appends only the rows that it changes, and readers take each pension's newest. Every so many merges, the
+    outdated rows are dropped. Orders without a real date take no part and are set aside in a second table.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, merges_per_compaction: int = MERGES_PER_COMPACTION):
         super().__init__(spark, location, [PENSIONS, UNDATED])
+        self._merges_per_compaction = merges_per_compaction
+
+    def current(self) -> DataFrame:
+        """One row per pension."""
+        rows = self.read(PENSIONS)
+        if self.batch_count(PENSIONS) <= 1:
+            return rows
+        return _held(rows).select("*", "held.*").select(*PENSIONS.columns)
 
     def rebuild(self, orders: DataFrame) -> None:
         """Start afresh from the given orders."""
@@ -51,24 +60,25 @@ class CurrentPensions(Warehouse):
     def merge(self, orders: DataFrame) -> None:
         """Merge orders in. Only a strictly newer one replaces a row, so order and repetition do not matter."""
         dated = _dated(orders)
-        shards = PENSIONS.shards_of(dated)
-        held = self.read(PENSIONS, shards).selectExpr(*PENSION, f"{_ORDER} AS held", "outcome")
-        merged = (
-            held.join(_newest(dated), list(PENSION), "full")
-            .selectExpr(
-                *PENSION,
-                "greatest(held, newest) AS winner",
-                """CASE WHEN held IS NULL THEN 'inserted'
-                    WHEN newest > held AND outcome = 'kept' THEN 'updated'
-                    ELSE outcome END AS outcome""",
-            )
-            .selectExpr(*PENSION, "winner.*", "outcome")
+        landed = checkpointed(_newest(dated))
+        touched = lookup_join(self.read(PENSIONS), landed.select(*PENSION), list(PENSION), [], "left_semi")
+        outcome = "CASE WHEN held IS NULL THEN 'inserted' WHEN outcome = 'kept' THEN 'updated' ELSE outcome END"
+        changed = (
+            landed.join(_held(touched), list(PENSION), "left")
+            .where("held IS NULL OR newest > held")
+            .selectExpr(*PENSION, "newest.*", f"{outcome} AS outcome")
         )
         undated = dated.where("order_date IS NULL").join(self.read(UNDATED), list(RECORD_KEY), "left_anti")
         with self.transaction() as change:
-            concurrently(
-                self.spark, lambda: change.replace(PENSIONS, merged, shards), lambda: change.append(UNDATED, undated)
-            )
+            concurrently(self.spark, lambda: change.append(PENSIONS, changed), lambda: change.append(UNDATED, undated))
+        if self.batch_count(PENSIONS) > self._merges_per_compaction:
+            with self.transaction() as change:
+                change.replace(PENSIONS, self.current())
+            self.compact(UNDATED)
+
+
+def _held(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PENSION).agg(F.expr(f"max({_ORDER}) AS held"), F.expr(f"max_by(outcome, {_ORDER}) AS outcome"))
 
 
 def _dated(orders: DataFrame) -> DataFrame:

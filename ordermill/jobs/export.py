@@ -1,31 +1,42 @@
-"""Exporting a selection of stored records as a test delivery, with everything that belongs to it."""
+"""Exporting selected records as a test delivery, with everything that belongs to it.
 
+For a delivery `out/name.txt`, the folder `out` also gets the review table `name_testdaten.csv`, the case report
+`name_testfallbeschreibungen.csv`, and `name_export.json`, which says what request they answer.
+"""
+
+import json
 from collections.abc import Sequence
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count
+from hashlib import sha256
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 
-from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
+from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.config.rows import ConfigError
-from ordermill.functions.fields import has_any
 from ordermill.functions.sql import literal, quoted
+from ordermill.jobs.saved_views import open_views
 from ordermill.operators.carriers import delivery_summaries
-from ordermill.operators.cases import case_report
-from ordermill.operators.conversion import convert_orders, order_lines, select_orders
-from ordermill.operators.decoding import RECORD_KEY
+from ordermill.operators.cases import CASE_CELLS, CASE_KEY, case_report
+from ordermill.operators.conversion import (
+    DELIVERY_ORDER,
+    convert_orders,
+    number_orders,
+    order_lines,
+    result_records,
+    selected_records,
+    with_delivery_facts,
+)
 from ordermill.operators.envelope import enclosed
 from ordermill.operators.mapping import target_value
 from ordermill.session import concurrently
-from ordermill.sources.filesystem import own_name
+from ordermill.sources.filesystem import Folder, own_name
+from ordermill.sources.scratch import checkpointed
 from ordermill.sources.store import (
     CASE_REPORTS,
-    CONVERTED_ORDERS,
     CROSSWALK,
-    DELIVERIES,
     EXPORTS,
     HIGHEST_ENTRY_ID,
     HIGHEST_EXPORT_ID,
@@ -33,11 +44,12 @@ from ordermill.sources.store import (
     Store,
 )
 from ordermill.sources.tables import local_table
-from ordermill.sources.text_files import write_text_files
+from ordermill.sources.text_files import join_parts, write_csv, write_text_files
 from ordermill.sources.warehouse import Transaction
 
-# The columns that tie a row of the wide table to its place in the delivery and to its source.
-TRACE_COLUMNS = ("seq", *RECORD_KEY, "panr_old", "prnr_old")
+# What follows a delivery's stem in the names of the files beside it.
+REVIEW_TABLE, CASE_REPORT, RECEIPT = "_testdaten.csv", "_testfallbeschreibungen.csv", "_export.json"
+REPORT_COLUMNS = ("new_key", "voat", "voat_listed", *CASE_KEY, *CASE_CELLS)
 
 
 class EmptySelectionError(ValueError):
@@ -46,54 +58,61 @@ class EmptySelectionError(ValueError):
 
 @dataclass(frozen=True)
 class Export:
-    """A delivery to make. `file_path` is the name it goes by; without an `export_id` it gets the next one."""
+    """A delivery to write at `file_path`, as a folder of parts or as a `single_file`.
+
+    Without an `export_id` it gets the next one.
+    """
 
     file_path: str
-    selection: Selection
+    selection: Selection | ViewQuery
     options: DeliveryOptions = DeliveryOptions()
     export_id: int | None = None
-    wide_table: bool = True
+    review_table: bool = True
+    single_file: bool = False
 
     @property
     def file_stem(self) -> str:
         return PurePosixPath(self.file_path).stem
 
+    def beside(self, ending: str) -> str:
+        """The path of a file that accompanies the delivery."""
+        return self.file_path.removesuffix(PurePosixPath(self.file_path).suffix) + ending
+
 
 @dataclass(frozen=True)
 class Conversion:
-    """A converted selection. `orders` has the trace columns and the fields of each tag that some order has."""
+    """A converted selection, with a `digest` of the source values that went into it.
+
+    `orders` has the `fields` of each tag that some order has. It also has `seq` and the real keys, for the crosswalk.
+    """
 
     orders: DataFrame
+    fields: list[str]
     order_count: int
     total: int
     dominant_panr: str
+    digest: int
 
 
 def convert_selection(
     segments: DataFrame, rules: ConversionRules, selection: Selection, options: DeliveryOptions
 ) -> Conversion:
     """Convert the selected records as one delivery, without writing it."""
-    numbered = select_orders(segments, rules, selection)
-    has_tag = {f"has_{tag}": has_any(source_tags) for tag, source_tags in rules.triggers.items()}
-    summary = delivery_summaries(numbered, **has_tag).first()
-    if not summary.orders:
-        raise EmptySelectionError(f"no record matches {selection}")
-    fields = [quoted(rule.column) for rule in rules.targets.values() if summary[f"has_{rule.tag}"]]
-    orders = convert_orders(numbered, rules, options, summary.dominant_panr).selectExpr(*TRACE_COLUMNS, *fields)
-    return Conversion(orders, summary.orders, summary.total, summary.dominant_panr)
+    return _convert(selected_records(segments, rules, selection), rules, options, selection)
 
 
 def export_delivery(store: Store, rules: ConversionRules, export: Export, segments: DataFrame | None = None) -> int:
-    """Write a delivery, its wide table and, if it is rekeyed, its crosswalk entries and case report.
+    """Write a delivery, its review table and, if it is rekeyed, its crosswalk entries and case report.
 
-    Records come from the store unless `segments` is given. The log entry is written last, and commits the
-    crosswalk and the report with it. An export that is logged already is not made again; the files of one that
-    was stopped before that are written anew. Returns the export's id.
+    Records come from the store unless `segments` is given. The log entry is committed last, together with the
+    crosswalk, so a stopped export can simply be asked for again. Returns the export's id.
+
+    A request is a repeat only if path, selection, options, rules, test cases and the selected values are all the same.
+    A repeat writes nothing and returns the earlier id. Any other request for a path that is taken is refused.
     """
-    (export,), pending = _assign_ids(store, [export])
-    if pending:
-        _log(store, rules, export, *_write_files(store, rules, export, segments))
-    return export.export_id
+    with _Attempt(store, rules, export) as attempt:
+        attempt.write(segments)
+        return attempt.commit()
 
 
 def export_deliveries(
@@ -101,23 +120,23 @@ def export_deliveries(
 ) -> None:
     """Like `export_delivery` for several: written side by side, logged in turn, and empty ones passed over."""
 
-    def write_unless_empty(export: Export) -> tuple[Conversion, str] | None:
+    def write_unless_empty(attempt: _Attempt) -> _Attempt | None:
         with suppress(EmptySelectionError):
-            return _write_files(store, rules, export, segments)
+            attempt.write(segments)
+            return attempt
         return None
 
-    _, pending = _assign_ids(store, exports)
-    written = concurrently(store.spark, *(partial(write_unless_empty, export) for export in pending))
-    for export, files in zip(pending, written):
-        if files is not None:
-            _log(store, rules, export, *files)
+    with ExitStack() as stack:
+        attempts = [stack.enter_context(_Attempt(store, rules, export)) for export in exports]
+        for attempt in filter(None, concurrently(store.spark, *(partial(write_unless_empty, a) for a in attempts))):
+            attempt.commit()
 
 
-def save_orders(conversion: Conversion, folder: str) -> Conversion:
-    """Write the orders to a new folder as a wide table, and return the conversion with its orders read from there."""
-    orders = conversion.orders
-    orders.write.parquet(folder)
-    return replace(conversion, orders=orders.sparkSession.read.schema(orders.schema).parquet(folder))
+def save_review_table(conversion: Conversion, folder: str) -> DataFrame:
+    """Write the target fields of the orders, and nothing else, to a new Parquet folder. Returns them from there."""
+    table = conversion.orders.selectExpr(*conversion.fields)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def append_crosswalk(
@@ -135,75 +154,154 @@ def report_cases(store: Store, crosswalk: DataFrame, cases: DataFrame, all_cases
         change.replace(CASE_REPORTS, case_report(crosswalk, cases, all_cases))
 
 
-def _assign_ids(store: Store, exports: Sequence[Export]) -> tuple[list[Export], list[Export]]:
-    """All exports with their ids, and those of them that are not logged yet."""
-    free_ids = count(max([store.mark(HIGHEST_EXPORT_ID), *(export.export_id or 0 for export in exports)]) + 1)
-    identified, pending = [], []
-    for export in exports:
-        logged_id = _logged_id(store, export)
-        known_id = export.export_id if logged_id is None else logged_id
-        identified.append(replace(export, export_id=next(free_ids) if known_id is None else known_id))
-        if logged_id is None:
-            pending.append(identified[-1])
-    if min(len({e.export_id for e in identified}), len({e.file_stem for e in identified})) < len(identified):
-        raise ConfigError("two exports share an id or a file stem")
-    return identified, pending
-
-
-def _logged_id(store: Store, export: Export) -> int | None:
-    """The id under which this export is logged. Its id or name must not stand for another export."""
-    same_export = f"export_id = {literal(export.export_id)} OR file_stem = {literal(export.file_stem)}"
-    logged = store.read(EXPORTS).where(same_export).first()
-    if logged and (logged.file_stem, logged.selection) != (export.file_stem, str(export.selection)):
-        raise ConfigError(f"export {logged.export_id} is already {logged.file_stem}, of {logged.selection}")
-    return logged.export_id if logged else None
-
-
-def _write_files(
-    store: Store, rules: ConversionRules, export: Export, segments: DataFrame | None
-) -> tuple[Conversion, str]:
-    """Write an unlogged export's files in a new attempt, and return the conversion and the attempt's name."""
-    if rules.carriers is None:
-        raise ConfigError("a delivery's header needs the carriers")
-    segments = store.segments() if segments is None else segments
-    conversion = convert_selection(segments, rules, export.selection, export.options)
-    store.discard_attempts(export.export_id)
-    attempt = own_name(export.export_id)
-    if export.wide_table:
-        # The other outputs are made from the saved table, so nothing is converted twice.
-        conversion = save_orders(conversion, store.attempt_folder(CONVERTED_ORDERS, attempt))
-
-    sender = rules.carriers.by_panr[rules.carriers.listed_or_fallback(conversion.dominant_panr)]
-    summary = local_table(
-        store.spark,
-        [(export.export_id, sender.company_no, sender.short_name, conversion.order_count, conversion.total)],
-        "export_id bigint, company_no string, short_name string, orders bigint, total bigint",
-    )
-    lines = order_lines(conversion.orders, rules, [f"{export.export_id}L AS export_id", "seq"])
-    delivery = enclosed(lines, summary, ["export_id"], export.options)
-    write_text_files(delivery, store.attempt_folder(DELIVERIES, attempt), ["export_id"], conversion.order_count + 1)
-    return conversion, attempt
+class _Attempt:
+    """One try at an export. Its files grow in a draft folder beside the delivery's path, and move there when whole."""
+
+    def __init__(self, store: Store, rules: ConversionRules, export: Export):
+        if rules.carriers is None:
+            raise ConfigError("a delivery's header needs the carriers")
+        self._store, self._rules = store, rules
+        self._export = replace(export, file_path=Folder(store.spark, export.file_path).location)
+        parent, _, self._name = self._export.file_path.rpartition("/")
+        self._folder, self._draft = Folder(store.spark, f"{parent}/"), f"draft_{own_name(0)}"
+        self._outputs = [export.file_stem + REVIEW_TABLE, export.file_stem + CASE_REPORT, self._name]
+        self._cases = store.read(TEST_CASES)
+        self._conversion = self._fingerprint = self._logged_id = None
+
+    def __enter__(self) -> "_Attempt":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove_if_own(self._draft)
+
+    def write(self, segments: DataFrame | None) -> None:
+        """Convert the selection and, unless this is a repeat, write the drafts of delivery and review table."""
+        self._conversion, cases_digest = concurrently(
+            self._store.spark,
+            lambda: self._convert(self._store.segments() if segments is None else segments),
+            lambda: self._cases.selectExpr("count(*)", f"bit_xor({_row_hash(self._cases.columns)})").first(),
+        )
+        export = self._export
+        request = (replace(export, selection=str(export.selection), export_id=None), self._rules)
+        self._fingerprint = sha256(repr((*request, self._conversion.digest, *cases_digest)).encode()).hexdigest()
+        self._logged_id = self._find_in_log()
+        if self._logged_id is not None:
+            return
+        self._refuse_foreign_files()
+        if export.review_table or Step.REKEY in export.options.steps:
+            self._conversion = replace(self._conversion, orders=checkpointed(self._conversion.orders))
+        writes = [self._write_delivery, self._write_review_table] if export.review_table else [self._write_delivery]
+        concurrently(self._store.spark, *writes)
+
+    def commit(self) -> int:
+        """Add crosswalk and case report, move the files into place, and log the export."""
+        if self._logged_id is not None:
+            return self._logged_id
+        store, export = self._store, self._export
+        with store.transaction() as change:
+            if self._find_in_log() is not None:
+                raise FileExistsError(f"another job has logged {export.file_path} in the meantime")
+            export_id = store.mark(HIGHEST_EXPORT_ID) + 1 if export.export_id is None else export.export_id
+            change.raise_mark(HIGHEST_EXPORT_ID, export_id)
+            if Step.REKEY in export.options.steps:
+                entries = _crosswalk_entries(change, self._conversion, self._rules, export_id, export.file_path)
+                notes = partial(change.append, CROSSWALK, entries), partial(self._write_case_report, change, entries)
+                concurrently(store.spark, *notes)
+            entry = (export_id, str(export.selection), export.file_stem, export.file_path, self._fingerprint)
+            columns = "export_id bigint, selection string, file_stem string, file_path string, fingerprint string"
+            change.append(EXPORTS, local_table(store.spark, [entry], columns).selectExpr("*", "now() AS written_at"))
+            self._publish()
+        return export_id
+
+    def _convert(self, segments: DataFrame) -> Conversion:
+        selection, rules, options = self._export.selection, self._rules, self._export.options
+        if isinstance(selection, Selection):
+            return convert_selection(segments, rules, selection, options)
+        open_views(self._store, segments, only_in=selection.text)
+        return _convert(result_records(self._store.spark.sql(selection.text), rules), rules, options, selection)
+
+    def _find_in_log(self) -> int | None:
+        """The id under which this very request is logged. Its id and its path must not stand for another."""
+        export = self._export
+        same_export = f"export_id = {literal(export.export_id)} OR file_path = {literal(export.file_path)}"
+        logged = self._store.read(EXPORTS).where(same_export).first()
+        if logged and logged.fingerprint != self._fingerprint:
+            raise FileExistsError(
+                f"export {logged.export_id} is already {logged.file_path}, made of other records, rules or options"
+            )
+        return logged.export_id if logged else None
+
+    def _refuse_foreign_files(self) -> None:
+        """Files may be in place only if a stopped attempt at the same request put them there."""
+        receipt = self._export.file_stem + RECEIPT
+        if self._folder.exists(receipt):
+            is_free = json.loads(self._folder.read_text(receipt))["fingerprint"] == self._fingerprint
+        else:
+            is_free = not any(map(self._folder.exists, self._outputs))
+        if not is_free:
+            raise FileExistsError(f"{self._export.file_path} or a file beside it is already taken")
+
+    def _write_delivery(self) -> None:
+        spark, conversion, carriers = self._store.spark, self._conversion, self._rules.carriers
+        sender = carriers.by_panr[carriers.listed_or_fallback(conversion.dominant_panr)]
+        summary = local_table(
+            spark,
+            [(sender.company_no, sender.short_name, conversion.order_count, conversion.total)],
+            "company_no string, short_name string, orders bigint, total bigint",
+        )
+        lines = enclosed(order_lines(conversion.orders, self._rules, ["seq"]), summary, [], self._export.options)
+        path = self._draft_of(self._name)
+        parts = f"{path}.parts" if self._export.single_file else path
+        write_text_files(lines, parts, [], conversion.order_count + 1)
+        if self._export.single_file:
+            join_parts(spark, parts, path)
+
+    def _write_review_table(self) -> None:
+        path = self._draft_of(self._export.file_stem + REVIEW_TABLE)
+        write_csv(self._conversion.orders, path, ["seq"], self._conversion.fields)
+
+    def _write_case_report(self, change: Transaction, entries: DataFrame) -> None:
+        report = checkpointed(case_report(entries, self._cases, self._export.options.all_cases))
+        path = self._draft_of(self._export.file_stem + CASE_REPORT)
+        concurrently(
+            self._store.spark,
+            lambda: change.append(CASE_REPORTS, report),
+            lambda: write_csv(report, path, ["entry_id", *CASE_KEY], REPORT_COLUMNS),
+        )
+
+    def _publish(self) -> None:
+        """Claim the path with the receipt and move the drafts. What is in place already has the same content."""
+        self._refuse_foreign_files()
+        receipt, conversion = self._export.file_stem + RECEIPT, self._conversion
+        if not self._folder.exists(receipt):
+            figures = {"fingerprint": self._fingerprint, "orders": conversion.order_count, "total": conversion.total}
+            self._folder.publish_text(receipt, json.dumps(figures))
+        for name in self._outputs:
+            if self._folder.exists(f"{self._draft}/{name}") and not self._folder.exists(name):
+                self._folder.publish(f"{self._draft}/{name}", name)
+
+    def _draft_of(self, name: str) -> str:
+        return f"{self._folder.location}/{self._draft}/{name}"
+
+
+def _convert(
+    records: DataFrame, rules: ConversionRules, options: DeliveryOptions, selection: Selection | ViewQuery
+) -> Conversion:
+    measured = checkpointed(with_delivery_facts(records, rules, options))
+    has_tag = {f"has_{tag}": ("bool_or", f"has_{tag}") for tag in rules.triggers}
+    summary = delivery_summaries(measured, digest=("bit_xor", _row_hash(records.columns)), **has_tag).first()
+    if not summary.orders:
+        raise EmptySelectionError(f"no record matches {selection}")
+    fields = [quoted(rule.column) for rule in rules.targets.values() if summary[f"has_{rule.tag}"]]
+    numbered = number_orders(measured.drop(*has_tag), order=DELIVERY_ORDER, keys=measured)
+    converted = convert_orders(numbered, rules, options, summary.dominant_panr)
+    orders = converted.selectExpr("seq", "panr_old", "prnr_old", *fields)
+    return Conversion(orders, fields, summary.orders, summary.total, summary.dominant_panr, summary.digest)
 
 
-def _log(store: Store, rules: ConversionRules, export: Export, conversion: Conversion, attempt: str) -> None:
-    log_entry = local_table(
-        store.spark,
-        [(export.export_id, str(export.selection), export.file_stem, attempt)],
-        "export_id bigint, selection string, file_stem string, attempt string",
-    )
-    with store.transaction() as change:
-        if _logged_id(store, export) is not None:
-            raise FileExistsError(f"another job has logged {export.file_stem} in the meantime")
-        if Step.REKEY in export.options.steps:
-            entries = _crosswalk_entries(change, conversion, rules, export.export_id, export.file_path)
-            cases, all_cases = store.read(TEST_CASES), export.options.all_cases
-            concurrently(
-                store.spark,
-                lambda: change.append(CROSSWALK, entries),
-                lambda: change.append(CASE_REPORTS, case_report(entries, cases, all_cases)),
-            )
-        change.raise_mark(HIGHEST_EXPORT_ID, export.export_id)
-        change.append(EXPORTS, log_entry.selectExpr("*", "now() AS written_at"))
+def _row_hash(columns: Sequence[str]) -> str:
+    """A hash that also depends on which of the columns are null."""
+    return f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, columns))})"
 
 
 def _crosswalk_entries(

@@ -1,6 +1,9 @@
 """Loading source lines and test cases into the store."""
 
 import math
+import time
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +12,26 @@ from pyspark.sql import functions as F
 from ordermill.config.layout import Layout
 from ordermill.functions.sql import listed, named
 from ordermill.operators.cases import classified_rows, imported_cases, rejected_rows
-from ordermill.operators.decoding import RECORD_KEY, decode_segments, distinct_lines, rejected_lines
+from ordermill.operators.decoding import RECORD_KEY, distinct_lines, faults_of, segments_of, split_lines, with_faults
 from ordermill.operators.ordering import running_sums
 from ordermill.operators.skew import lookup_join
 from ordermill.session import concurrently
 from ordermill.sources.inbox import FILE_NAME, Inbox, open_inbox
 from ordermill.sources.scratch import checkpointed
-from ordermill.sources.store import HIGHEST_RUN_ID, REJECTED_SHEET_ROWS, REJECTS, RUNS, SEGMENTS, TEST_CASES, Store
+from ordermill.sources.store import (
+    HIGHEST_RUN_ID,
+    REJECTED_SHEET_ROWS,
+    REJECTS,
+    RUN_TABLES,
+    RUNS,
+    SEGMENTS,
+    TEST_CASES,
+    Store,
+)
 from ordermill.sources.warehouse import Transaction
 
 RUNS_PER_COMMIT = 100_000
+LOADS_PER_COMPACTION = 50
 
 
 def load_folder(spark: SparkSession, folder: str, layout: Layout, store_location: str, strict: bool = False) -> int:
@@ -26,29 +39,50 @@ def load_folder(spark: SparkSession, folder: str, layout: Layout, store_location
     return load_inbox(Store(spark, store_location), open_inbox(spark, folder), layout, strict)
 
 
-def load_inbox(store: Store, inbox: Inbox, layout: Layout, strict: bool = False) -> int:
+def watch_folder(store: Store, folder: str, layout: Layout, pause_seconds: float) -> Iterator[int]:
+    """Load the new files in a folder again and again, and yield the number of new runs each time."""
+    while True:
+        count = load_inbox(store, open_inbox(store.spark, folder), layout)
+        compact_when_due(store)
+        yield count
+        time.sleep(pause_seconds)
+
+
+def compact_when_due(store: Store) -> None:
+    """Merge the files of each shard that many small loads have added to."""
+    for table in RUN_TABLES:
+        if store.batch_count(table) >= LOADS_PER_COMPACTION:
+            store.compact(table, LOADS_PER_COMPACTION)
+
+
+def load_inbox(
+    store: Store, inbox: Inbox, layout: Layout, strict: bool = False, runs_per_commit: int = RUNS_PER_COMMIT
+) -> int:
     """Make each waiting file a new run, in order of arrival. Returns the number of new runs.
 
-    Register rows, segments and rejected lines appear in one commit. An arrival that is registered already is
-    passed over, so a restart doubles nothing; the same file dropped again is a new arrival and a new run. With
-    `strict`, a line with an unknown tag fails the whole load.
+    Runs are loaded in waves of `runs_per_commit`. A wave's register rows, segments and rejected lines appear in one
+    commit. An arrival that is registered already is passed over, so a restart doubles nothing; the same file dropped
+    again is a new arrival and a new run. With `strict`, a line with an unknown tag fails its wave and ends the load.
     """
-    with store.transaction() as change:
-        waiting = inbox.files.join(store.read(RUNS), list(inbox.arrival_key), "left_anti")
-        last_id = _highest_run_id(store)
-        new_runs = checkpointed(
-            running_sums(waiting, [], ["arrived_at", "file_id"], place="1").selectExpr(
-                f"{last_id} + place AS run_id", f"{FILE_NAME} AS file_name", "now() AS loaded_at", "* EXCEPT (place)"
-            )
+    last_id = _highest_run_id(store)
+    waiting = inbox.files.join(store.read(RUNS), list(inbox.arrival_key), "left_anti")
+    new_runs = checkpointed(
+        running_sums(waiting, [], ["arrived_at", "file_id"], inbox.files, place="1").selectExpr(
+            f"{last_id} + place AS run_id", "* EXCEPT (place)"
         )
-        if count := new_runs.count():
-            change.raise_mark(HIGHEST_RUN_ID, last_id + count)
-            concurrently(
-                store.spark,
-                lambda: _append_lines(change, inbox.lines(new_runs), layout, strict),
-                lambda: change.append(RUNS, new_runs),
-            )
-    return count
+    )
+    highest_id = last_id + new_runs.count()
+    for below in range(last_id, highest_id, runs_per_commit):
+        wave = new_runs.where(f"run_id > {below} AND run_id <= {below + runs_per_commit}")
+        with store.transaction() as change:
+            if change.commit.marks.get(HIGHEST_RUN_ID, 0) > below:
+                raise FileExistsError("another job has loaded runs in the meantime")
+            change.raise_mark(HIGHEST_RUN_ID, min(below + runs_per_commit, highest_id))
+            register = wave.selectExpr("*", f"{FILE_NAME} AS file_name", "now() AS loaded_at")
+            lines = inbox.lines(wave.drop("file_path", "arrived_at"))
+            steps = partial(_append_lines, change, lines, layout, strict), partial(change.append, RUNS, register)
+            concurrently(store.spark, *steps)
+    return highest_id - last_id
 
 
 def load_registered_runs(
@@ -63,7 +97,7 @@ def load_registered_runs(
     for wave in _waves(pending, runs_per_commit):
         new_lines = lookup_join(lines.where(wave), pending, ["run_id"], ["ds_id"], "left_semi")
         with store.transaction() as change:
-            _append_lines(change, checkpointed(distinct_lines(new_lines.select(*RECORD_KEY, "line"))), layout)
+            _append_lines(change, distinct_lines(new_lines.select(*RECORD_KEY, "line")), layout)
 
 
 def import_test_cases(store: Store, sheet_rows: DataFrame) -> None:
@@ -93,10 +127,14 @@ def run_summaries(store: Store) -> DataFrame:
 
 
 def _append_lines(change: Transaction, lines: DataFrame, layout: Layout, strict: bool = False) -> None:
+    """Split each line once, and store its segments and, if it is faulty, the line that they and its rest make up."""
+    split = with_faults(split_lines(lines, layout), layout, strict)
+    judged = checkpointed(split.select(*RECORD_KEY, "raws", "tags", "rest", "fault"))
+    faulty = judged.where("fault IS NOT NULL").selectExpr("*", "concat_ws('', raws, rest) AS line")
     concurrently(
         lines.sparkSession,
-        lambda: change.append(SEGMENTS, decode_segments(lines, layout)),
-        lambda: change.append(REJECTS, rejected_lines(lines, layout, strict)),
+        lambda: change.append(SEGMENTS, segments_of(judged, layout)),
+        lambda: change.append(REJECTS, faults_of(faulty, layout, [*RECORD_KEY, "line"])),
     )
 
 

@@ -1,4 +1,8 @@
-"""Deleting runs and crosswalk entries from the store."""
+"""Deleting runs and crosswalk entries from the store.
+
+A delete rewrites the partitions that hold the rows, and removes the old ones if this process wrote them. Each function
+returns the old folders that it had to leave. Until those are removed, the deleted rows can still be read from disk.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -20,14 +24,14 @@ ALL = "*"
 Ids = int | Iterable[int] | DataFrame | Literal["*"] | None
 
 
-def delete_runs(store: Store, run_ids: Ids) -> None:
+def delete_runs(store: Store, run_ids: Ids) -> list[str]:
     """Remove runs from the segments, the rejected lines and the register. Their ids are never issued again."""
-    _delete(store, RUN_TABLES, "run_id", run_ids)
+    return _delete(store, RUN_TABLES, "run_id", run_ids)
 
 
-def delete_crosswalk_entries(store: Store, entry_ids: Ids) -> None:
+def delete_crosswalk_entries(store: Store, entry_ids: Ids) -> list[str]:
     """Remove entries from the crosswalk. The others keep their ids."""
-    _delete(store, [CROSSWALK], "entry_id", entry_ids)
+    return _delete(store, [CROSSWALK], "entry_id", entry_ids)
 
 
 def newest_loads(runs: DataFrame) -> DataFrame:
@@ -39,10 +43,10 @@ def newest_loads(runs: DataFrame) -> DataFrame:
     )
 
 
-def delete_reloaded_runs(store: Store) -> None:
+def delete_reloaded_runs(store: Store) -> list[str]:
     """Keep only the newest run of each file name. Runs without a name or a register row stay."""
     runs = store.read(RUNS)
-    delete_runs(store, runs.where("file_name IS NOT NULL").join(newest_loads(runs), "run_id", "left_anti"))
+    return delete_runs(store, runs.where("file_name IS NOT NULL").join(newest_loads(runs), "run_id", "left_anti"))
 
 
 def repeated_entries(crosswalk: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def repeated_entries(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.join(firsts, "entry_id", "left_anti")
 
 
-def _delete(store: Store, tables: Sequence[Table], key: str, ids: Ids) -> None:
+def _delete(store: Store, tables: Sequence[Table], key: str, ids: Ids) -> list[str]:
     """Ids that do not exist are no error, so a delete can be repeated until it has gone through."""
     with store.transaction() as change:
         if isinstance(ids, str):
@@ -65,6 +69,7 @@ def _delete(store: Store, tables: Sequence[Table], key: str, ids: Ids) -> None:
             else:
                 doomed = local_table(store.spark, zip([ids] if isinstance(ids, int) else ids), f"{key} bigint")
             concurrently(store.spark, *(partial(_delete_rows, store, change, table, doomed) for table in tables))
+    return store.obsolete_folders(tables)
 
 
 def _delete_rows(store: Store, change: Transaction, table: Table, doomed: DataFrame) -> None:

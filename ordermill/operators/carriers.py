@@ -34,21 +34,21 @@ def with_carrier(
     )
 
 
-def delivery_summaries(orders: DataFrame, by: Sequence[str] = (), **flags: str) -> DataFrame:
+def delivery_summaries(orders: DataFrame, by: Sequence[str] = (), **more: tuple[str, str]) -> DataFrame:
     """Per delivery: `orders`, the `total` of `amount`, and the most frequent `panr`, the lowest on a tie.
 
-    Each keyword adds whether its condition holds for any order.
+    Each keyword adds an aggregate that can be applied to its own results, such as `("bool_or", condition)`.
     """
     per_panr = orders.groupBy(*by, "panr").agg(
         F.expr("count(*) AS orders"),
         F.expr("sum(amount) AS total"),
-        *(F.expr(f"bool_or({condition}) AS {name}") for name, condition in flags.items()),
+        *(F.expr(f"{function}({value}) AS {name}") for name, (function, value) in more.items()),
     )
     return per_panr.groupBy(*by).agg(
         F.expr("min_by(panr, struct(-orders, panr)) AS dominant_panr"),
         F.expr("sum(orders) AS orders"),
         F.expr("sum(total) AS total"),
-        *(F.expr(f"bool_or({name}) AS {name}") for name in flags),
+        *(F.expr(f"{function}({name}) AS {name}") for name, (function, _) in more.items()),
     )
 
 

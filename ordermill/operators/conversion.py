@@ -12,16 +12,20 @@ from ordermill.config.mapping import TERMINATOR
 from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
 from ordermill.config.rows import ConfigError
 from ordermill.functions.dates import recomputed_start
+from ordermill.functions.numbers import cents
 from ordermill.functions.sql import listed, literal, named, quoted
 from ordermill.operators.carriers import repaired_panr
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.mapping import enforce_codes, map_fields, overwrite_fields, source_tags, target_value
 from ordermill.operators.masking import mask_addresses, mask_ibans, rekey
-from ordermill.operators.ordering import running_sums
+from ordermill.operators.ordering import numbered_as_they_come, running_sums
 from ordermill.operators.records import AMOUNT, CHAIN, only_segments, stored_chains, with_fields
-from ordermill.operators.views import combined_chains, segment_table_name, with_view_columns
+from ordermill.operators.skew import lookup_join
+from ordermill.operators.views import business_columns, combined_chains, segment_table_name, with_view_columns
+from ordermill.sources.scratch import checkpointed
 
-# A limit up to this size is applied before numbering, in one task. A larger one is a filter on the numbers.
+DELIVERY_ORDER = (*RECORD_KEY, "combination")
+# A limit up to this size is found by ranking, in one task. For a larger one all rows are numbered.
 TOP_K_LIMIT = 10_000
 
 _LOOKUP_OF = {
@@ -42,14 +46,19 @@ def stored_orders(segments: DataFrame, rules: ConversionRules) -> DataFrame:
     return with_panr_and_amount(stored_chains(segments, source_tags(rules)), rules.layout)
 
 
-def number_orders(records: DataFrame, by: Sequence[str] = (), order: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """Add the gap-free `seq` and the `running_total` of `amount` within each delivery."""
-    return running_sums(records, by, order, seq="1", running_total="amount")
+def number_orders(
+    records: DataFrame, by: Sequence[str] = (), order: Sequence[str] = RECORD_KEY, keys: DataFrame | None = None
+) -> DataFrame:
+    """Add the gap-free `seq` and the `running_total` of `amount` within each delivery. For `keys`, see `Sliced.cut`."""
+    return running_sums(records, by, order, keys, seq="1", running_total="amount")
 
 
-def select_orders(segments: DataFrame, rules: ConversionRules, selection: Selection) -> DataFrame:
-    """The selected records, numbered as one delivery in record order and then by their chosen segments."""
+def selected_records(segments: DataFrame, rules: ConversionRules, selection: Selection) -> DataFrame:
+    """The selected records as chains, one per order, with the columns of `DELIVERY_ORDER`."""
     layout = rules.layout
+    if selection.keys is not None:
+        keys = checkpointed(selection.keys.select(*RECORD_KEY).distinct())
+        segments = lookup_join(segments, keys, RECORD_KEY, [], "left_semi")
     allowed = {layout.segment(tag).tag for tag in (layout.tags if selection.tags is None else selection.tags)}
     converted = [OPENING_TAG, *(tag for tag in source_tags(rules) if tag in allowed)]
     multiplied = allowed.intersection(rules.mapping.named_tags(layout)) if selection.multiply else []
@@ -59,11 +68,42 @@ def select_orders(segments: DataFrame, rules: ConversionRules, selection: Select
     selected = view.where(selection.where).selectExpr(*RECORD_KEY, "combination", *CHAIN)
     if not set(mentioned) <= set(converted):
         selected = only_segments(selected, converted)
-    order, limit = [*RECORD_KEY, "combination"], selection.limit
-    if limit is not None and limit <= TOP_K_LIMIT:
-        selected = selected.orderBy(*order).limit(limit)
-    numbered = number_orders(with_panr_and_amount(selected, layout), order=order)
-    return numbered if limit is None else numbered.where(f"seq <= {limit}")
+    if selection.limit is None:
+        return selected
+    if selection.limit <= TOP_K_LIMIT:
+        return selected.orderBy(*DELIVERY_ORDER).limit(selection.limit)
+    return running_sums(selected, [], DELIVERY_ORDER, place="1").where(f"place <= {selection.limit}").drop("place")
+
+
+def result_records(result: DataFrame, rules: ConversionRules) -> DataFrame:
+    """The rows of a SELECT on views as wide records, with a `DELIVERY_ORDER` that follows the result's order."""
+    wide = business_columns(result, rules.layout)
+    fields = [field for field in rules.layout.fields if field.column in wide.columns]
+    if missing := [field.address for field in rules.layout.segment(OPENING_TAG).fields if field not in fields]:
+        raise ConfigError(f"the result lacks {', '.join(missing)}")
+    texts = wide.selectExpr(*named({field.column: f"string({quoted(field.column)})" for field in fields}))
+    return numbered_as_they_come(texts, "ds_id").selectExpr("0L AS run_id", "0L AS combination", "*")
+
+
+def with_delivery_facts(records: DataFrame, rules: ConversionRules, options: DeliveryOptions) -> DataFrame:
+    """Add the source `panr`, `has_<tag>` for each target tag, and the `amount` that the finished order will show.
+
+    Padding and code repair can make that another than the source amount, and a trailer must total what it closes.
+    """
+    _require_lookups(rules, options.steps)
+    if set(CHAIN) <= set(records.columns):
+        records = with_fields(records, rules.layout, panr="FT.panr")
+    else:
+        records = records.selectExpr("*", f"{rules.layout.field('FT.panr').column} AS panr")
+    sources = rules.mapping.layout.format.amounts
+    keep = [*map(quoted, records.columns), *(f"_has_{tag} AS has_{tag}" for tag in rules.triggers)]
+    mapped = map_fields(records, rules, options.file_date, keep, only=[source.field for source in sources])
+    if Step.ENFORCE_CODES in options.steps:
+        mapped = enforce_codes(mapped, rules)
+    values = [f"substr({target_value(rules, source.field)}, {source.offset + 1})" for source in sources]
+    values = [f"left({value}, {source.width})" if source.width else value for value, source in zip(values, sources)]
+    kept = map(quoted, mapped.columns[: len(keep)])
+    return mapped.selectExpr(*kept, f"{cents(f'coalesce({listed(values)})')} AS amount")
 
 
 def convert_orders(
@@ -79,10 +119,7 @@ def convert_orders(
     before repair and rekeying in `panr_old` and `prnr_old`. Carrier repair needs the `dominant_panr`.
     """
     steps = options.steps
-    for step, lookup in _LOOKUP_OF.items():
-        if step in steps and getattr(rules, lookup) is None:
-            raise ConfigError(f"{step.name} needs the {lookup}")
-
+    _require_lookups(rules, steps)
     orders = map_fields(numbered, rules, options.file_date, [*RECORD_KEY, "seq", *keep])
     if Step.ENFORCE_CODES in steps:
         orders = enforce_codes(orders, rules)
@@ -109,3 +146,9 @@ def order_lines(orders: DataFrame, rules: ConversionRules, keep: Sequence[str])
     present = set(orders.columns)
     fields = listed(quoted(rule.column) for rule in rules.targets.values() if rule.column in present)
     return orders.selectExpr(*keep, f"concat_ws('', {fields}, {literal(TERMINATOR)}) AS line")
+
+
+def _require_lookups(rules: ConversionRules, steps: Step) -> None:
+    for step, lookup in _LOOKUP_OF.items():
+        if step in steps and getattr(rules, lookup) is None:
+            raise ConfigError(f"{step.name} needs the {lookup}")

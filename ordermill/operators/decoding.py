@@ -4,6 +4,8 @@ Where a segment starts depends on all tags before it. The layout becomes one reg
 must follow each other without a gap, so a line is split in a single pass inside the JVM and without a shuffle.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from ordermill.config.layout import OPENING_TAG, Layout, RecordFormat
@@ -67,16 +69,14 @@ def with_faults(split: DataFrame, layout: Layout, strict: bool = False) -> DataF
 
 def decode_segments(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row per segment: `run_id`, `ds_id`, `seg_no`, `tag`, `raw`. A faulty line keeps what precedes the fault."""
-    return (
-        split_lines(lines, layout)
-        .selectExpr(*RECORD_KEY, "posexplode(raws) AS (place, raw)")
-        .selectExpr(
-            *RECORD_KEY,
-            "place + 1 AS seg_no",
-            f"if(place = 0, '{OPENING_TAG}', {resolved_tag('raw', layout.format)}) AS tag",
-            "raw",
-        )
-    )
+    return segments_of(split_lines(lines, layout), layout)
+
+
+def segments_of(split: DataFrame, layout: Layout) -> DataFrame:
+    """`decode_segments` for lines that are split already."""
+    tag = f"if(place = 0, '{OPENING_TAG}', {resolved_tag('raw', layout.format)}) AS tag"
+    pieces = split.selectExpr(*RECORD_KEY, "posexplode(raws) AS (place, raw)")
+    return pieces.selectExpr(*RECORD_KEY, "place + 1 AS seg_no", tag, "raw")
 
 
 def with_positions(segments: DataFrame, layout: Layout) -> DataFrame:
@@ -94,6 +94,11 @@ def with_positions(segments: DataFrame, layout: Layout) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
     """The lines that cannot be split to their end, whole, with the reason and the place of the fault."""
+    return faults_of(with_faults(split_lines(lines, layout), layout, strict), layout, map(quoted, lines.columns))
+
+
+def faults_of(judged: DataFrame, layout: Layout, keep: Iterable[str]) -> DataFrame:
+    """`rejected_lines` for lines that have been through `with_faults`, with the `keep` columns."""
     cut = f"fault = '{TRUNCATED}'"
     remainder = f"if({cut}, element_at(raws, -1), rest)"
     details = f"""struct(
@@ -103,9 +108,7 @@ def rejected_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> Da
         size(raws) - int({cut}) AS whole_segments,
         {remainder} AS remainder)"""
     # A generator drops the sound lines. A filter would be pushed below the split and repeat it per mention.
-    return with_faults(split_lines(lines, layout), layout, strict).selectExpr(
-        *map(quoted, lines.columns), f"inline(if(fault IS NULL, NULL, array({details})))"
-    )
+    return judged.selectExpr(*keep, f"inline(if(fault IS NULL, NULL, array({details})))")
 
 
 def _width_of(tag: str, layout: Layout) -> str:

@@ -1,16 +1,16 @@
-"""Mapping source records, given as chains, to the fields of the target format.
+"""Mapping source records, given as chains or as wide rows, to the fields of the target format.
 
 A mapped order has a column `s<tag>__<field>` per target field: padded text, or null if it lacks that segment.
 All rules become one projection, so mapping needs no shuffle and works on streams.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.config.layout import OPENING_TAG, Layout
+from ordermill.config.layout import OPENING_TAG, Field, Layout
 from ordermill.config.mapping import (
     FILE_DATE,
     RECORD_LENGTH,
@@ -24,10 +24,10 @@ from ordermill.config.mapping import (
 from ordermill.config.options import ConversionRules
 from ordermill.config.rows import ConfigError
 from ordermill.functions.fields import field_value, has_any, has_picked
-from ordermill.functions.sql import NULL_TEXT, listed, literal, named, one_of, quoted
+from ordermill.functions.sql import NULL_TEXT, any_of, listed, literal, named, one_of, quoted
 from ordermill.functions.text import blank_filled, zero_filled
 from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.records import with_segments
+from ordermill.operators.records import CHAIN, with_segments
 
 # The columns of numbered records that fill the counter keywords.
 COUNTERS = {SEQUENCE_NUMBER: "seq", RUNNING_TOTAL: "running_total"}
@@ -59,10 +59,10 @@ def with_counters(line: str, mapping: FieldMapping, counters: Mapping[str, str])
     return line
 
 
-def candidate_values(rule: FieldRule, layout: Layout) -> list[str]:
+def candidate_values(rule: FieldRule, layout: Layout, value_of: Callable[[Field], str] = field_value) -> list[str]:
     """The source values that a rule tries in turn. A field that the layout lacks is never present."""
     fields = (layout.find(candidate.address) for candidate in rule.sources)
-    return [field_value(field) if field else NULL_TEXT for field in fields]
+    return [value_of(field) if field else NULL_TEXT for field in fields]
 
 
 def target_segments(shapes: DataFrame, rules: ConversionRules) -> DataFrame:
@@ -73,9 +73,17 @@ def target_segments(shapes: DataFrame, rules: ConversionRules) -> DataFrame:
 
 
 def map_fields(
-    records: DataFrame, rules: ConversionRules, file_date: date, keep: Sequence[str] = RECORD_KEY
+    records: DataFrame,
+    rules: ConversionRules,
+    file_date: date,
+    keep: Sequence[str] = RECORD_KEY,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
-    """The `keep` columns and all target fields. Counters stay filler unless the records are numbered."""
+    """The `keep` columns and all target fields, or `only` some. Counters stay filler unless the records are numbered.
+
+    `keep` may read `_has_<tag>`, which says whether an order has that target segment.
+    """
+    readable, value_of, has_source = _source_reader(records, rules)
     generated = {FILE_DATE: literal(f"{file_date:%Y%m%d}"), RECORD_LENGTH: "string(record_length)"}
     counters = {keyword: column for keyword, column in COUNTERS.items() if column in records.columns}
 
@@ -87,12 +95,12 @@ def map_fields(
         if rule.keyword in generated:
             return padded(generated[rule.keyword], rule)
         if rule.sources:
-            return padded(f"coalesce({listed(candidate_values(rule, rules.layout))}, '')", rule)
+            return padded(f"coalesce({listed(candidate_values(rule, rules.layout, value_of))}, '')", rule)
         return literal(("0" if rule.numeric else " ") * rule.width)
 
-    fields = {rule.column: f"if(_has_{rule.tag}, {text_of(rule)}, NULL)" for rule in rules.targets.values()}
-    picked = with_segments(records, source_tags(rules))
-    return _measured(picked, rules, has_picked).selectExpr(*keep, *named(fields))
+    wanted = [rule for address, rule in rules.targets.items() if only is None or address in only]
+    fields = {rule.column: f"if(_has_{rule.tag}, {text_of(rule)}, NULL)" for rule in wanted}
+    return _measured(readable, rules, has_source).selectExpr(*keep, *named(fields))
 
 
 def target_value(rules: ConversionRules, address: str) -> str:
@@ -115,6 +123,7 @@ def enforce_codes(orders: DataFrame, rules: ConversionRules) -> DataFrame:
     repaired = {
         rule.column: F.expr(f"if({invalid}, {default}, {quoted(rule.column)})")
         for rule, invalid, default in _code_checks(rules)
+        if rule.column in orders.columns
     }
     return orders.withColumns(repaired) if repaired else orders
 
@@ -148,6 +157,24 @@ def mapped_segments(orders: DataFrame, rules: ConversionRules) -> DataFrame:
     )
 
 
+def _source_reader(
+    records: DataFrame, rules: ConversionRules
+) -> tuple[DataFrame, Callable[[Field], str], Callable[[list[str]], str]]:
+    """The records made ready to be read, how to get a field's value, and how to test for any of some segments.
+
+    A wide row has a segment if one of its columns for that tag is not null, and lacks the fields it has no column for.
+    """
+    if set(CHAIN) <= set(records.columns):
+        return with_segments(records, source_tags(rules)), field_value, has_picked
+    names = set(records.columns)
+    columns = {field: quoted(field.column) for field in rules.layout.fields if field.column in names}
+
+    def has_column(tags: list[str]) -> str:
+        return any_of(f"{column} IS NOT NULL" for field, column in columns.items() if field.tag in tags)
+
+    return records, lambda field: columns.get(field, NULL_TEXT), has_column
+
+
 def _measured(records: DataFrame, rules: ConversionRules, has_source: Callable[[list[str]], str]) -> DataFrame:
     """Add `_has_<tag>` for each target tag, and the `record_length` of the order line, terminator included."""
     presence = {f"_has_{tag}": has_source(tags) for tag, tags in rules.triggers.items()}

@@ -7,6 +7,7 @@ many tags a view has, it costs one shuffle, because the segments of a record are
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.config.layout import OPENING_TAG, TAG_FIELD, Layout
 from ordermill.functions.fields import field_value, segment_column, segment_text
@@ -15,6 +16,8 @@ from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.records import CHAIN, gathered_records, with_picks
 
 SEGMENT_TABLE_KEYS = (*RECORD_KEY, "seg_no", "segment_name")
+# The key in a column's metadata that says which field it holds, since several tables have a `zuname` or a `prnr`.
+FIELD_METADATA = "field"
 
 
 def segment_table_name(tag: str) -> str:
@@ -34,8 +37,9 @@ def chosen_seg_no(tag: str) -> str:
 def segment_table(segments: DataFrame, layout: Layout, tag: str) -> DataFrame:
     """The segments of one tag, with a text column per field."""
     segment = layout.segment(tag)
-    columns = {"segment_name": literal(segment.name), **{f.name: field_value(f, "raw") for f in segment.fields}}
-    return segments.where(f"tag = {literal(tag)}").selectExpr(*RECORD_KEY, "seg_no", *named(columns))
+    fields = (F.expr(field_value(f, "raw")).alias(f.name, metadata={FIELD_METADATA: f.address}) for f in segment.fields)
+    name = F.lit(segment.name).alias("segment_name")
+    return segments.where(f"tag = {literal(tag)}").select(*RECORD_KEY, "seg_no", name, *fields)
 
 
 def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: Iterable[str] = ()) -> DataFrame:
@@ -97,25 +101,48 @@ def register_views(segments: DataFrame, layout: Layout, views: Mapping[str, Sequ
         view.createOrReplaceTempView(quoted(name))
 
 
-def register_segment_tables(segments: DataFrame, layout: Layout) -> None:
-    """Make each tag's segments available to SQL in this session as `sa_<tag>`."""
-    for tag in layout.tags:
+def register_segment_tables(segments: DataFrame, layout: Layout, tags: Iterable[str] | None = None) -> None:
+    """Make the segments of each tag, or of the given tags, available to SQL in this session as `sa_<tag>`."""
+    for tag in layout.tags if tags is None else tags:
         segment_table(segments, layout, tag).createOrReplaceTempView(quoted(segment_table_name(tag)))
 
 
 def business_columns(result: DataFrame, layout: Layout) -> DataFrame:
-    """Drop the technical columns of a selection from a view, and rename its fields to `s<tag>__<field>`.
+    """Drop the technical columns of a SELECT on views or segment tables, and name its fields `s<tag>__<field>`.
 
-    Columns that the layout does not know, such as computed ones, stay as they are.
+    Columns that the layout does not know, such as computed ones, stay as they are. Of two for one field, the
+    later counts.
     """
     technical = {*SEGMENT_TABLE_KEYS, TAG_FIELD, *map(segment_column, layout.tags)}
     technical |= {view_column(tag, name) for tag in layout.tags for name in ("seg_no", "segment_name", TAG_FIELD)}
     new_names = {view_column(field.tag, field.name): field.column for field in layout.fields}
     new_names |= {field.name.lower(): field.column for field in layout.segment(OPENING_TAG).fields}
-    kept = {new_names.get(name.lower(), name): quoted(name) for name in result.columns if name.lower() not in technical}
-    return result.selectExpr(*named(kept))
+    kept = {}
+    for place, column in enumerate(result.schema):
+        name, field = column.name.lower(), layout.find(column.metadata.get(FIELD_METADATA, ""))
+        if name not in technical:
+            is_as_in_table = field is not None and field.name.lower() == name
+            kept[field.column if is_as_in_table else new_names.get(name, column.name)] = f"_{place}"
+    return result.toDF(*(f"_{place}" for place in range(len(result.columns)))).selectExpr(*named(kept))
 
 
 def query_views(spark: SparkSession, select: str, layout: Layout) -> DataFrame:
     """Run a SELECT on registered views and return its business columns."""
     return business_columns(spark.sql(select), layout)
+
+
+def view_contents(spark: SparkSession, name: str, layout: Layout) -> DataFrame:
+    """Per run of a registered view: its rows, the field values in them that are not null, and their characters."""
+    view = spark.table(quoted(name))
+    columns = [view_column(field.tag, field.name) for field in layout.fields]
+    values = f"array({listed(quoted(column) for column in columns if column in view.columns)})"
+    # Going through a generator makes Spark build the array once for both sums.
+    return (
+        view.selectExpr("run_id", f"explode(array(array_compact({values}))) AS filled")
+        .groupBy(F.lit(name).alias("view_name"), "run_id")
+        .agg(
+            F.expr("count(*) AS view_rows"),
+            F.expr("sum(size(filled)) AS filled_values"),
+            F.expr("sum(length(concat_ws('', filled))) AS char_count"),
+        )
+    )

@@ -97,6 +97,12 @@ def trace_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.trace_orders(tables.crosswalk, tables.delivery_lines, tables.runs, tables.segments, tables.layout)
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in which delivered orders differ from what today's records and rules would give."""
+    tables = Tables(spark, data_dir)
+    return deliveries.drifted_fields(tables.delivery_lines, tables.crosswalk, tables.segments, tables.rules("codes"))
+
+
 def rekey_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New pension keys that exports gave to more than one real pension."""
     return privacy.rekey_collisions(Tables(spark, data_dir).crosswalk)

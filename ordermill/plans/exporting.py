@@ -1,50 +1,98 @@
-"""Writing deliveries and what accompanies them."""
+"""Writing deliveries and what accompanies them, into the folder `output` or else a new scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.config.options import REGULAR_PAYMENTS, DeliveryOptions, Step
+from ordermill.config.options import REGULAR_PAYMENTS, ConversionRules, DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.functions.sql import listed, literal, one_of, quoted
-from ordermill.jobs import bulk_export, export, loading
+from ordermill.jobs import bulk_export, export, loading, saved_views
 from ordermill.operators.cases import CASE_KEY, cases_in
 from ordermill.operators.deliveries import recounted_lines, with_starred_line
 from ordermill.operators.masking import drawn_fields
-from ordermill.plans.reading import inbox_folder
+from ordermill.operators.skew import lookup_join
+from ordermill.operators.views import chosen_seg_no
+from ordermill.plans.reading import waiting_files
 from ordermill.plans.storing import new_store
+from ordermill.reports.cases import latest_case_records
 from ordermill.reports.deliveries import delivery_digests
 from ordermill.session import concurrently
-from ordermill.sources.inbox import open_inbox
-from ordermill.sources.scratch import scratch_folder
-from ordermill.sources.store import CASE_REPORTS, CROSSWALK, HIGHEST_EXPORT_ID
+from ordermill.sources.filesystem import Folder
+from ordermill.sources.scratch import checkpointed, scratch_folder
+from ordermill.sources.store import CASE_REPORTS, CROSSWALK, HIGHEST_EXPORT_ID, TEST_CASES, VIEWS, Store
 from ordermill.sources.tables import Tables
-from ordermill.sources.text_files import read_text_folder
+from ordermill.sources.text_files import read_csv, read_text_folder
 
-STANDARD_EXPORT = export.Export("ausgang/lieferung_neu.txt", REGULAR_PAYMENTS)
+STANDARD_PATH = "ausgang/lieferung_neu.txt"
+CASE_DELIVERY_PATH = "ausgang/faelle.txt"
+PAYMENTS_VIEW = "v_payments"
+# XTS is the currency code that is reserved for tests.
+PAYMENTS_IN_TEST_CURRENCY = f"""SELECT * EXCEPT (sa_15_waehrung), nvl2(sa_15_waehrung, 'XTS', NULL) AS sa_15_waehrung
+FROM {PAYMENTS_VIEW} WHERE sa_61_seg_no IS NOT NULL"""
 
 
-def convert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the regular payments as a masked test delivery with all its companions, and read the file back."""
     tables = Tables(spark, data_dir)
-    store = new_store(tables)
-    rules, _ = concurrently(
+    store, rules = _store_with_cases(tables)
+    request = export.Export(f"{output or scratch_folder(spark, 'delivery')}/{STANDARD_PATH}", REGULAR_PAYMENTS)
+    export_id = export.export_delivery(store, rules, request, tables.segments)
+    return with_starred_line(store.delivery_lines(export_id), rules.mapping)
+
+
+def convert_select_result(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the payments of a saved view, sorted by pension and in the test currency, and read the file back."""
+    tables = Tables(spark, data_dir)
+    store, rules = new_store(tables), tables.rules("carriers", "codes", "addresses")
+    saved_views.save_views(store, tables.view_definitions.where(f"view_name = '{PAYMENTS_VIEW}'"), rules.layout)
+    order = ["panr", "prnr", "run_id", "ds_id", *map(chosen_seg_no, store.read(VIEWS).first().tags)]
+    select = ViewQuery(f"{PAYMENTS_IN_TEST_CURRENCY} ORDER BY {listed(order)}")
+    path = f"{output or scratch_folder(spark, 'delivery')}/{STANDARD_PATH}"
+    export_id = export.export_delivery(store, rules, export.Export(path, select, review_table=False), tables.segments)
+    return with_starred_line(store.delivery_lines(export_id), rules.mapping)
+
+
+def publish_case_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the latest record of every test case, and line up what crosswalk and files say about each order."""
+    tables, folder = Tables(spark, data_dir), Folder(spark, output or scratch_folder(spark, "delivery")).location
+    store, rules = _store_with_cases(tables)
+    keys = latest_case_records(store.read(TEST_CASES), tables.segments, rules.layout)
+    request = export.Export(f"{folder}/{CASE_DELIVERY_PATH}", Selection(keys=keys))
+    export.export_delivery(store, rules, request, tables.segments)
+
+    entries = store.read(CROSSWALK).selectExpr("*", "concat(panr_new, ' ', prnr_new) AS new_key")
+    noted_path = entries.first().file_path
+    lines, review, report = concurrently(
         spark,
-        lambda: tables.rules("carriers", "codes", "addresses"),
-        lambda: loading.import_test_cases(store, tables.sheet_rows),
+        lambda: read_text_folder(spark, noted_path, first_line_no=0).selectExpr("line_no AS seq", "line"),
+        lambda: read_csv(spark, request.beside(export.REVIEW_TABLE)).selectExpr("line_no AS seq", "sft__prnr"),
+        lambda: checkpointed(read_csv(spark, request.beside(export.CASE_REPORT)).groupBy("new_key").count()),
+    )
+    return (
+        lookup_join(entries, report, ["new_key"], ["seq"], "left")
+        .join(with_starred_line(lines, rules.mapping), "seq")
+        .join(review, "seq")
+        .selectExpr(
+            "seq",
+            f"substr(file_path, {len(folder) + 2}) AS file_path",
+            "panr_old",
+            "prnr_old",
+            "line_starred",
+            "sft__prnr AS review_prnr",
+            "coalesce(count, 0) AS case_rows",
+        )
     )
-    export.export_delivery(store, rules, STANDARD_EXPORT, tables.segments)
-    return with_starred_line(store.delivery_lines().select("line_no", "line"), rules.mapping)
 
 
-def convert_files_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_files_direct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert each waiting file straight into its own delivery, and read the deliveries back."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "direct")
-    rules, inbox = concurrently(spark, lambda: tables.rules("carriers", "codes"), lambda: inbox_folder(tables))
-    bulk_export.convert_files(open_inbox(spark, inbox), rules, DeliveryOptions(), folder)
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark, "direct")
+    rules, inbox = concurrently(spark, lambda: tables.rules("carriers", "codes"), lambda: waiting_files(tables))
+    bulk_export.convert_files(inbox, rules, DeliveryOptions(), folder)
     lines = read_text_folder(spark, f"{folder}/deliveries", ["file_id"], first_line_no=0).drop("bytes")
     return with_starred_line(lines, rules.mapping, bulk_export.DIRECT_STEPS)
 
 
-def export_converted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_converted_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the converted regular payments as a wide table, and describe each of its field columns.
 
     Columns whose values are drawn at random are only counted.
@@ -52,7 +100,7 @@ def export_converted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rules = tables.rules("carriers", "codes", "addresses")
     conversion = export.convert_selection(tables.segments, rules, REGULAR_PAYMENTS, DeliveryOptions())
-    table = export.save_orders(conversion, scratch_folder(spark, "orders")).orders.drop(*export.TRACE_COLUMNS)
+    table = export.save_review_table(conversion, output or scratch_folder(spark, "orders"))
 
     names = f"array({listed(map(literal, table.columns))})"
     is_drawn = one_of(f"{names}[place]", (field.column for field in drawn_fields(rules.mapping)))
@@ -87,7 +135,7 @@ def append_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     export_id = max(store.mark(HIGHEST_EXPORT_ID), last_delivered) + 1
     for _ in range(2):
-        export.append_crosswalk(store, conversion, rules, export_id, STANDARD_EXPORT.file_path)
+        export.append_crosswalk(store, conversion, rules, export_id, STANDARD_PATH)
     return store.read(CROSSWALK)
 
 
@@ -101,9 +149,9 @@ def export_case_report(spark: SparkSession, data_dir: str, all_cases: bool = Tru
     )
 
 
-def split_deliveries_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_deliveries_by_carrier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole store as deliveries of at most a thousand orders per carrier, and sum up each file."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "by-carrier")
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark, "by-carrier")
     bulk_export.split_by_carrier(tables.segments, tables.rules("carriers"), DeliveryOptions(), folder)
     return delivery_digests(read_text_folder(spark, folder, bulk_export.CARRIER_DELIVERY), bulk_export.CARRIER_DELIVERY)
 
@@ -114,8 +162,18 @@ def recount_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return recounted_lines(tables.delivery_lines, tables.mapping)
 
 
-def export_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_source_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each stored run back as a source file, and read its lines back as hexadecimal bytes."""
-    folder = scratch_folder(spark, "source-files")
+    folder = output or scratch_folder(spark, "source-files")
     bulk_export.export_source_files(Tables(spark, data_dir).segments, folder)
     return read_text_folder(spark, folder, ["run_id"]).selectExpr("run_id", "line_no", "hex(bytes) AS line_hex")
+
+
+def _store_with_cases(tables: Tables) -> tuple[Store, ConversionRules]:
+    store = new_store(tables)
+    rules, _ = concurrently(
+        tables.spark,
+        lambda: tables.rules("carriers", "codes", "addresses"),
+        lambda: loading.import_test_cases(store, tables.sheet_rows),
+    )
+    return store, rules

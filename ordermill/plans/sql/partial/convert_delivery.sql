@@ -1,4 +1,2 @@
--- uses: regular_orders as order_segments, converted_fields as final_fields, order_lines, envelopes
-SELECT seq AS line_no, masked_line AS line_starred FROM order_lines
-UNION ALL SELECT 0, header_line FROM envelopes
-UNION ALL SELECT orders + 1, trailer_line FROM envelopes
+-- uses: regular_orders as order_segments, starred_delivery
+SELECT * FROM starred_delivery

@@ -1,18 +1,21 @@
 """Loading into, merging with and deleting from a store. Each query works on its own copy of the input tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.jobs import loading, maintenance
-from ordermill.jobs.current_pensions import ORDER_FIELDS, PENSIONS, CurrentPensions
+from ordermill.jobs import loading, maintenance, saved_views
+from ordermill.jobs.current_pensions import ORDER_FIELDS, CurrentPensions
 from ordermill.operators.decoding import distinct_lines
 from ordermill.operators.records import line_fields, stored_fields
 from ordermill.operators.skew import lookup_join
-from ordermill.plans.reading import inbox_folder
+from ordermill.operators.views import view_contents
+from ordermill.plans.reading import waiting_files
 from ordermill.session import concurrently
 from ordermill.sources.scratch import checkpointed, scratch_folder
 from ordermill.sources.store import CROSSWALK, RUNS, TEST_CASES, Store
-from ordermill.sources.tables import Tables
+from ordermill.sources.tables import Tables, local_table
 
 
 def new_store(tables: Tables, *adopted: str) -> Store:
@@ -24,9 +27,10 @@ def new_store(tables: Tables, *adopted: str) -> Store:
 def load_files_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting files as runs that continue the register, and list their segments."""
     tables = Tables(spark, data_dir)
-    store, folder = concurrently(spark, lambda: new_store(tables, "runs"), lambda: inbox_folder(tables))
-    loading.load_folder(spark, folder, tables.layout, store.location)
-    return lookup_join(store.segments(), store.read(RUNS), ["run_id"], ["ds_id"]).select(
+    store, inbox = concurrently(spark, lambda: new_store(tables, "runs"), lambda: waiting_files(tables))
+    loading.load_inbox(store, inbox, tables.layout)
+    names = store.read(RUNS).select("run_id", "file_name")
+    return lookup_join(store.segments(), names, ["run_id"], ["ds_id"]).select(
         "run_id", "file_name", "ds_id", "seg_no", "tag", "raw"
     )
 
@@ -69,12 +73,12 @@ def delete_crosswalk_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_store_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the store, load the waiting files under ids that were never used, and list the new register."""
     tables = Tables(spark, data_dir)
-    store, folder = concurrently(
-        spark, lambda: new_store(tables, "segments", "runs", "crosswalk"), lambda: inbox_folder(tables)
+    store, inbox = concurrently(
+        spark, lambda: new_store(tables, "segments", "runs", "crosswalk"), lambda: waiting_files(tables)
     )
     maintenance.delete_runs(store, maintenance.ALL)
     maintenance.delete_crosswalk_entries(store, maintenance.ALL)
-    loading.load_folder(spark, folder, tables.layout, store.location)
+    loading.load_inbox(store, inbox, tables.layout)
     return loading.run_summaries(store).select("run_id", "file_name", "loaded_at", "line_count", "segment_count")
 
 
@@ -97,4 +101,18 @@ def upsert_current_pensions(spark: SparkSession, data_dir: str) -> DataFrame:
     pensions = CurrentPensions(spark, scratch_folder(spark, "pensions"))
     pensions.rebuild(stored_fields(tables.segments, tables.layout, **ORDER_FIELDS))
     pensions.merge(distinct_lines(line_fields(tables.record_lines, tables.layout, **ORDER_FIELDS)))
-    return pensions.read(PENSIONS)
+    return pensions.current()
+
+
+def save_view_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the defined views with a store, load the landed runs, and measure each view from the store's location."""
+    tables = Tables(spark, data_dir)
+    store = new_store(tables, "segments")
+    saved_views.save_views(store, tables.view_definitions, tables.layout)
+    loading.load_registered_runs(store, tables.record_lines, tables.layout)
+
+    reopened = Store(spark, store.location)
+    views, layout = saved_views.open_views(reopened), saved_views.saved_layout(reopened)
+    schema = "view_name string, run_id bigint, view_rows bigint, filled_values bigint, char_count bigint"
+    contents = (view_contents(spark, name, layout) for name in views)
+    return reduce(DataFrame.union, contents, local_table(spark, [], schema))

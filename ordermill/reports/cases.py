@@ -63,6 +63,17 @@ def case_coverage(cases: DataFrame, crosswalk: DataFrame, segments: DataFrame, l
     )
 
 
+def latest_case_records(cases: DataFrame, segments: DataFrame, layout: Layout) -> DataFrame:
+    """The key of the latest stored record of each pension that some case names."""
+    latest = (
+        stored_fields(segments, layout, **PENSION)
+        .groupBy(F.expr(_PENSION_OF_RECORD))
+        .agg(F.expr(f"max(struct({listed(RECORD_KEY)})) AS latest"))
+    )
+    named_pensions = cases.selectExpr(f"{PENSION_OF_CASE} AS case_key").distinct()
+    return latest.join(named_pensions, "case_key", "left_semi").select("latest.*")
+
+
 def case_conflicts(cases: DataFrame, segments: DataFrame, layout: Layout) -> DataFrame:
     """The described values that differ from the latest stored record of the case's pension that has the field."""
     attributes = f"stack({len(DESCRIBED_FIELDS)}, {listed(f'{name!r}, trim({name})' for name in DESCRIBED_FIELDS)})"

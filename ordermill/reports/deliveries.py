@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.config.layout import Layout, Span
+from ordermill.config.layout import OPENING_TAG, Layout, Span
 from ordermill.config.mapping import FieldMapping
-from ordermill.config.options import ConversionRules
+from ordermill.config.options import ConversionRules, DeliveryOptions
 from ordermill.functions.dates import calendar_date, utc_day
 from ordermill.functions.fields import field_value
 from ordermill.functions.numbers import number_if
-from ordermill.functions.sql import named
+from ordermill.functions.sql import listed, literal, named
 from ordermill.operators.decoding import RECORD_KEY, split_lines
 from ordermill.operators.deliveries import (
     IS_HEADER,
@@ -24,10 +24,12 @@ from ordermill.operators.deliveries import (
     parse_orders,
 )
 from ordermill.operators.envelope import ENVELOPE_WIDTH, TRAILER_ORDERS, TRAILER_TOTAL
-from ordermill.operators.mapping import code_repairs
+from ordermill.operators.mapping import code_repairs, enforce_codes, map_fields, source_tags, target_value
+from ordermill.operators.masking import drawn_fields
 from ordermill.operators.ordering import previous_values
-from ordermill.operators.records import AMOUNT, PENSION, stored_fields, with_segments
-from ordermill.operators.skew import lookup_join
+from ordermill.operators.records import AMOUNT, PENSION, RECORD_ORDER, stored_chains, stored_fields, with_segments
+from ordermill.operators.skew import lookup_join, salted_join
+from ordermill.sources.scratch import checkpointed
 
 
 def _stated(span: Span) -> str:
@@ -146,3 +148,41 @@ def trace_orders(
         source="if(entry_id IS NULL, struct(run_id, ds_id, amount), NULL)",
     )
     return timeline.where("entry_id IS NOT NULL").selectExpr("entry_id", "export_id", "day AS export_date", "source.*")
+
+
+def drifted_fields(lines: DataFrame, crosswalk: DataFrame, segments: DataFrame, rules: ConversionRules) -> DataFrame:
+    """The fields in which well-formed order lines differ from what their latest stored record would give today.
+
+    A line finds that record through the old keys and the type in its first crosswalk entry. Fields that every
+    delivery sets anew are not compared. Only records that some line leads to are gathered and mapped, each once.
+    """
+    target, source_key = rules.mapping.layout, [*PENSION, "voat"]
+    entries = (
+        crosswalk.groupBy("export_id", "seq")
+        .agg(F.expr("min_by(struct(panr_old AS panr, prnr_old AS prnr, voat), entry_id) AS old"))
+        .select("export_id", "seq", "old.*")
+    )
+    # Filters on parsed values would be pushed below the parsing and repeat it, so they follow a checkpoint.
+    parsed = checkpointed(parse_orders(lines, rules.mapping).select(*LINE_KEY, "seq", "well_formed", "line"))
+    linked = checkpointed(salted_join(parsed.where("well_formed"), entries, ["export_id", "seq"], ["line_no"]))
+    sources = checkpointed(
+        stored_fields(segments, rules.layout, **PENSION, voat="FT.voat")
+        .groupBy(*source_key)
+        .agg(F.expr(f"max({RECORD_ORDER}) AS latest"))
+        .join(linked.select(*source_key).distinct(), source_key, "left_semi")
+        .select(*source_key, "latest.*")
+    )
+
+    set_anew = {"61.zahlbeginnZLBE", *(field.address for field in drawn_fields(rules.mapping))}
+    compared = [field for field in target.fields if field.tag != OPENING_TAG and field.address not in set_anew]
+    chains = stored_chains(lookup_join(segments, sources, RECORD_KEY, [], "left_semi"), source_tags(rules))
+    mapped = map_fields(chains, rules, DeliveryOptions().file_date, only=[field.address for field in compared])
+    current = f"array({listed(target_value(rules, field.address) for field in compared)}) AS current"
+    today = enforce_codes(mapped, rules).selectExpr(*RECORD_KEY, current).join(sources, list(RECORD_KEY))
+
+    paired = with_segments(split_lines(salted_join(linked, today, source_key, LINE_KEY), target), target.tags)
+    tags, names = (f"array({listed(map(literal, texts))})" for texts in zip(*((f.tag, f.name) for f in compared)))
+    difference = f"struct({tags}[i] AS tag, {names}[i] AS field, value AS delivered_value, current[i] AS current_value)"
+    delivered = f"array({listed(map(field_value, compared))})"
+    differences = f"transform({delivered}, (value, i) -> if(value <=> current[i], NULL, {difference}))"
+    return paired.selectExpr(*LINE_KEY, f"inline(array_compact({differences}))", *RECORD_KEY)

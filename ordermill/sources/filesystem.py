@@ -1,7 +1,9 @@
 """Folder listings and small control files, on any file system that Spark can reach."""
 
 import re
-from typing import NamedTuple
+from collections.abc import Iterable
+from contextlib import closing
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,11 +27,6 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-class FileEntry(NamedTuple):
-    modified_ms: int
-    path: str
-
-
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
@@ -37,7 +34,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(location)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.location: str = self._fs.makeQualified(path).toString()
+        self.location: str = self._fs.makeQualified(path).toString().removesuffix("/")
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
@@ -52,39 +49,38 @@ class Folder:
         """The values in a folder's entries of the form `column=value`."""
         return [entry.partition("=")[2] for entry in self.names(name) if entry.startswith(f"{column}=")]
 
-    def files(self, name: str = "") -> list[FileEntry]:
-        """The files at any depth, empty ones included. Names that Spark treats as hidden are left out."""
-        found = []
-        for status in self._fs.listStatus(self._path(name)):
-            path = status.getPath()
-            base_name = path.getName()
-            if base_name.startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                found += self.files(f"{name}/{base_name}")
-            else:
-                found.append(FileEntry(status.getModificationTime(), path.toString()))
-        return found
-
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
+        with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def concatenate(self, names: Iterable[str], target: str) -> None:
+        """Copy files, one after the other, into a new file on the same file system."""
+        with closing(self._fs.create(self._new_path(target), False)) as whole:
+            for name in names:
+                with closing(self._fs.open(self._path(name))) as part:
+                    part.transferTo(whole)
 
     def publish_text(self, name: str, text: str) -> None:
-        """Write a new file so that readers find all of it or nothing."""
+        """Write a new file so that readers find all of it or nothing, and of two writers only one succeeds.
+
+        On a mounted disk a rename would overwrite, so the name is taken by a hard link. Elsewhere this rests on a
+        rename that refuses to overwrite, as on HDFS. An object store without one allows only one writer at a time.
+        """
         draft = f".draft-{uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.publish(draft, name)
+        if self.location.startswith("file:"):
+            folder = Path(self.location.removeprefix("file:"))
+            (folder / draft).write_text(text, encoding="utf-8")
+            try:
+                (folder / name).hardlink_to(folder / draft)
+            finally:
+                (folder / draft).unlink()
+        else:
+            with closing(self._fs.create(self._path(draft), False)) as stream:
+                stream.write(text.encode())
+            self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""

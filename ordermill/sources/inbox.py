@@ -4,120 +4,103 @@ CRLF, LF and CR each end a line; a last line may lack its end, and a final line
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.encoding import from_windows_1252
 from ordermill.functions.sql import literal
-from ordermill.operators.skew import lookup_join
-from ordermill.session import concurrently, shuffle_partitions
+from ordermill.operators.ordering import running_sums
+from ordermill.session import shuffle_partitions
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.scratch import checkpointed
-from ordermill.sources.tables import local_table
-from ordermill.sources.text_files import LINE_END, read_text_files, read_text_folder
+from ordermill.sources.task_files import list_files, read_lines, resolve
 
 FILE_COLUMNS = ("file_id", "file_path", "arrived_at")
 FILE_NAME = "substring_index(file_path, '/', -1)"
 
-_MANIFEST, _CONTENTS = "_manifest", "contents"
 _ANY_LINE_END = literal(r"\r\n|\n|\r")
 _FINAL_LINE_END = literal(r"(?:\r\n|\n|\r)\z")
-_BYTE_ORDER_MARK = "X'EFBBBF'"
+_DECODED = ("* EXCEPT (line_no, bytes)", "line_no AS ds_id", f"{from_windows_1252('bytes')} AS line")
 
 
 class Inbox(ABC):
-    """A set of waiting files. `files` has a row for each, with a unique `file_id`, `file_path` and `arrived_at`."""
+    """A set of waiting files. `files` has a row for each, with a unique `file_id`, `file_path` and `arrived_at`.
 
-    # The columns by which an arrival is recognised when the inbox is read again.
-    arrival_key: tuple[str, ...] = FILE_COLUMNS
+    `arrival_key` names the columns by which an arrival is recognised when the inbox is read again.
+    """
 
-    def __init__(self, files: DataFrame):
-        self.files = files.select(*FILE_COLUMNS)
+    def __init__(self, files: DataFrame, arrival_key: tuple[str, ...] = FILE_COLUMNS):
+        self.files = files
+        self.arrival_key = arrival_key
 
     @abstractmethod
     def lines(self, wanted: DataFrame) -> DataFrame:
-        """The lines of the `wanted` rows of `files`: their columns, `ds_id` from 1, and `line`.
-
-        The files are read once, however often the result is used.
-        """
-
+        """The lines of the `wanted` rows of `files`, as `ds_id` from 1 and `line`, with any columns added to those."""
 
-class LooseFiles(Inbox):
-    """Files that lie at their `file_path`. Spark skips a UTF-8 byte order mark at the start of such a file."""
 
-    arrival_key = ("file_path", "arrived_at")
+class FolderFiles(Inbox):
+    """Files that lie in a folder, each at its `location`."""
 
     def lines(self, wanted: DataFrame) -> DataFrame:
-        # Spark plans any file scan from a list of paths in memory. This is that list, without the files not wanted.
-        paths = [row.file_path for row in wanted.select("file_path").collect()]
-        lines = read_text_files(wanted.sparkSession, paths).selectExpr("path AS file_path", "line_no AS ds_id", "line")
-        return lookup_join(lines, wanted, ["file_path"], ["ds_id"])
-
-
-class UnpackedFiles(Inbox):
-    """A folder written by `unpack_files`, whose manifest keeps each file's original path and time of arrival."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark.read.parquet(f"{folder}/{_MANIFEST}/files"))
-        self._folder = folder
-
-    def lines(self, wanted: DataFrame) -> DataFrame:
-        lines = read_text_folder(wanted.sparkSession, f"{self._folder}/{_CONTENTS}", ["file_id"])
-        return lookup_join(lines.selectExpr("file_id", "line_no AS ds_id", "line"), wanted, ["file_id"], ["ds_id"])
+        return read_lines(wanted).selectExpr(*_DECODED)
 
 
 class InlineFiles(Inbox):
     """Files that travel as rows, with their content in `file_bytes`."""
 
     def __init__(self, files: DataFrame):
-        super().__init__(files)
+        super().__init__(files.select(*FILE_COLUMNS))
         self._contents = files
 
     def lines(self, wanted: DataFrame) -> DataFrame:
-        lines = checkpointed(
-            _bodies(self._contents)
-            .selectExpr("file_id", f"posexplode(split(body, {_ANY_LINE_END})) AS (place, latin)")
+        body = f"regexp_replace(decode(file_bytes, 'ISO-8859-1'), {_FINAL_LINE_END}, '')"
+        return (
+            wanted.join(self._contents.where("length(file_bytes) > 0").select("file_id", "file_bytes"), "file_id")
+            .selectExpr(*wanted.columns, f"posexplode(split({body}, {_ANY_LINE_END})) AS (place, latin)")
             .repartition(shuffle_partitions(wanted.sparkSession), "file_id", "place")
-            .selectExpr("file_id", "place + 1L AS ds_id", "encode(latin, 'ISO-8859-1') AS bytes")
-            .selectExpr("file_id", "ds_id", f"{from_windows_1252('bytes')} AS line")
+            .selectExpr(*wanted.columns, "place + 1L AS line_no", "encode(latin, 'ISO-8859-1') AS bytes")
+            .selectExpr(*_DECODED)
         )
-        return lookup_join(lines, wanted, ["file_id"], ["ds_id"])
-
-
-def open_inbox(spark: SparkSession, location: str) -> Inbox:
-    """The files in a folder. Without a manifest they arrived when they were last modified."""
-    folder = Folder(spark, location)
-    if folder.exists(_MANIFEST):
-        return UnpackedFiles(spark, folder.location)
-    listing = local_table(
-        spark,
-        [(file_id, *entry) for file_id, entry in enumerate(sorted(folder.files()), start=1)],
-        "file_id bigint, modified_ms bigint, file_path string",
-    )
-    return LooseFiles(listing.selectExpr("*", "timestamp_millis(modified_ms) AS arrived_at"))
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write files that are held as rows into a new inbox folder, line for line.
+def open_inbox(spark: SparkSession, folder: str, transfer_log: DataFrame | None = None) -> Inbox:
+    """All files below a folder, whatever their names, numbered in the order in which they were last modified.
 
-    They are stored under their ids, because their own paths may repeat or be unfit for the file system.
+    Where a transfer renames files, its log gives each name `stored_as` its `file_id`, `file_path` and `arrived_at`.
+    A file that the log lacks is an error.
     """
-    spark = files.sparkSession
-    # Spark's reader drops one leading byte order mark, so a file that starts with those bytes is given a spare.
-    guarded = f"if(startswith(bytes, {_BYTE_ORDER_MARK}), concat({_BYTE_ORDER_MARK}, bytes), bytes)"
-    contents = (
-        _bodies(files.repartition(shuffle_partitions(spark), "file_id"))
-        .selectExpr("file_id", "encode(body, 'ISO-8859-1') AS bytes")
-        .selectExpr("file_id", f"string({guarded}) AS value")
-    )
-    concurrently(
-        spark,
-        lambda: contents.write.partitionBy("file_id").text(f"{folder}/{_CONTENTS}", lineSep=LINE_END),
-        lambda: files.select(*FILE_COLUMNS).write.parquet(f"{folder}/{_MANIFEST}/files"),
+    listing = list_files(spark, folder)
+    if transfer_log is None:
+        found = listing.selectExpr("location AS file_path", "modified_at AS arrived_at", "location", "size")
+        numbered = running_sums(found, [], ["arrived_at", "file_path"], keys=found, file_id="1")
+        return FolderFiles(checkpointed(numbered), ("file_path", "arrived_at"))
+    logged = listing.selectExpr("*", "substring_index(location, '/', -1) AS stored_as").join(
+        transfer_log, "stored_as", "left"
     )
+    file_id = "coalesce(file_id, raise_error(concat('the transfer log lacks ', location))) AS file_id"
+    return FolderFiles(checkpointed(logged.selectExpr(file_id, "file_path", "arrived_at", "location", "size")))
 
 
-def _bodies(files: DataFrame) -> DataFrame:
-    """The files that have lines, each as one character per byte and without its final line end."""
-    body = f"regexp_replace(decode(file_bytes, 'ISO-8859-1'), {_FINAL_LINE_END}, '')"
-    return files.where("length(file_bytes) > 0").selectExpr("file_id", f"{body} AS body")
+def unpack_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write files that are held as rows into a new folder, byte for byte, and return the log of that transfer.
+
+    They are stored under their ids, because their own paths may repeat or be unfit for the file system.
+    """
+    target = Folder(files.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} exists already")
+    target.create()
+    location = target.location
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = resolve(location)
+        for batch in batches:
+            for name, content in zip(batch["stored_as"].to_pylist(), batch["file_bytes"]):
+                with filesystem.open_output_stream(f"{path}/{name}") as stream:
+                    stream.write(content.as_py())
+            yield batch.drop_columns(["file_bytes"])
+
+    named = files.selectExpr(*FILE_COLUMNS, "concat(file_id, '.dat') AS stored_as", "file_bytes")
+    return checkpointed(named.mapInArrow(write, named.drop("file_bytes").schema))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.sql import listed, one_of
 from ordermill.operators.cases import CASE_CELLS
 from ordermill.session import concurrently
-from ordermill.sources.filesystem import number_of
 from ordermill.sources.tables import SCHEMAS
 from ordermill.sources.text_files import read_text_folder
 from ordermill.sources.warehouse import Table, Warehouse
@@ -35,7 +34,12 @@ REJECTS = Table(
     sort_by=("run_id",),
 )
 CROSSWALK = Table("crosswalk", SCHEMAS["crosswalk"], f"entry_id div {ENTRIES_PER_SHARD}", sort_by=("entry_id",))
-EXPORTS = Table("exports", "export_id bigint, selection string, file_stem string, written_at timestamp, attempt string")
+EXPORTS = Table(
+    "exports",
+    "export_id bigint, selection string, file_stem string, written_at timestamp, file_path string, fingerprint string",
+)
+VIEWS = Table("views", SCHEMAS["view_definitions"])
+LAYOUT = Table("layout", SCHEMAS["source_layout"])
 TEST_CASES = Table("test_cases", _CASE_SCHEMA)
 REJECTED_SHEET_ROWS = Table("rejected_sheet_rows", SCHEMAS["sheet_rows"])
 CASE_REPORTS = Table(
@@ -45,11 +49,8 @@ CASE_REPORTS = Table(
     sort_by=("export_id", "entry_id"),
 )
 
-# The folders for the files of exports. Each attempt at an export writes its own, and the log names the one that counts.
-DELIVERIES, CONVERTED_ORDERS = "deliveries", "converted_orders"
-
 RUN_TABLES = (SEGMENTS, RUNS, REJECTS)
-TABLES = (*RUN_TABLES, CROSSWALK, EXPORTS, TEST_CASES, REJECTED_SHEET_ROWS, CASE_REPORTS)
+TABLES = (*RUN_TABLES, CROSSWALK, EXPORTS, TEST_CASES, REJECTED_SHEET_ROWS, CASE_REPORTS, VIEWS, LAYOUT)
 
 
 class Store(Warehouse):
@@ -68,32 +69,12 @@ class Store(Warehouse):
         """The test cases that the orders of one export stand for."""
         return self.read(CASE_REPORTS, [export_id // IDS_PER_SHARD]).where(f"export_id = {export_id}")
 
-    def attempt_folder(self, kind: str, attempt: str) -> str:
-        return f"{self.location}/{kind}/attempt={attempt}"
-
-    def delivery_folder(self, export_id: int) -> str:
-        """The folder with the file, or the parts, of a logged delivery."""
-        return f"{self.attempt_folder(DELIVERIES, self._logged_attempt(export_id))}/export_id={export_id}"
-
-    def converted_orders(self, export_id: int) -> DataFrame:
-        """The orders of a logged export as a wide table, whose columns differ from export to export."""
-        return self.spark.read.parquet(self.attempt_folder(CONVERTED_ORDERS, self._logged_attempt(export_id)))
-
-    def delivery_lines(self) -> DataFrame:
-        """The lines of all logged deliveries: `export_id`, `line_no` from 0, and `line`."""
-        logged = [f"attempt={attempt}" for attempt in self._logged_attempts().values()]
-        return read_text_folder(self.spark, f"{self.location}/{DELIVERIES}", ["export_id"], 0, logged).drop("bytes")
-
-    def discard_attempts(self, export_id: int) -> None:
-        """Remove what this process wrote for an export that it did not get to log."""
-        for name, attempt in self._attempts():
-            if number_of(attempt) == export_id:
-                self._folder.remove_if_own(name)
-
-    def obsolete_folders(self) -> list[str]:
-        logged = self._logged_attempts()
-        replaced = [name for name, attempt in self._attempts() if logged.get(number_of(attempt), attempt) != attempt]
-        return super().obsolete_folders() + [f"{self.location}/{name}" for name in replaced]
+    def delivery_lines(self, export_id: int) -> DataFrame:
+        """The `line_no`, from 0, and `line` of a logged delivery, read from where it was written."""
+        logged = self.read(EXPORTS).where(f"export_id = {export_id}").first()
+        if logged is None:
+            raise KeyError(f"export {export_id} is not logged")
+        return read_text_folder(self.spark, logged.file_path, first_line_no=0).drop("bytes")
 
     def adopt(
         self, segments: DataFrame | None = None, runs: DataFrame | None = None, crosswalk: DataFrame | None = None
@@ -116,17 +97,3 @@ class Store(Warehouse):
                 steps.append(partial(note_highest, crosswalk, entry_id=HIGHEST_ENTRY_ID, export_id=HIGHEST_EXPORT_ID))
             concurrently(self.spark, *steps)
         return self
-
-    def _logged_attempt(self, export_id: int) -> str:
-        return self._logged_attempts(f"export_id = {export_id}")[export_id]
-
-    def _logged_attempts(self, condition: str = "true") -> dict[int, str]:
-        """One folder name per export, which is no more than a listing of the store holds."""
-        return dict(self.read(EXPORTS).where(condition).select("export_id", "attempt").collect())
-
-    def _attempts(self) -> list[tuple[str, str]]:
-        return [
-            (f"{kind}/attempt={attempt}", attempt)
-            for kind in (DELIVERIES, CONVERTED_ORDERS)
-            for attempt in self._folder.partition_values(kind, "attempt")
-        ]

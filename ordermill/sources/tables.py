@@ -24,6 +24,7 @@ SCHEMAS = {
         "prnr_old string, prnr_new string, panr_old string, panr_new string, voat string"
     ),
     "delivery_lines": "export_id bigint, line_no bigint, line string",
+    "outbox_lines": "export_id bigint, line_no bigint, line string",
     "sheet_rows": "workbook string, sheet string, row_no bigint, cells array<string>",
     "source_layout": (
         "tag string, segment_name string, field_no int, field string, start_pos int, width int, "
@@ -39,6 +40,7 @@ SCHEMAS = {
         "carrier_no bigint, carrier_name string, panrs array<string>, company_no string, short_name string, "
         "sector string, locked_panrs array<string>"
     ),
+    "view_definitions": "view_no bigint, view_name string, tags array<string>",
 }
 
 
@@ -81,6 +83,14 @@ class Tables:
     def delivery_lines(self) -> DataFrame:
         return self.read("delivery_lines")
 
+    @property
+    def outbox_lines(self) -> DataFrame:
+        return self.read("outbox_lines")
+
+    @property
+    def view_definitions(self) -> DataFrame:
+        return self.read("view_definitions")
+
     @property
     def sheet_rows(self) -> DataFrame:
         return self.read("sheet_rows")

@@ -1,4 +1,8 @@
-"""Record files: ordered lines of Windows-1252 text. However large a file is, many tasks read or write it."""
+"""Ordered outputs: Windows-1252 texts and CSV tables that many tasks write at once.
+
+At every size, such an output is a folder of parts. Its `_manifest` is a table of JSON lines that gives each part's
+`part_no`, `file` and `bytes`. The parts in that order make up the whole, and `join_parts` turns them into one file.
+"""
 
 from collections.abc import Sequence
 
@@ -9,75 +13,107 @@ from ordermill.functions.encoding import from_windows_1252, to_windows_1252
 from ordermill.functions.sql import listed
 from ordermill.operators.skew import lookup_join
 from ordermill.session import scoped_settings, shuffle_partitions
-from ordermill.sources.filesystem import without_wildcards
+from ordermill.sources.filesystem import Folder, without_wildcards
 from ordermill.sources.scratch import checkpointed
 
 LINE_END = "\r\n"
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
+MANIFEST = "_manifest"
+# CSV as spreadsheets read it, with blanks kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Spark names a part after its task and its place among that task's files.
+_PART_NUMBERS = ("^part-([0-9]+)", "c([0-9]+)[.][a-z]+$")
+_PART_ORDER = listed(f"try_cast(regexp_extract(file, '{pattern}') AS int)" for pattern in _PART_NUMBERS)
 
 
 def write_text_files(
-    lines: DataFrame, folder: str, by: Sequence[str], longest: int, lines_per_part: int = LINES_PER_PART
+    lines: DataFrame, folder: str, by: Sequence[str], longest: int, lines_per_part: int | None = None
 ) -> None:
-    """Write `line` into a new folder, one subfolder per `by`, in the order of `line_no` (0 to at most `longest`).
+    """Write `line` into a new folder, as one text or as one subfolder per `by`.
 
-    A text below `lines_per_part` is one file. A longer one is cut into parts for as many tasks as a shuffle has,
-    to be joined in the order of their numbers.
+    `line_no` counts each text's lines from 0, without gaps, to at most `longest`. Every part but a text's last has
+    `lines_per_part` lines.
     """
+    lines_per_part = lines_per_part or LINES_PER_PART
     tasks = shuffle_partitions(lines.sparkSession)
-    part_size = max(lines_per_part, longest // tasks + 1)
+    lines_per_task = lines_per_part * (longest // lines_per_part // tasks + 1)
     # Files are numbered by task, so a text starts at the task its key hashes to and goes on in the following ones.
-    task = f"int(pmod(xxhash64({listed(by)}), {tasks}) + line_no div {part_size})"
+    first_task, first_tasks = (f"pmod(xxhash64({listed(by)}), {tasks})", tasks) if by else ("0", 1)
+    task = F.expr(f"int({first_task} + line_no div {lines_per_task})")
     encoded = lines.selectExpr(*by, "line_no", f"string({to_windows_1252('line')}) AS value")
-    ordered = encoded.repartitionById(tasks + longest // part_size, F.expr(task)).sortWithinPartitions(*by, "line_no")
-    ordered.drop("line_no").write.partitionBy(*by).text(folder, lineSep=LINE_END)
+    dealt = encoded.repartitionById(first_tasks + longest // lines_per_task, task)
+    writer = dealt.sortWithinPartitions(*by, "line_no").drop("line_no").write.partitionBy(*by)
+    writer.option("maxRecordsPerFile", lines_per_part).text(folder, lineSep=LINE_END)
+    _write_manifest(lines.sparkSession, folder, by)
+
+
+def write_csv(rows: DataFrame, folder: str, order: Sequence[str], columns: Sequence[str]) -> None:
+    """Write some columns of sorted rows into a new folder, in UTF-8. Every part starts with the column names."""
+    writer = rows.orderBy(*order).selectExpr(*columns).write.options(**CSV_OPTIONS, maxRecordsPerFile=LINES_PER_PART)
+    writer.csv(folder)
+    _write_manifest(rows.sparkSession, folder, [])
+
+
+def join_parts(spark: SparkSession, folder: str, target: str) -> None:
+    """Copy the parts of one text into a new file. A file has one writer, so this step alone is not parallel."""
+    manifest = Folder(spark, folder).names(MANIFEST)
+    paths = [without_wildcards(f"{folder}/{MANIFEST}/{name}") for name in manifest if name.startswith("part-")]
+    parts = spark.read.schema("part_no int, file string").json(paths).orderBy("part_no").toLocalIterator()
+    Folder(spark, folder).concatenate((part.file for part in parts), target)
 
 
-def read_text_folder(
-    spark: SparkSession, folder: str, by: Sequence[str], first_line_no: int = 1, subfolders: Sequence[str] = ("",)
-) -> DataFrame:
-    """The texts in a folder partitioned by the integer columns `by`, as `line_no`, `line` and `bytes`."""
-    paths = [without_wildcards(f"{folder}/{name}") for name in subfolders]
+def read_text_folder(spark: SparkSession, folder: str, by: Sequence[str] = (), first_line_no: int = 1) -> DataFrame:
+    """What `write_text_files` wrote: the integer columns `by`, `line_no`, `line` and `bytes`."""
     with scoped_settings(spark, _listing_settings(spark)):
-        scan = spark.read.option("basePath", folder).text(paths) if paths else spark.read.text([])
-    # A folder without any text has no partition columns.
-    keys = [f"bigint({name if name in scan.columns else 'NULL'}) AS {name}" for name in by]
-    return _numbered(scan.selectExpr("value", "_metadata", *keys), by, first_line_no)
+        scan = spark.read.text(without_wildcards(folder))
+    lines = _numbered(scan.selectExpr(*_keys(scan, by), "binary(value) AS bytes", "_metadata"), by, first_line_no)
+    return lines.selectExpr(*by, "line_no", f"{from_windows_1252('bytes')} AS line", "bytes")
 
 
-def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The given files as `path`, `line_no` from 1, `line` and `bytes`."""
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_csv` wrote, as text columns, with each row's `line_no` from 1."""
+    scan = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(without_wildcards(folder))
+    return _numbered(scan.select("*", "_metadata"), [], 1).select("line_no", *scan.columns)
+
+
+def _write_manifest(spark: SparkSession, folder: str, by: Sequence[str]) -> None:
     with scoped_settings(spark, _listing_settings(spark)):
-        scan = spark.read.text([without_wildcards(path) for path in paths])
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return _numbered(scan.selectExpr("value", "_metadata", f"{path} AS path"), ["path"], 1)
+        listing = spark.read.format("binaryFile").load(without_wildcards(folder))
+    parts = listing.selectExpr(*_keys(listing, by), "path", "_metadata.file_name AS file", "length AS bytes")
+    text = "left(path, length(path) - length(file))"
+    part_no = f"row_number() OVER (PARTITION BY {text} ORDER BY {_PART_ORDER}) AS part_no"
+    parts.selectExpr(*by, part_no, "file", "bytes").write.json(f"{folder}/{MANIFEST}")
+
+
+def _keys(scan: DataFrame, by: Sequence[str]) -> list[str]:
+    """A folder without any text has no partition columns."""
+    return [f"bigint({name if name in scan.columns else 'NULL'}) AS {name}" for name in by]
 
 
 def _numbered(scan: DataFrame, by: Sequence[str], first_line_no: int) -> DataFrame:
-    """Number lines without moving them.
+    """Add `line_no` without moving the lines.
 
     A task reads a file split in order and gives its lines consecutive ids. One small row per split then says how
     to shift those ids so that they continue the splits before. The checkpoint pins the ids for both uses.
     """
-    split = [*by, "file", "split_start"]
+    split = ["_text", "file", "split_start"]
     lines = checkpointed(
         scan.selectExpr(
-            *by,
+            "* EXCEPT (_metadata)",
+            f"concat_ws('/', {listed(f'string({name})' for name in by or ['0'])}) AS _text",
             "_metadata.file_name AS file",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS line_id",
-            "binary(value) AS bytes",
         )
     )
-    lines_before = f"sum(size) OVER (PARTITION BY {listed(by)} ORDER BY length(file), file, split_start) - size"
+    lines_before = f"sum(size) OVER (PARTITION BY _text ORDER BY {_PART_ORDER}, split_start) - size"
     shifts = checkpointed(
         lines.groupBy(*split)
         .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"))
         .selectExpr(*split, f"{first_line_no} + {lines_before} - first_id AS shift")
     )
-    return lookup_join(lines, shifts, split, ["line_id"]).selectExpr(
-        *by, "line_id + shift AS line_no", f"{from_windows_1252('bytes')} AS line", "bytes"
-    )
+    return lookup_join(lines, shifts, split, ["line_id"]).selectExpr("*", "line_id + shift AS line_no")
 
 
 def _listing_settings(spark: SparkSession) -> dict[str, int]:

@@ -107,9 +107,9 @@ class Warehouse:
     def mark(self, name: str) -> int:
         return self._latest().marks.get(name, 0)
 
-    def obsolete_folders(self) -> list[str]:
+    def obsolete_folders(self, tables: Sequence[Table] | None = None) -> list[str]:
         """The folders that no reader needs any more. Deleted rows are off the disk once these are removed."""
-        return [f"{self.location}/{name}" for name in self._obsolete()]
+        return [f"{self.location}/{name}" for name in self._obsolete(tables or self._tables)]
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -120,14 +120,14 @@ class Warehouse:
         if (change.commit.live, change.commit.marks) != (before.live, before.marks):
             self._folder.publish_text(_commit_file(change.commit.number), json.dumps(asdict(change.commit)))
             self._commit = change.commit
-        for name in self._obsolete():
+        for name in self._obsolete(self._tables):
             self._folder.remove_if_own(name)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the shards that several batches have added to, which leaves fewer and larger files."""
+    def compact(self, table: Table, least_batches: int = 2) -> None:
+        """Rewrite the shards that `least_batches` or more have added to, which leaves fewer and larger files."""
         with self.transaction() as change:
             batches_of = Counter(chain.from_iterable(change.commit.live.get(table.name, {}).values()))
-            if scattered := {shard for shard, batches in batches_of.items() if batches > 1}:
+            if scattered := {shard for shard, batches in batches_of.items() if batches >= least_batches}:
                 change.replace(table, self.read(table, scattered), scattered)
 
     def write_batch(self, table: Table, batch: str, rows: DataFrame) -> list[int]:
@@ -151,9 +151,9 @@ class Warehouse:
             self._commit = Commit(**json.loads(self._folder.read_text(_commit_file(newest))))
         return self._commit
 
-    def _obsolete(self) -> list[str]:
+    def _obsolete(self, tables: Sequence[Table]) -> list[str]:
         commit, names = self._latest(), []
-        for table in self._tables:
+        for table in tables:
             live = commit.live.get(table.name, {})
             for batch in self._folder.partition_values(table.name, "batch"):
                 folder = f"{table.name}/batch={batch}"
@@ -190,6 +190,8 @@ class Transaction:
             live[batch] = [] if shards is None else [shard for shard in held if shard not in shards]
             if not live[batch]:
                 del live[batch]
+                if batch in self.commit.thinned:
+                    self.commit.thinned.remove(batch)
             elif live[batch] != held and batch not in self.commit.thinned:
                 self.commit.thinned.append(batch)
 

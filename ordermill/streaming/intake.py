@@ -6,27 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.config.layout import Layout
 from ordermill.config.options import ConversionRules, DeliveryOptions
 from ordermill.functions.fields import record_amount
-from ordermill.jobs.loading import load_inbox, run_summaries
+from ordermill.jobs.loading import compact_when_due, load_inbox, run_summaries
 from ordermill.operators.conversion import number_orders, order_lines
 from ordermill.operators.decoding import RECORD_KEY, distinct_lines, split_lines
 from ordermill.operators.mapping import COUNTERS, enforce_codes, map_fields, with_counters
-from ordermill.sources.inbox import InlineFiles, LooseFiles
+from ordermill.sources.inbox import InlineFiles
 from ordermill.sources.store import Store
 from ordermill.streaming.job import StreamJob
 
 
-def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the names of the files that appear in a folder. Spark does not report empty ones."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(folder, recursiveFileLookup=True)
-    return files.selectExpr("xxhash64(path) AS file_id", "path AS file_path", "modificationTime AS arrived_at")
-
-
 class FileLoader(StreamJob):
     """Loads each arriving file into the store exactly once.
 
-    The source is `arriving_files`, or rows that carry their content in `file_bytes`. The store recognises an
-    arrival that it has registered, so a replayed batch adds nothing.
+    The source has a row per file, with its content in `file_bytes`; for a folder there is `loading.watch_folder`. The
+    store recognises an arrival that it has registered, so a replayed batch adds nothing.
     """
 
     def __init__(self, location: str, store: Store, layout: Layout):
@@ -35,10 +28,9 @@ class FileLoader(StreamJob):
         self._layout = layout
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        inbox_of = InlineFiles if "file_bytes" in source.columns else LooseFiles
-
         def load(files: DataFrame, _batch_id: int) -> None:
-            load_inbox(self._store, inbox_of(files), self._layout)
+            load_inbox(self._store, InlineFiles(files), self._layout)
+            compact_when_due(self._store)
 
         return [self._launch(source.writeStream.foreachBatch(load))]
 

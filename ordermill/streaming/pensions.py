@@ -10,13 +10,22 @@ from ordermill.functions.sql import listed
 from ordermill.operators.cases import CASE_KEY, PENSION_OF_CASE, lists_type
 from ordermill.operators.decoding import RECORD_KEY, distinct_lines
 from ordermill.operators.records import AMOUNT, NAMED_PENSION, PENSION, RECORD_ORDER, has_note, line_fields
-from ordermill.operators.skew import salted_join
-from ordermill.sources.scratch import checkpointed
-from ordermill.streaming.job import KeyedTable, StreamJob
+from ordermill.operators.skew import hot_keys, join_with_salts, lookup_join, salted_join
+from ordermill.session import concurrently
+from ordermill.sources.scratch import checkpointed, scratch_folder
+from ordermill.sources.warehouse import Table, Warehouse
+from ordermill.streaming.job import BATCHES_PER_COMPACTION, KeyedTable, StreamJob
 
 TRACKED_FIELDS = {"zuname": "11.zuname", "ort": "13.ort", "iban": "15.iban", "zlbt": "61.zlbt"}
 CONFLICT_DAYS = 7
-CONFLICT_SALTS = 8
+CASES_PER_SHARD = 100_000
+BATCHES_DONE = "batches_done"
+CONFLICTS = Table(
+    "conflicts",
+    "note_run_id bigint, note_ds_id bigint, run_id bigint, ds_id bigint, panr string, prnr string, amount bigint, "
+    "after_note boolean",
+    shard="run_id div 100000",
+)
 
 
 class PensionState(StreamJob):
@@ -51,12 +60,20 @@ class CaseArrivals(StreamJob):
     """For each test case, how many lines with its key and one of its transaction types have landed.
 
     Lines are counted per pension and type before they meet the catalogue, so a busy pension adds one row a batch.
+    The catalogue is sharded by pension and searched for hot keys once, and a batch reads only the shards it touches.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout, cases: DataFrame):
         super().__init__(spark, location)
         self._layout = layout
-        self._cases = checkpointed(cases.selectExpr(*CASE_KEY, "dekas", f"{PENSION_OF_CASE} AS pension"))
+        keyed = cases.selectExpr(*CASE_KEY, "dekas", f"{PENSION_OF_CASE} AS pension")
+        keyed = checkpointed(keyed).where("pension IS NOT NULL")
+        shard = f"pmod(xxhash64(pension), {keyed.count() // CASES_PER_SHARD + 1})"
+        self._cases = Table("cases", keyed.schema.toDDL(), shard, sort_by=("pension",))
+        self._catalogue = Warehouse(spark, scratch_folder(spark, "cases"), [self._cases])
+        with self._catalogue.transaction() as change:
+            change.append(self._cases, keyed)
+        self._salts = hot_keys(keyed, ["pension"])
         schema = (
             "workbook string, sheet string, row_no bigint, voat string, line_count bigint, first_sent_at timestamp, "
             "earliest struct<run_id: bigint, ds_id: bigint>"
@@ -76,7 +93,9 @@ class CaseArrivals(StreamJob):
 
         def notify(changed: DataFrame, batch_id: int) -> None:
             # A join may stop reading one side early, but a stateful batch commits only if it is read to its end.
-            matches = salted_join(self._cases, checkpointed(changed), ["pension"], CASE_KEY)
+            changed = checkpointed(changed)
+            cases = self._catalogue.read(self._cases, self._cases.shards_of(changed))
+            matches = join_with_salts(cases, changed, ["pension"], CASE_KEY, self._salts)
             self._arrivals.update(matches.where(lists_type("voat")), batch_id)
 
         return [self._launch(landed.writeStream.outputMode("update").foreachBatch(notify))]
@@ -97,50 +116,70 @@ class CaseArrivals(StreamJob):
 class CessationConflicts(StreamJob):
     """The pairs of a cessation note and a payment to the pension it replaces, sent within `days` of each other.
 
-    The join key holds a time bucket, so a line meets only its neighbours in time, and a salt, so the payments of
-    one pension spread over tasks. Notes, the smaller side, are copied to each bucket and salt they could match.
+    Each note and payment is kept once, in a table sharded by time. A batch reads the shards in its reach, takes from
+    them only its own pensions, and salts just those that are hot in it, by their volume. Its lines, its pairs and its
+    number are committed together, so a replayed batch adds nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, layout: Layout, days: int = CONFLICT_DAYS, salts: int = CONFLICT_SALTS
-    ):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout, days: int = CONFLICT_DAYS):
         super().__init__(spark, location)
         self._layout = layout
-        self._reach_micros = days * 86_400_000_000
-        self._salts = salts
-        self._folder = f"{location}/conflicts"
+        self._reach = days * 86_400_000_000
+        schema = "run_id bigint, ds_id bigint, sent bigint, panr string, prnr string, is_note boolean, amount bigint"
+        self._mentions = Table("mentions", schema, self._period("sent"), sort_by=tuple(PENSION))
+        self._warehouse = Warehouse(spark, f"{location}/tables", [self._mentions, CONFLICTS])
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        reach = self._reach_micros
-
-        def bucket(micros: str) -> str:
-            return f"({micros}) - pmod({micros}, {2 * reach})"
-
         timed = source.where("sent_at IS NOT NULL").selectExpr(*RECORD_KEY, "line", "unix_micros(sent_at) AS sent")
-        notes = line_fields(timed, self._layout, **NAMED_PENSION).where(has_note(self._layout))
-        notes = distinct_lines(notes).selectExpr(
+        roles = f"""stack(2,
+            named_panr, named_prnr, true, {has_note(self._layout)},
+            panr, prnr, false, payment IS NOT NULL) AS (panr, prnr, is_note, applies)"""
+        mentions = (
+            line_fields(timed, self._layout, **PENSION, **NAMED_PENSION, payment="61", amount=AMOUNT)
+            .selectExpr(*RECORD_KEY, "sent", "amount", roles)
+            .where("applies")
+            .select(*self._mentions.columns)
+            .dropDuplicates([*RECORD_KEY, "is_note"])
+        )
+        return [self._launch(mentions.writeStream.foreachBatch(self._pair_up))]
+
+    def result(self) -> DataFrame:
+        return self._warehouse.read(CONFLICTS)
+
+    def _pair_up(self, batch: DataFrame, batch_id: int) -> None:
+        new, warehouse = checkpointed(batch), self._warehouse
+        if warehouse.mark(BATCHES_DONE) > batch_id:
+            return
+        in_reach = {period + step for period in self._mentions.shards_of(new) for step in (-1, 0, 1)}
+        earlier = warehouse.read(self._mentions, in_reach)
+        pensions = new.select(*PENSION).distinct()
+        old = checkpointed(lookup_join(earlier, pensions, list(PENSION), RECORD_KEY, "left_semi"))
+        pairs = self._conflicts(new, new.unionByName(old)).union(self._conflicts(old, new))
+        with warehouse.transaction() as change:
+            change.raise_mark(BATCHES_DONE, batch_id + 1)
+            concurrently(
+                self.spark, lambda: change.append(self._mentions, new), lambda: change.append(CONFLICTS, pairs)
+            )
+        if batch_id % BATCHES_PER_COMPACTION == BATCHES_PER_COMPACTION - 1:
+            warehouse.compact(self._mentions)
+            warehouse.compact(CONFLICTS)
+
+    def _conflicts(self, paying: DataFrame, noting: DataFrame) -> DataFrame:
+        """The payments among some mentions with the notes among others. A note's reach touches two periods."""
+        payments = paying.where("NOT is_note").selectExpr("*", f"{self._period('sent')} AS period")
+        periods = listed(self._period(f"sent {sign} {self._reach}") for sign in "-+")
+        notes = noting.where("is_note").selectExpr(
             "run_id AS note_run_id",
             "ds_id AS note_ds_id",
             "sent AS noted",
-            "named_panr AS panr",
-            "named_prnr AS prnr",
-            f"explode(array({bucket(f'sent - {reach}')}, {bucket(f'sent + {reach}')})) AS bucket",
-            f"explode(sequence(0L, {self._salts - 1})) AS salt",
+            *PENSION,
+            f"explode(array({periods})) AS period",
         )
-        payments = line_fields(timed, self._layout, **PENSION, payment="61", amount=AMOUNT)
-        payments = distinct_lines(payments.where("payment IS NOT NULL").drop("payment")).selectExpr(
-            "*", f"{bucket('sent')} AS bucket", f"pmod(xxhash64({listed(RECORD_KEY)}), {self._salts}) AS salt"
-        )
-        conflicts = (
-            payments.join(notes, [*PENSION, "bucket", "salt"])
-            .where(f"abs(sent - noted) <= {reach} AND (run_id != note_run_id OR ds_id != note_ds_id)")
+        return (
+            salted_join(payments, notes, [*PENSION, "period"], RECORD_KEY)
+            .where(f"abs(sent - noted) <= {self._reach} AND (run_id != note_run_id OR ds_id != note_ds_id)")
             .selectExpr("note_run_id", "note_ds_id", *RECORD_KEY, *PENSION, "amount", "sent > noted AS after_note")
         )
-        return [self._launch(conflicts.writeStream.format("parquet").option("path", self._folder))]
 
-    def result(self) -> DataFrame:
-        schema = (
-            "note_run_id bigint, note_ds_id bigint, run_id bigint, ds_id bigint, panr string, prnr string, "
-            "amount bigint, after_note boolean"
-        )
-        return self.spark.read.schema(schema).parquet(self._folder)
+    def _period(self, micros: str) -> str:
+        return f"(({micros}) - pmod({micros}, {2 * self._reach})) div {2 * self._reach}"

@@ -1,13 +1,13 @@
 """Running queries and keeping what the tests want to know about them."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from ordermill.plans.catalogue import all_queries
@@ -19,7 +19,7 @@ KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false
 
 
 class QueryRun(NamedTuple):
-    """A query's rows, and the physical plans of its result and of everything it checkpointed on the way."""
+    """A query's rows, and the physical plans of its result and of everything it checkpointed or wrote on the way."""
 
     result: pa.Table
     plans: str
@@ -38,23 +38,28 @@ class QueryRunner:
         return self._runs[name].result()
 
     def prepare(self, names: Iterable[str]) -> None:
-        checkpointed, checkpoint = defaultdict(list), DataFrame.checkpoint
+        steps = defaultdict(list)
 
-        def noting_checkpoint(rows: DataFrame) -> DataFrame:
-            checkpointed[rows.sparkSession].append(rows)
-            return checkpoint(rows)
+        def noting(action: Callable, rows_of: Callable[..., DataFrame]) -> Callable:
+            def act(owner, *args, **options):
+                steps[rows_of(owner).sparkSession].append(rows_of(owner))
+                return action(owner, *args, **options)
+
+            return act
 
         def run(name: str, session: SparkSession) -> QueryRun:
             with scoped_settings(session, KEEP_SMALL_PARTITIONS):
                 rows = all_queries()[name](session, self._data_dir)
                 result = rows.toArrow()
-            plans = (step._jdf.queryExecution().executedPlan().toString() for step in [*checkpointed[session], rows])
+            plans = (step._jdf.queryExecution().executedPlan().toString() for step in [*steps[session], rows])
             return QueryRun(result, "\n".join(plans))
 
         # PySpark sets up `foreachBatch` on first use, and not in a thread-safe way, so streams take turns.
         batches, streams = ThreadPoolExecutor(PARALLEL_QUERIES), ThreadPoolExecutor(1)
         with pytest.MonkeyPatch.context() as patch, batches, streams:
-            patch.setattr(DataFrame, "checkpoint", noting_checkpoint)
+            patch.setattr(DataFrame, "checkpoint", noting(DataFrame.checkpoint, lambda rows: rows))
+            for write in (DataFrameWriter.parquet, DataFrameWriter.text, DataFrameWriter.csv, DataFrameWriter.json):
+                patch.setattr(DataFrameWriter, write.__name__, noting(write, lambda writer: writer._df))
             for name in sorted(set(names) - set(self._runs)):
                 pool = streams if name.startswith("stream_") else batches
                 self._runs[name] = pool.submit(run, name, self._spark.newSession())

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from ordermill.sources.tables import SCHEMAS
 
-CONFIGURATION = ("source_layout", "field_mapping", "code_tables", "address_pool", "carriers")
+CONFIGURATION = ("source_layout", "field_mapping", "code_tables", "address_pool", "carriers", "view_definitions")
 
 
 def sample_folder(scale: str = "sf0.001") -> Path:

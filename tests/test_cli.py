@@ -2,14 +2,15 @@
 
 import pytest
 
-from ordermill.cli import main
+from ordermill.cli import ROWS_REMAIN, main
 from ordermill.config.options import REGULAR_PAYMENTS
+from ordermill.sources import filesystem
 from ordermill.sources.store import CROSSWALK, Store
 from tests.support.records import line, payment, person, windows_1252
 from tests.support.tables import sample_folder
 
 
-def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
+def test_load_select_convert_export_and_delete(spark, tmp_path, capsys, monkeypatch):
     def run(*arguments) -> str:
         main([str(argument) for argument in arguments])
         return capsys.readouterr().out
@@ -29,17 +30,23 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
     shown = run("select", "SELECT * FROM v WHERE voat = '21'", "--view", "v", "11", *store, *config)
     assert "s11__zuname" in shown and "Šimek" in shown and "run_id" not in shown
 
-    reply = run("convert", "trial", "--runs", 1, "--delivery-no", 12, "--skip", "rekey", *dates, *store, *config)
+    trial = tmp_path / "trial.txt"
+    reply = run("convert", trial, "--runs", 1, "--delivery-no", 12, "--skip", "rekey", *dates, *store, *config)
     assert reply.startswith("export 1")
-    header, order, trailer = only_file("store/deliveries/*/export_id=1").splitlines()
+    header, order, trailer = only_file("trial.txt").splitlines()
     assert (header[23:29], header[61:66], trailer[-3:]) == (b"030230", b"12.29", b"012")
     assert b"00000000000001" in order and b"\x8aimek" in order
     assert Store(spark, str(tmp_path / "store")).read(CROSSWALK).isEmpty()
     run("table", "exports", "--where", "export_id = 1", "--csv", "--output", tmp_path / "log", *store)
     columns, entry = only_file("log").decode().splitlines()
-    assert columns == "export_id,selection,file_stem,written_at,attempt"
+    assert columns == "export_id,selection,file_stem,written_at,file_path,fingerprint"
     assert entry.startswith(f"1,(run_id IN (1)) AND ({REGULAR_PAYMENTS.where}),trial,")
 
+    assert "is refused" in run("save-views", sample_folder() / "view_definitions.parquet", *store, *config)
+    select = ("SELECT * FROM v_payments", "--single-file", "--skip", "rekey")
+    run("convert-select", tmp_path / "view.txt", *select, *dates, *store, *config)
+    assert len((tmp_path / "view.txt").read_bytes().splitlines()) == 4
+
     run("convert-files", inbox, tmp_path / "direct", *dates, *config)
     assert len(only_file("direct/deliveries/file_id=1").splitlines()) == 4
     run("compact", *store)
@@ -47,12 +54,21 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys):
     assert only_file("back/run_id=1") == content
 
     run("delete-entries", "--all", *store)
-    run("delete-runs", "--ids", 1, *store)
+    monkeypatch.setattr(filesystem, "PROCESS_MARK", "later")
+    with pytest.raises(SystemExit) as ending:
+        run("delete-runs", "--ids", 1, *store)
+    said = capsys.readouterr()
+    assert ending.value.code == ROWS_REMAIN and "remain on disk" in said.err and "store/segments/batch=" in said.out
     with pytest.raises(SystemExit):
-        run("convert", "nothing-left", *dates, *store, *config)
+        run("convert", tmp_path / "nothing-left", *dates, *store, *config)
     assert "no record matches" in capsys.readouterr().err
 
 
 def test_a_ready_made_query_is_written_to_a_new_folder(spark, tmp_path):
     main(["query", "delivery_trailers", str(sample_folder()), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).where("length(trailer_line) = 80").count() > 0
+
+
+def test_a_query_writes_its_own_files_where_it_is_told(spark, tmp_path):
+    main(["query", "decode_rejects", str(sample_folder()), "--files", str(tmp_path / "quarantine")])
+    assert "line" in spark.read.parquet(str(tmp_path / "quarantine")).columns

@@ -1,86 +1,32 @@
 """Exports, from a delivery derived by hand to restarts and refusals. All people and accounts are made up."""
 
+import csv
 from dataclasses import replace
 from datetime import date
-from itertools import accumulate
 from pathlib import Path
 
 import pytest
 
-from ordermill.config.layout import Field, Layout, Segment
-from ordermill.config.lookups import Carrier, CarrierRegistry, CodeTables
-from ordermill.config.mapping import TARGET_TAG_FIELD, Candidate, FieldMapping, FieldRule
-from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
+from ordermill.config.lookups import CodeTables
+from ordermill.config.options import DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.config.rows import ConfigError
-from ordermill.jobs import export, loading
+from ordermill.jobs import export, loading, saved_views
 from ordermill.operators.conversion import convert_orders, order_lines, stored_orders
 from ordermill.operators.decoding import decode_segments
+from ordermill.reports.deliveries import line_faults, validate_deliveries
+from ordermill.reports.sampling import covering_records
+from ordermill.sources import text_files
 from ordermill.sources.filesystem import Folder
-from ordermill.sources.store import CROSSWALK, DELIVERIES, EXPORTS, Store
+from ordermill.sources.store import CROSSWALK, EXPORTS, Store
+from ordermill.sources.tables import local_table
 from tests.support.comparing import tuples
+from tests.support.files import parts_of
 from tests.support.records import line, payment, person, segment, stored, windows_1252
+from tests.support.small_format import DELIVERY, SMALL, SOURCE_LINES
 from tests.support.stops import stopped_before
 
-SOURCE_LINES = [
-    "A2100211111111111111111Mustermann        61202001000100030",
-    "A2170222222222222222361+Probe            61000000   250 11",
-    "A7100933333333333333710000040",
-    "A2100244444444444444117Öz                61202001000000591",
-]
-DELIVERY = [
-    "VOSZRP 1234567899999999040124Kasse Nord     DBP Rente      ZA11.21   1       001",
-    "00020240104000001000000010000084   2100219690000M55001 111Musterma61202201000100030Ÿ",
-    "00020240104000002000000035000084   2170219690000A55002 110+Probe  61000000000250011Ÿ",
-    "00020240104000003000000035400065   7100219690000A00003 710000040Ÿ",
-    "00020240104000004000000035450084   2100219690000Ö55004 110Öz      61202207000000591Ÿ",
-    "NCSZ 00000004 0000000400000000         3545                                  001",
-]
 UNMASKED = DeliveryOptions(steps=Step.ALL & ~Step.MASK_IBANS & ~Step.MASK_ADDRESSES)
-EVERYTHING = export.Export("out/all.txt", Selection(), UNMASKED)
-
-
-def small_rules() -> ConversionRules:
-    def source(tag: str, **widths: int) -> Segment:
-        starts = accumulate(widths.values(), initial=0)
-        return Segment(tag, tag, tuple(Field(tag, name, start, widths[name]) for name, start in zip(widths, starts)))
-
-    def rule(address: str, width: int, kind: str, *names: str) -> FieldRule:
-        candidates = (Candidate(None, name) if name[0] in "#n" else Candidate(*name.split(".")) for name in names)
-        return FieldRule(*address.split("."), width, kind == "zero", tuple(candidates))
-
-    segments = (
-        source("FT", ind=1, voat=2, panr=3, prnr=14),
-        source("11", satzart=2, anrede=1, zuname=18),
-        source("36B", satzart=2, folge=1, zuname=18),
-        source("61", satzart=2, zlbe=6, zlbt=7, zlzr=1, zlte=1),
-        source("71", satzart=2, zlbt=7),
-    )
-    field_rules = (
-        rule("FT.laengeSL", 3, "zero", "#laenge"),
-        rule("FT.auftragsdatumDT", 8, "zero", "#auftragsdatum"),
-        rule("FT.laufendeNummerZL", 6, "zero", "#laufendeNr"),
-        rule("FT.beitragssummeBTSU", 11, "zero", "#beitragssumme"),
-        rule("FT.gesamtlaengeSL", 4, "zero", "#gesamtlaenge"),
-        rule("FT.reserve", 3, "text", "#reserve"),
-        rule("FT.voat", 2, "zero", "FT.voat"),
-        rule("FT.panr", 3, "zero", "FT.panr"),
-        rule("FT.prnr", 14, "text", "FT.prnr"),
-        rule("FT.merkmal", 1, "text", "n.a."),
-        *(rule(f"{tag}.{TARGET_TAG_FIELD}", 2, "text") for tag in ("71", "61", "11")),
-        rule("71.zlbt", 7, "zero", "71.zlbt"),
-        rule("11.anredeschluesselANREDSC", 1, "zero", "11.anrede", "#reserve"),
-        rule("11.zunameZUNAME", 8, "text", "11.zuname", "36B.zuname", "36E.zuname"),
-        rule("61.zahlbeginnZLBE", 6, "zero", "61.zlbe"),
-        rule("61.zahlbetragZLBT", 7, "zero", "61.zlbt"),
-        rule("61.zahlzeitraumZLZR", 1, "zero", "61.zlzr"),
-        rule("61.zahlterminZLTE", 1, "zero", "61.zlte"),
-    )
-    carriers = (Carrier(1, ("002", "702"), "12345678", "Kasse Nord"), Carrier(2, ("009",)), Carrier(3, ("970", "971")))
-    codes = CodeTables({"11.anredeschluesselANREDSC": ("0", "1", "2")})
-    return ConversionRules(Layout(segments), FieldMapping(field_rules), CarrierRegistry(carriers), codes)
-
-
-SMALL = small_rules()
+DELIVERED_BYTES = windows_1252("".join(f"{text}\r\n" for text in DELIVERY))
 
 
 @pytest.fixture
@@ -89,57 +35,144 @@ def store(spark, table, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store")).adopt(decode_segments(lines, SMALL.layout))
 
 
-def delivered_bytes(store: Store, export_id: int) -> bytes:
-    (file,) = Path(store.delivery_folder(export_id).removeprefix("file:")).glob("part-*")
-    return file.read_bytes()
+@pytest.fixture
+def out(tmp_path) -> Path:
+    return tmp_path / "out"
+
+
+@pytest.fixture
+def everything(out) -> export.Export:
+    return export.Export(f"{out}/all.txt", Selection(), UNMASKED)
+
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    return [row for part in parts_of(folder) for row in csv.DictReader(part.decode().splitlines())]
 
-def test_a_delivery_derived_by_hand_is_matched_byte_for_byte(store, table):
+
+def test_a_delivery_derived_by_hand_is_matched_byte_for_byte(store, table, out, everything, monkeypatch):
     def case(prnr_digit: str, types: str) -> list[str | None]:
         return ["1", f"X 002 {prnr_digit * 14}", None, None, None, None, types]
 
     sheet = [["Nr."], case("1", "21,71"), case("4", "71")]
     loading.import_test_cases(store, table("sheet_rows", [("w", "s", n, cells) for n, cells in enumerate(sheet)]))
 
-    assert export.export_delivery(store, SMALL, EVERYTHING) == 1
-    assert delivered_bytes(store, 1) == windows_1252("".join(f"{text}\r\n" for text in DELIVERY))
-    assert tuples(store.read(CROSSWALK))[2] == (3, 1, 3, "out/all.txt", "3" * 14, "19690000A00003", "009", "002", "71")
-    assert tuples(store.read(EXPORTS).drop("written_at", "attempt")) == [(1, "true", "all")]
+    monkeypatch.setattr(text_files, "LINES_PER_PART", 2)
+
+    assert export.export_delivery(store, SMALL, everything) == 1
+    assert [part.count(b"\r\n") for part in parts_of(out / "all.txt")] == [2, 2, 2]
+    assert b"".join(parts_of(out / "all.txt")) == DELIVERED_BYTES
+    path = f"file:{out}/all.txt"
+    assert tuples(store.read(CROSSWALK))[2] == (3, 1, 3, path, "3" * 14, "19690000A00003", "009", "002", "71")
+    assert tuples(store.read(EXPORTS).drop("written_at", "fingerprint")) == [(1, "true", "all", path)]
     assert tuples(store.case_report(1).select("new_key", "voat", "dekas")) == [("002 19690000M55001", "21", "21,71")]
-    wide = store.converted_orders(1).select("seq", "sft__reserve", "s71__zlbt")
-    assert tuples(wide)[1:3] == [(2, "   ", None), (3, "   ", "0000040")]
+    (reported,) = csv_rows(out / "all_testfallbeschreibungen.csv")
+    assert (reported["new_key"], reported["dekas"]) == ("002 19690000M55001", "21,71")
 
-    with_all_cases = replace(EVERYTHING, file_path="again", options=replace(UNMASKED, all_cases=True))
-    assert export.export_delivery(store, SMALL, with_all_cases) == 2
+    review = csv_rows(out / "all_testdaten.csv")
+    assert list(review[0]) == [rule.column for rule in SMALL.targets.values()]
+    assert ["".join(row.values()) + "Ÿ" for row in review] == DELIVERY[1:-1]
+
+    joined = export.Export(f"{out}/again", Selection(), replace(UNMASKED, all_cases=True), single_file=True)
+    assert export.export_delivery(store, SMALL, joined) == 2
+    assert (out / "again").read_bytes() == DELIVERED_BYTES
+    assert tuples(store.delivery_lines(2)) == list(enumerate(DELIVERY))
     assert tuples(store.case_report(2).select("entry_id", "voat_listed")) == [(5, True), (8, False)]
 
 
-def test_an_unlogged_delivery_is_replaced_and_a_logged_one_is_left_alone(store):
-    with stopped_before(Folder, "publish_text"):
-        export.export_delivery(store, SMALL, EVERYTHING)
-    location = Path(store.location.removeprefix("file:"))
-    (unlogged,) = (location / DELIVERIES).iterdir()
-    assert store.delivery_lines().isEmpty() and store.read(CROSSWALK).isEmpty()
+@pytest.mark.parametrize("files_published", [0, 1], ids=["before the files are moved", "before the commit"])
+def test_a_stopped_export_is_completed_and_a_logged_one_left_alone(store, tmp_path, out, everything, files_published):
+    with stopped_before(Folder, "publish_text", after_calls=files_published):
+        export.export_delivery(store, SMALL, everything)
+    assert (out / "all.txt").exists() == files_published
+    assert store.read(EXPORTS).isEmpty() and store.read(CROSSWALK).isEmpty()
+
+    export.export_delivery(store, SMALL, everything)
+    files = sorted(tmp_path.rglob("*"))
+    assert export.export_delivery(store, SMALL, everything) == 1
+    assert sorted(tmp_path.rglob("*")) == files
+    assert not list(out.glob("draft*")) and not store.obsolete_folders()
+    assert tuples(store.delivery_lines(1)) == list(enumerate(DELIVERY)) and store.read(CROSSWALK).count() == 4
+
+
+def test_several_exports_resume_after_a_stop_between_writing_and_logging(store, out):
+    plain = DeliveryOptions(steps=Step.NONE)
+    types = ("21", "99", "71")
+    exports = [export.Export(f"{out}/{t}.txt", Selection(f"voat = '{t}'"), plain, review_table=False) for t in types]
+    with stopped_before(Folder, "publish_text", after_calls=2):
+        export.export_deliveries(store, SMALL, exports)
+    first = sorted((out / "21.txt").iterdir())
+    assert not (out / "71.txt").exists()
+
+    export.export_deliveries(store, SMALL, exports)
+    assert tuples(store.read(EXPORTS).select("export_id", "file_stem")) == [(1, "21"), (2, "71")]
+    assert sorted((out / "21.txt").iterdir()) == first and parts_of(out / "71.txt")[0].count(b"\r\n") == 3
+
+
+def test_a_changed_request_never_gets_an_earlier_delivery(store, table, tmp_path, everything):
+    plain = replace(everything, options=DeliveryOptions(steps=Step.NONE), review_table=False)
+    export.export_delivery(store, SMALL, plain)
+    other_values = store.segments().selectExpr("* EXCEPT (raw)", "replace(raw, 'Probe', 'Prima') AS raw")
+    for rules, request, segments in [
+        (SMALL, replace(plain, options=UNMASKED), None),
+        (SMALL, replace(plain, options=replace(plain.options, seed=1)), None),
+        (SMALL, replace(plain, selection=Selection("voat = '71'")), None),
+        (replace(SMALL, codes=CodeTables({})), plain, None),
+        (SMALL, plain, other_values),
+    ]:
+        with pytest.raises(FileExistsError, match="other records, rules or options"):
+            export.export_delivery(store, rules, request, segments)
+
+    assert export.export_delivery(store, SMALL, replace(everything, file_path=f"{tmp_path}/other/all.txt")) == 2
+    assert parts_of(tmp_path / "other" / "all.txt") == [DELIVERED_BYTES]
+    (tmp_path / "mine.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="taken"):
+        export.export_delivery(store, SMALL, replace(plain, file_path=f"{tmp_path}/mine.txt"))
+
+
+def test_nothing_is_written_for_an_empty_selection_or_a_missing_lookup(store, out, everything):
+    nothing = replace(everything, selection=Selection("voat = '99'"))
+    with pytest.raises(export.EmptySelectionError):
+        export.export_delivery(store, SMALL, nothing)
+    with pytest.raises(ConfigError, match="MASK_ADDRESSES needs the addresses"):
+        export.export_delivery(store, SMALL, replace(everything, options=DeliveryOptions()))
+    assert store.read(EXPORTS).isEmpty() and not out.exists()
+
+
+def test_a_delivery_with_a_cut_amount_totals_its_own_lines(store, table, rules, out):
+    segments = table("segments", stored([line(payment(100)), line("76ZI123")]))
+    request = export.Export(f"{out}/cut.txt", Selection(), DeliveryOptions(steps=Step.NONE), review_table=False)
+    lines = store.delivery_lines(export.export_delivery(store, rules, request, segments)).selectExpr("1 export_id", "*")
+    assert tuples(validate_deliveries(lines, rules.mapping).select("total", "accepted")) == [(1_230_100, True)]
+    assert line_faults(lines, rules.mapping).isEmpty()
+
 
-    export.export_delivery(store, SMALL, EVERYTHING)
-    files = sorted(location.rglob("*"))
-    assert export.export_delivery(store, SMALL, EVERYTHING) == 1
-    assert sorted(location.rglob("*")) == files
-    assert not unlogged.exists() and not store.obsolete_folders()
-    assert [text for _, _, text in tuples(store.delivery_lines())] == DELIVERY
-    assert (store.read(CROSSWALK).count(), store.converted_orders(1).count()) == (4, 4)
-    with pytest.raises(ConfigError, match="already"):
-        export.export_delivery(store, SMALL, replace(EVERYTHING, selection=Selection("voat = '71'")))
+def test_a_table_of_keys_such_as_a_covering_set_can_be_delivered(spark, store):
+    def delivered(keys) -> list[str]:
+        orders = export.convert_selection(store.segments(), SMALL, Selection(keys=keys), UNMASKED).orders
+        return [prnr[0] for _, prnr in tuples(orders.select("seq", "prnr_old"))]
 
+    assert delivered(local_table(spark, [(1, 4), (1, 2), (1, 4), (7, 7)], "run_id bigint, ds_id bigint")) == ["2", "4"]
+    assert delivered(covering_records(store.segments(), SMALL.layout)) == ["1", "2", "3"]
 
-def test_nothing_is_written_for_an_empty_selection_or_a_missing_lookup(store):
-    nothing = replace(EVERYTHING, selection=Selection("voat = '99'"))
+
+def test_a_select_on_a_saved_view_is_delivered_with_its_rows_values_and_order(store, table, out):
+    def deliver(select: str) -> list[str]:
+        request = export.Export(f"{out}/v.txt", ViewQuery(select), DeliveryOptions(steps=Step.NONE), review_table=False)
+        lines = tuples(store.delivery_lines(export.export_delivery(store, SMALL, request)))[1:-1]
+        return [f"{text[40]} {text[17:28]} {text[55:]}" for _, text in lines]
+
+    saved_views.save_views(store, table("view_definitions", [(1, "v_paid", ["61"])]), SMALL.layout)
+    with pytest.raises(ConfigError, match="lacks FT.ind"):
+        deliver("SELECT sa_61_zlbt FROM v_paid")
     with pytest.raises(export.EmptySelectionError):
-        export.export_delivery(store, SMALL, nothing)
-    export.export_deliveries(store, SMALL, [nothing])
-    with pytest.raises(ConfigError, match="MASK_ADDRESSES needs the addresses"):
-        export.export_delivery(store, SMALL, replace(EVERYTHING, options=DeliveryOptions()))
-    assert store.read(EXPORTS).isEmpty() and not Folder(store.spark, store.location).exists(DELIVERIES)
+        deliver("SELECT * FROM v_paid WHERE voat = '99'")
+    assert not out.exists()
+
+    select = """SELECT ind, voat, panr, prnr, if(voat = '21', 7, NULL) AS sa_61_zlbt
+        FROM (SELECT * FROM v_paid WHERE ds_id > 2 UNION ALL SELECT * FROM v_paid WHERE ds_id = 4) ORDER BY prnr DESC"""
+    paid = "61000000000000700Ÿ"
+    assert deliver(select) == [f"4 00000000007 {paid}", f"4 00000000014 {paid}", "3 00000000014 Ÿ"]
+    assert store.read(EXPORTS).first().selection == select
 
 
 def test_appending_the_same_export_to_the_crosswalk_again_adds_nothing(store):

@@ -1,40 +1,53 @@
 """Reading and writing Windows-1252 record files."""
 
 import os
-from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from ordermill.session import scoped_settings
+from ordermill.jobs.bulk_export import export_source_files
+from ordermill.sources import task_files
+from ordermill.sources.filesystem import Folder
 from ordermill.sources.inbox import open_inbox
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.tables import local_table
 from ordermill.sources.text_files import read_text_folder, write_text_files
 from tests.support.comparing import tuples
-from tests.support.records import windows_1252
-
-
-def content_of(folder: Path) -> bytes:
-    return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*")))
+from tests.support.files import parts_of
+from tests.support.records import line, windows_1252
 
 
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
-def test_line_numbers_do_not_depend_on_file_splits(spark, tmp_path, split_bytes):
+def test_line_numbers_do_not_depend_on_file_splits(spark, tmp_path, split_bytes, monkeypatch):
+    monkeypatch.setattr(task_files, "SPLIT_BYTES", split_bytes)
+    monkeypatch.setattr(task_files, "SEARCH_BYTES", 3)
     random = Random(2)
     texts = [random.choice(["€ Ÿ…\x81\x00\x1a ", " ", str(n) * 9]) for n in range(300)]
     content = "".join(text + random.choice(["\r\n", "\n", "\r"]) for text in texts)
     (tmp_path / "big.dat").write_bytes(windows_1252(content))
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        inbox = open_inbox(spark, str(tmp_path))
-        assert tuples(inbox.lines(inbox.files).select("ds_id", "line")) == list(enumerate(texts, start=1))
+    inbox = open_inbox(spark, str(tmp_path))
+    assert tuples(inbox.lines(inbox.files).select("ds_id", "line")) == list(enumerate(texts, start=1))
+
+
+def test_a_split_may_end_anywhere(tmp_path):
+    content = b"\r\na\r\r\n\nbc\rd"
+    (tmp_path / "file").write_bytes(content)
+    file = {"location": str(tmp_path / "file"), "size": len(content)}
+    splits = ({**file, "start": start, "stop": start + 1} for start in range(len(content)))
+    assert [text for split in splits for text in task_files.lines_of(split)] == [b"", b"a", b"", b"", b"bc", b"d"]
+
+
+def test_a_leading_byte_order_mark_is_three_characters_like_any_others(spark, tmp_path):
+    (tmp_path / "marked.dat").write_bytes(b"\xef\xbb\xbfA\r\n\r\n")
+    inbox = open_inbox(spark, str(tmp_path))
+    assert tuples(inbox.lines(inbox.files).select("ds_id", "line")) == [(1, "ï»¿A"), (2, "")]
 
 
 def test_loose_files_are_found_under_awkward_names_and_ordered_by_arrival(spark, tmp_path):
-    names = ["z first.dat", "sub/100% a+b (neu).TXT", "[1]{2}*?.dat", "a%20b#c", "empty"]
+    names = ["z first.dat", "sub/100% a+b (neu).TXT", "[1]{2}*?.dat", "a%20b#c", "_orders.dat", ".dot", "empty"]
     (tmp_path / "sub").mkdir()
-    (tmp_path / ".hidden").write_bytes(b"x")
+    (tmp_path / ".empty.crc").write_bytes(b"x")
     for second, name in enumerate(names):
         (tmp_path / name).write_bytes(b"" if name == "empty" else name.encode())
         os.utime(tmp_path / name, (1e9 + second, 1e9 + second))
@@ -47,22 +60,37 @@ def test_loose_files_are_found_under_awkward_names_and_ordered_by_arrival(spark,
     assert inbox.lines(inbox.files.limit(0)).isEmpty()
 
 
-def test_a_long_text_is_written_as_ordered_parts_and_a_short_one_as_one_file(spark, tmp_path):
+def test_texts_of_any_size_are_written_as_ordered_parts_with_a_manifest(spark, tmp_path):
     texts = {1: [f"{n} äŸ€" for n in range(500)], 2: ["", " x "]}
     rows = [(key, n, text) for key, lines in texts.items() for n, text in enumerate(lines)]
     lines = local_table(spark, Random(4).sample(rows, len(rows)), "key bigint, line_no bigint, line string")
     folder = tmp_path / "out"
     write_text_files(lines, str(folder), ["key"], longest=499, lines_per_part=50)
 
-    assert [len(list((folder / f"key={key}").glob("part-*"))) for key in texts] == [4, 1]
     for key, expected in texts.items():
-        assert content_of(folder / f"key={key}") == windows_1252("".join(f"{text}\r\n" for text in expected))
+        parts = (expected[start : start + 50] for start in range(0, len(expected), 50))
+        assert parts_of(folder, key=key) == [windows_1252("".join(f"{text}\r\n" for text in part)) for part in parts]
     assert tuples(read_text_folder(spark, str(folder), ["key"], first_line_no=0).drop("bytes")) == rows
 
     with pytest.raises(AnalysisException, match="already exists"):
         write_text_files(lines, str(folder), ["key"], longest=499)
 
 
+def test_a_short_run_is_one_part_whatever_its_line_numbers(table, tmp_path):
+    segments = table("segments", [(1, ds_id, 1, "FT", line(prnr=ds_id)) for ds_id in (499_999, 500_000)])
+    export_source_files(segments, str(tmp_path / "out"))
+    assert parts_of(tmp_path / "out", run_id=1) == [f"{line(prnr=499_999)}\r\n{line(prnr=500_000)}\r\n".encode()]
+
+
+def test_a_control_file_is_never_overwritten_even_if_its_name_looked_free(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    folder.publish_text("commit", "first")
+    monkeypatch.setattr(Folder, "exists", lambda self, name: False)
+    with pytest.raises(FileExistsError):
+        folder.publish_text("commit", "second")
+    assert folder.read_text("commit") == "first" and os.listdir(tmp_path) == ["commit"]
+
+
 def test_writing_no_lines_gives_a_folder_that_reads_as_empty(spark, table, tmp_path):
     write_text_files(table("delivery_lines", []), str(tmp_path / "out"), ["export_id"], longest=0)
     assert read_text_folder(spark, str(tmp_path / "out"), ["export_id"]).isEmpty()

@@ -7,7 +7,8 @@ import pytest
 from ordermill.plans.catalogue import all_queries
 
 ALL_PAIRS = r"CartesianProduct|BroadcastNestedLoopJoin"
-PYTHON_WORKERS = r"EvalPython|InPandas|InArrow"
+# Python runs in tasks only to list, read and write plain files, and for one pass over a line from right to left.
+PYTHON_WORKERS = r"InPandas|EvalPython(?! \[_offsets_that_read_on)|InArrow(?! (?:_entries|_read_splits|write)\()"
 # A window's plan lists its functions, its partitioning and its order. Without partitioning the order comes second.
 WINDOW_OVER_ALL_ROWS = r"Window \[.* AS \S+\], \[[^\]]* (?:ASC|DESC) NULLS"
 
@@ -28,5 +29,21 @@ def test_filters_and_column_choices_reach_the_scan(run_query):
     assert "ReadSchema: struct<run_id:bigint,ds_id:bigint,tag:string>" in run_query("target_segments").plans
 
 
+def first_plans(plans: str) -> str:
+    """Each plan as it was before adaptive execution, which for one that ran is listed last."""
+    return re.sub(r"(?s)== Final Plan ==.*?== Initial Plan ==", "", plans)
+
+
+@pytest.mark.parametrize("query", ["encode_records", "account_history", "convert_delivery", "export_converted_records"])
+def test_rows_are_cut_into_slices_by_one_shuffle(query, run_query):
+    plans = first_plans(run_query(query).plans)
+    assert len(re.findall(r"Exchange shufflepartitionidpassthrough\(\S*_slice", plans)) == 1
+
+
+def test_encoding_shuffles_records_twice_and_stores_nothing(run_query):
+    final_plan = run_query("encode_records").plans.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange \w+\(.*REPARTITION", final_plan)) == 2 and "ExistingRDD" not in final_plan
+
+
 def test_reading_deliveries_needs_no_shuffle(run_query):
     assert "Exchange" not in run_query("parse_deliveries").plans

@@ -7,15 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ordermill.jobs import loading, maintenance
+from ordermill.jobs import loading, maintenance, saved_views
 from ordermill.jobs.current_pensions import ORDER_FIELDS, PENSIONS, UNDATED, CurrentPensions
 from ordermill.jobs.segment_tables import SegmentTables
 from ordermill.operators.records import stored_fields
+from ordermill.operators.views import query_views, register_segment_tables
 from ordermill.sources import filesystem
 from ordermill.sources.filesystem import Folder
+from ordermill.sources.inbox import open_inbox
 from ordermill.sources.store import CROSSWALK, REJECTED_SHEET_ROWS, REJECTS, RUNS, SEGMENTS, TABLES, TEST_CASES, Store
 from tests.support.comparing import tuples
-from tests.support.records import line, payment, stored, windows_1252
+from tests.support.records import line, note, payment, person, stored, windows_1252
 from tests.support.stops import stopped_before
 
 LOADED = datetime(2023, 1, 1, tzinfo=UTC)
@@ -86,6 +88,25 @@ def test_a_stopped_load_shows_nothing_and_restarts_double_nothing(spark, layout,
     assert tuples(reopened(store).segments()) == stored(TWO_LINES, 1) + stored(TWO_LINES, 3)
 
 
+def test_a_large_inbox_is_loaded_in_waves_and_a_restart_repeats_only_the_last(spark, layout, inbox, location):
+    store = Store(spark, str(location))
+    with stopped_before(Folder, "publish_text", after_calls=1):
+        loading.load_inbox(store, open_inbox(spark, str(inbox)), layout, runs_per_commit=1)
+    assert loading.load_folder(spark, str(inbox), layout, str(location)) == 1
+    assert tuples(store.read(RUNS).select("run_id", "file_name")) == [(1, "b.dat"), (2, "a.dat")]
+
+
+def test_watching_loads_empty_and_oddly_named_files_once_and_compacts(spark, layout, inbox, location, monkeypatch):
+    monkeypatch.setattr(loading, "LOADS_PER_COMPACTION", 2)
+    store = Store(spark, str(location))
+    looks = loading.watch_folder(store, str(inbox), layout, pause_seconds=0)
+    assert next(looks) == 2
+    (inbox / "_orders.dat").write_bytes(b"\xef\xbb\xbf")
+    assert (next(looks), next(looks)) == (1, 0)
+    assert tuples(store.read(RUNS).select("run_id", "file_name")) == [(1, "b.dat"), (2, "a.dat"), (3, "_orders.dat")]
+    assert tuples(store.segments([3])) == [(3, 1, 1, "FT", "ï»¿")] and store.batch_count(SEGMENTS) == 1
+
+
 @pytest.mark.parametrize("completed_waves", [0, 2])
 def test_registered_runs_resume_wherever_the_stop_falls(table, layout, filled, completed_waves):
     rows = [(run_id, n, text, None) for run_id in (2, 6, 7, 8) for n, text in enumerate(TWO_LINES, start=1)]
@@ -113,7 +134,7 @@ def test_one_run_or_one_tag_is_read_from_its_own_files(filled):
 def test_a_deleted_run_leaves_the_disk_and_other_shards_are_not_rewritten(filled, location):
     untouched = sorted(location.glob("segments/*/shard=5/*/*.parquet"))
     for run_ids in (None, 1, 1, [77]):
-        maintenance.delete_runs(filled, run_ids)
+        assert maintenance.delete_runs(filled, run_ids) == []
 
     assert ids_on_disk(location, "segments", "run_id") == ids_on_disk(location, "runs", "run_id") == {2, 5000}
     assert tuples(filled.segments()) == stored(TWO_LINES, 2) + stored(TWO_LINES, 5000)
@@ -136,12 +157,12 @@ def test_a_stopped_delete_loses_nothing_and_can_be_completed(filled, location, m
 def test_folders_of_an_earlier_process_are_listed_and_never_removed(filled, location, monkeypatch):
     files_before = set(location.rglob("*.parquet"))
     monkeypatch.setattr(filesystem, "PROCESS_MARK", "later")
-    maintenance.delete_runs(filled, 1)
+    left_over = maintenance.delete_runs(filled, 1)
 
     assert tuples(filled.segments()) == stored(TWO_LINES, 2) + stored(TWO_LINES, 5000)
     assert files_before <= set(location.rglob("*.parquet"))
     shards = [f"file:{shard}" for table in ("segments", "runs") for shard in location.glob(f"{table}/*/shard=0")]
-    assert filled.obsolete_folders() == [shard for shard in shards if "_later_" not in shard]
+    assert left_over == filled.obsolete_folders() == [shard for shard in shards if "_later_" not in shard]
 
 
 def test_of_two_overlapping_jobs_the_later_commit_fails_and_the_other_loses_nothing(spark, table, filled, location):
@@ -185,15 +206,40 @@ def test_segment_tables_have_their_own_columns_and_keep_their_rows(spark, table,
     assert spark.table(again.name("36B")).isEmpty()
 
 
+def test_fields_of_segment_tables_are_named_after_their_own_tag(spark, table, layout):
+    segments = table("segments", stored([line(note(7), person("Test"), prnr=8)]))
+    register_segment_tables(segments, layout, ["FT", "11", "91"])
+    noted = query_views(spark, "SELECT * FROM sa_91", layout)
+    assert noted.columns == ["s91__datum", "s91__monat", "s91__panr", "s91__prnr", "s91__grund"]
+    select = """SELECT f.prnr, n.prnr, zuname, vorname AS called
+        FROM sa_ft f JOIN sa_91 n USING (ds_id) JOIN sa_11 USING (ds_id)"""
+    values = {name: text.strip("0 ") for name, text in query_views(spark, select, layout).first().asDict().items()}
+    assert values == {"sft__prnr": "8", "s91__prnr": "7", "s11__zuname": "Test", "called": "Erika"}
+
+
+def test_saved_views_are_found_by_a_later_session_and_see_runs_loaded_since(spark, table, layout, filled, location):
+    rows = [(1, "v_a", ["61", "FT", "61"]), (2, "V_A", []), (3, "v_b", ["b7"]), (4, "V_B", [])]
+    refused = [(2, "V_A", "the name is taken"), (3, "v_b", "the layout has no segment b7")]
+    assert tuples(saved_views.save_views(filled, table("view_definitions", rows[::-1]), layout)) == refused
+    files = sorted(location.rglob("*"))
+    assert tuples(saved_views.save_views(filled, table("view_definitions", rows), layout)) == refused
+    assert sorted(location.rglob("*")) == files
+
+    loading.load_registered_runs(filled, table("record_lines", [(9, 1, line(payment(5), payment(6)), None)]), layout)
+    later = spark.newSession()
+    assert saved_views.open_views(Store(later, str(location))) == {"v_a": ["61"], "V_B": []}
+    assert tuples(later.sql("SELECT int(sa_61_zlbt) FROM v_a WHERE run_id = 9")) == [(5,), (6,)]
+
+
 def test_merging_in_any_order_and_after_a_stop_gives_the_same_pensions(spark, table, layout, location):
     def orders(run_id: int, *dated: tuple[int, str]):
         lines = [line(prnr=prnr, datum=datum) for prnr, datum in dated]
         return stored_fields(table("segments", stored(lines, run_id)), layout, **ORDER_FIELDS)
 
     def winners() -> list[tuple]:
-        return tuples(pensions.read(PENSIONS).selectExpr("int(prnr)", "run_id", "outcome"))
+        return tuples(pensions.current().selectExpr("int(prnr)", "run_id", "outcome"))
 
-    pensions = CurrentPensions(spark, str(location))
+    pensions = CurrentPensions(spark, str(location), merges_per_compaction=3)
     pensions.rebuild(orders(1, (1, "20230601"), (2, "20230601")))
     newer = orders(2, (1, "20230701"), (3, "20230701"), (4, "20230230"))
     older = orders(3, (1, "20230615"), (2, "20230101"), (3, "20230101"))
@@ -205,3 +251,11 @@ def test_merging_in_any_order_and_after_a_stop_gives_the_same_pensions(spark, ta
         pensions.merge(batch)
     assert winners() == [(1, 2, "updated"), (2, 1, "kept"), (3, 2, "inserted")]
     assert tuples(pensions.read(UNDATED).select("run_id", "ds_id")) == [(2, 3)]
+
+    files = set(location.rglob("*.parquet"))
+    pensions.merge(orders(4, (3, "20230801")))
+    (added,) = set(location.rglob("*.parquet")) - files
+    assert all(file.exists() for file in files) and pq.read_metadata(added).num_rows == 1
+    pensions.merge(orders(5, (2, "20230801")))
+    assert pensions.batch_count(PENSIONS) == 1
+    assert winners() == [(1, 2, "updated"), (2, 5, "updated"), (3, 4, "inserted")]

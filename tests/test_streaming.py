@@ -2,14 +2,22 @@
 
 from datetime import UTC, datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from ordermill.operators.cases import cases_in
+from ordermill.sources.filesystem import Folder
 from ordermill.sources.store import RUNS, Store
 from ordermill.sources.tables import SCHEMAS, local_table
-from ordermill.streaming.intake import FileLoader, arriving_files
+from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming import pensions
+from ordermill.streaming.intake import FileLoader
 from ordermill.streaming.job import KeyedTable, StreamJob
-from ordermill.streaming.monitors import CarrierDayTotals, TransferSessions
+from ordermill.streaming.monitors import CarrierDayTotals, RejectRates, TransferSessions
 from ordermill.streaming.replay import replay
 from tests.support.comparing import tuples
-from tests.support.records import line, payment, stored, windows_1252
+from tests.support.records import line, note, payment, person, stored, windows_1252
+from tests.support.stops import Stopped
 
 NOON = datetime(2023, 12, 5, 12, tzinfo=UTC)
 
@@ -57,11 +65,57 @@ def test_lines_without_a_time_are_set_aside_and_repeats_count_once(spark, table,
     assert tuples(job.untimed_lines()) == [untimed]
 
 
-def test_a_watched_file_is_loaded_once_even_if_the_checkpoint_is_lost(spark, layout, tmp_path):
-    inbox, store = tmp_path / "inbox", Store(spark, str(tmp_path / "store"))
-    inbox.mkdir()
-    for number in (1, 2):
-        (inbox / f"file {number}.dat").write_bytes(windows_1252(line(payment(number))))
-        run_until_idle(FileLoader(str(tmp_path / f"job-{number}"), store, layout), arriving_files(spark, str(inbox)))
+def test_an_arriving_file_is_loaded_once_even_if_the_checkpoint_is_lost(spark, table, layout, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    files = [(number, f"in/file {number}.dat", NOON, windows_1252(line(payment(number)))) for number in (1, 2)]
+    for count in (1, 2):
+        replay(table("inbox_files", files[:count]), FileLoader(str(tmp_path / f"job-{count}"), store, layout), (1,))
     assert tuples(store.read(RUNS).select("run_id", "file_name")) == [(1, "file 1.dat"), (2, "file 2.dat")]
     assert tuples(store.segments()) == stored([line(payment(1))], 1) + stored([line(payment(2))], 2)
+
+
+@pytest.mark.parametrize("moment", [(Folder, "publish_text"), (Warehouse, "_obsolete")], ids=["written", "committed"])
+def test_a_stream_that_fails_in_mid_batch_loses_and_doubles_no_conflict(spark, table, layout, tmp_path, moment):
+    def land(*lines: tuple[int, str, timedelta]) -> None:
+        rows = [(1, ds_id, text, NOON + offset) for ds_id, text, offset in lines]
+        table("record_lines", rows).write.mode("append").parquet(str(tmp_path / "landed"))
+
+    def conflicts_after_restart() -> list[tuple]:
+        job = pensions.CessationConflicts(spark, str(tmp_path / "job"), layout)
+        run_until_idle(job, spark.readStream.schema(SCHEMAS["record_lines"]).parquet(str(tmp_path / "landed")))
+        return tuples(job.result().select("note_ds_id", "ds_id", "amount", "after_note"))
+
+    def stop(*_) -> None:
+        raise Stopped
+
+    week, tick = timedelta(days=7), timedelta(seconds=1)
+    land((1, line(payment(10)), -week), (2, line(note(1), payment(20)), 0 * week), (3, line(payment(3)), -week - tick))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(*moment, stop)
+        conflicts_after_restart()
+    land((4, line(payment(40)), week), (5, line(note(1), prnr=2), 2 * week), (1, line(payment(10)), -week))
+    assert conflicts_after_restart() == [(2, 1, 10, False), (2, 4, 40, True), (5, 4, 40, False)]
+
+
+def test_arrivals_find_their_cases_in_a_catalogue_of_many_shards(spark, table, layout, tmp_path, monkeypatch):
+    monkeypatch.setattr(pensions, "CASES_PER_SHARD", 2)
+    cells = [["Nr."], *(["1", f"970 {number:014d}", None, None, None, None, "21"] for number in range(1, 9))]
+    cases = cases_in(table("sheet_rows", [("w", "s", row_no, row) for row_no, row in enumerate(cells)]))
+    texts = [line(prnr=3), line(prnr=7), line(prnr=3), line(prnr=5, voat="71"), line(prnr=99)]
+    lines = table("record_lines", [(1, ds_id, text, None) for ds_id, text in enumerate(texts, start=1)])
+    arrivals = replay(lines.coalesce(1), pensions.CaseArrivals(spark, str(tmp_path), layout, cases), (2,))
+    assert tuples(arrivals.select("row_no", "line_count", "ds_id")) == [(3, 2, 1), (7, 1, 2)]
+
+
+def test_a_late_or_partial_order_does_not_overwrite_a_pensions_state(spark, table, layout, tmp_path):
+    newer, older = (1, 2, line(payment(2)), NOON), (1, 1, line(person("Early"), payment(1)), NOON - timedelta(days=1))
+    job = pensions.PensionState(spark, str(tmp_path), layout)
+    state = replay(table("record_lines", [newer, older]).coalesce(1), job, (2,))
+    assert tuples(state.selectExpr("orders", "trim(zuname)", "iban", "zlbt")) == [(2, "Early", None, "0000002")]
+
+
+def test_more_than_one_reject_in_twenty_raises_an_alert_in_three_windows(spark, table, layout, tmp_path):
+    texts = [line("ZZ"), line("61"), *[line()] * 18]
+    lines = table("record_lines", [(1, ds_id, text, NOON) for ds_id, text in enumerate(texts)])
+    rates = replay(lines, RejectRates(spark, str(tmp_path), layout), (1,))
+    assert tuples(rates.drop("window_start")) == [(20, 1, 1, 0.1, True)] * 3
