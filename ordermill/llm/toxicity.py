@@ -21,10 +21,12 @@ from ordermill.sources.scratch import stored
 
 HASH_BITS = 31
 # A word also counts by its first bytes, so that what is learnt about it carries over to its other forms.
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
 # The chi-squared value that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
 COMMON_SHARE = 0.05
+# A term that is this many times likelier in toxic texts pays the usual penalty on its weight, and weaker ones more.
+TELLING_RATIO = 20
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def fit_toxicity_model(
     hashed = text_function(hashed_terms, "array<int>")("text").alias("terms")
     sample = labelled_sample(docs, labels, max_rows).select("doc_id", "label", hashed)
     sample = stored(sample.dropDuplicates(["doc_id"]), "terms")
-    terms = _informative_terms(sample)
+    terms, costs = _informative_terms(sample)
 
     def known(term_lists: pa.Array) -> pa.Array:
         return list_array(*_places(terms, term_lists))
@@ -55,7 +57,7 @@ def fit_toxicity_model(
     rows = sample.withColumn("terms", F.arrow_udf(known, "array<int>")("terms")).toArrow().sort_by("doc_id")
     places = rows["terms"].combine_chunks()
     offsets, classes = offsets_of(places.value_lengths().to_numpy()), rows["label"].to_numpy()
-    return ToxicityModel(terms, fit_machine(places.flatten().to_numpy(), offsets, classes, len(terms), training))
+    return ToxicityModel(terms, fit_machine(places.flatten().to_numpy(), offsets, classes, costs, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -74,16 +76,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def hashed_terms(texts: pa.Array) -> pa.Array:
     """The different hashes of each text's words and word stems, with A to Z in lower case."""
     words = Tokens.split(texts, NOT_ALPHANUMERIC, fold_case=True)
-    long = np.flatnonzero(words.lengths > STEM_BYTES)
-    stems = range_hashes(words.data, words.starts[long], np.full(len(long), STEM_BYTES))
-    rows = owners(words.offsets)
-    hashes = (np.concatenate([words.hashes(), stems]) >> (64 - HASH_BITS)).view(np.int64)
-    entries = sorted_distinct(np.concatenate([rows, rows[long]]) << HASH_BITS | hashes)
+    rows, found = owners(words.offsets) << HASH_BITS, []
+    for size in (None, *STEM_BYTES):
+        chosen = np.flatnonzero(words.lengths > (size or 0))
+        hashes = range_hashes(words.data, words.starts[chosen], words.lengths[chosen].clip(1, size))
+        found.append(rows[chosen] | (hashes >> (64 - HASH_BITS)).view(np.int64))
+    entries = sorted_distinct(np.concatenate(found))
     offsets = np.searchsorted(entries, np.arange(len(texts) + 1) << HASH_BITS)
     return list_array((entries & ((1 << HASH_BITS) - 1)).astype(np.int32), offsets)
 
 
-def _informative_terms(sample: DataFrame) -> pa.Array:
+def _informative_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The terms that get parameters, and the cost of a weight on each."""
     count, toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
     share = (toxic + 1) / (count + 2)
     dependence = f"pow(toxic - documents * {share}D, 2) / (documents * {share * (1 - share)}D)"
@@ -93,7 +97,10 @@ def _informative_terms(sample: DataFrame) -> pa.Array:
         .agg(F.count("*").alias("documents"), F.sum("label").alias("toxic"))
         .where(f"documents > 1 AND (documents >= {COMMON_SHARE * count}D OR {dependence} >= {SIGNIFICANT})")
     )
-    return chosen.select("term").toArrow()["term"].combine_chunks().sort()
+    counts = chosen.toArrow().sort_by("term")
+    toxic_share = (counts["toxic"].to_numpy() + share / 2) / (counts["documents"].to_numpy() + 1 / 2)
+    strength = np.log(toxic_share / (1 - toxic_share) * (1 - share) / share) / np.log(TELLING_RATIO)
+    return counts["term"].combine_chunks(), strength.clip(min=0.1) ** -4
 
 
 def _places(terms: pa.Array, term_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
