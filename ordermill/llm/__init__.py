@@ -8,10 +8,3 @@ They share these conventions:
   returns a report ignores all columns but its inputs.
 - Results depend on the rows alone, never on their partitioning or order, so a task can always be run again.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need the third-party packages but no copy of this one.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -40,9 +40,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     Returns per document `doc_id`, `n_words`, `n_hit`, `spans` (the `first` and `last` word, from 1, of each stretch of
     hits), the sorted `item_ids` that have a window in it, and `contaminated`.
 
-    Texts of any length are scanned whole. A null or empty text has no words, and such an item no window. An item without
-    an id hits words but is not listed, and repeated items count once. Rows with the same id must be repeats, and give
-    one row. Documents without an id cannot be reported and are left out.
+    Texts of any length are scanned whole. A null or empty text has no words, and such an item no window. An item
+    without an id hits words but is not listed, and repeated items count once. Rows with the same id must be repeats,
+    and give one row. Documents without an id cannot be reported and are left out.
     """
     windows = checkpointed(_windows(benchmark, overlap.window_words))
     words = docs.where("doc_id IS NOT NULL").select("doc_id", normalised_words("text").alias("words"))

@@ -154,7 +154,8 @@ def _in_grid_order(distinct: DataFrame, grid: Grid, block_size: int) -> DataFram
     cells = {f"cell_{axis}": F.floor(F.col("point")[axis] / grid.epsilon) for axis in range(axis_count)}
     # Rounding in the projection may differ between attempts, so the order must rest on one of them.
     placed = checkpointed(distinct.drop("digest").withColumns({"width": F.size("embedding"), "point": point}))
-    numbered = running_sums(placed.withColumns(cells), GROUP, [*cells, "node"], position="1").drop(*cells)
+    in_cells = placed.withColumns(cells)
+    numbered = running_sums(in_cells, GROUP, [*cells, "node"], keys=in_cells, position="1").drop(*cells)
     return numbered.selectExpr("*", f"(position - 1) div {block_size} AS block")
 
 

@@ -30,6 +30,7 @@ FURNITURE_WORDS = frozenset(
 # A class such as `has-sidebar` or `tag-social` describes the page, not the element.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +71,9 @@ class PageLines(HTMLParser):
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._link_chars, self._tags, self._in_link = [], 0, 0, False
         self.feed(html)
-        self.close()
+        # Closing would turn a tag or comment that the page's end cuts off into text.
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         self._end_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

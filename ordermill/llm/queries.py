@@ -79,7 +79,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None =
     """Write all pages to WARC archives in `output` or a scratch folder, and describe the records read back."""
     folder = output or scratch_folder(spark, "archives")
     archive_pages(_pages(spark, data_dir), folder)
-    return archived_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = archived_pages(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

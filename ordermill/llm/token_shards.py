@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import binary_array, sorted_distinct, text_function, text_slices
 from ordermill.llm.byte_pairs import BytePairEncoder
 from ordermill.llm.columns import attach
-from ordermill.llm.files import resolve, write_whole
 from ordermill.llm.permutation import FeistelPermutation
 from ordermill.operators.ordering import running_sums
 from ordermill.sources.filesystem import Folder, without_wildcards
 from ordermill.sources.scratch import checkpointed
+from ordermill.sources.task_files import resolve, write_whole
 
 MANIFEST = "manifest.json"
 # The larger a slice, the more of its words repeat and need not be encoded again.
@@ -93,7 +93,7 @@ def write_training_shards(
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.make_valid_utf8("text").alias("text"))
     count = text_function(lambda part: pa.array(np.diff(encoder.encode(part)[1]) + 1), "long", SLICE_BYTES)
     counts = checkpointed(texts.select("doc_id", count("text").alias("n_tokens")).distinct())
-    ends = running_sums(counts, [], ["doc_id"], end_token="n_tokens")
+    ends = running_sums(counts, [], ["doc_id"], keys=counts, end_token="n_tokens")
     ends.selectExpr("doc_id", "end_token - n_tokens AS first_token", "n_tokens").write.parquet(f"{folder}/documents")
     places = spark.read.parquet(without_wildcards(f"{folder}/documents"))
 
@@ -115,7 +115,7 @@ def write_training_shards(
 def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
     """The sequences from `first_slot` on, a task per shard. Nothing before that slot is read.
 
-    Returns `slot`, `sequence_no` in the stream, `shard`, `byte_offset`, `n_tokens` without padding, and the raw `tokens`.
+    Returns `slot`, `sequence_no` in the stream, `shard`, `byte_offset`, `n_tokens` without padding, and raw `tokens`.
     """
     layout = ShardLayout(**json.loads(Folder(spark, folder).read_text(MANIFEST)))
 

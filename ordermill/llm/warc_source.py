@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermill.llm.files import DRAFT_SUFFIX, resolve
 from ordermill.llm.warc_format import Headers, WarcError, encode_record, gzip_member, payload_of, scan_records
+from ordermill.sources.task_files import DRAFT_SUFFIX, resolve
 
 # The columns that hold one header each. Predicates on them and on `content_length` are pushed down.
 HEADER_COLUMNS = {
