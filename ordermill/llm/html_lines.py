@@ -130,7 +130,7 @@ class PageLines(HTMLParser):
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    element = Element(tag, parent, attributes.get("class") or "", tag in FURNITURE, tag in ("article", "main"))
+    element = Element(tag, parent, attributes.get("class") or "", tag in FURNITURE, tag == "article")
     element.is_unseen = parent.is_unseen or tag in UNSEEN
     if attributes.keys() - {"href"}:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
@@ -138,8 +138,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         # Headings take their ids from their words, and highlighted source code has a class for comments.
         if tag not in HEADINGS and parent.block.tag != "pre":
             element.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)
-        element.is_article |= attributes.get("role") in ("main", "article")
-        element.is_article |= attributes.get("itemprop") == "articleBody"
+        element.is_article |= attributes.get("role") == "article" or attributes.get("itemprop") == "articleBody"
         element.is_unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
         element.is_unseen |= element.is_furniture and tag not in BLOCKS
     return element

@@ -16,8 +16,13 @@ from ordermill.llm.arrays import text_function
 from ordermill.llm.html_lines import HEADINGS, Element, Line, PageLines
 
 SMOOTHING_LINES = 1.0
-REGION_SHARE = 0.6
+# The text that follows the title counts this many times, and a like element needs this share of the best one's text.
+TITLE_BONUS = 4
+PART_SHARE = 1 / 3
+# A title and a lead may stand this many lines before the element with the article's body.
+LEAD_LINES = 3
 MENU_LINK_SHARE = 0.7
+PROSE = HEADINGS | {"p"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -36,30 +41,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of a page's article, with references decoded and white space reduced, joined by blanks."""
     page = PageLines(html)
-    furniture = _furniture(page.elements)
-    chars = np.array([0 if line.block in furniture else len(line.text) - line.link_chars for line in page.lines])
+    eligible = _eligible(page.elements)
+    chars = np.array([(len(line.text) - line.link_chars) * (line.block in eligible) for line in page.lines])
     if not chars.any():
         return ""
     ratios = smoothed(chars / np.maximum([line.tags for line in page.lines], 1))
     dense = np.flatnonzero((chars > 0) & (ratios >= cluster_threshold(ratios[chars > 0]))).tolist()
+    titles = [number for number, line in enumerate(page.lines) if line.block.tag == "h1" and line.block in eligible]
 
-    region = _content_region(page, dense)
-    inside = {region}
-    for element in page.elements:
-        if element.parent in inside and element not in furniture:
-            inside.add(element)
+    region = _content_region(page, dense, titles)
+    inside = _within(page.elements, region) & eligible
+    numbers = [number for number, line in enumerate(page.lines) if line.block in inside]
     dense = [number for number in dense if page.lines[number].block in inside]
-    dense_containers = {page.lines[number].block.container for number in dense}
-
-    def is_content(number: int, line: Line) -> bool:
-        if line.block not in inside:
-            return False
-        if line.block.tag not in ("p", *HEADINGS) and line.link_chars > MENU_LINK_SHARE * len(line.text):
-            return False
-        near_dense = dense[0] <= number <= dense[-1] or line.block.container in dense_containers
-        return region.is_article or near_dense or line.block.tag == "h1"
-
-    return " ".join(line.text for number, line in enumerate(page.lines) if is_content(number, line))
+    if not any(element.is_article for element in region):
+        # Sparse boxes at either end of a region that only the ratios vouch for are not part of it.
+        bodies = region | {page.lines[number].block.container for number in dense}
+        numbers = [n for n in numbers if dense[0] <= n <= dense[-1] or page.lines[n].block.container in bodies]
+    title = max((number for number in titles if 0 <= numbers[0] - number <= LEAD_LINES), default=numbers[0])
+    lead = [line for line in page.lines[title : numbers[0]] if line.block.tag in PROSE and line.block in eligible]
+    return " ".join(line.text for line in [*lead, *(page.lines[n] for n in numbers)] if not _is_menu_entry(line))
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING_LINES) -> np.ndarray:
@@ -77,37 +77,55 @@ def cluster_threshold(ratios: np.ndarray) -> float:
     return threshold
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """What the markup itself calls a menu, advert or the like, unless it wraps the article or the article's title."""
-    found = set()
+def _is_menu_entry(line: Line) -> bool:
+    return line.block.tag not in PROSE and line.link_chars > MENU_LINK_SHARE * len(line.text)
+
+
+def _within(elements: list[Element], tops: set[Element]) -> set[Element]:
+    """Some elements and all that they hold."""
+    found = set(tops)
     for element in elements:
-        excused = element.wraps_article and element.tag not in ("aside", "footer", "nav")
-        if element.parent in found or element.is_furniture and not excused:
+        if element.parent in found:
             found.add(element)
     return found
 
 
-def _content_region(page: PageLines, dense: list[int]) -> Element:
-    """The innermost container with most of the dense text, widened to the article of which it is a part."""
-    mass, lines = Counter(), Counter(line.block for line in page.lines)
-    for number in dense:
-        mass[page.lines[number].block] += len(page.lines[number].text)
+def _eligible(elements: list[Element]) -> set[Element]:
+    """The elements whose text has a ratio: not what the markup calls a menu or advert, or puts outside the article."""
+    furniture = {
+        element
+        for element in elements
+        if element.is_furniture and (element.tag in ("aside", "footer", "nav") or not element.wraps_article)
+    }
+    excluded = _within(elements, furniture)
+    declared = {e for e in elements if e.wraps_article and (e.is_article or e.tag == "main")} - excluded
+    return _within(elements, declared or {elements[0]}) - excluded
+
+
+def _content_region(page: PageLines, dense: list[int], titles: list[int]) -> set[Element]:
+    """The element that directly holds most of the dense text, with its like siblings, or the article around it.
+
+    Comments and teasers lie each in a box of its own, so however many there are, they do not add up.
+    """
+    line_counts = Counter(line.block for line in page.lines)
     for element in reversed(page.elements):
-        if element in lines:
-            mass[element.parent] += mass[element]
-            lines[element.parent] += lines[element]
-    whole = page.elements[0]
-    heavy = [element for element in page.elements if mass.get(element, 0) >= REGION_SHARE * mass[whole]]
-    articles = [element for element in heavy if element.is_article and element.block is element]
-    if articles:
-        return next((element for element in articles if element.tag == "article"), articles[-1])
-
-    kinds = Counter((element.parent, element.tag, element.classes) for element in page.elements if mass.get(element))
-    region = whole
-    for element in heavy[1:]:
-        # An article that is split into like parts ends the descent at the element that holds them all.
-        if (element.classes or element.tag == "section") and kinds[element.parent, element.tag, element.classes] > 1:
-            break
-        if element.container is element and lines[element] > 1:
-            region = element
-    return region
+        line_counts[element.parent] += line_counts.get(element, 0)
+    holder_of = {None: page.elements[0]}
+    for element in page.elements:
+        # A container with one line is just a paragraph, unless it says otherwise.
+        holds = element.is_article or element.container is element and line_counts.get(element, 0) > 1
+        holder_of[element] = element if holds else holder_of[element.parent]
+
+    mass = Counter()
+    for number in dense:
+        mass[holder_of[page.lines[number].block]] += len(page.lines[number].text)
+    openings = (dense[place] for place in np.searchsorted(dense, titles, side="right") if place < len(dense))
+    titled = {holder_of[page.lines[number].block] for number in openings}
+    best = around = max(mass, key=lambda holder: mass[holder] * (TITLE_BONUS if holder in titled else 1))
+    while around and not around.is_article:
+        around = around.parent
+    if around:
+        return {around}
+    least = 0 if best.classes or best.tag == "section" else PART_SHARE * mass[best]
+    kind = (best.parent, best.tag, best.classes)
+    return {part for part in mass if (part.parent, part.tag, part.classes) == kind and mass[part] >= least}

@@ -23,6 +23,9 @@ LAYOUTS = {
         <div class="leftSidebar"><p>{OTHER}</p></div></div><div id="site_footer"><p>Imprint</p></div>""",
     "no hints": f"""<div>{LINKS}</div><div><b>Buy</b> <i>now</i></div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}
         </div></div><div><p><b>Ann</b> <i>said</i>: nice one</p></div><div>&copy; Site</div>""",
+    "long comments without hints": f"""<div class="a"><p>{OTHER}</p></div><div class="b"><div class="c">{BODY}</div>
+        <div class="d">{f"<div class='e'><a href='/u'>Ann</a><p>{OTHER}</p></div>" * 9}</div></div>""",
+    "title apart": f"<main><div>{BODY.replace('</h1>', '</h1><span>Monday</span></div><div>')}</div></main><p>{OTHER}",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Offer<tr><td>Imprint</table>",
     "form around all": f"<form><div>Login</div><article>{BODY}<form>Mail: <input><button>Go</button></form></article>",
     "adverts within": "<article>" + BODY.replace("<h2>", f"<div class=ad>{OTHER}</div>{LINKS}<p class=share>Like<h2>"),
