@@ -1,19 +1,24 @@
 """Byte-level BPE token ids for many texts at once, from a vocabulary of ranks."""
 
 import base64
+import string
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from ordermill.llm.arrays import binary_array, offsets_of, text_bytes
+from ordermill.llm.arrays import binary_array, offsets_of, ranges, text_bytes
 
 # The pattern by which the 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+IS_LETTER = bytes(chr(code) in string.ascii_letters for code in range(256))
 # The first UTF-8 bytes of all white-space characters.
 WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
+# No stretch holds this text, since one begins at its blank.
+BETWEEN_STRETCHES = "\x00 \x01"
 
 
 class BytePairEncoder:
@@ -29,23 +34,29 @@ class BytePairEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between which those of each lie. Null counts as empty.
 
-        The split pattern always starts anew at a blank before a word. So texts are cut there, and each different
-        stretch is encoded once.
+        Texts are cut where the split pattern always starts anew: behind a run of letters, and at a blank before a
+        word. Each different stretch is encoded once, and all of them in one call.
         """
         data, offsets = text_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
+        is_letter, is_ascii = np.frombuffer(data.tobytes().translate(IS_LETTER), bool), data < 128
+        is_border[1:-1] = is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) & ~is_border[:-2])
         is_border[blanks] = ~np.isin(data[blanks + 1], WHITE_SPACE_LEADS)
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         stretches = binary_array(data, borders).dictionary_encode()
-        different = stretches.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(map(self._encoding.encode_ordinary, different), pa.list_(pa.int32()), size=len(different))
-        ids = encoded.take(stretches.indices)
-        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(borders, offsets)]
+
+        different, _ = text_bytes(pc.binary_replace_slice(stretches.dictionary, 0, 0, BETWEEN_STRETCHES.encode()))
+        ids = self._encoding.encode_to_numpy(different.tobytes().decode(), allowed_special="all")
+        starts = np.flatnonzero(ids == self.end_of_text) + 1
+        chosen = stretches.indices.to_numpy()
+        lengths = (np.diff(starts, append=len(ids) + 1) - 1)[chosen]
+        return ids[ranges(starts[chosen], lengths)], offsets_of(lengths)[np.searchsorted(borders, offsets)]
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         fields = self._rank_lines.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        special = {BETWEEN_STRETCHES: self.end_of_text}
+        return tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)

@@ -47,7 +47,7 @@ def test_slots_look_random_change_with_the_key_and_reach_any_size():
 
 
 def test_encoding_each_stretch_once_equals_encoding_whole_texts(encoder, encode_whole):
-    random, pieces = Random(1), [*"   \n\t\x1c\x85\xa0\u1680\u2003\u3000", "'s", "'", "the", "É", "12", "«", "漢", "."]
+    random, pieces = Random(1), [*"   \0\1\n\x1c\x85\xa0\u1680\u2003\u3000", "'s", "'l", "l", "É", "12", "«", "漢", "."]
     texts = [*ODD_TEXTS, "<|endoftext|>", *("".join(random.choices(pieces, k=12)) for _ in range(3_000))]
     ids, offsets = encoder.encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encode_whole(text or "") for text in texts]
