@@ -1,19 +1,24 @@
 """Reading delivered lines back by the target layout."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.config.layout import OPENING_TAG, Field
 from ordermill.config.mapping import TERMINATOR, FieldMapping
 from ordermill.config.options import DeliveryOptions, Step
 from ordermill.functions.fields import field_value, record_amount
+from ordermill.functions.keys import comparable_pension_key
 from ordermill.functions.numbers import signed_number
 from ordermill.functions.sql import literal, quoted, switch
+from ordermill.functions.text import blank_filled, is_blank
 from ordermill.operators.decoding import split_lines, with_faults
 from ordermill.operators.envelope import HEADER_MARK, TRAILER_MARK, TRAILER_TOTAL, trailer_line
 from ordermill.operators.mapping import counter_text
 from ordermill.operators.masking import drawn_fields
 from ordermill.operators.ordering import running_sums
-from ordermill.operators.records import with_segments
+from ordermill.operators.records import NAMED_PENSION, PENSION, with_segments
+from ordermill.operators.skew import salted_join
+from ordermill.sources.scratch import checkpointed
 
 LINE_KEY = ("export_id", "line_no")
 
@@ -74,6 +79,42 @@ def recounted_lines(lines: DataFrame, mapping: FieldMapping) -> DataFrame:
     )
 
 
+def with_masked_notes(lines: DataFrame, mapping: FieldMapping, pseudonyms: DataFrame) -> DataFrame:
+    """Deliveries in which every cessation note that names a real pension, in any case, names its pseudonym instead.
+
+    No other character changes. `masked_notes` counts a line's replacements, and `needs_review` marks the order lines
+    that cannot be read up to their terminator, since a note may hide in the rest.
+    """
+    layout = mapping.layout
+    panr, prnr = map(layout.field, NAMED_PENSION.values())
+    split = checkpointed(
+        with_faults(split_lines(lines, layout), layout).selectExpr(
+            *LINE_KEY, "raws", "tags", "rest", f"{IS_ORDER} AND rest != {literal(TERMINATOR)} AS needs_review"
+        )
+    )
+    named = comparable_pension_key(field_value(panr, "segment.raws"), field_value(prnr, "segment.raws"))
+    notes = (
+        split.selectExpr(*LINE_KEY, "posexplode(arrays_zip(tags, raws)) AS (place, segment)")
+        .where(f"segment.tags = {literal(prnr.tag)}")
+        .selectExpr(*LINE_KEY, "place", f"{named} AS pension")
+    )
+    known = pseudonyms.where(f"length(prnr) = {prnr.width} AND NOT {is_blank('prnr')}")
+    pension = F.expr(f"{comparable_pension_key(*PENSION)} AS pension")
+    by_key = known.groupBy(pension).agg(F.expr("min(pseudonym) AS new"))
+    replacements = (
+        salted_join(notes, by_key, ["pension"], LINE_KEY)
+        .groupBy(*LINE_KEY)
+        .agg(F.expr(f"map_from_entries(collect_list(struct(place, {blank_filled('new', prnr.width)}))) AS by_place"))
+    )
+    masked = f"coalesce(overlay(raw, try_element_at(by_place, place), {prnr.start + 1}), raw)"
+    return split.join(replacements, list(LINE_KEY), "left").selectExpr(
+        *LINE_KEY,
+        f"concat_ws('', transform(raws, (raw, place) -> {masked}), rest) AS line",
+        "if(by_place IS NULL, 0, size(by_place)) AS masked_notes",
+        "needs_review",
+    )
+
+
 def with_starred_line(lines: DataFrame, mapping: FieldMapping, steps: Step = Step.ALL) -> DataFrame:
     """Add `line_starred`, with `*` over every drawn value, so that deliveries of different seeds can be compared."""
     starred_segments: dict[str, str] = {}

@@ -7,8 +7,8 @@ from ordermill.config.options import REGULAR_PAYMENTS, ConversionRules, Delivery
 from ordermill.functions.sql import listed, literal, one_of, quoted
 from ordermill.jobs import bulk_export, export, loading, saved_views
 from ordermill.operators.cases import CASE_KEY, cases_in
-from ordermill.operators.deliveries import recounted_lines, with_starred_line
-from ordermill.operators.masking import drawn_fields
+from ordermill.operators.deliveries import recounted_lines, with_masked_notes, with_starred_line
+from ordermill.operators.masking import drawn_fields, pension_mentions, pension_pseudonyms
 from ordermill.operators.skew import lookup_join
 from ordermill.operators.views import chosen_seg_no
 from ordermill.plans.reading import waiting_files
@@ -162,6 +162,13 @@ def recount_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return recounted_lines(tables.delivery_lines, tables.mapping)
 
 
+def mask_outbox_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that wait to be sent, with pseudonyms for the real pensions that their cessation notes name."""
+    tables = Tables(spark, data_dir)
+    pseudonyms = pension_pseudonyms(pension_mentions(tables.segments, tables.layout))
+    return with_masked_notes(tables.outbox_lines, tables.mapping, pseudonyms)
+
+
 def export_source_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each stored run back as a source file, and read its lines back as hexadecimal bytes."""
     folder = output or scratch_folder(spark, "source-files")

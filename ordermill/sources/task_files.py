@@ -7,7 +7,7 @@ plan from a list of all files in one process. None of that will do for a folder
 import os
 import re
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ SPLIT_BYTES = 32 << 20
 FILES_PER_TASK = 128
 SEARCH_BYTES = 1 << 16
 
+_SPLIT_COLUMNS = ["location", "size", "start", "stop", "lines_before"]
 _LINE_END = re.compile(rb"\r\n?|\n")
 _HADOOP_CHECKSUM = re.compile(r"\..+\.crc")
 
@@ -81,8 +82,8 @@ def read_lines(files: DataFrame) -> DataFrame:
     if (largest or 0) > SPLIT_BYTES:
         counted = checkpointed(splits.mapInArrow(_count_lines, f"{splits.schema.toDDL()}, lines bigint"))
         before = "sum(lines) OVER (PARTITION BY location ORDER BY start) - lines AS lines_before"
-        splits = counted.selectExpr("* EXCEPT (lines_before)", before).repartition(tasks, "location", "start")
-    return splits.mapInArrow(partial(_read_splits, passed.names), f"{passed.toDDL()}, line_no bigint, bytes binary")
+        splits = counted.selectExpr("* EXCEPT (lines_before, lines)", before).repartition(tasks, "location", "start")
+    return splits.mapInArrow(_read_splits, f"{passed.toDDL()}, line_no bigint, bytes binary")
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +105,10 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("lines", pa.array(counts, pa.int64()))
 
 
-def _read_splits(passed: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, split in enumerate(batch.drop_columns(passed).to_pylist()):
+        passed = batch.drop_columns(_SPLIT_COLUMNS).column_names
+        for row, split in enumerate(batch.select(_SPLIT_COLUMNS).to_pylist()):
             lines, first = lines_of(split), split["lines_before"] + 1
             columns = [pa.repeat(batch[name][row], len(lines)) for name in passed]
             columns += [pa.array(range(first, first + len(lines)), pa.int64()), pa.array(lines, pa.binary())]

@@ -28,6 +28,7 @@ def write_awkward_tables(folder: Path) -> str:
         "inbox_files": _inbox_files(lines),
         "crosswalk": _crosswalk(),
         "delivery_lines": _delivery_lines(random),
+        "outbox_lines": [(0, n, _damaged(row[2], random)) for n, row in enumerate(sample_rows("outbox_lines"))],
         "sheet_rows": _sheet_rows(),
     }
     tables = {name: sample_rows(name) + rows for name, rows in added.items()}

@@ -34,12 +34,19 @@ def first_plans(plans: str) -> str:
     return re.sub(r"(?s)== Final Plan ==.*?== Initial Plan ==", "", plans)
 
 
-@pytest.mark.parametrize("query", ["encode_records", "account_history", "convert_delivery", "export_converted_records"])
+@pytest.mark.parametrize("query", ["encode_records", "convert_delivery", "export_converted_records"])
 def test_rows_are_cut_into_slices_by_one_shuffle(query, run_query):
     plans = first_plans(run_query(query).plans)
     assert len(re.findall(r"Exchange shufflepartitionidpassthrough\(\S*_slice", plans)) == 1
 
 
+def test_two_scans_share_one_cut_and_shuffle_again_only_the_groups_at_its_bounds(run_query):
+    plans = first_plans(run_query("account_history").plans)
+    assert plans.count("AdaptiveSparkPlan") == 2 and "rangepartitioning" not in plans
+    _, whole, at_bounds = plans.split("Exchange shufflepartitionidpassthrough")
+    assert "Filter" not in whole.partition("Scan")[0] and ".whose = " in at_bounds.partition("Scan")[0]
+
+
 def test_encoding_shuffles_records_twice_and_stores_nothing(run_query):
     final_plan = run_query("encode_records").plans.partition("== Initial Plan ==")[0]
     assert len(re.findall(r"- Exchange \w+\(.*REPARTITION", final_plan)) == 2 and "ExistingRDD" not in final_plan

@@ -4,8 +4,9 @@ from datetime import UTC, date, datetime
 
 from ordermill.operators.cases import cases_in
 from ordermill.operators.decoding import decode_segments
-from ordermill.operators.deliveries import recounted_lines
+from ordermill.operators.deliveries import recounted_lines, with_masked_notes
 from ordermill.reports import cases, deliveries, mapping_quality, payments, pensions, privacy
+from ordermill.sources.tables import local_table
 from tests.support.comparing import tuples
 from tests.support.records import line, note, payment, person, segment, stored
 from tests.support.small_format import DELIVERY, SMALL, SOURCE_LINES
@@ -117,6 +118,18 @@ def test_a_note_gives_away_only_a_pension_that_is_stored(table, rules):
     assert tuples(exposed) == [(1, 0, "970", ONE)]
 
 
+def test_every_readable_note_on_a_real_pension_is_masked_and_unreadable_lines_are_flagged(spark, table, rules):
+    def noting(*prnrs: str) -> str:
+        first, *more = (order_line(rules, "91", panr="970", prnr=prnr.zfill(14)) for prnr in prnrs)
+        return first[:-1] + "".join(text.lstrip()[:-1] for text in more) + "Ÿ"
+
+    hidden = noting("A1").replace("91", "ZZ91", 1)
+    pseudonyms = local_table(spark, [("970", "A1".zfill(14), ONE)], "panr string, prnr string, pseudonym string")
+    masked = with_masked_notes(delivered(table, [HEADER, noting("A1", "B2", "a1"), hidden]), rules.mapping, pseudonyms)
+    expected = [(HEADER, 0, False), (noting("1", "B2", "1"), 2, False), (hidden, 0, True)]
+    assert [row[2:] for row in tuples(masked)] == expected
+
+
 def test_only_an_account_from_outside_the_pool_is_a_leak(table, rules):
     lines = delivered(table, [order_line(rules, "15", iban=iban) for iban in ("", rules.codes.iban_pool[0], "XX00")])
     assert tuples(privacy.masking_leaks(lines, rules.mapping, rules.codes, rules.addresses)) == [
