@@ -67,7 +67,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     read, and a revisit's are taken from its headers.
     """
     is_response = "record_type = 'response'"
-    records = read_warc(spark, path).where("record_type IN ('response', 'revisit')")
+    records = read_warc(spark, path, "record_type IN ('response', 'revisit')")
     return records.selectExpr(
         "bigint(headers['page-id']) AS page_id",
         "target_uri AS url",

@@ -15,7 +15,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,18 +59,20 @@ BUFFER_BYTES = 1 << 20
 RENAMES_AT_ONCE = 32
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
     """The records of an archive, or of all `*.warc` and `*.warc.gz` below a folder, with the columns of `SCHEMA`.
 
     Without `payloads`, that column is null and no block is read. A missing header is null, an empty file or folder has
     no records, and a damaged file raises an error that names it.
 
-    Call this once per query. Spark 4.1 keeps the predicates that it pushed into a Python source with the loaded
-    DataFrame, and would apply them again to a later query on it that has none.
+    What `where` says about header columns is pushed down. Later filters are kept from the reader on purpose: Spark 4.1
+    remembers one set of pushed predicates per loaded DataFrame, and would apply it to every other use of that too.
     """
     _register(spark)
     options = {"payloads": payloads, "minPartitions": spark.sparkContext.defaultParallelism}
-    return spark.read.format(WarcSource.name()).options(**options).load(path)
+    records = spark.read.format(WarcSource.name()).options(**options).load(path).where(where)
+    # The optimiser moves no filter past a non-deterministic one.
+    return records.where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:

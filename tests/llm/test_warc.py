@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import re
 from hashlib import sha1
 from random import Random
 
@@ -98,9 +99,16 @@ def test_a_rejected_record_is_never_inflated(tmp_path):
 )
 def test_spark_hands_header_predicates_to_the_reader(spark, tmp_path, condition, types):
     (tmp_path / "a.warc").write_bytes(PACKINGS["plain"])
-    records = read_warc(spark, str(tmp_path), payloads=False).where(condition)
+    records = read_warc(spark, str(tmp_path), condition, payloads=False)
     assert tuples(records.select("record_type", "payload")) == [(name, None) for name in types]
-    assert "Filter " not in physical_plan(records)
+    assert re.findall(r"Filter (.*)", physical_plan(records)) == ["(SPARK_PARTITION_ID() >= 0)"]
+
+
+def test_one_read_can_be_used_with_different_filters(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(PACKINGS["plain"])
+    types = read_warc(spark, str(tmp_path)).select("record_type")
+    both = types.where("record_type = 'warcinfo'").union(types.where("record_type = 'response'"))
+    assert tuples(both) == [("response",), ("warcinfo",)] and types.count() == 3
 
 
 def test_files_roll_over_stay_unseen_until_committed_and_are_packed_into_partitions(tmp_path):
