@@ -24,6 +24,7 @@ from ordermill.llm.duplicates import with_components
 from ordermill.llm.signatures import MinHash
 from ordermill.llm.words import distinct_counts
 from ordermill.operators.skew import lookup_join, salted_join
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import checkpointed, stored
 
 # A text counts as at least this many bytes, so that a tile's size also bounds its number of texts.
@@ -46,9 +47,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
     digest = F.when((sketch["n_shingles"] > 0) & F.col("doc_id").isNotNull(), F.unhex(F.sha2("text", 256)))
     columns = {"n_shingles": sketch["n_shingles"], "signature": sketch["signature"], "digest": digest}
     sketches = stored(docs.withColumns(columns).drop("text"), "sketches")
-    distinct = checkpointed(
-        sketches.where("digest IS NOT NULL").groupBy("digest", "signature").agg(F.min("doc_id").alias("node"))
-    )
+    distinct = sketches.where("digest IS NOT NULL").groupBy("digest", "signature").agg(F.min("doc_id").alias("node"))
+    # Spark would merge these small rows into few tasks, not knowing that each becomes a hundred index entries.
+    distinct = checkpointed(distinct.repartition(shuffle_partitions(docs.sparkSession), "node"))
 
     texts = docs.selectExpr("doc_id AS node", "text")
     members = stored(lookup_join(texts, neighbourhoods(distinct, minhash), ["node"], []), "neighbourhoods")
