@@ -31,6 +31,8 @@ FURNITURE_WORDS = frozenset(
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
+# The parser fails on a number with thousands of digits, where a browser shows the replacement character.
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +72,7 @@ class PageLines(HTMLParser):
         self.elements = [Element("")]
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._link_chars, self._tags, self._in_link = [], 0, 0, False
-        self.feed(html)
+        self.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
         # Closing would turn a tag or comment that the page's end cuts off into text.
         if not UNFINISHED_MARKUP.match(self.rawdata):
             self.close()

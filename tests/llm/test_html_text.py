@@ -57,7 +57,7 @@ def test_smoothing_lifts_a_short_line_among_long_ones_over_the_threshold():
         ("<p> a&amp;b \n\t&lt;i&gt;&nbsp;&#x1F600;&eacute; un<b>broken</b><br>next", "a&b <i> 😀é unbroken next"),
         ("<article><p><b>open<p>see <a href=x>this</a></i></span></article>after", "open see this"),
         ("<![if odd]><p>text<![endif]></div></p></p><!-- never closed", "text"),
-        ("just 1 < 2", "just 1 < 2"),
+        (f"just 1 < 2 &#{'9' * 5_000};", "just 1 < 2 \ufffd"),
         (f"{HEAD}<nav>{LINKS}</nav><div class='ad'>Buy</div><article></article><footer>Bye</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
@@ -67,6 +67,16 @@ def test_awkward_markup(html, text):
     assert main_text(html) == text
 
 
+def test_no_jumble_of_markup_fails_or_leaves_white_space_unreduced():
+    tags = "a p b br div li td tr h1 pre form main article section header nav svg script title button".split()
+    pieces = [f"<{tag}{more}>" for tag in tags for more in ("", " class=ad", " href role=article", " hidden", "/")]
+    pieces += [f"</{tag}>" for tag in tags] * 2 + [" text ", FIRST] * 30 + ["<", "<!", "<![", "<?", "&", "&#", "-->"]
+    random = Random(1)
+    for _ in range(3_000):
+        text = main_text("".join(random.choices(pieces, k=random.randrange(25))))
+        assert text == " ".join(text.split())
+
+
 def test_every_row_gets_its_whole_text(spark):
     long = "<article>" + f"<p><b>{FIRST}<br>" * 5_000
     rows = [(1, None), (2, ""), (3, LAYOUTS["table"]), (3, LAYOUTS["table"]), (4, long), (None, "x")]
