@@ -18,14 +18,19 @@ from ordermill.llm.toxicity import drop_toxic
 from ordermill.sources.scratch import stored
 from ordermill.sources.tables import over_all_cores
 
+# Python workers and Arrow's buffers keep the memory of their largest batch, from one stage to the next.
+ARROW_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels takes for toxic."""
+    spark.conf.set(*ARROW_BATCH_SETTING)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, bring `n_chars` up to date, and drop the documents that held nothing else."""
+    spark.conf.set(*ARROW_BATCH_SETTING)
     removed = unused_name(docs, "n_removed_lines")
     untouched = F.col(removed) == 0
     cleaned = remove_repeated_chunks(docs, count_column=removed).where(untouched | (F.col("text") != ""))
@@ -35,6 +40,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def minhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by sharing 80% or more of five-word shingles."""
+    spark.conf.set(*ARROW_BATCH_SETTING)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, similarity=0.8))
 
 
@@ -45,6 +51,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document with a sampled segmentation, and check that decoding gives it back."""
+    spark.conf.set(*ARROW_BATCH_SETTING)
     return as_pieces(docs)
 
 

@@ -23,7 +23,6 @@ SPACE_MARK = "▁"
 # So low that a byte piece is drawn only where no ordinary piece can stand.
 BYTE_LOG_WEIGHT = -1e4
 TICKETS_PER_NODE = 1 << 30
-SLICE_BYTES = 2 << 20
 DECODED_ROWS_AT_ONCE = 256
 
 
@@ -42,7 +41,7 @@ class PieceModel:
     @cached_property
     def next_state(self) -> np.ndarray:
         """The trie as a table by `256 * state + byte`, with 0 for a dead end. Tasks build it, as it is large."""
-        table = np.zeros(256 * len(self.piece_of_state), np.int32)
+        table = np.zeros(256 * len(self.piece_of_state), np.min_scalar_type(len(self.piece_of_state)))
         table[self.trie_steps] = np.arange(1, len(self.piece_of_state))
         return table
 
@@ -103,7 +102,7 @@ def encode_pieces(
     if not 0 <= alpha <= 100:
         raise ValueError("alpha must lie between 0 and 100")
     result_type = "struct<piece_ids: array<int>, lossless: boolean>"
-    encode = text_function(partial(_encode_and_check, model, alpha), result_type, SLICE_BYTES)
+    encode = text_function(partial(_encode_and_check, model, alpha), result_type)
     encoded = encode("text", F.xxhash64(F.lit(seed).cast("long"), F.col(key).cast("string")))
     piece_ids = F.when(F.col("text").isNotNull(), encoded["piece_ids"])
     return docs.withColumns({"piece_ids": piece_ids, "lossless": encoded["lossless"]})
@@ -209,7 +208,7 @@ def _matches(model: PieceModel, data: np.ndarray, bytes_left: np.ndarray) -> lis
     while len(starts):
         alive = np.flatnonzero((states != 0) & (bytes_left[starts] >= len(found)))
         starts = starts[alive]
-        states = model.next_state[256 * states[alive] + data[starts + len(found)]]
+        states = model.next_state[256 * states[alive].astype(np.intp) + data[starts + len(found)]]
         pieces = model.piece_of_state[states]
         complete = np.flatnonzero(pieces >= 0)
         found.append((starts[complete], pieces[complete]))
