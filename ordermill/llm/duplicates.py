@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.graphs import connected_components
-from ordermill.operators.skew import lookup_join
-from ordermill.sources.scratch import checkpointed
+from ordermill.operators.skew import salted_join
 
 
 def with_components(rows: DataFrame, id_column: str, originals: DataFrame, links: DataFrame) -> DataFrame:
@@ -15,10 +14,10 @@ def with_components(rows: DataFrame, id_column: str, originals: DataFrame, links
     with the lowest id of its copies as `node`; its other columns are added too. `links` joins nodes `a` and `b`.
     """
     lowest = connected_components(links).select("node", "lowest")
-    classes = checkpointed(originals.join(lowest, "node", "left"))
+    classes = originals.join(lowest, "node", "left")
     component = F.coalesce("lowest", "node", id_column)
     return (
-        lookup_join(rows, classes, ["digest"], [id_column], "left")
+        salted_join(rows, classes, ["digest"], [id_column], "left")
         .withColumns({"component_id": component, "kept": component.eqNullSafe(F.col(id_column))})
         .drop("digest", "node", "lowest")
     )

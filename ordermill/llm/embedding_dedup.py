@@ -48,9 +48,9 @@ def embedding_duplicates(
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     digest = f"if({COMPARABLE}, unhex(sha2(to_json(struct(label, embedding)), 256)), NULL) AS digest"
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", digest)
+    rows = checkpointed(vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", digest))
     distinct = checkpointed(
-        rows.where(COMPARABLE)
+        rows.where("digest IS NOT NULL")
         .groupBy("digest", "label")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
