@@ -7,8 +7,8 @@ under each chunk with each allowed set of wrong places blanked out, so every suc
 Pairs are never written down. Near copies meet in dozens of buckets, so overlapping buckets are first merged into
 neighbourhoods. A task compares the signatures in a tile of a neighbourhood, confirms the close ones on their full
 sets, and returns one link per text. Every tile of a large neighbourhood includes its most typical text, the hub.
-Texts that reach the hub are connected already, so only the others are compared across tiles. A group of near copies
-thus costs linear work. Only texts that resemble many others without being linked cost work for each pair of tiles.
+Texts that reach the hub are connected already, so a group of near copies costs linear work. The others are compared
+across tiles, which costs work for each pair of tiles, but by signature alone until one proves close.
 """
 
 from functools import partial
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import binary_array, lowest_connected, text_function
+from ordermill.llm.arrays import binary_array, lowest_connected, text_bytes, text_function
 from ordermill.llm.columns import without
 from ordermill.llm.duplicates import with_components
 from ordermill.llm.signatures import MinHash
@@ -30,6 +30,7 @@ from ordermill.sources.scratch import checkpointed, stored
 # A text counts as at least this many bytes, so that a tile's size also bounds its number of texts.
 LEAST_TEXT_BYTES = 2048
 TILE_BYTES = 4 << 20
+MEMBER = ("neighbourhood", "node", "signature")
 WEIGHT = f"greatest(octet_length(text), {LEAST_TEXT_BYTES})"
 
 
@@ -68,9 +69,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def neighbourhoods(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     """Sets of nodes such that any two whose `signature`s lie within the radius are together in at least one.
 
-    Returns `neighbourhood`, `node`, and `company`, the total size of the buckets that the node brings along. A bucket
-    is led by its lowest node, and goes to the neighbourhood of the lowest node that shares a bucket with its leader.
-    That takes two steps and no more, so chains of faint resemblance do not grow into one huge set.
+    Returns `neighbourhood`, `node`, `signature`, and `company`, the total size of the buckets that the node brings
+    along. A bucket is led by its lowest node, and goes to the neighbourhood of the lowest node that shares a bucket
+    with its leader. That takes two steps and no more, so chains of faint resemblance do not grow into one huge set.
     """
     entries = _index_entries(signatures, minhash)
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
@@ -84,6 +85,7 @@ def neighbourhoods(signatures: DataFrame, minhash: MinHash) -> DataFrame:
         lookup_join(followers, leaders, ["leader"], ["node"], at_most=followers.count())
         .groupBy("neighbourhood", "node")
         .agg(F.sum("company").alias("company"))
+        .join(signatures.select("node", "signature"), "node")
     )
 
 
@@ -117,15 +119,15 @@ def _link_within_tiles(members: DataFrame, minhash: MinHash, tile_bytes: int) ->
     )
     seats = "if(node = hub, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))"
     dealt = lookup_join(members, checkpointed(plans), ["neighbourhood"], ["node"]).selectExpr(
-        "neighbourhood", "node", "text", "node = hub AS reaches_hub", "tiles", f"posexplode({seats}) AS (seat, tile)"
+        *MEMBER, "text", "node = hub AS reaches_hub", "tiles", f"posexplode({seats}) AS (seat, tile)"
     )
     return _link(dealt, minhash, "tile").selectExpr(
-        "neighbourhood", "node", "lowest", "reaches_hub", "if(tiles > 1 AND seat = 0, text, NULL) AS text"
+        *MEMBER, "lowest", "reaches_hub", "if(tiles > 1 AND seat = 0, text, NULL) AS text"
     )
 
 
 def _link_across_tiles(members: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
-    """Let every block of texts that have not reached their hub meet every other block of their neighbourhood."""
+    """Let every block of texts that have not reached their hub meet every block of their neighbourhood."""
     block_bytes = tile_bytes // 2
     plans = members.groupBy("neighbourhood").agg(
         F.expr(f"ceil(sum(if(reaches_hub, 0, {WEIGHT})) / {block_bytes}) AS open"),
@@ -135,11 +137,25 @@ def _link_across_tiles(members: DataFrame, minhash: MinHash, tile_bytes: int) ->
     dealt = (
         lookup_join(members, checkpointed(plans.where("open > 0")), ["neighbourhood"], ["node"])
         .selectExpr("*", f"{block} AS block", "explode(sequence(0, open - 1 + if(reaches_hub, 0, settled))) AS other")
-        .where("block != other")
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .select("neighbourhood", "node", "text", "reaches_hub", "first", "second")
+        .select(*MEMBER, "block", "first", "second")
     )
-    return _link(dealt, minhash, "first", "second").select("node", "lowest")
+
+    def with_close_partner(pair: pa.Table) -> pa.Table:
+        signatures, blocks = _signatures_of(pair, minhash), pair["block"].to_numpy()
+        first, second = (np.flatnonzero(blocks == pair[side].to_numpy()) for side in ("first", "second"))
+        close = minhash.are_close(signatures[first], signatures[second]) & (first[:, None] != second)
+        return pair.drop_columns("signature").take(np.union1d(first[close.any(1)], second[close.any(0)]))
+
+    pairs = dealt.groupBy("neighbourhood", "first", "second")
+    candidates = pairs.applyInArrow(with_close_partner, dealt.drop("signature").schema)
+    with_texts = candidates.join(members.drop("lowest"), ["neighbourhood", "node"])
+    return _link(with_texts, minhash, "first", "second").select("node", "lowest")
+
+
+def _signatures_of(rows: pa.Table, minhash: MinHash) -> np.ndarray:
+    data, _ = text_bytes(rows["signature"].combine_chunks())
+    return data.view(minhash.symbol_type).reshape(-1, minhash.symbols)
 
 
 def _link(dealt: DataFrame, minhash: MinHash, *tile_key: str) -> DataFrame:
@@ -147,7 +163,7 @@ def _link(dealt: DataFrame, minhash: MinHash, *tile_key: str) -> DataFrame:
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        left, right = minhash.links(tile["text"].combine_chunks())
+        left, right = minhash.links(tile["text"].combine_chunks(), _signatures_of(tile, minhash))
         settled = np.flatnonzero(tile["reaches_hub"].to_numpy()).astype(np.int32)
         lowest = lowest_connected(len(tile), np.append(left, settled[:-1]), np.append(right, settled[1:]))
         results = {"lowest": tile["node"].take(lowest), "reaches_hub": np.isin(lowest, lowest[settled[:1]])}

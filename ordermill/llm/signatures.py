@@ -79,18 +79,20 @@ class MinHash:
             minima[filled, first : first + together] = np.minimum.reduceat(permuted, starts, axis=1).T
         return (mix(minima) >> (64 - self.bits)).astype(self.symbol_type)
 
-    def links(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of texts, by position, that lie within `radius` and whose full sets confirm the similarity."""
-        shingles = self.shingles(texts)
-        by_symbol = self.signatures(shingles.hashes(shingles.tokens.hashes()), shingles.offsets).T.copy()
-        distances = np.zeros((len(texts), len(texts)), np.min_scalar_type(self.symbols))
-        for first in range(0, len(texts), ROWS_AT_ONCE):
+    def are_close(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each of some signatures lies within `radius` of each of the others."""
+        own, theirs = signatures.T.copy(), others.T.copy()
+        distances = np.empty((len(signatures), len(others)), np.min_scalar_type(self.symbols))
+        for first in range(0, len(signatures), ROWS_AT_ONCE):
             rows = slice(first, first + ROWS_AT_ONCE)
-            differing = by_symbol[:, rows, None] != by_symbol[:, None, first:]
-            distances[rows, first:] = differing.view(np.uint8).sum(0, dtype=distances.dtype)
-        linked = np.triu(distances <= self.radius, 1)
+            distances[rows] = (own[:, rows, None] != theirs[:, None]).view(np.uint8).sum(0, dtype=distances.dtype)
+        return distances <= self.radius
+
+    def links(self, texts: pa.Array, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of texts, by position, whose signatures are close and whose full sets confirm the similarity."""
+        linked = np.triu(self.are_close(signatures, signatures), 1)
         if linked.any():
-            sizes, shared = _overlaps(shingles)
+            sizes, shared = _overlaps(self.shingles(texts))
             least = Fraction(self.similarity).limit_denominator(1_000_000)
             for first in range(0, len(texts), ROWS_AT_ONCE):
                 rows = slice(first, first + ROWS_AT_ONCE)

@@ -39,16 +39,20 @@ def families(random: Random) -> list[str]:
     return [" ".join(text) for text in texts + chain]
 
 
+def links_in_tile(texts: list[str], minhash: MinHash = MinHash(3, 0.85)) -> list[tuple[int, int]]:
+    shingles = minhash.shingles(pa.array(texts))
+    signatures = minhash.signatures(shingles.hashes(shingles.tokens.hashes()), shingles.offsets)
+    return list(zip(*(side.tolist() for side in minhash.links(pa.array(texts), signatures))))
+
+
 def test_a_tile_finds_exactly_the_links_of_the_full_sets():
     texts = families(Random(1))
-    found = MinHash(3, 0.85).links(pa.array(texts))
-    assert list(zip(*(side.tolist() for side in found))) == links_of([shingle_set(text, 3) for text in texts], 85)
+    assert links_in_tile(texts) == links_of([shingle_set(text, 3) for text in texts], 85)
 
 
 def test_a_similarity_exactly_at_the_threshold_links():
     text = [f"w{number}" for number in range(22)]
-    for kept_words, links in ((19, 1), (18, 0)):
-        assert len(MinHash(3, 0.85).links(pa.array([" ".join(text), " ".join(text[:kept_words])]))[0]) == links
+    assert links_in_tile([" ".join(text[:count]) for count in (22, 19, 18)]) == [(0, 1), (1, 2)]
 
 
 @pytest.mark.parametrize("minhash", [MinHash(), MinHash(symbols=48, bits=12, chunk_errors=2), MinHash(chunk_errors=0)])
