@@ -36,12 +36,14 @@ class Chunking:
     """How texts are cut, and how long a repeat must be to go.
 
     The rolling hash covers `window` lines and ends a chunk after one line in `mean_lines`. A line of more than
-    `passage_words` words is a passage that was never wrapped, and a chunk of its own. Adjoining repeated chunks go if
-    together they have `passage_lines` lines or more than `passage_words` words. Empty lines are not counted.
+    `long_line_words` words is a chunk of its own, or a passage of a few such lines would be all edge. Adjoining
+    repeated chunks go if together they have `passage_lines` lines or more than `passage_words` words. Empty lines are
+    not counted.
     """
 
     window: int = 2
     mean_lines: int = 3
+    long_line_words: int = 25
     passage_lines: int = 2
     passage_words: int = 50
 
@@ -58,8 +60,10 @@ class Chunks:
             rolling = rolling * GOLDEN + np.roll(hashes, back) * (line_no >= back)
 
         is_border = np.zeros(len(hashes) + 1, bool)
-        is_border[1:] = (mix(rolling) % chunking.mean_lines == 0) | (words > chunking.passage_words)
-        is_border[:-1] |= words > chunking.passage_words
+        is_border[1:] = (mix(rolling) % chunking.mean_lines == 0) | (words > chunking.long_line_words)
+        is_border[:-1] |= words > chunking.long_line_words
+        # Over a run of equal lines the rolling hash stands still, and might never end a chunk.
+        is_border[1:-1] |= hashes[1:] == hashes[:-1]
         is_border[lines.offsets] = True
         borders = np.flatnonzero(is_border)
 

@@ -39,9 +39,15 @@ def test_chunks_survive_a_shift_of_their_lines():
     assert 60 < len(plain) < 140 and len(set(plain) - set(shifted)) <= 3
 
 
+def test_a_run_of_equal_lines_does_not_hide_in_one_chunk():
+    for line in lines(Random(7), 9):
+        assert chunks_of(f"{line}\n" * 5) == [line] * 5
+
+
 def test_the_result_equals_reading_the_documents_one_after_the_other(spark):
     random = Random(2)
     passages = [lines(random, 20), lines(random, 12), [prose(random, 51)], [prose(random, 50)], ["Read more"]]
+    passages.append([prose(random, 26), prose(random, 26)])
     texts = [
         "\n".join(line for _ in range(3) for line in [*lines(random, random.randrange(4)), *random.choice(passages)])
         for _ in range(80)
@@ -51,7 +57,8 @@ def test_the_result_equals_reading_the_documents_one_after_the_other(spark):
     assert tuples(remove_repeated_chunks(documents(spark, enumerate(texts)).repartition(3))) == expected
 
     corpus = "\n".join(text for _, text, _ in expected)
-    assert corpus.count(passages[0][10]) == corpus.count(passages[2][0]) == 1 and corpus.count("Read more") > 10
+    assert [corpus.count(line) for line in (passages[0][10], *passages[2], *passages[5])] == [1] * 4
+    assert corpus.count("Read more") > 10
 
 
 def test_only_the_passage_and_one_side_of_line_ends_go(spark):
