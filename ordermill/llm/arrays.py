@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are a multiple of the text they describe, so a batch is worked off in slices of about this size.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 

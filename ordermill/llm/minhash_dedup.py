@@ -29,7 +29,7 @@ from ordermill.sources.scratch import checkpointed, stored
 
 # A text counts as at least this many bytes, so that a tile's size also bounds its number of texts.
 LEAST_TEXT_BYTES = 2048
-TILE_BYTES = 4 << 20
+TILE_BYTES = 2 << 20
 MEMBER = ("neighbourhood", "node", "signature")
 WEIGHT = f"greatest(octet_length(text), {LEAST_TEXT_BYTES})"
 
@@ -38,7 +38,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
     """Group the documents that are linked, directly or through others, by the rule of `minhash`.
 
     Returns per row `doc_id`, `n_shingles` (its set's size), `component_id` (the lowest id in its group) and `kept`.
-    `tile_bytes` is about the amount of text that a task compares at once, and does not change the result.
+    `tile_bytes` is about the amount of text in a tile, of which a task holds two at most. It changes no result.
 
     Texts of any length count whole. One with fewer words than a shingle is a single shingle. A row without words,
     text or id is linked with nothing and kept. Rows with the same id must be repeats, and get the same result.
@@ -128,10 +128,9 @@ def _link_within_tiles(members: DataFrame, minhash: MinHash, tile_bytes: int) ->
 
 def _link_across_tiles(members: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
     """Let every block of texts that have not reached their hub meet every block of their neighbourhood."""
-    block_bytes = tile_bytes // 2
     plans = members.groupBy("neighbourhood").agg(
-        F.expr(f"ceil(sum(if(reaches_hub, 0, {WEIGHT})) / {block_bytes}) AS open"),
-        F.expr(f"ceil(sum(if(reaches_hub, {WEIGHT}, 0)) / {block_bytes}) AS settled"),
+        F.expr(f"ceil(sum(if(reaches_hub, 0, {WEIGHT})) / {tile_bytes}) AS open"),
+        F.expr(f"ceil(sum(if(reaches_hub, {WEIGHT}, 0)) / {tile_bytes}) AS settled"),
     )
     block = "if(reaches_hub, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open))"
     dealt = (
