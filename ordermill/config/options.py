@@ -41,6 +41,8 @@ class DeliveryOptions:
     steps: Step = Step.ALL
     rekey_by_birth: bool = False
     all_cases: bool = False
+    # Total the amounts as the source records state them, rather than as the padded order lines show them.
+    total_source_amounts: bool = False
     seed: int = DEFAULT_SEED
 
 

@@ -1,6 +1,6 @@
 """Reading fields from records whose segments were picked into columns `seg_<tag>`; see `operators.records`."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from ordermill.config.layout import Field, Layout
 from ordermill.functions.dates import MONTH_PATTERN, NO_MONTH, calendar_date
@@ -36,9 +36,9 @@ def field_value(field: Field, segment: str | None = None) -> str:
     return f"substr({segment or segment_text(field.tag)}, {field.start + 1}, {field.width})"
 
 
-def record_amount(layout: Layout) -> str:
+def record_amount(layout: Layout, value_of: Callable[[Field], str] = field_value) -> str:
     """The amount in cents of the first amount field present. Never a sum, and never null."""
-    return cents(f"coalesce({listed([*map(field_value, layout.amount_fields), NULL_TEXT])})")
+    return cents(f"coalesce({listed([*map(value_of, layout.amount_fields), NULL_TEXT])})")
 
 
 def fits_type(value: str, field_type: str) -> str:

@@ -12,11 +12,19 @@ from ordermill.config.mapping import TERMINATOR
 from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
 from ordermill.config.rows import ConfigError
 from ordermill.functions.dates import recomputed_start
+from ordermill.functions.fields import record_amount
 from ordermill.functions.numbers import cents
 from ordermill.functions.sql import listed, literal, named, quoted
 from ordermill.operators.carriers import repaired_panr
 from ordermill.operators.decoding import RECORD_KEY
-from ordermill.operators.mapping import enforce_codes, map_fields, overwrite_fields, source_tags, target_value
+from ordermill.operators.mapping import (
+    enforce_codes,
+    map_fields,
+    overwrite_fields,
+    source_reader,
+    source_tags,
+    target_value,
+)
 from ordermill.operators.masking import mask_addresses, mask_ibans, rekey
 from ordermill.operators.ordering import numbered_as_they_come, running_sums
 from ordermill.operators.records import AMOUNT, CHAIN, only_segments, stored_chains, with_fields
@@ -91,12 +99,14 @@ def with_delivery_facts(records: DataFrame, rules: ConversionRules, options: Del
     Padding and code repair can make that another than the source amount, and a trailer must total what it closes.
     """
     _require_lookups(rules, options.steps)
-    if set(CHAIN) <= set(records.columns):
-        records = with_fields(records, rules.layout, panr="FT.panr")
-    else:
-        records = records.selectExpr("*", f"{rules.layout.field('FT.panr').column} AS panr")
+    value_of = source_reader(records)
+    facts = {"panr": value_of(rules.layout.field("FT.panr")), **{f"has_{tag}": f"_has_{tag}" for tag in rules.triggers}}
+    keep = [*map(quoted, records.columns), *named(facts)]
+    if options.total_source_amounts:
+        amount = f"{record_amount(rules.layout, value_of)} AS amount"
+        return map_fields(records, rules, options.file_date, [*keep, amount], only=[])
+
     sources = rules.mapping.layout.format.amounts
-    keep = [*map(quoted, records.columns), *(f"_has_{tag} AS has_{tag}" for tag in rules.triggers)]
     mapped = map_fields(records, rules, options.file_date, keep, only=[source.field for source in sources])
     if Step.ENFORCE_CODES in options.steps:
         mapped = enforce_codes(mapped, rules)

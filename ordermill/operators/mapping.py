@@ -83,7 +83,7 @@ def map_fields(
 
     `keep` may read `_has_<tag>`, which says whether an order has that target segment.
     """
-    readable, value_of, has_source = _source_reader(records, rules)
+    value_of = source_reader(records)
     generated = {FILE_DATE: literal(f"{file_date:%Y%m%d}"), RECORD_LENGTH: "string(record_length)"}
     counters = {keyword: column for keyword, column in COUNTERS.items() if column in records.columns}
 
@@ -98,9 +98,26 @@ def map_fields(
             return padded(f"coalesce({listed(candidate_values(rule, rules.layout, value_of))}, '')", rule)
         return literal(("0" if rule.numeric else " ") * rule.width)
 
+    def has_value(tags: list[str]) -> str:
+        return any_of(f"{value_of(field)} IS NOT NULL" for field in rules.layout.fields if field.tag in tags)
+
     wanted = [rule for address, rule in rules.targets.items() if only is None or address in only]
     fields = {rule.column: f"if(_has_{rule.tag}, {text_of(rule)}, NULL)" for rule in wanted}
-    return _measured(readable, rules, has_source).selectExpr(*keep, *named(fields))
+    if _are_chains(records):
+        measured = _measured(with_segments(records, source_tags(rules)), rules, has_picked)
+    else:
+        measured = _measured(records, rules, has_value)
+    return measured.selectExpr(*keep, *named(fields))
+
+
+def source_reader(records: DataFrame) -> Callable[[Field], str]:
+    """How `map_fields`, and its `keep`, read a source field. A wide row lacks the fields it has no column for."""
+    names = set(records.columns)
+
+    def column_value(field: Field) -> str:
+        return quoted(field.column) if field.column in names else NULL_TEXT
+
+    return field_value if _are_chains(records) else column_value
 
 
 def target_value(rules: ConversionRules, address: str) -> str:
@@ -157,22 +174,8 @@ def mapped_segments(orders: DataFrame, rules: ConversionRules) -> DataFrame:
     )
 
 
-def _source_reader(
-    records: DataFrame, rules: ConversionRules
-) -> tuple[DataFrame, Callable[[Field], str], Callable[[list[str]], str]]:
-    """The records made ready to be read, how to get a field's value, and how to test for any of some segments.
-
-    A wide row has a segment if one of its columns for that tag is not null, and lacks the fields it has no column for.
-    """
-    if set(CHAIN) <= set(records.columns):
-        return with_segments(records, source_tags(rules)), field_value, has_picked
-    names = set(records.columns)
-    columns = {field: quoted(field.column) for field in rules.layout.fields if field.column in names}
-
-    def has_column(tags: list[str]) -> str:
-        return any_of(f"{column} IS NOT NULL" for field, column in columns.items() if field.tag in tags)
-
-    return records, lambda field: columns.get(field, NULL_TEXT), has_column
+def _are_chains(records: DataFrame) -> bool:
+    return set(CHAIN) <= set(records.columns)
 
 
 def _measured(records: DataFrame, rules: ConversionRules, has_source: Callable[[list[str]], str]) -> DataFrame:

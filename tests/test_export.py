@@ -144,6 +144,8 @@ def test_a_delivery_with_a_cut_amount_totals_its_own_lines(store, table, rules,
     lines = store.delivery_lines(export.export_delivery(store, rules, request, segments)).selectExpr("1 export_id", "*")
     assert tuples(validate_deliveries(lines, rules.mapping).select("total", "accepted")) == [(1_230_100, True)]
     assert line_faults(lines, rules.mapping).isEmpty()
+    as_stated = replace(request.options, total_source_amounts=True)
+    assert export.convert_selection(segments, rules, Selection(), as_stated).total == 223
 
 
 def test_a_table_of_keys_such_as_a_covering_set_can_be_delivered(spark, store):
