@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from ordermill.llm import queries
+from ordermill.operators import skew
 from ordermill.plans.crosscheck import crosscheck_sql
 from ordermill.sources.scratch import stored
 from tests.llm.corpus import prose
@@ -93,7 +94,9 @@ def test_the_text_of_every_sample_page_is_its_article(spark, tables, folder):
     assert result == {page_id: (text, len(text)) for page_id, text in texts.items()}
 
 
-def test_every_stage_of_the_pipeline_removes_its_own_cases(spark, tables, folder, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_every_stage_of_the_pipeline_removes_its_own_cases(spark, tables, folder, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     outputs = {}
 
     def noting_stored(rows, name: str):
