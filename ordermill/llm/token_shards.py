@@ -15,22 +15,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import binary_array, sorted_distinct, text_function, text_slices
 from ordermill.llm.byte_pairs import BytePairEncoder
-from ordermill.llm.columns import attach
 from ordermill.llm.permutation import FeistelPermutation
 from ordermill.operators.ordering import running_sums
-from ordermill.sources.filesystem import Folder, without_wildcards
-from ordermill.sources.scratch import checkpointed
+from ordermill.sources.filesystem import Folder
+from ordermill.sources.scratch import scratch_folder, stored
 from ordermill.sources.task_files import resolve, write_whole
 
 MANIFEST = "manifest.json"
 # The larger a slice, the more of its words repeat and need not be encoded again.
 SLICE_BYTES = 16 << 20
 SEQUENCES_PER_READ = 1024
+FRAGMENT_SCHEMA = "shard int, place long, tokens binary"
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,11 @@ class ShardLayout:
     def slots(self, shard: int) -> range:
         return range(shard * self.shard_sequences, min((shard + 1) * self.shard_sequences, self.n_sequences))
 
+    def tokens_in(self, shard: int) -> int:
+        """The tokens of a shard, without padding."""
+        slots, last_slot = self.slots(shard), int(self.order.forward(np.array([self.n_sequences - 1]))[0])
+        return len(slots) * self.sequence_length - (-self.n_tokens % self.sequence_length if last_slot in slots else 0)
+
 
 def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:08d}.bin"
@@ -81,33 +89,34 @@ def write_training_shards(
     """Encode every `text` whole, end it with the end-of-text token, and write the sequences to a new folder.
 
     The files depend only on the documents and the arguments, so a shard can be written again after a lost executor.
-    Texts are encoded twice, first only to count, which spares storing all tokens once more. Tokens are shuffled once,
-    and a task holds one shard in memory.
-
-    A null or empty text is just its end token. Rows with the same id must be repeats, and are written once. Rows
-    without an id have no place in the order and are left out. No documents give a manifest and no shard.
+    Texts are encoded twice, first only to count, which spares storing all tokens once more. In between, each document's
+    place in the stream is filed under the partition it came from, so texts stay where they lie. Tokens are shuffled
+    once, and a task holds one shard in memory. If `docs` falls into other partitions on the second reading, which a
+    stored table does not, the shards are written again after a join.
+
+    A null or empty text is just its end token. Repeated rows are written once, and different texts with one id follow
+    each other in the order of their hashes. Rows without an id have no place in the order and are left out. No
+    documents give a manifest and no shard.
     """
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.make_valid_utf8("text").alias("text"))
-    count = text_function(lambda part: pa.array(np.diff(encoder.encode(part)[1]) + 1), "long", SLICE_BYTES)
-    counts = checkpointed(texts.select("doc_id", count("text").alias("n_tokens")).distinct())
-    ends = running_sums(counts, [], ["doc_id"], keys=counts, end_token="n_tokens")
-    ends.selectExpr("doc_id", "end_token - n_tokens AS first_token", "n_tokens").write.parquet(f"{folder}/documents")
-    places = spark.read.parquet(without_wildcards(f"{folder}/documents"))
+    texts = texts.selectExpr("*", "xxhash64(doc_id, text) AS row_hash", "spark_partition_id() AS home")
+    places = _places_in_stream(texts, encoder)
+    places.select("doc_id", "first_token", "n_tokens").write.parquet(f"{folder}/documents")
+    homes = scratch_folder(spark, "places-by-home")
+    places.select("home", "row_hash", "first_token").repartition("home").write.partitionBy("home").parquet(homes)
 
     n_tokens = places.agg(F.sum("n_tokens")).first()[0] or 0
     token_type = "<u2" if encoder.end_of_text < 1 << 16 else "<u4"
     layout = ShardLayout(n_tokens, sequence_length, shard_sequences, token_type, encoder.end_of_text, key)
-    written = (
-        attach(texts, places.drop("n_tokens"))
-        .mapInArrow(partial(_fragments, encoder, layout), "shard int, place long, tokens binary")
-        .repartitionById(max(layout.n_shards, 1), "shard")
-        .mapInArrow(partial(_write_shard, folder, layout), "shard int")
-    )
-    if written.count() != layout.n_shards:
-        raise RuntimeError("the documents changed between counting and writing")
+    cut = partial(_fragments, encoder, layout)
+    at_home = texts.mapInArrow(lambda batches: cut(_with_first_tokens(homes, batches)), FRAGMENT_SCHEMA)
+    if not _write_shards(at_home, folder, layout):
+        joined = texts.join(places, ["doc_id", "row_hash"]).select("text", "first_token")
+        if not _write_shards(joined.mapInArrow(cut, FRAGMENT_SCHEMA), folder, layout):
+            raise RuntimeError("the documents changed between counting and writing")
     target.publish_text(MANIFEST, json.dumps(asdict(layout), indent=2))
     return layout
 
@@ -138,6 +147,29 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
     )
 
 
+def _places_in_stream(texts: DataFrame, encoder: BytePairEncoder) -> DataFrame:
+    """Per different row its `first_token`, its `n_tokens`, and as `home` the first partition that holds it."""
+    count = text_function(lambda part: pa.array(np.diff(encoder.encode(part)[1]) + 1), "long", SLICE_BYTES)
+    different = texts.withColumn("n_tokens", count("text")).groupBy("doc_id", "row_hash", "n_tokens")
+    counts = stored(different.agg(F.min("home").alias("home")), "token-counts")
+    ends = running_sums(counts, [], ["doc_id", "row_hash"], keys=counts, end_token="n_tokens")
+    return stored(ends.selectExpr("* EXCEPT (end_token)", "end_token - n_tokens AS first_token"), "places")
+
+
+def _with_first_tokens(homes: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `text` and `first_token` of the rows that are filed under their partition."""
+    places = None
+    for batch in batches:
+        if places is None:
+            filesystem, path = resolve(f"{homes}/home={batch['home'][0].as_py()}")
+            if filesystem.get_file_info(path).type == FileType.NotFound:
+                return
+            places = pq.read_table(path, filesystem=filesystem, partitioning=None, use_threads=False)
+        first_tokens = places["first_token"].take(pc.index_in(batch["row_hash"], places["row_hash"])).combine_chunks()
+        placed = pa.record_batch([batch["text"], first_tokens], ["text", "first_token"])
+        yield placed.filter(first_tokens.is_valid()) if first_tokens.null_count else placed
+
+
 def _fragments(
     encoder: BytePairEncoder, layout: ShardLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -161,9 +193,15 @@ def _fragments(
             yield pa.record_batch(columns, ["shard", "place", "tokens"])
 
 
+def _write_shards(fragments: DataFrame, folder: str, layout: ShardLayout) -> bool:
+    """Give each range of slots a task. Returns whether the fragments filled every shard."""
+    by_shard = fragments.repartitionById(max(layout.n_shards, 1), "shard")
+    return by_shard.mapInArrow(partial(_write_shard, folder, layout), "shard int").count() == layout.n_shards
+
+
 def _write_shard(folder: str, layout: ShardLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the fragments of one shard in their places as they come, which needs no sort, and write it."""
-    shard = content = None
+    """Put the fragments of one shard in their places as they come, which needs no sort. Write it if it has no gap."""
+    shard, content, lengths = None, None, {}
     for batch in batches:
         if content is None:
             shard = batch["shard"][0].as_py()
@@ -171,7 +209,8 @@ def _write_shard(folder: str, layout: ShardLayout, batches: Iterator[pa.RecordBa
         for place, tokens in zip(batch["place"].to_pylist(), batch["tokens"]):
             ids = np.frombuffer(tokens.as_buffer(), layout.token_type)
             content[place : place + len(ids)] = ids
-    if content is not None:
+            lengths[place] = len(ids)
+    if content is not None and sum(lengths.values()) == layout.tokens_in(shard):
         write_whole(shard_path(folder, shard), content.view(np.uint8).data)
         yield pa.record_batch([pa.array([shard], pa.int32())], ["shard"])
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+from ordermill.llm import token_shards
 from ordermill.llm.byte_pairs import SPLIT_PATTERN, BytePairEncoder
 from ordermill.llm.permutation import FeistelPermutation
 from ordermill.llm.queries import BYTE_PAIR_RANKS, tokenizer_file
@@ -81,6 +82,54 @@ def test_files_hold_every_token_in_its_slot_and_can_be_resumed(spark, tmp_path,
         write_training_shards(docs, encoder, str(tmp_path), "other key")
 
 
+def written_documents(spark, folder: Path) -> list[tuple[int, list[int]]]:
+    sequences = tuples(read_training_shards(spark, str(folder)).select("sequence_no", "tokens"))
+    stream = np.frombuffer(b"".join(tokens for _, tokens in sorted(sequences)), "<u2")
+    places = tuples(spark.read.parquet(str(folder / "documents")))
+    return sorted((doc_id, stream[first : first + count].tolist()) for doc_id, first, count in places)
+
+
+@pytest.fixture
+def outcomes(monkeypatch) -> list[bool]:
+    """Whether each attempt at writing the shards filled them all."""
+    seen, write = [], token_shards._write_shards
+
+    def noting(*arguments) -> bool:
+        seen.append(write(*arguments))
+        return seen[-1]
+
+    monkeypatch.setattr(token_shards, "_write_shards", noting)
+    return seen
+
+
+def test_stored_texts_need_no_join_though_rows_and_ids_repeat(spark, tmp_path, encoder, encode_whole, outcomes):
+    random = Random(3)
+    rows = [(number // 2, prose(random, 1 + random.randrange(40))) for number in range(30)]
+    for name, part in (("all", rows), ("repeats", rows[:7] * 2)):
+        documents(spark, part).write.parquet(str(tmp_path / name))
+    docs = spark.read.parquet(str(tmp_path / "all"), str(tmp_path / "repeats"))
+    write_training_shards(docs, encoder, str(tmp_path / "shards"), "key", sequence_length=16, shard_sequences=20)
+
+    assert outcomes == [True]
+    expected = sorted((doc_id, [*encode_whole(text), encoder.end_of_text]) for doc_id, text in rows)
+    assert written_documents(spark, tmp_path / "shards") == expected
+
+
+def test_texts_that_change_partitions_are_written_whole(spark, tmp_path, encoder, encode_whole, outcomes, monkeypatch):
+    find_places = token_shards._places_in_stream
+
+    def moving_one(texts, encoder):
+        return find_places(texts.selectExpr("* EXCEPT (home)", "home + int(doc_id = 7) AS home"), encoder)
+
+    monkeypatch.setattr(token_shards, "_places_in_stream", moving_one)
+    rows = [(number, prose(Random(number), 20)) for number in range(30)]
+    write_training_shards(documents(spark, rows), encoder, str(tmp_path), "key", sequence_length=16, shard_sequences=20)
+
+    assert outcomes == [False, True]
+    expected = [(doc_id, [*encode_whole(text), encoder.end_of_text]) for doc_id, text in rows]
+    assert written_documents(spark, tmp_path) == expected
+
+
 def test_no_documents_give_a_manifest_and_no_shard(spark, tmp_path, encoder):
     assert write_training_shards(documents(spark, []), encoder, str(tmp_path), "key").n_shards == 0
     assert read_training_shards(spark, str(tmp_path)).isEmpty()
