@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from ordermill.config.layout import OPENING_TAG, Layout, RecordFormat
-from ordermill.functions.sql import array_of, listed, literal, one_of, quoted, switch
+from ordermill.functions.sql import array_of, literal, one_of, quoted, switch
 
 RECORD_KEY = ("run_id", "ds_id")
 END_MARK = "  "
@@ -46,7 +46,7 @@ def segment_pattern(layout: Layout, whole: bool = False) -> str:
 def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the arrays `raws` and `tags`: the segments of `line` up to its end, two blanks or an unknown tag."""
     chain = literal(rf"\A(?s:.{{0,{layout.segment(OPENING_TAG).width}}})|\G{segment_pattern(layout)}")
-    tag = f"if(place = 0, '{OPENING_TAG}', {resolved_tag('piece', layout.format)})"
+    tag = _tag_at("place", "piece", layout)
     return lines.selectExpr("*", f"regexp_extract_all(line, {chain}, 0) AS raws").selectExpr(
         "*", f"transform(raws, (piece, place) -> {tag}) AS tags"
     )
@@ -74,21 +74,25 @@ def decode_segments(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def segments_of(split: DataFrame, layout: Layout) -> DataFrame:
     """`decode_segments` for lines that are split already."""
-    tag = f"if(place = 0, '{OPENING_TAG}', {resolved_tag('raw', layout.format)}) AS tag"
     pieces = split.selectExpr(*RECORD_KEY, "posexplode(raws) AS (place, raw)")
-    return pieces.selectExpr(*RECORD_KEY, "place + 1 AS seg_no", tag, "raw")
-
-
-def with_positions(segments: DataFrame, layout: Layout) -> DataFrame:
-    """Decoded segments with their `start_offset` in the line and whether the line end cut them."""
-    so_far = f"OVER (PARTITION BY {listed(RECORD_KEY)} ORDER BY seg_no ROWS UNBOUNDED PRECEDING)"
-    return segments.selectExpr(
+    return pieces.selectExpr(*RECORD_KEY, "place + 1 AS seg_no", f"{_tag_at('place', 'raw', layout)} AS tag", "raw")
+
+
+def located_segments(lines: DataFrame, layout: Layout) -> DataFrame:
+    """`decode_segments`, with each segment's `start_offset` in the line and whether the line end cut it."""
+    # Every step adds the sum that lies twice as far back, so n segments take log n passes over their array.
+    further = "transform(sums, (own, place) -> own + coalesce(get(sums, place - shiftleft(1, step)), 0))"
+    steps, lengths = "sequence(0, int(log2(size(raws))))", "transform(raws, raw -> length(raw))"
+    ends = f"aggregate({steps}, {lengths}, (sums, step) -> {further})"
+    located = f"zip_with(raws, {ends}, (raw, stop) -> named_struct('raw', raw, 'start_offset', stop - length(raw)))"
+    pieces = split_lines(lines, layout).selectExpr(*RECORD_KEY, f"posexplode({located}) AS (place, piece)")
+    return pieces.selectExpr("*", f"{_tag_at('place', 'piece.raw', layout)} AS tag").selectExpr(
         *RECORD_KEY,
-        "seg_no",
+        "place + 1 AS seg_no",
         "tag",
-        f"int(sum(length(raw)) {so_far} - length(raw)) AS start_offset",
-        "raw",
-        f"length(raw) < {_width_of('tag', layout)} AS is_cut",
+        "piece.start_offset",
+        "piece.raw",
+        f"length(piece.raw) < {_width_of('tag', layout)} AS is_cut",
     )
 
 
@@ -111,6 +115,10 @@ def faults_of(judged: DataFrame, layout: Layout, keep: Iterable[str]) -> DataFra
     return judged.selectExpr(*keep, f"inline(if(fault IS NULL, NULL, array({details})))")
 
 
+def _tag_at(place: str, raw: str, layout: Layout) -> str:
+    return f"if({place} = 0, '{OPENING_TAG}', {resolved_tag(raw, layout.format)})"
+
+
 def _width_of(tag: str, layout: Layout) -> str:
     widths = array_of(segment.width for segment in layout.segments)
     return f"get({widths}, int(array_position({array_of(layout.tags)}, {tag})) - 1)"

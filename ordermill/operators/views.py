@@ -2,6 +2,7 @@
 
 In a view, repeated segments multiply: a record has one row per combination of one segment for each tag. However
 many tags a view has, it costs one shuffle, because the segments of a record are gathered once and then exploded.
+Only a record with too many combinations for one task is shuffled again, once per block of them.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,10 +15,12 @@ from ordermill.functions.fields import field_value, segment_column, segment_text
 from ordermill.functions.sql import listed, literal, named, one_of, quoted
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.records import CHAIN, gathered_records, with_picks
+from ordermill.session import shuffle_partitions
 
 SEGMENT_TABLE_KEYS = (*RECORD_KEY, "seg_no", "segment_name")
 # The key in a column's metadata that says which field it holds, since several tables have a `zuname` or a `prnr`.
 FIELD_METADATA = "field"
+COMBINATIONS_PER_BLOCK = 50_000
 
 
 def segment_table_name(tag: str) -> str:
@@ -60,16 +63,35 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
     # A combination's number has one digit per tag, which says which of the tag's options is taken.
     digit = f"int(combination div {product('slice(choices, place + 2, size(choices))')} % size(options))"
     chosen = f"if(size(choices) = 0, parts, transform(choices, (options, place) -> options[{digit}]))"
-    return (
+    records = (
         gathered_records(segments, [*multiplied, *last_only])
         .selectExpr("*", "array_distinct(parts.tag) AS present")
         .selectExpr("*", f"{choices} AS choices")
-        .selectExpr("*", f"explode(sequence(0L, {product('choices')} - 1)) AS combination")
-        .selectExpr("*", f"{chosen} AS chosen")
+        .selectExpr("*", "0L AS first", f"{product('choices')} - 1 AS last")
+    )
+    if len(multiplied) > 1:
+        records = _in_blocks(records)
+    # Choosing before exploding keeps the whole record from being copied into each of its rows.
+    block = f"transform(sequence(first, last), combination -> {chosen})"
+    return (
+        records.selectExpr(*RECORD_KEY, "first", f"posexplode({block}) AS (in_block, chosen)")
+        .selectExpr("*", "first + in_block AS combination")
         .selectExpr(*RECORD_KEY, "combination", "chosen.seg_no AS seg_nos", "chosen.raw AS raws", "chosen.tag AS tags")
     )
 
 
+def _in_blocks(records: DataFrame) -> DataFrame:
+    """Cut the long ranges of combinations from `first` to `last` into blocks, and deal those out to all tasks."""
+    size = COMBINATIONS_PER_BLOCK
+    blocks = (
+        records.where(f"last >= {size}")
+        .withColumn("first", F.expr(f"explode(sequence(0L, last, {size}L))"))
+        .withColumn("last", F.expr(f"least(last, first + {size - 1})"))
+        .repartition(shuffle_partitions(records.sparkSession), *RECORD_KEY, "first")
+    )
+    return records.where(f"last < {size}").union(blocks)
+
+
 def with_view_columns(chains: DataFrame, layout: Layout, tags: Iterable[str]) -> DataFrame:
     """Add the segments of FT and the given tags, and their fields as `sa_<tag>_<field>`; FT's also by bare name."""
     picks, columns = {}, {field.name: field_value(field) for field in layout.segment(OPENING_TAG).fields}

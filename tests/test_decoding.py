@@ -1,13 +1,14 @@
 """Splitting lines, against a reader that walks them character by character."""
 
-from itertools import product
+from itertools import accumulate, product
 from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ordermill.config.layout import Field, Layout, Segment
-from ordermill.operators.decoding import decode_segments, rejected_lines
+from ordermill.operators import views
+from ordermill.operators.decoding import decode_segments, located_segments, rejected_lines
 from ordermill.operators.records import line_fields
 from ordermill.operators.views import business_view, combined_chains
 from tests.support.comparing import tuples
@@ -31,6 +32,20 @@ def test_random_chains_split_like_the_slow_reader(as_lines, layout):
     assert tuples(rejected_lines(as_lines(texts), layout).select("ds_id", "reason")) == faults
 
 
+def test_offsets_sum_the_earlier_segments_without_a_shuffle(as_lines, layout):
+    random, pieces = Random(2), [segment("11"), segment("ST01"), payment(1)]
+    texts = ["", *(line(*random.choices(pieces, k=count), "71") for count in (*range(34), 1_022, 1_023, 5_000))]
+    located = located_segments(as_lines([*texts, None]), layout)
+    assert "Exchange" not in located._jdf.queryExecution().executedPlan().toString()
+
+    rows = sorted(located.collect())
+    assert [(row.run_id, row.ds_id, row.seg_no, row.tag, row.raw) for row in rows] == stored(texts)
+    for ds_id in range(1, len(texts) + 1):
+        *whole, last = own = [row for row in rows if row.ds_id == ds_id]
+        assert [row.start_offset for row in own] == list(accumulate((len(row.raw) for row in whole), initial=0))
+        assert last.is_cut and not any(row.is_cut for row in whole)
+
+
 def test_rejects_name_the_tag_and_the_place(as_lines, layout):
     texts = ["", line(" "), line("363x"), line("392"), line(payment(1), "71"), line("  junk"), line()]
     assert tuples(rejected_lines(as_lines(texts), layout).drop("run_id", "line", "sent_at")) == [
@@ -72,3 +87,19 @@ def test_combinations_are_numbered_by_the_chosen_segments_in_tag_order(table, la
     chosen = [dict(zip(row.tags, row.seg_nos)) for row in chains.orderBy("combination").collect()]
     assert chosen == [{"FT": 1, "11": a, "ST01": b, "61": 8} for a, b in product((3, 6), (2, 5, 7))]
     assert business_view(segments, layout, ["11", "ST01", "61", "71"]).count() == 12
+
+
+def test_a_record_with_many_combinations_is_spread_over_tasks(table, monkeypatch):
+    monkeypatch.setattr(views, "COMBINATIONS_PER_BLOCK", 10)
+    shapes = [(23, 31), (2, 5), (1, 11), (1, 1)]
+    texts = [line(*[segment("11")] * names, *[segment("ST01")] * notes) for names, notes in shapes]
+    chains = combined_chains(table("segments", stored(texts)), ["11", "ST01"])
+    rows = sorted(chains.selectExpr("*", "spark_partition_id() AS task").collect())
+
+    chosen = [(row.ds_id, row.combination, dict(zip(row.tags, row.seg_nos))) for row in rows]
+    assert chosen == [
+        (ds_id, number, {"FT": 1, "11": 2 + name, "ST01": 2 + names + note})
+        for ds_id, (names, notes) in enumerate(shapes, start=1)
+        for number, (name, note) in enumerate(product(range(names), range(notes)))
+    ]
+    assert len({row.task for row in rows if row.ds_id == 1}) == 4
