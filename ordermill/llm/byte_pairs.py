@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from ordermill.llm.arrays import binary_array, offsets_of, ranges, text_bytes
+from ordermill.llm.arrays import binary_array, text_bytes
 
 # The pattern by which the 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,10 +49,12 @@ class BytePairEncoder:
 
         different, _ = text_bytes(pc.binary_replace_slice(stretches.dictionary, 0, 0, BETWEEN_STRETCHES.encode()))
         ids = self._encoding.encode_to_numpy(different.tobytes().decode(), allowed_special="all")
-        starts = np.flatnonzero(ids == self.end_of_text) + 1
-        chosen = stretches.indices.to_numpy()
-        lengths = (np.diff(starts, append=len(ids) + 1) - 1)[chosen]
-        return ids[ranges(starts[chosen], lengths)], offsets_of(lengths)[np.searchsorted(borders, offsets)]
+        marks = np.flatnonzero(ids == self.end_of_text)
+        bounds = np.append(marks, len(ids)) - np.arange(len(marks) + 1)
+        # As bytes, the ids of a stretch are copied in one piece, and no token needs an index of its own.
+        encoded = binary_array(np.delete(ids, marks).view(np.uint8), ids.itemsize * bounds)
+        content, ends = text_bytes(encoded.take(stretches.indices))
+        return content.view(ids.dtype), ends[np.searchsorted(borders, offsets)] // ids.itemsize
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
