@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result which depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
