@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents and the data folder, which holds the labels and the benchmark. All but the
 last return the columns they were given. Documents whose text is null or empty are kept, unless the toxicity model
-rejects the empty text, and end with no pieces. Rows with the same id must be repeats, and share their fate.
+rejects the empty text, and end with no pieces. Repeated rows share their fate. Rows without an id can be rejected as
+toxic or contaminated, but take no part in deduplication, which goes by the order of ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession

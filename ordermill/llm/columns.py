@@ -1,10 +1,17 @@
-"""Bringing findings back to documents whose other columns may have any name."""
+"""Bringing findings back to documents whose other columns may have any name.
+
+A finding belongs to an id and a text together. It thus reaches every repeat of its row, never another text that has
+the same id, and also a row without an id.
+"""
 
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import quoted
 from ordermill.operators.skew import lookup_join
 
+DOCUMENT = ("doc_id", "row_hash")
+_ROW_HASH = "xxhash64(bigint(doc_id), text)"
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
@@ -14,12 +21,28 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The `DOCUMENT` columns and `text`."""
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{_ROW_HASH} AS row_hash", "text")
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Append the columns of `findings`, a computed table with at most one row per `doc_id`; null where it has none."""
-    added = [name for name in findings.columns if name != "doc_id"]
-    return lookup_join(docs, findings, ["doc_id"], [], "left").select(*map(quoted, docs.columns + added))
+    """Append the columns of `findings`, a computed table with at most one row per `DOCUMENT`, or else nulls."""
+    return _joined(docs, findings, "left")
+
+
+def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents that are not in a computed table of the `DOCUMENT` columns."""
+    return _joined(docs, findings, "left_anti")
+
+
+def _joined(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    id_key, hash_key = keys = [unused_name(docs, "id_key"), unused_name(docs, "hash_key")]
 
+    def keyed(rows: DataFrame, columns: list[str], row_hash: str) -> DataFrame:
+        # The hash tells a missing id from the id 0.
+        own = f"coalesce(bigint(doc_id), 0) AS {id_key}", f"{row_hash} AS {hash_key}"
+        return rows.selectExpr(*map(quoted, columns), *own)
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in a computed table of ids."""
-    return lookup_join(docs, ids, ["doc_id"], [], "left_anti").select(*map(quoted, docs.columns))
+    found = keyed(findings, findings.drop(*DOCUMENT).columns, "row_hash")
+    return lookup_join(keyed(docs, docs.columns, _ROW_HASH), found, keys, [], how).drop(*keys)

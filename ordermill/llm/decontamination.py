@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.columns import attach, unused_name, without
+from ordermill.llm.columns import DOCUMENT, attach, identified, unused_name, without
 from ordermill.operators.skew import is_small, salted_join
 from ordermill.sources.scratch import checkpointed
 
@@ -41,47 +41,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     hits), the sorted `item_ids` that have a window in it, and `contaminated`.
 
     Texts of any length are scanned whole. A null or empty text has no words, and such an item no window. An item
-    without an id hits words but is not listed, and repeated items count once. Rows with the same id must be repeats,
-    and give one row. Documents without an id cannot be reported and are left out.
+    without an id hits words but is not listed, and repeated items count once. Repeated rows give one row. Different
+    texts that share an id, or have none, are each a document.
     """
-    windows = checkpointed(_windows(benchmark, overlap.window_words))
-    words = docs.where("doc_id IS NOT NULL").select("doc_id", normalised_words("text").alias("words"))
-    scans = max(1, -(-windows.count() // overlap.broadcast_windows))
-    parts = [_suspects(words, windows.where(f"pmod(hash, {scans}) = {scan}")) for scan in range(scans)]
-    items = windows.select("phrase", "item_ids")
-    if scans == 1 and is_small(items):
-        verified = parts[0].join(F.broadcast(items), "phrase", "left")
-    else:
-        suspects = reduce(DataFrame.union, map(checkpointed, parts))
-        verified = salted_join(suspects, items, ["phrase"], ["doc_id", "first"], "left")
-
-    covered = "sequence(first, first + width - 1)"
-    hits = verified.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.expr(f"sort_array(array_distinct(flatten(collect_list(if(isnull(item_ids), NULL, {covered}))))) AS hit"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
-    )
-    firsts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
-    lasts = "filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)"
-    return hits.selectExpr(
-        "doc_id",
-        "bigint(n_words) AS n_words",
-        "bigint(size(hit)) AS n_hit",
-        f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('first', a, 'last', b)) AS spans",
-        "item_ids",
-        f"size(hit) > 0 AND 100L * size(hit) >= {overlap.percent}L * n_words AS contaminated",
-    )
+    return _report(docs, benchmark, overlap).drop("row_hash")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Keep, unchanged, the documents that `contamination` does not report as contaminated."""
-    return without(docs, checkpointed(contamination(docs, benchmark, overlap).where("contaminated").select("doc_id")))
+    return without(docs, checkpointed(_report(docs, benchmark, overlap).where("contaminated").select(*DOCUMENT)))
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Remove from `text` each word that `contamination` finds hit, with the separators after it. All rows stay."""
     name = unused_name(docs, "spans")
-    spans = contamination(docs, benchmark, overlap).where("n_hit > 0").select("doc_id", F.col("spans").alias(name))
+    spans = _report(docs, benchmark, overlap).where("n_hit > 0").select(*DOCUMENT, F.col("spans").alias(name))
     marked, cuts = attach(docs, checkpointed(spans)), F.col(name)
     lead = F.regexp_extract("text", f"^[{SEPARATOR_CLASS}]*", 0)
     words = F.regexp_extract_all("text", F.lit(f"[^{SEPARATOR_CLASS}]+[{SEPARATOR_CLASS}]*"), 0)
@@ -104,6 +78,36 @@ def normalised_words(text: str) -> Column:
     return F.array_remove(F.split(blanked, " "), "")
 
 
+def _report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    windows = checkpointed(_windows(benchmark, overlap.window_words))
+    words = identified(docs).select(*DOCUMENT, normalised_words("text").alias("words"))
+    scans = max(1, -(-windows.count() // overlap.broadcast_windows))
+    parts = [_suspects(words, windows.where(f"pmod(hash, {scans}) = {scan}")) for scan in range(scans)]
+    items = windows.select("phrase", "item_ids")
+    if scans == 1 and is_small(items):
+        verified = parts[0].join(F.broadcast(items), "phrase", "left")
+    else:
+        suspects = reduce(DataFrame.union, map(checkpointed, parts))
+        verified = salted_join(suspects, items, ["phrase"], ["row_hash", "first"], "left")
+
+    covered = "sequence(first, first + width - 1)"
+    hits = verified.groupBy(*DOCUMENT).agg(
+        F.max("n_words").alias("n_words"),
+        F.expr(f"sort_array(array_distinct(flatten(collect_list(if(isnull(item_ids), NULL, {covered}))))) AS hit"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+    )
+    firsts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
+    lasts = "filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)"
+    return hits.selectExpr(
+        *DOCUMENT,
+        "bigint(n_words) AS n_words",
+        "bigint(size(hit)) AS n_hit",
+        f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('first', a, 'last', b)) AS spans",
+        "item_ids",
+        f"size(hit) > 0 AND 100L * size(hit) >= {overlap.percent}L * n_words AS contaminated",
+    )
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each different window as a `phrase`, with its `hash`, `width`, the hash of its `opener`, and its `item_ids`."""
     return (
@@ -132,11 +136,11 @@ def _suspects(words: DataFrame, windows: DataFrame) -> DataFrame:
     return (
         words.selectExpr("*", "explode(sequence(1, greatest(size(words), 1))) AS first")
         .join(F.broadcast(openers), F.expr("opener = xxhash64(get(words, first - 1))"), "left")
-        .selectExpr("doc_id", "words", "first", "explode_outer(widths) AS width")
+        .selectExpr(*DOCUMENT, "words", "first", "explode_outer(widths) AS width")
         .join(F.broadcast(windows.select("hash").distinct()), F.expr(f"hash = xxhash64({window})"), "left")
         .where("hash IS NOT NULL OR first = 1")
         .selectExpr(
-            "doc_id",
+            *DOCUMENT,
             "size(words) AS n_words",
             "first",
             "width",

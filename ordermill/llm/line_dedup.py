@@ -5,7 +5,7 @@ same chunks wherever they stand in a document, apart from those at the edges of
 counted over the whole corpus. The bytes of a chunk are fetched if its fingerprint repeats, and they decide.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,11 +25,14 @@ from ordermill.llm.arrays import (
     text_function,
     text_slices,
 )
-from ordermill.llm.columns import attach, unused_name
+from ordermill.llm.columns import DOCUMENT, attach, identified, unused_name
 from ordermill.llm.words import LINE_ENDS, WHITE_SPACE, Tokens
-from ordermill.operators.skew import salted_join
+from ordermill.operators.skew import lookup_join, salted_join
 from ordermill.sources.scratch import stored
 
+PLACE = (*DOCUMENT, "chunk_no")
+CONTENT_SCHEMA = "doc_id long, row_hash long, chunk_no int, content binary"
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -83,31 +86,33 @@ def remove_repeated_chunks(
     goes with the line ends after it, or before it if it closes the text; every other byte stays. All rows are
     returned, with an empty text if nothing is left.
 
-    Texts of any length count whole. Null and empty texts, and rows without an id, stay as they are. Rows with the
-    same id must be repeats; they count as one document and get the same result.
+    Texts of any length count whole. Null and empty texts, and rows without an id, stay as they are. Repeated rows
+    count as one document and get the same result. Different texts with one id follow each other in the order of their
+    hashes.
     """
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    texts = identified(docs).where("doc_id IS NOT NULL")
     fingerprints = text_function(partial(_fingerprints, chunking), "array<long>")("text")
     chunks = stored(texts.select("doc_id", F.posexplode(fingerprints).alias("chunk_no", "fingerprint")), "chunks")
     frequent = chunks.groupBy("fingerprint").count().where("count > 1").drop("count")
-    suspects = _per_document(salted_join(chunks, frequent, ["fingerprint"], ["doc_id", "chunk_no"]), "suspects")
+    # Texts with one id share their suspects, which keeps these many rows narrow. One too many is cleared by its bytes.
+    suspects = _listed(salted_join(chunks, frequent, ["fingerprint"], ["doc_id", "chunk_no"]), ["doc_id"], "suspects")
 
     fetch = partial(_fetch_chunks, chunking)
-    suspected = attach(texts, suspects).where("suspects IS NOT NULL")
-    contents = stored(suspected.mapInArrow(fetch, "doc_id long, chunk_no int, content binary"), "chunk-contents")
-    firsts = contents.groupBy("content").agg(F.expr("min(struct(doc_id, chunk_no)) AS first"))
-    repeats = salted_join(contents, firsts, ["content"], ["doc_id", "chunk_no"]).where("(doc_id, chunk_no) != first")
+    suspected = lookup_join(texts, suspects, ["doc_id"], [])
+    contents = stored(suspected.mapInArrow(fetch, CONTENT_SCHEMA), "chunk-contents")
+    firsts = contents.groupBy("content").agg(F.min(F.struct(*PLACE)).alias("first"))
+    repeats = salted_join(contents, firsts, ["content"], PLACE).where(F.struct(*PLACE) != F.col("first"))
 
     name = unused_name(docs, "repeats")
     found, cut = F.col(name), text_function(partial(_cut, chunking), "struct<text: binary, lines: long>")
     # Texts without a repeat never leave the JVM, and no filter on the result makes Spark cut the others twice.
     rests = cut.asNondeterministic()(F.when(found.isNotNull(), F.col("text")), found)
     results = {"text": F.coalesce(found["text"].cast("string"), "text"), count_column: found["lines"]}
-    return attach(docs, _per_document(repeats, name)).withColumn(name, rests).withColumns(results).drop(name)
+    return attach(docs, _listed(repeats, DOCUMENT, name)).withColumn(name, rests).withColumns(results).drop(name)
 
 
-def _per_document(chunks: DataFrame, name: str) -> DataFrame:
-    return stored(chunks.groupBy("doc_id").agg(F.sort_array(F.collect_set("chunk_no")).alias(name)), "chunk-lists")
+def _listed(chunks: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    return stored(chunks.groupBy(*by).agg(F.sort_array(F.collect_set("chunk_no")).alias(name)), "chunk-lists")
 
 
 def _fingerprints(chunking: Chunking, texts: pa.Array) -> pa.Array:
@@ -120,12 +125,14 @@ def _fetch_chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in batches:
         for part in text_slices(batch["text"]):
             chunks, suspects = Chunks(batch["text"][part], chunking), batch["suspects"][part]
-            row = np.repeat(np.arange(len(suspects)), suspects.value_lengths())
-            chosen = chunks.offsets[row] + suspects.flatten().to_numpy()
+            row, numbers = np.repeat(np.arange(len(suspects)), suspects.value_lengths()), suspects.flatten().to_numpy()
+            exists = numbers < np.diff(chunks.offsets)[row]
+            row, numbers = row[exists], numbers[exists]
+            chosen = chunks.offsets[row] + numbers
             lengths = chunks.ends[chosen] - chunks.starts[chosen]
             content = binary_array(chunks.data[ranges(chunks.starts[chosen], lengths)], offsets_of(lengths))
-            columns = [batch["doc_id"][part].take(row).cast(pa.int64()), suspects.flatten(), content.cast(pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "chunk_no", "content"])
+            columns = [*(batch[name][part].take(row) for name in DOCUMENT), numbers, content.cast(pa.binary())]
+            yield pa.record_batch(columns, [*PLACE, "content"])
 
 
 def _cut(chunking: Chunking, texts: pa.Array, repeats: pa.Array) -> pa.Array:

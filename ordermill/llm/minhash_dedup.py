@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import binary_array, lowest_connected, text_bytes, text_function
-from ordermill.llm.columns import without
+from ordermill.llm.columns import DOCUMENT, identified, without
 from ordermill.llm.duplicates import with_components
 from ordermill.llm.signatures import MinHash
 from ordermill.llm.words import distinct_counts
@@ -41,29 +41,16 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
     `tile_bytes` is about the amount of text in a tile, of which a task holds two at most. It changes no result.
 
     Texts of any length count whole. One with fewer words than a shingle is a single shingle. A row without words,
-    text or id is linked with nothing and kept. Rows with the same id must be repeats, and get the same result.
+    text or id is linked with nothing and kept. Repeated rows get the same result. Different texts with one id are each
+    compared; those that have no copy under a lower id count as one document, which joins their groups.
     """
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    sketch = text_function(partial(_sketch, minhash), "struct<n_shingles: long, signature: binary>")("text")
-    digest = F.when((sketch["n_shingles"] > 0) & F.col("doc_id").isNotNull(), F.unhex(F.sha2("text", 256)))
-    columns = {"n_shingles": sketch["n_shingles"], "signature": sketch["signature"], "digest": digest}
-    sketches = stored(docs.withColumns(columns).drop("text"), "sketches")
-    distinct = sketches.where("digest IS NOT NULL").groupBy("digest", "signature").agg(F.min("doc_id").alias("node"))
-    # Spark would merge these small rows into few tasks, not knowing that each becomes a hundred index entries.
-    distinct = checkpointed(distinct.repartition(shuffle_partitions(docs.sparkSession), "node"))
-
-    texts = docs.selectExpr("doc_id AS node", "text")
-    members = stored(lookup_join(texts, neighbourhoods(distinct, minhash), ["node"], []), "neighbourhoods")
-    within = checkpointed(_link_within_tiles(members, minhash, tile_bytes))
-    across = _link_across_tiles(within.where("text IS NOT NULL"), minhash, tile_bytes)
-    links = within.select("node", "lowest").union(across).toDF("a", "b")
-    classified = with_components(sketches.drop("signature"), "doc_id", distinct.drop("signature"), links)
-    return classified.select("doc_id", "n_shingles", "component_id", "kept")
+    return _classified(identified(docs), minhash, tile_bytes).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each group of `near_duplicates`."""
-    return without(docs, checkpointed(near_duplicates(docs, minhash).where("NOT kept").select("doc_id")))
+    copies = _classified(identified(docs), minhash, TILE_BYTES).where("NOT kept")
+    return without(docs, checkpointed(copies.select(*DOCUMENT)))
 
 
 def neighbourhoods(signatures: DataFrame, minhash: MinHash) -> DataFrame:
@@ -89,6 +76,23 @@ def neighbourhoods(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _classified(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
+    sketch = text_function(partial(_sketch, minhash), "struct<n_shingles: long, signature: binary>")("text")
+    digest = F.when((sketch["n_shingles"] > 0) & F.col("doc_id").isNotNull(), F.unhex(F.sha2("text", 256)))
+    columns = {"n_shingles": sketch["n_shingles"], "signature": sketch["signature"], "digest": digest}
+    sketches = stored(docs.withColumns(columns).drop("text"), "sketches")
+    distinct = sketches.where("digest IS NOT NULL").groupBy("digest", "signature").agg(F.min("doc_id").alias("node"))
+    # Spark would merge these small rows into few tasks, not knowing that each becomes a hundred index entries.
+    distinct = checkpointed(distinct.repartition(shuffle_partitions(docs.sparkSession), "node"))
+
+    texts = docs.selectExpr("doc_id AS node", "text")
+    members = stored(lookup_join(texts, neighbourhoods(distinct, minhash), ["node"], []), "neighbourhoods")
+    within = checkpointed(_link_within_tiles(members, minhash, tile_bytes))
+    across = _link_across_tiles(within.where("text IS NOT NULL"), minhash, tile_bytes)
+    links = within.select("node", "lowest").union(across).toDF("a", "b")
+    return with_components(sketches.drop("signature"), "doc_id", distinct.drop("signature"), links)
+
+
 def _sketch(minhash: MinHash, texts: pa.Array) -> pa.Array:
     shingles = minhash.shingles(texts)
     hashes, offsets = shingles.hashes(shingles.tokens.hashes()), shingles.offsets

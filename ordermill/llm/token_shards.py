@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import binary_array, sorted_distinct, text_function, text_slices
 from ordermill.llm.byte_pairs import BytePairEncoder
+from ordermill.llm.columns import DOCUMENT, attach, identified
 from ordermill.llm.permutation import FeistelPermutation
 from ordermill.operators.ordering import running_sums
 from ordermill.sources.filesystem import Folder
@@ -95,14 +96,14 @@ def write_training_shards(
     stored table does not, the shards are written again after a join.
 
     A null or empty text is just its end token. Repeated rows are written once, and different texts with one id follow
-    each other in the order of their hashes. Rows without an id have no place in the order and are left out. No
-    documents give a manifest and no shard.
+    each other in the order of their hashes. Texts without an id come first, in that same order. No documents
+    give a manifest and no shard.
     """
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.make_valid_utf8("text").alias("text"))
-    texts = texts.selectExpr("*", "xxhash64(doc_id, text) AS row_hash", "spark_partition_id() AS home")
+    docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    texts = identified(docs).withColumn("home", F.spark_partition_id())
     places = _places_in_stream(texts, encoder)
     places.select("doc_id", "first_token", "n_tokens").write.parquet(f"{folder}/documents")
     homes = scratch_folder(spark, "places-by-home")
@@ -114,7 +115,7 @@ def write_training_shards(
     cut = partial(_fragments, encoder, layout)
     at_home = texts.mapInArrow(lambda batches: cut(_with_first_tokens(homes, batches)), FRAGMENT_SCHEMA)
     if not _write_shards(at_home, folder, layout):
-        joined = texts.join(places, ["doc_id", "row_hash"]).select("text", "first_token")
+        joined = attach(docs, places.select(*DOCUMENT, "first_token")).where("first_token IS NOT NULL")
         if not _write_shards(joined.mapInArrow(cut, FRAGMENT_SCHEMA), folder, layout):
             raise RuntimeError("the documents changed between counting and writing")
     target.publish_text(MANIFEST, json.dumps(asdict(layout), indent=2))
@@ -150,9 +151,9 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
 def _places_in_stream(texts: DataFrame, encoder: BytePairEncoder) -> DataFrame:
     """Per different row its `first_token`, its `n_tokens`, and as `home` the first partition that holds it."""
     count = text_function(lambda part: pa.array(np.diff(encoder.encode(part)[1]) + 1), "long", SLICE_BYTES)
-    different = texts.withColumn("n_tokens", count("text")).groupBy("doc_id", "row_hash", "n_tokens")
+    different = texts.withColumn("n_tokens", count("text")).groupBy(*DOCUMENT, "n_tokens")
     counts = stored(different.agg(F.min("home").alias("home")), "token-counts")
-    ends = running_sums(counts, [], ["doc_id", "row_hash"], keys=counts, end_token="n_tokens")
+    ends = running_sums(counts, [], DOCUMENT, keys=counts, end_token="n_tokens")
     return stored(ends.selectExpr("* EXCEPT (end_token)", "end_token - n_tokens AS first_token"), "places")
 
 

@@ -46,7 +46,7 @@ def test_hits_equal_those_of_a_plain_search(spark, overlap):
 
     docs = with_clashing_columns(documents(spark, rows), "words first hash item_id")
     result = contamination(docs, benchmark(spark, items), overlap)
-    assert tuples(result) == [by_search(doc_id, text, items) for doc_id, text in enumerate(texts)]
+    assert tuples(result) == [by_search(doc_id, text, items) for doc_id, text in [(None, ITEM), *enumerate(texts)]]
 
 
 def test_documents_are_scanned_where_they_lie_and_in_the_jvm(spark):
@@ -62,8 +62,17 @@ def test_documents_or_spans_are_removed_and_all_else_stays(spark):
     kept, cut = drop_contaminated(docs, items), cut_contaminated_spans(docs, items)
 
     assert kept.columns == cut.columns == docs.columns
-    assert tuples(kept) == [row for row in tuples(docs) if row[0] != 0]
-    assert [row[1] for row in tuples(cut)] == [ITEM, "  Before, Between: ", f"{diluted}After", "Clean", None]
+    assert tuples(kept) == [row for row in tuples(docs) if row[0] not in (0, None)]
+    assert [row[1] for row in tuples(cut)] == ["", "  Before, Between: ", f"{diluted}After", "Clean", None]
+
+
+def test_texts_that_share_an_id_or_have_none_are_judged_apart(spark):
+    rows = [(doc_id, text) for doc_id in (None, 0) for text in ("Clean", f"So {ITEM}")]
+    docs, items = documents(spark, rows), benchmark(spark, [(1, ITEM)])
+    counts = {(row.doc_id, row.n_words, row.n_hit) for row in contamination(docs, items).collect()}
+    assert counts == {(None, 1, 0), (None, 16, 15), (0, 1, 0), (0, 16, 15)}
+    assert tuples(drop_contaminated(docs, items)) == [(None, "Clean"), (0, "Clean")]
+    assert tuples(cut_contaminated_spans(docs, items)) == [(None, "Clean"), (None, "So "), (0, "Clean"), (0, "So ")]
 
 
 def test_empty_tables(spark):

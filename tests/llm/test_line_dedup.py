@@ -76,11 +76,18 @@ def test_bytes_decide_where_all_fingerprints_collide(spark, monkeypatch):
     assert tuples(cleaned) == [(0, one, 0), (1, other, 0), (2, "", 1)]
 
 
+def test_different_texts_with_one_id_lose_only_their_own_repeats(spark):
+    shared, own, twice = (prose(Random(seed), 60) for seed in (8, 9, 10))
+    rows = [(1, shared), (2, f"{own}\nx\n{shared}"), (2, f"{shared}\ny"), (2, "z"), (3, twice), (3, f"{twice}\n")]
+    cleaned = sorted((row.doc_id, row.text.strip()) for row in remove_repeated_chunks(documents(spark, rows)).collect())
+    assert cleaned == sorted([(1, shared), (2, f"{own}\nx"), (2, "y"), (2, "z"), (3, twice), (3, "")])
+
+
 def test_odd_rows_and_other_columns_stay_as_they_are(spark):
     text = "\n".join(lines(Random(6), 9))
     rows = [(None, text), *enumerate(ODD_TEXTS * 2), (50, text), (50, text)]
-    docs = with_clashing_columns(documents(spark, rows), "repeats suspects content n_removed_lines")
+    docs = with_clashing_columns(documents(spark, rows), "repeats suspects content id_key row_hash n_removed_lines")
     cleaned = remove_repeated_chunks(docs)
     assert cleaned.columns == docs.columns
-    assert tuples(cleaned) == [(*row, "given", "given", "given", 0, "given") for row in rows]
+    assert tuples(cleaned) == [(*row, *["given"] * 5, 0, "given") for row in rows]
     assert remove_repeated_chunks(docs.limit(0)).isEmpty()

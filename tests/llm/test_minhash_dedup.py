@@ -93,6 +93,12 @@ def test_dropping_keeps_other_columns_repeats_and_rows_without_an_id(spark):
     assert tuples(kept.select("doc_id", "kept")) == [(doc_id, "given") for doc_id in (None, 5, 5, 9)]
 
 
+def test_a_copy_does_not_take_another_text_with_its_id_along(spark):
+    first, second = prose(Random(5), 100), prose(Random(6), 100)
+    docs = documents(spark, [(1, first), (2, first), (2, second), (3, f"{second} more")])
+    assert tuples(drop_near_duplicates(docs)) == [(1, first), (2, second)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 

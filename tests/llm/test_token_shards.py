@@ -56,9 +56,9 @@ def test_encoding_each_stretch_once_equals_encoding_whole_texts(encoder, encode_
 
 def test_files_hold_every_token_in_its_slot_and_can_be_resumed(spark, tmp_path, encoder, encode_whole):
     random = Random(2)
-    texts = [*ODD_TEXTS, *(prose(random, random.randrange(90)) for _ in range(60)), prose(random, 20_000)]
-    rows = [(3 * number - 5, text) for number, text in enumerate(texts)]
-    given = random.sample([*rows, *rows[:9], (None, "left out")], len(rows) + 10)
+    texts = ["No id", *ODD_TEXTS, *(prose(random, random.randrange(90)) for _ in range(60)), prose(random, 20_000)]
+    rows = [(3 * number - 8 if number else None, text) for number, text in enumerate(texts)]
+    given = random.sample([*rows, *rows[:10]], len(rows) + 10)
     docs = with_clashing_columns(documents(spark, given), "first_token n_tokens shard")
     layout = write_training_shards(docs, encoder, str(tmp_path), "key", sequence_length=64, shard_sequences=200)
 
