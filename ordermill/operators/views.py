@@ -2,7 +2,7 @@
 
 In a view, repeated segments multiply: a record has one row per combination of one segment for each tag. However
 many tags a view has, it costs one shuffle, because the segments of a record are gathered once and then exploded.
-Only a record with too many combinations for one task is shuffled again, once per block of them.
+Only a record so long that its combinations might overfill a task is shuffled again, once per block of them.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -70,7 +70,7 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
         .selectExpr("*", "0L AS first", f"{product('choices')} - 1 AS last")
     )
     if len(multiplied) > 1:
-        records = _in_blocks(records)
+        records = _in_blocks(records, len(multiplied))
     # Choosing before exploding keeps the whole record from being copied into each of its rows.
     block = f"transform(sequence(first, last), combination -> {chosen})"
     return (
@@ -80,16 +80,18 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
     )
 
 
-def _in_blocks(records: DataFrame) -> DataFrame:
-    """Cut the long ranges of combinations from `first` to `last` into blocks, and deal those out to all tasks."""
+def _in_blocks(records: DataFrame, tag_count: int) -> DataFrame:
+    """Cut the combinations from `first` to `last` of long records into blocks, and deal those out to all tasks."""
     size = COMBINATIONS_PER_BLOCK
+    # n segments of k tags have at most (n / k) ** k combinations. A filter on their true number would work it out anew.
+    is_long = f"size(parts) > {int(min(k * size ** (1 / k) for k in range(1, tag_count + 1)))}"
     blocks = (
-        records.where(f"last >= {size}")
+        records.where(is_long)
         .withColumn("first", F.expr(f"explode(sequence(0L, last, {size}L))"))
         .withColumn("last", F.expr(f"least(last, first + {size - 1})"))
         .repartition(shuffle_partitions(records.sparkSession), *RECORD_KEY, "first")
     )
-    return records.where(f"last < {size}").union(blocks)
+    return records.where(f"NOT {is_long}").union(blocks)
 
 
 def with_view_columns(chains: DataFrame, layout: Layout, tags: Iterable[str]) -> DataFrame:
