@@ -1,8 +1,10 @@
 """Removal of repeated passages, found as content-defined chunks of lines.
 
 A rolling hash over the hashes of the last lines decides where a chunk ends. The same lines therefore fall into the
-same chunks wherever they stand in a document, apart from those at the edges of a shared passage. Only fingerprints are
-counted over the whole corpus. The bytes of a chunk are fetched if its fingerprint repeats, and they decide.
+same chunks wherever they stand in a document, apart from the short ones at the edges of a shared passage. Those are
+found by the shortest passages that start and end at each line, which reach across the borders of chunks. Only the
+fingerprints of these spans are counted over the whole corpus. The bytes of a span are fetched if its fingerprint
+repeats, and they decide.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,6 +24,7 @@ from ordermill.llm.arrays import (
     offsets_of,
     range_sums,
     ranges,
+    sorted_distinct,
     text_function,
     text_slices,
 )
@@ -30,8 +33,8 @@ from ordermill.llm.words import LINE_ENDS, WHITE_SPACE, Tokens
 from ordermill.operators.skew import lookup_join, salted_join
 from ordermill.sources.scratch import stored
 
-PLACE = (*DOCUMENT, "chunk_no")
-CONTENT_SCHEMA = "doc_id long, row_hash long, chunk_no int, content binary"
+PLACE = (*DOCUMENT, "span_no")
+CONTENT_SCHEMA = "doc_id long, row_hash long, span_no int, content binary"
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,8 @@ class Chunking:
 
     The rolling hash covers `window` lines and ends a chunk after one line in `mean_lines`. A line of more than
     `long_line_words` words is a chunk of its own, or a passage of a few such lines would be all edge. Adjoining
-    repeated chunks go if together they have `passage_lines` lines or more than `passage_words` words. Empty lines are
-    not counted.
+    lines are a passage if they are `passage_lines` or more, or have more than `passage_words` words. Adjoining
+    repeats go if together they are a passage. Empty lines are not counted.
     """
 
     window: int = 2
@@ -52,12 +55,24 @@ class Chunking:
 
 
 class Chunks:
-    """The chunks of several texts, as byte ranges without the line ends that surround them."""
+    """The chunks of several texts, as ranges of lines and as byte ranges without the line ends that surround them."""
 
     def __init__(self, texts: pa.Array, chunking: Chunking):
         lines, word_starts = Tokens.split(texts, LINE_ENDS), Tokens.split(texts, WHITE_SPACE).starts
-        words = np.searchsorted(word_starts, lines.ends) - np.searchsorted(word_starts, lines.starts)
-        hashes, line_no = lines.hashes(), ranges(0, lines.counts)
+        self.lines, self.data, self.line_hashes = lines, lines.data, lines.hashes()
+        self.line_words = np.searchsorted(word_starts, lines.ends) - np.searchsorted(word_starts, lines.starts)
+        self.first_lines, self.line_counts = self._line_ranges(chunking)
+        self.offsets = np.searchsorted(self.first_lines, lines.offsets)
+        self.starts, self.ends = lines.starts[self.first_lines], lines.ends[self.first_lines + self.line_counts - 1]
+
+    @property
+    def fingerprints(self) -> np.ndarray:
+        hashes, places = self.line_hashes[ranges(self.first_lines, self.line_counts)], ranges(0, self.line_counts)
+        return range_sums(mix(hashes + places.astype(np.uint64) * GOLDEN), offsets_of(self.line_counts))
+
+    def _line_ranges(self, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
+        """The first line and the number of lines of each range, in the order of the texts."""
+        hashes, words, line_no = self.line_hashes, self.line_words, ranges(0, self.lines.counts)
         rolling = np.zeros_like(hashes)
         for back in reversed(range(chunking.window)):
             rolling = rolling * GOLDEN + np.roll(hashes, back) * (line_no >= back)
@@ -67,14 +82,35 @@ class Chunks:
         is_border[:-1] |= words > chunking.long_line_words
         # Over a run of equal lines the rolling hash stands still, and might never end a chunk.
         is_border[1:-1] |= hashes[1:] == hashes[:-1]
-        is_border[lines.offsets] = True
+        is_border[self.lines.offsets] = True
         borders = np.flatnonzero(is_border)
+        return borders[:-1], np.diff(borders)
 
-        self.data, self.text_offsets = lines.data, lines.text_offsets
-        self.offsets = np.searchsorted(borders, lines.offsets)
-        self.starts, self.ends = lines.starts[borders[:-1]], lines.ends[borders[1:] - 1]
-        self.lines, self.words = np.diff(borders), range_sums(words, borders)
-        self.fingerprints = range_sums(mix(hashes + ranges(0, self.lines).astype(np.uint64) * GOLDEN), borders)
+
+class Spans(Chunks):
+    """The chunks, and for every line the shortest passage that starts with it and the shortest that ends with it.
+
+    Any passage is covered by spans that lie within it and do not depend on the lines around it.
+    """
+
+    def _line_ranges(self, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
+        chunks, passages = super()._line_ranges(chunking), self._shortest_passages(chunking)
+        spans = sorted_distinct(np.concatenate([firsts << 32 | counts for firsts, counts in (chunks, passages)]))
+        return spans >> 32, spans & 0xFFFFFFFF
+
+    def _shortest_passages(self, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
+        line, words_before = np.arange(len(self.line_words)), offsets_of(self.line_words)
+        stops = np.searchsorted(words_before, words_before[:-1] + chunking.passage_words, "right")
+        firsts = np.searchsorted(words_before, words_before[1:] - chunking.passage_words) - 1
+        stops = np.concatenate([np.minimum(stops, line + chunking.passage_lines), line + 1])
+        firsts = np.concatenate([line, np.maximum(firsts, line + 1 - chunking.passage_lines)])
+
+        in_one_text = np.searchsorted(self.lines.offsets, firsts, "right") == np.searchsorted(self.lines.offsets, stops)
+        firsts, stops = firsts[in_one_text], stops[in_one_text]
+        # Long lines are chunks wherever they stand, so a passage of nothing else is covered already.
+        short_before = offsets_of(self.line_words <= chunking.long_line_words)
+        needed = short_before[stops] > short_before[firsts]
+        return firsts[needed], (stops - firsts)[needed]
 
 
 def remove_repeated_chunks(
@@ -82,8 +118,8 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove from `text` the passages that an earlier place in the corpus has too, and add a count of their lines.
 
-    Of equal chunks, the first in the document with the lowest id stays. A lone short line is never removed. A passage
-    goes with the line ends after it, or before it if it closes the text; every other byte stays. All rows are
+    Of equal spans, the first in the document with the lowest id stays. A lone short line is never removed. A passage
+    goes whole, with the line ends after it, or before it if it closes the text; every other byte stays. All rows are
     returned, with an empty text if nothing is left.
 
     Texts of any length count whole. Null and empty texts, and rows without an id, stay as they are. Repeated rows
@@ -92,14 +128,14 @@ def remove_repeated_chunks(
     """
     texts = identified(docs).where("doc_id IS NOT NULL")
     fingerprints = text_function(partial(_fingerprints, chunking), "array<long>")("text")
-    chunks = stored(texts.select("doc_id", F.posexplode(fingerprints).alias("chunk_no", "fingerprint")), "chunks")
-    frequent = chunks.groupBy("fingerprint").count().where("count > 1").drop("count")
+    spans = stored(texts.select("doc_id", F.posexplode(fingerprints).alias("span_no", "fingerprint")), "spans")
+    frequent = spans.groupBy("fingerprint").count().where("count > 1").drop("count")
     # Texts with one id share their suspects, which keeps these many rows narrow. One too many is cleared by its bytes.
-    suspects = _listed(salted_join(chunks, frequent, ["fingerprint"], ["doc_id", "chunk_no"]), ["doc_id"], "suspects")
+    suspects = _listed(salted_join(spans, frequent, ["fingerprint"], ["doc_id", "span_no"]), ["doc_id"], "suspects")
 
-    fetch = partial(_fetch_chunks, chunking)
+    fetch = partial(_fetch_spans, chunking)
     suspected = lookup_join(texts, suspects, ["doc_id"], [])
-    contents = stored(suspected.mapInArrow(fetch, CONTENT_SCHEMA), "chunk-contents")
+    contents = stored(suspected.mapInArrow(fetch, CONTENT_SCHEMA), "span-contents")
     firsts = contents.groupBy("content").agg(F.min(F.struct(*PLACE)).alias("first"))
     repeats = salted_join(contents, firsts, ["content"], PLACE).where(F.struct(*PLACE) != F.col("first"))
 
@@ -111,50 +147,51 @@ def remove_repeated_chunks(
     return attach(docs, _listed(repeats, DOCUMENT, name)).withColumn(name, rests).withColumns(results).drop(name)
 
 
-def _listed(chunks: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    return stored(chunks.groupBy(*by).agg(F.sort_array(F.collect_set("chunk_no")).alias(name)), "chunk-lists")
+def _listed(spans: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    return stored(spans.groupBy(*by).agg(F.sort_array(F.collect_set("span_no")).alias(name)), "span-lists")
 
 
 def _fingerprints(chunking: Chunking, texts: pa.Array) -> pa.Array:
-    chunks = Chunks(texts, chunking)
-    return list_array(chunks.fingerprints.view(np.int64), chunks.offsets)
+    spans = Spans(texts, chunking)
+    return list_array(spans.fingerprints.view(np.int64), spans.offsets)
 
 
-def _fetch_chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each document's `suspects`, a row per chunk."""
+def _fetch_spans(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each document's `suspects`, a row per span."""
     for batch in batches:
         for part in text_slices(batch["text"]):
-            chunks, suspects = Chunks(batch["text"][part], chunking), batch["suspects"][part]
+            spans, suspects = Spans(batch["text"][part], chunking), batch["suspects"][part]
             row, numbers = np.repeat(np.arange(len(suspects)), suspects.value_lengths()), suspects.flatten().to_numpy()
-            exists = numbers < np.diff(chunks.offsets)[row]
+            exists = numbers < np.diff(spans.offsets)[row]
             row, numbers = row[exists], numbers[exists]
-            chosen = chunks.offsets[row] + numbers
-            lengths = chunks.ends[chosen] - chunks.starts[chosen]
-            content = binary_array(chunks.data[ranges(chunks.starts[chosen], lengths)], offsets_of(lengths))
+            chosen = spans.offsets[row] + numbers
+            lengths = spans.ends[chosen] - spans.starts[chosen]
+            content = binary_array(spans.data[ranges(spans.starts[chosen], lengths)], offsets_of(lengths))
             columns = [*(batch[name][part].take(row) for name in DOCUMENT), numbers, content.cast(pa.binary())]
             yield pa.record_batch(columns, [*PLACE, "content"])
 
 
 def _cut(chunking: Chunking, texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Each text without the passages that its repeated chunks form; null if it has no such chunk."""
-    chunks, rests, removed = Chunks(texts, chunking), [None] * len(texts), np.zeros(len(texts), np.int64)
+    """Each text without the passages that its repeated spans form; null if it has no such span."""
+    spans, rests, removed = Spans(texts, chunking), [None] * len(texts), np.zeros(len(texts), np.int64)
+    lines = spans.lines
     for row, numbers in enumerate(repeats.to_pylist()):
         if numbers is None:
             continue
-        kept, position = [], chunks.text_offsets[row]
-        repeated = chunks.offsets[row] + np.array(numbers)
+        kept, position = [], lines.text_offsets[row]
+        chosen = spans.offsets[row] + np.array(numbers)
+        repeated = sorted_distinct(ranges(spans.first_lines[chosen], spans.line_counts[chosen]))
         for run in np.split(repeated, np.flatnonzero(np.diff(repeated) > 1) + 1):
-            lines = chunks.lines[run].sum()
-            if lines < chunking.passage_lines and chunks.words[run].sum() <= chunking.passage_words:
+            if len(run) < chunking.passage_lines and spans.line_words[run].sum() <= chunking.passage_words:
                 continue
-            if run[-1] + 1 < chunks.offsets[row + 1]:
-                start, end = chunks.starts[run[0]], chunks.starts[run[-1] + 1]
-            elif run[0] > chunks.offsets[row]:
-                start, end = chunks.ends[run[0] - 1], chunks.ends[run[-1]]
+            if run[-1] + 1 < lines.offsets[row + 1]:
+                start, end = lines.starts[run[0]], lines.starts[run[-1] + 1]
+            elif run[0] > lines.offsets[row]:
+                start, end = lines.ends[run[0] - 1], lines.ends[run[-1]]
             else:
-                start, end = chunks.text_offsets[row : row + 2]
-            kept.append(chunks.data[position:start])
+                start, end = lines.text_offsets[row : row + 2]
+            kept.append(lines.data[position:start])
             position = end
-            removed[row] += lines
-        rests[row] = b"".join([*kept, chunks.data[position : chunks.text_offsets[row + 1]]])
+            removed[row] += len(run)
+        rests[row] = b"".join([*kept, lines.data[position : lines.text_offsets[row + 1]]])
     return pa.StructArray.from_arrays([pa.array(rests, pa.binary()), removed], ["text", "lines"])

@@ -1,10 +1,11 @@
 """Content-defined chunks, and the removal of those that repeat."""
 
-from itertools import groupby
+from itertools import accumulate, combinations, groupby, pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ordermill.llm import line_dedup
 from ordermill.llm.line_dedup import Chunking, Chunks, remove_repeated_chunks
@@ -21,13 +22,41 @@ def chunks_of(text: str) -> list[str]:
     return [chunks.data[start:end].tobytes().decode() for start, end in zip(chunks.starts, chunks.ends)]
 
 
+def is_passage(run: list[str], passage_lines: int) -> bool:
+    return len(run) >= passage_lines or len(" ".join(run).split()) > 50
+
+
+def without_passages(own: list[str], repeated: set[int], passage_lines: int = 2) -> tuple[str, int]:
+    groups = groupby(enumerate(own), key=lambda numbered: numbered[0] in repeated)
+    runs = [([line for _, line in run], again) for again, run in groups]
+    rest = [line for run, again in runs if not (again and is_passage(run, passage_lines)) for line in run]
+    return "\n".join(rest), len(own) - len(rest)
+
+
 def one_after_the_other(texts: list[str]) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in enumerate(texts):
-        marked = [(chunk, chunk in seen or seen.add(chunk)) for chunk in chunks_of(text)]
-        runs = [("\n".join(chunk for chunk, _ in run), again) for again, run in groupby(marked, key=lambda m: m[1])]
-        rest = "\n".join(run for run, again in runs if not (again and ("\n" in run or len(run.split()) > 50)))
-        results.append((doc_id, rest, len(text.splitlines()) - len(rest.splitlines())))
+        own, repeated = text.split("\n"), set()
+        borders = accumulate((chunk.count("\n") + 1 for chunk in chunks_of(text)), initial=0)
+        for first, stop in sorted({*pairwise(borders), *((first, first + 2) for first in range(len(own) - 1))}):
+            if (span := tuple(own[first:stop])) in seen:
+                repeated.update(range(first, stop))
+            seen.add(span)
+        results.append((doc_id, *without_passages(own, repeated)))
+    return results
+
+
+def by_every_run_of_lines(texts: list[str], passage_lines: int) -> list[tuple]:
+    """Without any chunks: a line is repeated if it is long and was seen, or lies in a passage that was."""
+    seen, results = set(), []
+    for doc_id, text in enumerate(texts):
+        own, repeated = text.split("\n"), set()
+        for first, stop in combinations(range(len(own) + 1), 2):
+            run = own[first:stop]
+            if tuple(run) in seen and (is_passage(run, passage_lines) or all(len(line.split()) > 25 for line in run)):
+                repeated.update(range(first, stop))
+            seen.add(tuple(run))
+        results.append((doc_id, *without_passages(own, repeated, passage_lines)))
     return results
 
 
@@ -61,6 +90,20 @@ def test_the_result_equals_reading_the_documents_one_after_the_other(spark):
     assert corpus.count("Read more") > 10
 
 
+@pytest.mark.parametrize("passage_lines", [2, 5])
+def test_passages_of_short_lines_go_whole_wherever_chunks_end(spark, passage_lines):
+    random, texts = Random(11), []
+    for count in [*range(2, 9)] * 12:
+        passage = [prose(random, random.choice([4, 9, 17, 25, 25, 26, 55])) for _ in range(count)]
+        for part in (passage, passage, passage[1:], passage[:-1]):
+            texts.append("\n".join([*lines(random, random.randrange(4)), *part, *lines(random, random.randrange(4))]))
+    random.shuffle(texts)
+    twice = lines(random, 9)
+    texts.append("\n".join([*twice, *lines(random, 2), *twice, *lines(random, 1)]))
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)), Chunking(passage_lines=passage_lines))
+    assert tuples(cleaned) == by_every_run_of_lines(texts, passage_lines)
+
+
 def test_only_the_passage_and_one_side_of_line_ends_go(spark):
     long = prose(Random(3), 60)
     texts = [long, f"a\r\n\r\n{long}\r\nb\n", f"\n{long}\n\nc", f"d\n{long}\n", f"\n{long}\n", f"{long} "]
