@@ -62,20 +62,27 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, term_costs: np.ndarray, training: Training = Training()
+    terms: np.ndarray,
+    offsets: np.ndarray,
+    labels: np.ndarray,
+    term_costs: np.ndarray,
+    training: Training = Training(),
+    paces: float | np.ndarray = 1.0,
 ) -> FactorizationMachine:
     """Fit the sets of terms between `offsets` to their labels. Without rows, every probability is one half.
 
     `term_costs` scales the penalty on each term's weight (Zou, "The adaptive lasso and its oracle properties", 2006).
+    `paces` scales the first values and the steps of each term's factors.
     """
     random, count = np.random.default_rng(training.seed), len(labels)
     prior = np.log((labels.sum() + 1) / (count - labels.sum() + 1))
-    factors = random.normal(0, 0.1, (len(term_costs), training.rank))
+    paces = np.reshape(paces, (-1, 1))
+    factors = random.normal(0, 0.1, (len(term_costs), training.rank)) * paces
     machine = FactorizationMachine(np.full((1, 1), prior), np.zeros((len(term_costs), 1)), factors)
     groups = [
         _AdaGrad(machine.bias, training.learning_rate, 0, count),
         _AdaGrad(machine.weights, training.learning_rate, training.sparsity * term_costs[:, None], count),
-        _AdaGrad(machine.factors, training.factor_learning_rate, training.factor_sparsity, count),
+        _AdaGrad(machine.factors, training.factor_learning_rate * paces, training.factor_sparsity, count),
     ]
     lengths, batch_count = np.diff(offsets), -(-count // training.batch_rows)
     for _ in range(min(training.epochs, -(-training.steps // batch_count)) if count else 0):
@@ -90,7 +97,7 @@ def fit_machine(
 class _AdaGrad:
     """Proximal AdaGrad on a matrix, in place, with a step size per row and a penalty on each row's length."""
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: float | np.ndarray, examples: int):
+    def __init__(self, values: np.ndarray, rate: float | np.ndarray, penalty: float | np.ndarray, examples: int):
         self._values, self._rate, self._penalty = values, rate, penalty / max(examples, 1)
         self._squares = np.full((len(values), 1), max(examples, 1) ** -2.0)
 

@@ -27,11 +27,15 @@ SIGNIFICANT = 10.83
 COMMON_SHARE = 0.05
 # A term that is this many times likelier in toxic texts pays the usual penalty on its weight, and weaker ones more.
 TELLING_RATIO = 20
+# Terms that are neither common nor telling by themselves share this many rows of parameters.
+BUCKETS = 1 << 16
+# A bucket in fewer documents learns more slowly in proportion, or one-off words would learn their texts by heart.
+FULL_PACE_DOCUMENTS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The term hashes that have parameters, and the machine that knows them by their places in that list."""
+    """The term hashes with parameters of their own, and the machine with a row for each of them, then each bucket."""
 
     terms: pa.Array
     machine: FactorizationMachine
@@ -42,22 +46,23 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit a machine to `label` (1 for toxic) on a `labelled_sample` of at most `max_rows` documents.
 
-    Spark counts all terms of the sample. A term gets parameters if it depends on the label, or is common enough to
-    matter in pairs alone. Only the occurrences of those are collected. Repeated rows count once. Without labels every
-    score is one half, and with one class only, every document gets that class.
+    Spark counts all terms of the sample. A term gets parameters of its own if it depends on the label or is common.
+    Every other term has those of its hash bucket, so rare words that only matter together are learnt too. Repeated
+    rows count once. Without labels every score is one half, and with one class only, every document gets that class.
     """
     hashed = text_function(hashed_terms, "array<int>")("text").alias("terms")
     sample = labelled_sample(docs, labels, max_rows).select("doc_id", "label", hashed)
     sample = stored(sample.dropDuplicates(["doc_id"]), "terms")
     terms, costs = _informative_terms(sample)
 
-    def known(term_lists: pa.Array) -> pa.Array:
+    def placed(term_lists: pa.Array) -> pa.Array:
         return list_array(*_places(terms, term_lists))
 
-    rows = sample.withColumn("terms", F.arrow_udf(known, "array<int>")("terms")).toArrow().sort_by("doc_id")
+    rows = sample.withColumn("terms", F.arrow_udf(placed, "array<int>")("terms")).toArrow().sort_by("doc_id")
     places = rows["terms"].combine_chunks()
     offsets, classes = offsets_of(places.value_lengths().to_numpy()), rows["label"].to_numpy()
-    return ToxicityModel(terms, fit_machine(places.flatten().to_numpy(), offsets, classes, costs, training))
+    paces = _paces(terms, places.flatten())
+    return ToxicityModel(terms, fit_machine(places.flatten().to_numpy(), offsets, classes, costs, training, paces))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -87,7 +92,7 @@ def hashed_terms(texts: pa.Array) -> pa.Array:
 
 
 def _informative_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The terms that get parameters, and the cost of a weight on each."""
+    """The terms that get parameters of their own, and the cost of a weight on each of them and on each bucket."""
     count, toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
     share = (toxic + 1) / (count + 2)
     dependence = f"pow(toxic - documents * {share}D, 2) / (documents * {share * (1 - share)}D)"
@@ -100,14 +105,25 @@ def _informative_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
     counts = chosen.toArrow().sort_by("term")
     toxic_share = (counts["toxic"].to_numpy() + share / 2) / (counts["documents"].to_numpy() + 1 / 2)
     strength = np.log(toxic_share / (1 - toxic_share) * (1 - share) / share) / np.log(TELLING_RATIO)
-    return counts["term"].combine_chunks(), strength.clip(min=0.1) ** -4
+    return counts["term"].combine_chunks(), np.pad(strength, (0, BUCKETS)).clip(min=0.1) ** -4
+
+
+def _paces(terms: pa.Array, places: pa.Array) -> np.ndarray:
+    """How fast the factors at each place learn. Those of a bucket that is not among the sample's `places` stay 0."""
+    found, documents = (column.to_numpy() for column in pc.value_counts(places).flatten())
+    paces = np.zeros(len(terms) + BUCKETS)
+    paces[found] = np.minimum(documents / FULL_PACE_DOCUMENTS, 1)
+    paces[: len(terms)] = 1
+    return paces
 
 
 def _places(terms: pa.Array, term_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The places in `terms` of each list's members that are in it, and the offsets of the lists."""
-    places = pc.index_in(term_lists.flatten(), terms).fill_null(-1).to_numpy()
-    found = np.flatnonzero(places >= 0)
-    return places[found], np.searchsorted(found, offsets_of(term_lists.value_lengths().to_numpy()))
+    """The different places of each list's members, in `terms` or else in the buckets after it, and their offsets."""
+    hashes, size = term_lists.flatten(), len(terms) + BUCKETS
+    own = pc.index_in(hashes, terms).fill_null(-1).to_numpy()
+    places = np.where(own >= 0, own, len(terms) + hashes.to_numpy() % BUCKETS)
+    entries = sorted_distinct(owners(offsets_of(term_lists.value_lengths().to_numpy())) * size + places)
+    return (entries % size).astype(np.int32), np.searchsorted(entries, np.arange(len(term_lists) + 1) * size)
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:

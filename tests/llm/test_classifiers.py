@@ -103,6 +103,16 @@ def test_pairs_of_terms_are_learnt_where_single_weights_fail(spark):
     assert held_out_accuracy(spark, "toxicity", examples, training=replace(Training(), factor_sparsity=1e9)) < 0.8
 
 
+def test_pairs_of_rare_terms_are_learnt(spark):
+    random, examples = Random(6), []
+    for _ in range(6_000):
+        # Each made-up name and insult is in one text in forty, and in as many toxic texts as harmless ones.
+        topic, group, word = random.randrange(20), random.randrange(2), random.randrange(2)
+        text = [*words(random, 20), f"{['Zor', 'Qui'][group]}{topic}", f"{['wex', 'jyx'][word]}{topic}"]
+        examples.append((" ".join(random.sample(text, len(text))), int(group == word)))
+    assert held_out_accuracy(spark, "toxicity", examples) >= 0.9
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_is_found_and_length_alone_is_harmless(spark):
     random = Random(5)
     train = [prose(random, 40) + " WEXY!" * (number % 5 == 0) for number in range(400)]
