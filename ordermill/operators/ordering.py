@@ -29,9 +29,11 @@ def running_sums(
     return Sliced.cut(rows, by, order, keys).running_sums(**sums).result()
 
 
-def previous_values(rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
+def previous_values(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], keys: DataFrame | None = None, **values: str
+) -> DataFrame:
     """`Sliced.previous_values` in one step."""
-    return Sliced.cut(rows, by, order).previous_values(**values).result()
+    return Sliced.cut(rows, by, order, keys).previous_values(**values).result()
 
 
 def numbered_as_they_come(rows: DataFrame, name: str) -> DataFrame:
