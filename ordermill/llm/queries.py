@@ -5,23 +5,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.alignment import align_tokens, alignment_digests
 from ordermill.llm.byte_pairs import BytePairEncoder
 from ordermill.llm.decontamination import contamination
+from ordermill.llm.divergence import source_divergence
 from ordermill.llm.embedding_dedup import embedding_duplicates
 from ordermill.llm.html_text import extract_main_text
 from ordermill.llm.line_dedup import remove_repeated_chunks
 from ordermill.llm.minhash_dedup import near_duplicates
+from ordermill.llm.mixing import plan_mix, word_count
 from ordermill.llm.page_archive import archive_pages, archived_pages
 from ordermill.llm.quality import fit_quality_model, score_quality
 from ordermill.llm.sentence_pieces import encode_pieces, load_piece_model
 from ordermill.llm.signatures import MinHash
+from ordermill.llm.spelling import ByteLevelTokenizer, PieceTokenizer
 from ordermill.llm.token_shards import read_training_shards, write_training_shards
 from ordermill.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from ordermill.sources.scratch import scratch_folder
+from ordermill.operators.ordering import running_sums
+from ordermill.sources.scratch import scratch_folder, stored
 from ordermill.sources.tables import over_all_cores
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 # The number of folds, and the fold whose labels are held out.
 QUALITY_FOLD = (3, 1)
 TOXICITY_FOLD = (5, 0)
@@ -118,6 +124,27 @@ def training_shards(
     return read_training_shards(spark, folder)
 
 
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of a language, the other sources by their distance and the terms that it overuses."""
+    return source_divergence(_documents(spark, data_dir), least_documents=3, top_terms=200)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level tokens with its SentencePiece tokens, and sum up their groups and links."""
+    byte_level = ByteLevelTokenizer(tokenizer_file(BYTE_LEVEL_MODEL, tokenizer_dir))
+    pieces = PieceTokenizer(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return alignment_digests(align_tokens(_documents(spark, data_dir), byte_level, pieces))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, if sources weigh 1, 2 and 3 in turn."""
+    sized = stored(_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size")), "sizes")
+    sources = sized.selectExpr("source IS NULL AS is_last", "source").distinct()
+    places = running_sums(sources, [], ["is_last", "source"], place="1")
+    plan = plan_mix(sized, places.selectExpr("source", "(place - 1) % 3 + 1 AS weight"), share=1.0, max_repeats=3)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
