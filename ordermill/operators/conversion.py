@@ -28,8 +28,9 @@ from ordermill.operators.mapping import (
 from ordermill.operators.masking import mask_addresses, mask_ibans, rekey
 from ordermill.operators.ordering import numbered_as_they_come, running_sums
 from ordermill.operators.records import AMOUNT, CHAIN, only_segments, stored_chains, with_fields
+from ordermill.operators.screening import screened
 from ordermill.operators.skew import lookup_join
-from ordermill.operators.views import business_columns, combined_chains, segment_table_name, with_view_columns
+from ordermill.operators.views import business_columns, combined_chains, mentioned_tags, screened_for, with_view_columns
 from ordermill.sources.scratch import checkpointed
 
 DELIVERY_ORDER = (*RECORD_KEY, "combination")
@@ -62,15 +63,19 @@ def number_orders(
 
 
 def selected_records(segments: DataFrame, rules: ConversionRules, selection: Selection) -> DataFrame:
-    """The selected records as chains, one per order, with the columns of `DELIVERY_ORDER`."""
+    """The selected records as chains, one per order, with the columns of `DELIVERY_ORDER`.
+
+    What the keys and FT decide is decided before records are gathered, so a small selection shuffles little.
+    """
     layout = rules.layout
+    segments = screened_for(segments, layout, selection.where)
     if selection.keys is not None:
         keys = checkpointed(selection.keys.select(*RECORD_KEY).distinct())
-        segments = lookup_join(segments, keys, RECORD_KEY, [], "left_semi")
+        segments = lookup_join(screened(segments, keys), keys, RECORD_KEY, [], "left_semi")
     allowed = {layout.segment(tag).tag for tag in (layout.tags if selection.tags is None else selection.tags)}
     converted = [OPENING_TAG, *(tag for tag in source_tags(rules) if tag in allowed)]
     multiplied = allowed.intersection(rules.mapping.named_tags(layout)) if selection.multiply else []
-    mentioned = [tag for tag in layout.tags if segment_table_name(tag) in selection.where.lower()]
+    mentioned = mentioned_tags(layout, selection.where)
 
     view = with_view_columns(combined_chains(segments, multiplied, converted + mentioned), layout, mentioned)
     selected = view.where(selection.where).selectExpr(*RECORD_KEY, "combination", *CHAIN)
@@ -85,7 +90,7 @@ def selected_records(segments: DataFrame, rules: ConversionRules, selection: Sel
 
 def result_records(result: DataFrame, rules: ConversionRules) -> DataFrame:
     """The rows of a SELECT on views as wide records, with a `DELIVERY_ORDER` that follows the result's order."""
-    wide = business_columns(result, rules.layout)
+    wide = business_columns(result, rules.layout, keep_repeats=False)
     fields = [field for field in rules.layout.fields if field.column in wide.columns]
     if missing := [field.address for field in rules.layout.segment(OPENING_TAG).fields if field not in fields]:
         raise ConfigError(f"the result lacks {', '.join(missing)}")

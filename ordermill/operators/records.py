@@ -4,7 +4,7 @@ A record travels as a *chain*: its segments in the arrays `raws` and `tags`, in
 segments of the tags in question are picked into columns `seg_<tag>`. Of repeated segments the last counts.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from itertools import accumulate, pairwise
 
@@ -15,6 +15,8 @@ from ordermill.config.layout import OPENING_TAG, Field, Layout
 from ordermill.functions.fields import field_value, has_any, record_amount, segment_column, segment_text
 from ordermill.functions.sql import listed, literal, named, one_of, quoted, switch
 from ordermill.operators.decoding import RECORD_KEY, split_lines
+from ordermill.operators.screening import screened
+from ordermill.session import shuffle_partitions
 from ordermill.sources.tables import local_table
 
 # For `with_fields`: a record's amount, its pension, and the pension that its cessation note replaces.
@@ -41,22 +43,28 @@ def record_keys(segments: DataFrame) -> DataFrame:
     return segments.where(f"tag = '{OPENING_TAG}'").select(*RECORD_KEY)
 
 
-def per_record(segments: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+def per_record(segments: DataFrame, aggregates: Mapping[str, str], copied_by: Sequence[str] = ()) -> DataFrame:
     """One row per stored record with the named aggregates of its segments. Segments without an FT are no record.
 
     A record is a single line, so it is small and its key cannot be hot. The store keeps its segments in different
     files, by tag, so combining them before the shuffle would sort the whole input for nothing.
+
+    Where the columns `copied_by` tell copies of a record apart, each copy is a row. Copies stand for much work on few
+    bytes, so Spark is then not left to merge their tasks.
     """
     columns = named({**aggregates, "_is_record": f"bool_or(tag = '{OPENING_TAG}')"})
-    grouped = segments.repartition(*RECORD_KEY).groupBy(*RECORD_KEY)
+    tasks = [shuffle_partitions(segments.sparkSession)] if copied_by else []
+    grouped = segments.repartition(*tasks, *RECORD_KEY, *copied_by).groupBy(*RECORD_KEY, *copied_by)
     return grouped.agg(*map(F.expr, columns)).where("_is_record").drop("_is_record")
 
 
-def gathered_records(segments: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
+def gathered_records(
+    segments: DataFrame, tags: Iterable[str] | None = None, copied_by: Sequence[str] = ()
+) -> DataFrame:
     """Stored records with `parts`: their segments of FT and the given tags, or all of them, in line order."""
     if tags is not None:
         segments = segments.where(one_of("tag", sorted({OPENING_TAG, *tags})))
-    return per_record(segments, {"parts": "sort_array(collect_list(struct(seg_no, tag, raw)))"})
+    return per_record(segments, {"parts": "sort_array(collect_list(struct(seg_no, tag, raw)))"}, copied_by)
 
 
 def stored_chains(segments: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
@@ -158,10 +166,14 @@ def field_values(segments: DataFrame, fields: Iterable[Field]) -> DataFrame:
 def select_records(
     segments: DataFrame, layout: Layout, voat: str, run_ids: Iterable[int] | None, excluded_tags: Iterable[str]
 ) -> DataFrame:
-    """The records of one transaction type, from the given runs or from all, that have no excluded segment."""
+    """The records of one transaction type, from the given runs or from all, that have no excluded segment.
+
+    The type is read from FT first, so the segments of other types are not shuffled.
+    """
     if run_ids is not None:
         segments = segments.where(one_of("run_id", run_ids))
-    admitted = stored_chains(segments).where(f"NOT {has_any(excluded_tags)}")
+    is_opening = f"tag = '{OPENING_TAG}' AND {field_value(layout.field('FT.voat'), 'raw')} = {literal(voat)}"
+    admitted = stored_chains(screened(segments, segments.where(is_opening))).where(f"NOT {has_any(excluded_tags)}")
     return (
         with_fields(admitted, layout, voat="FT.voat", **PENSION, amount=AMOUNT)
         .where(f"voat = {literal(voat)}")

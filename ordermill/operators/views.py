@@ -1,11 +1,14 @@
 """Business views, which reassemble records from chosen segments, and SQL access to them.
 
 In a view, repeated segments multiply: a record has one row per combination of one segment for each tag. However
-many tags a view has, it costs one shuffle, because the segments of a record are gathered once and then exploded.
-Only a record so long that its combinations might overfill a task is shuffled again, once per block of them.
+many tags a view has, the segments of a record are shuffled and gathered once, and then exploded. A record whose
+combinations might overfill a task is found beforehand, from keys and tags alone, and that shuffle copies it to several.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,16 @@ from ordermill.functions.fields import field_value, segment_column, segment_text
 from ordermill.functions.sql import listed, literal, named, one_of, quoted
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.records import CHAIN, gathered_records, with_picks
+from ordermill.operators.screening import names_in, required_parts, screened
+from ordermill.operators.skew import SALTS_PER_TASK
 from ordermill.session import shuffle_partitions
 
 SEGMENT_TABLE_KEYS = (*RECORD_KEY, "seg_no", "segment_name")
 # The key in a column's metadata that says which field it holds, since several tables have a `zuname` or a `prnr`.
 FIELD_METADATA = "field"
 COMBINATIONS_PER_BLOCK = 50_000
+# The keys of this many records with the most combinations are broadcast. Any other has all its blocks in one task.
+MAX_SPREAD_RECORDS = 100_000
 
 
 def segment_table_name(tag: str) -> str:
@@ -63,16 +70,19 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
     # A combination's number has one digit per tag, which says which of the tag's options is taken.
     digit = f"int(combination div {product('slice(choices, place + 2, size(choices))')} % size(options))"
     chosen = f"if(size(choices) = 0, parts, transform(choices, (options, place) -> options[{digit}]))"
+    tags, size = [*multiplied, *last_only], COMBINATIONS_PER_BLOCK
+    if len(multiplied) > 1:
+        records = gathered_records(_with_copies(segments, multiplied), tags, copied_by=["copy", "copies"])
+    else:
+        records = gathered_records(segments, tags).selectExpr("*", "0 AS copy", "1 AS copies")
     records = (
-        gathered_records(segments, [*multiplied, *last_only])
-        .selectExpr("*", "array_distinct(parts.tag) AS present")
+        records.selectExpr("*", "array_distinct(parts.tag) AS present")
         .selectExpr("*", f"{choices} AS choices")
-        .selectExpr("*", "0L AS first", f"{product('choices')} - 1 AS last")
+        .selectExpr("*", f"{product('choices')} - 1 AS last")
+        .selectExpr("*", f"explode(sequence(copy * {size}L, last, copies * {size}L)) AS first")
     )
-    if len(multiplied) > 1:
-        records = _in_blocks(records, len(multiplied))
     # Choosing before exploding keeps the whole record from being copied into each of its rows.
-    block = f"transform(sequence(first, last), combination -> {chosen})"
+    block = f"transform(sequence(first, least(last, first + {size - 1})), combination -> {chosen})"
     return (
         records.selectExpr(*RECORD_KEY, "first", f"posexplode({block}) AS (in_block, chosen)")
         .selectExpr("*", "first + in_block AS combination")
@@ -80,29 +90,70 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
     )
 
 
-def _in_blocks(records: DataFrame, tag_count: int) -> DataFrame:
-    """Cut the combinations from `first` to `last` of long records into blocks, and deal those out to all tasks."""
-    size = COMBINATIONS_PER_BLOCK
-    # n segments of k tags have at most (n / k) ** k combinations. A filter on their true number would work it out anew.
-    is_long = f"size(parts) > {int(min(k * size ** (1 / k) for k in range(1, tag_count + 1)))}"
-    blocks = (
-        records.where(is_long)
-        .withColumn("first", F.expr(f"explode(sequence(0L, last, {size}L))"))
-        .withColumn("last", F.expr(f"least(last, first + {size - 1})"))
-        .repartition(shuffle_partitions(records.sparkSession), *RECORD_KEY, "first")
+def _with_copies(segments: DataFrame, multiplied: Sequence[str]) -> DataFrame:
+    """Each segment once per `copy` of its record. A record with several blocks of combinations has several `copies`."""
+    most_copies = SALTS_PER_TASK * shuffle_partitions(segments.sparkSession)
+    long_records = (
+        segments.where(one_of("tag", multiplied))
+        .select(*RECORD_KEY, "tag")
+        .repartition(*RECORD_KEY)
+        .groupBy(*RECORD_KEY, "tag")
+        .count()
+        .where("count > 1")
+        .groupBy(*RECORD_KEY)
+        .agg((F.product("count") / COMBINATIONS_PER_BLOCK).alias("blocks"))
+        .where("blocks > 1")
+        .orderBy(F.desc("blocks"), *RECORD_KEY)
+        .limit(MAX_SPREAD_RECORDS)
+    )
+    return (
+        segments.join(F.broadcast(long_records), list(RECORD_KEY), "left")
+        .selectExpr("*", f"int(least(ceil(coalesce(blocks, 1)), {most_copies})) AS copies")
+        .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
     )
-    return records.where(f"NOT {is_long}").union(blocks)
 
 
 def with_view_columns(chains: DataFrame, layout: Layout, tags: Iterable[str]) -> DataFrame:
     """Add the segments of FT and the given tags, and their fields as `sa_<tag>_<field>`; FT's also by bare name."""
+    picks, columns = _view_columns(layout, tags)
+    return with_picks(chains, picks).selectExpr("*", *named(columns))
+
+
+def _view_columns(layout: Layout, tags: Iterable[str]) -> tuple[dict[str, tuple[str, str]], dict[str, str]]:
+    """What a view picks from a chain, as for `with_picks`, and the columns that it reads from those picks."""
     picks, columns = {}, {field.name: field_value(field) for field in layout.segment(OPENING_TAG).fields}
     for tag in dict.fromkeys([OPENING_TAG, *tags]):
         segment = layout.segment(tag)
         picks |= {view_column(tag, "seg_no"): ("seg_nos", tag), segment_column(tag): ("raws", tag)}
         columns[view_column(tag, "segment_name")] = f"if({segment_text(tag)} IS NULL, NULL, {literal(segment.name)})"
         columns |= {view_column(tag, field.name): field_value(field) for field in segment.fields}
-    return with_picks(chains, picks).selectExpr("*", *named(columns))
+    return picks, columns
+
+
+def mentioned_tags(layout: Layout, condition: str) -> list[str]:
+    """The tags whose view columns a condition may read."""
+    return [tag for tag in layout.tags if segment_table_name(tag) in condition.lower()]
+
+
+def screened_for(segments: DataFrame, layout: Layout, condition: str) -> DataFrame:
+    """The segments without most records that a condition on view columns rules out by their key or their FT.
+
+    The condition must still be applied to the view. Its parts on the key alone reach the scan.
+    """
+
+    def openings(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
+        """The rows of a view, were each FT a record of its own."""
+        picks, columns = _view_columns(layout, tags)
+        own = {"seg_nos": "seg_no", "raws": "raw"}
+        picked = {name: f"if(tag = {literal(tag)}, {own[array]}, NULL)" for name, (array, tag) in picks.items()}
+        opening = rows.where(f"tag = '{OPENING_TAG}'")
+        return opening.selectExpr(*RECORD_KEY, *named(picked)).selectExpr("*", *named(columns))
+
+    view, (picks, columns) = openings(segments, mentioned_tags(layout, condition)), _view_columns(layout, [])
+    parts = required_parts(condition, view, {*RECORD_KEY, *picks, *columns})
+    on_fields = [part for part in parts if names_in(part, view) - set(RECORD_KEY)]
+    segments = reduce(DataFrame.where, (part for part in parts if part not in on_fields), segments)
+    return screened(segments, reduce(DataFrame.where, on_fields, openings(segments, []))) if on_fields else segments
 
 
 def business_view(segments: DataFrame, layout: Layout, tags: Sequence[str]) -> DataFrame:
@@ -110,11 +161,11 @@ def business_view(segments: DataFrame, layout: Layout, tags: Sequence[str]) -> D
     return with_view_columns(combined_chains(segments, tags), layout, tags).drop("combination", "seg_nos", *CHAIN)
 
 
-def first_rows(view: DataFrame, tags: Sequence[str], count: int) -> DataFrame:
+def first_rows(view: DataFrame, tags: Sequence[str], limit: int) -> DataFrame:
     """The first rows of a view, in record order and then by the chosen segments of `tags`, with a `row_no`."""
     order = [*RECORD_KEY, *map(chosen_seg_no, tags)]
-    # Each task passes on only its own first rows, so no more than `count` are left to number.
-    first = view.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    # Each task passes on only its own first rows, so no more than `limit` are left to number.
+    first = view.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
     return first.selectExpr("int(monotonically_increasing_id()) + 1 AS row_no", "*")
 
 
@@ -131,23 +182,41 @@ def register_segment_tables(segments: DataFrame, layout: Layout, tags: Iterable[
         segment_table(segments, layout, tag).createOrReplaceTempView(quoted(segment_table_name(tag)))
 
 
-def business_columns(result: DataFrame, layout: Layout) -> DataFrame:
+def business_columns(result: DataFrame, layout: Layout, keep_repeats: bool = True) -> DataFrame:
     """Drop the technical columns of a SELECT on views or segment tables, and name its fields `s<tag>__<field>`.
 
-    Columns that the layout does not know, such as computed ones, stay as they are. Of two for one field, the
-    later counts.
+    Columns that the layout does not know, such as computed ones, keep their names. A name that comes again, as from
+    both sides of a join, gets `_2`, `_3` and so on; without `keep_repeats` the later column replaces the earlier. The
+    two names that `*` gives to each field of FT are one column.
     """
     technical = {*SEGMENT_TABLE_KEYS, TAG_FIELD, *map(segment_column, layout.tags)}
     technical |= {view_column(tag, name) for tag in layout.tags for name in ("seg_no", "segment_name", TAG_FIELD)}
     new_names = {view_column(field.tag, field.name): field.column for field in layout.fields}
     new_names |= {field.name.lower(): field.column for field in layout.segment(OPENING_TAG).fields}
-    kept = {}
+    wanted, aliases = {}, _bare_aliases([name.lower() for name in result.columns])
     for place, column in enumerate(result.schema):
         name, field = column.name.lower(), layout.find(column.metadata.get(FIELD_METADATA, ""))
-        if name not in technical:
+        if name not in technical and place not in aliases:
             is_as_in_table = field is not None and field.name.lower() == name
-            kept[field.column if is_as_in_table else new_names.get(name, column.name)] = f"_{place}"
-    return result.toDF(*(f"_{place}" for place in range(len(result.columns)))).selectExpr(*named(kept))
+            wanted[f"_{place}"] = field.column if is_as_in_table else new_names.get(name, column.name)
+
+    kept, taken = {}, {name.lower() for name in wanted.values()}
+    for source, name in wanted.items():
+        if keep_repeats and name.lower() in kept:
+            name = next(f"{name}_{number}" for number in count(2) if f"{name.lower()}_{number}" not in {*taken, *kept})
+        kept[name.lower()] = f"{source} AS {quoted(name)}"
+    return result.toDF(*(f"_{place}" for place in range(len(result.columns)))).selectExpr(*kept.values())
+
+
+def _bare_aliases(names: Sequence[str]) -> set[int]:
+    """The places of the bare names that a view's `*` puts between its `seg_ft` and the full names of those fields."""
+    opening, places, later = segment_column(OPENING_TAG), set(), Counter()
+    for place in reversed(range(names.index(opening), len(names)) if opening in names else ()):
+        if later[full_name := view_column(OPENING_TAG, names[place])]:
+            later[full_name] -= 1
+            places.add(place)
+        later[names[place]] += 1
+    return places
 
 
 def query_views(spark: SparkSession, select: str, layout: Layout) -> DataFrame:

@@ -89,7 +89,9 @@ def test_combinations_are_numbered_by_the_chosen_segments_in_tag_order(table, la
     assert business_view(segments, layout, ["11", "ST01", "61", "71"]).count() == 12
 
 
-def test_a_record_with_many_combinations_is_spread_over_tasks(table, monkeypatch):
+@pytest.mark.parametrize("spread_records", [1, 100])
+def test_a_record_with_many_combinations_is_spread_over_tasks(table, monkeypatch, spread_records):
+    monkeypatch.setattr(views, "MAX_SPREAD_RECORDS", spread_records)
     monkeypatch.setattr(views, "COMBINATIONS_PER_BLOCK", 10)
     shapes = [(23, 31), (2, 5), (1, 11), (1, 1)]
     texts = [line(*[segment("11")] * names, *[segment("ST01")] * notes) for names, notes in shapes]

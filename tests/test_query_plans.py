@@ -8,7 +8,8 @@ from ordermill.plans.catalogue import all_queries
 
 ALL_PAIRS = r"CartesianProduct|BroadcastNestedLoopJoin"
 # Python runs in tasks only to list, read and write plain files, and for one pass over a line from right to left.
-PYTHON_WORKERS = r"InPandas|EvalPython(?! \[_offsets_that_read_on)|InArrow(?! (?:_entries|_read_splits|write)\()"
+FILE_TASKS = "_entries|_read_splits|write|_join_texts|_measure_files"
+PYTHON_WORKERS = rf"InPandas|EvalPython(?! \[_offsets_that_read_on)|InArrow(?! (?:{FILE_TASKS})\()"
 # A window's plan lists its functions, its partitioning and its order. Without partitioning the order comes second.
 WINDOW_OVER_ALL_ROWS = r"Window \[.* AS \S+\], \[[^\]]* (?:ASC|DESC) NULLS"
 
@@ -54,3 +55,10 @@ def test_encoding_shuffles_records_twice_and_stores_nothing(run_query):
 
 def test_reading_deliveries_needs_no_shuffle(run_query):
     assert "Exchange" not in run_query("parse_deliveries").plans
+
+
+@pytest.mark.parametrize(("query", "views"), [("build_business_views", 3), ("export_converted_records", 1)])
+def test_a_view_gathers_its_records_once_and_finds_the_huge_ones_without_their_text(query, views, run_query):
+    plans = first_plans(run_query(query).plans)
+    assert plans.count("partial_collect_list(struct(seg_no") == views
+    assert plans.count("ReadSchema: struct<run_id:bigint,ds_id:bigint,tag:string>") == views
