@@ -1,22 +1,29 @@
 """Loading source lines and test cases into the store."""
 
+import logging
 import math
 import time
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.config.layout import Layout
 from ordermill.functions.sql import listed, named
+from ordermill.jobs.maintenance import remove_rows
 from ordermill.operators.cases import classified_rows, imported_cases, rejected_rows
 from ordermill.operators.decoding import RECORD_KEY, distinct_lines, faults_of, segments_of, split_lines, with_faults
 from ordermill.operators.ordering import running_sums
+from ordermill.operators.records import record_texts
 from ordermill.operators.skew import lookup_join
 from ordermill.session import concurrently
+from ordermill.sources.arrivals import InboxWatcher, Readiness
 from ordermill.sources.inbox import FILE_NAME, Inbox, open_inbox
+from ordermill.sources.run_shards import last_shards
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.store import (
     HIGHEST_RUN_ID,
@@ -33,16 +40,48 @@ from ordermill.sources.warehouse import Transaction
 RUNS_PER_COMMIT = 100_000
 LOADS_PER_COMPACTION = 50
 
+_log = logging.getLogger(__name__)
 
-def load_folder(spark: SparkSession, folder: str, layout: Layout, store_location: str, strict: bool = False) -> int:
-    """Load the files in a folder into the store at a location. Returns the number of new runs."""
-    return load_inbox(Store(spark, store_location), open_inbox(spark, folder), layout, strict)
 
+def load_folder(
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    store_location: str,
+    strict: bool = False,
+    readiness: Readiness | None = None,
+) -> int:
+    """Load the files in a folder into the store at a location. Returns the number of new runs.
 
-def watch_folder(store: Store, folder: str, layout: Layout, pause_seconds: float) -> Iterator[int]:
-    """Load the new files in a folder again and again, and yield the number of new runs each time."""
+    With a `readiness`, only the files that prove complete are loaded, which takes its quiet time.
+    """
+    store = Store(spark, store_location)
+    if readiness is None:
+        return load_inbox(store, open_inbox(spark, folder), layout, strict)
+    watcher = InboxWatcher(spark, folder, readiness)
+    if not readiness.marker_suffix:
+        watcher.look()
+        time.sleep(readiness.quiet_seconds)
+    return load_inbox(store, watcher.look(), layout, strict)
+
+
+def watch_folder(
+    store: Store, folder: str, layout: Layout, pause_seconds: float, readiness: Readiness = Readiness()
+) -> Iterator[int]:
+    """Look at a folder again and again, load the files that have finished arriving, and yield their number each time.
+
+    A file that changes while it is being read fails its wave, which the next look takes up again without it.
+    """
+    watcher = InboxWatcher(store.spark, folder, readiness)
     while True:
-        count = load_inbox(store, open_inbox(store.spark, folder), layout)
+        inbox, last_id = watcher.look(), store.mark(HIGHEST_RUN_ID)
+        try:
+            count = load_inbox(store, inbox, layout)
+        except (PySparkException, Py4JJavaError):
+            if not watcher.has_changed(inbox):
+                raise
+            _log.warning("a file in %s changed while it was being loaded, and waits for a later look", folder)
+            count = store.read(RUNS).where(f"run_id > {last_id}").count()
         compact_when_due(store)
         yield count
         time.sleep(pause_seconds)
@@ -63,9 +102,15 @@ def load_inbox(
     Runs are loaded in waves of `runs_per_commit`. A wave's register rows, segments and rejected lines appear in one
     commit. An arrival that is registered already is passed over, so a restart doubles nothing; the same file dropped
     again is a new arrival and a new run. With `strict`, a line with an unknown tag fails its wave and ends the load.
+
+    A loose file that was loaded when only its beginning had arrived gives no new run; see `complete_runs`.
     """
+    waiting = checkpointed(inbox.unregistered(store.read(RUNS)))
+    if waiting.isEmpty():
+        return 0
+    if inbox.loose:
+        waiting = waiting.join(complete_runs(store, inbox, waiting, layout, strict), "file_id", "left_anti")
     last_id = _highest_run_id(store)
-    waiting = inbox.files.join(store.read(RUNS), list(inbox.arrival_key), "left_anti")
     new_runs = checkpointed(
         running_sums(waiting, [], ["arrived_at", "file_id"], inbox.files, place="1").selectExpr(
             f"{last_id} + place AS run_id", "* EXCEPT (place)"
@@ -78,13 +123,40 @@ def load_inbox(
             if change.commit.marks.get(HIGHEST_RUN_ID, 0) > below:
                 raise FileExistsError("another job has loaded runs in the meantime")
             change.raise_mark(HIGHEST_RUN_ID, min(below + runs_per_commit, highest_id))
-            register = wave.selectExpr("*", f"{FILE_NAME} AS file_name", "now() AS loaded_at")
-            lines = inbox.lines(wave.drop("file_path", "arrived_at"))
-            steps = partial(_append_lines, change, lines, layout, strict), partial(change.append, RUNS, register)
-            concurrently(store.spark, *steps)
+            _append_files(change, inbox, wave, layout, strict)
     return highest_id - last_id
 
 
+def complete_runs(store: Store, inbox: Inbox, waiting: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
+    """Load again, under their old ids, the runs whose files have grown. Returns those `waiting` files, with `run_id`.
+
+    A transfer can stall for longer than any quiet time. A file continues the last run from its path if it is larger
+    than that was, and each line that the store holds of the run begins the file's line of the same number. Its first
+    records would otherwise be stored, and delivered, twice. The runs are replaced in one commit.
+    """
+    last_runs = store.read(RUNS).groupBy("file_path").agg(F.expr("max(struct(run_id, file_size)) AS run"))
+    larger = waiting.join(last_runs, "file_path").where("size > run.file_size")
+    larger = checkpointed(larger.select("run.run_id", *waiting.columns))
+    if larger.isEmpty():
+        return larger
+
+    run_ids, shards = larger.select("run_id"), SEGMENTS.shards_of(larger)
+    segments, rejects = (
+        lookup_join(store.read(table, shards), run_ids, ["run_id"], ["ds_id"], "left_semi")
+        for table in (SEGMENTS, REJECTS)
+    )
+    held = record_texts(segments).union(rejects.select(*RECORD_KEY, "line"))
+    compared = held.join(inbox.lines(larger.drop("file_path", "arrived_at")), list(RECORD_KEY), "left")
+    rewritten = compared.where("line IS NULL OR NOT startswith(line, text)").select("run_id").distinct()
+    continued = checkpointed(larger.join(rewritten, "run_id", "left_anti"))
+    if count := continued.count():
+        with store.transaction() as change:
+            remove_rows(store, change, RUN_TABLES, continued.select("run_id"))
+            _append_files(change, inbox, continued, layout, strict)
+        _log.warning("%d runs were loaded before their files had fully arrived, and are complete now", count)
+    return continued
+
+
 def load_registered_runs(
     store: Store, lines: DataFrame, layout: Layout, runs_per_commit: int = RUNS_PER_COMMIT
 ) -> None:
@@ -126,6 +198,14 @@ def run_summaries(store: Store) -> DataFrame:
     return store.read(RUNS).join(held, "run_id", "full").fillna(0, list(counts))
 
 
+def _append_files(change: Transaction, inbox: Inbox, files: DataFrame, layout: Layout, strict: bool) -> None:
+    """Register and store some files of an inbox, each under its `run_id`."""
+    register = files.selectExpr("*", f"{FILE_NAME} AS file_name", "size AS file_size", "now() AS loaded_at")
+    lines = inbox.lines(files.drop("file_path", "arrived_at"))
+    steps = partial(_append_lines, change, lines, layout, strict), partial(change.append, RUNS, register)
+    concurrently(files.sparkSession, *steps)
+
+
 def _append_lines(change: Transaction, lines: DataFrame, layout: Layout, strict: bool = False) -> None:
     """Split each line once, and store its segments and, if it is faulty, the line that they and its rest make up."""
     split = with_faults(split_lines(lines, layout), layout, strict)
@@ -142,7 +222,7 @@ def _highest_run_id(store: Store) -> int:
     """The highest id ever registered or, should the register have lost it, still held by a segment."""
     highest = store.mark(HIGHEST_RUN_ID)
     if shards := store.shards(SEGMENTS):
-        highest = max(highest, store.read(SEGMENTS, [max(shards)]).selectExpr("max(run_id)").first()[0])
+        highest = max(highest, store.read(SEGMENTS, last_shards(shards)).selectExpr("max(run_id)").first()[0])
     return highest
 
 

@@ -4,13 +4,14 @@ A delete rewrites the partitions that hold the rows, and removes the old ones if
 returns the old folders that it had to leave. Until those are removed, the deleted rows can still be read from disk.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.sql import one_of
 from ordermill.operators.skew import lookup_join
 from ordermill.session import concurrently
 from ordermill.sources.scratch import checkpointed
@@ -55,6 +56,37 @@ def repeated_entries(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.join(firsts, "entry_id", "left_anti")
 
 
+def remove_rows(store: Store, change: Transaction, tables: Sequence[Table], doomed: DataFrame) -> None:
+    """As part of a transaction, rewrite the partitions that hold a row with a `doomed` id, without those rows."""
+
+    def remove_from(table: Table) -> None:
+        def matched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return lookup_join(rows, doomed, doomed.columns, table.columns, how)
+
+        if store.shards(table):
+            held = take_partitions(store, change, table, table.shards_of(doomed), matched)
+            if held is not None:
+                change.append(table, matched(held, "left_anti"))
+
+    concurrently(store.spark, *(partial(remove_from, table) for table in tables))
+
+
+def take_partitions(
+    store: Store, change: Transaction, table: Table, shards: set[int], pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Of the given shards, take the partitions in which `pick` finds a row out of the table.
+
+    Returns all their rows, for the caller to append what is to stay, or None if there is no such partition. What other
+    loads have added to the same shards is not touched.
+    """
+    rows = store.partitions(table, shards)
+    touched = pick(rows).groupBy("batch").agg(F.collect_set("shard")).collect()
+    for batch, own in touched:
+        change.clear(table, set(own), batch)
+    is_taken = one_of("concat(batch, '/', shard)", (f"{batch}/{shard}" for batch, own in touched for shard in own))
+    return rows.where(is_taken).selectExpr(*table.columns) if touched else None
+
+
 def _delete(store: Store, tables: Sequence[Table], key: str, ids: Ids) -> list[str]:
     """Ids that do not exist are no error, so a delete can be repeated until it has gone through."""
     with store.transaction() as change:
@@ -68,15 +100,5 @@ def _delete(store: Store, tables: Sequence[Table], key: str, ids: Ids) -> list[s
                 doomed = checkpointed(ids.select(key).distinct())
             else:
                 doomed = local_table(store.spark, zip([ids] if isinstance(ids, int) else ids), f"{key} bigint")
-            concurrently(store.spark, *(partial(_delete_rows, store, change, table, doomed) for table in tables))
+            remove_rows(store, change, tables, doomed)
     return store.obsolete_folders(tables)
-
-
-def _delete_rows(store: Store, change: Transaction, table: Table, doomed: DataFrame) -> None:
-    """Rewrite only the shards that hold a doomed row."""
-
-    def matched(shards: set[int], how: str) -> DataFrame:
-        return lookup_join(store.read(table, shards), doomed, doomed.columns, table.columns, how)
-
-    if store.shards(table) and (touched := table.shards_of(matched(table.shards_of(doomed), "left_semi"))):
-        change.replace(table, matched(touched, "left_anti"), touched)

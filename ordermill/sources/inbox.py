@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.functions.encoding import from_windows_1252
 from ordermill.functions.sql import literal
@@ -26,14 +27,21 @@ _DECODED = ("* EXCEPT (line_no, bytes)", "line_no AS ds_id", f"{from_windows_125
 
 
 class Inbox(ABC):
-    """A set of waiting files. `files` has a row for each, with a unique `file_id`, `file_path` and `arrived_at`.
+    """A set of waiting files. `files` has a row for each: a unique `file_id`, `file_path`, `arrived_at` and `size`.
 
-    `arrival_key` names the columns by which an arrival is recognised when the inbox is read again.
+    An arrival is recognised by the first three when the inbox is read again. Files that are `loose` in a folder keep no
+    id from one look to the next, and may grow in between.
     """
 
-    def __init__(self, files: DataFrame, arrival_key: tuple[str, ...] = FILE_COLUMNS):
+    def __init__(self, files: DataFrame, loose: bool = False):
         self.files = files
-        self.arrival_key = arrival_key
+        self.loose = loose
+
+    def unregistered(self, runs: DataFrame) -> DataFrame:
+        """The rows of `files` whose arrival is not in a register of runs."""
+        key = ("file_path", "arrived_at") if self.loose else FILE_COLUMNS
+        same = [*(f"file.{name} = run.{name}" for name in key), "coalesce(file.size = run.file_size, true)"]
+        return self.files.alias("file").join(runs.alias("run"), F.expr(" AND ".join(same)), "left_anti")
 
     @abstractmethod
     def lines(self, wanted: DataFrame) -> DataFrame:
@@ -51,7 +59,7 @@ class InlineFiles(Inbox):
     """Files that travel as rows, with their content in `file_bytes`."""
 
     def __init__(self, files: DataFrame):
-        super().__init__(files.select(*FILE_COLUMNS))
+        super().__init__(files.selectExpr(*FILE_COLUMNS, "bigint(length(file_bytes)) AS size"))
         self._contents = files
 
     def lines(self, wanted: DataFrame) -> DataFrame:
@@ -73,9 +81,7 @@ def open_inbox(spark: SparkSession, folder: str, transfer_log: DataFrame | None
     """
     listing = list_files(spark, folder)
     if transfer_log is None:
-        found = listing.selectExpr("location AS file_path", "modified_at AS arrived_at", "location", "size")
-        numbered = running_sums(found, [], ["arrived_at", "file_path"], keys=found, file_id="1")
-        return FolderFiles(checkpointed(numbered), ("file_path", "arrived_at"))
+        return listed_inbox(listing)
     logged = listing.selectExpr("*", "substring_index(location, '/', -1) AS stored_as").join(
         transfer_log, "stored_as", "left"
     )
@@ -83,6 +89,13 @@ def open_inbox(spark: SparkSession, folder: str, transfer_log: DataFrame | None
     return FolderFiles(checkpointed(logged.selectExpr(file_id, "file_path", "arrived_at", "location", "size")))
 
 
+def listed_inbox(listing: DataFrame) -> Inbox:
+    """The files of a `list_files` listing, numbered in the order in which they were last modified."""
+    found = listing.selectExpr("location AS file_path", "modified_at AS arrived_at", "location", "size")
+    numbered = running_sums(found, [], ["arrived_at", "file_path"], keys=found, file_id="1")
+    return FolderFiles(checkpointed(numbered), loose=True)
+
+
 def unpack_files(files: DataFrame, folder: str) -> DataFrame:
     """Write files that are held as rows into a new folder, byte for byte, and return the log of that transfer.
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.sql import listed, one_of
 from ordermill.operators.cases import CASE_CELLS
 from ordermill.session import concurrently
+from ordermill.sources.run_shards import RunTable, shards_of_runs
 from ordermill.sources.tables import SCHEMAS
 from ordermill.sources.text_files import read_text_folder
 from ordermill.sources.warehouse import Table, Warehouse
 
-# Most files are small, so neighbouring ids share a partition. Rows are sorted by id within it, which lets Parquet
-# skip the neighbours when one id is read.
+# Neighbouring ids share a partition. Rows are sorted by id within it, which lets Parquet skip the neighbours when one
+# id is read.
 IDS_PER_SHARD = 1_000
 ENTRIES_PER_SHARD = 5_000_000
 
@@ -25,13 +26,15 @@ _BY_RUN = f"floor(run_id / {IDS_PER_SHARD}BD)"
 _BY_EXPORT = f"floor(export_id / {IDS_PER_SHARD}BD)"
 _CASE_SCHEMA = listed(["workbook string, sheet string, row_no bigint", *(f"{cell} string" for cell in CASE_CELLS)])
 
-SEGMENTS = Table("segments", SCHEMAS["segments"], _BY_RUN, split_by=("tag",), sort_by=("run_id", "ds_id"))
-RUNS = Table("runs", f"{SCHEMAS['runs']}, file_id bigint, file_path string, arrived_at timestamp", _BY_RUN)
-REJECTS = Table(
+SEGMENTS = RunTable("segments", SCHEMAS["segments"], split_by=("tag",), sort_by=("run_id", "ds_id"))
+RUNS = Table(
+    "runs", f"{SCHEMAS['runs']}, file_id bigint, file_path string, arrived_at timestamp, file_size bigint", _BY_RUN
+)
+REJECTS = RunTable(
     "rejects",
     "run_id bigint, ds_id bigint, line string, reason string, tag string, start_offset int",
-    _BY_RUN,
     sort_by=("run_id",),
+    text="line",
 )
 CROSSWALK = Table("crosswalk", SCHEMAS["crosswalk"], f"entry_id div {ENTRIES_PER_SHARD}", sort_by=("entry_id",))
 EXPORTS = Table(
@@ -63,7 +66,7 @@ class Store(Warehouse):
         """All segments, or those of some runs. A filter on `tag` prunes partitions as well."""
         if run_ids is None:
             return self.read(SEGMENTS)
-        return self.read(SEGMENTS, {run_id // IDS_PER_SHARD for run_id in run_ids}).where(one_of("run_id", run_ids))
+        return self.read(SEGMENTS, shards_of_runs(run_ids)).where(one_of("run_id", run_ids))
 
     def case_report(self, export_id: int) -> DataFrame:
         """The test cases that the orders of one export stand for."""

@@ -8,10 +8,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.filesystem import Folder
@@ -21,11 +22,13 @@ from ordermill.sources.tables import local_table
 DRAFT_SUFFIX = ".open"
 SPLIT_BYTES = 32 << 20
 FILES_PER_TASK = 128
+ENTRIES_PER_BATCH = 10_000
 SEARCH_BYTES = 1 << 16
 
 _SPLIT_COLUMNS = ["location", "size", "start", "stop", "lines_before"]
 _LINE_END = re.compile(rb"\r\n?|\n")
-_HADOOP_CHECKSUM = re.compile(r"\..+\.crc")
+# How Hadoop names the checksums of a file, and how they begin.
+_CHECKSUM_NAME, _CHECKSUM_MARK = re.compile(r"\.(.+)\.crc", re.DOTALL), b"crc\0"
 
 
 def resolve(location: str) -> tuple[FileSystem, str]:
@@ -89,13 +92,29 @@ def read_lines(files: DataFrame) -> DataFrame:
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder in (folder for batch in batches for folder in batch["location"].to_pylist()):
         filesystem, path = resolve(folder)
-        entries = [
-            (f"{folder}/{entry.base_name}", entry.is_file, entry.size or 0, (entry.mtime_ns or 0) // 1_000_000)
-            for entry in filesystem.get_file_info(FileSelector(path))
-            if not _HADOOP_CHECKSUM.fullmatch(entry.base_name)
-        ]
-        if entries:
-            yield pa.record_batch(list(zip(*entries)), ["location", "is_file", "size", "modified_ms"])
+        listing = {entry.base_name: entry for entry in filesystem.get_file_info(FileSelector(path))}
+        entries = (
+            (f"{folder}/{name}", entry.is_file, entry.size or 0, (entry.mtime_ns or 0) // 1_000_000)
+            for name, entry in listing.items()
+            if not _is_checksum(filesystem, entry, listing)
+        )
+        for some in batched(entries, ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), ["location", "is_file", "size", "modified_ms"])
+
+
+def _is_checksum(filesystem: FileSystem, entry: FileInfo, listing: dict[str, FileInfo]) -> bool:
+    """Whether an entry is a file `.name.crc` that lies beside a file `name`, or has outlived it and holds checksums."""
+    name = _CHECKSUM_NAME.fullmatch(entry.base_name)
+    if not (name and entry.is_file):
+        return False
+    if name[1] in listing and listing[name[1]].is_file:
+        return True
+    try:
+        with filesystem.open_input_file(entry.path) as file:
+            return file.read(len(_CHECKSUM_MARK)) == _CHECKSUM_MARK
+    except FileNotFoundError:
+        # It has just followed its file out of the folder.
+        return True
 
 
 def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,6 +58,10 @@ class Table:
         """The partitions that these rows belong in. They need only the columns that `shard` reads."""
         return {row[0] for row in rows.selectExpr(f"bigint({self.shard})").distinct().collect()}
 
+    def with_shards(self, rows: DataFrame) -> DataFrame:
+        """Add the `shard` that each row is written to."""
+        return rows.selectExpr("*", f"bigint({self.shard}) AS shard")
+
 
 @dataclass
 class Commit:
@@ -85,6 +89,10 @@ class Warehouse:
 
     def read(self, table: Table, shards: Collection[int] | None = None) -> DataFrame:
         """The committed rows of a table, or of some of its shards."""
+        return self.partitions(table, shards).selectExpr(*table.columns)
+
+    def partitions(self, table: Table, shards: Collection[int] | None = None) -> DataFrame:
+        """Like `read`, with the `batch` and `shard` that hold each row."""
         live = self._latest().live.get(table.name, {})
         root = f"{self.location}/{table.name}"
         folders = [
@@ -93,10 +101,10 @@ class Warehouse:
             for shard in live[batch]
             if shards is None or shard in shards
         ]
+        schema = f"{table.schema}, batch string, shard bigint"
         if not folders:
-            return local_table(self.spark, [], table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, batch string, shard bigint").option("basePath", root)
-        return reader.parquet(*folders).selectExpr(*table.columns)
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
     def shards(self, table: Table) -> set[int]:
         return {shard for shards in self._latest().live.get(table.name, {}).values() for shard in shards}
@@ -133,7 +141,7 @@ class Warehouse:
     def write_batch(self, table: Table, batch: str, rows: DataFrame) -> list[int]:
         """Write rows that are not visible yet, and return the shards they went to."""
         folder, partitioning = f"{table.name}/batch={batch}", ["shard", *table.split_by]
-        rows = rows.selectExpr(*table.typed_columns, f"bigint({table.shard}) AS shard")
+        rows = table.with_shards(rows.selectExpr(*table.typed_columns))
         # Adaptive rebalancing merges small partitions into few files and splits a hot one over many tasks. Without
         # adaptive execution the hint would send a whole partition to one task.
         if table.shard != UNSHARDED and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
@@ -183,10 +191,10 @@ class Transaction:
         self.clear(table, shards)
         self.append(table, rows)
 
-    def clear(self, table: Table, shards: Collection[int] | None = None) -> None:
-        """Remove the rows of the given shards, or all rows."""
+    def clear(self, table: Table, shards: Collection[int] | None = None, only_batch: str | None = None) -> None:
+        """Remove the rows of the given shards, or all rows, from one batch or from all."""
         live = self.commit.live.get(table.name, {})
-        for batch, held in list(live.items()):
+        for batch, held in [(only_batch, live[only_batch])] if only_batch else list(live.items()):
             live[batch] = [] if shards is None else [shard for shard in held if shard not in shards]
             if not live[batch]:
                 del live[batch]

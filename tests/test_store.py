@@ -11,7 +11,7 @@ from ordermill.jobs import loading, maintenance, saved_views
 from ordermill.jobs.current_pensions import ORDER_FIELDS, PENSIONS, UNDATED, CurrentPensions
 from ordermill.jobs.segment_tables import SegmentTables
 from ordermill.operators.records import stored_fields
-from ordermill.operators.views import query_views, register_segment_tables
+from ordermill.operators.views import business_columns, query_views, register_segment_tables, register_views
 from ordermill.sources import filesystem
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.inbox import open_inbox
@@ -100,9 +100,9 @@ def test_watching_loads_empty_and_oddly_named_files_once_and_compacts(spark, lay
     monkeypatch.setattr(loading, "LOADS_PER_COMPACTION", 2)
     store = Store(spark, str(location))
     looks = loading.watch_folder(store, str(inbox), layout, pause_seconds=0)
-    assert next(looks) == 2
+    assert (next(looks), next(looks)) == (0, 2)
     (inbox / "_orders.dat").write_bytes(b"\xef\xbb\xbf")
-    assert (next(looks), next(looks)) == (1, 0)
+    assert (next(looks), next(looks), next(looks)) == (0, 1, 0)
     assert tuples(store.read(RUNS).select("run_id", "file_name")) == [(1, "b.dat"), (2, "a.dat"), (3, "_orders.dat")]
     assert tuples(store.segments([3])) == [(3, 1, 1, "FT", "ï»¿")] and store.batch_count(SEGMENTS) == 1
 
@@ -217,6 +217,28 @@ def test_fields_of_segment_tables_are_named_after_their_own_tag(spark, table, la
     assert values == {"sft__prnr": "8", "s91__prnr": "7", "s11__zuname": "Test", "called": "Erika"}
 
 
+def test_a_field_that_is_selected_twice_gives_two_columns(spark, table, layout):
+    def selected(select: str, **options) -> dict[str, str]:
+        row = business_columns(spark.sql(select), layout, **options).first()
+        return {name: str(value).strip() for name, value in row.asDict().items()}
+
+    segments = table("segments", stored([line(person("First"), person("Second")), line(voat="71")]))
+    register_segment_tables(segments, layout, ["11"])
+    register_views(segments, layout, {"v": []})
+    both = "SELECT a.zuname, b.zuname{} FROM sa_11 a JOIN sa_11 b USING (run_id, ds_id) WHERE a.seg_no < b.seg_no"
+    assert selected(both.format("")) == {"s11__zuname": "First", "s11__zuname_2": "Second"}
+    assert selected(both.format(""), keep_repeats=False) == {"s11__zuname": "Second"}
+    names = query_views(spark, both.format(", 1 s11__zuname_2, 2 n, 3 N"), layout).columns
+    assert names == ["s11__zuname", "s11__zuname_3", "s11__zuname_2", "n", "N_2"]
+
+    opening = [field.column for field in layout.segment("FT").fields]
+    assert query_views(spark, "SELECT * FROM v", layout).columns == opening
+    assert query_views(spark, "SELECT *, '99' AS voat FROM v", layout).columns == [*opening, "sft__voat_2"]
+    assert query_views(spark, "SELECT voat, sa_ft_voat FROM v", layout).columns == ["sft__voat", "sft__voat_2"]
+    joined = selected("SELECT * FROM v a JOIN v b ON a.ds_id + 1 = b.ds_id")
+    assert len(joined) == 2 * len(opening) and (joined["sft__voat"], joined["sft__voat_2"]) == ("21", "71")
+
+
 def test_saved_views_are_found_by_a_later_session_and_see_runs_loaded_since(spark, table, layout, filled, location):
     rows = [(1, "v_a", ["61", "FT", "61"]), (2, "V_A", []), (3, "v_b", ["b7"]), (4, "V_B", [])]
     refused = [(2, "V_A", "the name is taken"), (3, "v_b", "the layout has no segment b7")]
