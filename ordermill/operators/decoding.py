@@ -4,7 +4,7 @@ Where a segment starts depends on all tags before it. The layout becomes one reg
 must follow each other without a gap, so a line is split in a single pass inside the JVM and without a shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -72,10 +72,11 @@ def decode_segments(lines: DataFrame, layout: Layout) -> DataFrame:
     return segments_of(split_lines(lines, layout), layout)
 
 
-def segments_of(split: DataFrame, layout: Layout) -> DataFrame:
-    """`decode_segments` for lines that are split already."""
-    pieces = split.selectExpr(*RECORD_KEY, "posexplode(raws) AS (place, raw)")
-    return pieces.selectExpr(*RECORD_KEY, "place + 1 AS seg_no", f"{_tag_at('place', 'raw', layout)} AS tag", "raw")
+def segments_of(split: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """`decode_segments` for lines that are split already, with the `keep` columns."""
+    pieces = split.selectExpr(*RECORD_KEY, *keep, "posexplode(raws) AS (place, raw)")
+    tag = _tag_at("place", "raw", layout)
+    return pieces.selectExpr(*RECORD_KEY, "place + 1 AS seg_no", f"{tag} AS tag", "raw", *keep)
 
 
 def located_segments(lines: DataFrame, layout: Layout) -> DataFrame:
