@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.config.options import REGULAR_PAYMENTS, DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.config.rows import ConfigError
 from ordermill.functions.sql import one_of
-from ordermill.jobs import bulk_export, export, loading, maintenance, saved_views
+from ordermill.jobs import assembly, bulk_export, export, loading, maintenance, replay, saved_views
 from ordermill.operators import views
 from ordermill.plans.catalogue import all_queries
 from ordermill.session import build_session
+from ordermill.sources.arrivals import Readiness
 from ordermill.sources.inbox import open_inbox
 from ordermill.sources.store import LAYOUT, TABLES, Store
 from ordermill.sources.tables import SCHEMAS, Tables
@@ -22,6 +23,8 @@ from ordermill.sources.text_files import CSV_OPTIONS
 
 # The exit code of a delete whose rows are out of the store but still on the disk.
 ROWS_REMAIN = 3
+# The exit code if some files could not be joined, or are not as their manifest lists them.
+FAULTY_FILES = 4
 
 _DEFAULTS = DeliveryOptions()
 _STEPS = {step.name.lower().replace("_", "-"): step for step in Step}
@@ -33,23 +36,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ConfigError, export.EmptySelectionError, FileExistsError) as refusal:
+    except (ConfigError, export.EmptySelectionError, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files in a folder, one new run per file."""
-    count = loading.load_folder(spark, args.inbox, Tables(spark, args.config).layout, args.store, args.strict)
-    print(f"{count} new runs")
+    layout, readiness = Tables(spark, args.config).layout, _readiness(args)
+    wanted = None if readiness == Readiness() else readiness
+    print(f"{loading.load_folder(spark, args.inbox, layout, args.store, args.strict, wanted)} new runs")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep loading the files that arrive in a folder."""
+    """Keep loading the files that arrive in a folder, each once it is complete."""
     store, layout = Store(spark, args.store), Tables(spark, args.config).layout
-    for count in filter(None, loading.watch_folder(store, args.inbox, layout, args.pause)):
+    for count in filter(None, loading.watch_folder(store, args.inbox, layout, args.pause, _readiness(args))):
         print(f"{count} new runs", flush=True)
 
 
+def _readiness(args: argparse.Namespace) -> Readiness:
+    return Readiness(args.quiet, args.marker, tuple(args.ignore))
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Complete the stored records from their quarantined lines, after the layout has gained tags."""
+    added, recovered, faulty = replay.replay_rejects(spark, args.store, Tables(spark, args.config).layout)
+    print(f"{added} segments added, {recovered} lines recovered, {faulty} stopped at a later fault")
+
+
 def _save_views(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the views of a Parquet table of definitions with the store, and list those that are refused."""
     definitions = spark.read.schema(SCHEMAS["view_definitions"]).parquet(args.definitions)
@@ -86,11 +100,33 @@ def _convert_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert each file in a folder straight into a delivery, keeping keys and addresses."""
     rules = Tables(spark, args.config).rules("carriers", "codes")
     bulk_export.convert_files(open_inbox(spark, args.inbox), rules, _options(args), args.output)
+    _assemble(spark, args)
 
 
 def _export_sources(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write stored runs back as source files."""
     bulk_export.export_source_files(Store(spark, args.store).segments(args.runs), args.output)
+    _assemble(spark, args)
+
+
+def _assemble(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the parts of an export into one file per run or delivery, with a manifest of sizes and checksums."""
+    if args.join_into:
+        _report_faults(assembly.assemble_files(spark, args.output, args.join_into))
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check joined files against their manifest."""
+    changed = assembly.verify_files(spark, args.folder).where("NOT is_intact")
+    _report_faults(changed.selectExpr("file", "if(sha256 IS NULL, 'missing', 'changed')"))
+
+
+def _report_faults(faults: DataFrame) -> None:
+    count = 0
+    for count, (file, fault) in enumerate(faults.toLocalIterator(), start=1):
+        print(f"{file}: {fault}")
+    if count:
+        sys.exit(FAULTY_FILES)
 
 
 def _select(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -206,10 +242,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    load = command("load", _load, inbox, store, config)
+    arrival, joining = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    arrival.add_argument("--quiet", type=float, default=0, metavar="SECONDS", help="how long a file must stay unchanged")
+    arrival.add_argument("--marker", metavar="SUFFIX", help="load a file once one of its name plus this suffix is there")
+    arrival.add_argument("--ignore", nargs="+", default=[], metavar="SUFFIX", help="endings of unfinished files")
+    joining.add_argument("--join-into", metavar="FOLDER", help="also join the parts into one file each, in this folder")
+    load = command("load", _load, inbox, store, config, arrival)
     load.add_argument("--strict", action="store_true", help="fail on an unknown tag")
-    watch = command("watch", _watch, inbox, store, config)
+    watch = command("watch", _watch, inbox, store, config, arrival)
     watch.add_argument("--pause", type=float, default=60, metavar="SECONDS", help="time between looks at the folder")
+    command("replay", _replay, store, config)
     command("save-views", _save_views, store, config).add_argument("definitions")
     command("import-cases", _import_cases, store).add_argument("sheets")
     target = argparse.ArgumentParser(add_help=False)
@@ -222,8 +264,13 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--limit", type=int, help="deliver only the first orders")
     convert.add_argument("--tags", nargs="+", help="convert only FT and these segments")
     convert.add_argument("--last-segment-only", action="store_true", help="do not let repeated segments multiply")
-    command("convert-files", _convert_files, inbox, config, delivery).add_argument("output", help="a new folder")
-    command("export-sources", _export_sources, store, runs).add_argument("output", help="a new folder")
+    convert_files = command("convert-files", _convert_files, inbox, config, delivery, joining)
+    convert_files.add_argument("output", help="a new folder")
+    command("export-sources", _export_sources, store, runs, joining).add_argument("output", help="a new folder")
+    assemble = command("assemble", _assemble)
+    assemble.add_argument("output", metavar="export", help="the folder that an export wrote")
+    assemble.add_argument("join_into", metavar="folder", help="where the files go")
+    command("verify", _verify).add_argument("folder", help="a folder of joined files")
     select = command("select", _select, store, config, runs, result)
     select.add_argument("sql")
     select.add_argument("--view", nargs="+", action="append", default=[], metavar=("NAME", "TAG"))

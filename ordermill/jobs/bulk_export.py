@@ -13,7 +13,7 @@ from ordermill.operators.conversion import (
     number_orders,
     order_lines,
     stored_orders,
-    with_panr_and_amount,
+    with_delivery_facts,
 )
 from ordermill.operators.decoding import RECORD_KEY, rejected_lines, split_lines
 from ordermill.operators.envelope import SENDER, enclosed
@@ -22,12 +22,13 @@ from ordermill.operators.records import CHAIN, record_keys, record_texts
 from ordermill.session import concurrently
 from ordermill.sources.inbox import FILE_COLUMNS, Inbox
 from ordermill.sources.scratch import checkpointed
-from ordermill.sources.text_files import write_text_files
+from ordermill.sources.text_files import LINES_PER_PART, write_text_files
 
 # A generated pension number holds three digits of the sequence number, so this many orders cannot repeat one.
 ORDERS_PER_DELIVERY = 1_000
 CARRIER_DELIVERY = ("carrier_no", "delivery_no")
 
+DELIVERIES = "deliveries"
 DIRECT_STEPS = Step.ENFORCE_CODES | Step.MASK_IBANS | Step.RECOMPUTE_START
 
 
@@ -39,14 +40,15 @@ def convert_files(inbox: Inbox, rules: ConversionRules, options: DeliveryOptions
     options = replace(options, steps=options.steps & DIRECT_STEPS)
     lines = checkpointed(inbox.lines(inbox.files.drop("file_path", "arrived_at")))
     chains = split_lines(lines, rules.layout).selectExpr("file_id", "file_id AS run_id", "ds_id", *CHAIN)
-    numbered = number_orders(with_panr_and_amount(chains, rules.layout), ["file_id"], ["ds_id"])
+    measured = with_delivery_facts(chains, rules, options).select(*chains.columns, "panr", "amount")
+    numbered = number_orders(measured, ["file_id"], ["ds_id"])
     orders = order_lines(convert_orders(numbered, rules, options, keep=["file_id"]), rules, ["file_id", "seq"])
     senders = with_carrier(delivery_summaries(numbered, ["file_id"]), rules.carriers, SENDER, "dominant_panr")
     deliveries = enclosed(orders, senders, ["file_id"], options)
     (longest,) = lines.selectExpr("coalesce(max(ds_id), 0)").first()
     concurrently(
         lines.sparkSession,
-        lambda: write_text_files(deliveries, f"{folder}/deliveries", ["file_id"], longest + 1),
+        lambda: write_text_files(deliveries, f"{folder}/{DELIVERIES}", ["file_id"], longest + 1),
         lambda: rejected_lines(lines, rules.layout).write.parquet(f"{folder}/rejects"),
         lambda: inbox.files.select(*FILE_COLUMNS).write.parquet(f"{folder}/files"),
     )
@@ -80,11 +82,23 @@ def split_by_carrier(
     write_text_files(deliveries, folder, CARRIER_DELIVERY, orders_per_delivery + 1)
 
 
-def export_source_files(segments: DataFrame, folder: str) -> None:
-    """Write each stored run back in the source format, under `run_id=<id>`."""
-    line = f"regexp_replace(text, {literal(r'[\r\n]')}, ' ')"
-    keys = record_keys(segments)
-    numbered = running_sums(record_texts(segments), ["run_id"], ["ds_id"], keys, place="1")
-    (longest,) = keys.groupBy("run_id").count().selectExpr("coalesce(max(count), 0)").first()
-    lines = numbered.selectExpr("run_id", "place - 1 AS line_no", f"{line} AS line")
-    write_text_files(lines, folder, ["run_id"], longest)
+def export_source_files(segments: DataFrame, folder: str, least_parts: int = 1) -> None:
+    """Write each stored run back in the source format, under `run_id=<id>`.
+
+    Parts are so small that the longest run has `least_parts` of them, if it has as many lines.
+    """
+    _export_texts(record_texts(segments), record_keys(segments), folder, least_parts)
+
+
+def export_outbox(lines: DataFrame, folder: str, least_parts: int = 1) -> None:
+    """Write deliveries that wait as `export_id`, `line_no` and `line`, with every line as it is, under `export_id=<id>`."""
+    _export_texts(lines.withColumnRenamed("line", "text"), lines.select("export_id", "line_no"), folder, least_parts)
+
+
+def _export_texts(texts: DataFrame, keys: DataFrame, folder: str, least_parts: int) -> None:
+    """Write each `text` as a line. The two columns of `keys` name its file and order the lines, maybe with gaps."""
+    file, order = keys.columns
+    numbered = running_sums(texts, [file], [order], keys, place="1")
+    (longest,) = keys.groupBy(file).count().selectExpr("coalesce(max(count), 0)").first()
+    lines = numbered.selectExpr(file, "place - 1 AS line_no", f"regexp_replace(text, {literal(r'[\r\n]')}, ' ') AS line")
+    write_text_files(lines, folder, [file], longest, min(max(longest // least_parts, 1), LINES_PER_PART))

@@ -34,6 +34,7 @@ from ordermill.operators.mapping import target_value
 from ordermill.session import concurrently
 from ordermill.sources.filesystem import Folder, own_name
 from ordermill.sources.scratch import checkpointed
+from ordermill.sources.single_files import join_parts
 from ordermill.sources.store import (
     CASE_REPORTS,
     CROSSWALK,
@@ -44,7 +45,7 @@ from ordermill.sources.store import (
     Store,
 )
 from ordermill.sources.tables import local_table
-from ordermill.sources.text_files import join_parts, write_csv, write_text_files
+from ordermill.sources.text_files import listed_parts, write_csv, write_text_files
 from ordermill.sources.warehouse import Transaction
 
 # What follows a delivery's stem in the names of the files beside it.
@@ -254,7 +255,10 @@ class _Attempt:
         parts = f"{path}.parts" if self._export.single_file else path
         write_text_files(lines, parts, [], conversion.order_count + 1)
         if self._export.single_file:
-            join_parts(spark, parts, path)
+            named_parts = listed_parts(spark, parts).selectExpr("*", f"{literal(self._name)} AS file")
+            drafts = self._folder.path(self._draft)
+            if fault := join_parts(named_parts, drafts, drafts).first().fault:
+                raise OSError(f"cannot join {parts}: {fault}")
 
     def _write_review_table(self) -> None:
         path = self._draft_of(self._export.file_stem + REVIEW_TABLE)
@@ -281,7 +285,7 @@ class _Attempt:
                 self._folder.publish(f"{self._draft}/{name}", name)
 
     def _draft_of(self, name: str) -> str:
-        return f"{self._folder.location}/{self._draft}/{name}"
+        return self._folder.path(f"{self._draft}/{name}")
 
 
 def _convert(

@@ -1,11 +1,13 @@
 """Writing deliveries and what accompanies them, into the folder `output` or else a new scratch folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.config.options import REGULAR_PAYMENTS, ConversionRules, DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.functions.sql import listed, literal, one_of, quoted
-from ordermill.jobs import bulk_export, export, loading, saved_views
+from ordermill.jobs import assembly, bulk_export, export, loading, saved_views
 from ordermill.operators.cases import CASE_KEY, cases_in
 from ordermill.operators.deliveries import recounted_lines, with_masked_notes, with_starred_line
 from ordermill.operators.masking import drawn_fields, pension_mentions, pension_pseudonyms
@@ -18,6 +20,7 @@ from ordermill.reports.deliveries import delivery_digests
 from ordermill.session import concurrently
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.scratch import checkpointed, scratch_folder
+from ordermill.sources.single_files import FIGURES
 from ordermill.sources.store import CASE_REPORTS, CROSSWALK, HIGHEST_EXPORT_ID, TEST_CASES, VIEWS, Store
 from ordermill.sources.tables import Tables
 from ordermill.sources.text_files import read_csv, read_text_folder
@@ -88,7 +91,7 @@ def convert_files_direct(spark: SparkSession, data_dir: str, output: str | None
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark, "direct")
     rules, inbox = concurrently(spark, lambda: tables.rules("carriers", "codes"), lambda: waiting_files(tables))
     bulk_export.convert_files(inbox, rules, DeliveryOptions(), folder)
-    lines = read_text_folder(spark, f"{folder}/deliveries", ["file_id"], first_line_no=0).drop("bytes")
+    lines = read_text_folder(spark, f"{folder}/{bulk_export.DELIVERIES}", ["file_id"], first_line_no=0).drop("bytes")
     return with_starred_line(lines, rules.mapping, bulk_export.DIRECT_STEPS)
 
 
@@ -176,6 +179,25 @@ def export_source_files(spark: SparkSession, data_dir: str, output: str | None =
     return read_text_folder(spark, folder, ["run_id"]).selectExpr("run_id", "line_no", "hex(bytes) AS line_hex")
 
 
+def assemble_single_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the stored runs and the waiting deliveries in parts, join each into one file, and measure those files."""
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark, "single-files")
+
+    def assembled(kind: str, write_parts: Callable[..., None], rows: DataFrame) -> DataFrame:
+        write_parts(rows, f"{folder}/{kind}_parts", least_parts=2)
+        if failed := assembly.assemble_files(spark, f"{folder}/{kind}_parts", f"{folder}/{kind}").first():
+            raise OSError(f"{failed.file} was not joined: {failed.fault}")
+        source_id = "bigint(regexp_extract(file, '=(-?[0-9]+)')) AS source_id"
+        return assembly.verify_files(spark, f"{folder}/{kind}").selectExpr(f"'{kind}' AS kind", source_id, *FIGURES)
+
+    sources, deliveries = concurrently(
+        spark,
+        lambda: assembled("source", bulk_export.export_source_files, tables.segments),
+        lambda: assembled("delivery", bulk_export.export_outbox, tables.outbox_lines),
+    )
+    return sources.union(deliveries)
+
+
 def _store_with_cases(tables: Tables) -> tuple[Store, ConversionRules]:
     store = new_store(tables)
     rules, _ = concurrently(

@@ -1,5 +1,5 @@
 -- uses: inbox_lines as source_lines, line_orders as order_segments
--- uses: restarted_fields as final_fields, order_lines, envelopes
+-- uses: padded_order_facts as order_facts, restarted_fields as final_fields, order_lines, envelopes
 SELECT file_id, line_no, line_starred
 FROM (
     SELECT delivery, seq AS line_no, iban_less_line AS line_starred FROM order_lines

@@ -1,7 +1,6 @@
 """Folder listings and small control files, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterable
 from contextlib import closing
 from pathlib import Path
 from uuid import uuid4
@@ -36,6 +35,15 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(path).toString().removesuffix("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def size(self, name: str = "") -> int:
+        return self._fs.getFileStatus(self._path(name)).getLen()
+
+    def is_file(self, name: str = "") -> bool:
+        return self._fs.isFile(self._path(name))
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
@@ -56,13 +64,6 @@ class Folder:
         with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def concatenate(self, names: Iterable[str], target: str) -> None:
-        """Copy files, one after the other, into a new file on the same file system."""
-        with closing(self._fs.create(self._new_path(target), False)) as whole:
-            for name in names:
-                with closing(self._fs.open(self._path(name))) as part:
-                    part.transferTo(whole)
-
     def publish_text(self, name: str, text: str) -> None:
         """Write a new file so that readers find all of it or nothing, and of two writers only one succeeds.
 
@@ -93,4 +94,4 @@ class Folder:
             self._fs.delete(self._path(name), True)
 
     def _path(self, name: str):
-        return self._new_path(f"{self.location}/{name}")
+        return self._new_path(self.path(name))

@@ -1,7 +1,7 @@
 """Ordered outputs: Windows-1252 texts and CSV tables that many tasks write at once.
 
 At every size, such an output is a folder of parts. Its `_manifest` is a table of JSON lines that gives each part's
-`part_no`, `file` and `bytes`. The parts in that order make up the whole, and `join_parts` turns them into one file.
+`part_no`, `file` and `bytes`, and for a text its `first_line`. The parts in that order make up the whole.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.encoding import from_windows_1252, to_windows_1252
-from ordermill.functions.sql import listed
+from ordermill.functions.sql import listed, literal, one_of
 from ordermill.operators.skew import lookup_join
 from ordermill.session import scoped_settings, shuffle_partitions
 from ordermill.sources.filesystem import Folder, without_wildcards
 from ordermill.sources.scratch import checkpointed
+from ordermill.sources.tables import local_table
+from ordermill.sources.task_files import read_lines
 
 LINE_END = "\r\n"
 LINES_PER_PART = 100_000
@@ -22,6 +24,7 @@ MANIFEST = "_manifest"
 # CSV as spreadsheets read it, with blanks kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_PART_FIELDS = ("part_no", "file", "bytes", "first_line")
 # Spark names a part after its task and its place among that task's files.
 _PART_NUMBERS = ("^part-([0-9]+)", "c([0-9]+)[.][a-z]+$")
 _PART_ORDER = listed(f"try_cast(regexp_extract(file, '{pattern}') AS int)" for pattern in _PART_NUMBERS)
@@ -45,7 +48,7 @@ def write_text_files(
     dealt = encoded.repartitionById(first_tasks + longest // lines_per_task, task)
     writer = dealt.sortWithinPartitions(*by, "line_no").drop("line_no").write.partitionBy(*by)
     writer.option("maxRecordsPerFile", lines_per_part).text(folder, lineSep=LINE_END)
-    _write_manifest(lines.sparkSession, folder, by)
+    _write_manifest(lines.sparkSession, folder, by, f"(part_no - 1L) * {lines_per_part} AS first_line")
 
 
 def write_csv(rows: DataFrame, folder: str, order: Sequence[str], columns: Sequence[str]) -> None:
@@ -55,35 +58,64 @@ def write_csv(rows: DataFrame, folder: str, order: Sequence[str], columns: Seque
     _write_manifest(rows.sparkSession, folder, [])
 
 
-def join_parts(spark: SparkSession, folder: str, target: str) -> None:
-    """Copy the parts of one text into a new file. A file has one writer, so this step alone is not parallel."""
-    manifest = Folder(spark, folder).names(MANIFEST)
-    paths = [without_wildcards(f"{folder}/{MANIFEST}/{name}") for name in manifest if name.startswith("part-")]
-    parts = spark.read.schema("part_no int, file string").json(paths).orderBy("part_no").toLocalIterator()
-    Folder(spark, folder).concatenate((part.file for part in parts), target)
+def manifest_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files of a folder's manifest. Spark's readers must be given each, as they pass over its name."""
+    parent = Folder(spark, folder)
+    names = (name for name in parent.names(MANIFEST) if name.startswith("part-"))
+    return [without_wildcards(parent.path(f"{MANIFEST}/{name}")) for name in names]
+
+
+def listed_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The parts that `write_text_files` wrote, by its manifest.
+
+    Each has `part_no`, `location`, `size`, `first_line`, and its text's `subfolder` and map of `keys`.
+    """
+    if not (files := manifest_files(spark, folder)):
+        raise FileNotFoundError(f"{folder} has no manifest, so it is not a finished export")
+    keys = f"map_filter(part, (name, value) -> NOT {one_of('name', _PART_FIELDS)})"
+    return (
+        spark.read.text(files)
+        .selectExpr("from_json(value, 'map<string, string>') AS part")
+        .selectExpr("part", f"{keys} AS keys")
+        .selectExpr("*", "transform(map_entries(keys), key -> concat(key.key, '=', key.value)) AS levels")
+        .selectExpr(
+            "keys",
+            "concat_ws('/', levels) AS subfolder",
+            "int(part.part_no) AS part_no",
+            f"concat_ws('/', {literal(Folder(spark, folder).location)}, levels, part.file) AS location",
+            "bigint(part.bytes) AS size",
+            f"coalesce(bigint(part.first_line), (int(part.part_no) - 1L) * {LINES_PER_PART}) AS first_line",
+        )
+    )
 
 
 def read_text_folder(spark: SparkSession, folder: str, by: Sequence[str] = (), first_line_no: int = 1) -> DataFrame:
-    """What `write_text_files` wrote: the integer columns `by`, `line_no`, `line` and `bytes`."""
-    with scoped_settings(spark, _listing_settings(spark)):
-        scan = spark.read.text(without_wildcards(folder))
-    lines = _numbered(scan.selectExpr(*_keys(scan, by), "binary(value) AS bytes", "_metadata"), by, first_line_no)
-    return lines.selectExpr(*by, "line_no", f"{from_windows_1252('bytes')} AS line", "bytes")
+    """What `write_text_files` wrote, or one joined file: the integer columns `by`, `line_no`, `line` and `bytes`.
+
+    Every byte counts, also one that looks like a byte order mark. A part that is missing or cut is an error.
+    """
+    if (whole := Folder(spark, folder)).is_file():
+        parts = local_table(spark, [(whole.location, whole.size(), 0)], "location string, size long, first_line long")
+    else:
+        keys = (f"bigint(keys.{name}) AS {name}" for name in by)
+        parts = listed_parts(spark, folder).selectExpr(*keys, "location", "size", "first_line")
+    line_no = f"first_line + line_no + {first_line_no - 1} AS line_no"
+    return read_lines(parts).selectExpr(*by, line_no, f"{from_windows_1252('bytes')} AS line", "bytes")
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """What `write_csv` wrote, as text columns, with each row's `line_no` from 1."""
     scan = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(without_wildcards(folder))
-    return _numbered(scan.select("*", "_metadata"), [], 1).select("line_no", *scan.columns)
+    return _numbered(scan.select("*", "_metadata")).select("line_no", *scan.columns)
 
 
-def _write_manifest(spark: SparkSession, folder: str, by: Sequence[str]) -> None:
+def _write_manifest(spark: SparkSession, folder: str, by: Sequence[str], *more: str) -> None:
     with scoped_settings(spark, _listing_settings(spark)):
         listing = spark.read.format("binaryFile").load(without_wildcards(folder))
     parts = listing.selectExpr(*_keys(listing, by), "path", "_metadata.file_name AS file", "length AS bytes")
     text = "left(path, length(path) - length(file))"
     part_no = f"row_number() OVER (PARTITION BY {text} ORDER BY {_PART_ORDER}) AS part_no"
-    parts.selectExpr(*by, part_no, "file", "bytes").write.json(f"{folder}/{MANIFEST}")
+    parts.selectExpr(*by, part_no, "file", "bytes").selectExpr("*", *more).write.json(f"{folder}/{MANIFEST}")
 
 
 def _keys(scan: DataFrame, by: Sequence[str]) -> list[str]:
@@ -91,8 +123,8 @@ def _keys(scan: DataFrame, by: Sequence[str]) -> list[str]:
     return [f"bigint({name if name in scan.columns else 'NULL'}) AS {name}" for name in by]
 
 
-def _numbered(scan: DataFrame, by: Sequence[str], first_line_no: int) -> DataFrame:
-    """Add `line_no` without moving the lines.
+def _numbered(scan: DataFrame) -> DataFrame:
+    """Add `line_no`, from 1 in each folder, without moving the lines.
 
     A task reads a file split in order and gives its lines consecutive ids. One small row per split then says how
     to shift those ids so that they continue the splits before. The checkpoint pins the ids for both uses.
@@ -101,7 +133,7 @@ def _numbered(scan: DataFrame, by: Sequence[str], first_line_no: int) -> DataFra
     lines = checkpointed(
         scan.selectExpr(
             "* EXCEPT (_metadata)",
-            f"concat_ws('/', {listed(f'string({name})' for name in by or ['0'])}) AS _text",
+            "regexp_replace(_metadata.file_path, '[^/]*$', '') AS _text",
             "_metadata.file_name AS file",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS line_id",
@@ -111,7 +143,7 @@ def _numbered(scan: DataFrame, by: Sequence[str], first_line_no: int) -> DataFra
     shifts = checkpointed(
         lines.groupBy(*split)
         .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"))
-        .selectExpr(*split, f"{first_line_no} + {lines_before} - first_id AS shift")
+        .selectExpr(*split, f"1 + {lines_before} - first_id AS shift")
     )
     return lookup_join(lines, shifts, split, ["line_id"]).selectExpr("*", "line_id + shift AS line_no")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordermill.cli import ROWS_REMAIN, main
+from ordermill.cli import FAULTY_FILES, ROWS_REMAIN, main
 from ordermill.config.options import REGULAR_PAYMENTS
 from ordermill.sources import filesystem
 from ordermill.sources.store import CROSSWALK, Store
@@ -25,7 +25,9 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys, monkeypa
     store, config = ("--store", tmp_path / "store"), ("--config", sample_folder())
     dates = ("--file-date", "2030-02-03", "--base-month", "2029-12")
 
+    assert run("load", inbox, "--marker", ".ok", *store, *config) == "0 new runs\n"
     assert run("load", inbox, *store, *config) == "1 new runs\n"
+    assert run("replay", *store, *config).startswith("0 segments added")
     run("import-cases", sample_folder() / "sheet_rows.parquet", *store)
     shown = run("select", "SELECT * FROM v WHERE voat = '21'", "--view", "v", "11", *store, *config)
     assert "s11__zuname" in shown and "Šimek" in shown and "run_id" not in shown
@@ -47,11 +49,18 @@ def test_load_select_convert_export_and_delete(spark, tmp_path, capsys, monkeypa
     run("convert-select", tmp_path / "view.txt", *select, *dates, *store, *config)
     assert len((tmp_path / "view.txt").read_bytes().splitlines()) == 4
 
-    run("convert-files", inbox, tmp_path / "direct", *dates, *config)
+    run("convert-files", inbox, tmp_path / "direct", "--join-into", tmp_path / "whole", *dates, *config)
+    assert (tmp_path / "whole/file_id=1.txt").read_bytes() == only_file("direct/deliveries/file_id=1")
     assert len(only_file("direct/deliveries/file_id=1").splitlines()) == 4
     run("compact", *store)
     run("export-sources", tmp_path / "back", *store)
     assert only_file("back/run_id=1") == content
+    run("assemble", tmp_path / "back", tmp_path / "whole")
+    assert (tmp_path / "whole/run_id=1.txt").read_bytes() == content
+    (tmp_path / "whole/run_id=1.txt").write_bytes(content.lower())
+    with pytest.raises(SystemExit) as ending:
+        run("verify", tmp_path / "whole")
+    assert ending.value.code == FAULTY_FILES and capsys.readouterr().out == "run_id=1.txt: changed\n"
 
     run("delete-entries", "--all", *store)
     monkeypatch.setattr(filesystem, "PROCESS_MARK", "later")

@@ -60,6 +60,24 @@ def test_loose_files_are_found_under_awkward_names_and_ordered_by_arrival(spark,
     assert inbox.lines(inbox.files.limit(0)).isEmpty()
 
 
+def test_only_real_checksum_files_are_passed_over(spark, tmp_path):
+    spark.range(1).selectExpr("'x'").coalesce(1).write.text(str(tmp_path / "in"))
+    (tmp_path / "in" / "_SUCCESS").unlink()
+    assert len(list(tmp_path.glob("in/.*.crc"))) == 2
+    (tmp_path / ".folder.crc").mkdir()
+    for name in (".orders.crc", ".in.crc", ".folder.crc/inner"):
+        (tmp_path / name).write_text(name)
+    inbox = open_inbox(spark, str(tmp_path))
+    loaded = sorted(row.line for row in inbox.lines(inbox.files).collect())
+    assert loaded == [".folder.crc/inner", ".in.crc", ".orders.crc", "x"]
+
+
+def test_a_run_that_starts_like_a_byte_order_mark_is_read_back_whole(spark, table, tmp_path):
+    export_source_files(table("segments", [(1, 1, 1, "FT", "ï»¿abc")]), str(tmp_path / "out"))
+    lines = read_text_folder(spark, str(tmp_path / "out"), ["run_id"])
+    assert tuples(lines.selectExpr("run_id", "line_no", "hex(bytes)")) == [(1, 1, "EFBBBF616263")]
+
+
 def test_texts_of_any_size_are_written_as_ordered_parts_with_a_manifest(spark, tmp_path):
     texts = {1: [f"{n} äŸ€" for n in range(500)], 2: ["", " x "]}
     rows = [(key, n, text) for key, lines in texts.items() for n, text in enumerate(lines)]
