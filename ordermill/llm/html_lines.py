@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article div form main section td".split())
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-BLOCKS = HEADINGS | CONTAINERS | FURNITURE | frozenset(
+PROSE = HEADINGS | {"p"}
+CONTAINERS = frozenset("article aside dialog div footer form header main menu nav section td".split())
+BLOCKS = HEADINGS | CONTAINERS | frozenset(
     "address blockquote body br caption center dd details dl dt fieldset figcaption figure hgroup hr li ol p pre "
     "summary table tbody tfoot th thead tr ul".split()
 )
@@ -19,17 +20,7 @@ UNSEEN = frozenset(
 # The open elements that a start tag ends, where the end tag may be left out.
 ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 ENDED_BY["tr"] = ("td", "th", "tr")
-# Words in a class, id or role that mark what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header "
-    "masthead menu menubar modal nav navbar navigation newsletter notice notices pager pagination popup promo "
-    "recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-# A class such as `has-sidebar` or `tag-social` describes the page, not the element.
-DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+WORD_CHARACTER = re.compile(r"\w")
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # The parser fails on a number with thousands of digits, where a browser shows the replacement character.
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
@@ -38,27 +29,52 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the nearest `block` and `container` that hold its text, itself included."""
+    """An element, with the nearest `block` and `container` and the outermost `article` around it, itself included.
+
+    `names` has its classes, id and role. The last four fields sum up the lines within it.
+    """
 
     tag: str
     parent: "Element | None" = None
     classes: str = ""
-    is_furniture: bool = False
+    names: str = ""
     is_article: bool = False
     is_unseen: bool = False
+    first_line: int = 0
+    line_count: int = 0
+    own_chars: int = 0
+    has_prose: bool = False
 
     def __post_init__(self):
         self.block: Element = self if self.tag in BLOCKS or not self.parent else self.parent.block
         self.container: Element = self if self.tag in CONTAINERS or not self.parent else self.parent.container
-        self.wraps_article = False
+        self.article: Element | None = self.parent and self.parent.article or (self if self.is_article else None)
+
+    @property
+    def kind(self) -> tuple:
+        """What like siblings have in common."""
+        return self.parent, self.tag, self.classes
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+    def count_in(self, first_line: int, line_count: int, own_chars: int, has_prose: bool) -> None:
+        self.first_line = min(self.first_line, first_line) if self.line_count else first_line
+        self.line_count += line_count
+        self.own_chars += own_chars
+        self.has_prose |= has_prose
 
 
 @dataclass
 class Line:
-    """The text between two block borders, how much of it lies in links, and the tags seen since the last line."""
+    """The text between two block borders, how much of it lies outside links, and the tags seen since the last line."""
 
     text: str
-    link_chars: int
+    own_chars: int
     tags: int
     block: Element
 
@@ -71,12 +87,15 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.elements = [Element("")]
         self._current, self._open_tags = self.elements[0], Counter()
-        self._pieces, self._link_chars, self._tags, self._in_link = [], 0, 0, False
+        self._pieces, self._own_pieces, self._tags, self._in_link = [], [], 0, False
         self.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
         # Closing would turn a tag or comment that the page's end cuts off into text.
         if not UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         self._end_line()
+        for inner in reversed(self.elements):
+            if inner.parent and inner.line_count:
+                inner.parent.count_in(inner.first_line, inner.line_count, inner.own_chars, inner.has_prose)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not (self._current.is_unseen and not self._current.block.is_unseen):
@@ -91,10 +110,6 @@ class PageLines(HTMLParser):
         self._open_tags[tag] += 1
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag == "main" or tag == "h1" and self._open_tags["article"] + self._open_tags["main"]:
-            wrapper = self._current
-            while wrapper and not wrapper.wraps_article:
-                wrapper.wraps_article, wrapper = True, wrapper.parent
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -107,8 +122,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.is_unseen:
             self._pieces.append(data)
-            if self._in_link:
-                self._link_chars += len(data.strip())
+            if not self._in_link:
+                self._own_pieces.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as a comment, like a browser. The inherited method raises on keywords that it lacks."""
@@ -126,21 +141,22 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._current.block))
+                block, own = self._current.block, text
+                if len(self._own_pieces) < len(self._pieces):
+                    # Bars and commas between links are not text of the line's own.
+                    own = " ".join("".join(filter(WORD_CHARACTER.search, self._own_pieces)).split())
+                block.count_in(len(self.lines), 1, len(own), block.tag in PROSE or block.tag in ("td", "th"))
+                self.lines.append(Line(text, len(own), self._tags, block))
                 self._tags = 0
-            self._pieces, self._link_chars = [], 0
+            self._pieces, self._own_pieces = [], []
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    element = Element(tag, parent, attributes.get("class") or "", tag in FURNITURE, tag == "article")
-    element.is_unseen = parent.is_unseen or tag in UNSEEN
-    if attributes.keys() - {"href"}:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in NAME_WORD.findall(DESCRIBING_CLASS.sub("", names))}
-        # Headings take their ids from their words, and highlighted source code has a class for comments.
-        if tag not in HEADINGS and parent.block.tag != "pre":
-            element.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)
-        element.is_article |= attributes.get("role") == "article" or attributes.get("itemprop") == "articleBody"
-        element.is_unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-        element.is_unseen |= element.is_furniture and tag not in BLOCKS
-    return element
+    is_unseen = parent.is_unseen or tag in UNSEEN
+    if not attributes.keys() - {"href"}:
+        return Element(tag, parent, is_article=tag == "article", is_unseen=is_unseen)
+    # Headings take their ids from their words.
+    names = "" if tag in HEADINGS else " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    is_article = "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
+    is_unseen = is_unseen or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+    return Element(tag, parent, attributes.get("class") or "", names, is_article, is_unseen)

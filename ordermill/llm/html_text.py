@@ -1,11 +1,13 @@
 """The main text of web pages, by tag ratios (Weninger, Hsu and Han, "CETR", 2010).
 
-Each line's ratio of text to tags is smoothed with a Gaussian, and a threshold that clusters the ratios tells the dense
-lines from the sparse. The dense lines then select the content region: the element that holds most of their text.
-Taking that whole keeps an article's headings and short paragraphs, which a threshold alone would lose.
+A line's density is its ratio of text to tags, shifted by what the markup hints at. Densities are smoothed with a
+Gaussian, and a threshold that clusters them tells the dense lines from the sparse. Every dense line selects the region
+around it, which keeps the headings, cells and short paragraphs that a threshold alone would lose.
 """
 
-from collections import Counter
+from collections import defaultdict
+from dataclasses import dataclass, field
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import text_function
-from ordermill.llm.html_lines import HEADINGS, Element, Line, PageLines
+from ordermill.llm.html_hints import DOUBTFUL_NAME, Hints
+from ordermill.llm.html_lines import PROSE, Element, PageLines
 
 SMOOTHING_LINES = 1.0
-# The text that follows the title counts this many times, and a like element needs this share of the best one's text.
-TITLE_BONUS = 4
-PART_SHARE = 1 / 3
-# A title and a lead may stand this many lines before the element with the article's body.
-LEAD_LINES = 3
-MENU_LINK_SHARE = 0.7
-PROSE = HEADINGS | {"p"}
+# A doubtful box within a region stays if its lines, lifted by their neighbours, reach this share of the threshold.
+HYSTERESIS = 0.2
+# Where the markup speaks against all text of a page, a line needs this density, whatever the others have.
+LEAST_SHIFTED_DENSITY = 0.5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -41,91 +41,89 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of a page's article, with references decoded and white space reduced, joined by blanks."""
     page = PageLines(html)
-    eligible = _eligible(page.elements)
-    chars = np.array([(len(line.text) - line.link_chars) * (line.block in eligible) for line in page.lines])
-    if not chars.any():
+    own_chars = np.array([line.own_chars for line in page.lines])
+    if not own_chars.any():
         return ""
-    ratios = smoothed(chars / np.maximum([line.tags for line in page.lines], 1))
-    dense = np.flatnonzero((chars > 0) & (ratios >= cluster_threshold(ratios[chars > 0]))).tolist()
-    titles = [number for number, line in enumerate(page.lines) if line.block.tag == "h1" and line.block in eligible]
-
-    region = _content_region(page, dense, titles)
-    inside = _within(page.elements, region) & eligible
-    numbers = [number for number, line in enumerate(page.lines) if line.block in inside]
-    dense = [number for number in dense if page.lines[number].block in inside]
-    if not any(element.is_article for element in region):
-        # Sparse boxes at either end of a region that only the ratios vouch for are not part of it.
-        bodies = region | {page.lines[number].block.container for number in dense}
-        numbers = [n for n in numbers if dense[0] <= n <= dense[-1] or page.lines[n].block.container in bodies]
-    title = max((number for number in titles if 0 <= numbers[0] - number <= LEAD_LINES), default=numbers[0])
-    lead = [line for line in page.lines[title : numbers[0]] if line.block.tag in PROSE and line.block in eligible]
-    return " ".join(line.text for line in [*lead, *(page.lines[n] for n in numbers)] if not _is_menu_entry(line))
-
-
-def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING_LINES) -> np.ndarray:
-    """Each ratio averaged with its neighbours under a Gaussian, so that a line shares the fate of its surroundings."""
+    hints = Hints(page)
+    # The root keeps one very long paragraph from lifting the threshold above all ordinary ones.
+    ratios = np.sqrt(own_chars / np.maximum([line.tags for line in page.lines], 1))
+    densities = smoothed(ratios * hints.shifts, _stretches(page))
+    threshold = cluster_threshold(densities[own_chars > 0])
+    if np.array(hints.shifts)[own_chars > 0].max() < DOUBTFUL_NAME:
+        threshold = max(threshold, LEAST_SHIFTED_DENSITY)
+
+    of_box = defaultdict(list)
+    for line, density in zip(page.lines, densities.tolist()):
+        of_box[hints.doubt_of[line.block]].append(density)
+    faint = {box for box, own in of_box.items() if box and fmean(own) < HYSTERESIS * threshold}
+    chosen = (page.lines[number] for number in _regions(page, hints, np.flatnonzero(densities >= threshold).tolist()))
+    return " ".join(line.text for line in chosen if hints.doubt_of[line.block] not in faint)
+
+
+def smoothed(ratios: np.ndarray, stretches: np.ndarray | int = 0, sigma: float = SMOOTHING_LINES) -> np.ndarray:
+    """Each ratio averaged under a Gaussian with those of its stretch, so that a line shares the fate of its surroundings.
+
+    `stretches` numbers them in ascending order. Beyond a stretch there is nothing, which weakens a line that is alone.
+    """
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return np.convolve(ratios, kernel / kernel.sum())[radius:-radius]
+    places = np.arange(len(ratios)) + radius * stretches
+    return np.convolve(np.bincount(places, ratios), kernel / kernel.sum())[places + radius]
 
 
 def cluster_threshold(ratios: np.ndarray) -> float:
-    """The border between two means of positive ratios, the lower of which is held at zero."""
-    threshold = ratios.mean() / 2
-    while (moved := ratios[ratios >= threshold].mean() / 2) > threshold:
-        threshold = moved
-    return threshold
-
-
-def _is_menu_entry(line: Line) -> bool:
-    return line.block.tag not in PROSE and line.link_chars > MENU_LINK_SHARE * len(line.text)
-
+    """The border between the two means that fit positive ratios best, the lower of which is held at zero."""
+    sums, counts = np.sort(ratios)[::-1].cumsum(), np.arange(1, len(ratios) + 1)
+    return (sums / counts)[np.argmax(sums**2 / counts)] / 2
 
-def _within(elements: list[Element], tops: set[Element]) -> set[Element]:
-    """Some elements and all that they hold."""
-    found = set(tops)
-    for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
 
+def _stretches(page: PageLines) -> np.ndarray:
+    """A stretch has adjoining lines of one container, or of like containers that each hold a single line."""
+    boxes = [line.block.container for line in page.lines]
+    keys = [box.kind if box.line_count == 1 and not box.is_article else box for box in boxes]
+    return np.cumsum([key != before for before, key in zip([keys[0], *keys], keys)])
 
-def _eligible(elements: list[Element]) -> set[Element]:
-    """The elements whose text has a ratio: not what the markup calls a menu or advert, or puts outside the article."""
-    furniture = {
-        element
-        for element in elements
-        if element.is_furniture and (element.tag in ("aside", "footer", "nav") or not element.wraps_article)
-    }
-    excluded = _within(elements, furniture)
-    declared = {e for e in elements if e.wraps_article and (e.is_article or e.tag == "main")} - excluded
-    return _within(elements, declared or {elements[0]}) - excluded
 
-
-def _content_region(page: PageLines, dense: list[int], titles: list[int]) -> set[Element]:
-    """The element that directly holds most of the dense text, with its like siblings, or the article around it.
-
-    Comments and teasers lie each in a box of its own, so however many there are, they do not add up.
-    """
-    line_counts = Counter(line.block for line in page.lines)
-    for element in reversed(page.elements):
-        line_counts[element.parent] += line_counts.get(element, 0)
-    holder_of = {None: page.elements[0]}
+def _regions(page: PageLines, hints: Hints, dense: list[int]) -> list[int]:
+    """The lines that the dense ones select, in page order. Furniture is selected only by dense lines of its own."""
+    holder_of: dict[Element | None, Element] = {None: page.elements[0]}
     for element in page.elements:
-        # A container with one line is just a paragraph, unless it says otherwise.
-        holds = element.is_article or element.container is element and line_counts.get(element, 0) > 1
-        holder_of[element] = element if holds else holder_of[element.parent]
-
-    mass = Counter()
+        # A container with one line is just a paragraph of the one around it, unless it says otherwise.
+        holds = element.container is element and element.line_count > 1
+        holder_of[element] = element if holds or element.is_article or element.tag == "main" else holder_of[element.parent]
+    regions = defaultdict(_Region)
     for number in dense:
-        mass[holder_of[page.lines[number].block]] += len(page.lines[number].text)
-    openings = (dense[place] for place in np.searchsorted(dense, titles, side="right") if place < len(dense))
-    titled = {holder_of[page.lines[number].block] for number in openings}
-    best = around = max(mass, key=lambda holder: mass[holder] * (TITLE_BONUS if holder in titled else 1))
-    while around and not around.is_article:
-        around = around.parent
-    if around:
-        return {around}
-    least = 0 if best.classes or best.tag == "section" else PART_SHARE * mass[best]
-    kind = (best.parent, best.tag, best.classes)
-    return {part for part in mass if (part.parent, part.tag, part.classes) == kind and mass[part] >= least}
+        block = page.lines[number].block
+        regions[hints.zone_of[block]].add(number, block, holder_of[block], block in hints.inside)
+
+    def is_selected(number: int, block: Element) -> bool:
+        region, is_declared = regions.get(hints.zone_of[block]), block in hints.inside
+        if region is None or region.holds(number, block, is_declared):
+            return region is not None
+        is_lead = hints.title is not None and hints.title <= number < region.first and block.tag in PROSE
+        return is_lead and not hints.declared
+
+    return [number for number, line in enumerate(page.lines) if is_selected(number, line.block)]
+
+
+@dataclass
+class _Region:
+    """What some dense lines select: the lines between them, and those that share a box with one of them."""
+
+    first: int | None = None
+    last: int | None = None
+    boxes: set[Element] = field(default_factory=set)
+    kinds: set[tuple] = field(default_factory=set)
+    is_declared: bool = False
+
+    def add(self, number: int, block: Element, holder: Element, is_declared: bool) -> None:
+        self.first, self.last = number if self.first is None else self.first, number
+        self.boxes |= {holder, block.container, block.article or holder}
+        self.kinds |= {box.kind for box in (holder, block.container) if box.classes or box.tag == "section"}
+        self.is_declared |= is_declared
+
+    def holds(self, number: int, block: Element, is_declared: bool) -> bool:
+        """A box is a container, its like siblings, an article, or the declared content but for loose text at its ends."""
+        if self.first <= number <= self.last or block.container.kind in self.kinds:
+            return True
+        return bool(self.boxes & {block.container, block.article}) or self.is_declared and is_declared and block.tag != "div"

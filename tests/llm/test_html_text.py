@@ -1,10 +1,14 @@
 """Main texts of made-up pages, with and without telling markup."""
 
+import re
+from math import exp, sqrt
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
 
+from ordermill.llm import html_text
 from ordermill.llm.html_text import cluster_threshold, extract_main_text, main_text, smoothed
 from ordermill.sources.tables import local_table
 from tests.llm.corpus import physical_plan, prose, with_clashing_columns
@@ -33,6 +37,74 @@ LAYOUTS = {
     "sections": f"<div>{LINKS}</div><div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
 }
 
+TITLE, TEXTS = "<h1>Title</h1>", [prose(Random(seed), 20 + 9 * seed) for seed in range(7)]
+P = [f"<p>{text}</p>" for text in TEXTS]
+CELLS = "<table>" + "<tr><td><a href=x>Berlin</a></td><td>3.8</td></tr>" * 30 + "</table>"
+# Markup that looks like furniture, or splits an article, though all its text belongs to the article.
+MISLEADING = {
+    "a form around the page": f"<form id=aspnetForm><div>{TITLE}{P[0]}{P[1]}</div></form>",
+    "a wrapper named after the sidebar": f"<div class=content-sidebar-wrap><div><h2>Title</h2>{P[0]}{P[1]}</div></div>",
+    "the same without a heading": f"<div class=content-sidebar-wrap>{P[3]}{P[4]}{P[5]}</div>",
+    "open comments": f"<article class='post comments-open'><h2>Title</h2>{P[0]}{P[1]}</article>",
+    "widgets": f"<article>{TITLE}{''.join(f'<div class=page-widget-container>{p}</div>' for p in [*P, 'Yes.'])}</article>",
+    "a topic as an id": f"<article>{TITLE}{''.join(P)}<section id=social-impact><h2>Why</h2>{P[0]}</section></article>",
+    "an inline name": f"<article>{TITLE}{P[5]}<p>closed at <span class=share-price>41.20</span> on Monday</p></article>",
+    "intro and body": f"<main><div class=intro>{TITLE}{P[0]}{P[1]}</div><div class=body>{''.join(P[2:])}</div></main>",
+    "the same undeclared": f"<div class=intro>{TITLE}{P[0]}{P[1]}</div><div class=body>{''.join(P[2:])}</div>",
+    "the article's header": f"<article><header><h2>Title</h2><p>Lead</p></header>{P[3]}{P[4]}</article>",
+    "a long lead": f"{TITLE}{'<div><p>One line.</p></div>' * 6}<div>{''.join(P)}</div>",
+    "linked cells": f"<article>{TITLE}{P[6]}<div>{CELLS}</div></article>",
+    "linked items": f"<article>{TITLE}{P[5]}<ul><li><a href=x>Study</a><li><a href=y>Data</a></ul>{P[6]}</article>",
+    "parts of unlike size": f"<div><div>{TITLE}{''.join(P) * 3}</div><div>{P[4]}{P[5]}</div></div>",
+}
+
+
+def visible(markup: str) -> str:
+    return " ".join(re.sub("<[^>]*>", " ", markup).split())
+
+
+def by_plain_ratios(blocks: list[tuple[str, int]]) -> str:
+    """From the first dense block to the last, given each block's text and the number of tags that count for it."""
+    ratios, bell = [sqrt(len(text) / tags) for text, tags in blocks], {d: exp(-d * d / 2) for d in range(-3, 4)}
+    smooth = [sum(bell.get(n - at, 0) * ratio for n, ratio in enumerate(ratios)) for at in range(len(ratios))]
+
+    def squared_error(least: float) -> float:
+        mean = fmean(value for value in smooth if value >= least)
+        return sum((value - mean * (value >= least)) ** 2 for value in smooth)
+
+    least = min(smooth, key=squared_error)
+    dense = [number for number, value in enumerate(smooth) if value >= least]
+    return " ".join(text for text, _ in blocks[dense[0] : dense[-1] + 1])
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_markup_loses_no_text(layout):
+    page = f"{HEAD}<body><nav>{LINKS}</nav>{MISLEADING[layout]}<footer>&copy; The site and its makers</footer>"
+    assert main_text(page) == main_text(MISLEADING[layout]) == visible(MISLEADING[layout])
+
+
+def test_on_pages_without_hints_the_text_is_that_of_plain_ratios_smoothing_and_two_means():
+    random = Random(2)
+    for _ in range(200):
+        parts = [(random.randrange(12), 4, 6), (random.randint(1, 12), 90, 3), (random.randrange(12), 4, 6)]
+        lines = [(prose(random, random.randint(1, w)), random.randrange(i)) for n, w, i in parts for _ in range(n)]
+        html = "".join(f"<div>{'<img>' * images}{text}</div>" for text, images in lines)
+        assert main_text(html) == by_plain_ratios([(text, 2 + images) for text, images in lines])
+
+
+def test_the_same_box_is_kept_or_dropped_by_its_ratio_whatever_its_name():
+    story, tagged = f"<div>{TITLE}{P[3]}{P[4]}</div>", " ".join(f"<b>{word}</b>" for word in OTHER.split())
+    assert main_text(f"{story}<div><p>{OTHER}<p>{OTHER}</div>") == f"{visible(story)} {OTHER} {OTHER}"
+    assert main_text(f"{story}<div><p>{tagged}<p>{tagged}</div>") == visible(story)
+    assert main_text(f"{TITLE}<div class=sidebar>{''.join(P)}</div>") == visible(TITLE + "".join(P))
+
+
+@pytest.mark.parametrize("layout", sorted(LAYOUTS.keys() - {"hidden parts"}))
+def test_noise_in_place_of_the_ratios_spoils_the_result(monkeypatch, layout):
+    noise = np.random.default_rng(3)
+    monkeypatch.setattr(html_text, "smoothed", lambda ratios, _: noise.random(len(ratios)))
+    assert sum(main_text(LAYOUTS[layout]) == ARTICLE for _ in range(50)) < 15
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_whole_article_and_nothing_else_is_found(layout):
