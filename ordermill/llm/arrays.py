@@ -49,6 +49,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def nulled(values: pa.Array, is_null: np.ndarray) -> pa.Array:
+    """The values, some of them replaced by null. Arrow's `if_else` corrupts the offsets of a slice of texts."""
+    return values.take(pa.array(np.arange(len(values)), mask=is_null))
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

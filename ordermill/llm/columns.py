@@ -10,7 +10,7 @@ from ordermill.functions.sql import quoted
 from ordermill.operators.skew import lookup_join
 
 DOCUMENT = ("doc_id", "row_hash")
-_ROW_HASH = "xxhash64(bigint(doc_id), text)"
+ROW_HASH = "xxhash64(bigint(doc_id), text)"
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -23,7 +23,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def identified(docs: DataFrame) -> DataFrame:
     """The `DOCUMENT` columns and `text`."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{_ROW_HASH} AS row_hash", "text")
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{ROW_HASH} AS row_hash", "text")
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -45,4 +45,4 @@ def _joined(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
         return rows.selectExpr(*map(quoted, columns), *own)
 
     found = keyed(findings, findings.drop(*DOCUMENT).columns, "row_hash")
-    return lookup_join(keyed(docs, docs.columns, _ROW_HASH), found, keys, [], how).drop(*keys)
+    return lookup_join(keyed(docs, docs.columns, ROW_HASH), found, keys, [], how).drop(*keys)

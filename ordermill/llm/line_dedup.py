@@ -1,116 +1,30 @@
 """Removal of repeated passages, found as content-defined chunks of lines.
 
-A rolling hash over the hashes of the last lines decides where a chunk ends. The same lines therefore fall into the
-same chunks wherever they stand in a document, apart from the short ones at the edges of a shared passage. Those are
-found by the shortest passages that start and end at each line, which reach across the borders of chunks. Only the
-fingerprints of these spans are counted over the whole corpus. The bytes of a span are fetched if its fingerprint
-repeats, and they decide.
+Chunks find a repeat, bytes confirm it, and the match grows line by line; see `line_chunks`. Only the fingerprints of
+these probes are counted over the whole corpus. The bytes of a probe are fetched if its fingerprint repeats, and they
+decide. Documents are read three times and never shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import (
-    GOLDEN,
-    binary_array,
-    list_array,
-    mix,
-    offsets_of,
-    range_sums,
-    ranges,
-    sorted_distinct,
-    text_function,
-    text_slices,
-)
-from ordermill.llm.columns import DOCUMENT, attach, identified, unused_name
-from ordermill.llm.words import LINE_ENDS, WHITE_SPACE, Tokens
-from ordermill.operators.skew import lookup_join, salted_join
+from ordermill.llm.arrays import list_array, nulled, owners, ranges, sorted_distinct, text_function, text_slices
+from ordermill.llm.columns import unused_name
+from ordermill.llm.findings import ADDRESS, Corpus, Findings
+from ordermill.llm.line_chunks import Chunking, Chunks, Kind, Probes
+from ordermill.operators.skew import salted_join
 from ordermill.sources.scratch import stored
 
-PLACE = (*DOCUMENT, "span_no")
-CONTENT_SCHEMA = "doc_id long, row_hash long, span_no int, content binary"
-
-
-@dataclass(frozen=True)
-class Chunking:
-    """How texts are cut, and how long a repeat must be to go.
-
-    The rolling hash covers `window` lines and ends a chunk after one line in `mean_lines`. A line of more than
-    `long_line_words` words is a chunk of its own, or a passage of a few such lines would be all edge. Adjoining
-    lines are a passage if they are `passage_lines` or more, or have more than `passage_words` words. Adjoining
-    repeats go if together they are a passage. Empty lines are not counted.
-    """
-
-    window: int = 2
-    mean_lines: int = 3
-    long_line_words: int = 25
-    passage_lines: int = 2
-    passage_words: int = 50
-
-
-class Chunks:
-    """The chunks of several texts, as ranges of lines and as byte ranges without the line ends that surround them."""
-
-    def __init__(self, texts: pa.Array, chunking: Chunking):
-        lines, word_starts = Tokens.split(texts, LINE_ENDS), Tokens.split(texts, WHITE_SPACE).starts
-        self.lines, self.data, self.line_hashes = lines, lines.data, lines.hashes()
-        self.line_words = np.searchsorted(word_starts, lines.ends) - np.searchsorted(word_starts, lines.starts)
-        self.first_lines, self.line_counts = self._line_ranges(chunking)
-        self.offsets = np.searchsorted(self.first_lines, lines.offsets)
-        self.starts, self.ends = lines.starts[self.first_lines], lines.ends[self.first_lines + self.line_counts - 1]
-
-    @property
-    def fingerprints(self) -> np.ndarray:
-        hashes, places = self.line_hashes[ranges(self.first_lines, self.line_counts)], ranges(0, self.line_counts)
-        return range_sums(mix(hashes + places.astype(np.uint64) * GOLDEN), offsets_of(self.line_counts))
-
-    def _line_ranges(self, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
-        """The first line and the number of lines of each range, in the order of the texts."""
-        hashes, words, line_no = self.line_hashes, self.line_words, ranges(0, self.lines.counts)
-        rolling = np.zeros_like(hashes)
-        for back in reversed(range(chunking.window)):
-            rolling = rolling * GOLDEN + np.roll(hashes, back) * (line_no >= back)
-
-        is_border = np.zeros(len(hashes) + 1, bool)
-        is_border[1:] = (mix(rolling) % chunking.mean_lines == 0) | (words > chunking.long_line_words)
-        is_border[:-1] |= words > chunking.long_line_words
-        # Over a run of equal lines the rolling hash stands still, and might never end a chunk.
-        is_border[1:-1] |= hashes[1:] == hashes[:-1]
-        is_border[self.lines.offsets] = True
-        borders = np.flatnonzero(is_border)
-        return borders[:-1], np.diff(borders)
-
-
-class Spans(Chunks):
-    """The chunks, and for every line the shortest passage that starts with it and the shortest that ends with it.
-
-    Any passage is covered by spans that lie within it and do not depend on the lines around it.
-    """
-
-    def _line_ranges(self, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
-        chunks, passages = super()._line_ranges(chunking), self._shortest_passages(chunking)
-        spans = sorted_distinct(np.concatenate([firsts << 32 | counts for firsts, counts in (chunks, passages)]))
-        return spans >> 32, spans & 0xFFFFFFFF
-
-    def _shortest_passages(self, chunking: Chunking) -> tuple[np.ndarray, np.ndarray]:
-        line, words_before = np.arange(len(self.line_words)), offsets_of(self.line_words)
-        stops = np.searchsorted(words_before, words_before[:-1] + chunking.passage_words, "right")
-        firsts = np.searchsorted(words_before, words_before[1:] - chunking.passage_words) - 1
-        stops = np.concatenate([np.minimum(stops, line + chunking.passage_lines), line + 1])
-        firsts = np.concatenate([line, np.maximum(firsts, line + 1 - chunking.passage_lines)])
-
-        in_one_text = np.searchsorted(self.lines.offsets, firsts, "right") == np.searchsorted(self.lines.offsets, stops)
-        firsts, stops = firsts[in_one_text], stops[in_one_text]
-        # Long lines are chunks wherever they stand, so a passage of nothing else is covered already.
-        short_before = offsets_of(self.line_words <= chunking.long_line_words)
-        needed = short_before[stops] > short_before[firsts]
-        return firsts[needed], (stops - firsts)[needed]
+PLACE = ("doc_id", "row_hash", "first")
+CONTENT_SCHEMA = (
+    "doc_id long, home long, row_hash long, first long, stop long, is_chunk boolean, fingerprint long, content binary"
+)
 
 
 def remove_repeated_chunks(
@@ -118,71 +32,88 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove from `text` the passages that an earlier place in the corpus has too, and add a count of their lines.
 
-    Of equal spans, the first in the document with the lowest id stays. A lone short line is never removed. A passage
-    goes whole, with the line ends after it, or before it if it closes the text; every other byte stays. All rows are
-    returned, with an empty text if nothing is left.
+    Of equal passages, the first in the document with the lowest id stays. A lone short line is never removed, and nor
+    are a few lines with hardly any words, such as closing brackets. A passage goes with the line ends after it, or
+    before it if it closes the text; every other byte stays. All rows are returned, with an empty text if nothing is left.
 
     Texts of any length count whole. Null and empty texts, and rows without an id, stay as they are. Repeated rows
     count as one document and get the same result. Different texts with one id follow each other in the order of their
-    hashes.
+    hashes. No documents give no rows.
     """
-    texts = identified(docs).where("doc_id IS NOT NULL")
-    fingerprints = text_function(partial(_fingerprints, chunking), "array<long>")("text")
-    spans = stored(texts.select("doc_id", F.posexplode(fingerprints).alias("span_no", "fingerprint")), "spans")
-    frequent = spans.groupBy("fingerprint").count().where("count > 1").drop("count")
-    # Texts with one id share their suspects, which keeps these many rows narrow. One too many is cleared by its bytes.
-    suspects = _listed(salted_join(spans, frequent, ["fingerprint"], ["doc_id", "span_no"]), ["doc_id"], "suspects")
-
-    fetch = partial(_fetch_spans, chunking)
-    suspected = lookup_join(texts, suspects, ["doc_id"], [])
-    contents = stored(suspected.mapInArrow(fetch, CONTENT_SCHEMA), "span-contents")
-    firsts = contents.groupBy("content").agg(F.min(F.struct(*PLACE)).alias("first"))
-    repeats = salted_join(contents, firsts, ["content"], PLACE).where(F.struct(*PLACE) != F.col("first"))
-
-    name = unused_name(docs, "repeats")
-    found, cut = F.col(name), text_function(partial(_cut, chunking), "struct<text: binary, lines: long>")
-    # Texts without a repeat never leave the JVM, and no filter on the result makes Spark cut the others twice.
-    rests = cut.asNondeterministic()(F.when(found.isNotNull(), F.col("text")), found)
-    results = {"text": F.coalesce(found["text"].cast("string"), "text"), count_column: found["lines"]}
-    return attach(docs, _listed(repeats, DOCUMENT, name)).withColumn(name, rests).withColumns(results).drop(name)
-
-
-def _listed(spans: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    return stored(spans.groupBy(*by).agg(F.sort_array(F.collect_set("span_no")).alias(name)), "span-lists")
-
-
-def _fingerprints(chunking: Chunking, texts: pa.Array) -> pa.Array:
-    spans = Spans(texts, chunking)
-    return list_array(spans.fingerprints.view(np.int64), spans.offsets)
-
-
-def _fetch_spans(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each document's `suspects`, a row per span."""
+    corpus = Corpus(docs)
+    texts = corpus.texts.where("doc_id IS NOT NULL")
+    fetch = partial(_fetch_suspects, chunking, _suspects(texts, chunking))
+    contents, key = stored(texts.mapInArrow(fetch, CONTENT_SCHEMA), "probe-contents"), ["fingerprint", "content"]
+    origins = contents.groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("origin"))
+    repeats = (
+        salted_join(contents, origins, key, PLACE)
+        .where(F.struct(*PLACE) != F.col("origin"))
+        .groupBy(*ADDRESS)
+        .agg(F.expr("collect_set(struct(first, stop, is_chunk)) AS repeats"))
+    )
+
+    cut = text_function(partial(_cut, chunking, Findings.file(repeats, "repeats")), "struct<text: binary, lines: long>")
+    name = unused_name(docs, "rest")
+    results = {"text": F.coalesce(F.col(name)["text"].cast("string"), "text"), count_column: F.col(name)["lines"]}
+    # Being nondeterministic keeps a filter on the result from making Spark cut the texts twice.
+    return corpus.docs.withColumn(name, cut.asNondeterministic()("text", *corpus.address)).withColumns(results).drop(name)
+
+
+def _suspects(texts: DataFrame, chunking: Chunking) -> Findings:
+    """Per document, its fingerprints that occur more than once, each with the `lowest_id` that has it."""
+
+    def fingerprints(part: pa.Array) -> pa.Array:
+        probes = Probes(part, chunking)
+        return list_array(probes.fingerprints, probes.offsets)
+
+    listed = text_function(fingerprints, "array<long>")("text").alias("fingerprints")
+    printed = stored(texts.select("doc_id", *ADDRESS, listed), "fingerprints")
+    # Texts with one id share their suspects, which keeps these many rows narrow.
+    probes = printed.selectExpr("doc_id", "explode(fingerprints) AS fingerprint")
+    counted = probes.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id"), F.count("*").alias("count"))
+    suspects = (
+        salted_join(probes, counted.where("count > 1"), ["fingerprint"], ["doc_id"])
+        .groupBy("doc_id")
+        .agg(F.expr("collect_set(struct(fingerprint, lowest_id)) AS suspects"))
+    )
+    return Findings.file(printed.drop("fingerprints").distinct().join(suspects, "doc_id"), "suspects")
+
+
+def _fetch_suspects(chunking: Chunking, suspects: Findings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the bytes of each suspect probe that is the first of its fingerprint, or is needed as a repeat."""
     for batch in batches:
+        listed = suspects.at(*batch.select(ADDRESS).columns)
+        batch, listed = batch.filter(listed.is_valid()), listed.drop_null()
         for part in text_slices(batch["text"]):
-            spans, suspects = Spans(batch["text"][part], chunking), batch["suspects"][part]
-            row, numbers = np.repeat(np.arange(len(suspects)), suspects.value_lengths()), suspects.flatten().to_numpy()
-            exists = numbers < np.diff(spans.offsets)[row]
-            row, numbers = row[exists], numbers[exists]
-            chosen = spans.offsets[row] + numbers
-            lengths = spans.ends[chosen] - spans.starts[chosen]
-            content = binary_array(spans.data[ranges(spans.starts[chosen], lengths)], offsets_of(lengths))
-            columns = [*(batch[name][part].take(row) for name in DOCUMENT), numbers, content.cast(pa.binary())]
-            yield pa.record_batch(columns, [*PLACE, "content"])
-
-
-def _cut(chunking: Chunking, texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Each text without the passages that its repeated spans form; null if it has no such span."""
-    spans, rests, removed = Spans(texts, chunking), [None] * len(texts), np.zeros(len(texts), np.int64)
-    lines = spans.lines
-    for row, numbers in enumerate(repeats.to_pylist()):
-        if numbers is None:
-            continue
+            rows, (known, lowest_ids) = batch[part], listed[part].flatten().flatten()
+            probes = Probes(rows["text"], chunking)
+            places = pc.index_in(probes.fingerprints, known).fill_null(-1).to_numpy()
+            chosen, row_of = np.flatnonzero(places >= 0), owners(probes.offsets)
+            _, earliest = np.unique(row_of[chosen] << 32 | places[chosen], return_index=True)
+            firsts = chosen[earliest]
+            firsts = firsts[lowest_ids.to_numpy()[places[firsts]] == rows["doc_id"].to_numpy()[row_of[firsts]]]
+            chosen = np.append(firsts, probes.fewest_of(np.setdiff1d(chosen, firsts)))
+
+            first_line = probes.lines.offsets[row_of[chosen]]
+            columns = {name: rows[name].take(row_of[chosen]) for name in ("doc_id", *ADDRESS)}
+            columns |= {"first": probes.firsts[chosen] - first_line, "stop": probes.stops[chosen] - first_line}
+            columns |= {"is_chunk": probes.kinds[chosen] == Kind.CHUNK, "fingerprint": probes.fingerprints[chosen]}
+            yield pa.record_batch(columns | {"content": probes.contents(chosen)})
+
+
+def _cut(chunking: Chunking, repeats: Findings, texts: pa.Array, *address: pa.Array) -> pa.Array:
+    """Each text without the passages that its repeated probes form; null if it has no such probe."""
+    listed, rests, removed = repeats.at(*address), [None] * len(texts), np.zeros(len(texts), np.int64)
+    chunks = Chunks(nulled(texts, np.asarray(listed.is_null())), chunking)
+    lines = chunks.lines
+    for row in np.flatnonzero(listed.is_valid()).tolist():
+        firsts, stops, is_chunk = (own.to_numpy(zero_copy_only=False) for own in listed[row].values.flatten())
+        repeated = lines.offsets[row] + sorted_distinct(ranges(firsts, stops - firsts))
+        opens_chunk = set((lines.offsets[row] + firsts[is_chunk]).tolist())
         kept, position = [], lines.text_offsets[row]
-        chosen = spans.offsets[row] + np.array(numbers)
-        repeated = sorted_distinct(ranges(spans.first_lines[chosen], spans.line_counts[chosen]))
         for run in np.split(repeated, np.flatnonzero(np.diff(repeated) > 1) + 1):
-            if len(run) < chunking.passage_lines and spans.line_words[run].sum() <= chunking.passage_words:
+            words = chunks.line_words[run].sum()
+            if words <= chunking.passage_words and (words < chunking.least_words or opens_chunk.isdisjoint(run.tolist())):
                 continue
             if run[-1] + 1 < lines.offsets[row + 1]:
                 start, end = lines.starts[run[0]], lines.starts[run[-1] + 1]

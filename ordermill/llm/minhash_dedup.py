@@ -9,8 +9,11 @@ neighbourhoods. A task compares the signatures in a tile of a neighbourhood, con
 sets, and returns one link per text. Every tile of a large neighbourhood includes its most typical text, the hub.
 Texts that reach the hub are connected already, so a group of near copies costs linear work. The others are compared
 across tiles, which costs work for each pair of tiles, but by signature alone until one proves close.
+
+Only the texts of candidates are shuffled. All other documents stay where they lie; see `findings`.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import binary_array, lowest_connected, text_bytes, text_function
-from ordermill.llm.columns import DOCUMENT, identified, without
 from ordermill.llm.duplicates import with_components
+from ordermill.llm.findings import ADDRESS, Corpus, Findings
 from ordermill.llm.signatures import MinHash
 from ordermill.llm.words import distinct_counts
 from ordermill.operators.skew import lookup_join, salted_join
@@ -44,21 +47,26 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
     text or id is linked with nothing and kept. Repeated rows get the same result. Different texts with one id are each
     compared; those that have no copy under a lower id count as one document, which joins their groups.
     """
-    return _classified(identified(docs), minhash, tile_bytes).select("doc_id", "n_shingles", "component_id", "kept")
+    return _classified(Corpus(docs).texts, minhash, tile_bytes).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each group of `near_duplicates`."""
-    copies = _classified(identified(docs), minhash, TILE_BYTES).where("NOT kept")
-    return without(docs, checkpointed(copies.select(*DOCUMENT)))
+    corpus = Corpus(docs)
+    copies = Findings.file(_classified(corpus.texts, minhash, TILE_BYTES).where("NOT kept"), "component_id")
+
+    def is_original(homes: pa.Array, row_hashes: pa.Array) -> pa.Array:
+        return copies.at(homes, row_hashes).is_null()
+
+    return corpus.docs.where(F.arrow_udf(is_original, "boolean")(*corpus.address))
 
 
 def neighbourhoods(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     """Sets of nodes such that any two whose `signature`s lie within the radius are together in at least one.
 
-    Returns `neighbourhood`, `node`, `signature`, and `company`, the total size of the buckets that the node brings
-    along. A bucket is led by its lowest node, and goes to the neighbourhood of the lowest node that shares a bucket
-    with its leader. That takes two steps and no more, so chains of faint resemblance do not grow into one huge set.
+    Adds `neighbourhood` and `company`, the total size of the buckets that the `node` brings along. A bucket is led by
+    its lowest node, and goes to the neighbourhood of the lowest node that shares a bucket with its leader. That takes
+    two steps and no more, so chains of faint resemblance do not grow into one huge set.
     """
     entries = _index_entries(signatures, minhash)
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
@@ -72,7 +80,7 @@ def neighbourhoods(signatures: DataFrame, minhash: MinHash) -> DataFrame:
         lookup_join(followers, leaders, ["leader"], ["node"], at_most=followers.count())
         .groupBy("neighbourhood", "node")
         .agg(F.sum("company").alias("company"))
-        .join(signatures.select("node", "signature"), "node")
+        .join(signatures, "node")
     )
 
 
@@ -80,17 +88,20 @@ def _classified(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame
     sketch = text_function(partial(_sketch, minhash), "struct<n_shingles: long, signature: binary>")("text")
     digest = F.when((sketch["n_shingles"] > 0) & F.col("doc_id").isNotNull(), F.unhex(F.sha2("text", 256)))
     columns = {"n_shingles": sketch["n_shingles"], "signature": sketch["signature"], "digest": digest}
-    sketches = stored(docs.withColumns(columns).drop("text"), "sketches")
-    distinct = sketches.where("digest IS NOT NULL").groupBy("digest", "signature").agg(F.min("doc_id").alias("node"))
+    sketches = stored(docs.withColumns(columns | {"weight": F.expr(WEIGHT)}).drop("text"), "sketches")
+    distinct = (
+        sketches.where("digest IS NOT NULL")
+        .groupBy("digest", "signature", "weight")
+        .agg(F.min(F.struct(F.col("doc_id").alias("node"), *ADDRESS)).alias("first"))
+        .select("digest", "signature", "weight", "first.*")
+    )
     # Spark would merge these small rows into few tasks, not knowing that each becomes a hundred index entries.
     distinct = checkpointed(distinct.repartition(shuffle_partitions(docs.sparkSession), "node"))
 
-    texts = docs.selectExpr("doc_id AS node", "text")
-    members = stored(lookup_join(texts, neighbourhoods(distinct, minhash), ["node"], []), "neighbourhoods")
-    within = checkpointed(_link_within_tiles(members, minhash, tile_bytes))
+    within = checkpointed(_link_within_tiles(neighbourhoods(distinct.drop("digest"), minhash), docs, minhash, tile_bytes))
     across = _link_across_tiles(within.where("text IS NOT NULL"), minhash, tile_bytes)
     links = within.select("node", "lowest").union(across).toDF("a", "b")
-    return with_components(sketches.drop("signature"), "doc_id", distinct.drop("signature"), links)
+    return with_components(sketches.drop("signature", "weight"), "doc_id", distinct.select("digest", "node"), links)
 
 
 def _sketch(minhash: MinHash, texts: pa.Array) -> pa.Array:
@@ -116,14 +127,25 @@ def _index_entries(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     return exploded.selectExpr("node", f"xxhash64(pattern[0], {blanked}) AS bucket")
 
 
-def _link_within_tiles(members: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
+def _link_within_tiles(members: DataFrame, docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
     """Deal each neighbourhood out to tiles. `text` is kept only where there are several, and once for the hub."""
     plans = members.groupBy("neighbourhood").agg(
-        F.expr(f"ceil(sum({WEIGHT}) / {tile_bytes}) AS tiles"), F.expr("max_by(node, company) AS hub")
+        F.expr(f"ceil(sum(weight) / {tile_bytes}) AS tiles"), F.expr("max_by(node, company) AS hub")
     )
+    planned = lookup_join(members, checkpointed(plans), ["neighbourhood"], ["node"])
+    memberships = planned.groupBy(*ADDRESS).agg(F.collect_list(F.struct(*MEMBER, "hub", "tiles")).alias("memberships"))
+    filed = Findings.file(memberships, "memberships")
+
+    def with_memberships(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = filed.at(*batch.select(ADDRESS).columns)
+            yield pa.record_batch({"text": batch["text"], "memberships": found}).filter(found.is_valid())
+
     seats = "if(node = hub, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))"
-    dealt = lookup_join(members, checkpointed(plans), ["neighbourhood"], ["node"]).selectExpr(
-        *MEMBER, "text", "node = hub AS reaches_hub", "tiles", f"posexplode({seats}) AS (seat, tile)"
+    dealt = (
+        docs.mapInArrow(with_memberships, f"text string, {memberships.drop(*ADDRESS).schema.toNullable().toDDL()}")
+        .selectExpr("text", "inline(memberships)")
+        .selectExpr(*MEMBER, "text", "node = hub AS reaches_hub", "tiles", f"posexplode({seats}) AS (seat, tile)")
     )
     return _link(dealt, minhash, "tile").selectExpr(
         *MEMBER, "lowest", "reaches_hub", "if(tiles > 1 AND seat = 0, text, NULL) AS text"

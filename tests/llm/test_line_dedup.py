@@ -1,63 +1,74 @@
 """Content-defined chunks, and the removal of those that repeat."""
 
-from itertools import accumulate, combinations, groupby, pairwise
+from collections import Counter
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordermill.llm import line_dedup
-from ordermill.llm.line_dedup import Chunking, Chunks, remove_repeated_chunks
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from ordermill.llm import findings, line_chunks
+from ordermill.llm.line_chunks import Chunking, Chunks, Probes
+from ordermill.llm.line_dedup import remove_repeated_chunks
+from ordermill.operators import skew
+from ordermill.sources.scratch import stored
+from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashing_columns
 from tests.support.comparing import tuples
 
 
-def lines(random: Random, count: int) -> list[str]:
-    return [prose(random, 6) for _ in range(count)]
+def lines(random: Random, count: int, words: int = 6) -> list[str]:
+    return [prose(random, words) for _ in range(count)]
 
 
 def chunks_of(text: str) -> list[str]:
-    chunks = Chunks(pa.array([text]), Chunking())
-    return [chunks.data[start:end].tobytes().decode() for start, end in zip(chunks.starts, chunks.ends)]
+    own, borders = text.split("\n"), Chunks(pa.array([text]), Chunking()).borders
+    return ["\n".join(own[first:stop]) for first, stop in pairwise(borders)]
 
 
-def is_passage(run: list[str], passage_lines: int) -> bool:
-    return len(run) >= passage_lines or len(" ".join(run).split()) > 50
-
-
-def without_passages(own: list[str], repeated: set[int], passage_lines: int = 2) -> tuple[str, int]:
-    groups = groupby(enumerate(own), key=lambda numbered: numbered[0] in repeated)
-    runs = [([line for _, line in run], again) for again, run in groups]
-    rest = [line for run, again in runs if not (again and is_passage(run, passage_lines)) for line in run]
-    return "\n".join(rest), len(own) - len(rest)
+def words_in(run: list[str]) -> int:
+    return len(" ".join(run).split())
 
 
 def one_after_the_other(texts: list[str]) -> list[tuple]:
+    """Remember every chunk, what it grows into, and the shortest runs of over fifty words. Cut what was seen."""
     seen, results = set(), []
     for doc_id, text in enumerate(texts):
-        own, repeated = text.split("\n"), set()
-        borders = accumulate((chunk.count("\n") + 1 for chunk in chunks_of(text)), initial=0)
-        for first, stop in sorted({*pairwise(borders), *((first, first + 2) for first in range(len(own) - 1))}):
-            if (span := tuple(own[first:stop])) in seen:
+        own, repeated, in_chunks = text.split("\n"), set(), set()
+        several = [(a, b) for a, b in pairwise(Chunks(pa.array([text]), Chunking()).borders.tolist()) if b - a > 1]
+        probes = [(first, stop, "chunk", first, stop) for first, stop in several]
+        for (low, _), (first, stop), (_, high) in zip([(0, 0), *several], several, [*several[1:], (0, len(own))]):
+            probes += [(n, n + 1, "before", n, stop) for n in range(max(low - 1, 0), first)]
+            probes += [(n, n + 1, "after", first, n + 1) for n in range(stop, high)]
+        runs = set()
+        for n in range(len(own)):
+            for spans in (((n, stop) for stop in range(n, len(own) + 1)), ((a, n + 1) for a in range(n, -1, -1))):
+                runs.add(next((span for span in spans if words_in(own[slice(*span)]) > 50), None))
+        for first, stop, kind, *covered in sorted([*probes, *((*run, "run", *run) for run in runs - {None})]):
+            if (key := (kind, *own[slice(*covered)])) in seen:
                 repeated.update(range(first, stop))
-            seen.add(span)
-        results.append((doc_id, *without_passages(own, repeated)))
+                in_chunks.update(range(first, stop) if kind == "chunk" else ())
+            seen.add(key)
+        rest = []
+        for again, numbers in groupby(range(len(own)), key=repeated.__contains__):
+            run = {n: own[n] for n in numbers}
+            least = 10 if in_chunks & run.keys() else 51
+            rest += [] if again and words_in(list(run.values())) >= least else run.values()
+        results.append((doc_id, "\n".join(rest), len(own) - len(rest)))
     return results
 
 
-def by_every_run_of_lines(texts: list[str], passage_lines: int) -> list[tuple]:
-    """Without any chunks: a line is repeated if it is long and was seen, or lies in a passage that was."""
-    seen, results = set(), []
-    for doc_id, text in enumerate(texts):
-        own, repeated = text.split("\n"), set()
+def in_runs_seen_before(texts: list[str], least_words: int) -> list[Counter]:
+    """Without any chunks: the lines of each text that lie in a run of so many words that came earlier."""
+    seen, counts = set(), []
+    for own in (text.split("\n") for text in texts):
+        repeated = set()
         for first, stop in combinations(range(len(own) + 1), 2):
-            run = own[first:stop]
-            if tuple(run) in seen and (is_passage(run, passage_lines) or all(len(line.split()) > 25 for line in run)):
+            if tuple(own[first:stop]) in seen and words_in(own[first:stop]) >= least_words:
                 repeated.update(range(first, stop))
-            seen.add(tuple(run))
-        results.append((doc_id, *without_passages(own, repeated, passage_lines)))
-    return results
+            seen.add(tuple(own[first:stop]))
+        counts.append(Counter(own[n] for n in repeated))
+    return counts
 
 
 def test_chunks_survive_a_shift_of_their_lines():
@@ -90,8 +101,7 @@ def test_the_result_equals_reading_the_documents_one_after_the_other(spark):
     assert corpus.count("Read more") > 10
 
 
-@pytest.mark.parametrize("passage_lines", [2, 5])
-def test_passages_of_short_lines_go_whole_wherever_chunks_end(spark, passage_lines):
+def test_passages_of_over_fifty_words_go_whole_wherever_chunks_end(spark):
     random, texts = Random(11), []
     for count in [*range(2, 9)] * 12:
         passage = [prose(random, random.choice([4, 9, 17, 25, 25, 26, 55])) for _ in range(count)]
@@ -100,8 +110,32 @@ def test_passages_of_short_lines_go_whole_wherever_chunks_end(spark, passage_lin
     random.shuffle(texts)
     twice = lines(random, 9)
     texts.append("\n".join([*twice, *lines(random, 2), *twice, *lines(random, 1)]))
-    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)), Chunking(passage_lines=passage_lines))
-    assert tuples(cleaned) == by_every_run_of_lines(texts, passage_lines)
+    cleaned = tuples(remove_repeated_chunks(documents(spark, enumerate(texts))))
+    removed = [Counter(text.split("\n")) - Counter(rest.split("\n")) for text, (_, rest, _) in zip(texts, cleaned)]
+    for gone, in_passages, seen_at_all in zip(removed, in_runs_seen_before(texts, 51), in_runs_seen_before(texts, 1)):
+        assert in_passages <= gone <= seen_at_all
+
+
+def test_only_the_rolling_hash_finds_short_repeats_and_they_grow_to_their_edges(spark):
+    random = Random(12)
+    menus, hosts = [lines(random, 24, words=2) for _ in range(20)] * 2, [lines(random, 6) for _ in range(40)]
+    texts = ["\n".join([*own[:3], *menu, *own[3:]]) for own, menu in zip(hosts, menus)]
+    docs = documents(spark, enumerate(texts))
+    assert [text for _, text, _ in tuples(remove_repeated_chunks(docs))] == texts[:20] + list(map("\n".join, hosts[20:]))
+    assert [text for _, text, _ in tuples(remove_repeated_chunks(docs, Chunking(mean_lines=2**62)))] == texts
+
+
+def test_closing_brackets_stay_and_stored_documents_are_neither_shuffled_nor_copied(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(findings, "HOME_BITS", 1)
+    monkeypatch.setattr(findings, "FINDINGS_PER_FOLDER", 3)
+    code = "".join(f"int f{n}() {{\n  if (g({n})) {{\n    return {n};\n  }}\n}}\n" for n in range(200))
+    notice = prose(Random(13), 60)
+    rows = [(0, f"{notice}\n{code}"), *((n // 2, f"Own {n // 2}\n{notice}") for n in range(2, 30))]
+    docs = stored(with_clashing_columns(documents(spark, rows), "_metadata home").repartition(3), "given")
+    cleaned = remove_repeated_chunks(docs)
+    assert [row[:2] for row in tuples(cleaned)] == [rows[0], *((n, f"Own {n}") for n, _ in rows[1:])]
+    assert "Exchange" not in physical_plan(cleaned) and cleaned.inputFiles() == docs.inputFiles()
 
 
 def test_only_the_passage_and_one_side_of_line_ends_go(spark):
@@ -112,9 +146,9 @@ def test_only_the_passage_and_one_side_of_line_ends_go(spark):
 
 
 def test_bytes_decide_where_all_fingerprints_collide(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "mix", np.zeros_like)
+    monkeypatch.setattr(line_chunks, "mix", np.zeros_like)
     one, other = prose(Random(4), 60), prose(Random(5), 60)
-    assert set(Chunks(pa.array([one, other]), Chunking()).fingerprints) == {0}
+    assert set(Probes(pa.array([one, other]), Chunking()).fingerprints) == {0}
     cleaned = remove_repeated_chunks(documents(spark, enumerate([one, other, other])))
     assert tuples(cleaned) == [(0, one, 0), (1, other, 0), (2, "", 1)]
 

@@ -9,8 +9,10 @@ import pytest
 
 from ordermill.llm.minhash_dedup import LEAST_TEXT_BYTES, drop_near_duplicates, near_duplicates, neighbourhoods
 from ordermill.llm.signatures import MinHash
+from ordermill.operators import skew
+from ordermill.sources.scratch import stored
 from ordermill.sources.tables import local_table
-from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose, with_clashing_columns, words
+from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, physical_plan, prose, with_clashing_columns, words
 from tests.support.comparing import tuples
 
 
@@ -106,3 +108,12 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_signature_too_short_for_its_radius_is_refused():
     with pytest.raises(ValueError, match="more symbols"):
         MinHash(similarity=0.01, symbols=8)
+
+
+def test_dropping_neither_shuffles_nor_copies_stored_documents(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    rows = [(n, f"{prose(Random(n % 5), 200)} {n // 10}") for n in range(30)]
+    docs = stored(documents(spark, rows).repartition(3), "given")
+    kept = drop_near_duplicates(docs)
+    assert tuples(kept) == rows[:5]
+    assert "Exchange" not in physical_plan(kept) and kept.inputFiles() == docs.inputFiles()
