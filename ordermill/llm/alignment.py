@@ -8,7 +8,7 @@ A text that is null or empty has no tokens. Neither has one that a tokenizer doe
 one that is not UTF-8. Texts of any length count whole, and a repeated row counts again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
@@ -101,10 +101,11 @@ def alignment_digests(aligned: DataFrame) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numerals = cache(_numerals)
         for batch in batches:
             tokens_before = offsets_of(batch["a_ids"].value_lengths().to_numpy())[:-1]
             for start, stop in pairwise([*run_starts(tokens_before // DIGESTED_TOKENS).tolist(), len(batch)]):
-                yield _digest(batch[start:stop])
+                yield _digest(batch[start:stop], numerals)
 
     return aligned.mapInArrow(digest, DIGEST_SCHEMA)
 
@@ -194,20 +195,20 @@ def _encoded(texts: pa.Array, tokenizer: Tokenizer) -> tuple[Encoding, np.ndarra
     return Encoding(ids.astype(np.int32), offsets, bounds[1:]), fits.to_numpy(zero_copy_only=False)
 
 
-def _digest(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _digest(rows: pa.RecordBatch, numerals: Callable[[int], pa.Array]) -> pa.RecordBatch:
     n_a, n_b, n_cuts = (rows[name].value_lengths().to_numpy().astype(np.int64) for name in ("a_ids", "b_ids", "a_cuts"))
     n_best, count_sum = (
         range_sums(rows[name].flatten().cast(pa.int64()).to_numpy(), offsets_of(n_cuts))
         for name in ("link_is_best", "link_counts")
     )
-    written, bounds = _written_groups(rows, n_a, n_b, n_cuts)
+    written, bounds = _written_groups(rows, n_a, n_b, n_cuts, numerals)
     hashes = [sha256(written[start : stop - 1]).hexdigest() if start < stop else "" for start, stop in pairwise(bounds)]
     figures = {"n_a": n_a, "n_b": n_b, "n_groups": n_cuts, "n_links": n_cuts, "n_best": n_best, "count_sum": count_sum}
     return pa.record_batch({"doc_id": rows["doc_id"], **figures, "groups_sha256": hashes})
 
 
 def _written_groups(
-    rows: pa.RecordBatch, n_a: np.ndarray, n_b: np.ndarray, n_cuts: np.ndarray
+    rows: pa.RecordBatch, n_a: np.ndarray, n_b: np.ndarray, n_cuts: np.ndarray, numerals: Callable[[int], pa.Array]
 ) -> tuple[np.ndarray, list[int]]:
     """The groups of all rows as text, each with a closing semicolon, and the offsets of the rows in it."""
     a_cuts, b_cuts = (
@@ -215,15 +216,14 @@ def _written_groups(
         for name, counts in (("a_cuts", n_a), ("b_cuts", n_b))
     )
     is_a = np.repeat(np.tile([True, False], len(a_cuts) - 1), np.stack([np.diff(a_cuts), np.diff(b_cuts)], 1).ravel())
-    numerals = np.empty(len(is_a), np.int32)
-    numerals[is_a], numerals[~is_a] = (3 * rows[name].flatten().to_numpy() for name in ("a_ids", "b_ids"))
-    numerals[a_cuts[1:] + b_cuts[:-1] - 1] += 1
-    numerals[a_cuts[1:] + b_cuts[1:] - 1] += 2
-    written, bounds = text_bytes(_numerals(int(numerals.max(initial=0) // 3).bit_length()).take(numerals))
+    entries = np.empty(len(is_a), np.int32)
+    entries[is_a], entries[~is_a] = (3 * rows[name].flatten().to_numpy() for name in ("a_ids", "b_ids"))
+    entries[a_cuts[1:] + b_cuts[:-1] - 1] += 1
+    entries[a_cuts[1:] + b_cuts[1:] - 1] += 2
+    written, bounds = text_bytes(numerals(int(entries.max(initial=0) // 3).bit_length()).take(entries))
     return written, bounds[offsets_of(n_a + n_b)].tolist()
 
 
-@cache
 def _numerals(bits: int) -> pa.Array:
     """Every id of so many bits in decimal, three times: within a list, at the end of A's, and at the end of B's."""
     return pa.array([f"{number}{sign}" for number in range(1 << bits) for sign in ",|;"], pa.large_binary())

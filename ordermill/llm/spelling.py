@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import tokenizers
 from sentencepiece import SentencePieceProcessor
 
-from ordermill.llm.arrays import binary_array, offsets_of, sorted_distinct, text_bytes
+from ordermill.llm.arrays import binary_array, nulled, offsets_of, sorted_distinct, text_bytes
 from ordermill.llm.byte_pairs import WHITE_SPACE_LEADS, BytePairEncoder
 from ordermill.llm.sentence_pieces import load_piece_model
 
@@ -67,7 +67,7 @@ class ByteLevelTokenizer(BytePairEncoder):
         if not len(overlong):
             return super().encode(texts)
         is_slow = np.isin(np.arange(len(texts)), np.searchsorted(offsets, overlong, "right") - 1)
-        ids, bounds = super().encode(pc.if_else(is_slow, None, texts))
+        ids, bounds = super().encode(nulled(texts, is_slow))
         encoded = np.split(ids, bounds[1:-1])
         for row in np.flatnonzero(is_slow).tolist():
             text = data[offsets[row] : offsets[row + 1]].tobytes().decode()

@@ -68,7 +68,7 @@ def test_encoding_each_word_once_equals_encoding_whole_texts(both, libraries):
     whole = [own.ids for own in libraries[0].encode_batch([f" {text}" for text in texts])], libraries[1].encode(texts)
     for tokenizer, expected in zip(both, whole):
         for count in (0, 3_000, len(texts)):
-            ids, offsets = tokenizer.encode(pa.array(["", *(f" {text}" for text in texts[:count]), ""]))
+            ids, offsets = tokenizer.encode(pa.array([" x", "", *(f" {text}" for text in texts[:count]), ""])[1:])
             assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [[], *expected[:count], []]
 
 
