@@ -3,14 +3,17 @@
 Unit vectors reach a cosine `t` only within the distance `epsilon = sqrt(2 - 2t)`. They are sorted by their cells in a
 grid of that width over the leading principal axes. The sequence is then joined with itself recursively: intervals are
 split, and a pair is skipped once its bounding boxes lie more than epsilon apart. A projection never lengthens a
-distance, so no link is lost. Spark joins run the recursion down to blocks, and tasks continue it within each pair.
+distance, so no link is lost. Spark joins run the recursion down to intervals that fit into a task. A task gets two of
+them and continues it down to blocks, so a vector is shipped once per interval that it may reach, not once per block.
 
 How much is skipped depends on the data. Vectors that spread evenly over many dimensions leave few distant
 intervals, and the work then approaches all pairs of blocks within a label.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import sqrt
+from functools import cache
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,15 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import list_array, lowest_connected
 from ordermill.llm.duplicates import with_components
 from ordermill.operators.ordering import running_sums
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import checkpointed
 
 # Vectors are compared only within these groups.
 GROUP = ["label", "width"]
 PARTS_PER_INTERVAL = 16
 LEAF_SIZE = 256
+LEAST_BLOCKS_PER_INTERVAL = 8
+INTERVAL_BYTES = 32 << 20
 ROUNDING_MARGIN = 1e-6
 COMPARABLE = (
     "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0) "
@@ -34,13 +40,18 @@ COMPARABLE = (
 
 
 def embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.93, axes: int = 8, block_size: int = 2048, fit_rows: int = 8192
+    vectors: DataFrame,
+    threshold: float = 0.93,
+    axes: int = 8,
+    interval_bytes: int = INTERVAL_BYTES,
+    fit_rows: int = 8192,
 ) -> DataFrame:
     """Link the vectors of equal `label` whose cosine, in double precision, is `threshold` or more.
 
     Returns per row `vec_id`, `n_links` (other rows linked directly), `component_id` (the lowest id reachable) and
-    `kept`. The grid's `axes` are fitted on at most `fit_rows` vectors; like `block_size`, they decide only the cost.
-    Equal vectors are compared once, and a task reports a count and one link per vector, never the pairs.
+    `kept`. The grid's `axes` are fitted on at most `fit_rows` vectors, and an interval holds at most `interval_bytes` of
+    vectors; all three decide only the cost. Equal vectors are compared once, and a task reports a count and one link
+    per vector, never the pairs.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Vectors of different lengths never link. A repeated row counts as one more copy.
@@ -54,14 +65,19 @@ def embedding_duplicates(
         .groupBy("digest", "label")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
-    grid = Grid(_principal_axes(distinct, axes, fit_rows), threshold)
-    ordered = checkpointed(_in_grid_order(distinct, grid, block_size))
-    seats = close_block_pairs(ordered, grid).selectExpr("*", "explode(array_distinct(array(first, second))) AS block")
+    count = distinct.count()
+    grid = Grid(_principal_axes(distinct, count, axes, fit_rows), threshold)
+    # Intervals are as long as they can be while their pairs still give every task some work.
+    length = max(count // isqrt(2 * shuffle_partitions(vectors.sparkSession)), LEAST_BLOCKS_PER_INTERVAL * LEAF_SIZE)
+    interval = f"(position - 1) div least({length}, greatest({interval_bytes} div (8 * width), 1)) AS interval_no"
+    ordered = checkpointed(_in_grid_order(distinct, grid).selectExpr("*", interval))
+    seats = close_intervals(ordered, grid).selectExpr("*", "explode(array_distinct(array(first, second))) AS interval_no")
     found = checkpointed(
         ordered.drop("point")
-        .join(seats, [*GROUP, "block"])
+        .join(seats, [*GROUP, "interval_no"])
+        .repartition(shuffle_partitions(vectors.sparkSession), *GROUP, "first", "second")
         .groupBy(*GROUP, "first", "second")
-        .applyInArrow(lambda pair: _join_blocks(grid, pair), "node long, links long, lowest long")
+        .applyInArrow(lambda pair: _join_intervals(grid, pair), "node long, links long, lowest long")
     )
     counted = distinct.select("digest", "node", "copies").join(
         found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
@@ -88,30 +104,47 @@ class Grid:
         shared = min(units.shape[1], len(self.axes))
         return units[:, :shared] @ self.axes[:shared]
 
-    def are_distant(self, first: np.ndarray, second: np.ndarray) -> bool:
-        gaps = np.maximum(first.min(0) - second.max(0), second.min(0) - first.max(0)).clip(min=0)
-        return gaps @ gaps > self.epsilon**2
-
-
-def close_block_pairs(ordered: DataFrame, grid: Grid) -> DataFrame:
-    """The blocks `first` <= `second` of each group that the recursion cannot prove distant, by their `point`s."""
+    def close_blocks(self, points: np.ndarray, first: range, second: range) -> Iterator[tuple[range, range]]:
+        """Halve two intervals of points down to blocks, and yield those pairs that cannot be proved distant."""
+
+        @cache
+        def box(interval: range) -> tuple[np.ndarray, np.ndarray]:
+            return points[interval.start : interval.stop].min(0), points[interval.start : interval.stop].max(0)
+
+        waiting = [(first, second)]
+        while waiting:
+            first, second = waiting.pop()
+            (low, high), (other_low, other_high) = box(first), box(second)
+            gaps = np.maximum(low - other_high, other_low - high).clip(min=0)
+            if first[0] >= second[-1] or gaps @ gaps > self.epsilon**2:
+                continue
+            if len(first) > max(len(second), LEAF_SIZE):
+                waiting += [(first[: len(first) // 2], second), (first[len(first) // 2 :], second)]
+            elif len(second) > LEAF_SIZE:
+                waiting += [(first, second[: len(second) // 2]), (first, second[len(second) // 2 :])]
+            else:
+                yield first, second
+
+
+def close_intervals(ordered: DataFrame, grid: Grid) -> DataFrame:
+    """The `interval_no`s `first` <= `second` of each group that the recursion cannot prove distant by their `point`s."""
     corners = [
         F.array(*(extreme(F.col(name)[axis]) for axis in range(grid.axes.shape[1]))).alias(name)
         for name, extreme in (("low", F.min), ("high", F.max))
     ]
-    points = ordered.selectExpr(*GROUP, "block", "point AS low", "point AS high")
-    boxes = checkpointed(points.groupBy(*GROUP, "block").agg(*corners))
-    last_block, spans = boxes.agg(F.max("block")).first()[0] or 0, [1]
-    while spans[-1] * PARTS_PER_INTERVAL <= last_block:
+    points = ordered.selectExpr(*GROUP, "interval_no", "point AS low", "point AS high")
+    boxes = checkpointed(points.groupBy(*GROUP, "interval_no").agg(*corners))
+    last, spans = boxes.agg(F.max("interval_no")).first()[0] or 0, [1]
+    while spans[-1] * PARTS_PER_INTERVAL <= last:
         spans.append(spans[-1] * PARTS_PER_INTERVAL)
 
     squared_gap = " + ".join(
         f"pow(greatest(a.low[{axis}] - b.high[{axis}], b.low[{axis}] - a.high[{axis}], 0), 2)"
         for axis in range(grid.axes.shape[1])
     )
-    pairs = boxes.where("block = 0").selectExpr(*GROUP, "block AS first", "block AS second")
+    pairs = boxes.where("interval_no = 0").selectExpr(*GROUP, "interval_no AS first", "interval_no AS second")
     for span in reversed(spans):
-        intervals = boxes.groupBy(*GROUP, F.expr(f"block div {span} AS part")).agg(*corners)
+        intervals = boxes.groupBy(*GROUP, F.expr(f"interval_no div {span} AS part")).agg(*corners)
         whole, box = f"part div {PARTS_PER_INTERVAL}", "struct(part, low, high)"
         pairs = (
             pairs.join(intervals.selectExpr(*GROUP, f"{whole} AS first", f"{box} AS a"), [*GROUP, "first"])
@@ -125,12 +158,12 @@ def close_block_pairs(ordered: DataFrame, grid: Grid) -> DataFrame:
 def _units(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, scaled to length 1 without overflow."""
     matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1], out=matrix)
+    return np.divide(matrix, np.linalg.norm(matrix, axis=1, keepdims=True), out=matrix)
 
 
-def _principal_axes(distinct: DataFrame, count: int, fit_rows: int) -> np.ndarray:
-    share = min(1.0, fit_rows / max(distinct.count(), 1))
+def _principal_axes(distinct: DataFrame, rows: int, count: int, fit_rows: int) -> np.ndarray:
+    share = min(1.0, fit_rows / max(rows, 1))
     sample = distinct.select("embedding").sample(share, seed=0).limit(fit_rows).toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return np.ones((1, 1))
@@ -140,8 +173,8 @@ def _principal_axes(distinct: DataFrame, count: int, fit_rows: int) -> np.ndarra
     return np.linalg.eigh(units.T @ units).eigenvectors[:, ::-1][:, :count].copy()
 
 
-def _in_grid_order(distinct: DataFrame, grid: Grid, block_size: int) -> DataFrame:
-    """Give each vector its `point`, its `position` in the grid order of its group, and the `block` of that."""
+def _in_grid_order(distinct: DataFrame, grid: Grid) -> DataFrame:
+    """Give each vector its `point`, and its `position` in the grid order of its group."""
     axis_count = grid.axes.shape[1]
 
     def project(embeddings: pa.Array) -> pa.Array:
@@ -155,31 +188,29 @@ def _in_grid_order(distinct: DataFrame, grid: Grid, block_size: int) -> DataFram
     # Rounding in the projection may differ between attempts, so the order must rest on one of them.
     placed = checkpointed(distinct.drop("digest").withColumns({"width": F.size("embedding"), "point": point}))
     in_cells = placed.withColumns(cells)
-    numbered = running_sums(in_cells, GROUP, [*cells, "node"], keys=in_cells, position="1").drop(*cells)
-    return numbered.selectExpr("*", f"(position - 1) div {block_size} AS block")
+    return running_sums(in_cells, GROUP, [*cells, "node"], keys=in_cells, position="1").drop(*cells)
 
 
-def _join_blocks(grid: Grid, pair: pa.Table) -> pa.Table:
-    """Join two blocks, or one with itself. Returns each linked vector's number of links and lowest relative."""
+def _join_intervals(grid: Grid, pair: pa.Table) -> pa.Table:
+    """Join two intervals, or one with itself. Returns each linked vector's number of links and lowest relative."""
     pair = pair.sort_by("position")
     units = _units(pair["embedding"].combine_chunks())
-    nodes, copies, blocks = (pair[name].to_numpy() for name in ("node", "copies", "block"))
-    points, by_id, everyone = grid.points(units), np.argsort(nodes), np.arange(len(pair))
-    rank, links, lowest = np.argsort(by_id), np.zeros(len(pair), np.int64), everyone
-
-    waiting = [(everyone[blocks == blocks[0]], everyone[blocks == blocks[-1]])]
-    while waiting:
-        first, second = waiting.pop()
-        if first[0] >= second[-1] or grid.are_distant(points[first], points[second]):
-            continue
-        if len(first) > max(len(second), LEAF_SIZE):
-            waiting += [(half, second) for half in np.array_split(first, 2)]
-        elif len(second) > LEAF_SIZE:
-            waiting += [(first, half) for half in np.array_split(second, 2)]
-        elif (linked := (units[first] @ units[second].T >= grid.threshold) & (first[:, None] < second)).any():
+    nodes, copies, numbers = (pair[name].to_numpy() for name in ("node", "copies", "interval_no"))
+    by_id, everyone, links = np.argsort(nodes), np.arange(len(pair)), np.zeros(len(pair), np.int64)
+    rank, edges, unmerged = np.argsort(by_id), [(everyone, everyone)], 0
+
+    intervals = (range(*np.searchsorted(numbers, [number, number + 1])) for number in (numbers[0], numbers[-1]))
+    for blocks in grid.close_blocks(grid.points(units), *intervals):
+        first, second = (slice(block.start, block.stop) for block in blocks)
+        linked = units[first] @ units[second].T >= grid.threshold
+        if linked.any():
+            linked &= everyone[first, None] < everyone[second]
             links[first] += linked @ copies[second]
             links[second] += copies[first] @ linked
             left, right = np.nonzero(linked)
-            ends = np.concatenate([rank[first[left]], everyone]), np.concatenate([rank[second[right]], lowest])
-            lowest = lowest_connected(len(pair), *ends)
+            edges.append((rank[first][left], rank[second][right]))
+            unmerged += len(left)
+        if unmerged > len(pair):
+            edges, unmerged = [(everyone, lowest_connected(len(pair), *np.hstack(edges)))], 0
+    lowest = lowest_connected(len(pair), *np.hstack(edges))
     return pa.table({"node": nodes, "links": links, "lowest": nodes[by_id[lowest[rank]]]}).filter(links > 0)

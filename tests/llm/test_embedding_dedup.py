@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ordermill.llm import embedding_dedup
-from ordermill.llm.embedding_dedup import Grid, close_block_pairs, embedding_duplicates
+from ordermill.llm.embedding_dedup import Grid, close_intervals, embedding_duplicates
 from ordermill.sources.tables import local_table
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
 from tests.support.comparing import tuples
@@ -22,8 +22,8 @@ def by_all_pairs(ids: list[int], labels: np.ndarray, vectors: np.ndarray, thresh
     return [(node, counts[node], lowest[node], node == lowest[node]) for node in sorted(ids)]
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_size"), [(3, 0.998, 20), (12, 0.8, 300)])
-def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, block_size):
+@pytest.mark.parametrize(("width", "threshold", "interval_rows"), [(3, 0.998, 20), (12, 0.8, 300)])
+def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, interval_rows):
     monkeypatch.setattr(embedding_dedup, "LEAF_SIZE", 16)
     random = np.random.default_rng(width)
     vectors, labels = random.normal(size=(900, width)), random.choice(3, 900, p=[0.8, 0.15, 0.05])
@@ -32,16 +32,36 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, width, th
     ids = (random.permutation(900) * 7 - 100).tolist()
 
     rows = local_table(spark, zip(ids, labels.tolist(), vectors.tolist()), SCHEMA)
-    result = embedding_duplicates(rows, threshold, block_size=block_size, fit_rows=200)
+    result = embedding_duplicates(rows, threshold, interval_bytes=8 * width * interval_rows, fit_rows=200)
     assert tuples(result) == by_all_pairs(ids, labels, vectors, threshold)
 
 
 def test_distant_intervals_are_skipped_on_every_level(spark):
-    along_a_line = spark.range(300).selectExpr("0 AS label", "1 AS width", "id AS block", "array(id * 0.3D) AS point")
-    pairs = close_block_pairs(along_a_line, Grid(np.ones((1, 1)), threshold=0.93)).select("first", "second")
+    along_a_line = spark.range(300).selectExpr("0 AS label", "1 AS width", "id interval_no", "array(id * 0.3D) point")
+    pairs = close_intervals(along_a_line, Grid(np.ones((1, 1)), threshold=0.93)).select("first", "second")
     assert tuples(pairs) == [(first, second) for first in range(300) for second in (first, first + 1) if second < 300]
 
 
+def test_a_task_skips_the_distant_blocks_of_its_intervals():
+    points = np.repeat(0.3 * np.arange(64.0), embedding_dedup.LEAF_SIZE)[:, None]
+    whole = range(len(points))
+    assert len(list(Grid(np.ones((1, 1)), threshold=0.93).close_blocks(points, whole, whole))) == 64 + 63
+
+
+def test_a_cosine_at_the_threshold_links_and_a_vector_is_shipped_once_per_interval(spark, monkeypatch):
+    shipped, join_intervals = spark.sparkContext.accumulator(0), embedding_dedup._join_intervals
+    monkeypatch.setattr(embedding_dedup, "LEAF_SIZE", 16)
+    monkeypatch.setattr(
+        embedding_dedup, "_join_intervals", lambda grid, pair: shipped.add(len(pair)) or join_intervals(grid, pair)
+    )
+    # These two have a cosine of exactly 0.93, as their lengths are 1 and 100. The third is a little longer.
+    vectors = np.random.default_rng(1).normal(size=(2_000, 64))
+    vectors[:3] = np.pad([[1, 0, 0, 0, 0, 0], [93, 36, 7, 2, 1, 1], [93, -36, -7, -2, -1, -1.001]], [(0, 0), (0, 58)])
+    result = embedding_duplicates(local_table(spark, [(n, 0, own) for n, own in enumerate(vectors.tolist())], SCHEMA))
+    assert tuples(result.where("n_links > 0")) == [(0, 1, 0, True), (1, 1, 0, False)]
+    assert shipped.value == 2 * len(vectors)
+
+
 def test_odd_rows_link_with_nothing_and_repeats_count_as_copies(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [-float("inf"), 1.0]]
     alone = [(n, 1, vector) for n, vector in enumerate(unusable * 2)] + [(20, None, [1, 0]), (21, None, [1, 0])]
