@@ -9,6 +9,7 @@ import operator
 import zlib
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from uuid import uuid4
@@ -174,14 +175,25 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         filesystem, folder = resolve(self._location)
         filesystem.create_dir(folder)
         members, drafts = map(gzip_member, chain.from_iterable(map(_encode_batch, iterator))), []
-        for first in members:
-            drafts.append(f"{folder}/{uuid4().hex}.warc.gz{DRAFT_SUFFIX}")
-            with filesystem.open_output_stream(drafts[-1], compression=None, buffer_size=BUFFER_BYTES) as stream:
-                size = stream.write(first)
-                while size < self._file_bytes and (member := next(members, None)):
-                    size += stream.write(member)
+        try:
+            for first in members:
+                drafts.append(f"{folder}/{uuid4().hex}.warc.gz{DRAFT_SUFFIX}")
+                with filesystem.open_output_stream(drafts[-1], compression=None, buffer_size=BUFFER_BYTES) as stream:
+                    size = stream.write(first)
+                    while size < self._file_bytes and (member := next(members, None)):
+                        size += stream.write(member)
+        except BaseException:
+            self.abort([Files(drafts)])
+            raise
         return Files(drafts)
 
+    def abort(self, messages: list[Files | None]) -> None:
+        """Remove the drafts that this write has made. A task that failed has no message."""
+        filesystem, _ = resolve(self._location)
+        for draft in (draft for message in messages if message for draft in message.paths):
+            with suppress(FileNotFoundError):
+                filesystem.delete_file(draft)
+
     def commit(self, messages: list[Files]) -> None:
         filesystem, folder = resolve(self._location)
         filesystem.create_dir(folder)

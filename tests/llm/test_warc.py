@@ -120,3 +120,20 @@ def test_files_roll_over_stay_unseen_until_committed_and_are_packed_into_partiti
     writer.commit([attempt])
     reader = WarcReader(str(tmp_path), min_partitions=3)
     assert [len(part.paths) for part in reader.partitions()] == [2, 2, 2] and len(rows_of(reader)) == 12
+
+
+def test_a_failed_write_removes_its_own_drafts_and_nothing_else(tmp_path):
+    headers = pa.array([[("WARC-Type", "resource")]] * 2, pa.map_(pa.string(), pa.string()))
+    batch, writer = pa.record_batch({"headers": headers, "block": [b"a", b"b"]}), WarcWriter(str(tmp_path), file_bytes=1)
+
+    def failing():
+        yield batch
+        raise OSError("this failure is made up for the test")
+
+    (tmp_path / "of another job.warc.gz.open").touch()
+    finished = writer.write(iter([batch]))
+    with pytest.raises(OSError, match="made up"):
+        writer.write(failing())
+    assert len(list(tmp_path.iterdir())) == 3
+    writer.abort([finished, None])
+    assert [file.name for file in tmp_path.iterdir()] == ["of another job.warc.gz.open"]
