@@ -1,11 +1,15 @@
 """A factorization machine for two classes, over sets of terms (Rendle, "Factorization machines", 2010)."""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 
 from ordermill.llm.arrays import offsets_of, owners, range_sums, ranges, sigmoid
 
+# Pairs are tested on square blocks of this many rows and columns.
+BLOCK = 1024
+
 
 @dataclass(frozen=True)
 class Training:
@@ -26,11 +30,23 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class TermSets:
+    """Sets of term numbers in a row, and the `offsets` between which each lies."""
+
+    terms: np.ndarray
+    offsets: np.ndarray
+
+    def __getitem__(self, rows: np.ndarray) -> "TermSets":
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return TermSets(self.terms[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """A bias, a weight per term, and per term a row of factors whose dot products weigh the pairs of terms.
 
-    The sum over pairs is divided by the number of terms, so that it grows no faster with a text than the linear part.
+    A pair weighs the same however many other terms a text has.
     """
 
     bias: np.ndarray
@@ -43,67 +59,79 @@ class FactorizationMachine:
 
     def gradients(self, terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradients of the mean logistic loss for bias, weights and factors."""
-        probabilities, factor_sums, scales = self._evaluate(terms, offsets)
+        probabilities, factor_sums = self._evaluate(terms, offsets)
         errors, rows = (probabilities - labels) / len(labels), owners(offsets)
+        per_row = (errors, *(errors * sums for sums in factor_sums.T))
+        pulls = np.column_stack([np.bincount(terms, values[rows], len(self.weights)) for values in per_row])
+        return [errors.sum().reshape(1, 1), pulls[:, :1], pulls[:, 1:] - pulls[:, :1] * self.factors]
 
-        def per_term(values: np.ndarray) -> np.ndarray:
-            return np.bincount(terms, values[rows], len(self.weights))[:, None]
-
-        pulls = np.hstack([per_term(errors * scales * sums) for sums in factor_sums.T])
-        return [errors.sum().reshape(1, 1), per_term(errors), pulls - per_term(errors * scales) * self.factors]
-
-    def _evaluate(self, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scales = 1 / np.maximum(np.diff(offsets), 1)
-        factor_sums = np.column_stack([range_sums(factor[terms], offsets) for factor in self.factors.T.copy()])
-        squares = range_sums((self.factors**2).sum(1)[terms], offsets)
-        pairs = ((factor_sums**2).sum(1) - squares) / 2
-        linear = self.bias[0] + range_sums(self.weights[:, 0][terms], offsets)
-        return sigmoid(linear + scales * pairs), factor_sums, scales
+    def _evaluate(self, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        factor_sums = range_sums(self.factors[terms], offsets)
+        alone = self.weights[:, 0] - np.einsum("ij,ij->i", self.factors, self.factors) / 2
+        return sigmoid(self.bias[0] + range_sums(alone[terms], offsets) + (factor_sums**2).sum(1) / 2), factor_sums
 
 
 def fit_machine(
-    terms: np.ndarray,
-    offsets: np.ndarray,
-    labels: np.ndarray,
-    term_costs: np.ndarray,
-    training: Training = Training(),
-    paces: float | np.ndarray = 1.0,
+    sets: TermSets, labels: np.ndarray, term_costs: np.ndarray, training: Training = Training()
 ) -> FactorizationMachine:
-    """Fit the sets of terms between `offsets` to their labels. Without rows, every probability is one half.
+    """Fit sets of terms to their labels. Without rows, every probability is one half.
 
-    `term_costs` scales the penalty on each term's weight (Zou, "The adaptive lasso and its oracle properties", 2006).
-    `paces` scales the first values and the steps of each term's factors.
+    `term_costs` scales both penalties for each term (Zou, "The adaptive lasso and its oracle properties", 2006). A
+    term of infinite cost keeps weight and factors of 0.
     """
-    random, count = np.random.default_rng(training.seed), len(labels)
+    random, count, costs = np.random.default_rng(training.seed), len(labels), term_costs[:, None]
     prior = np.log((labels.sum() + 1) / (count - labels.sum() + 1))
-    paces = np.reshape(paces, (-1, 1))
-    factors = random.normal(0, 0.1, (len(term_costs), training.rank)) * paces
-    machine = FactorizationMachine(np.full((1, 1), prior), np.zeros((len(term_costs), 1)), factors)
+    factors = random.normal(0, 0.1, (len(costs), training.rank)) * np.isfinite(costs)
+    machine = FactorizationMachine(np.full((1, 1), prior), np.zeros((len(costs), 1)), factors)
     groups = [
         _AdaGrad(machine.bias, training.learning_rate, 0, count),
-        _AdaGrad(machine.weights, training.learning_rate, training.sparsity * term_costs[:, None], count),
-        _AdaGrad(machine.factors, training.factor_learning_rate * paces, training.factor_sparsity, count),
+        _AdaGrad(machine.weights, training.learning_rate, training.sparsity * costs, count),
+        _AdaGrad(machine.factors, training.factor_learning_rate, training.factor_sparsity * costs, count),
     ]
-    lengths, batch_count = np.diff(offsets), -(-count // training.batch_rows)
+    batch_count = -(-count // training.batch_rows)
     for _ in range(min(training.epochs, -(-training.steps // batch_count)) if count else 0):
-        for batch in np.array_split(random.permutation(count), batch_count):
-            batch_terms = terms[ranges(offsets[batch], lengths[batch])].astype(np.intp)
-            gradients = machine.gradients(batch_terms, offsets_of(lengths[batch]), labels[batch])
-            for group, gradient in zip(groups, gradients):
+        for rows in np.array_split(random.permutation(count), batch_count):
+            batch = sets[rows]
+            for group, gradient in zip(groups, machine.gradients(batch.terms, batch.offsets, labels[rows])):
                 group.step(gradient)
     return machine
 
 
+def interacting_columns(packed: np.ndarray, errors: np.ndarray, variances: np.ndarray, least_score: float) -> np.ndarray:
+    """Which columns of a matrix of packed bits form, with another, a pair that would explain a model's errors.
+
+    This is the score test for the pair's weight: the squared slope of the loss over its variance. Columns are centred,
+    so that one which matters by itself does not pair with all that are common.
+    """
+    starts, found = range(0, 8 * packed.shape[1], BLOCK), np.zeros(8 * packed.shape[1], bool)
+    row_blocks = [slice(first, first + BLOCK) for first in range(0, len(packed), BLOCK)]
+    errors, variances = (values.astype(np.float32)[:, None] for values in (errors, variances))
+
+    def bits(rows: slice, start: int) -> np.ndarray:
+        return np.unpackbits(packed[rows, start // 8 : (start + BLOCK) // 8], axis=1).astype(np.float32)
+
+    means = {start: sum(bits(rows, start).sum(0) for rows in row_blocks) / len(packed) for start in starts}
+    for first, second in combinations_with_replacement(starts, 2):
+        slopes = spreads = 0
+        for rows in row_blocks:
+            left, right = (bits(rows, start) - means[start] for start in (first, second))
+            slopes, spreads = slopes + (left * errors[rows]).T @ right, spreads + (left**2 * variances[rows]).T @ right**2
+        ones, others = np.nonzero(slopes**2 > least_score * spreads) + np.array([[first], [second]])
+        found[ones[ones != others]] = found[others[ones != others]] = True
+    return found
+
+
 class _AdaGrad:
     """Proximal AdaGrad on a matrix, in place, with a step size per row and a penalty on each row's length."""
 
-    def __init__(self, values: np.ndarray, rate: float | np.ndarray, penalty: float | np.ndarray, examples: int):
+    def __init__(self, values: np.ndarray, rate: float, penalty: float | np.ndarray, examples: int):
         self._values, self._rate, self._penalty = values, rate, penalty / max(examples, 1)
         self._squares = np.full((len(values), 1), max(examples, 1) ** -2.0)
 
     def step(self, gradient: np.ndarray) -> None:
-        self._squares += (gradient**2).sum(1, keepdims=True)
-        steps = self._rate / np.sqrt(self._squares)
-        self._values -= steps * gradient
-        lengths = np.linalg.norm(self._values, axis=1, keepdims=True)
-        self._values *= np.maximum(lengths - steps * self._penalty, 0) / np.maximum(lengths, 1e-300)
+        if self._values.size:
+            self._squares += np.einsum("ij,ij->i", gradient, gradient)[:, None]
+            steps = self._rate / np.sqrt(self._squares)
+            self._values -= steps * gradient
+            lengths = np.sqrt(np.einsum("ij,ij->i", self._values, self._values))[:, None]
+            self._values *= np.maximum(lengths - steps * self._penalty, 0) / np.maximum(lengths, 1e-300)

@@ -2,9 +2,13 @@
 
 Next to a weight per term, it learns a weight for every pair of terms. It can thus reject an insult beside the name of
 a group and pass either alone, also where no sum of single weights could.
+
+A long text has millions of pairs, whose chance weights would drown the few that matter. So a term enters the machine
+only on evidence: if it depends on the label by itself, or is in a pair that explains what single weights get wrong.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -13,8 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import list_array, offsets_of, owners, range_hashes, sorted_distinct, text_function
-from ordermill.llm.factorization import FactorizationMachine, Training, fit_machine
+from ordermill.llm.arrays import (
+    binary_array,
+    list_array,
+    offsets_of,
+    owners,
+    range_hashes,
+    sorted_distinct,
+    text_bytes,
+    text_function,
+)
+from ordermill.llm.factorization import FactorizationMachine, TermSets, Training, fit_machine, interacting_columns
 from ordermill.llm.labelled import labelled_sample
 from ordermill.llm.words import NOT_ALPHANUMERIC, Tokens
 from ordermill.sources.scratch import stored
@@ -22,47 +35,47 @@ from ordermill.sources.scratch import stored
 HASH_BITS = 31
 # A word also counts by its first bytes, so that what is learnt about it carries over to its other forms.
 STEM_BYTES = (5, 7)
-# The chi-squared value that chance exceeds once in a thousand times.
-SIGNIFICANT = 10.83
-COMMON_SHARE = 0.05
-# A term that is this many times likelier in toxic texts pays the usual penalty on its weight, and weaker ones more.
+# The chi-squared values that chance exceeds once in a thousand terms, and once in five million pairs.
+SIGNIFICANT, SIGNIFICANT_PAIR = 10.83, 27.0
+# A term that is this many times likelier in toxic texts pays the usual penalties, and weaker ones more.
 TELLING_RATIO = 20
-# Terms that are neither common nor telling by themselves share this many rows of parameters.
-BUCKETS = 1 << 16
-# A bucket in fewer documents learns more slowly in proportion, or one-off words would learn their texts by heart.
-FULL_PACE_DOCUMENTS = 100
+# In the search for pairs, terms share this many buckets, the most promising one in each.
+PAIR_BUCKETS = 4096
+FOLDS = 4
+SPARSITIES, FACTOR_SPARSITIES = (0.01, 0.03, 0.1, 0.3), (0.1, 1.0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The term hashes with parameters of their own, and the machine with a row for each of them, then each bucket."""
+    """The hashes of the terms that matter, and the machine with a row for each."""
 
     terms: pa.Array
     machine: FactorizationMachine
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, training: Training = Training()
+    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, training: Training | None = None
 ) -> ToxicityModel:
     """Fit a machine to `label` (1 for toxic) on a `labelled_sample` of at most `max_rows` documents.
 
-    Spark counts all terms of the sample. A term gets parameters of its own if it depends on the label or is common.
-    Every other term has those of its hash bucket, so rare words that only matter together are learnt too. Repeated
-    rows count once. Without labels every score is one half, and with one class only, every document gets that class.
-    """
-    hashed = text_function(hashed_terms, "array<int>")("text").alias("terms")
-    sample = labelled_sample(docs, labels, max_rows).select("doc_id", "label", hashed)
-    sample = stored(sample.dropDuplicates(["doc_id"]), "terms")
-    terms, costs = _informative_terms(sample)
+    Unless a `training` is given, the penalties are chosen by cross-validation within that sample. Spark counts all its
+    terms. Of each document, only the terms of the model and `PAIR_BUCKETS` bits are collected, however long it is.
 
-    def placed(term_lists: pa.Array) -> pa.Array:
-        return list_array(*_places(terms, term_lists))
+    Repeated rows count once. Without labels every score is one half, and with one class only, every document gets
+    that class.
+    """
+    sample = _Sample(labelled_sample(docs, labels, max_rows))
+    telling = sample.telling_terms()
+    alone = _Design(sample, telling, telling[:0])
+    choices = [training] if training else [Training(sparsity=sparsity) for sparsity in SPARSITIES]
+    additive, probabilities = alone.best_of([replace(choice, rank=0) for choice in choices])
 
-    rows = sample.withColumn("terms", F.arrow_udf(placed, "array<int>")("terms")).toArrow().sort_by("doc_id")
-    places = rows["terms"].combine_chunks()
-    offsets, classes = offsets_of(places.value_lengths().to_numpy()), rows["label"].to_numpy()
-    paces = _paces(terms, places.flatten())
-    return ToxicityModel(terms, fit_machine(places.flatten().to_numpy(), offsets, classes, costs, training, paces))
+    paired = sample.paired_terms(probabilities)
+    design = _Design(sample, telling, paired) if len(paired) else alone
+    if training is None:
+        choices = [Training(sparsity=additive.sparsity, factor_sparsity=penalty) for penalty in FACTOR_SPARSITIES]
+        training, _ = design.best_of(choices)
+    return design.model(training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,39 +104,123 @@ def hashed_terms(texts: pa.Array) -> pa.Array:
     return list_array((entries & ((1 << HASH_BITS) - 1)).astype(np.int32), offsets)
 
 
-def _informative_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The terms that get parameters of their own, and the cost of a weight on each of them and on each bucket."""
-    count, toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-    share = (toxic + 1) / (count + 2)
-    dependence = f"pow(toxic - documents * {share}D, 2) / (documents * {share * (1 - share)}D)"
-    chosen = (
-        sample.selectExpr("explode(terms) AS term", "label")
-        .groupBy("term")
-        .agg(F.count("*").alias("documents"), F.sum("label").alias("toxic"))
-        .where(f"documents > 1 AND (documents >= {COMMON_SHARE * count}D OR {dependence} >= {SIGNIFICANT})")
-    )
-    counts = chosen.toArrow().sort_by("term")
-    toxic_share = (counts["toxic"].to_numpy() + share / 2) / (counts["documents"].to_numpy() + 1 / 2)
-    strength = np.log(toxic_share / (1 - toxic_share) * (1 - share) / share) / np.log(TELLING_RATIO)
-    return counts["term"].combine_chunks(), np.pad(strength, (0, BUCKETS)).clip(min=0.1) ** -4
-
-
-def _paces(terms: pa.Array, places: pa.Array) -> np.ndarray:
-    """How fast the factors at each place learn. Those of a bucket that is not among the sample's `places` stay 0."""
-    found, documents = (column.to_numpy() for column in pc.value_counts(places).flatten())
-    paces = np.zeros(len(terms) + BUCKETS)
-    paces[found] = np.minimum(documents / FULL_PACE_DOCUMENTS, 1)
-    paces[: len(terms)] = 1
-    return paces
+class _Sample:
+    """The hashed terms of labelled documents, which stay with Spark, and their `labels` and `folds` in order of id."""
+
+    def __init__(self, labelled: DataFrame):
+        hashed = text_function(hashed_terms, "array<int>")("text").alias("terms")
+        fold = F.expr(f"pmod(hash(bigint(doc_id)), {FOLDS}) AS fold")
+        self._rows = stored(labelled.select("doc_id", "label", fold, hashed).dropDuplicates(["doc_id"]), "terms")
+        known = self._rows.drop("terms").toArrow().sort_by("doc_id")
+        self._ids, self.labels, self.folds = (column.to_numpy() for column in known.columns)
+
+    def telling_terms(self) -> pa.Array:
+        """The terms that are significantly commoner in toxic texts, in the whole sample or without one fold."""
+        counts, tests = [], []
+        for left_out in range(-1, FOLDS):
+            documents, toxic = f"documents_{left_out + 1}", f"toxic_{left_out + 1}"
+            counts.append(f"count_if(fold != {left_out}) AS {documents}")
+            counts.append(f"count_if(fold != {left_out} AND label = 1) AS {toxic}")
+            share = _toxic_share(self.labels[self.folds != left_out])
+            margin = f"sqrt({documents} * {SIGNIFICANT * share * (1 - share)}D)"
+            tests.append(f"{documents} > 1 AND {toxic} - {documents} * {share}D >= {margin}")
+        counted = self._occurrences().groupBy("term").agg(*map(F.expr, counts))
+        return counted.where(" OR ".join(tests)).select("term").toArrow()["term"].combine_chunks().sort()
+
+    def paired_terms(self, probabilities: np.ndarray) -> pa.Array:
+        """The terms of the pairs that explain the errors of some predictions for the sample."""
+        errors = self.labels - probabilities
+        variances = np.maximum(errors**2, probabilities * (1 - probabilities)).clip(min=1e-12)
+        # The score of a pair is at most the evidence in the documents of either term. Whole thousandths sum up exactly.
+        evidence = pa.table({"doc_id": self._ids, "evidence": np.round(1_000 * errors**2 / variances).astype(np.int64)})
+        candidates = (
+            self._occurrences()
+            .join(F.broadcast(self._rows.sparkSession.createDataFrame(evidence).where("evidence > 0")), "doc_id")
+            .groupBy("term")
+            .agg(F.sum("evidence").alias("evidence"))
+            .where(f"evidence >= {1_000 * SIGNIFICANT_PAIR}")
+            .toArrow()
+        )
+        ranked = candidates.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].combine_chunks()
+        if not len(ranked):
+            return ranked
+        packed, _ = text_bytes(self._collected(partial(_bucket_bits, ranked), "binary"))
+        found = interacting_columns(packed.reshape(len(errors), -1), errors, variances, SIGNIFICANT_PAIR)
+        return ranked.filter(found[np.arange(len(ranked)) % PAIR_BUCKETS])
+
+    def sets_of(self, terms: pa.Array) -> TermSets:
+        """Which of some terms each document has."""
+        lists = self._collected(lambda term_lists: list_array(*_places(terms, term_lists)), "array<int>")
+        return TermSets(lists.flatten().to_numpy().astype(np.intp), offsets_of(lists.value_lengths().to_numpy()))
+
+    def _occurrences(self) -> DataFrame:
+        return self._rows.selectExpr("* EXCEPT (terms)", "explode(terms) AS term")
+
+    def _collected(self, reduce: Callable[[pa.Array], pa.Array], result_type: str) -> pa.Array:
+        def reduced(term_lists: pa.Array) -> pa.Array:
+            return reduce(term_lists)
+
+        rows = self._rows.select("doc_id", F.arrow_udf(reduced, result_type)("terms").alias("value"))
+        return rows.toArrow().sort_by("doc_id")["value"].combine_chunks()
+
+
+class _Design:
+    """A sample reduced to its telling and its paired terms, on which machines are fitted."""
+
+    def __init__(self, sample: _Sample, telling: pa.Array, paired: pa.Array):
+        self._terms = pa.concat_arrays([paired, telling]).unique()
+        self._sets, self._labels, self._folds = sample.sets_of(self._terms), sample.labels, sample.folds
+        self._is_paired = np.arange(len(self._terms)) < len(paired)
+
+    def best_of(self, trainings: Sequence[Training]) -> tuple[Training, np.ndarray]:
+        """The training whose predictions for each fold from the others have the least squared error, and those."""
+        predictions = np.zeros((len(trainings), len(self._labels)))
+        for fold in np.unique(self._folds):
+            fitted, tested = np.flatnonzero(self._folds != fold), np.flatnonzero(self._folds == fold)
+            for number, training in enumerate(trainings):
+                sets = self._sets[tested]
+                predictions[number, tested] = self._fit(fitted, training).probabilities(sets.terms, sets.offsets)
+        best = ((predictions - self._labels) ** 2).sum(1).argmin()
+        return trainings[best], predictions[best]
+
+    def model(self, training: Training) -> ToxicityModel:
+        """The model of all rows, without the terms that the penalties have silenced."""
+        machine = self._fit(np.arange(len(self._labels)), training)
+        used = np.flatnonzero(machine.weights.any(1) | machine.factors.any(1))
+        reduced = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
+        return ToxicityModel(self._terms.take(used), reduced)
+
+    def _fit(self, rows: np.ndarray, training: Training) -> FactorizationMachine:
+        """A term counts as telling only by these rows, so that no other label reaches the machine."""
+        sets, labels = self._sets[rows], self._labels[rows]
+        share, documents = _toxic_share(labels), np.bincount(sets.terms, minlength=len(self._terms))
+        toxic = np.bincount(sets.terms, labels[owners(sets.offsets)], len(self._terms))
+        margin = np.sqrt(documents * (SIGNIFICANT * share * (1 - share)))
+        is_telling = (documents > 1) & (toxic - documents * share >= margin)
+        toxic_share = (toxic + share / 2) / (documents + 1 / 2)
+        strength = np.log(toxic_share / (1 - toxic_share) * (1 - share) / share) / np.log(TELLING_RATIO)
+        costs = np.where(is_telling, strength.clip(min=0.1) ** -4, np.inf)
+        return fit_machine(sets, labels, np.where(self._is_paired, costs.clip(max=1), costs), training)
+
+
+def _toxic_share(labels: np.ndarray) -> float:
+    return (labels.sum() + 1) / (len(labels) + 2)
 
 
 def _places(terms: pa.Array, term_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The different places of each list's members, in `terms` or else in the buckets after it, and their offsets."""
-    hashes, size = term_lists.flatten(), len(terms) + BUCKETS
-    own = pc.index_in(hashes, terms).fill_null(-1).to_numpy()
-    places = np.where(own >= 0, own, len(terms) + hashes.to_numpy() % BUCKETS)
-    entries = sorted_distinct(owners(offsets_of(term_lists.value_lengths().to_numpy())) * size + places)
-    return (entries % size).astype(np.int32), np.searchsorted(entries, np.arange(len(term_lists) + 1) * size)
+    """The places in `terms` of those members of each list that it has, and their offsets."""
+    places = pc.index_in(term_lists.flatten(), terms)
+    is_known = places.is_valid().to_numpy(zero_copy_only=False)
+    return places.drop_null().to_numpy(), offsets_of(is_known)[offsets_of(term_lists.value_lengths().to_numpy())]
+
+
+def _bucket_bits(terms: pa.Array, term_lists: pa.Array) -> pa.Array:
+    """For each list, a bit per bucket that says whether it has one of the bucket's `terms`."""
+    places, offsets = _places(terms, term_lists)
+    buckets, width = places % PAIR_BUCKETS, -(-min(len(terms), PAIR_BUCKETS) // 8)
+    packed = np.zeros((len(term_lists), width), np.uint8)
+    np.bitwise_or.at(packed, (owners(offsets), buckets >> 3), (128 >> (buckets & 7)).astype(np.uint8))
+    return binary_array(packed.ravel(), width * np.arange(len(term_lists) + 1)).cast(pa.binary())
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:

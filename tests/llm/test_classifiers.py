@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.llm.arrays import offsets_of
@@ -16,6 +17,7 @@ from ordermill.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicit
 from ordermill.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashing_columns, words
 from tests.support.comparing import tuples
+from tests.support.tables import sample_folder
 
 MODELS = {"quality": (fit_quality_model, score_quality), "toxicity": (fit_toxicity_model, score_toxicity)}
 
@@ -78,7 +80,7 @@ def test_the_machine_equals_the_sum_over_all_pairs_and_its_gradients_the_slopes(
 
     def by_pairs(own: list[int]) -> float:
         pairs = sum(machine.factors[a] @ machine.factors[b] for a in own for b in own if a < b)
-        return 1 / (1 + np.exp(-machine.bias.item() - machine.weights[own].sum() - pairs / max(len(own), 1)))
+        return 1 / (1 + np.exp(-machine.bias.item() - machine.weights[own].sum() - pairs))
 
     def loss() -> float:
         return -np.log(np.abs(1 - labels - np.array([by_pairs(own) for own in sets]))).mean()
@@ -113,6 +115,26 @@ def test_pairs_of_rare_terms_are_learnt(spark):
     assert held_out_accuracy(spark, "toxicity", examples) >= 0.9
 
 
+@pytest.mark.parametrize(("topics", "count"), [(1, 1_500), (20, 6_000)], ids=["common words", "rare words"])
+def test_pairs_are_learnt_in_texts_of_real_length_and_caught_in_very_long_ones(spark, topics, count):
+    random = Random(7)
+
+    def planted(host: str) -> tuple[str, int]:
+        topic, group, word, text = random.randrange(topics), random.randrange(2), random.randrange(2), host.split()
+        for term in (["Zor", "Qui"][group], ["wex", "jyx"][word]):
+            text.insert(random.randint(0, len(text)), f"{term}{topic}")
+        return " ".join(text), int(group == word)
+
+    hosts = pq.read_table(sample_folder("sf0.1") / "documents.parquet")["text"][:count].to_pylist()
+    flowing = " ".join(hosts[-count // 3 :]).split()
+    long_hosts = (" ".join(flowing[start : start + 3_000]) for start in range(0, 100_000, 1_000))
+    (texts, labels), border = zip(*map(planted, [*hosts, *long_hosts])), 2 * count // 3
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity_model(docs, labels_of(spark, enumerate(labels[:border])))
+    is_right = [(score >= 0.5) == labels[n] for n, score in tuples(score_toxicity(docs, model).drop("text"))]
+    assert np.mean(is_right[border:count]) >= 0.95 and np.mean(is_right[count:]) >= 0.95
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_is_found_and_length_alone_is_harmless(spark):
     random = Random(5)
     train = [prose(random, 40) + " WEXY!" * (number % 5 == 0) for number in range(400)]
