@@ -3,7 +3,12 @@
 A stage takes the session, the documents and the data folder, which holds the labels and the benchmark. All but the
 last return the columns they were given. Documents whose text is null or empty are kept, unless the toxicity model
 rejects the empty text, and end with no pieces. Repeated rows share their fate. Rows without an id can be rejected as
-toxic or contaminated, but take no part in deduplication, which goes by the order of ids.
+toxic or contaminated, but take no part in deduplication, which goes by the order of ids. A text of any length is
+judged and encoded whole, an empty table passes through every stage, and further columns are handed on untouched,
+whatever their names.
+
+The stages that run Python set `ARROW_BATCH_SETTING` in the session, as it must still hold when their result is written.
+`run` puts back what was there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +21,7 @@ from ordermill.llm.minhash_dedup import drop_near_duplicates
 from ordermill.llm.queries import as_pieces, read_table, toxicity_model
 from ordermill.llm.signatures import MinHash
 from ordermill.llm.toxicity import drop_toxic
+from ordermill.session import scoped_settings
 from ordermill.sources.scratch import stored
 from ordermill.sources.tables import over_all_cores
 
@@ -30,13 +36,14 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, bring `n_chars` up to date, and drop the documents that held nothing else."""
+    """Cut out repeated passages, bring any `n_chars` up to date, and drop the documents that held nothing else."""
     spark.conf.set(*ARROW_BATCH_SETTING)
     removed = unused_name(docs, "n_removed_lines")
     untouched = F.col(removed) == 0
     cleaned = remove_repeated_chunks(docs, count_column=removed).where(untouched | (F.col("text") != ""))
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.withColumn("n_chars", n_chars).drop(removed)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+    return cleaned.drop(removed)
 
 
 def minhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +75,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, over_all_cores(docs, "doc_id"), sf_dir), name)
+    with scoped_settings(spark, dict([ARROW_BATCH_SETTING])):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, over_all_cores(docs, "doc_id"), sf_dir), name)
     return docs
