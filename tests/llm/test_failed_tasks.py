@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ordermill.llm.byte_pairs import BytePairEncoder
 from ordermill.llm.line_dedup import remove_repeated_chunks
 from ordermill.llm.minhash_dedup import near_duplicates
+from ordermill.llm.mixing import mix_sources
 from ordermill.llm.page_archive import archive_pages, archived_pages
 from ordermill.llm.queries import BYTE_PAIR_RANKS, as_pieces, tokenizer_file
 from ordermill.llm.token_shards import write_training_shards
@@ -38,7 +39,12 @@ def failing(steady, tmp_path_factory):
     assert any(failures.iterdir())
 
 
-@pytest.mark.parametrize("operator", [as_pieces, remove_repeated_chunks, near_duplicates])
+def mixed(docs: DataFrame) -> DataFrame:
+    sized = docs.selectExpr("*", "string(doc_id % 3) AS source", "length(text) AS size")
+    return mix_sources(sized, sized.selectExpr("source", "int(source) + 1 AS weight"))
+
+
+@pytest.mark.parametrize("operator", [as_pieces, remove_repeated_chunks, near_duplicates, mixed])
 def test_rows_are_the_same(steady, failing, operator):
     assert tuples(operator(failing)) == tuples(operator(steady))
 

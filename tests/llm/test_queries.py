@@ -17,8 +17,9 @@ import corpus_pipeline
 from ordermill.llm import queries
 from ordermill.operators import skew
 from ordermill.plans.crosscheck import crosscheck_sql
+from ordermill.session import concurrently
 from ordermill.sources.scratch import stored
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 from tests.support.comparing import assert_matches_sql
 from tests.support.tables import sample_folder
 
@@ -94,6 +95,33 @@ def test_the_text_of_every_sample_page_is_its_article(spark, tables, folder):
     assert result == {page_id: (text, len(text)) for page_id, text in texts.items()}
 
 
+def test_the_other_queries_account_for_every_document(spark, tables, folder):
+    names = ("sampled_pieces", "deduplicated_lines", "training_shards", "aligned_tokens", "mixed_sources")
+    results = concurrently(spark, *(lambda name=name: getattr(queries, name)(spark, folder).collect() for name in names))
+    pieces, lines, shards, aligned, mixed = results
+    texts = {row["doc_id"]: row["text"] or "" for row in tables["documents"]}
+    processor = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
+    assert {row.doc_id: processor.decode(row.piece_ids or []) for row in pieces} == texts
+    assert {row.doc_id: row.n_b for row in aligned} == {n: len(processor.encode(text)) for n, text in texts.items()}
+
+    rests = {row.doc_id: row.text or "" for row in lines}
+    assert rests.keys() == texts.keys() and (rests[COPY], rests[QUOTING]) == ("", "Own line.")
+    assert set("\n".join(rests.values()).splitlines()) == set("\n".join(texts.values()).splitlines())
+
+    in_stream = sorted(shards, key=lambda row: row.sequence_no)
+    stream = np.concatenate([np.frombuffer(row.tokens, "<u2")[: row.n_tokens] for row in in_stream])
+    assert sorted(row.slot for row in shards) == list(range(len(shards))) and sum(stream == 50_256) == len(texts)
+
+    assert {row.doc_id: row.size for row in mixed} == {n: len(text.encode().split()) for n, text in texts.items()}
+    source_of = {row["doc_id"]: row.get("source") for row in tables["documents"]}
+    by_source = {source_of[row.doc_id]: row for row in mixed}
+    weighed = [(by_source[name], place % 3 + 1) for place, name in enumerate([*sorted(by_source.keys() - {None}), None])]
+    level = max(row.target / weight for row, weight in weighed)
+    assert all(row.target == pytest.approx(min(3 * row.source_size, level * weight)) for row, weight in weighed)
+    assert sum(row.target for row, _ in weighed) == pytest.approx(sum(row.size for row in mixed))
+    assert sum(row.taken for row in mixed) == pytest.approx(sum(row.size for row in mixed), rel=0.1)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_every_stage_of_the_pipeline_removes_its_own_cases(spark, tables, folder, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -104,7 +132,9 @@ def test_every_stage_of_the_pipeline_removes_its_own_cases(spark, tables, folder
         return outputs[name]
 
     monkeypatch.setattr(corpus_pipeline, "stored", noting_stored)
+    settings = spark.conf.getAll
     pieces = corpus_pipeline.run(spark, folder).collect()
+    assert spark.conf.getAll == settings
     planted, texts = set(range(ORIGINAL, MISSING + 1)), {}
     for (name, _), removed in zip(corpus_pipeline.STAGES, (INSULTING, COPY, NEAR_COPY, LEAKING)):
         rows = outputs[name].collect()
@@ -125,11 +155,13 @@ def test_the_pipeline_passes_an_empty_table_through(spark, tables, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, {name: [] for name in tables})).isEmpty()
 
 
-def test_stages_keep_repeated_rows_and_columns_with_clashing_names(spark, folder):
+def test_stages_keep_repeated_rows_a_very_long_text_and_columns_with_clashing_names(spark, folder):
     names = ["n_removed_lines", "repeats", "score", "kept", "contaminated"]
     odd = queries.read_table(spark, folder, "documents").where(f"doc_id IN ({ORIGINAL}, {EMPTY}, {MISSING})")
-    docs = given = odd.union(odd).selectExpr("*", *(f"'given' AS {name}" for name in names))
+    long = documents(spark, [(0, "\n".join(prose(Random(seed), 40) for seed in range(100, 5_100)))])
+    docs = odd.union(odd).unionByName(long, allowMissingColumns=True).drop("n_chars")
+    docs = given = docs.selectExpr("*", *(f"'given' AS {name}" for name in names))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), name)
     assert sorted(docs.collect()) == sorted(given.collect())
-    assert corpus_pipeline.sentence_pieces(spark, docs, folder).where("lossless").count() == 6
+    assert corpus_pipeline.sentence_pieces(spark, docs, folder).where("lossless").count() == 7
