@@ -42,7 +42,7 @@ TELLING_RATIO = 20
 # In the search for pairs, terms share this many buckets, the most promising one in each.
 PAIR_BUCKETS = 4096
 FOLDS = 4
-SPARSITIES, FACTOR_SPARSITIES = (0.01, 0.03, 0.1, 0.3), (0.1, 1.0)
+SPARSITIES, FACTOR_SPARSITIES = (0.01, 0.05, 0.25), (0.1, 1.0)
 
 
 @dataclass(frozen=True)
@@ -115,15 +115,19 @@ class _Sample:
         self._ids, self.labels, self.folds = (column.to_numpy() for column in known.columns)
 
     def telling_terms(self) -> pa.Array:
-        """The terms that are significantly commoner in toxic texts, in the whole sample or without one fold."""
+        """The terms that are significantly commoner in toxic texts, in the whole sample or without one fold.
+
+        The test is by likelihood ratio, which unlike Pearson's is not fooled by a term that occurs twice.
+        """
         counts, tests = [], []
         for left_out in range(-1, FOLDS):
             documents, toxic = f"documents_{left_out + 1}", f"toxic_{left_out + 1}"
             counts.append(f"count_if(fold != {left_out}) AS {documents}")
             counts.append(f"count_if(fold != {left_out} AND label = 1) AS {toxic}")
             share = _toxic_share(self.labels[self.folds != left_out])
-            margin = f"sqrt({documents} * {SIGNIFICANT * share * (1 - share)}D)"
-            tests.append(f"{documents} > 1 AND {toxic} - {documents} * {share}D >= {margin}")
+            classes = (toxic, share), (f"({documents} - {toxic})", 1 - share)
+            gain = " + ".join(f"{n} * ln(greatest({n}, 1) / (greatest({documents}, 1) * {p}D))" for n, p in classes)
+            tests.append(f"{toxic} > {documents} * {share}D AND 2 * ({gain}) >= {SIGNIFICANT}")
         counted = self._occurrences().groupBy("term").agg(*map(F.expr, counts))
         return counted.where(" OR ".join(tests)).select("term").toArrow()["term"].combine_chunks().sort()
 
@@ -195,8 +199,9 @@ class _Design:
         sets, labels = self._sets[rows], self._labels[rows]
         share, documents = _toxic_share(labels), np.bincount(sets.terms, minlength=len(self._terms))
         toxic = np.bincount(sets.terms, labels[owners(sets.offsets)], len(self._terms))
-        margin = np.sqrt(documents * (SIGNIFICANT * share * (1 - share)))
-        is_telling = (documents > 1) & (toxic - documents * share >= margin)
+        classes = (toxic, share), (documents - toxic, 1 - share)
+        gain = sum(n * np.log(n.clip(min=1) / (documents.clip(min=1) * p)) for n, p in classes)
+        is_telling = (toxic > documents * share) & (2 * gain >= SIGNIFICANT)
         toxic_share = (toxic + share / 2) / (documents + 1 / 2)
         strength = np.log(toxic_share / (1 - toxic_share) * (1 - share) / share) / np.log(TELLING_RATIO)
         costs = np.where(is_telling, strength.clip(min=0.1) ** -4, np.inf)
