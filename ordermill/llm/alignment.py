@@ -44,6 +44,8 @@ DIGEST_SCHEMA = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 )
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def count_links(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     """Per linked `a_id` and `b_id`: the `count` of its links in all texts, and `is_best`, if no A id has more with B.
@@ -52,7 +54,7 @@ def count_links(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     as both vocabularies have bytes. No documents give no rows.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for _, alignment in Alignment.of_slices(batches, a, b):
             pairs, counts = (column.to_numpy() for column in pc.value_counts(alignment.id_pairs).flatten())
             yield pa.record_batch([pairs >> 32, pairs & 0xFFFFFFFF, counts], ["a_id", "b_id", "count"])
@@ -73,12 +75,35 @@ def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer, links: DataFrame |
     `link_is_best` rate that link by `links`, a result of `count_links`, which by default is that of `docs`. A row
     without tokens has empty arrays. Texts are never shuffled.
     """
+    return _texts(docs).mapInArrow(_aligner(docs, a, b, links), ALIGNED_SCHEMA)
+
+
+def alignment_digests(docs: DataFrame, a: Tokenizer, b: Tokenizer, links: DataFrame | None = None) -> DataFrame:
+    """Each row of `align_tokens`, summed up in the columns of `DIGEST_SCHEMA`, by which two runs can be compared.
+
+    `groups_sha256` is the hash of the groups written as `a1,a2|b1;a3|b2,b3`, and empty for a row without tokens. The
+    arrays are several times as large as their text, so they are summed up before they leave the worker that made them.
+    """
+    align = _aligner(docs, a, b, links)
+
+    def digest(batches: Batches) -> Batches:
+        numerals = cache(_numerals)
+        for rows in align(batches):
+            tokens_before = offsets_of(rows["a_ids"].value_lengths().to_numpy())[:-1]
+            for start, stop in pairwise([*run_starts(tokens_before // DIGESTED_TOKENS).tolist(), len(rows)]):
+                yield _digest(rows[start:stop], numerals)
+
+    return _texts(docs).mapInArrow(digest, DIGEST_SCHEMA)
+
+
+def _aligner(docs: DataFrame, a: Tokenizer, b: Tokenizer, links: DataFrame | None) -> Callable[[Batches], Batches]:
+    """The function by which a task turns texts into the rows of `align_tokens`."""
     table = (count_links(docs, a, b) if links is None else links).toArrow()
     known = pa.array(table["a_id"].to_numpy() << 32 | table["b_id"].to_numpy())
     # The element after the last is that of a pair which `links` lacks.
     counts, is_best = np.append(table["count"].to_numpy(), 0), np.append(table["is_best"].to_numpy(), False)
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Batches) -> Batches:
         for doc_ids, found in Alignment.of_slices(batches, a, b):
             offsets = np.searchsorted(found.a_links, found.a.offsets)
             places = pc.index_in(found.id_pairs, known).fill_null(len(known)).to_numpy()
@@ -91,23 +116,7 @@ def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer, links: DataFrame |
             columns = {"doc_id": doc_ids, "a_ids": found.a.lists, "b_ids": found.b.lists}
             yield pa.record_batch(columns | {name: list_array(values, offsets) for name, values in per_cut.items()})
 
-    return _texts(docs).mapInArrow(align, ALIGNED_SCHEMA)
-
-
-def alignment_digests(aligned: DataFrame) -> DataFrame:
-    """Sum up each row of `align_tokens` in the columns of `DIGEST_SCHEMA`, by which two runs can be compared.
-
-    `groups_sha256` is the hash of the groups written as `a1,a2|b1;a3|b2,b3`, and empty for a row without tokens.
-    """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numerals = cache(_numerals)
-        for batch in batches:
-            tokens_before = offsets_of(batch["a_ids"].value_lengths().to_numpy())[:-1]
-            for start, stop in pairwise([*run_starts(tokens_before // DIGESTED_TOKENS).tolist(), len(batch)]):
-                yield _digest(batch[start:stop], numerals)
-
-    return aligned.mapInArrow(digest, DIGEST_SCHEMA)
+    return align
 
 
 @dataclass(frozen=True)
@@ -141,9 +150,7 @@ class Alignment:
     b_links: np.ndarray
 
     @classmethod
-    def of_slices(
-        cls, batches: Iterator[pa.RecordBatch], *tokenizers: Tokenizer
-    ) -> Iterator[tuple[pa.Array, "Alignment"]]:
+    def of_slices(cls, batches: Batches, *tokenizers: Tokenizer) -> Iterator[tuple[pa.Array, "Alignment"]]:
         """The ids and the alignment of each slice of rows."""
         for batch in batches:
             for part in text_slices(batch["text"], SLICE_BYTES):

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.alignment import align_tokens, alignment_digests
+from ordermill.llm.alignment import alignment_digests
 from ordermill.llm.byte_pairs import BytePairEncoder
 from ordermill.llm.decontamination import contamination
 from ordermill.llm.divergence import source_divergence
@@ -133,7 +133,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Align each document's byte-level tokens with its SentencePiece tokens, and sum up their groups and links."""
     byte_level = ByteLevelTokenizer(tokenizer_file(BYTE_LEVEL_MODEL, tokenizer_dir))
     pieces = PieceTokenizer(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return alignment_digests(align_tokens(_documents(spark, data_dir), byte_level, pieces))
+    return alignment_digests(_documents(spark, data_dir), byte_level, pieces)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

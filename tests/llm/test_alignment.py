@@ -91,7 +91,7 @@ def test_digests_equal_their_definition_on_odd_long_and_repeated_rows(spark, bot
     texts = [*ODD_TEXTS, *jumbles(200), *(prose(random, 50) for _ in range(50)), prose(random, 150_000)]
     rows = [(None, "no id"), *enumerate(texts), (999, "twice"), (999, "twice")]
     docs = with_clashing_columns(documents(spark, rows), "a_ids count n_a")
-    assert tuples(alignment_digests(align_tokens(docs, *both))) == by_definition(rows, libraries)
+    assert tuples(alignment_digests(docs, *both)) == by_definition(rows, libraries)
 
 
 def test_cuts_divide_the_tokens_into_groups_and_links_can_be_rated_by_another_corpus(spark, both, libraries):
@@ -106,8 +106,8 @@ def test_cuts_divide_the_tokens_into_groups_and_links_can_be_rated_by_another_co
 
 def test_broken_utf8_has_no_tokens_and_an_empty_table_no_rows(spark, both):
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
-    assert tuples(alignment_digests(align_tokens(broken, *both))) == [(1, 0, 0, 0, 0, 0, 0, "")]
-    assert alignment_digests(align_tokens(documents(spark, []), *both)).isEmpty()
+    assert tuples(alignment_digests(broken, *both)) == [(1, 0, 0, 0, 0, 0, 0, "")]
+    assert alignment_digests(documents(spark, []), *both).isEmpty()
 
 
 def test_a_model_that_changes_its_text_is_refused():
