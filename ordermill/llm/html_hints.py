@@ -9,9 +9,12 @@ from collections import Counter
 
 from ordermill.llm.html_lines import PROSE, Element, PageLines
 
-# The shifts for: a tag of page furniture, a name of furniture, a name that may as well be a topic, one of several
-# signed entries such as comments, the outside of the element declared to be the article, and lines before the title.
-FURNITURE_TAG, FURNITURE_NAME, DOUBTFUL_NAME, SIGNED_ENTRY, OUTSIDE, BEFORE_TITLE = 0.02, 0.125, 0.6, 0.2, 0.1, 0.2
+# The shifts for a tag of page furniture, a name of furniture, and a name that may as well be a topic.
+FURNITURE_TAG, FURNITURE_NAME, DOUBTFUL_NAME = 0.02, 0.125, 0.6
+# The shifts for one of several signed entries, such as comments, and for text in a box that mostly lists links.
+SIGNED_ENTRY, AMONG_LINKS = 0.2, 0.4
+# The shifts for lines outside the declared content and, on a page that declares none, before the title.
+OUTSIDE, BEFORE_TITLE = 0.1, 0.2
 
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 # Words in a class, id or role that mark what surrounds an article.
@@ -48,8 +51,8 @@ class Hints:
         _, self.title = min((heading for heading in headings if heading[0] in ("h1", "h2")), default=(None, None))
         titles = [] if self.title is None else [page.lines[self.title].block]
         self.declared = self._declared(page, titles)
-        for wrapper in {around for element in (*titles, *self.declared) for around in element.lineage()}:
-            self._named[wrapper] = 1
+        self._wrappers = {around for element in (*titles, *self.declared) for around in element.lineage()}
+        self._named |= dict.fromkeys(self._wrappers, 1)
 
         self.zone_of, self.doubt_of, self.inside = self._zones(set()), {root: None}, set(self.declared)
         entries, shift_of = _signed_entries(page, others), {root: 1}
@@ -59,7 +62,7 @@ class Hints:
             self.doubt_of[element] = self._doubt(element) or self.doubt_of[element.parent]
             if element.parent in self.inside:
                 self.inside.add(element)
-        self.shifts = [shift_of[line.block] * self._shift_by_place(page, n) for n, line in enumerate(page.lines)]
+        self.shifts = [shift_of[line.block] * shift for line, shift in zip(page.lines, self._shifts_by_place(page))]
 
     def _zones(self, exempt: set[Element]) -> dict[Element, Element]:
         zone_of = {}
@@ -87,11 +90,14 @@ class Hints:
             return element
         return element.names if self._named[element] == DOUBTFUL_NAME else None
 
-    def _shift_by_place(self, page: PageLines, number: int) -> float:
+    def _shifts_by_place(self, page: PageLines) -> list[float]:
         if self.declared:
-            return 1 if page.lines[number].block in self.inside else OUTSIDE
-        is_early = self.title is not None and number < self.title and page.lines[self.title].block.tag == "h1"
-        return BEFORE_TITLE if is_early else 1
+            return [1 if line.block in self.inside else OUTSIDE for line in page.lines]
+        links = Counter(line.block.container for line in page.lines if not line.own_chars)
+        listing = {box for box, count in links.items() if 2 * count > box.line_count} - self._wrappers
+        early = self.title if self.title and page.lines[self.title].block.tag == "h1" else 0
+        later = (AMONG_LINKS if line.block.container in listing else 1 for line in page.lines[early:])
+        return [*[BEFORE_TITLE] * early, *later]
 
 
 def _shift_by_name(element: Element) -> float:

@@ -61,7 +61,7 @@ def main_text(html: str) -> str:
 
 
 def smoothed(ratios: np.ndarray, stretches: np.ndarray | int = 0, sigma: float = SMOOTHING_LINES) -> np.ndarray:
-    """Each ratio averaged under a Gaussian with those of its stretch, so that a line shares the fate of its surroundings.
+    """Each ratio averaged under a Gaussian with those of its stretch, so that a line shares its neighbours' fate.
 
     `stretches` numbers them in ascending order. Beyond a stretch there is nothing, which weakens a line that is alone.
     """
@@ -89,8 +89,9 @@ def _regions(page: PageLines, hints: Hints, dense: list[int]) -> list[int]:
     holder_of: dict[Element | None, Element] = {None: page.elements[0]}
     for element in page.elements:
         # A container with one line is just a paragraph of the one around it, unless it says otherwise.
-        holds = element.container is element and element.line_count > 1
-        holder_of[element] = element if holds or element.is_article or element.tag == "main" else holder_of[element.parent]
+        is_paragraph = element.line_count == 1 and not element.is_article and element.tag != "main"
+        holds = (element.container is element or element.is_article) and not is_paragraph
+        holder_of[element] = element if holds else holder_of[element.parent]
     regions = defaultdict(_Region)
     for number in dense:
         block = page.lines[number].block
@@ -123,7 +124,10 @@ class _Region:
         self.is_declared |= is_declared
 
     def holds(self, number: int, block: Element, is_declared: bool) -> bool:
-        """A box is a container, its like siblings, an article, or the declared content but for loose text at its ends."""
-        if self.first <= number <= self.last or block.container.kind in self.kinds:
-            return True
-        return bool(self.boxes & {block.container, block.article}) or self.is_declared and is_declared and block.tag != "div"
+        """A box is a container with its like siblings, an article, or the declared content without loose ends."""
+        return (
+            self.first <= number <= self.last
+            or not self.boxes.isdisjoint((block.container, block.article))
+            or block.container.kind in self.kinds
+            or (self.is_declared and is_declared and block.tag != "div")
+        )

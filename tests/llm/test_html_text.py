@@ -29,6 +29,7 @@ LAYOUTS = {
         </div></div><div><p><b>Ann</b> <i>said</i>: nice one</p></div><div>&copy; Site</div>""",
     "long comments without hints": f"""<div class="a"><p>{OTHER}</p></div><div class="b"><div class="c">{BODY}</div>
         <div class="d">{f"<div class='e'><a href='/u'>Ann</a><p>{OTHER}</p></div>" * 9}</div></div>""",
+    "a sidebar without hints": f"<div>{BODY}</div><div><h3>About</h3><p>{OTHER[:200]}</p>{LINKS}</div>",
     "title apart": f"<main><div>{BODY.replace('</h1>', '</h1><span>Monday</span></div><div>')}</div></main><p>{OTHER}",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Offer<tr><td>Imprint</table>",
     "form around all": f"<form><div>Login</div><article>{BODY}<form>Mail: <input><button>Go</button></form></article>",
@@ -39,6 +40,7 @@ LAYOUTS = {
 
 TITLE, TEXTS = "<h1>Title</h1>", [prose(Random(seed), 20 + 9 * seed) for seed in range(7)]
 P = [f"<p>{text}</p>" for text in TEXTS]
+WIDGETS = "".join(f"<div class=page-widget-container>{block}</div>" for block in [*P, "Yes."])
 CELLS = "<table>" + "<tr><td><a href=x>Berlin</a></td><td>3.8</td></tr>" * 30 + "</table>"
 # Markup that looks like furniture, or splits an article, though all its text belongs to the article.
 MISLEADING = {
@@ -46,9 +48,9 @@ MISLEADING = {
     "a wrapper named after the sidebar": f"<div class=content-sidebar-wrap><div><h2>Title</h2>{P[0]}{P[1]}</div></div>",
     "the same without a heading": f"<div class=content-sidebar-wrap>{P[3]}{P[4]}{P[5]}</div>",
     "open comments": f"<article class='post comments-open'><h2>Title</h2>{P[0]}{P[1]}</article>",
-    "widgets": f"<article>{TITLE}{''.join(f'<div class=page-widget-container>{p}</div>' for p in [*P, 'Yes.'])}</article>",
+    "widgets": f"<article>{TITLE}{WIDGETS}</article>",
     "a topic as an id": f"<article>{TITLE}{''.join(P)}<section id=social-impact><h2>Why</h2>{P[0]}</section></article>",
-    "an inline name": f"<article>{TITLE}{P[5]}<p>closed at <span class=share-price>41.20</span> on Monday</p></article>",
+    "an inline name": f"<article>{TITLE}{P[5]}<p>closed at <span class=share-price>41.20</span> on Monday</article>",
     "intro and body": f"<main><div class=intro>{TITLE}{P[0]}{P[1]}</div><div class=body>{''.join(P[2:])}</div></main>",
     "the same undeclared": f"<div class=intro>{TITLE}{P[0]}{P[1]}</div><div class=body>{''.join(P[2:])}</div>",
     "the article's header": f"<article><header><h2>Title</h2><p>Lead</p></header>{P[3]}{P[4]}</article>",
