@@ -121,7 +121,7 @@ def _aligner(docs: DataFrame, a: Tokenizer, b: Tokenizer, links: DataFrame | Non
 
 @dataclass(frozen=True)
 class Encoding:
-    """The tokens of several texts in a row. Those of a text lie between two `offsets`, and `ends` counts their bytes."""
+    """The tokens of several texts in a row. Those of a text lie between two `offsets`. `ends` counts their bytes."""
 
     ids: np.ndarray
     offsets: np.ndarray

@@ -43,8 +43,8 @@ def source_divergence(
     counts = stored(recount(texts, vocabulary), "ordinal-counts")
     groups = _groups(texts, counts, vocabulary)
     shares = lookup_join(counts, groups, GROUP, ["ordinal"]).selectExpr("*", f"{share('count', 'mass')} AS p")
-    parts = {"pair": _source_pairs(shares, groups), "term": _overused_terms(shares, vocabulary, top_terms)}
-    pairs, terms = (rows.selectExpr(*GROUP, f"'{name}' AS part", "item", "value", "rank") for name, rows in parts.items())
+    pairs = _source_pairs(shares, groups).selectExpr(*GROUP, "'pair' AS part", "item", "value", "rank")
+    terms = _overused_terms(shares, vocabulary, top_terms).selectExpr(*GROUP, "'term' AS part", "item", "value", "rank")
     return pairs.union(terms)
 
 
@@ -55,7 +55,7 @@ def share(count: str, mass: str) -> str:
 
 
 def _groups(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every source of every language, with its `source_no`, its `mass`, and the language's `lang_mass` and `n_terms`."""
+    """Each source of a language, with its `source_no` and `mass`, and the language's `lang_mass` and `n_terms`."""
     totals = texts.select(*GROUP).unionByName(counts, True).groupBy(*GROUP).agg(F.sum("count").alias("total"))
     sizes = vocabulary.shards.groupBy("lang").agg(F.sum("n_terms").alias("n_terms"))
     # The result has a row for every two sources of a language, so the sources themselves are few enough for a window.

@@ -49,9 +49,9 @@ def embedding_duplicates(
     """Link the vectors of equal `label` whose cosine, in double precision, is `threshold` or more.
 
     Returns per row `vec_id`, `n_links` (other rows linked directly), `component_id` (the lowest id reachable) and
-    `kept`. The grid's `axes` are fitted on at most `fit_rows` vectors, and an interval holds at most `interval_bytes` of
-    vectors; all three decide only the cost. Equal vectors are compared once, and a task reports a count and one link
-    per vector, never the pairs.
+    `kept`. The grid's `axes` are fitted on at most `fit_rows` vectors, and an interval holds at most `interval_bytes`
+    of vectors; all three decide only the cost. Equal vectors are compared once, and a task reports a count and one
+    link per vector, never the pairs.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Vectors of different lengths never link. A repeated row counts as one more copy.
@@ -71,7 +71,8 @@ def embedding_duplicates(
     length = max(count // isqrt(2 * shuffle_partitions(vectors.sparkSession)), LEAST_BLOCKS_PER_INTERVAL * LEAF_SIZE)
     interval = f"(position - 1) div least({length}, greatest({interval_bytes} div (8 * width), 1)) AS interval_no"
     ordered = checkpointed(_in_grid_order(distinct, grid).selectExpr("*", interval))
-    seats = close_intervals(ordered, grid).selectExpr("*", "explode(array_distinct(array(first, second))) AS interval_no")
+    either = "explode(array_distinct(array(first, second))) AS interval_no"
+    seats = close_intervals(ordered, grid).selectExpr("*", either)
     found = checkpointed(
         ordered.drop("point")
         .join(seats, [*GROUP, "interval_no"])
@@ -127,7 +128,7 @@ class Grid:
 
 
 def close_intervals(ordered: DataFrame, grid: Grid) -> DataFrame:
-    """The `interval_no`s `first` <= `second` of each group that the recursion cannot prove distant by their `point`s."""
+    """The `interval_no`s `first` <= `second` of each group that their `point`s do not prove distant."""
     corners = [
         F.array(*(extreme(F.col(name)[axis]) for axis in range(grid.axes.shape[1]))).alias(name)
         for name, extreme in (("low", F.min), ("high", F.max))

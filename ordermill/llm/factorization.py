@@ -97,7 +97,9 @@ def fit_machine(
     return machine
 
 
-def interacting_columns(packed: np.ndarray, errors: np.ndarray, variances: np.ndarray, least_score: float) -> np.ndarray:
+def interacting_columns(
+    packed: np.ndarray, errors: np.ndarray, variances: np.ndarray, least_score: float
+) -> np.ndarray:
     """Which columns of a matrix of packed bits form, with another, a pair that would explain a model's errors.
 
     This is the score test for the pair's weight: the squared slope of the loss over its variance. Columns are centred,
@@ -115,7 +117,8 @@ def interacting_columns(packed: np.ndarray, errors: np.ndarray, variances: np.nd
         slopes = spreads = 0
         for rows in row_blocks:
             left, right = (bits(rows, start) - means[start] for start in (first, second))
-            slopes, spreads = slopes + (left * errors[rows]).T @ right, spreads + (left**2 * variances[rows]).T @ right**2
+            slopes += (left * errors[rows]).T @ right
+            spreads += (left**2 * variances[rows]).T @ right**2
         ones, others = np.nonzero(slopes**2 > least_score * spreads) + np.array([[first], [second]])
         found[ones[ones != others]] = found[others[ones != others]] = True
     return found

@@ -24,6 +24,7 @@ ADDRESS = ("home", "row_hash")
 # A home has up to two to the power of this many rows.
 HOME_BITS = 16
 FINDINGS_PER_FOLDER = 20_000
+ROWS_PER_READ = 4096
 
 
 class Corpus:
@@ -71,12 +72,12 @@ class Findings:
         filesystem, path = resolve(self.location)
         if filesystem.get_file_info(path).type == FileType.NotFound:
             raise FileNotFoundError(f"this executor does not see the scratch folder {self.location}")
-        batches = []
-        for entry in filesystem.get_file_info(FileSelector(f"{path}/folder={home % self.folders}", allow_not_found=True)):
+        batches, folder = [], FileSelector(f"{path}/folder={home % self.folders}", allow_not_found=True)
+        for entry in filesystem.get_file_info(folder):
             if entry.extension == "parquet":
                 with pq.ParquetFile(entry.path, filesystem=filesystem) as file:
-                    own = (batch.filter(pc.equal(batch["home"], home)) for batch in file.iter_batches(use_threads=False))
-                    batches += (batch.cast(self.schema) for batch in own)
+                    for batch in file.iter_batches(ROWS_PER_READ, use_threads=False):
+                        batches.append(batch.filter(pc.equal(batch["home"], home)).cast(self.schema))
         return pa.Table.from_batches(batches, self.schema)
 
 

@@ -59,8 +59,8 @@ class Chunks:
 class Probes(Chunks):
     """The probes of several texts, in the order of their `firsts`, the first of the lines up to `stops` that they test.
 
-    A chunk grows line by line, as far as through the next chunk of several lines on either side. The fingerprint of such
-    a step covers the chunk and all lines up to its own, so it only meets steps that grew out of the same match.
+    A chunk grows line by line, as far as through the next chunk of several lines on either side. The fingerprint of
+    such a step covers the chunk and all lines up to its own, so it only meets steps that grew out of the same match.
     """
 
     def __init__(self, texts: pa.Array, chunking: Chunking):

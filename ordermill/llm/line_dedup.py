@@ -34,7 +34,7 @@ def remove_repeated_chunks(
 
     Of equal passages, the first in the document with the lowest id stays. A lone short line is never removed, and nor
     are a few lines with hardly any words, such as closing brackets. A passage goes with the line ends after it, or
-    before it if it closes the text; every other byte stays. All rows are returned, with an empty text if nothing is left.
+    before it if it closes the text; every other byte stays. All rows are returned, even with nothing left.
 
     Texts of any length count whole. Null and empty texts, and rows without an id, stay as they are. Repeated rows
     count as one document and get the same result. Different texts with one id follow each other in the order of their
@@ -56,7 +56,8 @@ def remove_repeated_chunks(
     name = unused_name(docs, "rest")
     results = {"text": F.coalesce(F.col(name)["text"].cast("string"), "text"), count_column: F.col(name)["lines"]}
     # Being nondeterministic keeps a filter on the result from making Spark cut the texts twice.
-    return corpus.docs.withColumn(name, cut.asNondeterministic()("text", *corpus.address)).withColumns(results).drop(name)
+    rests = cut.asNondeterministic()("text", *corpus.address)
+    return corpus.docs.withColumn(name, rests).withColumns(results).drop(name)
 
 
 def _suspects(texts: DataFrame, chunking: Chunking) -> Findings:
@@ -79,7 +80,9 @@ def _suspects(texts: DataFrame, chunking: Chunking) -> Findings:
     return Findings.file(printed.drop("fingerprints").distinct().join(suspects, "doc_id"), "suspects")
 
 
-def _fetch_suspects(chunking: Chunking, suspects: Findings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_suspects(
+    chunking: Chunking, suspects: Findings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row with the bytes of each suspect probe that is the first of its fingerprint, or is needed as a repeat."""
     for batch in batches:
         listed = suspects.at(*batch.select(ADDRESS).columns)
@@ -112,8 +115,8 @@ def _cut(chunking: Chunking, repeats: Findings, texts: pa.Array, *address: pa.Ar
         opens_chunk = set((lines.offsets[row] + firsts[is_chunk]).tolist())
         kept, position = [], lines.text_offsets[row]
         for run in np.split(repeated, np.flatnonzero(np.diff(repeated) > 1) + 1):
-            words = chunks.line_words[run].sum()
-            if words <= chunking.passage_words and (words < chunking.least_words or opens_chunk.isdisjoint(run.tolist())):
+            words, has_chunk = chunks.line_words[run].sum(), not opens_chunk.isdisjoint(run.tolist())
+            if words <= chunking.passage_words and not (has_chunk and words >= chunking.least_words):
                 continue
             if run[-1] + 1 < lines.offsets[row + 1]:
                 start, end = lines.starts[run[0]], lines.starts[run[-1] + 1]

@@ -98,7 +98,8 @@ def _classified(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame
     # Spark would merge these small rows into few tasks, not knowing that each becomes a hundred index entries.
     distinct = checkpointed(distinct.repartition(shuffle_partitions(docs.sparkSession), "node"))
 
-    within = checkpointed(_link_within_tiles(neighbourhoods(distinct.drop("digest"), minhash), docs, minhash, tile_bytes))
+    members = neighbourhoods(distinct.drop("digest"), minhash)
+    within = checkpointed(_link_within_tiles(members, docs, minhash, tile_bytes))
     across = _link_across_tiles(within.where("text IS NOT NULL"), minhash, tile_bytes)
     links = within.select("node", "lowest").union(across).toDF("a", "b")
     return with_components(sketches.drop("signature", "weight"), "doc_id", distinct.select("digest", "node"), links)

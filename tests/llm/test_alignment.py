@@ -17,8 +17,8 @@ from ordermill.llm.spelling import ByteLevelTokenizer, PieceTokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashing_columns
 from tests.support.comparing import tuples
 
-BITS = [" ", "  ", "\n", "\t", " ", "　", "a", "The", "é", "漢", "😀", "'s", "'", "12", ".", "\x00", "\x01"]
-BITS += ["<|endoftext|>", "<s>", "<unk>", "<0x41>", "�"]
+BITS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "a", "The", "é", "漢", "😀", "'s", "'", "12", ".", "\x00", "\x01"]
+BITS += ["<|endoftext|>", "<s>", "<unk>", "<0x41>", "\ufffd"]
 
 
 @pytest.fixture(scope="module")

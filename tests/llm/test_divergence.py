@@ -66,10 +66,10 @@ def test_terms_out_of_order_are_refused(terms):
 def test_the_audit_equals_its_definition_across_shards_bands_and_blocks(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(divergence, "BAND_SOURCES", 2)
-    random, sources = Random(1), ["hot"] * 5 + ["b", "Z", "￿", "😀", None, ""]
+    random, sources = Random(1), ["hot"] * 5 + ["b", "Z", "\uffff", "😀", None, ""]
     rows = [("xx", random.choice(sources), prose(random, 600)) for _ in range(200)]
     rows += [(lang, "odd", text) for lang in ("xx", None, "", "") for text in ODD_TEXTS]
-    rows += [("", "long", "Ab1" * 100_000 + "z" * 200_000), ("", "ties", "￿ 😀 É é a b")] * 3
+    rows += [("", "long", "Ab1" * 100_000 + "z" * 200_000), ("", "ties", "\uffff 😀 É é a b")] * 3
     rows += [("xx", "silent", None), ("no terms", "a", "once"), ("no terms", "b", "1 2 3"), ("alone", "a", "x")]
     docs = with_clashing_columns(local_table(spark, rows, SCHEMA), "term count ordinal rank").repartition(3)
     assert tuples(source_divergence(docs, top_terms=7, shard_bytes=5_000)) == by_definition(rows, 7)

@@ -6,7 +6,6 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from ordermill.llm import findings, line_chunks
 from ordermill.llm.line_chunks import Chunking, Chunks, Probes
@@ -120,8 +119,8 @@ def test_only_the_rolling_hash_finds_short_repeats_and_they_grow_to_their_edges(
     random = Random(12)
     menus, hosts = [lines(random, 24, words=2) for _ in range(20)] * 2, [lines(random, 6) for _ in range(40)]
     texts = ["\n".join([*own[:3], *menu, *own[3:]]) for own, menu in zip(hosts, menus)]
-    docs = documents(spark, enumerate(texts))
-    assert [text for _, text, _ in tuples(remove_repeated_chunks(docs))] == texts[:20] + list(map("\n".join, hosts[20:]))
+    docs, expected = documents(spark, enumerate(texts)), texts[:20] + ["\n".join(own) for own in hosts[20:]]
+    assert [text for _, text, _ in tuples(remove_repeated_chunks(docs))] == expected
     assert [text for _, text, _ in tuples(remove_repeated_chunks(docs, Chunking(mean_lines=2**62)))] == texts
 
 

@@ -97,8 +97,8 @@ def test_the_text_of_every_sample_page_is_its_article(spark, tables, folder):
 
 def test_the_other_queries_account_for_every_document(spark, tables, folder):
     names = ("sampled_pieces", "deduplicated_lines", "training_shards", "aligned_tokens", "mixed_sources")
-    results = concurrently(spark, *(lambda name=name: getattr(queries, name)(spark, folder).collect() for name in names))
-    pieces, lines, shards, aligned, mixed = results
+    runs = (lambda name=name: getattr(queries, name)(spark, folder).collect() for name in names)
+    pieces, lines, shards, aligned, mixed = concurrently(spark, *runs)
     texts = {row["doc_id"]: row["text"] or "" for row in tables["documents"]}
     processor = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     assert {row.doc_id: processor.decode(row.piece_ids or []) for row in pieces} == texts
@@ -115,7 +115,8 @@ def test_the_other_queries_account_for_every_document(spark, tables, folder):
     assert {row.doc_id: row.size for row in mixed} == {n: len(text.encode().split()) for n, text in texts.items()}
     source_of = {row["doc_id"]: row.get("source") for row in tables["documents"]}
     by_source = {source_of[row.doc_id]: row for row in mixed}
-    weighed = [(by_source[name], place % 3 + 1) for place, name in enumerate([*sorted(by_source.keys() - {None}), None])]
+    sources = [*sorted(by_source.keys() - {None}), None]
+    weighed = [(by_source[name], place % 3 + 1) for place, name in enumerate(sources)]
     level = max(row.target / weight for row, weight in weighed)
     assert all(row.target == pytest.approx(min(3 * row.source_size, level * weight)) for row, weight in weighed)
     assert sum(row.target for row, _ in weighed) == pytest.approx(sum(row.size for row in mixed))

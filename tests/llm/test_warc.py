@@ -124,7 +124,8 @@ def test_files_roll_over_stay_unseen_until_committed_and_are_packed_into_partiti
 
 def test_a_failed_write_removes_its_own_drafts_and_nothing_else(tmp_path):
     headers = pa.array([[("WARC-Type", "resource")]] * 2, pa.map_(pa.string(), pa.string()))
-    batch, writer = pa.record_batch({"headers": headers, "block": [b"a", b"b"]}), WarcWriter(str(tmp_path), file_bytes=1)
+    batch = pa.record_batch({"headers": headers, "block": [b"a", b"b"]})
+    writer = WarcWriter(str(tmp_path), file_bytes=1)
 
     def failing():
         yield batch
