@@ -243,8 +243,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     arrival, joining = (argparse.ArgumentParser(add_help=False) for _ in range(2))
-    arrival.add_argument("--quiet", type=float, default=0, metavar="SECONDS", help="how long a file must stay unchanged")
-    arrival.add_argument("--marker", metavar="SUFFIX", help="load a file once one of its name plus this suffix is there")
+    arrival.add_argument("--quiet", type=float, default=0, metavar="SECONDS", help="time a file must stay unchanged")
+    arrival.add_argument("--marker", metavar="SUFFIX", help="ending of the file that announces a complete one")
     arrival.add_argument("--ignore", nargs="+", default=[], metavar="SUFFIX", help="endings of unfinished files")
     joining.add_argument("--join-into", metavar="FOLDER", help="also join the parts into one file each, in this folder")
     load = command("load", _load, inbox, store, config, arrival)

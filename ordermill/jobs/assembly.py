@@ -14,10 +14,10 @@ MANIFEST_SCHEMA = "file string, line_count bigint, byte_count bigint, sha256 str
 
 
 def assemble_files(spark: SparkSession, export_folder: str, folder: str) -> DataFrame:
-    """Join each text of an export into a file below `folder`, such as `run_id=4.txt` or `carrier_no=6/delivery_no=2.txt`.
+    """Join each text of an export into a file below `folder`, named after its keys, such as `run_id=4.txt`.
 
-    `_manifest` in that folder lists each `file` with its `line_count`, `byte_count` and `sha256`, as JSON lines. Returns
-    the `file` and `fault` of the texts that got no file because a part is missing or cut, or the name is taken.
+    `_manifest` in that folder lists each `file` with its `line_count`, `byte_count` and `sha256`, as JSON lines.
+    Returns the `file` and `fault` of the texts that got none because a part is missing or cut, or the name is taken.
 
     No file ever has its name before it is whole. The job can be run again, after a stop or once a part is mended: it
     then keeps the files that are there and adds the others.

@@ -91,7 +91,7 @@ def export_source_files(segments: DataFrame, folder: str, least_parts: int = 1)
 
 
 def export_outbox(lines: DataFrame, folder: str, least_parts: int = 1) -> None:
-    """Write deliveries that wait as `export_id`, `line_no` and `line`, with every line as it is, under `export_id=<id>`."""
+    """Write waiting deliveries, given by `export_id`, `line_no` and `line`, unchanged under `export_id=<id>`."""
     _export_texts(lines.withColumnRenamed("line", "text"), lines.select("export_id", "line_no"), folder, least_parts)
 
 
@@ -100,5 +100,6 @@ def _export_texts(texts: DataFrame, keys: DataFrame, folder: str, least_parts: i
     file, order = keys.columns
     numbered = running_sums(texts, [file], [order], keys, place="1")
     (longest,) = keys.groupBy(file).count().selectExpr("coalesce(max(count), 0)").first()
-    lines = numbered.selectExpr(file, "place - 1 AS line_no", f"regexp_replace(text, {literal(r'[\r\n]')}, ' ') AS line")
+    line = f"regexp_replace(text, {literal(r'[\r\n]')}, ' ')"
+    lines = numbered.selectExpr(file, "place - 1 AS line_no", f"{line} AS line")
     write_text_files(lines, folder, [file], longest, min(max(longest // least_parts, 1), LINES_PER_PART))

@@ -23,8 +23,8 @@ from ordermill.sources.warehouse import Transaction
 SHARDS_PER_COMMIT = 1_000
 
 # How many of a line's segments start before its old fault, and where they end.
-_BEFORE_FAULT = """aggregate(raws, struct(0 AS segments, 0 AS chars), (so_far, raw) ->
-    if(so_far.chars < start_offset, struct(so_far.segments + 1 AS segments, so_far.chars + length(raw) AS chars), so_far))"""
+_BEFORE_FAULT = """aggregate(raws, struct(0 AS segments, 0 AS chars), (read, raw) ->
+    if(read.chars < start_offset, struct(read.segments + 1 AS segments, read.chars + length(raw) AS chars), read))"""
 
 
 class Replay(NamedTuple):

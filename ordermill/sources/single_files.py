@@ -20,9 +20,7 @@ from ordermill.sources.task_files import DRAFT_SUFFIX, resolve
 BLOCK_BYTES = 8 << 20
 FIGURES = ("line_count", "byte_count", "sha256")
 
-_OUTCOME = pa.schema(
-    {"file": pa.string(), "line_count": pa.int64(), "byte_count": pa.int64(), "sha256": pa.string(), "fault": pa.string()}
-)
+_OUTCOME = pa.schema(zip(("file", *FIGURES, "fault"), (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string())))
 
 
 def join_parts(parts: DataFrame, folder: str, drafts: str) -> DataFrame:
