@@ -28,6 +28,8 @@ FIELD_METADATA = "field"
 COMBINATIONS_PER_BLOCK = 50_000
 # The keys of this many records with the most combinations are broadcast. Any other has all its blocks in one task.
 MAX_SPREAD_RECORDS = 100_000
+# Few records have more segments than this.
+USUAL_SEGMENTS = 12
 
 
 def segment_table_name(tag: str) -> str:
@@ -91,10 +93,14 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
 
 
 def _with_copies(segments: DataFrame, multiplied: Sequence[str]) -> DataFrame:
-    """Each segment once per `copy` of its record. A record with several blocks of combinations has several `copies`."""
+    """Each segment once per `copy` of its record. A record with several blocks of combinations has several `copies`.
+
+    Only the segments behind the `USUAL_SEGMENTS` are counted, which the scan picks out. That can give a copy more than
+    one block, but never none.
+    """
     most_copies = SALTS_PER_TASK * shuffle_partitions(segments.sparkSession)
     long_records = (
-        segments.where(one_of("tag", multiplied))
+        segments.where(f"seg_no > {USUAL_SEGMENTS} AND {one_of('tag', multiplied)}")
         .select(*RECORD_KEY, "tag")
         .repartition(*RECORD_KEY)
         .groupBy(*RECORD_KEY, "tag")

@@ -61,4 +61,5 @@ def test_reading_deliveries_needs_no_shuffle(run_query):
 def test_a_view_gathers_its_records_once_and_finds_the_huge_ones_without_their_text(query, views, run_query):
     plans = first_plans(run_query(query).plans)
     assert plans.count("partial_collect_list(struct(seg_no") == views
-    assert plans.count("ReadSchema: struct<run_id:bigint,ds_id:bigint,tag:string>") == views
+    assert plans.count("ReadSchema: struct<run_id:bigint,ds_id:bigint,seg_no:int,tag:string>") == views
+    assert plans.count("GreaterThan(seg_no,") == views
