@@ -105,10 +105,11 @@ def load_inbox(
 
     A loose file that was loaded when only its beginning had arrived gives no new run; see `complete_runs`.
     """
-    waiting = checkpointed(inbox.unregistered(store.read(RUNS)))
-    if waiting.isEmpty():
-        return 0
+    waiting = inbox.unregistered(store.read(RUNS))
     if inbox.loose:
+        waiting = checkpointed(waiting)
+        if waiting.isEmpty():
+            return 0
         waiting = waiting.join(complete_runs(store, inbox, waiting, layout, strict), "file_id", "left_anti")
     last_id = _highest_run_id(store)
     new_runs = checkpointed(

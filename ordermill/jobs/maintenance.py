@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.sql import one_of
 from ordermill.operators.skew import lookup_join
 from ordermill.session import concurrently
+from ordermill.sources.run_shards import is_of_one_run
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.store import CROSSWALK, RUN_TABLES, RUNS, Store
 from ordermill.sources.tables import local_table
@@ -57,16 +58,21 @@ def repeated_entries(crosswalk: DataFrame) -> DataFrame:
 
 
 def remove_rows(store: Store, change: Transaction, tables: Sequence[Table], doomed: DataFrame) -> None:
-    """As part of a transaction, rewrite the partitions that hold a row with a `doomed` id, without those rows."""
+    """As part of a transaction, rewrite the partitions that hold a row with a `doomed` id, without those rows.
+
+    A shard that a doomed run has to itself is dropped unread.
+    """
+    count = doomed.count()
 
     def remove_from(table: Table) -> None:
         def matched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup_join(rows, doomed, doomed.columns, table.columns, how)
+            return lookup_join(rows, doomed, doomed.columns, table.columns, how, at_most=count)
 
-        if store.shards(table):
-            held = take_partitions(store, change, table, table.shards_of(doomed), matched)
-            if held is not None:
-                change.append(table, matched(held, "left_anti"))
+        shards = store.shards(table) and store.shards(table) & table.shards_of(doomed)
+        whole = set(filter(is_of_one_run, shards))
+        change.clear(table, whole)
+        if shards > whole and (held := take_partitions(store, change, table, shards - whole, matched)) is not None:
+            change.append(table, matched(held, "left_anti"))
 
     concurrently(store.spark, *(partial(remove_from, table) for table in tables))
 

@@ -7,11 +7,12 @@ with always has its own. Such a shard's number is its level, 1 to 3, followed by
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.sql import array_of
+from ordermill.functions.sql import array_of, one_of
 from ordermill.operators.skew import lookup_join
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.warehouse import Table
@@ -21,8 +22,8 @@ IDS_AT_LEVEL = (1_000, 100, 10, 1)
 LEVEL_STEP = 10**17
 SHARD_BYTES = 1 << 30
 KEY_BYTES = 20
-# A run dwarfs the others if it holds this share of them all, and so many times their median.
-LARGE_SHARE, LARGE_FACTOR = 0.05, 10
+# A run dwarfs the others if it holds this share of them all, and so many times the median of so many of the largest.
+LARGE_SHARE, LARGE_FACTOR, COMPARED_RUNS = 0.05, 10, 1_000
 
 
 @dataclass(frozen=True)
@@ -39,21 +40,23 @@ class RunTable(Table):
 
     def with_shards(self, rows: DataFrame) -> DataFrame:
         size = F.expr(f"sum({KEY_BYTES}L + coalesce(octet_length({self.text}), 0)) AS bytes")
-        sizes = checkpointed(rows.groupBy("run_id").agg(size))
-        dwarfing = f"greatest({LARGE_SHARE}D * sum(bytes), {LARGE_FACTOR} * percentile_approx(bytes, 0.5))"
-        count, large, is_uneven = sizes.selectExpr(
-            "count(*)", dwarfing, f"sum(bytes) > {SHARD_BYTES} OR max(bytes) >= {dwarfing}"
-        ).first()
-        if not is_uneven:
-            return super().with_shards(rows)
-        small, alone = f"sum(if(bytes < {large}D, bytes, 0))", len(IDS_AT_LEVEL) - 1
+        # The rollup's extra row, the only one without a run, is the total.
+        largest = dict(rows.rollup("run_id").agg(size).orderBy(F.desc("bytes")).take(COMPARED_RUNS + 1))
+        total, alone = largest.pop(None, 0), len(IDS_AT_LEVEL) - 1
+        large = max(LARGE_SHARE * total, LARGE_FACTOR * median_low(largest.values() or [0]))
+        if total <= SHARD_BYTES:
+            is_large = one_of("run_id", (run_id for run_id, held in largest.items() if held >= large))
+            placed = rows.selectExpr("*", f"if({is_large}, {alone}, 0) AS level")
+            return placed.selectExpr(*rows.columns, f"{self._shard_at_level} AS shard")
+
+        small = f"sum(if(bytes < {large}D, bytes, 0))"
         fitting = " ".join(
             f"WHEN {small} OVER (PARTITION BY floor(run_id / {ids}BD)) <= {SHARD_BYTES} THEN {level}"
             for level, ids in enumerate(IDS_AT_LEVEL[:alone])
         )
         level = f"CASE WHEN bytes >= {large}D THEN {alone} {fitting} ELSE {alone} END"
-        levels = sizes.selectExpr("run_id", f"{level} AS level")
-        placed = lookup_join(rows, levels.where("level > 0"), ["run_id"], ["ds_id"], "left", at_most=count)
+        levels = rows.groupBy("run_id").agg(size).selectExpr("run_id", f"{level} AS level").where("level > 0")
+        placed = lookup_join(rows, checkpointed(levels), ["run_id"], ["ds_id"], "left")
         return placed.selectExpr(*rows.columns, f"{self._shard_at_level} AS shard")
 
     @property
@@ -71,6 +74,10 @@ def shards_of_runs(run_ids: Iterable[int]) -> set[int]:
     }
 
 
+def is_of_one_run(shard: int) -> bool:
+    return shard // LEVEL_STEP == len(IDS_AT_LEVEL) - 1
+
+
 def last_shards(shards: Iterable[int]) -> set[int]:
     """The last shard of each level. One of them holds the highest run."""
     return set({max(shard // LEVEL_STEP, 0): shard for shard in sorted(shards)}.values())
