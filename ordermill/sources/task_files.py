@@ -67,15 +67,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("location", "size", "timestamp_millis(modified_ms) AS modified_at")
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_lines(files: DataFrame, spread: bool = False) -> DataFrame:
     """The lines of files given by `location` and `size`: the file's other columns, `line_no` from 1, and `bytes`.
 
     CRLF, LF and CR each end a line; a last line may lack its end, and a final line end opens no further line. A large
     file is read in splits by many tasks, which first count their lines, so that no line has to move to be numbered.
+    For work that is heavy per line, `spread` deals the lines out if their few splits would leave most cores idle.
     """
     spark, passed = files.sparkSession, files.drop("location", "size").schema
     load, largest = files.selectExpr(f"sum(size + {SPLIT_BYTES // FILES_PER_TASK})", "max(size)").first()
-    tasks = max((load or 0) // SPLIT_BYTES, spark.sparkContext.defaultParallelism // 2, 1)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max((load or 0) // SPLIT_BYTES, cores // 2, 1)
     splits = (
         files.where("size > 0")
         .selectExpr("*", f"explode(sequence(0, size - 1, {SPLIT_BYTES})) AS start")
@@ -86,7 +88,8 @@ def read_lines(files: DataFrame) -> DataFrame:
         counted = checkpointed(splits.mapInArrow(_count_lines, f"{splits.schema.toDDL()}, lines bigint"))
         before = "sum(lines) OVER (PARTITION BY location ORDER BY start) - lines AS lines_before"
         splits = counted.selectExpr("* EXCEPT (lines_before, lines)", before).repartition(tasks, "location", "start")
-    return splits.mapInArrow(_read_splits, f"{passed.toDDL()}, line_no bigint, bytes binary")
+    lines = splits.mapInArrow(_read_splits, f"{passed.toDDL()}, line_no bigint, bytes binary")
+    return lines.repartition(cores, *passed.names, "line_no") if spread and 2 * tasks <= cores else lines
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

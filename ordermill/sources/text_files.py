@@ -100,7 +100,7 @@ def read_text_folder(spark: SparkSession, folder: str, by: Sequence[str] = (), f
         keys = (f"bigint(keys.{name}) AS {name}" for name in by)
         parts = listed_parts(spark, folder).selectExpr(*keys, "location", "size", "first_line")
     line_no = f"first_line + line_no + {first_line_no - 1} AS line_no"
-    return read_lines(parts).selectExpr(*by, line_no, f"{from_windows_1252('bytes')} AS line", "bytes")
+    return read_lines(parts, spread=True).selectExpr(*by, line_no, f"{from_windows_1252('bytes')} AS line", "bytes")
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
