@@ -26,7 +26,9 @@ from ordermill.sources.inbox import FILE_NAME, Inbox, open_inbox
 from ordermill.sources.run_shards import last_shards
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.store import (
+    DELETED_ARRIVALS,
     HIGHEST_RUN_ID,
+    INTAKE_TABLES,
     REJECTED_SHEET_ROWS,
     REJECTS,
     RUN_TABLES,
@@ -70,13 +72,14 @@ def watch_folder(
 ) -> Iterator[int]:
     """Look at a folder again and again, load the files that have finished arriving, and yield their number each time.
 
-    A file that changes while it is being read fails its wave, which the next look takes up again without it.
+    A file that changes while it is being read fails its wave, which the next look takes up again without it. A file
+    whose run was deleted is not loaded again unless it changes.
     """
     watcher = InboxWatcher(store.spark, folder, readiness)
     while True:
         inbox, last_id = watcher.look(), store.mark(HIGHEST_RUN_ID)
         try:
-            count = load_inbox(store, inbox, layout)
+            count = load_inbox(store, inbox, layout, reload_deleted=False)
         except (PySparkException, Py4JJavaError):
             if not watcher.has_changed(inbox):
                 raise
@@ -88,14 +91,19 @@ def watch_folder(
 
 
 def compact_when_due(store: Store) -> None:
-    """Merge the files of each shard that many small loads have added to."""
-    for table in RUN_TABLES:
+    """Merge the files of each shard that many small loads or deletes have added to."""
+    for table in INTAKE_TABLES:
         if store.batch_count(table) >= LOADS_PER_COMPACTION:
             store.compact(table, LOADS_PER_COMPACTION)
 
 
 def load_inbox(
-    store: Store, inbox: Inbox, layout: Layout, strict: bool = False, runs_per_commit: int = RUNS_PER_COMMIT
+    store: Store,
+    inbox: Inbox,
+    layout: Layout,
+    strict: bool = False,
+    runs_per_commit: int = RUNS_PER_COMMIT,
+    reload_deleted: bool = True,
 ) -> int:
     """Make each waiting file a new run, in order of arrival. Returns the number of new runs.
 
@@ -103,9 +111,12 @@ def load_inbox(
     commit. An arrival that is registered already is passed over, so a restart doubles nothing; the same file dropped
     again is a new arrival and a new run. With `strict`, a line with an unknown tag fails its wave and ends the load.
 
-    A loose file that was loaded when only its beginning had arrived gives no new run; see `complete_runs`.
+    A loose file that was loaded when only its beginning had arrived gives no new run; see `complete_runs`. Jobs that
+    run unattended switch off `reload_deleted`, and so pass over an arrival whose run has been deleted as well.
     """
-    waiting = inbox.unregistered(store.read(RUNS))
+    # A delete moves an arrival from the register to the other table. Read in this order, one of the two has it.
+    known = store.read(RUNS).select(*DELETED_ARRIVALS.columns)
+    waiting = inbox.unregistered(known if reload_deleted else known.union(store.read(DELETED_ARRIVALS)))
     if inbox.loose:
         waiting = checkpointed(waiting)
         if waiting.isEmpty():

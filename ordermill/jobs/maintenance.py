@@ -16,7 +16,7 @@ from ordermill.operators.skew import lookup_join
 from ordermill.session import concurrently
 from ordermill.sources.run_shards import is_of_one_run
 from ordermill.sources.scratch import checkpointed
-from ordermill.sources.store import CROSSWALK, RUN_TABLES, RUNS, Store
+from ordermill.sources.store import CROSSWALK, DELETED_ARRIVALS, RUN_TABLES, RUNS, Store
 from ordermill.sources.tables import local_table
 from ordermill.sources.warehouse import Table, Transaction
 
@@ -27,13 +27,27 @@ Ids = int | Iterable[int] | DataFrame | Literal["*"] | None
 
 
 def delete_runs(store: Store, run_ids: Ids) -> list[str]:
-    """Remove runs from the segments, the rejected lines and the register. Their ids are never issued again."""
-    return _delete(store, RUN_TABLES, "run_id", run_ids)
+    """Remove runs from the segments, the rejected lines and the register. Their ids are never issued again.
+
+    The same commit notes which files they came from, so that a job which watches the inbox does not load those again.
+    """
+    if run_ids is not None:
+        with store.transaction() as change:
+            doomed = _doomed(store, "run_id", run_ids)
+            concurrently(
+                store.spark,
+                lambda: _delete(store, change, RUN_TABLES, doomed),
+                lambda: _note_deleted_arrivals(store, change, doomed),
+            )
+    return store.obsolete_folders(RUN_TABLES)
 
 
 def delete_crosswalk_entries(store: Store, entry_ids: Ids) -> list[str]:
     """Remove entries from the crosswalk. The others keep their ids."""
-    return _delete(store, [CROSSWALK], "entry_id", entry_ids)
+    if entry_ids is not None:
+        with store.transaction() as change:
+            _delete(store, change, [CROSSWALK], _doomed(store, "entry_id", entry_ids))
+    return store.obsolete_folders([CROSSWALK])
 
 
 def newest_loads(runs: DataFrame) -> DataFrame:
@@ -93,18 +107,29 @@ def take_partitions(
     return rows.where(is_taken).selectExpr(*table.columns) if touched else None
 
 
-def _delete(store: Store, tables: Sequence[Table], key: str, ids: Ids) -> list[str]:
+def _doomed(store: Store, key: str, ids: Ids) -> DataFrame | None:
+    """The ids as a table with the column `key`, or None for `ALL`."""
+    if isinstance(ids, DataFrame):
+        return checkpointed(ids.select(key).distinct())
+    if not isinstance(ids, str):
+        return local_table(store.spark, zip([ids] if isinstance(ids, int) else ids), f"{key} bigint")
+    if ids != ALL:
+        raise ValueError(f"expected ids or {ALL!r}, got {ids!r}")
+    return None
+
+
+def _delete(store: Store, change: Transaction, tables: Sequence[Table], doomed: DataFrame | None) -> None:
     """Ids that do not exist are no error, so a delete can be repeated until it has gone through."""
-    with store.transaction() as change:
-        if isinstance(ids, str):
-            if ids != ALL:
-                raise ValueError(f"expected ids or {ALL!r}, got {ids!r}")
-            for table in tables:
-                change.clear(table)
-        elif ids is not None:
-            if isinstance(ids, DataFrame):
-                doomed = checkpointed(ids.select(key).distinct())
-            else:
-                doomed = local_table(store.spark, zip([ids] if isinstance(ids, int) else ids), f"{key} bigint")
-            remove_rows(store, change, tables, doomed)
-    return store.obsolete_folders(tables)
+    if doomed is None:
+        for table in tables:
+            change.clear(table)
+    else:
+        remove_rows(store, change, tables, doomed)
+
+
+def _note_deleted_arrivals(store: Store, change: Transaction, doomed: DataFrame | None) -> None:
+    """Runs that were taken over from another store came from no inbox, and leave no note."""
+    runs = store.read(RUNS) if doomed is None else store.read(RUNS, RUNS.shards_of(doomed))
+    arrivals = runs.where("file_path IS NOT NULL")
+    if not arrivals.isEmpty():
+        change.append(DELETED_ARRIVALS, arrivals if doomed is None else arrivals.join(doomed, "run_id", "left_semi"))

@@ -24,12 +24,13 @@ HIGHEST_ENTRY_ID = "highest_entry_id"
 
 _BY_RUN = f"floor(run_id / {IDS_PER_SHARD}BD)"
 _BY_EXPORT = f"floor(export_id / {IDS_PER_SHARD}BD)"
+_ARRIVAL_SCHEMA = "file_id bigint, file_path string, arrived_at timestamp, file_size bigint"
 _CASE_SCHEMA = listed(["workbook string, sheet string, row_no bigint", *(f"{cell} string" for cell in CASE_CELLS)])
 
 SEGMENTS = RunTable("segments", SCHEMAS["segments"], split_by=("tag",), sort_by=("run_id", "ds_id"))
-RUNS = Table(
-    "runs", f"{SCHEMAS['runs']}, file_id bigint, file_path string, arrived_at timestamp, file_size bigint", _BY_RUN
-)
+RUNS = Table("runs", f"{SCHEMAS['runs']}, {_ARRIVAL_SCHEMA}", _BY_RUN)
+# Which files the deleted runs came from. It holds nothing of their content.
+DELETED_ARRIVALS = Table("deleted_arrivals", f"run_id bigint, {_ARRIVAL_SCHEMA}", _BY_RUN)
 REJECTS = RunTable(
     "rejects",
     "run_id bigint, ds_id bigint, line string, reason string, tag string, start_offset int",
@@ -53,7 +54,8 @@ CASE_REPORTS = Table(
 )
 
 RUN_TABLES = (SEGMENTS, RUNS, REJECTS)
-TABLES = (*RUN_TABLES, CROSSWALK, EXPORTS, TEST_CASES, REJECTED_SHEET_ROWS, CASE_REPORTS, VIEWS, LAYOUT)
+INTAKE_TABLES = (*RUN_TABLES, DELETED_ARRIVALS)
+TABLES = (*INTAKE_TABLES, CROSSWALK, EXPORTS, TEST_CASES, REJECTED_SHEET_ROWS, CASE_REPORTS, VIEWS, LAYOUT)
 
 
 class Store(Warehouse):

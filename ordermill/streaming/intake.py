@@ -19,7 +19,7 @@ class FileLoader(StreamJob):
     """Loads each arriving file into the store exactly once.
 
     The source has a row per file, with its content in `file_bytes`; for a folder there is `loading.watch_folder`. The
-    store recognises an arrival that it has registered, so a replayed batch adds nothing.
+    store recognises an arrival that it has registered, so a replayed batch adds nothing, even after a delete.
     """
 
     def __init__(self, location: str, store: Store, layout: Layout):
@@ -29,7 +29,7 @@ class FileLoader(StreamJob):
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         def load(files: DataFrame, _batch_id: int) -> None:
-            load_inbox(self._store, InlineFiles(files), self._layout)
+            load_inbox(self._store, InlineFiles(files), self._layout, reload_deleted=False)
             compact_when_due(self._store)
 
         return [self._launch(source.writeStream.foreachBatch(load))]

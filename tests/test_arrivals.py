@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.jobs import loading
+from ordermill.jobs import loading, maintenance
 from ordermill.sources.arrivals import InboxWatcher, Readiness
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.inbox import FILE_NAME
@@ -17,6 +17,7 @@ from tests.support.stops import stopped_before
 LINES = [line(payment(cents)) for cents in (1, 2, 3)]
 CONTENT = windows_1252("".join(f"{text}\r\n" for text in LINES))
 INSIDE_SECOND_LINE = 100
+ANNOUNCED = Readiness(marker_suffix=".ok")
 
 
 @pytest.fixture
@@ -68,9 +69,9 @@ def test_a_file_that_grows_between_looks_and_while_it_is_read_becomes_one_whole_
         put(inbox / "orders", CONTENT[:size])
         assert next(looks) == 0
 
-    def load_while_the_rest_arrives(*arguments) -> int:
+    def load_while_the_rest_arrives(*arguments, **options) -> int:
         put(inbox / "orders", CONTENT)
-        return load_inbox(*arguments)
+        return load_inbox(*arguments, **options)
 
     with monkeypatch.context() as patch:
         patch.setattr(loading, "load_inbox", load_while_the_rest_arrives)
@@ -97,3 +98,37 @@ def test_a_stalled_transfer_completes_its_run_but_a_corrected_file_is_a_new_one(
     assert tuples(store.segments()) == stored(LINES, 1) + stored(LINES[1:2], 2) + stored(LINES, 3)
     assert tuples(store.read(RUNS).select("run_id", "file_size")) == [(1, len(CONTENT)), (2, 64), (3, len(CONTENT))]
     assert store.read(REJECTS).isEmpty()
+
+
+@pytest.mark.parametrize(("deleted", "left"), [(1, [(2, "kept")]), (maintenance.ALL, [])])
+def test_a_watch_does_not_bring_a_deleted_run_back_but_a_load_does(spark, layout, inbox, store, deleted, left):
+    def runs() -> list[tuple]:
+        return tuples(store.read(RUNS).select("run_id", "file_name"))
+
+    for second, name in enumerate(["faulty", "faulty.ok", "kept", "kept.ok"]):
+        put(inbox / name, CONTENT, second)
+    assert next(loading.watch_folder(store, str(inbox), layout, 0, ANNOUNCED)) == 2
+    maintenance.delete_runs(store, deleted)
+
+    restarted = loading.watch_folder(Store(spark, store.location), str(inbox), layout, 0, ANNOUNCED)
+    assert (next(restarted), runs()) == (0, left)
+    loading.load_folder(spark, str(inbox), layout, store.location, readiness=ANNOUNCED)
+    assert (3, "faulty") in runs() and len(runs()) == 2
+
+
+def test_a_replaced_run_stays_away_until_its_file_is_sent_again(layout, inbox, store):
+    def send(day: str, second: int) -> None:
+        (inbox / day).mkdir(exist_ok=True)
+        put(inbox / day / "orders", CONTENT, second)
+        put(inbox / day / "orders.ok", b"", second)
+
+    looks = loading.watch_folder(store, str(inbox), layout, 0, ANNOUNCED)
+    send("monday", 0)
+    send("tuesday", 1)
+    assert next(looks) == 2
+    with stopped_before(Folder, "publish_text"):
+        maintenance.delete_reloaded_runs(store)
+    maintenance.delete_reloaded_runs(store)
+    assert next(looks) == 0
+    send("monday", 2)
+    assert next(looks) == 1 and tuples(store.read(RUNS).select("run_id")) == [(2,), (3,)]
