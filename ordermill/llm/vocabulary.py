@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import binary_array, run_starts, sorted_distinct, text_bytes, text_slices
 from ordermill.llm.transducer import UNKNOWN, Transducer
-from ordermill.operators.ordering import previous_values, running_sums
+from ordermill.operators.ordering import Sliced, running_sums
 from ordermill.operators.skew import is_small
 from ordermill.sources.scratch import stored
 
@@ -27,7 +27,7 @@ SHARD_BYTES = 1 << 20
 SLICE_BYTES = 8 << 20
 # Lower case for ASCII letters, and a blank for the rest of ASCII.
 TERM_BYTES = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)).lower()
-SHARD_SCHEMA = "lang string, first_ordinal long, first_term string, n_terms long, transducer binary"
+SHARD_SCHEMA = "lang string, first_ordinal long, first_term string, last_term string, n_terms long, transducer binary"
 COUNT_COLUMNS = ["lang", "source", "ordinal", "count"]
 COUNT_SCHEMA = "lang string, source string, ordinal long, count long"
 
@@ -60,16 +60,15 @@ def build_vocabulary(texts: DataFrame, least_documents: int, shard_bytes: int =
 def recount(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The `count` of each kept term, by its `ordinal`, in each `lang` and `source` that has it. Neither may be null.
 
-    Transducers that are small enough to broadcast go to the texts. Otherwise the terms of the texts go to the tasks
-    that hold their shards. Either way the texts are read once, and the counts are the same.
+    Transducers that are small enough to broadcast go to the texts. Otherwise the terms of the texts are counted,
+    sorted and met by their shards. Either way the texts are read once, and the counts are the same.
     """
     texts = texts.select("lang", "source", "text")
-    if is_small(vocabulary.shards):
-        rows = sorted(map(tuple, vocabulary.shards.drop("n_terms").collect()))
-        shards = {lang: [row[1:] for row in own] for lang, own in groupby(rows, key=lambda row: row[0])}
-        counts = texts.mapInArrow(partial(_walk_texts, texts.sparkSession.sparkContext.broadcast(shards)), COUNT_SCHEMA)
-    else:
-        counts = _behind_their_shards(texts, vocabulary.shards).mapInArrow(_walk_terms, COUNT_SCHEMA)
+    if not is_small(vocabulary.shards):
+        return _behind_their_shards(texts, vocabulary.shards).mapInArrow(_walk_terms, COUNT_SCHEMA)
+    rows = sorted(map(tuple, vocabulary.shards.drop("last_term", "n_terms").collect()))
+    shards = {lang: [row[1:] for row in own] for lang, own in groupby(rows, key=lambda row: row[0])}
+    counts = texts.mapInArrow(partial(_walk_texts, texts.sparkSession.sparkContext.broadcast(shards)), COUNT_SCHEMA)
     return counts.groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count"))
 
 
@@ -117,7 +116,8 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("ordinal")
     transducer = Transducer.build(rows["term"].cast(pa.binary()).to_pylist())
     first = {"lang": rows["lang"][:1], "first_ordinal": rows["ordinal"][:1], "first_term": rows["term"][:1]}
-    return pa.table(first | {"n_terms": [len(rows)], "transducer": [transducer.to_bytes()]})
+    whole = {"last_term": rows["term"][-1:], "n_terms": [len(rows)], "transducer": [transducer.to_bytes()]}
+    return pa.table(first | whole)
 
 
 def _walk_texts(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,38 +136,50 @@ def _walk_texts(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _behind_their_shards(texts: DataFrame, shards: DataFrame) -> DataFrame:
-    """Each shard's `transducer`, followed in its partition by the counted terms that fall into its range."""
+    """The counted terms in sorted slices of even size, with each shard's `transducer` before those in its range.
+
+    A shard is small, but any number of sources and of terms that were not kept can fall into its range. So it is copied
+    to every slice that the range touches, which adds at most one copy per slice.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (terms.counted_by_source(terms.different, "term") for terms in _Terms.of_slices(batches))
 
-    counted = (
+    counted = stored(
         texts.mapInArrow(count, "lang string, source string, term string, count long")
         .groupBy("lang", "source", "term")
-        .agg(F.sum("count").alias("count"))
-        .unionByName(shards.selectExpr("lang", "first_term AS term", "first_ordinal AS opens"), True)
+        .agg(F.sum("count").alias("count")),
+        "term-counts",
+    )
+    # No term holds a blank or anything below it, so the second edge lies right behind all rows of the last term.
+    edges = shards.selectExpr("lang", "first_ordinal", "explode(array(first_term, concat(last_term, ' '))) AS term")
+    sliced = Sliced.cut(counted.unionByName(edges, True), ["lang"], ["term", "source"], keys=counted)
+    copies = (
+        sliced.rows.where("first_ordinal IS NOT NULL")
+        .groupBy("lang", "first_ordinal")
+        .agg(F.expr("sequence(min(_slice), max(_slice)) AS slices"))
+        .join(shards, ["lang", "first_ordinal"])
+        .selectExpr("lang", "first_term AS term", "first_ordinal", "transducer", "explode(slices) AS _slice")
     )
-    counted = stored(counted, "term-counts")
     return (
-        previous_values(counted, ["lang"], ["term", "source"], keys=counted, first_ordinal="opens")
-        .where("opens IS NULL AND first_ordinal IS NOT NULL")
-        .drop("opens")
-        .unionByName(shards.select("lang", "first_ordinal", "transducer"), True)
-        .repartition("lang", "first_ordinal")
-        .sortWithinPartitions("lang", "first_ordinal", F.isnull("transducer"))
+        sliced.rows.where("first_ordinal IS NULL")
+        .unionByName(copies, True)
+        .repartitionById(sliced.count, "_slice")
+        .sortWithinPartitions("lang", "term", F.isnull("transducer"))
     )
 
 
 def _walk_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream counted terms through the transducer that came last before them."""
-    transducer = None
+    """Stream counted terms through the transducer that came last before them, if it is of their language."""
+    shard = transducer = None
     for batch in batches:
         is_shard = batch["transducer"].is_valid().to_numpy(zero_copy_only=False)
         for start, stop in pairwise([*run_starts(is_shard).tolist(), len(batch)]):
             if is_shard[start]:
-                transducer = Transducer.from_bytes(batch["transducer"][stop - 1].as_py())
-            else:
-                rows = batch[start:stop]
+                (shard,) = batch[stop - 1 : stop].to_pylist()
+                transducer = Transducer.from_bytes(shard["transducer"])
+            elif shard:
+                rows = batch[start:stop].filter(pc.equal(batch["lang"][start:stop], shard["lang"]))
                 found = transducer.ordinals(rows["term"])
-                ordinals = pa.array(rows["first_ordinal"].to_numpy() + found)
+                ordinals = pa.array(shard["first_ordinal"] + found.astype(np.int64))
                 yield rows.append_column("ordinal", ordinals).select(COUNT_COLUMNS).filter(found != UNKNOWN)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm import divergence
+from ordermill.llm import divergence, vocabulary
 from ordermill.llm.divergence import share, source_divergence
 from ordermill.llm.transducer import UNKNOWN, Transducer
 from ordermill.operators import skew
@@ -75,6 +75,20 @@ def test_the_audit_equals_its_definition_across_shards_bands_and_blocks(spark, m
     assert tuples(source_divergence(docs, top_terms=7, shard_bytes=5_000)) == by_definition(rows, 7)
 
 
+def test_the_range_of_one_shard_is_spread_over_all_tasks_and_loses_no_count(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    # Every source has both kept terms, which fill more than a task each, and a term of its own between them.
+    own_term = "concat('m', translate(string(id), '0123456789', 'abcdefghij'))"
+    texts = spark.range(2_000).selectExpr("'xx' AS lang", "string(id) AS source", f"concat('a z z ', {own_term}) text")
+    texts = texts.union(local_table(spark, [("ww", "before", "a z"), ("yy", "behind", "a z")], SCHEMA))
+    kept = vocabulary.build_vocabulary(texts, least_documents=3)
+
+    expected = sorted(("xx", str(source), ordinal, ordinal + 1) for source in range(2_000) for ordinal in (0, 1))
+    assert kept.shards.count() == 1 and tuples(vocabulary.recount(texts, kept)) == expected
+    tasks = Counter(tuples(vocabulary._behind_their_shards(texts, kept.shards).selectExpr("spark_partition_id()")))
+    assert len(tasks) == 4 and max(tasks.values()) < tasks.total() / 3
+
+
 def test_values_worked_out_by_hand(spark):
     # Source a has x three times and b once, among 4 and 3 kept terms. So a's share of x is 4/6, b's 2/5, and all's 5/9.
     rows = [("en", "a", "x X y"), ("en", "a", "x rare"), ("en", "b", "x y"), ("en", "b", "y")]
