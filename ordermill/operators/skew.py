@@ -88,7 +88,7 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
     shares = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     # The rollup's extra row, the only one with a null hash, is the size of the sample.
     counts = dict(
-        facts.sample(SAMPLE_SHARE, seed=0)
+        facts.sample(fraction=SAMPLE_SHARE, seed=0)
         .selectExpr(f"xxhash64({listed(on)}) AS key")
         .rollup("key")
         .count()
