@@ -165,7 +165,8 @@ def _units(embeddings: pa.Array) -> np.ndarray:
 
 def _principal_axes(distinct: DataFrame, rows: int, count: int, fit_rows: int) -> np.ndarray:
     share = min(1.0, fit_rows / max(rows, 1))
-    sample = distinct.select("embedding").sample(share, seed=0).limit(fit_rows).toArrow()["embedding"].combine_chunks()
+    drawn = distinct.select("embedding").sample(fraction=share, seed=0).limit(fit_rows)
+    sample = drawn.toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return np.ones((1, 1))
     widths = sample.value_lengths().to_numpy()
