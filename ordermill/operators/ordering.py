@@ -69,13 +69,14 @@ class Sliced:
         worthwhile = max(total // LEAST_ROWS_PER_SLICE, spark.sparkContext.defaultParallelism)
         count = min(worthwhile, shuffle_partitions(spark))
         key = f"struct({_tuple(by)} AS whose, {_tuple(list(takewhile(keys.columns.__contains__, order)))} AS place)"
-        sample = keys.sample(min(1.0, SAMPLED_KEYS_PER_SLICE * count / max(total, 1)), seed=0)
+        sample = keys.sample(fraction=min(1.0, SAMPLED_KEYS_PER_SLICE * count / max(total, 1)), seed=0)
         quantiles = f"filter(keys, (key, i) -> i > 0 AND bigint(i) * {count} % size(keys) < {count})"
         ordered = sample.selectExpr(f"sort_array(collect_list({key})) AS keys")
-        (found,) = ordered.selectExpr(f"to_json({quantiles})").first()
-        bounds = f"sort_array(from_json({literal(found)}, {literal(ordered.schema[0].dataType.json())}))"
-        sliced = rows.selectExpr("*", f"{_bounds_up_to(bounds, count, '', key)} AS _slice")
-        return cls(sliced, by, order, bounds, count)
+        kind = literal(ordered.schema[0].dataType.json())
+        # JSON can round a key, so the bounds are sorted as it gives them back.
+        as_json = f"transform(sort_array(from_json(to_json({quantiles}), {kind})), bound -> to_json(bound))"
+        (bounds,) = ordered.selectExpr(as_json).first()
+        return cls(_with_slice(rows, key, bounds, kind), by, order, _parsed(bounds, kind), count)
 
     def running_sums(self, **sums: str) -> "Sliced":
         """Add, per keyword, the sum of its expression over the group up to and including the row."""
@@ -111,7 +112,7 @@ class Sliced:
         """`gather` values over a window, `summarize` them per slice, and `combine` carry and window."""
         group = _tuple(self.by or [f"int(_slice div {self.count})"])
         along_group = "OVER (PARTITION BY _group ORDER BY _slice)"
-        reach = f"coalesce(_next_slice, {_bounds_up_to(self.bounds, self.count, '.whose', '_group')})"
+        reach = f"coalesce(_next_slice, {_last_slice_of('_group', self.bounds, self.count)})"
         # Only the group of a slice's upper bound can go on behind it, so there are fewer carries than slices.
         carries = (
             self.rows.where(f"get({self.bounds}, _slice).whose = {group}" if self.by else "true")
@@ -148,7 +149,25 @@ def _tuple(columns: Sequence[str]) -> str:
     return f"struct({listed(f'{name} AS c{place}' for place, name in enumerate(columns or ['0']))})"
 
 
-def _bounds_up_to(bounds: str, count: int, part: str, value: str) -> str:
-    """By binary search, the number of bounds whose `part` is at most the value."""
+def _parsed(bounds: Sequence[str], kind: str) -> str:
+    """A constant array of the type `kind`, from its elements in JSON."""
+    return f"from_json({literal('[' + listed(bounds) + ']')}, {kind})"
+
+
+def _with_slice(rows: DataFrame, key: str, bounds: Sequence[str], kind: str) -> DataFrame:
+    """Add `_slice`, the number of bounds that are at most the row's key.
+
+    Each step of the binary search is a projection with the bounds that it can meet, so Spark compiles it; a fold would
+    be interpreted. The generator keeps filters on `_slice` above the steps, as each step would double their size.
+    """
+    searched = rows.selectExpr("*", f"{key} AS _sought", "0 AS _branch")
+    for step in (1 << power for power in reversed(range(len(bounds).bit_length()))):
+        bound = f"get({_parsed(bounds[step - 1 :: 2 * step], kind)}, _branch)"
+        searched = searched.withColumn("_branch", F.expr(f"2 * _branch + if({bound} <= _sought, 1, 0)"))
+    return searched.selectExpr("* EXCEPT (_sought, _branch)", "explode(array(_branch)) AS _slice")
+
+
+def _last_slice_of(group: str, bounds: str, count: int) -> str:
+    """By binary search, the number of bounds that lie in the group or before it."""
     steps = array_of(1 << power for power in reversed(range(count.bit_length())))
-    return f"aggregate({steps}, 0, (low, step) -> if(get({bounds}, low + step - 1){part} <= {value}, low + step, low))"
+    return f"aggregate({steps}, 0, (low, step) -> if(get({bounds}, low + step - 1).whose <= {group}, low + step, low))"

@@ -1,5 +1,6 @@
 """The skew-proof operators against plain Python, on data where one key holds most of the rows."""
 
+from bisect import bisect_right
 from collections import defaultdict
 from itertools import combinations, product
 from random import Random
@@ -144,3 +145,16 @@ def test_near_spellings_miss_no_pair(spark):
     texts = local_table(spark, [(1, word) for word in words * 2] + [(2, "a")], "block int, text string")
     expected = [(1, a, b, distance(a, b)) for a, b in combinations(words, 2) if distance(a, b) <= 2]
     assert tuples(near_spellings(texts, ["block"], 2)) == expected
+
+
+@pytest.mark.parametrize("count", [1, 2, 32, 33])
+def test_slices_are_found_by_a_compiled_search_in_bounds_that_repeat(spark, monkeypatch, count):
+    monkeypatch.setattr(ordering, "LEAST_ROWS_PER_SLICE", 1)
+    rows = spark.range(8_000).selectExpr("string(id % 3) AS owner", "xxhash64(id) AS at")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": count}):
+        sliced, again = (Sliced.cut(rows, ["owner"], ["at"], rows) for _ in range(2))
+    bounds = [(*bound.whose, *bound.place) for bound in spark.sql(f"SELECT {sliced.bounds}").first()[0]]
+    assert sliced.bounds == again.bounds and len(bounds) == count - 1
+    assert all(number == bisect_right(bounds, (owner, at)) for owner, at, number in tuples(sliced.rows))
+    plan = sliced.rows.where("_slice > 0")._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan and plan.count("<=") == len(bounds).bit_length()
