@@ -4,10 +4,13 @@ A term is a run of ASCII letters and non-ASCII characters, with A to Z in lower
 corpus, so its sorted terms are cut into shards of bounded size, and a task builds each shard's transducer.
 """
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby, pairwise
+from itertools import accumulate, batched
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +19,28 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import binary_array, run_starts, sorted_distinct, text_bytes, text_slices
+from ordermill.llm.arrays import binary_array, sorted_distinct, text_bytes, text_function, text_slices
 from ordermill.llm.transducer import UNKNOWN, Transducer
-from ordermill.operators.ordering import Sliced, running_sums
+from ordermill.operators.ordering import running_sums
 from ordermill.operators.skew import is_small
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import stored
+from ordermill.sources.tables import local_table
 
 SHARD_BYTES = 1 << 20
 # The larger a slice, the more of its terms repeat and need only one walk.
 SLICE_BYTES = 8 << 20
+# A section is a range of terms whose transducers a task can hold. The next two bound the broadcast list of sections.
+SECTION_BYTES = 32 << 20
+MAX_SECTIONS = 1 << 15
+BOUND_CHARS = 64
+# Counted terms travel to their section in parcels, so that Spark moves one row for this many.
+PARCEL_ROWS = 2048
+PARCELS_PER_WALK = 256
+TASK_BYTES = 128 << 20
 # Lower case for ASCII letters, and a blank for the rest of ASCII.
 TERM_BYTES = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)).lower()
 SHARD_SCHEMA = "lang string, first_ordinal long, first_term string, last_term string, n_terms long, transducer binary"
-COUNT_COLUMNS = ["lang", "source", "ordinal", "count"]
 COUNT_SCHEMA = "lang string, source string, ordinal long, count long"
 
 
@@ -60,15 +72,15 @@ def build_vocabulary(texts: DataFrame, least_documents: int, shard_bytes: int =
 def recount(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The `count` of each kept term, by its `ordinal`, in each `lang` and `source` that has it. Neither may be null.
 
-    Transducers that are small enough to broadcast go to the texts. Otherwise the terms of the texts are counted,
-    sorted and met by their shards. Either way the texts are read once, and the counts are the same.
+    Transducers that are small enough to broadcast go to the texts. Otherwise the terms of the texts go to the tasks
+    that hold their section of the vocabulary. Either way the texts are read once, and the counts are the same.
     """
     texts = texts.select("lang", "source", "text")
-    if not is_small(vocabulary.shards):
-        return _behind_their_shards(texts, vocabulary.shards).mapInArrow(_walk_terms, COUNT_SCHEMA)
-    rows = sorted(map(tuple, vocabulary.shards.drop("last_term", "n_terms").collect()))
-    shards = {lang: [row[1:] for row in own] for lang, own in groupby(rows, key=lambda row: row[0])}
-    counts = texts.mapInArrow(partial(_walk_texts, texts.sparkSession.sparkContext.broadcast(shards)), COUNT_SCHEMA)
+    if is_small(vocabulary.shards):
+        shards = texts.sparkSession.sparkContext.broadcast([row.asDict() for row in vocabulary.shards.collect()])
+        counts = texts.mapInArrow(partial(_walk_texts, shards), COUNT_SCHEMA)
+    else:
+        counts = _behind_their_shards(texts, vocabulary.shards).mapInArrow(_walk_parcels, COUNT_SCHEMA)
     return counts.groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count"))
 
 
@@ -120,66 +132,118 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     return pa.table(first | whole)
 
 
+class _Walker:
+    """The transducers of some shards, which are given as rows of `SHARD_SCHEMA`."""
+
+    def __init__(self, shards: list[dict]):
+        self._load, self._shards_of = cache(Transducer.from_bytes), defaultdict(list)
+        for shard in sorted(shards, key=itemgetter("first_ordinal")):
+            self._shards_of[shard["lang"]].append(shard)
+
+    def ordinals(self, lang: pa.Scalar, terms: pa.Array) -> pa.Array:
+        """The ordinal of each term in its language, or null where none of the shards has it."""
+        shards, ordinals = self._shards_of.get(lang.as_py(), []), np.full(len(terms), UNKNOWN)
+        for shard, run in zip(shards, _runs([shard["first_term"] for shard in shards], terms)[1:]):
+            found = self._load(shard["transducer"]).ordinals(terms.take(run))
+            ordinals[run] = np.where(found == UNKNOWN, UNKNOWN, shard["first_ordinal"] + found)
+        return pa.array(ordinals, mask=ordinals == UNKNOWN)
+
+
+def _runs(starts: list[str], terms: pa.Array) -> list[np.ndarray]:
+    """The places of the terms before the first of some ascending `starts`, and of those from each up to the next."""
+    together = pa.concat_arrays([pa.array(starts, pa.string()), terms])
+    order = pc.sort_indices(together).to_numpy().view(np.int64) - len(starts)
+    return [run[run >= 0] for run in np.split(order, np.flatnonzero(order < 0))]
+
+
 def _walk_texts(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream texts through the transducers of their language. A term that repeats in a slice is walked once."""
-    load = cache(Transducer.from_bytes)
+    walker = _Walker(shards.value)
     for terms in _Terms.of_slices(batches):
-        own = shards.value.get(terms.lang.as_py(), [])
-        # Sorted together with the first terms of the shards, every term follows that of its own shard.
-        first_terms = pa.array([first_term for _, first_term, _ in own], pa.string())
-        order = pc.sort_indices(pa.concat_arrays([first_terms, terms.different])).to_numpy().view(np.int64) - len(own)
-        ordinals = np.full(len(terms.different), UNKNOWN)
-        for (first_ordinal, _, content), run in zip(own, np.split(order, np.flatnonzero(order < 0))[1:]):
-            found = load(content).ordinals(terms.different.take(run[1:]))
-            ordinals[run[1:]] = np.where(found == UNKNOWN, UNKNOWN, first_ordinal + found)
-        yield terms.counted_by_source(pa.array(ordinals, mask=ordinals == UNKNOWN), "ordinal")
+        yield terms.counted_by_source(walker.ordinals(terms.lang, terms.different), "ordinal")
 
 
 def _behind_their_shards(texts: DataFrame, shards: DataFrame) -> DataFrame:
-    """The counted terms in sorted slices of even size, with each shard's `transducer` before those in its range.
+    """Partitions that each hold the shards of one section, and behind them a share of its terms, by the `parcel`.
 
-    A shard is small, but any number of sources and of terms that were not kept can fall into its range. So it is copied
-    to every slice that the range touches, which adds at most one copy per slice.
+    Any number of sources and of terms that were not kept can fall into a section. So its parcels are measured, and
+    its shards are copied to as many tasks as those fill.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (terms.counted_by_source(terms.different, "term") for terms in _Terms.of_slices(batches))
-
-    counted = stored(
-        texts.mapInArrow(count, "lang string, source string, term string, count long")
-        .groupBy("lang", "source", "term")
-        .agg(F.sum("count").alias("count")),
-        "term-counts",
-    )
-    # No term holds a blank or anything below it, so the second edge lies right behind all rows of the last term.
-    edges = shards.selectExpr("lang", "first_ordinal", "explode(array(first_term, concat(last_term, ' '))) AS term")
-    sliced = Sliced.cut(counted.unionByName(edges, True), ["lang"], ["term", "source"], keys=counted)
+    spark = texts.sparkSession
+    bounds = spark.sparkContext.broadcast(_section_bounds(shards))
+    packed = texts.mapInArrow(partial(_pack_terms, bounds), "section long, parcel binary")
+    parcels = stored(packed.selectExpr("*", "octet_length(parcel) AS bytes"), "term-parcels")
+    sizes = dict(parcels.groupBy("section").sum("bytes").collect())
+    task_bytes = min(sum(sizes.values()) // shuffle_partitions(spark) + 1, TASK_BYTES)
+    tasks = [-(-size // task_bytes) for size in sizes.values()]
+    routes = zip(sizes, accumulate(tasks, initial=0), tasks)
+    routes = F.broadcast(local_table(spark, routes, "section long, first_task int, tasks int"))
+
+    section_of = text_function(partial(_sections_of, bounds), "long")
+    touched = F.sequence(section_of("first_term", "lang"), section_of("last_term", "lang"))
     copies = (
-        sliced.rows.where("first_ordinal IS NOT NULL")
-        .groupBy("lang", "first_ordinal")
-        .agg(F.expr("sequence(min(_slice), max(_slice)) AS slices"))
-        .join(shards, ["lang", "first_ordinal"])
-        .selectExpr("lang", "first_term AS term", "first_ordinal", "transducer", "explode(slices) AS _slice")
+        shards.withColumn("section", F.explode(touched))
+        .join(routes, "section")
+        .selectExpr(*shards.columns, "explode(sequence(first_task, first_task + tasks - 1)) AS task")
     )
     return (
-        sliced.rows.where("first_ordinal IS NULL")
+        parcels.join(routes, "section")
+        .selectExpr("parcel", "first_task + int(pmod(xxhash64(parcel), tasks)) AS task")
         .unionByName(copies, True)
-        .repartitionById(sliced.count, "_slice")
-        .sortWithinPartitions("lang", "term", F.isnull("transducer"))
+        .repartitionById(max(sum(tasks), 2), "task")
+        .sortWithinPartitions(F.isnull("transducer"))
+    )
+
+
+def _section_bounds(shards: DataFrame) -> list[tuple[str, str]]:
+    """The language and term at which each section but the first begins. Being cut short, one may lie within a shard."""
+    starts = (f"left({name}, {BOUND_CHARS})" for name in ("lang", "first_term"))
+    sized = shards.selectExpr(
+        "lang", "first_ordinal", f"struct({', '.join(starts)}) AS start", "octet_length(transducer) AS bytes"
     )
+    section_bytes = max((sized.groupBy().sum("bytes").first()[0] or 0) // MAX_SECTIONS + 1, SECTION_BYTES)
+    summed = running_sums(sized, [], ["lang", "first_ordinal"], keys=sized, through="bytes")
+    sections = summed.groupBy(F.expr(f"(through - bytes) div {section_bytes}")).agg(F.min("start").alias("start"))
+    return sorted({tuple(section.start) for section in sections.collect()})[1:]
 
 
-def _walk_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream counted terms through the transducer that came last before them, if it is of their language."""
-    shard = transducer = None
+def _sections_of(bounds: Broadcast, terms: pa.Array, langs: pa.Array) -> pa.Array:
+    return pa.array([bisect_right(bounds.value, key) for key in zip(langs.to_pylist(), terms.to_pylist())], pa.int64())
+
+
+def _pack_terms(bounds: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the terms of each slice of texts by source, and pack those of each section into parcels."""
+    for terms in _Terms.of_slices(batches):
+        lang, counted = terms.lang.as_py(), terms.counted_by_source(terms.different, "term")
+        first, last = bisect_right(bounds.value, (lang, "")), bisect_right(bounds.value, lang, key=itemgetter(0))
+        runs = _runs([term for _, term in bounds.value[first:last]], counted["term"])
+        parcels = [
+            (section, _parcel(counted.take(run[start : start + PARCEL_ROWS])))
+            for section, run in enumerate(runs, first)
+            for start in range(0, len(run), PARCEL_ROWS)
+        ]
+        if parcels:
+            yield pa.record_batch(list(zip(*parcels)), ["section", "parcel"])
+
+
+def _parcel(rows: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _walk_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream the terms of parcels through the transducers that came before the first of them."""
+    shards, walker, options = [], None, pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
-        is_shard = batch["transducer"].is_valid().to_numpy(zero_copy_only=False)
-        for start, stop in pairwise([*run_starts(is_shard).tolist(), len(batch)]):
-            if is_shard[start]:
-                (shard,) = batch[stop - 1 : stop].to_pylist()
-                transducer = Transducer.from_bytes(shard["transducer"])
-            elif shard:
-                rows = batch[start:stop].filter(pc.equal(batch["lang"][start:stop], shard["lang"]))
-                found = transducer.ordinals(rows["term"])
-                ordinals = pa.array(shard["first_ordinal"] + found.astype(np.int64))
-                yield rows.append_column("ordinal", ordinals).select(COUNT_COLUMNS).filter(found != UNKNOWN)
+        shards += batch.filter(batch["transducer"].is_valid()).to_pylist()
+        for parcels in batched(batch["parcel"].drop_null(), PARCELS_PER_WALK):
+            walker = walker or _Walker(shards)
+            readers = (pa.ipc.open_stream(parcel.as_py(), options=options) for parcel in parcels)
+            counted = pa.concat_batches([reader.read_next_batch() for reader in readers])
+            for lang in counted["lang"].unique():
+                rows = counted.filter(pc.equal(counted["lang"], lang))
+                terms = rows["term"].dictionary_encode()
+                ordinals = walker.ordinals(lang, terms.dictionary).take(terms.indices)
+                yield rows.set_column(rows.schema.get_field_index("term"), "ordinal", ordinals).drop_null()

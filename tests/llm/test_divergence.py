@@ -66,6 +66,7 @@ def test_terms_out_of_order_are_refused(terms):
 def test_the_audit_equals_its_definition_across_shards_bands_and_blocks(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(divergence, "BAND_SOURCES", 2)
+    monkeypatch.setattr(vocabulary, "SECTION_BYTES", 20_000)
     random, sources = Random(1), ["hot"] * 5 + ["b", "Z", "\uffff", "😀", None, ""]
     rows = [("xx", random.choice(sources), prose(random, 600)) for _ in range(200)]
     rows += [(lang, "odd", text) for lang in ("xx", None, "", "") for text in ODD_TEXTS]
@@ -77,6 +78,7 @@ def test_the_audit_equals_its_definition_across_shards_bands_and_blocks(spark, m
 
 def test_the_range_of_one_shard_is_spread_over_all_tasks_and_loses_no_count(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "PARCEL_ROWS", 4)
     # Every source has both kept terms, which fill more than a task each, and a term of its own between them.
     own_term = "concat('m', translate(string(id), '0123456789', 'abcdefghij'))"
     texts = spark.range(2_000).selectExpr("'xx' AS lang", "string(id) AS source", f"concat('a z z ', {own_term}) text")
@@ -89,6 +91,23 @@ def test_the_range_of_one_shard_is_spread_over_all_tasks_and_loses_no_count(spar
     assert len(tasks) == 4 and max(tasks.values()) < tasks.total() / 3
 
 
+def test_section_bounds_that_fall_within_shards_lose_and_double_no_count(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    for name, value in {"SECTION_BYTES": 1, "MAX_SECTIONS": 6, "BOUND_CHARS": 2}.items():
+        monkeypatch.setattr(vocabulary, name, value)
+    random = Random(2)
+    terms = ["".join(random.choices("abé😀", k=random.randint(1, 4))) for _ in range(1_500)]
+    rows = [(random.choice(["", "xx", "xx-long"]), random.choice("st"), term) for term in terms]
+    texts = local_table(spark, rows, SCHEMA)
+    kept = vocabulary.build_vocabulary(texts, least_documents=2, shard_bytes=60)
+
+    bounds = vocabulary._section_bounds(kept.shards)
+    assert 2 < len(bounds) < 6 < kept.shards.count() and max(len(part) for bound in bounds for part in bound) == 2
+    ordinals = {(lang, term): ordinal for lang, ordinal, term in tuples(kept.terms)}
+    counts = Counter((lang, source, ordinals[lang, term]) for lang, source, term in rows if (lang, term) in ordinals)
+    assert tuples(vocabulary.recount(texts, kept)) == sorted((*key, count) for key, count in counts.items())
+
+
 def test_values_worked_out_by_hand(spark):
     # Source a has x three times and b once, among 4 and 3 kept terms. So a's share of x is 4/6, b's 2/5, and all's 5/9.
     rows = [("en", "a", "x X y"), ("en", "a", "x rare"), ("en", "b", "x y"), ("en", "b", "y")]
