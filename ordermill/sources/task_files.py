@@ -7,12 +7,12 @@ plan from a list of all files in one process. None of that will do for a folder
 import os
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.filesystem import Folder
@@ -25,6 +25,7 @@ FILES_PER_TASK = 128
 ENTRIES_PER_BATCH = 10_000
 SEARCH_BYTES = 1 << 16
 
+_ENTRY_SCHEMA = "location string, is_file boolean, size bigint, modified_ms bigint"
 _SPLIT_COLUMNS = ["location", "size", "start", "stop", "lines_before"]
 _LINE_END = re.compile(rb"\r\n?|\n")
 # How Hadoop names the checksums of a file, and how they begin.
@@ -56,12 +57,12 @@ def write_whole(location: str, content: bytes | memoryview) -> None:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `location`, `size` and `modified_at` of every file below a folder, but for Hadoop's checksum files.
 
-    The folders of each level are listed side by side, and the list never leaves the executors.
+    The folders of each level are listed side by side, and the list never leaves the executors. A subfolder that is
+    renamed or removed before its turn counts as empty. Pipes, sockets and devices are no files.
     """
     folders, levels = local_table(spark, [[Folder(spark, folder).location]], "location string"), []
     while not levels or not folders.isEmpty():
-        entries = folders.mapInArrow(_entries, "location string, is_file boolean, size bigint, modified_ms bigint")
-        levels.append(checkpointed(entries))
+        levels.append(checkpointed(folders.mapInArrow(partial(_entries, bool(levels)), _ENTRY_SCHEMA)))
         folders = levels[-1].where("NOT is_file").repartition(spark.sparkContext.defaultParallelism, "location")
     files = reduce(DataFrame.union, levels).where("is_file")
     return files.selectExpr("location", "size", "timestamp_millis(modified_ms) AS modified_at")
@@ -92,10 +93,11 @@ def read_lines(files: DataFrame, spread: bool = False) -> DataFrame:
     return lines.repartition(cores, *passed.names, "line_no") if spread and 2 * tasks <= cores else lines
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(may_be_gone: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder in (folder for batch in batches for folder in batch["location"].to_pylist()):
         filesystem, path = resolve(folder)
-        listing = {entry.base_name: entry for entry in filesystem.get_file_info(FileSelector(path))}
+        found = filesystem.get_file_info(FileSelector(path, allow_not_found=may_be_gone))
+        listing = {entry.base_name: entry for entry in found if entry.type in (FileType.File, FileType.Directory)}
         entries = (
             (f"{folder}/{name}", entry.is_file, entry.size or 0, (entry.mtime_ns or 0) // 1_000_000)
             for name, entry in listing.items()

@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ordermill.jobs import loading, maintenance
+from ordermill.sources import task_files
 from ordermill.sources.arrivals import InboxWatcher, Readiness
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.inbox import FILE_NAME
@@ -63,6 +65,30 @@ def test_a_marker_announces_its_file_at_once_unless_it_is_left_from_an_earlier_o
     assert complete_files(InboxWatcher(spark, str(inbox), Readiness(marker_suffix=".ok"))) == ["sent"]
 
 
+def test_a_look_survives_a_folder_that_its_sender_renames_meanwhile(spark, inbox, monkeypatch):
+    (inbox / "uploading").mkdir()
+    for name in ("orders", "orders.ok"):
+        put(inbox / "uploading" / name, b"A")
+    watcher, checkpointed = InboxWatcher(spark, str(inbox), ANNOUNCED), task_files.checkpointed
+
+    def rename_after_first_level(entries):
+        level = checkpointed(entries)
+        if (inbox / "uploading").exists():
+            (inbox / "uploading").rename(inbox / "monday")
+        return level
+
+    monkeypatch.setattr(task_files, "checkpointed", rename_after_first_level)
+    assert (complete_files(watcher), complete_files(watcher)) == ([], ["orders"])
+
+
+def test_a_pipe_is_neither_file_nor_folder_but_a_missing_inbox_is_an_error(spark, inbox):
+    os.mkfifo(inbox / "pipe")
+    put(inbox / "orders", b"A")
+    assert tuples(task_files.list_files(spark, str(inbox)).select("size")) == [(1,)]
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        task_files.list_files(spark, str(inbox / "misspelled"))
+
+
 def test_a_file_that_grows_between_looks_and_while_it_is_read_becomes_one_whole_run(layout, inbox, store, monkeypatch):
     looks, load_inbox = loading.watch_folder(store, str(inbox), layout, pause_seconds=0), loading.load_inbox
     for size in (10, INSIDE_SECOND_LINE):
