@@ -152,9 +152,9 @@ def complete_runs(store: Store, inbox: Inbox, waiting: DataFrame, layout: Layout
     if larger.isEmpty():
         return larger
 
-    run_ids, shards = larger.select("run_id"), SEGMENTS.shards_of(larger)
+    run_ids = larger.select("run_id")
     segments, rejects = (
-        lookup_join(store.read(table, shards), run_ids, ["run_id"], ["ds_id"], "left_semi")
+        lookup_join(store.around(table, run_ids), run_ids, ["run_id"], ["ds_id"], "left_semi")
         for table in (SEGMENTS, REJECTS)
     )
     held = record_texts(segments).union(rejects.select(*RECORD_KEY, "line"))
@@ -176,7 +176,7 @@ def load_registered_runs(
 
     Whole runs are committed in waves of about `runs_per_commit`, so a restart repeats one wave at most.
     """
-    held = store.read(SEGMENTS, SEGMENTS.shards_of(lines)).select("run_id").distinct()
+    held = store.around(SEGMENTS, lines).select("run_id").distinct()
     pending = checkpointed(lines.select("run_id").distinct().join(held, "run_id", "left_anti"))
     for wave in _waves(pending, runs_per_commit):
         new_lines = lookup_join(lines.where(wave), pending, ["run_id"], ["ds_id"], "left_semi")

@@ -82,7 +82,7 @@ def remove_rows(store: Store, change: Transaction, tables: Sequence[Table], doom
         def matched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
             return lookup_join(rows, doomed, doomed.columns, table.columns, how, at_most=count)
 
-        shards = store.shards(table) and store.shards(table) & table.shards_of(doomed)
+        shards = table.shards_of(doomed, among=store.shards(table))
         whole = set(filter(is_of_one_run, shards))
         change.clear(table, whole)
         if shards > whole and (held := take_partitions(store, change, table, shards - whole, matched)) is not None:
@@ -129,7 +129,7 @@ def _delete(store: Store, change: Transaction, tables: Sequence[Table], doomed:
 
 def _note_deleted_arrivals(store: Store, change: Transaction, doomed: DataFrame | None) -> None:
     """Runs that were taken over from another store came from no inbox, and leave no note."""
-    runs = store.read(RUNS) if doomed is None else store.read(RUNS, RUNS.shards_of(doomed))
+    runs = store.read(RUNS) if doomed is None else store.around(RUNS, doomed)
     arrivals = runs.where("file_path IS NOT NULL")
     if not arrivals.isEmpty():
         change.append(DELETED_ARRIVALS, arrivals if doomed is None else arrivals.join(doomed, "run_id", "left_semi"))

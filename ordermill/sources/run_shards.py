@@ -33,10 +33,10 @@ class RunTable(Table):
     shard: str = f"floor(run_id / {IDS_AT_LEVEL[0]}BD)"
     text: str = "raw"
 
-    def shards_of(self, rows: DataFrame) -> set[int]:
+    def possible_shards(self, rows: DataFrame) -> DataFrame:
         """The shards of all levels that may hold these runs."""
         levels = rows.selectExpr("run_id", f"explode(sequence(0, {len(IDS_AT_LEVEL) - 1})) AS level")
-        return {row[0] for row in levels.selectExpr(self._shard_at_level).distinct().collect()}
+        return levels.selectExpr(f"{self._shard_at_level} AS shard")
 
     def with_shards(self, rows: DataFrame) -> DataFrame:
         size = F.expr(f"sum({KEY_BYTES}L + coalesce(octet_length({self.text}), 0)) AS bytes")

@@ -70,6 +70,10 @@ class Store(Warehouse):
             return self.read(SEGMENTS)
         return self.read(SEGMENTS, shards_of_runs(run_ids)).where(one_of("run_id", run_ids))
 
+    def around(self, table: Table, runs: DataFrame) -> DataFrame:
+        """The rows of the shards that may hold one of any number of runs, given by their `run_id`."""
+        return self.read(table, table.shards_of(runs, among=self.shards(table)))
+
     def case_report(self, export_id: int) -> DataFrame:
         """The test cases that the orders of one export stand for."""
         return self.read(CASE_REPORTS, [export_id // IDS_PER_SHARD]).where(f"export_id = {export_id}")

@@ -23,6 +23,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermill.functions.sql import one_of
 from ordermill.sources.filesystem import Folder, number_of, own_name, without_wildcards
 from ordermill.sources.tables import local_table
 
@@ -54,9 +55,14 @@ class Table:
         """Expressions that give each column its declared type."""
         return [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in StructType.fromDDL(self.schema)]
 
-    def shards_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that these rows belong in. They need only the columns that `shard` reads."""
-        return {row[0] for row in rows.selectExpr(f"bigint({self.shard})").distinct().collect()}
+    def shards_of(self, rows: DataFrame, among: Collection[int] | None = None) -> set[int]:
+        """The partitions that these rows can lie in. Given some to look `among`, no other reaches the driver."""
+        shards = self.possible_shards(rows).where("true" if among is None else one_of("shard", among))
+        return {row.shard for row in shards.distinct().collect()}
+
+    def possible_shards(self, rows: DataFrame) -> DataFrame:
+        """Each `shard` that a row can lie in. The rows need only the columns that the expression reads."""
+        return rows.selectExpr(f"bigint({self.shard}) AS shard")
 
     def with_shards(self, rows: DataFrame) -> DataFrame:
         """Add the `shard` that each row is written to."""

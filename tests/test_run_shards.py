@@ -34,6 +34,24 @@ def test_a_delete_touches_neither_a_large_neighbour_nor_the_files_of_other_loads
     assert runs_by_file(tmp_path) == {file: runs for file, runs in after.items() if runs != {4}}
 
 
+def test_loading_and_deleting_many_runs_collects_only_shards_that_exist(spark, table, layout, tmp_path, monkeypatch):
+    text, frame, collected = line(payment(1)), type(spark.range(1)), []
+    store = Store(spark, str(tmp_path)).adopt(table("segments", stored([text], 7) + stored([text], 90_000)))
+
+    def noting_collect(rows, collect=frame.collect):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(run_shards, "COMPARED_RUNS", 10)
+    monkeypatch.setattr(frame, "collect", noting_collect)
+    lines = table("record_lines", [(run_id, 1, text, None) for run_id in range(2_000)])
+    loading.load_registered_runs(store, lines, layout)
+    assert store.segments().count() == 2_001 * len(stored([text]))
+    maintenance.delete_runs(store, spark.range(1, 50_000).toDF("run_id"))
+    assert max(map(len, collected)) < 20
+    assert tuples(store.segments()) == stored([text], 0) + stored([text], 90_000)
+
+
 def test_ranges_of_runs_narrow_until_they_fit_a_shard(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(run_shards, "SHARD_BYTES", 2 * (KEY_BYTES + 1))
     groups = [[-5], [1, 999], [1_000, 1_099], [1_100], [2_000, 2_009], [2_010], [3_000], [3_001], [3_002], [2**63 - 1]]
