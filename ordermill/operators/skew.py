@@ -32,7 +32,16 @@ def lookup_join(
     """
     if is_small(other, at_most):
         return facts.join(F.broadcast(other), list(on), how)
-    return salted_join(facts, other, on, spread_by, how) if spread_by else facts.join(other, list(on), how)
+    return salted_join(facts, other, on, spread_by, how) if spread_by else shuffled_join(facts, other, on, how)
+
+
+def shuffled_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`rows.join(other, on, how)` for two sides that grow with the input, so that neither may be broadcast.
+
+    Left alone, Spark collects on the driver any side that it estimates to be small. That estimate starts from the size
+    of compressed files, ignores the rows that an explode or a Python function adds, and outlives a checkpoint.
+    """
+    return rows.join(other.hint("merge"), list(on), how)
 
 
 def is_small(rows: DataFrame, at_most: int | None = None) -> bool:
@@ -51,7 +60,7 @@ def is_small(rows: DataFrame, at_most: int | None = None) -> bool:
 def salted_join(
     facts: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`facts.join(other, on, how)`, with the frequent keys of `facts` spread over many tasks.
+    """A `shuffled_join` with the frequent keys of `facts` spread over many tasks.
 
     A sample finds those keys, and the result does not depend on it. See `join_with_salts` for the arguments.
     """
@@ -66,7 +75,7 @@ def join_with_salts(
     salts: dict[int, int],
     how: str = "inner",
 ) -> DataFrame:
-    """`facts.join(other, on, how)`, given the `hot_keys` of `facts`.
+    """A `shuffled_join`, given the `hot_keys` of `facts`.
 
     Rows of those keys get a salt from `spread_by`, which should tell rows of a key apart, and only their partners
     in `other` are copied, once per salt. `how` is an inner or a left kind of join, and the key columns have the
@@ -75,9 +84,9 @@ def join_with_salts(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
     if not salts:
-        return facts.join(other, list(on), how)
+        return shuffled_join(facts, other, on, how)
     salted, copied = with_one_salt(facts, on, spread_by, salts), with_every_salt(other, on, salts)
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return shuffled_join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:

@@ -14,6 +14,7 @@ from ordermill.operators.similarity import near_spellings
 from ordermill.session import scoped_settings
 from ordermill.sources.tables import local_table
 from tests.support.comparing import assert_same_rows, tuples
+from tests.support.plans import columns_through
 from tests.support.running import KEEP_SMALL_PARTITIONS
 
 
@@ -158,3 +159,12 @@ def test_slices_are_found_by_a_compiled_search_in_bounds_that_repeat(spark, monk
     assert all(number == bisect_right(bounds, (owner, at)) for owner, at, number in tuples(sliced.rows))
     plan = sliced.rows.where("_slice > 0")._jdf.queryExecution().executedPlan().toString()
     assert "lambda" not in plan and plan.count("<=") == len(bounds).bit_length()
+
+
+@pytest.mark.parametrize(("key", "spread_by"), [("n", ["n"]), ("n div 39000", ["n"]), ("n", [])])
+def test_rows_that_spark_underestimates_are_not_broadcast(spark, monkeypatch, key, spread_by):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 39999)) AS n")
+    joined = skew.lookup_join(exploded.selectExpr("n", f"{key} AS key"), exploded.toDF("key"), ["key"], spread_by)
+    assert "key" not in columns_through("BroadcastExchange", [joined])
+    assert joined.count() == 40_000
