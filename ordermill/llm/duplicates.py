@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.graphs import connected_components
-from ordermill.operators.skew import salted_join
+from ordermill.operators.skew import salted_join, shuffled_join
 
 
 def with_components(rows: DataFrame, id_column: str, originals: DataFrame, links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def with_components(rows: DataFrame, id_column: str, originals: DataFrame, links
     with the lowest id of its copies as `node`; its other columns are added too. `links` joins nodes `a` and `b`.
     """
     lowest = connected_components(links).select("node", "lowest")
-    classes = originals.join(lowest, "node", "left")
+    classes = shuffled_join(originals, lowest, ["node"], "left")
     component = F.coalesce("lowest", "node", id_column)
     return (
         salted_join(rows, classes, ["digest"], [id_column], "left")

@@ -26,7 +26,7 @@ from ordermill.llm.duplicates import with_components
 from ordermill.llm.findings import ADDRESS, Corpus, Findings
 from ordermill.llm.signatures import MinHash
 from ordermill.llm.words import distinct_counts
-from ordermill.operators.skew import lookup_join, salted_join
+from ordermill.operators.skew import lookup_join, salted_join, shuffled_join
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import checkpointed, stored
 
@@ -76,12 +76,12 @@ def neighbourhoods(signatures: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.sum("size").alias("company"))
     )
     leaders = followers.groupBy("node").agg(F.min("leader")).toDF("leader", "neighbourhood")
-    return checkpointed(
+    members = (
         lookup_join(followers, leaders, ["leader"], ["node"], at_most=followers.count())
         .groupBy("neighbourhood", "node")
         .agg(F.sum("company").alias("company"))
-        .join(signatures, "node")
     )
+    return checkpointed(shuffled_join(members, signatures, ["node"]))
 
 
 def _classified(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
@@ -175,7 +175,7 @@ def _link_across_tiles(members: DataFrame, minhash: MinHash, tile_bytes: int) ->
 
     pairs = dealt.groupBy("neighbourhood", "first", "second")
     candidates = pairs.applyInArrow(with_close_partner, dealt.drop("signature").schema)
-    with_texts = candidates.join(members.drop("lowest"), ["neighbourhood", "node"])
+    with_texts = shuffled_join(candidates, members.drop("lowest"), ["neighbourhood", "node"])
     return _link(with_texts, minhash, "first", "second").select("node", "lowest")
 
 

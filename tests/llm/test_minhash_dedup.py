@@ -14,6 +14,7 @@ from ordermill.sources.scratch import stored
 from ordermill.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, physical_plan, prose, with_clashing_columns, words
 from tests.support.comparing import tuples
+from tests.support.plans import columns_through, noted_steps
 
 
 def shingle_set(text: str | None, width: int) -> set[tuple]:
@@ -117,3 +118,11 @@ def test_dropping_neither_shuffles_nor_copies_stored_documents(spark, monkeypatc
     kept = drop_near_duplicates(docs)
     assert tuples(kept) == rows[:5]
     assert "Exchange" not in physical_plan(kept) and kept.inputFiles() == docs.inputFiles()
+
+
+def test_neither_index_entries_nor_signatures_nor_texts_are_broadcast(spark):
+    docs = stored(documents(spark, [(n, f"{prose(Random(n % 2), 200)} {n}") for n in range(4)]), "given")
+    with noted_steps() as steps:
+        found = near_duplicates(docs)
+    assert not {"bucket", "signature", "text"} & columns_through("BroadcastExchange", [*steps, found])
+    assert tuples(found.select("doc_id", "component_id")) == [(n, n % 2) for n in range(4)]
