@@ -11,7 +11,7 @@ from ordermill.jobs import assembly, bulk_export, export, loading, saved_views
 from ordermill.operators.cases import CASE_KEY, cases_in
 from ordermill.operators.deliveries import recounted_lines, with_masked_notes, with_starred_line
 from ordermill.operators.masking import drawn_fields, pension_mentions, pension_pseudonyms
-from ordermill.operators.skew import lookup_join
+from ordermill.operators.skew import lookup_join, shuffled_join
 from ordermill.operators.views import chosen_seg_no
 from ordermill.plans.reading import waiting_files
 from ordermill.plans.storing import new_store
@@ -70,19 +70,16 @@ def publish_case_delivery(spark: SparkSession, data_dir: str, output: str | None
         lambda: read_csv(spark, request.beside(export.REVIEW_TABLE)).selectExpr("line_no AS seq", "sft__prnr"),
         lambda: checkpointed(read_csv(spark, request.beside(export.CASE_REPORT)).groupBy("new_key").count()),
     )
-    return (
-        lookup_join(entries, report, ["new_key"], ["seq"], "left")
-        .join(with_starred_line(lines, rules.mapping), "seq")
-        .join(review, "seq")
-        .selectExpr(
-            "seq",
-            f"substr(file_path, {len(folder) + 2}) AS file_path",
-            "panr_old",
-            "prnr_old",
-            "line_starred",
-            "sft__prnr AS review_prnr",
-            "coalesce(count, 0) AS case_rows",
-        )
+    reported = lookup_join(entries, report, ["new_key"], ["seq"], "left")
+    delivered = shuffled_join(reported, with_starred_line(lines, rules.mapping), ["seq"])
+    return shuffled_join(delivered, review, ["seq"]).selectExpr(
+        "seq",
+        f"substr(file_path, {len(folder) + 2}) AS file_path",
+        "panr_old",
+        "prnr_old",
+        "line_starred",
+        "sft__prnr AS review_prnr",
+        "coalesce(count, 0) AS case_rows",
     )
 
 

@@ -10,7 +10,7 @@ from ordermill.functions.text import has_invisible
 from ordermill.operators.cases import CASE_KEY, IS_MARKER, PENSION_OF_CASE, SHEET_KEY, classified_rows
 from ordermill.operators.decoding import RECORD_KEY
 from ordermill.operators.records import PENSION, stored_fields
-from ordermill.operators.skew import salted_join
+from ordermill.operators.skew import salted_join, shuffled_join
 
 # The cells of a case that describe a stored field: payment period and payment route.
 DESCRIBED_FIELDS = {"zlzr": "61.zlzr", "zw": "15.zahlweg"}
@@ -71,7 +71,7 @@ def latest_case_records(cases: DataFrame, segments: DataFrame, layout: Layout) -
         .agg(F.expr(f"max(struct({listed(RECORD_KEY)})) AS latest"))
     )
     named_pensions = cases.selectExpr(f"{PENSION_OF_CASE} AS case_key").distinct()
-    return latest.join(named_pensions, "case_key", "left_semi").select("latest.*")
+    return shuffled_join(latest, named_pensions, ["case_key"], "left_semi").select("latest.*")
 
 
 def case_conflicts(cases: DataFrame, segments: DataFrame, layout: Layout) -> DataFrame:

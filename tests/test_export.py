@@ -13,6 +13,7 @@ from ordermill.config.rows import ConfigError
 from ordermill.jobs import export, loading, saved_views
 from ordermill.operators.conversion import convert_orders, order_lines, stored_orders
 from ordermill.operators.decoding import decode_segments
+from ordermill.plans.exporting import publish_case_delivery
 from ordermill.reports.deliveries import line_faults, validate_deliveries
 from ordermill.reports.sampling import covering_records
 from ordermill.sources import text_files
@@ -21,9 +22,11 @@ from ordermill.sources.store import CROSSWALK, EXPORTS, Store
 from ordermill.sources.tables import local_table
 from tests.support.comparing import tuples
 from tests.support.files import parts_of
+from tests.support.plans import columns_through, noted_steps
 from tests.support.records import line, payment, person, segment, stored, windows_1252
 from tests.support.small_format import DELIVERY, SMALL, SOURCE_LINES
 from tests.support.stops import stopped_before
+from tests.support.tables import sample_folder
 
 UNMASKED = DeliveryOptions(steps=Step.ALL & ~Step.MASK_IBANS & ~Step.MASK_ADDRESSES)
 DELIVERED_BYTES = windows_1252("".join(f"{text}\r\n" for text in DELIVERY))
@@ -227,3 +230,18 @@ def test_counters_that_outgrow_their_fields_wrap(table, rules):
     lines = order_lines(convert_orders(numbered, rules, DeliveryOptions(steps=Step.NONE)), rules, [])
     counters_and_lengths = [(text[11:28], len(text)) for (text,) in tuples(lines)]
     assert counters_and_lengths == [("00000023456789012", 56), ("000002-0000000005", 56)]
+
+
+def test_publishing_cases_broadcasts_neither_their_catalogue_nor_the_delivered_files(spark, table, tmp_path):
+    for name in ("source_layout", "field_mapping", "code_tables", "carriers", "address_pool"):
+        (tmp_path / f"{name}.parquet").symlink_to(Path(sample_folder(), f"{name}.parquet"))
+    sheet = [("w", "s", 0, ["Nr."]), ("w", "s", 1, ["1", f"X 970 {'1' * 14}", None, None, None, None, "21"])]
+    table("sheet_rows", sheet).write.parquet(str(tmp_path / "sheet_rows.parquet"))
+    records = stored([line(payment(100), prnr=digit * 14) for digit in "12"])
+    table("segments", records).write.parquet(str(tmp_path / "segments.parquet"))
+
+    with noted_steps() as steps:
+        published = publish_case_delivery(spark, str(tmp_path))
+    assert tuples(published.select("seq", "prnr_old", "case_rows")) == [(1, "1" * 14, 1)]
+    growing = {"case_key", "beschreibung", "line_starred", "sft__prnr", "prnr_old"}
+    assert not growing & columns_through("BroadcastExchange", [*steps, published])
