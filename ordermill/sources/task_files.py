@@ -6,7 +6,7 @@ plan from a list of all files in one process. None of that will do for a folder
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched
 from uuid import uuid4
@@ -47,11 +47,17 @@ def resolve(location: str) -> tuple[FileSystem, str]:
 
 def write_whole(location: str, content: bytes | memoryview) -> None:
     """Write a file so that readers find all of it or nothing, even if two attempts of a task overlap."""
+    write_blocks(location, [content])
+
+
+def write_blocks(location: str, blocks: Iterable[bytes | memoryview]) -> int:
+    """Like `write_whole`, for content that comes block by block. Returns the size of the file."""
     filesystem, path = resolve(location)
     draft = f"{path}.{uuid4().hex}{DRAFT_SUFFIX}"
     with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        size = sum(map(stream.write, blocks))
     filesystem.move(draft, path)
+    return size
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,19 +4,25 @@ At every size, such an output is a folder of parts. Its `_manifest` is a table o
 `part_no`, `file` and `bytes`, and for a text its `first_line`. The parts in that order make up the whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
+from posixpath import dirname
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.functions.encoding import from_windows_1252, to_windows_1252
 from ordermill.functions.sql import listed, literal, one_of
 from ordermill.operators.skew import lookup_join
-from ordermill.session import scoped_settings, shuffle_partitions
+from ordermill.session import shuffle_partitions
 from ordermill.sources.filesystem import Folder, without_wildcards
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.tables import local_table
-from ordermill.sources.task_files import read_lines
+from ordermill.sources.task_files import ENTRIES_PER_BATCH, read_lines, resolve, write_blocks
 
 LINE_END = "\r\n"
 LINES_PER_PART = 100_000
@@ -39,23 +45,18 @@ def write_text_files(
     `lines_per_part` lines.
     """
     lines_per_part = lines_per_part or LINES_PER_PART
-    tasks = shuffle_partitions(lines.sparkSession)
-    lines_per_task = lines_per_part * (longest // lines_per_part // tasks + 1)
-    # Files are numbered by task, so a text starts at the task its key hashes to and goes on in the following ones.
-    first_task, first_tasks = (f"pmod(xxhash64({listed(by)}), {tasks})", tasks) if by else ("0", 1)
-    task = F.expr(f"int({first_task} + line_no div {lines_per_task})")
-    encoded = lines.selectExpr(*by, "line_no", f"string({to_windows_1252('line')}) AS value")
-    dealt = encoded.repartitionById(first_tasks + longest // lines_per_task, task)
-    writer = dealt.sortWithinPartitions(*by, "line_no").drop("line_no").write.partitionBy(*by)
-    writer.option("maxRecordsPerFile", lines_per_part).text(folder, lineSep=LINE_END)
-    _write_manifest(lines.sparkSession, folder, by, f"(part_no - 1L) * {lines_per_part} AS first_line")
+    encoded = lines.selectExpr(*by, "line_no", f"{to_windows_1252('line')} AS value")
+    if by:
+        _write_texts(encoded, folder, by, lines_per_part)
+    else:
+        _write_text(encoded, folder, longest, lines_per_part)
 
 
 def write_csv(rows: DataFrame, folder: str, order: Sequence[str], columns: Sequence[str]) -> None:
     """Write some columns of sorted rows into a new folder, in UTF-8. Every part starts with the column names."""
     writer = rows.orderBy(*order).selectExpr(*columns).write.options(**CSV_OPTIONS, maxRecordsPerFile=LINES_PER_PART)
     writer.csv(folder)
-    _write_manifest(rows.sparkSession, folder, [])
+    _write_manifest(rows.sparkSession, folder)
 
 
 def manifest_files(spark: SparkSession, folder: str) -> list[str]:
@@ -109,18 +110,71 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered(scan.select("*", "_metadata")).select("line_no", *scan.columns)
 
 
-def _write_manifest(spark: SparkSession, folder: str, by: Sequence[str], *more: str) -> None:
-    with scoped_settings(spark, _listing_settings(spark)):
-        listing = spark.read.format("binaryFile").load(without_wildcards(folder))
-    parts = listing.selectExpr(*_keys(listing, by), "path", "_metadata.file_name AS file", "length AS bytes")
-    text = "left(path, length(path) - length(file))"
-    part_no = f"row_number() OVER (PARTITION BY {text} ORDER BY {_PART_ORDER}) AS part_no"
-    parts.selectExpr(*by, part_no, "file", "bytes").selectExpr("*", *more).write.json(f"{folder}/{MANIFEST}")
+def _write_text(lines: DataFrame, folder: str, longest: int, lines_per_part: int) -> None:
+    """Files are numbered by task, so the text starts in the first task and goes on in the following ones."""
+    lines_per_task = lines_per_part * (longest // lines_per_part // shuffle_partitions(lines.sparkSession) + 1)
+    dealt = lines.repartitionById(1 + longest // lines_per_task, F.expr(f"int(line_no div {lines_per_task})"))
+    writer = dealt.sortWithinPartitions("line_no").selectExpr("string(value) AS value").write
+    writer.option("maxRecordsPerFile", lines_per_part).text(folder, lineSep=LINE_END)
+    _write_manifest(lines.sparkSession, folder, f"(part_no - 1L) * {lines_per_part} AS first_line")
+
+
+def _write_texts(lines: DataFrame, folder: str, by: Sequence[str], lines_per_part: int) -> None:
+    """Each task puts its parts in place and reports them for the manifest, without which nothing counts as written.
+
+    With Spark's own writer, the driver would move every subfolder and then hold the list of all files. For many small
+    texts that takes far longer than writing them.
+    """
+    spark, target = lines.sparkSession, Folder(lines.sparkSession, folder)
+    numbers = [*by, "part_no"]
+    schema = pa.schema([*((name, pa.int64()) for name in numbers), ("file", pa.string()), ("bytes", pa.int64())])
+    location = target.location
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = groupby(_stretches(batches, numbers), itemgetter(0))
+        entries = (_write_part(location, part, map(itemgetter(1), stretches)) for part, stretches in parts)
+        for some in batched(entries, ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    # Writing no rows makes the folder, and refuses one that exists.
+    claim = lines.limit(0).selectExpr(*by, "'' AS value").write.partitionBy(*by)
+    claim.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(folder)
+    ended = f"concat(coalesce(value, X''), X'{LINE_END.encode().hex()}') AS value"
+    keys = (f"bigint({name}) AS {name}" for name in by)
+    written = (
+        lines.selectExpr(*keys, f"line_no div {lines_per_part} + 1 AS part_no", "line_no", ended)
+        .repartition(shuffle_partitions(spark), *numbers)
+        .sortWithinPartitions(*by, "line_no")
+        .mapInArrow(write, from_arrow_schema(schema))
+    )
+    written.selectExpr("*", f"(part_no - 1) * {lines_per_part} AS first_line").write.json(target.path(MANIFEST))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[dict, bytes]]:
+    """The key and the joined `value`s of each stretch of rows with one key in a batch."""
+    for batch in filter(len, batches):
+        ends = sorted({end for name in key for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()})
+        values = batch["value"].to_numpy(zero_copy_only=False)
+        contents = (b"".join(values[start:stop]) for start, stop in pairwise([0, *ends]))
+        yield from zip(batch.select(key).take([0, *ends[:-1]]).to_pylist(), contents)
 
 
-def _keys(scan: DataFrame, by: Sequence[str]) -> list[str]:
-    """A folder without any text has no partition columns."""
-    return [f"bigint({name if name in scan.columns else 'NULL'}) AS {name}" for name in by]
+def _write_part(folder: str, part: dict, blocks: Iterator[bytes]) -> dict:
+    """Write a part, given by its text's keys and its `part_no`, and add its `file` and `bytes`."""
+    levels = (f"{name}={value}" for name, value in part.items() if name != "part_no" and value is not None)
+    file = f"part-{part['part_no']:06d}.txt"
+    location = "/".join([folder, *levels, file])
+    filesystem, path = resolve(location)
+    filesystem.create_dir(dirname(path))
+    return {**part, "file": file, "bytes": write_blocks(location, blocks)}
+
+
+def _write_manifest(spark: SparkSession, folder: str, *more: str) -> None:
+    listing = spark.read.format("binaryFile").load(without_wildcards(folder))
+    parts = listing.selectExpr("path", "_metadata.file_name AS file", "length AS bytes")
+    text = "left(path, length(path) - length(file))"
+    part_no = f"row_number() OVER (PARTITION BY {text} ORDER BY {_PART_ORDER}) AS part_no"
+    parts.selectExpr(part_no, "file", "bytes").selectExpr("*", *more).write.json(f"{folder}/{MANIFEST}")
 
 
 def _numbered(scan: DataFrame) -> DataFrame:
@@ -146,8 +200,3 @@ def _numbered(scan: DataFrame) -> DataFrame:
         .selectExpr(*split, f"1 + {lines_before} - first_id AS shift")
     )
     return lookup_join(lines, shifts, split, ["line_id"]).selectExpr("*", "line_id + shift AS line_no")
-
-
-def _listing_settings(spark: SparkSession) -> dict[str, int]:
-    """By default Spark lists each subfolder in a task of its own, which takes longer than reading small files."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ordermill.jobs.bulk_export import export_source_files
+from ordermill.session import scoped_settings
 from ordermill.sources import task_files
 from ordermill.sources.filesystem import Folder
 from ordermill.sources.inbox import open_inbox
@@ -15,6 +16,7 @@ from ordermill.sources.tables import local_table
 from ordermill.sources.text_files import read_text_folder, write_text_files
 from tests.support.comparing import tuples
 from tests.support.files import parts_of
+from tests.support.plans import noted_steps
 from tests.support.records import line, windows_1252
 
 
@@ -119,3 +121,12 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second
     assert first.startswith(shared or spark.sparkContext.getCheckpointDir())
+
+
+def test_many_texts_are_written_whole_without_listing_their_files(spark, tmp_path):
+    lines = spark.range(280).selectExpr("id div 7 AS key", "id % 7 AS line_no", "nullif(string(id % 7), '3') AS line")
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}), noted_steps() as steps:
+        write_text_files(lines, str(tmp_path / "out"), ["key"], longest=6, lines_per_part=5)
+    for key in range(40):
+        assert parts_of(tmp_path / "out", key=key) == [b"0\r\n1\r\n2\r\n\r\n4\r\n", b"5\r\n6\r\n"]
+    assert not any(step.inputFiles() for step in steps)
