@@ -151,6 +151,15 @@ def test_synthetic_values_grow_in_number_with_the_store(table, rules):
     assert len(lines) == 6_000 and len({value_of(dict(read_line(text)[0]), "61.zlbt") for _, text in lines}) > 3_500
 
 
+def test_the_deck_has_no_entries_for_blanks_or_for_openings_that_all_cards_share(table, rules):
+    texts = [line(segment("11", anrede="2", zuname="Muster"), prnr=n) for n in range(12)]
+    model = synthesis.learn_model(table("segments", stored(texts)), rules, seed=1)
+    values = Counter(row.value for row in model.deck.collect())
+    assert values == dict.fromkeys(["A", "21", "970", "20230115", "2", "Muster"], 12)
+    expected = [(n, line(segment("11", anrede="2", zuname="Muster"), prnr=f"SYN{n:011d}")) for n in range(1, 13)]
+    assert tuples(synthesis.generate_lines(model, rules.layout, seed=1)) == expected
+
+
 def test_the_unknown_tags_of_the_samples_get_one_width_each(spark, samples):
     proposals = analysing.infer_unknown_segments(spark, samples).where("inferred_width IS NOT NULL")
     widths = dict(tuples(proposals.select("tag", "inferred_width").distinct()))
