@@ -41,18 +41,24 @@ class SegmentTables:
         """Add segments to their tags' tables.
 
         One pass fills all tables: the files carry the field names of every tag, null where they do not apply,
-        and each table declares its own.
+        and each table declares its own. Segments are sorted by table while they are narrow. The writer would else
+        sort them with a slot for every field of the layout.
         """
         slices: dict[str, dict[str, str]] = defaultdict(dict)
         for field in self._layout.fields:
             slices[field.name.lower()][field.tag] = field_value(field, "raw")
         unknown = "raise_error(concat('the layout has no segment ', tag))"
+        table_name = switch("tag", {tag: literal(segment_table_name(tag)) for tag in self._layout.tags}, unknown)
         columns = {
-            "table_name": switch("tag", {tag: literal(segment_table_name(tag)) for tag in self._layout.tags}, unknown),
             "segment_name": switch("tag", {segment.tag: literal(segment.name) for segment in self._layout.segments}),
             **{name: switch("tag", by_tag) for name, by_tag in slices.items()},
         }
-        rows = segments.hint("rebalance", "tag").selectExpr(*RECORD_KEY, "seg_no", *named(columns))
+        rows = (
+            segments.hint("rebalance", "tag")
+            .selectExpr(*RECORD_KEY, "seg_no", "tag", "raw", f"{table_name} AS table_name")
+            .sortWithinPartitions("table_name")
+            .selectExpr(*RECORD_KEY, "seg_no", "table_name", *named(columns))
+        )
         rows.write.mode("append").partitionBy("table_name").parquet(self._location)
         for tag in self._layout.tags:
             self._spark.catalog.refreshTable(self.name(tag))

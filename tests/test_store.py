@@ -17,6 +17,7 @@ from ordermill.sources.filesystem import Folder
 from ordermill.sources.inbox import open_inbox
 from ordermill.sources.store import CROSSWALK, REJECTED_SHEET_ROWS, REJECTS, RUNS, SEGMENTS, TABLES, TEST_CASES, Store
 from tests.support.comparing import tuples
+from tests.support.plans import columns_through, noted_steps
 from tests.support.records import line, note, payment, person, stored, windows_1252
 from tests.support.stops import stopped_before
 
@@ -206,6 +207,12 @@ def test_segment_tables_have_their_own_columns_and_keep_their_rows(spark, table,
     assert spark.table(again.name("36B")).isEmpty()
 
 
+def test_segments_are_sorted_for_their_tables_before_they_are_split_into_fields(spark, table, layout, location):
+    with noted_steps() as steps:
+        SegmentTables(spark, str(location), layout).append(table("segments", stored([line(payment(1))])))
+    assert columns_through("Sort", steps) == {"run_id", "ds_id", "seg_no", "tag", "raw", "table_name"}
+
+
 def test_fields_of_segment_tables_are_named_after_their_own_tag(spark, table, layout):
     segments = table("segments", stored([line(note(7), person("Test"), prnr=8)]))
     register_segment_tables(segments, layout, ["FT", "11", "91"])
