@@ -18,7 +18,7 @@ from ordermill.llm.arrays import list_array, nulled, owners, ranges, sorted_dist
 from ordermill.llm.columns import unused_name
 from ordermill.llm.findings import ADDRESS, Corpus, Findings
 from ordermill.llm.line_chunks import Chunking, Chunks, Kind, Probes
-from ordermill.operators.skew import salted_join
+from ordermill.operators.skew import shuffled_join, with_group_values
 from ordermill.sources.scratch import stored
 
 PLACE = ("doc_id", "row_hash", "first")
@@ -44,9 +44,8 @@ def remove_repeated_chunks(
     texts = corpus.texts.where("doc_id IS NOT NULL")
     fetch = partial(_fetch_suspects, chunking, _suspects(texts, chunking))
     contents, key = stored(texts.mapInArrow(fetch, CONTENT_SCHEMA), "probe-contents"), ["fingerprint", "content"]
-    origins = contents.groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("origin"))
     repeats = (
-        salted_join(contents, origins, key, PLACE)
+        with_group_values(contents, key, PLACE, origin=f"min(struct({', '.join(PLACE)}))")
         .where(F.struct(*PLACE) != F.col("origin"))
         .groupBy(*ADDRESS)
         .agg(F.expr("collect_set(struct(first, stop, is_chunk)) AS repeats"))
@@ -71,13 +70,13 @@ def _suspects(texts: DataFrame, chunking: Chunking) -> Findings:
     printed = stored(texts.select("doc_id", *ADDRESS, listed), "fingerprints")
     # Texts with one id share their suspects, which keeps these many rows narrow.
     probes = printed.selectExpr("doc_id", "explode(fingerprints) AS fingerprint")
-    counted = probes.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id"), F.count("*").alias("count"))
     suspects = (
-        salted_join(probes, counted.where("count > 1"), ["fingerprint"], ["doc_id"])
+        with_group_values(probes, ["fingerprint"], ["doc_id"], lowest_id="min(doc_id)", count="count(*)")
+        .where("count > 1")
         .groupBy("doc_id")
         .agg(F.expr("collect_set(struct(fingerprint, lowest_id)) AS suspects"))
     )
-    return Findings.file(printed.drop("fingerprints").distinct().join(suspects, "doc_id"), "suspects")
+    return Findings.file(shuffled_join(printed.drop("fingerprints").distinct(), suspects, ["doc_id"]), "suspects")
 
 
 def _fetch_suspects(

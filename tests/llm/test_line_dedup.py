@@ -14,6 +14,7 @@ from ordermill.operators import skew
 from ordermill.sources.scratch import stored
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashing_columns
 from tests.support.comparing import tuples
+from tests.support.plans import noted_steps
 
 
 def lines(random: Random, count: int, words: int = 6) -> list[str]:
@@ -167,3 +168,12 @@ def test_odd_rows_and_other_columns_stay_as_they_are(spark):
     assert cleaned.columns == docs.columns
     assert tuples(cleaned) == [(*row, *["given"] * 5, 0, "given") for row in rows]
     assert remove_repeated_chunks(docs.limit(0)).isEmpty()
+
+
+def test_fingerprints_and_the_bytes_of_suspects_are_each_shuffled_once(spark):
+    text = prose(Random(11), 60)
+    with noted_steps() as steps:
+        cleaned = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))
+    plans = "".join(physical_plan(step).rpartition("== Initial Plan ==")[2] for step in steps)
+    assert plans.count("Exchange hashpartitioning(fingerprint") == 2 and "Join [fingerprint" not in plans
+    assert tuples(cleaned) == [(1, text, 0), (2, "", 1)]

@@ -168,3 +168,10 @@ def test_rows_that_spark_underestimates_are_not_broadcast(spark, monkeypatch, ke
     joined = skew.lookup_join(exploded.selectExpr("n", f"{key} AS key"), exploded.toDF("key"), ["key"], spread_by)
     assert "key" not in columns_through("BroadcastExchange", [joined])
     assert joined.count() == 40_000
+
+
+def test_group_values_reach_the_rows_of_frequent_and_of_rare_keys(spark, either_join):
+    rows = spark.range(40_000).selectExpr("id", "if(id < 39000, 0, id div 2) AS key")
+    assert skew.hot_keys(rows, ["key"])
+    found = skew.with_group_values(rows, ["key"], ["id"], lowest="min(id)", size="count(*)")
+    assert tuples(found) == [(n, 0, 0, 39_000) if n < 39_000 else (n, n // 2, n - n % 2, 2) for n in range(40_000)]
