@@ -7,7 +7,7 @@ plan from a list of all files in one process. None of that will do for a folder
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial, reduce, update_wrapper
 from itertools import batched
 from uuid import uuid4
 
@@ -68,7 +68,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     folders, levels = local_table(spark, [[Folder(spark, folder).location]], "location string"), []
     while not levels or not folders.isEmpty():
-        levels.append(checkpointed(folders.mapInArrow(partial(_entries, bool(levels)), _ENTRY_SCHEMA)))
+        # Plans show a task by its function's name, which a bare `partial` lacks.
+        list_level = update_wrapper(partial(_entries, bool(levels)), _entries)
+        levels.append(checkpointed(folders.mapInArrow(list_level, _ENTRY_SCHEMA)))
         folders = levels[-1].where("NOT is_file").repartition(spark.sparkContext.defaultParallelism, "location")
     files = reduce(DataFrame.union, levels).where("is_file")
     return files.selectExpr("location", "size", "timestamp_millis(modified_ms) AS modified_at")
