@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.sql import listed, literal
 from ordermill.jobs.bulk_export import DELIVERIES
+from ordermill.operators.skew import shuffled_join
 from ordermill.sources.filesystem import Folder, own_name
 from ordermill.sources.single_files import FIGURES, join_parts, measure_files
 from ordermill.sources.text_files import MANIFEST, listed_parts, manifest_files
@@ -44,8 +45,8 @@ def verify_files(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} has no manifest")
     figures = f"struct({listed(FIGURES)})"
     stated = _manifest(spark, folder).selectExpr("file", f"{figures} AS stated")
-    measured = measure_files(stated, Folder(spark, folder).location)
-    return measured.join(stated, "file").selectExpr("file", *FIGURES, f"{figures} = stated AS is_intact")
+    measured = shuffled_join(measure_files(stated, Folder(spark, folder).location), stated, ["file"])
+    return measured.selectExpr("file", *FIGURES, f"{figures} = stated AS is_intact")
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ A file has one writer, so each is joined by one task, block by block. Different
 
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
+from itertools import batched
 from posixpath import dirname
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import checkpointed
-from ordermill.sources.task_files import DRAFT_SUFFIX, resolve
+from ordermill.sources.task_files import DRAFT_SUFFIX, ENTRIES_PER_BATCH, resolve
 
 BLOCK_BYTES = 8 << 20
 FIGURES = ("line_count", "byte_count", "sha256")
@@ -32,9 +33,7 @@ def join_parts(parts: DataFrame, folder: str, drafts: str) -> DataFrame:
     """
 
     def _join_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in (text for batch in batches for text in batch.to_pylist()):
-            outcome = _join(text["parts"], f"{folder}/{text['file']}", drafts)
-            yield pa.RecordBatch.from_pylist([{"file": text["file"], **outcome}], _OUTCOME)
+        return _outcomes(batches, lambda file, parts: _join(parts, f"{folder}/{file}", drafts))
 
     dealt = parts.repartition(shuffle_partitions(parts.sparkSession), "file")
     texts = dealt.groupBy("file").agg(F.expr("sort_array(collect_list(struct(part_no, location, size))) AS parts"))
@@ -44,16 +43,24 @@ def join_parts(parts: DataFrame, folder: str, drafts: str) -> DataFrame:
 def measure_files(files: DataFrame, folder: str) -> DataFrame:
     """Read each `file` below `folder` to its end. Returns it with its `FIGURES`, or with a `fault` if it is missing."""
 
+    def measure(file: str) -> dict:
+        location = f"{folder}/{file}"
+        return {"fault": "the file is missing"} if _size_of(location) is None else _measure([location])
+
     def _measure_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            location = f"{folder}/{file}"
-            outcome = {"fault": "the file is missing"} if _size_of(location) is None else _measure([location])
-            yield pa.RecordBatch.from_pylist([{"file": file, **outcome}], _OUTCOME)
+        return _outcomes(batches, measure)
 
     dealt = files.select("file").repartition(shuffle_partitions(files.sparkSession), "file")
     return dealt.mapInArrow(_measure_files, from_arrow_schema(_OUTCOME))
 
 
+def _outcomes(batches: Iterator[pa.RecordBatch], handle: Callable[..., dict]) -> Iterator[pa.RecordBatch]:
+    """What `handle` says of each row, many to a batch, as a batch costs more to send than a small file to read."""
+    outcomes = ({"file": row["file"], **handle(**row)} for batch in batches for row in batch.to_pylist())
+    for some in batched(outcomes, ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), _OUTCOME)
+
+
 def _join(parts: list[dict], target: str, drafts: str) -> dict:
     for part_no, part in enumerate(parts, start=1):
         size = _size_of(part["location"]) if part["part_no"] == part_no else None

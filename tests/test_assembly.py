@@ -3,6 +3,7 @@
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from ordermill.config.options import DeliveryOptions
@@ -89,3 +90,14 @@ def test_a_direct_conversion_is_joined_and_totals_the_amounts_that_its_lines_sho
     assert assemble_files(spark, str(tmp_path / "parts"), str(tmp_path / "whole")).isEmpty()
     *_, last_order, trailer = files_in(tmp_path / "whole")["file_id=1.txt"].splitlines()
     assert int(last_order[17:28]) == int(trailer[30:43]) == 100 + 1_230_000
+
+
+def test_small_files_are_measured_many_to_a_batch(spark, tmp_path, monkeypatch):
+    names = [f"{number}.txt" for number in range(50)]
+    for name in names[1:]:
+        (tmp_path / name).write_bytes(CONTENT)
+    files = local_table(spark, zip(names), "file string")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda rows, task, schema: task)
+    (measured,) = single_files.measure_files(files, str(tmp_path))(iter([pa.record_batch({"file": names})]))
+    assert measured["file"].to_pylist() == names
+    assert measured["byte_count"].to_pylist() == [None, *[len(CONTENT)] * 49]
