save_view_catalogue: gather the records once for all saved views

Symptom: Reading every saved view scanned and shuffled the store's segments once per view, and most views scanned them again for huge records.
Evidence: On 395,190 segments with seven views: 3,692,362 rows read, 74 MB shuffled, 26 exchanges, 3,648 CPU seconds a GB, 0.08 GB of disk.
Fix: open_views and register_views take gather_once, which gathers the tags of all views into one checkpoint; each view picks its segments from there without a shuffle, and huge records stay spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2626 -> 2331 s, shuffle 7.61 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 2.96 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11961 -> 12273 s, shuffle 45.50 -> 24.92 GB, spill 0.00 -> 0.00 GB, read 34.63 -> 19.67 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2599 -> 2513 s, shuffle 7.61 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 2.96 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -44,11 +44,13 @@ def saved_layout(store: Store) -> Layout:
     return Layout.from_table(store.read(LAYOUT))
 
 
-def open_views(store: Store, segments: DataFrame | None = None, only_in: str | None = None) -> dict[str, list[str]]:
+def open_views(
+    store: Store, segments: DataFrame | None = None, only_in: str | None = None, gather_once: bool = False
+) -> dict[str, list[str]]:
     """Make the saved views and the segment tables available to SQL in this session. Returns the views' tags by name.
 
     They show the runs that the store holds now, or else `segments`. With `only_in`, those whose names do not occur in
-    that text are not set up.
+    that text are not set up. For `gather_once`, see `register_views`.
     """
 
     def is_needed(name: str) -> bool:
@@ -58,5 +60,5 @@ def open_views(store: Store, segments: DataFrame | None = None, only_in: str | N
     saved = sorted(config_rows(store.read(VIEWS), "the saved views"))
     views = {row.view_name: row.tags for row in saved if is_needed(row.view_name)}
     register_segment_tables(segments, layout, [tag for tag in layout.tags if is_needed(segment_table_name(tag))])
-    register_views(segments, layout, views)
+    register_views(segments, layout, views, gather_once)
     return views

@@ -21,6 +21,7 @@ from ordermill.operators.records import CHAIN, gathered_records, with_picks
 from ordermill.operators.screening import names_in, required_parts, screened
 from ordermill.operators.skew import SALTS_PER_TASK
 from ordermill.session import shuffle_partitions
+from ordermill.sources.scratch import checkpointed
 
 SEGMENT_TABLE_KEYS = (*RECORD_KEY, "seg_no", "segment_name")
 # The key in a column's metadata that says which field it holds, since several tables have a `zuname` or a `prnr`.
@@ -54,13 +55,23 @@ def segment_table(segments: DataFrame, layout: Layout, tag: str) -> DataFrame:
     return segments.where(f"tag = {literal(tag)}").select(*RECORD_KEY, "seg_no", name, *fields)
 
 
+def view_records(segments: DataFrame, multiplied: Iterable[str], last_only: Iterable[str] = ()) -> DataFrame:
+    """Stored records with the `parts` of FT and these tags. One with many combinations is several `copies`."""
+    multiplied = sorted(set(multiplied) - {OPENING_TAG})
+    tags = [*multiplied, *last_only]
+    if len(multiplied) > 1:
+        return gathered_records(_with_copies(segments, multiplied), tags, copied_by=["copy", "copies"])
+    return gathered_records(segments, tags).selectExpr("*", "0 AS copy", "1 AS copies")
+
+
 def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: Iterable[str] = ()) -> DataFrame:
     """Stored records as chains with `seg_nos`, one per combination of their segments of the `multiplied` tags.
 
     Of FT and of the `last_only` tags, the last segment counts. `combination` numbers a record's chains from 0,
-    by the chosen `seg_no` of each tag in ascending order of tags.
+    by the chosen `seg_no` of each tag in ascending order of tags. In place of segments it takes the `view_records`
+    of these tags or more, and then needs no shuffle.
     """
-    multiplied = sorted(set(multiplied) - {OPENING_TAG})
+    multiplied, last_only = sorted(set(multiplied) - {OPENING_TAG}), list(last_only)
     of_tag = "filter(parts, part -> part.tag = tag)"
     options = f"if({one_of('tag', multiplied)}, {of_tag}, slice({of_tag}, -1, 1))"
     # Most records repeat nothing. They have no choices to make and pass as they are.
@@ -73,15 +84,18 @@ def combined_chains(segments: DataFrame, multiplied: Iterable[str], last_only: I
     digit = f"int(combination div {product('slice(choices, place + 2, size(choices))')} % size(options))"
     chosen = f"if(size(choices) = 0, parts, transform(choices, (options, place) -> options[{digit}]))"
     tags, size = [*multiplied, *last_only], COMBINATIONS_PER_BLOCK
-    if len(multiplied) > 1:
-        records = gathered_records(_with_copies(segments, multiplied), tags, copied_by=["copy", "copies"])
+    if "parts" in segments.columns:
+        is_wanted = one_of("part.tag", [OPENING_TAG, *tags])
+        records = segments.withColumn("parts", F.expr(f"filter(parts, part -> {is_wanted})"))
     else:
-        records = gathered_records(segments, tags).selectExpr("*", "0 AS copy", "1 AS copies")
+        records = view_records(segments, multiplied, last_only)
+    # Copies that were made for more tags than these can outnumber the blocks.
+    starts = f"if(copy * {size}L <= last, sequence(copy * {size}L, last, copies * {size}L), NULL)"
     records = (
         records.selectExpr("*", "array_distinct(parts.tag) AS present")
         .selectExpr("*", f"{choices} AS choices")
         .selectExpr("*", f"{product('choices')} - 1 AS last")
-        .selectExpr("*", f"explode(sequence(copy * {size}L, last, copies * {size}L)) AS first")
+        .selectExpr("*", f"explode({starts}) AS first")
     )
     # Choosing before exploding keeps the whole record from being copied into each of its rows.
     block = f"transform(sequence(first, least(last, first + {size - 1})), combination -> {chosen})"
@@ -175,8 +189,16 @@ def first_rows(view: DataFrame, tags: Sequence[str], limit: int) -> DataFrame:
     return first.selectExpr("int(monotonically_increasing_id()) + 1 AS row_no", "*")
 
 
-def register_views(segments: DataFrame, layout: Layout, views: Mapping[str, Sequence[str]]) -> None:
-    """Make business views, given as names with tag lists, available to SQL in this session."""
+def register_views(
+    segments: DataFrame, layout: Layout, views: Mapping[str, Sequence[str]], gather_once: bool = False
+) -> None:
+    """Make business views, given as names with tag lists, available to SQL in this session.
+
+    `gather_once` is for reading them all in full: the segments are scanned and shuffled now, into one checkpoint that
+    every view reads. A filter on such a view no longer reaches the scan.
+    """
+    if gather_once and len(views) > 1:
+        segments = checkpointed(view_records(segments, {tag for tags in views.values() for tag in tags}))
     defined = {name: business_view(segments, layout, tags) for name, tags in views.items()}
     for name, view in defined.items():
         view.createOrReplaceTempView(quoted(name))

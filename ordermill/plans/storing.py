@@ -112,7 +112,7 @@ def save_view_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     loading.load_registered_runs(store, tables.record_lines, tables.layout)
 
     reopened = Store(spark, store.location)
-    views, layout = saved_views.open_views(reopened), saved_views.saved_layout(reopened)
+    views, layout = saved_views.open_views(reopened, gather_once=True), saved_views.saved_layout(reopened)
     schema = "view_name string, run_id bigint, view_rows bigint, filled_values bigint, char_count bigint"
     contents = (view_contents(spark, name, layout) for name in views)
     return reduce(DataFrame.union, contents, local_table(spark, [], schema))

@@ -1,6 +1,7 @@
 """Loading, deleting and merging, also when a job is stopped at the worst moment."""
 
 import os
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from ordermill.jobs import loading, maintenance, saved_views
 from ordermill.jobs.current_pensions import ORDER_FIELDS, PENSIONS, UNDATED, CurrentPensions
 from ordermill.jobs.segment_tables import SegmentTables
+from ordermill.operators import views
 from ordermill.operators.records import stored_fields
 from ordermill.operators.views import business_columns, query_views, register_segment_tables, register_views
 from ordermill.sources import filesystem
@@ -260,6 +262,25 @@ def test_saved_views_are_found_by_a_later_session_and_see_runs_loaded_since(spar
     assert tuples(later.sql("SELECT int(sa_61_zlbt) FROM v_a WHERE run_id = 9")) == [(5,), (6,)]
 
 
+def test_views_that_are_gathered_once_keep_their_rows_and_neither_scan_nor_shuffle(spark, table, layout, monkeypatch):
+    monkeypatch.setattr(views, "COMBINATIONS_PER_BLOCK", 10)
+    # Made up: a record with many combinations, null keys and texts, a repeated row, and a segment without its FT.
+    huge = line(person("Muster"), *(text for number in range(15) for text in (note(number), payment(number))))
+    rows = stored([huge, line(payment(1), payment(2)), line()])
+    odd = [(1, None, 1, "FT", line()), (1, None, 2, "61", None), (1, 2, None, "91", note(7)), (1, 3, 2, None, "x")]
+    segments = table("segments", [*rows, *odd, rows[-2], (2, 1, 2, "61", payment(3))])
+    defined = {"v_both": ["61", "91"], "v_paid": ["61"], "v_names": ["11", "12"], "v_keys": []}
+
+    register_views(segments, layout, defined)
+    apart = {name: Counter(spark.table(name).collect()) for name in defined}
+    register_views(segments, layout, defined, gather_once=True)
+    for name, expected in apart.items():
+        assert Counter(spark.table(name).collect()) == expected
+        assert not columns_through("Exchange", [spark.table(name)])
+    assert [found.total() for found in apart.values()] == [230, 20, 4, 4]
+    assert spark.table("v_both").where("ds_id = 1").selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_merging_in_any_order_and_after_a_stop_gives_the_same_pensions(spark, table, layout, location):
     def orders(run_id: int, *dated: tuple[int, str]):
         lines = [line(prnr=prnr, datum=datum) for prnr, datum in dated]
