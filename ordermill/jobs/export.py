resume_and_log_exports: read the records of several exports once

Symptom: Every export scanned the segments twice for itself, and a restart did so again, also converting exports that were logged already.
Evidence: On 395,190 segments with three exports and one restart: 4,742,590 rows read in 12 scans, 147 stages, 77 exchanges, 50 MB shuffled, 0.09 GB of disk.
Fix: export_deliveries gathers selections that differ only in a condition on key and FT in one pass, and each export takes its records from that checkpoint; a logged export takes only their digest, so a changed request is still refused.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1548 -> 1497 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 1.87 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 105 -> 383 MB; at 6 GB of input CPU 5859 -> 5243 s, shuffle 25.62 -> 24.92 GB, spill 0.00 -> 0.00 GB, read 33.66 -> 11.22 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 138 -> 534 MB; with hot keys, at 1 GB of input CPU 1624 -> 1356 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 1.87 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 105 -> 383 MB.

@@ -12,7 +12,7 @@ from functools import partial
 from hashlib import sha256
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.config.rows import ConfigError
@@ -27,6 +27,7 @@ from ordermill.operators.conversion import (
     order_lines,
     result_records,
     selected_records,
+    selected_together,
     with_delivery_facts,
 )
 from ordermill.operators.envelope import enclosed
@@ -96,10 +97,15 @@ class Conversion:
 
 
 def convert_selection(
-    segments: DataFrame, rules: ConversionRules, selection: Selection, options: DeliveryOptions
+    segments: DataFrame,
+    rules: ConversionRules,
+    selection: Selection,
+    options: DeliveryOptions,
+    records: DataFrame | None = None,
 ) -> Conversion:
-    """Convert the selected records as one delivery, without writing it."""
-    return _convert(selected_records(segments, rules, selection), rules, options, selection)
+    """Convert the selected records as one delivery, without writing it. Give `records` if they are read already."""
+    records = selected_records(segments, rules, selection) if records is None else records
+    return _convert(records, rules, options, selection)
 
 
 def export_delivery(store: Store, rules: ConversionRules, export: Export, segments: DataFrame | None = None) -> int:
@@ -119,17 +125,23 @@ def export_delivery(store: Store, rules: ConversionRules, export: Export, segmen
 def export_deliveries(
     store: Store, rules: ConversionRules, exports: Sequence[Export], segments: DataFrame | None = None
 ) -> None:
-    """Like `export_delivery` for several: written side by side, logged in turn, and empty ones passed over."""
+    """Like `export_delivery` for several: written side by side, logged in turn, and empty ones passed over.
 
-    def write_unless_empty(attempt: _Attempt) -> _Attempt | None:
+    Selections that are alike read the segments once; see `selected_together`.
+    """
+    segments = store.segments() if segments is None else segments
+
+    def write_unless_empty(attempt: _Attempt, records: DataFrame | None) -> _Attempt | None:
         with suppress(EmptySelectionError):
-            attempt.write(segments)
+            attempt.write(segments, records)
             return attempt
         return None
 
     with ExitStack() as stack:
         attempts = [stack.enter_context(_Attempt(store, rules, export)) for export in exports]
-        for attempt in filter(None, concurrently(store.spark, *(partial(write_unless_empty, a) for a in attempts))):
+        selected = selected_together(segments, rules, [export.selection for export in exports])
+        writes = (partial(write_unless_empty, attempt, records) for attempt, records in zip(attempts, selected))
+        for attempt in filter(None, concurrently(store.spark, *writes)):
             attempt.commit()
 
 
@@ -175,16 +187,16 @@ class _Attempt:
     def __exit__(self, *_) -> None:
         self._folder.remove_if_own(self._draft)
 
-    def write(self, segments: DataFrame | None) -> None:
+    def write(self, segments: DataFrame | None, records: DataFrame | None = None) -> None:
         """Convert the selection and, unless this is a repeat, write the drafts of delivery and review table."""
-        self._conversion, cases_digest = concurrently(
+        digest, cases_digest = concurrently(
             self._store.spark,
-            lambda: self._convert(self._store.segments() if segments is None else segments),
+            lambda: self._read(self._store.segments() if segments is None else segments, records),
             lambda: self._cases.selectExpr("count(*)", f"bit_xor({_row_hash(self._cases.columns)})").first(),
         )
         export = self._export
         request = (replace(export, selection=str(export.selection), export_id=None), self._rules)
-        self._fingerprint = sha256(repr((*request, self._conversion.digest, *cases_digest)).encode()).hexdigest()
+        self._fingerprint = sha256(repr((*request, digest, *cases_digest)).encode()).hexdigest()
         self._logged_id = self._find_in_log()
         if self._logged_id is not None:
             return
@@ -214,18 +226,31 @@ class _Attempt:
             self._publish()
         return export_id
 
-    def _convert(self, segments: DataFrame) -> Conversion:
+    def _read(self, segments: DataFrame, records: DataFrame | None) -> int:
+        """Convert the selection and return its digest. For a logged export, the digest of given `records` will do."""
+        if records is None or self._log_entry() is None:
+            self._conversion = self._convert(segments, records)
+            return self._conversion.digest
+        (digest,) = records.selectExpr(f"bit_xor({_row_hash(records.columns)})").first()
+        if digest is None:
+            raise EmptySelectionError(f"no record matches {self._export.selection}")
+        return digest
+
+    def _convert(self, segments: DataFrame, records: DataFrame | None) -> Conversion:
         selection, rules, options = self._export.selection, self._rules, self._export.options
         if isinstance(selection, Selection):
-            return convert_selection(segments, rules, selection, options)
+            return convert_selection(segments, rules, selection, options, records)
         open_views(self._store, segments, only_in=selection.text)
         return _convert(result_records(self._store.spark.sql(selection.text), rules), rules, options, selection)
 
-    def _find_in_log(self) -> int | None:
-        """The id under which this very request is logged. Its id and its path must not stand for another."""
+    def _log_entry(self) -> Row | None:
         export = self._export
         same_export = f"export_id = {literal(export.export_id)} OR file_path = {literal(export.file_path)}"
-        logged = self._store.read(EXPORTS).where(same_export).first()
+        return self._store.read(EXPORTS).where(same_export).first()
+
+    def _find_in_log(self) -> int | None:
+        """The id under which this very request is logged. Its id and its path must not stand for another."""
+        logged = self._log_entry()
         if logged and logged.fingerprint != self._fingerprint:
             raise FileExistsError(
                 f"export {logged.export_id} is already {logged.file_path}, made of other records, rules or options"

@@ -3,13 +3,15 @@
 Orders are numbered before they are mapped, while they are a third of their final size.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from ordermill.config.layout import OPENING_TAG, Layout
 from ordermill.config.mapping import TERMINATOR
-from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step
+from ordermill.config.options import ConversionRules, DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.config.rows import ConfigError
 from ordermill.functions.dates import recomputed_start
 from ordermill.functions.fields import record_amount
@@ -30,7 +32,15 @@ from ordermill.operators.ordering import numbered_as_they_come, running_sums
 from ordermill.operators.records import AMOUNT, CHAIN, only_segments, stored_chains, with_fields
 from ordermill.operators.screening import screened
 from ordermill.operators.skew import lookup_join
-from ordermill.operators.views import business_columns, combined_chains, mentioned_tags, screened_for, with_view_columns
+from ordermill.operators.views import (
+    business_columns,
+    combined_chains,
+    mentioned_tags,
+    opening_parts,
+    screened_for,
+    with_view_columns,
+)
+from ordermill.session import scoped_settings, shuffle_partitions
 from ordermill.sources.scratch import checkpointed
 
 DELIVERY_ORDER = (*RECORD_KEY, "combination")
@@ -62,8 +72,10 @@ def number_orders(
     return running_sums(records, by, order, keys, seq="1", running_total="amount")
 
 
-def selected_records(segments: DataFrame, rules: ConversionRules, selection: Selection) -> DataFrame:
-    """The selected records as chains, one per order, with the columns of `DELIVERY_ORDER`.
+def selected_records(
+    segments: DataFrame, rules: ConversionRules, selection: Selection, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The selected records as chains, one per order, with `DELIVERY_ORDER` and the view's expressions in `keep`.
 
     What the keys and FT decide is decided before records are gathered, so a small selection shuffles little.
     """
@@ -78,7 +90,7 @@ def selected_records(segments: DataFrame, rules: ConversionRules, selection: Sel
     mentioned = mentioned_tags(layout, selection.where)
 
     view = with_view_columns(combined_chains(segments, multiplied, converted + mentioned), layout, mentioned)
-    selected = view.where(selection.where).selectExpr(*RECORD_KEY, "combination", *CHAIN)
+    selected = view.where(selection.where).selectExpr(*RECORD_KEY, "combination", *CHAIN, *keep)
     if not set(mentioned) <= set(converted):
         selected = only_segments(selected, converted)
     if selection.limit is None:
@@ -88,6 +100,31 @@ def selected_records(segments: DataFrame, rules: ConversionRules, selection: Sel
     return running_sums(selected, [], DELIVERY_ORDER, place="1").where(f"place <= {selection.limit}").drop("place")
 
 
+def selected_together(
+    segments: DataFrame, rules: ConversionRules, selections: Sequence[Selection | ViewQuery]
+) -> list[DataFrame | None]:
+    """The `selected_records` of those selections that can share their scans and their shuffle, and None for the rest.
+
+    They can if they differ only in `where`, and key and FT decide that. The records that any of them takes are gathered
+    now, marked for each, and checkpointed. Any other condition would let more records into the shuffle.
+    """
+    spark, partitions = segments.sparkSession, shuffle_partitions(segments.sparkSession)
+    alike, records = defaultdict(dict), [None] * len(selections)
+    for place, selection in enumerate(selections):
+        is_plain = isinstance(selection, Selection) and selection.keys is None and selection.limit is None
+        if is_plain and opening_parts(segments, rules.layout, selection.where) == [selection.where]:
+            alike[repr(replace(selection, where=""))][place] = f"({selection.where}\n)"
+    for conditions in (group for group in alike.values() if len(group) > 1):
+        either = replace(selections[min(conditions)], where=" OR ".join(conditions.values()))
+        marks = {f"_in_{place}": condition for place, condition in conditions.items()}
+        # With the partitions of all the shuffles that this one replaces, no task has more to gather.
+        with scoped_settings(spark, {"spark.sql.shuffle.partitions": len(marks) * partitions}):
+            marked = checkpointed(selected_records(segments, rules, either, named(marks)))
+        for place, mark in zip(conditions, marks):
+            records[place] = marked.where(mark).drop(*marks).coalesce(partitions)
+    return records
+
+
 def result_records(result: DataFrame, rules: ConversionRules) -> DataFrame:
     """The rows of a SELECT on views as wide records, with a `DELIVERY_ORDER` that follows the result's order."""
     wide = business_columns(result, rules.layout, keep_repeats=False)

@@ -160,20 +160,27 @@ def screened_for(segments: DataFrame, layout: Layout, condition: str) -> DataFra
 
     The condition must still be applied to the view. Its parts on the key alone reach the scan.
     """
-
-    def openings(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
-        """The rows of a view, were each FT a record of its own."""
-        picks, columns = _view_columns(layout, tags)
-        own = {"seg_nos": "seg_no", "raws": "raw"}
-        picked = {name: f"if(tag = {literal(tag)}, {own[array]}, NULL)" for name, (array, tag) in picks.items()}
-        opening = rows.where(f"tag = '{OPENING_TAG}'")
-        return opening.selectExpr(*RECORD_KEY, *named(picked)).selectExpr("*", *named(columns))
-
-    view, (picks, columns) = openings(segments, mentioned_tags(layout, condition)), _view_columns(layout, [])
-    parts = required_parts(condition, view, {*RECORD_KEY, *picks, *columns})
+    view, parts = _openings(segments, layout, []), opening_parts(segments, layout, condition)
     on_fields = [part for part in parts if names_in(part, view) - set(RECORD_KEY)]
     segments = reduce(DataFrame.where, (part for part in parts if part not in on_fields), segments)
-    return screened(segments, reduce(DataFrame.where, on_fields, openings(segments, []))) if on_fields else segments
+    if not on_fields:
+        return segments
+    return screened(segments, reduce(DataFrame.where, on_fields, _openings(segments, layout, [])))
+
+
+def opening_parts(segments: DataFrame, layout: Layout, condition: str) -> list[str]:
+    """The `required_parts` of a condition on view columns that a record's key and FT decide."""
+    view, (picks, columns) = _openings(segments, layout, mentioned_tags(layout, condition)), _view_columns(layout, [])
+    return required_parts(condition, view, {*RECORD_KEY, *picks, *columns})
+
+
+def _openings(segments: DataFrame, layout: Layout, tags: Iterable[str]) -> DataFrame:
+    """The rows of a view, were each FT a record of its own."""
+    picks, columns = _view_columns(layout, tags)
+    own = {"seg_nos": "seg_no", "raws": "raw"}
+    picked = {name: f"if(tag = {literal(tag)}, {own[array]}, NULL)" for name, (array, tag) in picks.items()}
+    opening = segments.where(f"tag = '{OPENING_TAG}'")
+    return opening.selectExpr(*RECORD_KEY, *named(picked)).selectExpr("*", *named(columns))
 
 
 def business_view(segments: DataFrame, layout: Layout, tags: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Exports, from a delivery derived by hand to restarts and refusals. All people and accounts are made up."""
 
 import csv
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,7 +12,13 @@ from ordermill.config.lookups import CodeTables
 from ordermill.config.options import DeliveryOptions, Selection, Step, ViewQuery
 from ordermill.config.rows import ConfigError
 from ordermill.jobs import export, loading, saved_views
-from ordermill.operators.conversion import convert_orders, order_lines, stored_orders
+from ordermill.operators.conversion import (
+    convert_orders,
+    order_lines,
+    selected_records,
+    selected_together,
+    stored_orders,
+)
 from ordermill.operators.decoding import decode_segments
 from ordermill.plans.exporting import publish_case_delivery
 from ordermill.reports.deliveries import line_faults, validate_deliveries
@@ -111,6 +118,45 @@ def test_several_exports_resume_after_a_stop_between_writing_and_logging(store,
     assert sorted((out / "21.txt").iterdir()) == first and parts_of(out / "71.txt")[0].count(b"\r\n") == 3
 
 
+def test_several_exports_gather_their_records_once_and_log_what_single_ones_would(store, out):
+    plain = DeliveryOptions(steps=Step.NONE)
+    types = ("21", "71")
+    exports = [export.Export(f"{out}/{t}.txt", Selection(f"voat = '{t}'"), plain, review_table=False) for t in types]
+    with noted_steps() as steps:
+        export.export_deliveries(store, SMALL, exports)
+    assert sum("raw" in columns_through("Exchange", [step]) for step in steps) == 1
+    assert [export.export_delivery(store, SMALL, request) for request in exports] == [1, 2]
+
+    with noted_steps() as steps:
+        export.export_deliveries(store, SMALL, exports)
+    assert len(steps) == 1 and store.read(EXPORTS).count() == 2
+    export.export_deliveries(store, SMALL, exports, store.segments().limit(0))
+    with pytest.raises(FileExistsError):
+        export.export_deliveries(store, SMALL, exports, store.segments().where("tag = 'FT'"))
+
+
+def test_selections_that_are_read_together_keep_their_records(table, rules):
+    # Made up: repeated segments and rows, null keys and texts, a second FT, and a segment without its FT.
+    rows = stored([line(payment(1), payment(2)), line(voat="71"), line(person("Muster"), voat="72"), line(voat="99")])
+    odd = [(1, None, 1, "FT", line()), (1, None, 2, "61", None), (2, 1, 1, "FT", None), (1, 2, 2, "FT", line())]
+    segments = table("segments", [*rows, *odd, rows[1], (3, 1, 2, "61", payment(3))])
+    together = [Selection(where) for where in ("voat = '21' -- regular", "voat = '71'", "ds_id < 4", "voat IS NULL")]
+    apart = [
+        Selection("voat = '21'", multiply=False),
+        Selection("voat = '21'", limit=1),
+        Selection("voat = '21'", tags=("11",)),
+        Selection("voat = '21'", keys=segments),
+        Selection("sa_61_zlbt IS NULL"),
+        Selection("rand() < 0.5"),
+        ViewQuery("SELECT 1"),
+    ]
+    found = selected_together(segments, rules, [*together, *apart])
+    assert [records is None for records in found] == [False] * len(together) + [True] * len(apart)
+    for selection, records in zip(together, found):
+        alone = selected_records(segments, rules, selection)
+        assert Counter(map(str, records.collect())) == Counter(map(str, alone.collect()))
+
+
 def test_a_changed_request_never_gets_an_earlier_delivery(store, table, tmp_path, everything):
     plain = replace(everything, options=DeliveryOptions(steps=Step.NONE), review_table=False)
     export.export_delivery(store, SMALL, plain)
