split_deliveries_by_carrier: shuffle records once, into whole deliveries

Symptom: Gathered records were shuffled to be numbered and again to be totalled, and their finished lines a third time to be written.
Evidence: On 395,190 segments: 57 MB of shuffle written and read, 34 MB of it in those three steps; 1,715 CPU seconds a GB, 0.09 GB of disk.
Fix: The keys alone now find the records that open a delivery, and slices begin there, so one task numbers, totals, encloses and writes whole deliveries; no table that grows with the input is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 730 s, shuffle 4.61 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 176 -> 172 MB; at 6 GB of input CPU 2344 -> 2232 s, shuffle 27.78 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 176 -> 172 MB; with hot keys, at 1 GB of input CPU 663 -> 715 s, shuffle 4.61 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 176 -> 172 MB.

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.config.options import ConversionRules, DeliveryOptions, Step
 from ordermill.functions.sql import listed, literal
@@ -17,9 +16,9 @@ from ordermill.operators.conversion import (
 )
 from ordermill.operators.decoding import RECORD_KEY, rejected_lines, split_lines
 from ordermill.operators.envelope import SENDER, enclosed
-from ordermill.operators.ordering import running_sums
+from ordermill.operators.ordering import Sliced, running_sums
 from ordermill.operators.records import CHAIN, record_keys, record_texts
-from ordermill.session import concurrently
+from ordermill.session import concurrently, shuffle_partitions
 from ordermill.sources.inbox import FILE_COLUMNS, Inbox
 from ordermill.sources.scratch import checkpointed
 from ordermill.sources.text_files import LINES_PER_PART, write_text_files
@@ -27,6 +26,8 @@ from ordermill.sources.text_files import LINES_PER_PART, write_text_files
 # A generated pension number holds three digits of the sequence number, so this many orders cannot repeat one.
 ORDERS_PER_DELIVERY = 1_000
 CARRIER_DELIVERY = ("carrier_no", "delivery_no")
+# A task that numbers deliveries sorts its records twice, so it takes half of a usual partition.
+SLICES_PER_PARTITION = 2
 
 DELIVERIES = "deliveries"
 DIRECT_STEPS = Step.ENFORCE_CODES | Step.MASK_IBANS | Step.RECOMPUTE_START
@@ -63,23 +64,38 @@ def split_by_carrier(
 ) -> None:
     """Deliver every stored record, rekeyed, under `carrier_no=<carrier>/delivery_no=<number>`."""
     records = with_carrier(stored_orders(segments, rules), rules.carriers, ["carrier_no", *SENDER])
-    in_delivery = f"OVER (PARTITION BY {listed(CARRIER_DELIVERY)} ORDER BY seq)"
-    numbered = (
-        running_sums(records, ["carrier_no"], RECORD_KEY, place="1")
+    numbered = _numbered_deliveries(checkpointed(records), orders_per_delivery)
+    keep = [*CARRIER_DELIVERY, *SENDER, "orders", "total"]
+    orders = convert_orders(numbered, rules, replace(options, steps=Step.REKEY), keep=keep)
+    deliveries = enclosed(order_lines(orders, rules, [*keep, "seq"]), None, CARRIER_DELIVERY, options, "delivery_no")
+    write_text_files(deliveries, folder, CARRIER_DELIVERY, orders_per_delivery + 1, in_order=True)
+
+
+def _numbered_deliveries(records: DataFrame, orders_per_delivery: int) -> DataFrame:
+    """Add `delivery_no`, `seq`, `running_total`, and the delivery's `orders` and `total`, with each delivery in order.
+
+    The keys alone tell which records open a delivery. Slices that begin at such records hold whole deliveries, so
+    one shuffle of the records serves for numbering, totalling and writing.
+    """
+    by, seq = ["carrier_no"], f"(place - 1) % {orders_per_delivery} + 1"
+    places = running_sums(records.select(*by, *RECORD_KEY), by, RECORD_KEY, place="1")
+    openers = checkpointed(places.where(f"{seq} = 1").drop("place"))
+    slices = min(openers.count(), SLICES_PER_PARTITION * shuffle_partitions(records.sparkSession))
+    placed = Sliced.cut(records, by, RECORD_KEY, openers, slices).running_sums(place="1").rows
+
+    delivery = ["_slice", *CARRIER_DELIVERY]
+    so_far = f"PARTITION BY {listed(delivery)} ORDER BY seq"
+    whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        placed.selectExpr("*", f"(place - 1) div {orders_per_delivery} + 1 AS delivery_no", f"{seq} AS seq")
         .selectExpr(
             "*",
-            f"(place - 1) div {orders_per_delivery} + 1 AS delivery_no",
-            f"(place - 1) % {orders_per_delivery} + 1 AS seq",
+            f"sum(amount) OVER ({so_far}) AS running_total",
+            f"count(*) OVER ({whole}) AS orders",
+            f"sum(amount) OVER ({whole}) AS total",
         )
-        .selectExpr("*", f"sum(amount) {in_delivery} AS running_total")
-    )
-    orders = convert_orders(numbered, rules, replace(options, steps=Step.REKEY), keep=CARRIER_DELIVERY)
-    senders = numbered.groupBy(*CARRIER_DELIVERY, *SENDER).agg(
-        F.expr("count(*) AS orders"), F.expr("sum(amount) AS total")
+        .sortWithinPartitions(*delivery, "seq")
     )
-    lines = order_lines(orders, rules, [*CARRIER_DELIVERY, "seq"])
-    deliveries = enclosed(lines, senders, CARRIER_DELIVERY, options, "delivery_no")
-    write_text_files(deliveries, folder, CARRIER_DELIVERY, orders_per_delivery + 1)
 
 
 def export_source_files(segments: DataFrame, folder: str, least_parts: int = 1) -> None:

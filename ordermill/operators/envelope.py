@@ -53,12 +53,21 @@ def trailer_line(options: DeliveryOptions, delivery_no: str | None = None) -> st
 
 
 def enclosed(
-    lines: DataFrame, summaries: DataFrame, by: Sequence[str], options: DeliveryOptions, delivery_no: str | None = None
+    lines: DataFrame,
+    summaries: DataFrame | None,
+    by: Sequence[str],
+    options: DeliveryOptions,
+    delivery_no: str | None = None,
 ) -> DataFrame:
     """Whole deliveries as `line_no`, from 0, and `line`.
 
     `lines` holds `seq` and `line` per order; `summaries` holds `orders`, `total` and the sender per delivery.
+    Without `summaries`, each line holds those itself. Header and trailer then come right before the first order and
+    after the last, so lines that are in order stay so.
     """
     header, trailer = header_line(options, delivery_no), trailer_line(options, delivery_no)
+    if summaries is None:
+        stacked = f"0L, if(seq = 1, {header}, NULL), seq, line, orders + 1, if(seq = orders, {trailer}, NULL)"
+        return lines.selectExpr(*by, f"stack(3, {stacked}) AS (line_no, line)").where("line IS NOT NULL")
     ends = summaries.selectExpr(*by, f"stack(2, 0L, {header}, orders + 1, {trailer}) AS (line_no, line)")
     return lines.selectExpr(*by, "seq AS line_no", "line").unionByName(ends)

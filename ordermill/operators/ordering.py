@@ -57,17 +57,25 @@ class Sliced:
     is_shuffled: bool = False
 
     @classmethod
-    def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], keys: DataFrame | None = None) -> "Sliced":
+    def cut(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        keys: DataFrame | None = None,
+        count: int | None = None,
+    ) -> "Sliced":
         """Slice the groups `by`, of which there is one if that is empty. `order` must be unique within a group.
 
         `keys` is a table that is cheap to read and spread like the rows, with `by` and the first columns of `order`.
         It decides only how even the slices are. Without it, the rows are checkpointed and sampled themselves.
+        Each slice but the first begins at one of the keys. Their number sets that of the slices, unless `count` does.
         """
         if keys is None:
             rows = keys = checkpointed(rows)
         spark, total = rows.sparkSession, keys.count()
         worthwhile = max(total // LEAST_ROWS_PER_SLICE, spark.sparkContext.defaultParallelism)
-        count = min(worthwhile, shuffle_partitions(spark))
+        count = count or min(worthwhile, shuffle_partitions(spark))
         key = f"struct({_tuple(by)} AS whose, {_tuple(list(takewhile(keys.columns.__contains__, order)))} AS place)"
         sample = keys.sample(fraction=min(1.0, SAMPLED_KEYS_PER_SLICE * count / max(total, 1)), seed=0)
         quantiles = f"filter(keys, (key, i) -> i > 0 AND bigint(i) * {count} % size(keys) < {count})"

@@ -37,17 +37,23 @@ _PART_ORDER = listed(f"try_cast(regexp_extract(file, '{pattern}') AS int)" for p
 
 
 def write_text_files(
-    lines: DataFrame, folder: str, by: Sequence[str], longest: int, lines_per_part: int | None = None
+    lines: DataFrame,
+    folder: str,
+    by: Sequence[str],
+    longest: int,
+    lines_per_part: int | None = None,
+    in_order: bool = False,
 ) -> None:
     """Write `line` into a new folder, as one text or as one subfolder per `by`.
 
     `line_no` counts each text's lines from 0, without gaps, to at most `longest`. Every part but a text's last has
-    `lines_per_part` lines.
+    `lines_per_part` lines. With `in_order`, the caller promises that the lines of each subfolder's text follow one
+    another in one partition, by `line_no`. They are then written from there, without a shuffle.
     """
     lines_per_part = lines_per_part or LINES_PER_PART
     encoded = lines.selectExpr(*by, "line_no", f"{to_windows_1252('line')} AS value")
     if by:
-        _write_texts(encoded, folder, by, lines_per_part)
+        _write_texts(encoded, folder, by, lines_per_part, in_order)
     else:
         _write_text(encoded, folder, longest, lines_per_part)
 
@@ -119,7 +125,7 @@ def _write_text(lines: DataFrame, folder: str, longest: int, lines_per_part: int
     _write_manifest(lines.sparkSession, folder, f"(part_no - 1L) * {lines_per_part} AS first_line")
 
 
-def _write_texts(lines: DataFrame, folder: str, by: Sequence[str], lines_per_part: int) -> None:
+def _write_texts(lines: DataFrame, folder: str, by: Sequence[str], lines_per_part: int, in_order: bool) -> None:
     """Each task puts its parts in place and reports them for the manifest, without which nothing counts as written.
 
     With Spark's own writer, the driver would move every subfolder and then hold the list of all files. For many small
@@ -141,12 +147,10 @@ def _write_texts(lines: DataFrame, folder: str, by: Sequence[str], lines_per_par
     claim.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(folder)
     ended = f"concat(coalesce(value, X''), X'{LINE_END.encode().hex()}') AS value"
     keys = (f"bigint({name}) AS {name}" for name in by)
-    written = (
-        lines.selectExpr(*keys, f"line_no div {lines_per_part} + 1 AS part_no", "line_no", ended)
-        .repartition(shuffle_partitions(spark), *numbers)
-        .sortWithinPartitions(*by, "line_no")
-        .mapInArrow(write, from_arrow_schema(schema))
-    )
+    placed = lines.selectExpr(*keys, f"line_no div {lines_per_part} + 1 AS part_no", "line_no", ended)
+    if not in_order:
+        placed = placed.repartition(shuffle_partitions(spark), *numbers).sortWithinPartitions(*by, "line_no")
+    written = placed.mapInArrow(write, from_arrow_schema(schema))
     written.selectExpr("*", f"(part_no - 1) * {lines_per_part} AS first_line").write.json(target.path(MANIFEST))
 
 
